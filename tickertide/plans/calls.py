@@ -7,10 +7,12 @@ succeeded is never sent again. A stop or a lost executor can repeat only the wav
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertide.functions.clock import from_event_time
 from tickertide.functions.payloads import succeeded
 from tickertide.operators.ordering import last_rows
 from tickertide.operators.replies import reply_text
@@ -93,15 +95,14 @@ def fetch_pages(
 
 
 def as_forum_pages(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
-    """Fetched pages in the shape of the input table ``forum_pages``, ready to be mined."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros("called_at"), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return responses.select(
-        F.xxhash64("url", "called_at").alias("page_id"),
-        F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc).alias("ingest_ts"),
-        "symbol",
-        "http_status",
-        "body",
-    )
+    """Fetched pages in the shape of the input table ``forum_pages``, ready to be mined.
+
+    A page that was fetched after midnight is stamped with the last second of the day it was requested for.
+    """
+    fetched = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time("called_at"))
+    end_of_day = F.col("day").cast("timestamp_ntz") + timedelta(days=1, seconds=-1)
+    page_id, ingest_ts = F.xxhash64("url", "called_at").alias("page_id"), F.least(fetched, end_of_day).alias("ingest_ts")
+    return responses.select(page_id, ingest_ts, "symbol", "http_status", "body")
 
 
 def ask_model(warehouse: Warehouse, prompts: DataFrame, client: ChatClient) -> DataFrame:

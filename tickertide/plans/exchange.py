@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.days import ALL_DAYS, DayRange
 from tickertide.functions.clock import day_label, second_text, to_second
 from tickertide.functions.stocks import is_code
 from tickertide.functions.text import compose
@@ -104,3 +105,14 @@ def export_comments(comments: DataFrame, folder: Folder) -> int:
     day, name = day_label("day"), F.replace("name", F.lit("/"), F.lit("-"))
     file_path = compose(day, "/", day, "_", name, "_", F.col("code"), archive.COMMENT_SUFFIX)
     return write_pipe_files(comments, folder, file_path, archive.COMMENT_HEADER, ["rank"])
+
+
+def export_data_folder(warehouse: Warehouse, folder: Folder, days: DayRange = ALL_DAYS) -> dict[str, int]:
+    """Write some days of the warehouse in the layout of an installation's data folder; count the files per table."""
+    exports = {
+        "news_hits": (export_news_hits, archive.NEWS_FOLDER),
+        "keyword_summary": (export_keyword_summary, archive.SUMMARY_FOLDER),
+        "rank_snapshots": (export_rank_snapshots, archive.RANK_FOLDER),
+        "comments": (export_comments, archive.COMMENT_FOLDER),
+    }
+    return {name: export(warehouse[name].read(days), folder.child(place)) for name, (export, place) in exports.items()}

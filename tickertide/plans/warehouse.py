@@ -84,7 +84,7 @@ LAYOUT = {
         "report_day",
     ),
     "title_sketches": _table("code string, month string, sketch binary", "month"),
-    "title_classes": _table("title string, predicted string, confidence double", "predicted"),
+    "title_classes": _table("title string, predicted string, confidence double, model_version int", "model_version"),
     "forum_moods": _table(
         "day date, code string, titles bigint, bullish bigint, bearish bigint, neutral bigint, mood double", "day"
     ),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertide.days import ALL_DAYS, DayRange
 from tickertide.operators import briefing, forum, news, quotes, ranking, replies
 from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords
 
@@ -10,28 +11,29 @@ def keyword_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keywords(spark, input_path(data_dir, "keyword_files"))
 
 
-def stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news.dedup_news(read_input(spark, data_dir, "news_items"))
+def stories(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    return news.dedup_news(read_input(spark, data_dir, "news_items", days))
 
 
-def hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return news.story_hits(stories(spark, data_dir), keyword_files(spark, data_dir))
+def hits(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    return news.story_hits(stories(spark, data_dir, days), keyword_files(spark, data_dir))
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.history_snapshots(read_input(spark, data_dir, "rank_history"))
+def snapshots(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    return ranking.history_snapshots(read_input(spark, data_dir, "rank_history", days))
 
 
-def comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forum.crawled_comments(read_input(spark, data_dir, "forum_titles"))
+def comments(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    return forum.crawled_comments(read_input(spark, data_dir, "forum_titles", days))
 
 
-def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forum.comment_blocks(comments(spark, data_dir))
+def blocks(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    return forum.comment_blocks(comments(spark, data_dir, days))
 
 
-def report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return briefing.report_inputs(hits(spark, data_dir), snapshots(spark, data_dir), blocks(spark, data_dir))
+def report_inputs(spark: SparkSession, data_dir: str, report_days: DayRange = ALL_DAYS) -> DataFrame:
+    sources = (source(spark, data_dir, report_days.with_day_before()) for source in (hits, snapshots, blocks))
+    return report_days.select(briefing.report_inputs(*sources), "report_day")
 
 
 def analyses(spark: SparkSession, data_dir: str) -> DataFrame:

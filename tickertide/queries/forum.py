@@ -29,17 +29,17 @@ def extract_title_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _anchors(spark, data_dir).select("page_id", "pos", "rule", "text").distinct()
 
 
-def leading_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty title links of every distinct page, ranked by their place."""
     return forum.rank_page_titles(_anchors(spark, data_dir)).select("page_id", "rank", "text").distinct()
 
 
-def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable titles of every distinct page, whether or not a later page replaces it."""
     return forum.clean_titles(forum.rank_page_titles(_anchors(spark, data_dir))).distinct()
 
 
-def target_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_target_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post titles of each day's five stocks that led its last snapshot before the nightly run."""
     targets = forum.distinct_targets(ranking.mining_targets(common.snapshots(spark, data_dir), snapshot="latest"))
     return forum.mine_target_comments(targets, read_input(spark, data_dir, "forum_pages")).drop("ingest_ts")
@@ -86,7 +86,7 @@ def comment_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.blocks(spark, data_dir).drop("titles")
 
 
-def daily_comment_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def concat_comment_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's comment blocks joined into one text."""
     return forum.concat_comment_blocks(common.blocks(spark, data_dir))
 

@@ -1,7 +1,7 @@
 """The results of the forum queries that need no HTML parser, stated in DuckDB SQL over the input tables."""
 
 from tickertide.queries.common_sql import TITLE_ROWS
-from tickertide.queries.ranking_sql import FETCH_REQUESTS
+from tickertide.queries.ranking_sql import BUILD_FETCH_REQUESTS
 
 FETCH_FORUM_PAGES = f"""
 WITH answers AS (
@@ -11,7 +11,7 @@ WITH answers AS (
 SELECT day, symbol, url,
        CASE WHEN http_status = 200 THEN 'ok' WHEN http_status <> 200 THEN 'refused' ELSE 'timeout' END AS outcome,
        http_status, CASE WHEN http_status = 200 THEN md5(body) END AS body_md5
-FROM (SELECT DISTINCT day, symbol, url FROM ({FETCH_REQUESTS}) WHERE kind = 'forum') r
+FROM (SELECT DISTINCT day, symbol, url FROM ({BUILD_FETCH_REQUESTS}) WHERE kind = 'forum') r
 LEFT JOIN answers USING (day, symbol)
 """
 
@@ -34,7 +34,7 @@ WITH stocks AS (
 SELECT day, code, name, title_count, chr(10) || '=== ' || name || ' ===' || chr(10) || lines AS block FROM stocks
 """
 
-DAILY_COMMENT_TEXT = f"""
+CONCAT_COMMENT_BLOCKS = f"""
 SELECT day, list(code ORDER BY code) AS codes, count(*)::INT AS stock_count, sum(title_count)::BIGINT AS title_count,
        string_agg(block, '' ORDER BY code) AS comment_text
 FROM ({COMMENT_BLOCKS}) GROUP BY day

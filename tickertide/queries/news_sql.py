@@ -16,7 +16,7 @@ SELECT poll_id, pos, ingest_ts::DATE AS day, ingest_ts,
 FROM items
 """
 
-WATCHED_KEYWORDS = rf"""
+READ_KEYWORDS = rf"""
 WITH versions AS (
     SELECT saved_ts AS valid_from, lead(saved_ts) OVER (ORDER BY saved_ts, version_id) AS valid_to,
            regexp_split_to_array(body, '\r\n|\r|\n') AS lines
@@ -29,29 +29,29 @@ SELECT valid_from, valid_to, row_number() OVER (PARTITION BY valid_from ORDER BY
 FROM lines WHERE keyword <> '' GROUP BY valid_from, valid_to, keyword
 """
 
-_NEWEST_KEYWORDS = f"SELECT priority, keyword FROM ({WATCHED_KEYWORDS}) WHERE valid_to IS NULL"
+_NEWEST_KEYWORDS = f"SELECT priority, keyword FROM ({READ_KEYWORDS}) WHERE valid_to IS NULL"
 
-_MATCHES = f"""({WATCHED_KEYWORDS}) k
+_MATCHES = f"""({READ_KEYWORDS}) k
 ON ingest_ts >= valid_from AND ingest_ts < coalesce(valid_to, 'infinity') AND contains(digest, keyword)"""
 
 _HIT_TEXTS = """strftime(day, '%Y_%m_%d') || ' ' || coalesce(showtime, strftime(ingest_ts, '%H:%M:%S')) AS datetime,
        replace(replace(digest, chr(10), ' '), chr(13), '') AS content"""
 
-USABLE_NEWS = "SELECT DISTINCT * FROM news_items WHERE digest <> ''"
+DROP_EMPTY_NEWS = "SELECT DISTINCT * FROM news_items WHERE digest <> ''"
 
 DEDUP_NEWS = f"""
 SELECT item_id, ingest_ts::DATE AS day, ingest_ts, news_id, showtime, digest, count(*) OVER same_item AS sightings
-FROM ({USABLE_NEWS})
+FROM ({DROP_EMPTY_NEWS})
 WINDOW same_item AS (PARTITION BY ingest_ts::DATE, news_id)
 QUALIFY row_number() OVER (same_item ORDER BY ingest_ts, item_id) = 1
 """
 
-TAGGED_STORIES = f"""
+TAG_FIRST_KEYWORD = f"""
 SELECT item_id, day, ingest_ts, news_id, showtime, digest, arg_min(keyword, priority) AS target
 FROM ({DEDUP_NEWS}) s JOIN {_MATCHES} GROUP BY ALL
 """
 
-NEWS_KEYWORD_HITS = f"SELECT item_id, day, ingest_ts, news_id, {_HIT_TEXTS}, target FROM ({TAGGED_STORIES})"
+NEWS_KEYWORD_HITS = f"SELECT item_id, day, ingest_ts, news_id, {_HIT_TEXTS}, target FROM ({TAG_FIRST_KEYWORD})"
 
 KEYWORD_SUMMARY = f"""
 SELECT day, target, count(*) AS frequency, last(content ORDER BY datetime, ingest_ts, item_id) AS latest_content
@@ -87,7 +87,7 @@ WITH retagged AS (
 )
 SELECT item_id, day, target AS old_target, new_target,
        CASE WHEN target IS NULL THEN 'added' WHEN new_target IS NULL THEN 'removed' ELSE 'moved' END AS change
-FROM ({TAGGED_STORIES}) t FULL JOIN retagged USING (item_id, day)
+FROM ({TAG_FIRST_KEYWORD}) t FULL JOIN retagged USING (item_id, day)
 WHERE target IS DISTINCT FROM new_target
 """
 
@@ -125,7 +125,7 @@ GROUP BY b.day, b.target, b.frequency
 NEWS_REVISIONS = f"""
 SELECT news_id, row_number() OVER (PARTITION BY news_id ORDER BY min((ingest_ts, item_id)))::INT AS version, digest,
        min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen, count(*) AS sightings
-FROM ({USABLE_NEWS}) WHERE news_id IS NOT NULL GROUP BY news_id, digest
+FROM ({DROP_EMPTY_NEWS}) WHERE news_id IS NOT NULL GROUP BY news_id, digest
 QUALIFY count(*) OVER (PARTITION BY news_id) > 1
 """
 

@@ -21,20 +21,20 @@ def parse_rank_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.add_market_symbol(ranking.add_stock_code(_items(spark, data_dir))).drop("day")
 
 
-def valid_rank_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking items that have a valid code."""
     return ranking.clean_stock_codes(_items(spark, data_dir))
 
 
-def stamped_rank_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ranking items with their poll's time and their heat."""
-    return ranking.stamp_rank_snapshots(valid_rank_items(spark, data_dir))
+    return ranking.stamp_rank_snapshots(clean_stock_codes(spark, data_dir))
 
 
-def named_rank_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_stock_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ranking items with the name that their stock had that day."""
     names = quotes.daily_names(read_input(spark, data_dir, "quote_replies"))
-    return ranking.enrich_stock_names(valid_rank_items(spark, data_dir), names)
+    return ranking.enrich_stock_names(clean_stock_codes(spark, data_dir), names)
 
 
 def rank_radar_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,14 @@ def mining_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.union(latest).select("day", "mode", "pos", "code", "name")
 
 
-def ranked_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_market_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code that was ever ranked, with its symbol for quotes and for the forum."""
     codes = ranking.add_market_symbol(common.snapshots(spark, data_dir).select("code").distinct())
     both = ranking.add_market_symbol(codes.withColumnRenamed("symbol", "quote_symbol"), for_forum=True)
     return both.withColumnRenamed("symbol", "forum_symbol")
 
 
-def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote and forum requests that each day's ranked stocks need."""
     return ranking.build_fetch_requests(common.snapshots(spark, data_dir))
 
@@ -87,7 +87,7 @@ def fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that each day's ranked stocks need, and which of them are already answered."""
     quote_replies, pages = read_input(spark, data_dir, "quote_replies"), read_input(spark, data_dir, "forum_pages")
-    return ranking.mark_captured(fetch_requests(spark, data_dir), quote_replies, pages)
+    return ranking.mark_captured(build_fetch_requests(spark, data_dir), quote_replies, pages)
 
 
 def stock_attention_daily(spark: SparkSession, data_dir: str) -> DataFrame:

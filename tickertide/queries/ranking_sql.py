@@ -18,11 +18,11 @@ SELECT poll_id, pos, ingest_ts, sc, try_cast(item ->> 'rk' AS INT) AS rank,
 FROM cleaned
 """
 
-VALID_RANK_ITEMS = f"SELECT * EXCLUDE (symbol), ingest_ts::DATE AS day FROM ({PARSE_RANK_FEED}) WHERE code IS NOT NULL"
+CLEAN_STOCK_CODES = f"SELECT * EXCLUDE (symbol), ingest_ts::DATE AS day FROM ({PARSE_RANK_FEED}) WHERE code IS NOT NULL"
 
-STAMPED_RANK_ITEMS = f"""
+STAMP_RANK_SNAPSHOTS = f"""
 SELECT * EXCLUDE (sc, main_force), date_trunc('second', ingest_ts) AS datetime, coalesce(main_force, 0) AS heat
-FROM ({VALID_RANK_ITEMS})
+FROM ({CLEAN_STOCK_CODES})
 """
 
 PARSE_QUOTE_NAMES = """
@@ -32,17 +32,17 @@ FROM quote_replies
 WHERE http_status = 200 AND contains(split_part(body, '="', 2), ',') AND length(name) BETWEEN 1 AND 9
 """
 
-NAMED_RANK_ITEMS = f"""
+ENRICH_STOCK_NAMES = f"""
 WITH named AS (
     SELECT day, symbol, last(name ORDER BY ingest_ts, quote_id) AS name FROM ({PARSE_QUOTE_NAMES}) GROUP BY day, symbol
 )
 SELECT i.*, coalesce(n.name, '未知股票') AS name
-FROM ({VALID_RANK_ITEMS}) i LEFT JOIN named n ON n.day = i.day AND n.symbol = {MARKET.format(code="i.code")} || i.code
+FROM ({CLEAN_STOCK_CODES}) i LEFT JOIN named n ON n.day = i.day AND n.symbol = {MARKET.format(code="i.code")} || i.code
 """
 
 RANK_RADAR_JOB = f"""
 SELECT poll_id, pos, day, date_trunc('second', ingest_ts) AS datetime, rank, code, name, coalesce(main_force, 0) AS heat
-FROM ({NAMED_RANK_ITEMS})
+FROM ({ENRICH_STOCK_NAMES})
 """
 
 STOCK_NAME_HISTORY = f"""
@@ -83,14 +83,14 @@ SELECT day, mode, row_number() OVER (PARTITION BY day, mode ORDER BY ingest_ts,
 FROM candidates QUALIFY pos <= 5
 """
 
-RANKED_SYMBOLS = f"""
+ADD_MARKET_SYMBOL = f"""
 SELECT code, {MARKET.format(code="code")} || code AS quote_symbol,
        concat({MARKET.format(code="padded")}, padded) AS forum_symbol
 FROM (SELECT DISTINCT code, repeat('0', greatest(6 - length(code), 0)) || code AS padded FROM rank_history)
 """
 
-FETCH_REQUESTS = f"""
-WITH stocks AS (SELECT DISTINCT day, s.* FROM ({RANK_ROWS}) r JOIN ({RANKED_SYMBOLS}) s USING (code))
+BUILD_FETCH_REQUESTS = f"""
+WITH stocks AS (SELECT DISTINCT day, s.* FROM ({RANK_ROWS}) r JOIN ({ADD_MARKET_SYMBOL}) s USING (code))
 SELECT day, code, 'quote' AS kind, quote_symbol AS symbol, 'https://quotes.example/list=' || symbol AS url
 FROM stocks WHERE quote_symbol IS NOT NULL
 UNION ALL
@@ -103,7 +103,7 @@ WITH answers AS (
     UNION SELECT ingest_ts::DATE, 'forum', symbol FROM forum_pages WHERE http_status = 200
 )
 SELECT r.*, a.symbol IS NOT NULL AS captured
-FROM ({FETCH_REQUESTS}) r LEFT JOIN answers a ON a.day = r.day AND a.kind = r.kind AND a.symbol = r.symbol
+FROM ({BUILD_FETCH_REQUESTS}) r LEFT JOIN answers a ON a.day = r.day AND a.kind = r.kind AND a.symbol = r.symbol
 """
 
 STOCK_ATTENTION_DAILY = f"""

@@ -7,6 +7,7 @@ from tickertide.operators import briefing, news, prompts
 from tickertide.operators.replies import reply_text
 from tickertide.plans import reports as jobs
 from tickertide.plans.analysis import analyse_whole_market
+from tickertide.plans.backfill import backfill, daily_overview
 from tickertide.plans.calls import ChatClient, ask_model
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
@@ -25,7 +26,7 @@ def report_recent_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.select("report_day", F.col("place").alias("pos"), "item_id", "datetime", "content", "target")
 
 
-def report_rank_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_rank_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day whose ranking each report uses."""
     return briefing.resolve_rank_day(common.snapshots(spark, data_dir))
 
@@ -35,17 +36,17 @@ def report_hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefing.hot_list(common.snapshots(spark, data_dir)).withColumnRenamed("place", "pos")
 
 
-def freshest_hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report day's hot list as it would be from the last snapshot before 06:00."""
     return briefing.hot_list(common.snapshots(spark, data_dir), snapshot="latest").withColumnRenamed("place", "pos")
 
 
-def hot_list_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report day's hot list nested into one row."""
     return briefing.collect_records(briefing.hot_list(common.snapshots(spark, data_dir)), ["code", "name", "heat"], "hot")
 
 
-def aligned_report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """News, ranking and comments by report day, including the days that have only a ranking."""
     recent, hot = briefing.recent_news(common.hits(spark, data_dir)), briefing.hot_list(common.snapshots(spark, data_dir))
     return briefing.align_report_inputs(recent, hot, common.blocks(spark, data_dir))
@@ -120,3 +121,10 @@ def digest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = jobs.recorded_answers(read_input(spark, data_dir, "model_replies"))(inputs)
     jobs.write_digests(warehouse, answered, news.keyword_summary(hits), blocks)
     return warehouse["digests"].read()
+
+
+def full_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage over the whole history, from raw captures to reports, and count each day's rows."""
+    warehouse = Warehouse.temporary(spark)
+    backfill(spark, data_dir, warehouse.folder.path)
+    return daily_overview(warehouse)

@@ -1,7 +1,7 @@
 """The results of the report queries that hold no prompt or markup, stated in DuckDB SQL over the input tables."""
 
 from tickertide.queries.common_sql import RANK_ROWS
-from tickertide.queries.forum_sql import DAILY_COMMENT_TEXT
+from tickertide.queries.forum_sql import CONCAT_COMMENT_BLOCKS
 from tickertide.queries.news_sql import NEWS_KEYWORD_HITS
 from tickertide.queries.sentiment_sql import REPLY_TEXTS
 
@@ -24,7 +24,7 @@ WITH ranks AS ({RANK_ROWS}), early AS (SELECT *, day AS report_day FROM ranks WH
 SELECT * FROM early UNION ALL SELECT *, day + 1 FROM ranks WHERE day + 1 NOT IN (SELECT report_day FROM early)
 """
 
-REPORT_RANK_DAYS = f"SELECT DISTINCT report_day, day AS rank_day FROM ({_USABLE_RANKS})"
+RESOLVE_RANK_DAY = f"SELECT DISTINCT report_day, day AS rank_day FROM ({_USABLE_RANKS})"
 
 REPORT_HOT_LIST = f"""
 SELECT report_day, row_number() OVER (PARTITION BY report_day ORDER BY ingest_ts, row_id)::INT AS pos,
@@ -32,18 +32,18 @@ SELECT report_day, row_number() OVER (PARTITION BY report_day ORDER BY ingest_ts
 FROM ({_USABLE_RANKS}) QUALIFY pos <= 10
 """
 
-FRESHEST_HOT_LIST = f"""
+HOT_LIST = f"""
 SELECT report_day, row_number() OVER (PARTITION BY report_day, ingest_ts, snapshot_id ORDER BY row_id)::INT AS pos,
        day AS rank_day, code, stock_name AS name, heat
 FROM ({_USABLE_RANKS})
 QUALIFY pos <= 10 AND rank() OVER (PARTITION BY report_day ORDER BY ingest_ts DESC, snapshot_id DESC) = 1
 """
 
-HOT_LIST_RECORDS = f"""
+COLLECT_RECORDS = f"""
 SELECT report_day, list(struct_pack(code, name, heat) ORDER BY pos) AS hot FROM ({REPORT_HOT_LIST}) GROUP BY report_day
 """
 
-ALIGNED_REPORT_INPUTS = f"""
+ALIGN_REPORT_INPUTS = f"""
 WITH recent AS (
     SELECT report_day, list(struct_pack(datetime, content, target) ORDER BY pos) AS news
     FROM ({REPORT_RECENT_NEWS}) GROUP BY report_day
@@ -51,11 +51,11 @@ WITH recent AS (
 SELECT report_day, coalesce(news, []) AS news, coalesce(hot, []) AS hot, coalesce(stock_count, 0) AS stock_count,
        comment_text
 FROM recent
-FULL JOIN ({HOT_LIST_RECORDS}) h USING (report_day)
-FULL JOIN (SELECT *, day + 1 AS report_day FROM ({DAILY_COMMENT_TEXT})) c USING (report_day)
+FULL JOIN ({COLLECT_RECORDS}) h USING (report_day)
+FULL JOIN (SELECT *, day + 1 AS report_day FROM ({CONCAT_COMMENT_BLOCKS})) c USING (report_day)
 """
 
-REPORT_INPUTS = f"SELECT * FROM ({ALIGNED_REPORT_INPUTS}) WHERE len(news) > 0 OR comment_text IS NOT NULL"
+REPORT_INPUTS = f"SELECT * FROM ({ALIGN_REPORT_INPUTS}) WHERE len(news) > 0 OR comment_text IS NOT NULL"
 
 BATCH_MODEL_CALLS = f"""
 SELECT report_day,
