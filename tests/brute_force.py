@@ -55,7 +55,9 @@ def anchors_of(html):
     builder.feed(html)
     builder.close()
     links = [(element, element["parent"]) for element in builder.elements if element["tag"] == "a"]
-    listed = [a for a, parent in links if parent["tag"] == "div" and "tit_01" in (parent["attributes"].get("class") or "")]
+    listed = [
+        a for a, parent in links if parent["tag"] == "div" and "tit_01" in (parent["attributes"].get("class") or "")
+    ]
     tabled = [a for a, parent in links if parent["tag"] == "td" and "tid" in (a["attributes"].get("href") or "")]
     return [("A" if listed else "B", link["text"] or None) for link in listed or tabled]
 
@@ -75,7 +77,9 @@ def _anchors(data_dir):
 
 def decode_forum_pages(data_dir):
     pages = _only(_pages(data_dir), "page_id", "day", "symbol", "html")
-    return [p | {"char_count": len(p["html"]), "bad_count": p["html"].count("\N{REPLACEMENT CHARACTER}")} for p in pages]
+    return [
+        p | {"char_count": len(p["html"]), "bad_count": p["html"].count("\N{REPLACEMENT CHARACTER}")} for p in pages
+    ]
 
 
 def extract_title_anchors(data_dir):
@@ -235,7 +239,9 @@ def merge_archive_ranks(data_dir):
         """SELECT date_trunc('second', ingest_ts) AS datetime, code, rk AS rank, stock_name AS name, heat,
                   'history' AS origin FROM rank_history ORDER BY row_id""",
     )
-    archived = [row for row in import_rank_csv(data_dir) if row["datetime"] and re.fullmatch("[0-9]{6}", row["code"] or "")]
+    archived = [
+        row for row in import_rank_csv(data_dir) if row["datetime"] and re.fullmatch("[0-9]{6}", row["code"] or "")
+    ]
     archived.sort(key=lambda row: [(row[name] is None, row[name]) for name in ("file_path", "rank", "name", "heat")])
     winners = [rows[0] for rows in _grouped(history + archived, "datetime", "code").values()]
     merged = [{"origin": "archive"} | row | {"day": row["datetime"].date()} for row in winners]

@@ -78,9 +78,13 @@ class OddInputs:
 
     def rank_poll(self):
         def item():
-            code = self.pick("SZ{}", "SH{}", "{}", "BJ{}", "sz{}", " SZ{}\N{IDEOGRAPHIC SPACE}", "{}.SH", "SSZH{}", "{}\n")
+            code = self.pick(
+                "SZ{}", "SH{}", "{}", "BJ{}", "sz{}", " SZ{}\N{IDEOGRAPHIC SPACE}", "{}.SH", "SSZH{}", "{}\n"
+            )
             heat = self.pick(1.5, -2, 0, 12345678.25)
-            return self.partial(sc=code.format(self.pick(*CODES, "６００００２")), rk=self.random.randint(1, 20), mainForce=heat)
+            return self.partial(
+                sc=code.format(self.pick(*CODES, "６００００２")), rk=self.random.randint(1, 20), mainForce=heat
+            )
 
         return self.moment(), self.status(), self.damaged(json.dumps(self.partial(data=self.some(item, 14))))
 
@@ -115,7 +119,9 @@ class OddInputs:
             market_summary=self.pick("偏多 & 稳", "字" * 101, ""),
             stocks=self.some(verdict, 12),
         )
-        wrong = self.pick(*[{}] * 20, {"news_summary": "文"}, {"news_summary": [1]}, {"market_summary": 2}, {"stocks": [None]})
+        wrong = self.pick(
+            *[{}] * 20, {"news_summary": "文"}, {"news_summary": [1]}, {"market_summary": 2}, {"stocks": [None]}
+        )
         wrapper = self.pick(*["{}", "```json\n{}\n```", "\N{IDEOGRAPHIC SPACE}```{}"] * 5, "好的：{}", "{} 完", "[{}]")
         captured = self.moment()
         body = self.damaged(chat_body(wrapper.format(json.dumps(analysis | wrong, ensure_ascii=False))))
@@ -132,7 +138,9 @@ class OddInputs:
 
     def crawl(self):
         moment, code = self.moment(), self.pick(*CODES)
-        return self.some(lambda: (moment, code, self.pick(*NAMES, None), self.pick(None, *range(1, 15)), self.pick(*TITLES)), 15)
+        return self.some(
+            lambda: (moment, code, self.pick(*NAMES, None), self.pick(None, *range(1, 15)), self.pick(*TITLES)), 15
+        )
 
     def archive_file(self, header, record):
         lines = [header, *self.some(lambda: self.pick(*[record()] * 8, "", "孤", record() + "|多|余"), 9)]
@@ -148,8 +156,12 @@ class OddInputs:
             return "|".join([field("03 09:00", "03 10:00", ""), field(*TITLES), field("黄金", " 黄金", "原油", "")])
 
         def rank():
-            moment = field(str(self.moment())[:19], str(at(1)), "2024-03-10 02:30:00", "2024-03-01", "2024-02-30 00:00:00")
-            return "|".join([moment, field("1", "2", "x", "", "1.5"), field(*CODES), field(*NAMES), field("1.5", "--", "-2", "")])
+            moment = field(
+                str(self.moment())[:19], str(at(1)), "2024-03-10 02:30:00", "2024-03-01", "2024-02-30 00:00:00"
+            )
+            return "|".join(
+                [moment, field("1", "2", "x", "", "1.5"), field(*CODES), field(*NAMES), field("1.5", "--", "-2", "")]
+            )
 
         def comment():
             return "|".join([field("1", "2", "x", ""), self.pick(field(*TITLES), '中间"有"引号')])
@@ -157,9 +169,12 @@ class OddInputs:
         files = {}
         for site in ("north", "south site"):
             for label in ("2024_03_01", "2024_03_02", "2024_03_10", "2024_02_30"):
-                files[f"{site}/bot1_data/raw_data/{label}_bot1_raw.csv"] = self.archive_file("datetime|content|target", news)
+                news_file = self.archive_file("datetime|content|target", news)
+                files[f"{site}/bot1_data/raw_data/{label}_bot1_raw.csv"] = news_file
                 files[f"{site}/bot2_data/raw_data/{label}_bot2_rank.csv"] = self.archive_file("a|b|c|d|e", rank)
-                for name in (f"{label}_*ST 乙+%41_000001.csv", f"{label}_丙_U_600002.csv", "x_1.csv", "x.csv.tmp", "deep/x.csv"):
+                for name in (
+                    f"{label}_*ST 乙+%41_000001.csv", f"{label}_丙_U_600002.csv", "x_1.csv", "x.csv.tmp", "deep/x.csv"
+                ):
                     files[f"{site}/bot3_data/{label}/{name}"] = self.archive_file("rank|title", comment)
         return list(files.items())
 
@@ -182,7 +197,9 @@ class OddInputs:
             "rank_history": self.stored([row for _ in range(110) for row in self.snapshot()]),
             "forum_titles": self.stored([row for _ in range(150) for row in self.crawl()]),
             "archive_files": self.archive(),
-            "labeled_titles": [(i, self.pick(*TITLES), self.pick("bullish", "neutral", "Bearish", None)) for i in range(-5, 60)],
+            "labeled_titles": [
+                (i, self.pick(*TITLES), self.pick("bullish", "neutral", "Bearish", None)) for i in range(-5, 60)
+            ],
             "keyword_files": [
                 (1, at(1, "06:00"), "黄金\r\n 黄金储备\N{NO-BREAK SPACE}\n\n.*\ra b\n黄金\n|"),
                 (3, at(3), "原油\nC++\n100%\n甲银\n🚀\n\\"),
@@ -192,7 +209,13 @@ class OddInputs:
                 (6, at(8), '黄金储备\n黄金\n利率\n原油\n甲\n"'),
             ],
             "mail_routes": [
-                (i, self.pick(*["smtp.example"] * 4, "", None), self.pick(465, None), self.pick(*addresses), self.pick(*addresses))
+                (
+                    i,
+                    self.pick(*["smtp.example"] * 4, "", None),
+                    self.pick(465, None),
+                    self.pick(*addresses),
+                    self.pick(*addresses),
+                )
                 for i in range(30)
             ],
         }

@@ -33,7 +33,9 @@ def at(number, clock="12:00"):
 
 def arrow_table(schema, rows):
     fields = [column.split() for column in INPUT_SCHEMAS.get(schema, schema).split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    return pa.table(
+        {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    )
 
 
 def write_inputs(folder, **tables):

@@ -50,11 +50,17 @@ def test_failures_stay_in_their_row_and_only_they_are_tried_again(warehouse, fro
     pages = frontier("good", "good", "blocked", "broken")
     first = scripted(tmp_path / "first", {"good": (200, page_body("第一条")), "blocked": (403, b"no")})
     outcomes = values(calls.fetch_pages(warehouse, pages, first, QUICK), "url", "outcome", "http_status", "error")
-    assert outcomes == [("blocked", "refused", 403, None), ("broken", "timeout", None, "IndexError"), ("good", "ok", 200, None)]
+    assert outcomes == [
+        ("blocked", "refused", 403, None),
+        ("broken", "timeout", None, "IndexError"),
+        ("good", "ok", 200, None),
+    ]
 
     fetched = calls.fetch_pages(warehouse, pages, scripted(tmp_path / "second", {"": (200, b"")}), QUICK)
     assert values(fetched, "outcome") == ["ok"] * 3
-    assert (sent(tmp_path / "first"), sent(tmp_path / "second")) == (["blocked", "broken", "good"], ["blocked", "broken"])
+    assert (sent(tmp_path / "first"), sent(tmp_path / "second")) == (
+        ["blocked", "broken", "good"], ["blocked", "broken"]
+    )
     assert values(page_comments(calls.as_forum_pages(fetched)), "day", "symbol", "title") == [(day(1), "good", "第一条")]
 
 
@@ -76,14 +82,18 @@ def test_a_stop_keeps_the_waves_that_were_finished(warehouse, frontier, tmp_path
 
 
 def test_a_worker_pauses_between_its_calls(warehouse, frontier, tmp_path):
-    fetched = calls.fetch_pages(warehouse, frontier(*"abc"), scripted(tmp_path / "calls", {"": (200, b"")}), CallPolicy(pause=0.2))
+    fetched = calls.fetch_pages(
+        warehouse, frontier(*"abc"), scripted(tmp_path / "calls", {"": (200, b"")}), CallPolicy(pause=0.2)
+    )
     assert all((later - earlier).total_seconds() >= 0.2 for earlier, later in pairwise(values(fetched, "called_at")))
 
 
 def test_an_answered_prompt_is_sent_again_only_if_it_changes(warehouse, frame, tmp_path):
     def ask(run, *prompts):
         transport = scripted(tmp_path / run, {"easy": (200, chat_body("答").encode()), "hard": (429, b"\xff busy")})
-        rows = frame("report_day date, system_prompt string, user_prompt string", *((day(1), "角色", text) for text in prompts))
+        rows = frame(
+            "report_day date, system_prompt string, user_prompt string", *((day(1), "角色", text) for text in prompts)
+        )
         answers = calls.ask_model(warehouse, rows, calls.ChatClient("https://chat.example", "tiny", transport, QUICK))
         return values(answers, "user_prompt", "outcome"), [json.loads(request) for request in sent(tmp_path / run)]
 
@@ -112,7 +122,10 @@ def test_every_discussed_stock_gets_a_verdict_or_a_status(spark, warehouse, tmp_
 
 
 def test_a_configured_model_is_not_called_without_its_token(spark, warehouse, frame):
-    with session_setting(spark, calls.CHAT_URL_SETTING, "nowhere:"), session_setting(spark, calls.CHAT_MODEL_SETTING, "tiny"):
+    with (
+        session_setting(spark, calls.CHAT_URL_SETTING, "nowhere:"),
+        session_setting(spark, calls.CHAT_MODEL_SETTING, "tiny"),
+    ):
         client = calls.ChatClient.from_settings(spark)
     assert client.transport == HttpTransport(calls.CHAT_TOKEN_VARIABLE)
     without_token = calls.ChatClient(client.url, client.model, HttpTransport("TICKERTIDE_TEST_UNSET"))

@@ -39,7 +39,8 @@ def test_heat_quantiles_are_readings_near_their_place(result, datasets, query, d
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             slack = 0.01 * len(heats) + 1
             assert row[name] in heats
-            assert bisect_left(heats, row[name]) + 1 - slack <= quantile * len(heats) <= bisect_right(heats, row[name]) + slack
+            first_place, last_place = bisect_left(heats, row[name]) + 1, bisect_right(heats, row[name])
+            assert first_place - slack <= quantile * len(heats) <= last_place + slack
 
 
 @pytest.mark.parametrize("query", ["approx_frequent_terms"])

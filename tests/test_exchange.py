@@ -32,15 +32,24 @@ def contents(folder):
 def test_landing_keeps_every_distinct_response_once(warehouse, datasets):
     landing.land_payloads(warehouse, datasets["odd"], DayRange(last=day(3)))
     landing.land_payloads(warehouse, datasets["odd"])
-    kept = [row for name in ("payloads", "rejected_payloads") for row in values(warehouse[name].read(), "feed", "capture_id")]
-    captures = " UNION ".join(f"SELECT '{feed}' AS feed, #1 AS id FROM {table}" for feed, (table, _) in landing.FEEDS.items())
+    kept = [
+        row
+        for name in ("payloads", "rejected_payloads")
+        for row in values(warehouse[name].read(), "feed", "capture_id")
+    ]
+    captures = " UNION ".join(
+        f"SELECT '{feed}' AS feed, #1 AS id FROM {table}" for feed, (table, _) in landing.FEEDS.items()
+    )
     assert sorted(kept) == sorted((row["feed"], row["id"]) for row in run_sql(datasets["odd"], captures))
-    assert set(values(landing.scan_payloads(warehouse, "quote", DayRange(day(2), day(2))), "feed", "day")) == {("quote", day(2))}
+    found = set(values(landing.scan_payloads(warehouse, "quote", DayRange(day(2), day(2))), "feed", "day"))
+    assert found == {("quote", day(2))}
 
 
 def test_landing_refuses_a_table_with_another_schema(warehouse, tmp_path):
     data_dir = write_inputs(tmp_path / "inputs")
-    pq.write_table(arrow_table("poll_id string, ingest_ts timestamp_ntz, http_status int", []), f"{data_dir}/rank_polls.parquet")
+    pq.write_table(
+        arrow_table("poll_id string, ingest_ts timestamp_ntz, http_status int", []), f"{data_dir}/rank_polls.parquet"
+    )
     with pytest.raises(ValueError, match="rank_polls .* poll_id is string, not bigint; body is missing"):
         landing.land_payloads(warehouse, data_dir)
 
@@ -64,13 +73,17 @@ def test_huge_fields_open_quotes_and_unreadable_files_disturb_nothing(frame):
     body = 'datetime|content|target\n1|"' + huge.replace('"', '""') + '"|黄金\n2|"never closed|\n3'
     files = frame("archive_files", ("a/2024_03_01_bot1_raw.csv", body.encode()), ("b/2024_03_01_bot1_raw.csv", None))
     parsed = archive.read_news_csv(files)
-    assert values(archive.accepted(parsed), "datetime", "content", "target") == [("1", huge, "黄金"), ("2", "never closed|\n3", None)]
+    found = values(archive.accepted(parsed), "datetime", "content", "target")
+    assert found == [("1", huge, "黄金"), ("2", "never closed|\n3", None)]
     assert values(archive.skipped(parsed), "reason") == ["unreadable"]
 
 
 def test_summary_files_are_written_per_site_and_replaced(frame, folder):
     def summarise(**sites):
-        files = [(f"{site}/bot1_data/raw_data/2024_03_01_bot1_raw.csv", f"h\n{text}".encode()) for site, text in sites.items()]
+        files = [
+            (f"{site}/bot1_data/raw_data/2024_03_01_bot1_raw.csv", f"h\n{text}".encode())
+            for site, text in sites.items()
+        ]
         exchange.summarise_archived_news(frame("archive_files", *files), folder)
 
     summarise(north="1|旧|旧")
@@ -88,12 +101,15 @@ def test_merging_the_archive_again_touches_no_file(warehouse, frame):
     before = data_files(warehouse["rank_observations"])
     exchange.merge_archived_ranks(warehouse, files)
     assert data_files(warehouse["rank_observations"]) == before
-    assert values(warehouse["rank_observations"].read(), "day", "name", "origin") == [(day(1), "甲", "history"), (day(2), "乙", "archive")]
+    found = values(warehouse["rank_observations"].read(), "day", "name", "origin")
+    assert found == [(day(1), "甲", "history"), (day(2), "乙", "archive")]
     assert values(warehouse["rejected_observations"].read(), "reason") == ["invalid_code", "invalid_time"]
 
 
 def test_exporting_comments_again_replaces_only_that_stocks_file(frame, folder):
-    exchange.export_comments(frame(COMMENTS, (day(1), "000001", "*ST甲/A +", 1, "旧"), (day(1), "000002", "乙", 1, "留")), folder)
+    exchange.export_comments(
+        frame(COMMENTS, (day(1), "000001", "*ST甲/A +", 1, "旧"), (day(1), "000002", "乙", 1, "留")), folder
+    )
     renewed = frame(COMMENTS, (day(1), "000001", "*ST甲/A +", 3, ' "引"|\n\\'), (day(1), "000001", "*ST甲/A +", 2, " 🚀 "))
     assert exchange.export_comments(renewed, folder) == 1
     assert contents(folder) == {
@@ -103,11 +119,15 @@ def test_exporting_comments_again_replaces_only_that_stocks_file(frame, folder):
 
 
 def test_a_file_that_many_tasks_write_keeps_its_order(spark, folder):
-    rows = spark.range(30_000, numPartitions=5).withColumn("file", F.when(F.col("id") < 10, "quiet.csv").otherwise("busy.csv"))
+    rows = spark.range(30_000, numPartitions=5).withColumn(
+        "file", F.when(F.col("id") < 10, "quiet.csv").otherwise("busy.csv")
+    )
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert write_pipe_files(rows, folder, F.col("file"), ["id"], [-F.col("id")]) == 2
     assert contents(folder)["busy.csv"].decode("utf-8-sig").split() == ["id", *map(str, range(29_999, 9, -1))]
-    sums = read_pipe_files(folder, "id bigint").select("file_path", (F.col("pos") + F.col("id")).alias("sum")).distinct()
+    sums = read_pipe_files(folder, "id bigint").select(
+        "file_path", (F.col("pos") + F.col("id")).alias("sum")
+    ).distinct()
     assert values(sums, "file_path", "sum") == [("busy.csv", 30_000), ("quiet.csv", 10)]
 
 

@@ -42,7 +42,9 @@ def test_ngrams_count_code_points(check):
 
 def test_numbers_must_be_written_plainly(check):
     check(text.whole_number, {"07": 7, "-3": -3, " 7": None, "7.0": None, "７": None, "99999999999": None})
-    check(text.decimal_number, {"1.5": 1.5, "-.5": -0.5, "1.0E7": 1e7, "--": None, "NaN": None, "1f": None, "1\n": None})
+    check(
+        text.decimal_number, {"1.5": 1.5, "-.5": -0.5, "1.0E7": 1e7, "--": None, "NaN": None, "1f": None, "1\n": None}
+    )
 
 
 def test_html_escaping(check):
@@ -72,13 +74,27 @@ def test_dates_and_times_must_be_exact_and_valid(check):
 
 
 def test_json_must_be_exactly_one_object(check):
-    invalid = ['{"a":1};x={}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1', "{'a':1}", '[{"a":1}]', '{"a":1,"b":NaN}', "", "null"]
+    invalid = [
+        '{"a":1};x={}',
+        '{"a":1},{"a":2}',
+        '{"a":1}]}',
+        '{"a":1',
+        "{'a':1}",
+        '[{"a":1}]',
+        '{"a":1,"b":NaN}',
+        "",
+        "null",
+    ]
     valid = {' {"a":1,"other":[{}]}\n': 1, '{"a":0,"a":1}': 1}
     check(lambda body: payloads.json_object(body, "a int")["a"], valid | dict.fromkeys(invalid))
 
 
 def test_list_elements_that_are_no_objects_keep_their_place(check):
-    cases = {'{"data":[{"a":12},7,null,{"a":"x"}]}': ["12", None, None, "x"], '{"data":{"a":1}}': None, '{"data":[]}': []}
+    cases = {
+        '{"data":[{"a":12},7,null,{"a":"x"}]}': ["12", None, None, "x"],
+        '{"data":{"a":1}}': None,
+        '{"data":[]}': [],
+    }
     check(lambda body: payloads.json_records(body, "data", "a string")["a"], cases)
 
 
@@ -99,7 +115,8 @@ def test_anchors_in_broken_markup(html, expected):
 
 
 def test_anchor_rules_can_be_replaced():
-    assert select_anchors("<ul><li><a href=/a>一</a><li><a href=/b>二</a>", [AnchorRule("nav", "li", href="b")]) == [("nav", "二")]
+    found = select_anchors("<ul><li><a href=/a>一</a><li><a href=/b>二</a>", [AnchorRule("nav", "li", href="b")])
+    assert found == [("nav", "二")]
 
 
 @settings(deadline=None, database=None)

@@ -19,7 +19,9 @@ def snapshots(frame):
 
     def build(*taken):
         listed = [(moment, number, code) for number, (moment, codes) in enumerate(taken) for code in codes]
-        rows = [(row_id, moment, number, 1, code, f"股{code}", 0.0) for row_id, (moment, number, code) in enumerate(listed)]
+        rows = [
+            (row_id, moment, number, 1, code, f"股{code}", 0.0) for row_id, (moment, number, code) in enumerate(listed)
+        ]
         return ranking.history_snapshots(frame("rank_history", *rows))
 
     return build
@@ -59,7 +61,9 @@ def test_targets_spill_over_from_a_short_first_snapshot_but_not_from_the_last(sn
 
 def test_a_late_quote_splits_a_name_period(warehouse, frame):
     def quotes(*rows):
-        return frame("quote_replies", *((number, at(number), symbol, 200, quote_body(name)) for number, symbol, name in rows))
+        return frame(
+            "quote_replies", *((number, at(number), symbol, 200, quote_body(name)) for number, symbol, name in rows)
+        )
 
     ranking_jobs.apply_quote_load(warehouse, quotes((1, "sz1", "甲"), (2, "sz1", "甲"), (4, "sz1", "甲"), (5, "sz2", "丙")))
     for _ in range(2):
@@ -79,7 +83,10 @@ def test_ranks_keep_the_gaps_of_unusable_links(frame):
 
 def test_the_miner_replaces_per_stock_and_an_empty_crawl_replaces_nothing(warehouse, frame, snapshots):
     ranked = snapshots((at(1, "09:00"), ["000001", "600002", "600003"]))
-    evening = [(i, at(1, "20:00"), symbol, 200, page_body("第一条", "第二条")) for i, symbol in enumerate(["sz000001", "sh600002", "sh600003"])]
+    evening = [
+        (i, at(1, "20:00"), symbol, 200, page_body("第一条", "第二条"))
+        for i, symbol in enumerate(["sz000001", "sh600002", "sh600003"])
+    ]
     forum_jobs.mine_forums(warehouse, ranked, frame("forum_pages", *evening), targets_per_day=2)
     assert warehouse["silent_targets"].read().isEmpty()
 
@@ -108,12 +115,15 @@ def test_crawls_may_be_applied_in_any_order(warehouse, frame, order):
 
 
 def test_only_a_newer_reply_overwrites_a_verdict(warehouse, frame):
-    newer = (1, at(1, "08:00"), day(1), 200, verdicts_body(("000001", "bearish"), ("000001", "bullish"), ("SZ1", "bullish")))
+    newer = (
+        1, at(1, "08:00"), day(1), 200, verdicts_body(("000001", "bearish"), ("000001", "bullish"), ("SZ1", "bullish"))
+    )
     older = (2, at(1, "07:00"), day(1), 200, verdicts_body(("000001", "bullish"), ("000002", "Bullish")))
     failed = (3, at(1, "09:00"), day(1), 500, "busy")
     for load in ([newer], [older, failed], [newer, failed]):
         apply_reply_load(warehouse, frame("model_replies", *load))
-    assert values(warehouse["stock_sentiment"].read(), "code", "reply_id", "score") == [("000001", 1, -1), ("000002", 2, 0)]
+    found = values(warehouse["stock_sentiment"].read(), "code", "reply_id", "score")
+    assert found == [("000001", 1, -1), ("000002", 2, 0)]
     rejected = [(1, "SZ1", "invalid_code"), (3, None, "unparsable")]
     assert values(warehouse["rejected_replies"].read(), "reply_id", "code", "reason") == rejected
 
@@ -121,7 +131,9 @@ def test_only_a_newer_reply_overwrites_a_verdict(warehouse, frame):
 def test_the_decayed_factor_stays_exact_over_thousands_of_half_lives(frame):
     ages = [*range(400), 5000, 5001]
     scores = {age: age * 7 % 3 - 1 for age in ages}
-    verdicts = frame("report_day date, code string, score int", *((day(1) + timedelta(age), "1", scores[age]) for age in ages))
+    verdicts = frame(
+        "report_day date, code string, score int", *((day(1) + timedelta(age), "1", scores[age]) for age in ages)
+    )
 
     def factor(now):
         weights = {age: 0.5 ** ((now - age) / 0.5) for age in ages if age <= now}

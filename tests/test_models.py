@@ -7,6 +7,8 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import at, day, records, run_sql, values
 from tickertide.models import forecast, regimes, titles, topics
@@ -24,6 +26,12 @@ THEMES = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """After an observation the session cannot be serialised, and neither can a model that holds on to it."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def themed_stories(frame):
     """Ten days of made-up news on three themes, amid random characters. On the last day farming flares up."""
     draw = random.Random(1)
@@ -37,7 +45,9 @@ def themed_stories(frame):
         return f"{noise()}{draw.choice(theme)}{noise()}，{'，'.join(draw.sample(THEMES[theme], 2))}。"
 
     odd = [(-1, at(1), "blank", None, " "), (-2, at(1), "digits", None, "12.5%")]
-    return dedup_news(frame("news_items", *odd, *((i, at(n), str(i), None, digest(t)) for i, (n, t) in enumerate(schedule))))
+    return dedup_news(
+        frame("news_items", *odd, *((i, at(n), str(i), None, digest(t)) for i, (n, t) in enumerate(schedule)))
+    )
 
 
 def held_out_days(rows, column):
@@ -49,7 +59,9 @@ def held_out_days(rows, column):
 @pytest.mark.parametrize("query", ["title_sentiment_model"])
 def test_title_model(result, datasets, query, dataset):
     usable = "SELECT * FROM labeled_titles WHERE title IS NOT NULL AND sentiment IN ('bullish', 'bearish', 'neutral')"
-    assert sorted(row["label_id"] for row in result) == sorted(row["label_id"] for row in run_sql(datasets[dataset], usable))
+    assert sorted(row["label_id"] for row in result) == sorted(
+        row["label_id"] for row in run_sql(datasets[dataset], usable)
+    )
     assert all(row["held_out"] == (row["label_id"] % 5 == 0) and 1 / 3 <= row["confidence"] <= 1 for row in result)
     if dataset == "medium":
         assert np.mean([row["predicted"] == row["sentiment"] for row in result if row["held_out"]]) > 0.9
@@ -58,7 +70,9 @@ def test_title_model(result, datasets, query, dataset):
 @pytest.mark.parametrize("dataset", ["medium", "odd"])
 @pytest.mark.parametrize("query", ["forum_mood_scores"])
 def test_moods_cover_all_titles_and_follow_the_verdicts(result, datasets, query, dataset):
-    active = run_sql(datasets[dataset], f"SELECT day, code, titles FROM ({forum_sql.FORUM_FRESH_TITLES}) WHERE titles > 0")
+    active = run_sql(
+        datasets[dataset], f"SELECT day, code, titles FROM ({forum_sql.FORUM_FRESH_TITLES}) WHERE titles > 0"
+    )
     counted = [(row["day"], row["code"], row["bullish"] + row["bearish"] + row["neutral"]) for row in result]
     assert sorted(counted) == sorted(tuple(row.values()) for row in active)
     if dataset == "medium":
@@ -73,10 +87,12 @@ def test_moods_cover_all_titles_and_follow_the_verdicts(result, datasets, query,
 def test_distilled_verdicts_beat_the_commonest_class(result, datasets, query, dataset):
     expected = run_sql(
         datasets[dataset],
-        f"""SELECT report_day, code, sentiment FROM (SELECT day + 1 AS report_day, code FROM ({forum_sql.COMMENT_BLOCKS}))
+        f"""SELECT report_day, code, sentiment
+            FROM (SELECT day + 1 AS report_day, code FROM ({forum_sql.COMMENT_BLOCKS}))
             LEFT JOIN ({sentiment_sql.UPSERT_STOCK_SENTIMENT}) USING (report_day, code)""",
     )
-    assert sorted((r["report_day"], r["code"], r["verdict"]) for r in result) == sorted(tuple(r.values()) for r in expected)
+    found = sorted((r["report_day"], r["code"], r["verdict"]) for r in result)
+    assert found == sorted(tuple(r.values()) for r in expected)
     tested_days = held_out_days(result, "report_day")
     assert all(row["predicted"] and row["held_out"] == (row["report_day"] in tested_days) for row in result)
     if dataset == "large":
@@ -88,15 +104,23 @@ def test_distilled_verdicts_beat_the_commonest_class(result, datasets, query, da
 @pytest.mark.parametrize("dataset", ["medium", "odd"])
 @pytest.mark.parametrize("query", ["hot_list_forecast"])
 def test_the_forecast_separates_tomorrows_top_ten(result, datasets, query, dataset):
-    listed = {(row["day"], row["code"]): row["top_ten"] > 0 for row in run_sql(datasets[dataset], ranking_sql.STOCK_ATTENTION_DAILY)}
+    listed = {
+        (row["day"], row["code"]): row["top_ten"] > 0
+        for row in run_sql(datasets[dataset], ranking_sql.STOCK_ATTENTION_DAILY)
+    }
     days, tested_days = sorted({listed_day for listed_day, _ in listed}), held_out_days(result, "day")
     following = dict(zip(days, days[1:]))
     assert sorted((row["day"], row["code"]) for row in result) == sorted(listed)
     for row in result:
-        assert row["hot_next"] == (listed.get((following[row["day"]], row["code"]), False) if row["day"] in following else None)
+        assert row["hot_next"] == (
+            listed.get((following[row["day"]], row["code"]), False) if row["day"] in following else None
+        )
         assert row["held_out"] == (row["day"] in tested_days) and 0 <= row["probability"] <= 1
     if dataset == "medium":
-        hot, cold = ([r["probability"] for r in result if r["held_out"] and r["hot_next"] is outcome] for outcome in (True, False))
+        hot, cold = (
+            [r["probability"] for r in result if r["held_out"] and r["hot_next"] is outcome]
+            for outcome in (True, False)
+        )
         assert np.greater.outer(hot, cold).mean() > 0.85
 
 
@@ -106,7 +130,8 @@ def test_focus_events_are_stories_of_their_day(result, datasets, query, dataset)
     stories = {(row["day"], row["item_id"], row["digest"]) for row in run_sql(datasets[dataset], news_sql.DEDUP_NEWS)}
     assert {(row["day"], row["item_id"], row["digest"]) for row in result} <= stories
     assert {row["day"] for row in result} == {story[0] for story in stories}
-    assert len({(row["day"], row["topic"]) for row in result}) == len({(row["day"], row["place"]) for row in result}) == len(result)
+    found = len({(row["day"], row["topic"]) for row in result})
+    assert found == len({(row["day"], row["place"]) for row in result}) == len(result)
     assert {row["place"] for row in result} == {1, 2, 3, 4, 5}
 
 
@@ -134,7 +159,9 @@ def test_held_out_labels_never_reach_the_title_model_and_a_saved_model_is_reused
     saved = load_model(warehouse, titles.TITLE_MODEL)
     assert (saved.report["accuracy"], saved.report["classes"]["bearish"]["predicted"]["bullish"]) == (0, 20)
 
-    posts = crawled_comments(frame("forum_titles", *((i, at(1), "1", "甲", i, t) for i, t in enumerate(["要涨停", "要涨停", "割肉了", "马上涨"]))))
+    posts = crawled_comments(
+        frame("forum_titles", *((i, at(1), "1", "甲", i, t) for i, t in enumerate(["要涨停", "要涨停", "割肉了", "马上涨"])))
+    )
     for _ in range(2):
         titles.score_forum_moods(warehouse, posts, frame("labeled_titles"))
     assert load_model(warehouse, titles.TITLE_MODEL).version == saved.version
@@ -145,7 +172,10 @@ def test_held_out_labels_never_reach_the_title_model_and_a_saved_model_is_reused
 def test_forecast_features_never_look_ahead_and_the_model_is_saved(warehouse, frame):
     draw = random.Random(2)
     listings = [(number, code) for number in range(1, 12) for code in range(1, 21)]
-    rows = [(i, at(number), number, code + draw.randint(0, 2), str(code), "甲", 0.0) for i, (number, code) in enumerate(listings)]
+    rows = [
+        (i, at(number), number, code + draw.randint(0, 2), str(code), "甲", 0.0)
+        for i, (number, code) in enumerate(listings)
+    ]
 
     def features(history):
         examples = forecast.forecast_examples(history_snapshots(frame("rank_history", *history)))
@@ -170,7 +200,12 @@ def test_a_flare_up_leads_its_day(frame):
 def test_planted_regimes_are_recovered(frame):
     draw = random.Random(3)
     levels = [-1] * 6 + [1] * 5 + [0] * 7 + [-1] * 4
-    days = [(day(number), *(level + draw.gauss(0, 0.1) for _ in range(4)), None) for number, level in enumerate(levels, 1)]
-    learnt = regimes.learn_regimes(frame(", ".join(["day date", *(f"{name} double" for name in regimes.SIGNALS)]), *days))
+    days = [
+        (day(number), *(level + draw.gauss(0, 0.1) for _ in range(4)), None) for number, level in enumerate(levels, 1)
+    ]
+    learnt = regimes.learn_regimes(
+        frame(", ".join(["day date", *(f"{name} double" for name in regimes.SIGNALS)]), *days)
+    )
     spells = [*range(1, 7), *range(1, 6), *range(1, 8), *range(1, 5)]
-    assert [row[1:] for row in values(learnt, "day", "regime", "days_in_regime")] == [(level + 2, n) for level, n in zip(levels, spells)]
+    found = [row[1:] for row in values(learnt, "day", "regime", "days_in_regime")]
+    assert found == [(level + 2, n) for level, n in zip(levels, spells)]

@@ -5,7 +5,9 @@ import pytest
 from tests.support import at, data_files, day, news_body, values
 from tickertide.days import DayRange
 from tickertide.operators import news
+from tickertide.operators.keywords import match_keywords
 from tickertide.plans import news as jobs
+from tickertide.queries import common
 from tickertide.sources.inputs import read_keywords
 
 
@@ -17,7 +19,9 @@ def watching(frame):
 @pytest.fixture
 def items(frame):
     """News items from (item_id, capture time, news id, digest)."""
-    return lambda *rows: frame("news_items", *((item_id, moment, news_id, None, digest) for item_id, moment, news_id, digest in rows))
+    return lambda *rows: frame(
+        "news_items", *((item_id, moment, news_id, None, digest) for item_id, moment, news_id, digest in rows)
+    )
 
 
 def summary(warehouse):
@@ -29,7 +33,9 @@ def test_the_keyword_earliest_in_the_list_wins(items, watching):
 
 
 def test_matching_comes_before_line_breaks_are_removed(items, watching):
-    hits = news.news_hits(items((1, at(1), "n", "a\nb"), (2, at(1, "09:05:01.5"), "m", "a\r\nb c")), watching("a b", "c"))
+    hits = news.news_hits(
+        items((1, at(1), "n", "a\nb"), (2, at(1, "09:05:01.5"), "m", "a\r\nb c")), watching("a b", "c")
+    )
     assert values(hits, "item_id", "datetime", "content", "target") == [(2, "2024_03_01 09:05:01", "a b c", "c")]
 
 
@@ -45,10 +51,19 @@ def test_only_an_arrival_with_text_uses_up_its_id_and_only_for_the_day(items, wa
     assert values(news.news_hits(arrivals, watching("黄金")), "item_id") == [2, 5, 6]
 
 
-def test_a_list_holds_for_years_after_it_was_saved(items, frame):
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["joined", "broadcast"])
+def test_a_list_holds_for_years_after_it_was_saved(items, frame, limit):
     lists = frame("keyword_files", (1, at(1).replace(year=2020), "黄金"), (2, at(1).replace(year=2022), "白银"))
     arrivals = items(*((year, at(20).replace(year=year), "n", "黄金白银") for year in (2019, 2021, 2030)))
-    assert values(news.news_hits(arrivals, lists), "item_id", "target") == [(2021, "黄金"), (2030, "白银")]
+    matched = match_keywords(arrivals, lists, max_broadcast_characters=limit)
+    assert values(matched, "item_id", "matches") == [(2019, []), (2021, ["黄金"]), (2030, ["白银"])]
+
+
+@pytest.mark.parametrize("name", ["medium", "odd"])
+def test_lists_too_large_to_broadcast_match_the_same(spark, datasets, name):
+    stories, lists = common.stories(spark, datasets[name]), common.keyword_files(spark, datasets[name])
+    joined = match_keywords(stories, lists, max_broadcast_characters=0)
+    assert values(joined, "item_id", "matches") == values(match_keywords(stories, lists), "item_id", "matches")
 
 
 def test_keywords_come_from_a_text_file_and_a_missing_one_has_none(spark, tmp_path, items):
@@ -60,7 +75,10 @@ def test_keywords_come_from_a_text_file_and_a_missing_one_has_none(spark, tmp_pa
 
 def test_a_unicode_line_separator_ends_no_line_of_a_poll(frame):
     digest = "上\N{LINE SEPARATOR}下"
-    assert values(news.parse_news_feed(frame("news_polls", (1, at(1), 200, news_body((7, digest))))), "news_id", "digest") == [("7", digest)]
+    found = values(
+        news.parse_news_feed(frame("news_polls", (1, at(1), 200, news_body((7, digest))))), "news_id", "digest"
+    )
+    assert found == [("7", digest)]
 
 
 def test_the_monitor_quarantines_bad_polls_and_can_be_rerun(warehouse, frame, watching):
@@ -115,7 +133,8 @@ def test_retagging_merges_the_differences_once(warehouse, frame, items):
     jobs.store_story_hits(warehouse, stories, lists)
     untouched = {name for name in data_files(warehouse["item_hits"]) if "2024-03-04" in name}
 
-    assert values(jobs.retag_hits(warehouse, stories, lists), "item_id", "change") == [(1, "moved"), (2, "removed"), (3, "added")]
+    found = values(jobs.retag_hits(warehouse, stories, lists), "item_id", "change")
+    assert found == [(1, "moved"), (2, "removed"), (3, "added")]
     assert jobs.retag_hits(warehouse, stories, lists).isEmpty()
     assert values(warehouse["item_hits"].read(), "item_id", "target") == [(1, "白银"), (3, "白银"), (4, "利率")]
     assert summary(warehouse) == [(day(1), "白银", 1), (day(3), "白银", 1), (day(4), "利率", 1)]

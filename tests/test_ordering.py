@@ -64,9 +64,8 @@ def test_asof_join(frame, forward):
         in_reach = [row for row in readings if row[0] == key and start <= row[1] <= end]
         return (min if forward else max)(in_reach)[2] if in_reach else None
 
-    joined = timeline.asof_join(
-        frame(EVENTS, *probes), frame(EVENTS, *readings), "key", F.col("moment"), ["moment", "id"], tolerance, "found", forward
-    )
+    left, right = frame(EVENTS, *probes), frame(EVENTS, *readings)
+    joined = timeline.asof_join(left, right, "key", F.col("moment"), ["moment", "id"], tolerance, "found", forward)
     assert values(joined, "id", "found.id") == [(i, nearest(key, moment)) for key, moment, i in probes]
 
 
@@ -74,7 +73,9 @@ def test_asof_join(frame, forward):
 def test_all_terms_are_found_whatever_the_dictionarys_size(frame, limit):
     texts = ["甲银行与甲银", "*ST乙 .* 🚀辛", "", None, "x" * 5000 + "甲", "a\nb"]
     terms = ["甲银行", "甲银", "甲", "甲", "银行业", ".*", "*ST乙", "🚀辛", "a\nb", "?", "", None]
-    found = find_terms(frame("id int, body string", *enumerate(texts)), "body", frame("term string", *zip(terms)), limit)
+    found = find_terms(
+        frame("id int, body string", *enumerate(texts)), "body", frame("term string", *zip(terms)), limit
+    )
     expected = {(i, term) for i, body in enumerate(texts) for term in terms if body and term and term in body}
     assert values(found, "id", "term") == sorted(expected)
 

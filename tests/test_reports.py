@@ -48,7 +48,11 @@ def expected_reports(data_dir):
 
 
 def numbered(stocks):
-    return [piece for place, stock in enumerate(stocks, 1) for piece in (f">{place}<", *escaped(stock["name"], stock["code"]))]
+    return [
+        piece
+        for place, stock in enumerate(stocks, 1)
+        for piece in (f">{place}<", *escaped(stock["name"], stock["code"]))
+    ]
 
 
 @DATASETS
@@ -62,7 +66,9 @@ def test_prompts_hold_their_inputs_uncut(result, datasets, query, dataset):
         assert (json.loads(lines[1]), json.loads(lines[4])) == (inputs["news"], inputs["hot"])
         assert (row["news_count"], row["hot_count"]) == (len(inputs["news"]), len(inputs["hot"]))
         assert row["comment_part"] == (inputs["comment_text"] or "暂无详细评论数据")
-        assert_in_order(row["user_prompt"], lines[4], row["comment_part"], "news_summary", "market_summary", "stocks", "分歧")
+        assert_in_order(
+            row["user_prompt"], lines[4], row["comment_part"], "news_summary", "market_summary", "stocks", "分歧"
+        )
 
 
 @DATASETS
@@ -89,7 +95,9 @@ def test_morning_reports_show_everything_in_order_and_escaped(result, datasets,
         assert (row["status"], row["market_summary"]) == (wanted["status"], wanted["market_summary"])
         assert (row["focus_count"], row["verdict_count"]) == (len(wanted["focus"]), len(wanted["verdicts"]))
         assert row["hot_codes"] == [stock["code"] for stock in wanted["hot"]]
-        cards = [[f"card {v['colour']}", *escaped(v["name"], v["code"], v["reason"], v["tag"])] for v in wanted["verdicts"]]
+        cards = [
+            [f"card {v['colour']}", *escaped(v["name"], v["code"], v["reason"], v["tag"])] for v in wanted["verdicts"]
+        ]
         assert_in_order(
             row["html"],
             f"{row['report_day']:%Y_%m_%d}",
@@ -119,7 +127,9 @@ def test_digests_show_everything_in_order_and_escaped(result, datasets, query, d
         keywords, stocks = ([item for item in section if item["day"] == day_before] for section in (summary, blocks))
         assert list(zip(row["targets"], row["frequencies"])) == [(k["target"], k["frequency"]) for k in keywords]
         assert (row["stock_count"], row["title_count"]) == (len(stocks), sum(len(stock["titles"]) for stock in stocks))
-        assert (row["hot_codes"], row["market_note"]) == ([stock["code"] for stock in wanted["hot"]], wanted["market_summary"])
+        assert (row["hot_codes"], row["market_note"]) == (
+            [stock["code"] for stock in wanted["hot"]], wanted["market_summary"]
+        )
         assert_in_order(
             row["html"],
             *(piece for k in keywords for piece in escaped(k["target"], k["frequency"], k["latest_content"])),
@@ -158,8 +168,13 @@ def test_the_backfill_equals_its_stages_chained_outside_spark(result, datasets,
             tmp_path / f"with_{len(comments)}_comments",
             news_items=[(i, hit["ingest_ts"], str(i), None, "hit") for i, hit in enumerate(hits)],
             keyword_files=[(1, at(1).replace(year=2000), "hit")],
-            rank_history=[(i, r["ingest_ts"], r["poll_id"], r["rank"], r["code"], r["name"], 0.0) for i, r in enumerate(ranks)],
-            forum_titles=[(i, pa.scalar(c["day"]).cast("timestamp[us]").as_py(), c["code"], "", 1, "") for i, c in enumerate(comments)],
+            rank_history=[
+                (i, r["ingest_ts"], r["poll_id"], r["rank"], r["code"], r["name"], 0.0) for i, r in enumerate(ranks)
+            ],
+            forum_titles=[
+                (i, pa.scalar(c["day"]).cast("timestamp[us]").as_py(), c["code"], "", 1, "")
+                for i, c in enumerate(comments)
+            ],
         )
         for name in ("forum_pages", "model_replies"):
             pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet"), f"{folder}/{name}.parquet")
@@ -193,7 +208,9 @@ def test_nothing_captured_from_six_oclock_on_changes_a_report(spark, results, tm
     assert in_hindsight and records(on_the_day) == in_hindsight
 
 
-def test_a_stopped_backfill_of_some_days_resumes_and_agrees_with_the_whole(spark, warehouse, datasets, results, monkeypatch):
+def test_a_stopped_backfill_of_some_days_resumes_and_agrees_with_the_whole(
+    spark, warehouse, datasets, results, monkeypatch
+):
     def stop(*_):
         raise ConnectionError
 
@@ -217,11 +234,14 @@ def test_reports_and_outbox_are_replaced_per_report_day(spark, warehouse, frame,
     jobs.write_morning_reports(warehouse, inputs, jobs.recorded_answers(frame("model_replies")))
     jobs.queue_reports(warehouse, routes)
 
-    late = jobs.recorded_answers(frame("model_replies", *((number, at(9), day(number), 500, "busy") for number in (2, 3))))
+    late = jobs.recorded_answers(
+        frame("model_replies", *((number, at(9), day(number), 500, "busy") for number in (2, 3)))
+    )
     jobs.write_morning_reports(warehouse, inputs, late, DayRange(day(3), day(3)))
     jobs.queue_reports(warehouse, routes)
     assert values(warehouse["reports"].read(), "report_day", "status") == [(day(2), "skipped"), (day(3), "error")]
-    assert values(warehouse["briefings"].read(), "body", F.col("user_prompt").contains("=== 甲 ===")) == [(None, True), ("busy", True)]
+    found = values(warehouse["briefings"].read(), "body", F.col("user_prompt").contains("=== 甲 ==="))
+    assert found == [(None, True), ("busy", True)]
     assert values(warehouse["outbox"].read(), "report_day", "route_id") == [(day(2), 1), (day(3), 1)]
     assert values(warehouse["rejected_routes"].read(), "route_id", "reason") == [(2, "no_smtp_server")]
 

@@ -52,7 +52,9 @@ def ranked(row_id, moment, rank, code="1"):
     return row_id, moment, row_id, rank, code, "甲", 0.0
 
 
-def test_the_monitor_tags_an_item_once_a_day_and_forgets_finished_days(warehouse, inbox, deliver, watch_list, monkeypatch):
+def test_the_monitor_tags_an_item_once_a_day_and_forgets_finished_days(
+    warehouse, inbox, deliver, watch_list, monkeypatch
+):
     def start():
         return news.start_news_monitor(warehouse, inbox("news_polls"), str(watch_list), ON_TIME)
 
@@ -96,7 +98,9 @@ def test_a_summary_is_written_once_its_day_is_over_and_late_items_count(warehous
 
 def test_the_radar_stores_a_repeated_poll_once_and_a_late_one_on_its_day(warehouse, inbox, deliver, tmp_path):
     quotes, body = write_inputs(tmp_path / "inputs"), rank_body("SZ000001")
-    for polls in ([(1, at(20), 200, body), (2, at(20), 200, "<html>")], [(1, at(20), 200, body), (3, at(1), 200, body)]):
+    for polls in (
+        [(1, at(20), 200, body), (2, at(20), 200, "<html>")], [(1, at(20), 200, body), (3, at(1), 200, body)]
+    ):
         deliver("rank_polls", *polls)
         drain(ranking.start_rank_radar(warehouse, inbox("rank_polls"), quotes))
     assert values(warehouse["rank_snapshots"].read(), "poll_id", "day") == [(1, day(20)), (3, day(1))]
@@ -124,7 +128,12 @@ def test_a_stint_survives_restarts_and_a_late_row_can_join_two(warehouse, inbox,
 
     deliver("rank_history", ranked(1, at(1, "23:45"), 5), ranked(2, at(2, "00:15"), 3))
     run()
-    deliver("rank_history", ranked(3, at(2, "00:00"), None), ranked(1, at(1, "23:45"), 5), ranked(4, at(2, "00:30:00.000001"), None))
+    deliver(
+        "rank_history",
+        ranked(3, at(2, "00:00"), None),
+        ranked(1, at(1, "23:45"), 5),
+        ranked(4, at(2, "00:30:00.000001"), None),
+    )
     inbox("rank_history").close()
     assert run() == 0
     stints = values(ranking.read_rank_stints(warehouse), "first_seen", "appearances", "best_rank")
@@ -144,7 +153,9 @@ def test_crawls_wait_for_the_ranking_stream_and_old_ranks_are_forgotten(warehous
     drain(start())
     assert warehouse["ranked_crawls"].read().isEmpty()
 
-    deliver("rank_history", ranked(1, at(1, "09:00"), 7), ranked(2, at(1, "09:00"), 8), ranked(3, at(1, "01:00"), 1, "2"))
+    deliver(
+        "rank_history", ranked(1, at(1, "09:00"), 7), ranked(2, at(1, "09:00"), 8), ranked(3, at(1, "01:00"), 1, "2")
+    )
     advance(at(1, "11:00"))
     fail_after(monkeypatch, "replace", start)
     drain(start())
@@ -172,11 +183,14 @@ def test_only_a_newer_page_with_titles_replaces_comments(warehouse, inbox, deliv
 def test_a_running_stream_keeps_the_newest_report_days_verdict(warehouse, inbox, deliver):
     stream = sentiment.start_current_sentiment(warehouse, inbox("model_replies"), every=timedelta(milliseconds=100))
     try:
-        deliver("model_replies", (1, at(2), day(2), 200, verdicts_body(("000001", "bullish"))), (2, at(2), day(2), 200, "?"))
+        deliver(
+            "model_replies", (1, at(2), day(2), 200, verdicts_body(("000001", "bullish"))), (2, at(2), day(2), 200, "?")
+        )
         stream.processAllAvailable()
         deliver("model_replies", (3, at(3), day(1), 200, verdicts_body(("000001", "bearish"), ("000002", "bearish"))))
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert values(warehouse["current_sentiment"].read(), "code", "sentiment") == [("000001", "bullish"), ("000002", "bearish")]
+    found = values(warehouse["current_sentiment"].read(), "code", "sentiment")
+    assert found == [("000001", "bullish"), ("000002", "bearish")]
     assert values(warehouse["rejected_replies"].read(), "reply_id") == [2]

@@ -111,7 +111,9 @@ def _reports(run: _Run) -> None:
 def _digests(run: _Run) -> None:
     """Write the digest layout for report days whose morning report is stored."""
     warehouse, source_days = run.warehouse, run.days.with_day_before()
-    summary, blocks = warehouse["keyword_summary"].read(source_days), comment_blocks(warehouse["comments"].read(source_days))
+    summary, blocks = warehouse["keyword_summary"].read(source_days), comment_blocks(
+        warehouse["comments"].read(source_days)
+    )
     reports.write_digests(warehouse, warehouse["briefings"].read(run.days), summary, blocks)
 
 
@@ -155,7 +157,9 @@ _STREAMS = {
     "attention": (start_attention_windows, lambda run: (run.inbox("rank_history"), run.options.lateness)),
     "stints": (start_rank_stints, lambda run: (run.inbox("rank_history"), run.options.lateness)),
     "comments": (start_forum_comments, lambda run: (run.inbox("forum_pages"),)),
-    "crawls": (start_ranked_crawls, lambda run: (run.inbox("forum_titles"), run.inbox("rank_history"), run.options.lateness)),
+    "crawls": (
+        start_ranked_crawls, lambda run: (run.inbox("forum_titles"), run.inbox("rank_history"), run.options.lateness)
+    ),
     "sentiment": (start_current_sentiment, lambda run: (run.inbox("model_replies"),)),
 }
 

@@ -21,6 +21,10 @@ class DayRange:
     def __str__(self) -> str:
         return f"{self.first or 'start'}_to_{self.last or 'end'}"
 
+    def dates(self) -> list[date]:
+        """Every day of a range that has both ends."""
+        return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
+
     def with_day_before(self) -> "DayRange":
         """The days whose data the reports of this range draw on."""
         return DayRange(self.first and self.first - timedelta(days=1), self.last)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # The first digits of the codes listed in Shanghai, Shenzhen and Beijing.
 MARKET_DIGITS = {"sh": ("6",), "sz": ("0", "3"), "bj": ("4", "8")}
+OTHER_MARKET = "other"
+MARKETS = (*MARKET_DIGITS, OTHER_MARKET)
 
 # The name stored when a lookup fails ("unknown stock").
 UNKNOWN_NAME = "未知股票"
@@ -25,7 +27,7 @@ def market_of(code: Column) -> Column:
 
 def market_or_other(code: Column) -> Column:
     """The exchange as a grouping value, ``other`` if it is unknown."""
-    return F.coalesce(market_of(code), F.lit("other"))
+    return F.coalesce(market_of(code), F.lit(OTHER_MARKET))
 
 
 def quote_symbol(code: Column) -> Column:

@@ -10,14 +10,16 @@ HELD_OUT_ONE_IN = 5
 
 
 def hold_out_last_days(rows: DataFrame, column: str) -> DataFrame:
-    """The numbered distinct dates of a column; the last fifth, rounded up, is ``held_out``, so tests lie in the future."""
+    """The numbered distinct dates of a column, of which the last fifth, rounded up, is ``held_out``."""
     training_days = F.col("day_count") - F.ceil(F.col("day_count") / HELD_OUT_ONE_IN)
     return number_days(rows, column).withColumn("held_out", F.col("day_number") > training_days)
 
 
 def class_report(rows: DataFrame, truth: str) -> dict:
-    """How often ``predicted`` equals the sentiment in ``truth``, in all and per true class, and what it says instead."""
-    confusion = {(actual, predicted): count for actual, predicted, count in rows.groupBy(truth, "predicted").count().collect()}
+    """How often ``predicted`` equals the sentiment in ``truth``, in all and per class, and what it says instead."""
+    confusion = {
+        (actual, predicted): count for actual, predicted, count in rows.groupBy(truth, "predicted").count().collect()
+    }
 
     def figures(classes: tuple[str, ...]) -> dict:
         total = sum(count for (actual, _), count in confusion.items() if actual in classes)

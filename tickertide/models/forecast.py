@@ -1,10 +1,9 @@
 """Forecasting which ranked stocks will be in the top ten on the next ranking day, to plan crawls ahead."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ def _height(rank: str) -> Column:
 
 
 def forecast_examples(snapshots: DataFrame) -> DataFrame:
-    """Per ranking day and listed stock the ``FEATURES``, from that day and earlier ones, and the outcome ``hot_next``."""
+    """Per ranking day and listed stock the ``FEATURES``, from that day and earlier ones, and ``hot_next``."""
     history = Window.partitionBy("code").orderBy("day_number")
     recent = history.rangeBetween(1 - _RECENT_DAYS, 0)
     hot = F.col("top_ten") > 0
@@ -51,6 +50,16 @@ def forecast_examples(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _probability(fitted: LogisticRegressionModel) -> Column:
+    """The model as a plain expression.
+
+    Its own ``transform`` ships the training summary, and with it the session, to the executors. Spark 4.1 cannot
+    do that once the session has been used with an ``Observation``.
+    """
+    margin = sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, fitted.coefficients.toArray()))
+    return 1 / (1 + F.exp(-(margin + fitted.intercept)))
+
+
 def _held_out_report(scored: DataFrame) -> dict:
     tested = scored.where(F.col("held_out") & F.col("label").isNotNull())
     rows, outcomes = tested.agg(F.count("*"), F.count_distinct("label")).first()
@@ -70,9 +79,10 @@ def forecast_hot_list(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     training = examples.where(~F.col("held_out") & F.col("label").isNotNull()).select(*FEATURES, "label")
     # One blank example of each outcome keeps the fit defined when the history is too short to show both.
     blanks = warehouse.spark.range(2, numPartitions=1).select(*(F.lit(0.0) for _ in FEATURES), "id")
-    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, probabilityCol="odds")
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(training.union(blanks))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+    model = Pipeline(stages=[assembler, regression]).fit(training.union(blanks))
 
-    scored = model.transform(examples).withColumn("probability", vector_to_array("odds")[1])
+    scored = examples.withColumn("probability", _probability(model.stages[-1]))
     save_model(warehouse, FORECAST_MODEL, model, _held_out_report(scored))
     return scored.select("day", "code", "held_out", "hot_next", "probability")

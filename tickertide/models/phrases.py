@@ -31,7 +31,8 @@ def discover_phrases(
         .where(count >= min_count * max_binding)
     )
     shortened = F.array(F.left(phrase, F.length(phrase) - 1), F.substr(phrase, F.lit(2)))
-    bindings = runs.select(F.explode(shortened).alias("phrase"), count).groupBy("phrase").agg(F.max(count).alias("bound"))
+    extensions = runs.select(F.explode(shortened).alias("phrase"), count)
+    bindings = extensions.groupBy("phrase").agg(F.max(count).alias("bound"))
     letters = runs.where(F.length(phrase) == 1).agg(F.sum(count)).scalar()
     return (
         runs.where(F.length(phrase).between(2, max_length) & (count >= min_count))

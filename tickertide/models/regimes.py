@@ -16,7 +16,9 @@ REGIMES = 3
 SIGNALS = ["market_return", "return_spread", "net_sentiment", "watched_share", "top_ten_churn"]
 
 
-def daily_signals(matched_stories: DataFrame, snapshots: DataFrame, sentiment: DataFrame, returns: DataFrame) -> DataFrame:
+def daily_signals(
+    matched_stories: DataFrame, snapshots: DataFrame, sentiment: DataFrame, returns: DataFrame
+) -> DataFrame:
     """One row of ``SIGNALS`` per trading day, null where a feed was silent.
 
     Shares stand in for counts, so that adding a collector does not look like a change in the market.
@@ -59,6 +61,10 @@ def learn_regimes(signals: DataFrame, regimes: int = REGIMES, seed: int = 7) ->
         numbers = [sorted(centres).index(centre) + 1 for centre in centres]
         clustered = model.transform(days).withColumn("regime", F.get(F.lit(numbers), F.col("prediction")))
 
-    spell = F.row_number().over(Window.orderBy("day")) - F.row_number().over(Window.partitionBy("regime").orderBy("day"))
+    spell = F.row_number().over(Window.orderBy("day")) - F.row_number().over(
+        Window.partitionBy("regime").orderBy("day")
+    )
     days_in_regime = F.row_number().over(Window.partitionBy("regime", "spell").orderBy("day"))
-    return clustered.withColumn("spell", spell).select("day", "regime", days_in_regime.alias("days_in_regime"), *SIGNALS)
+    return clustered.withColumn("spell", spell).select(
+        "day", "regime", days_in_regime.alias("days_in_regime"), *SIGNALS
+    )

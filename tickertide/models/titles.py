@@ -31,7 +31,7 @@ FROM (SELECT *, regexp_replace(title, '[0-9]+', '0') AS plain FROM __THIS__)
 
 
 def fit_title_classifier(examples: DataFrame) -> PipelineModel:
-    """Learn from rows of ``title`` and ``sentiment``. One empty title per class keeps all three classes in the model."""
+    """Learn from rows of ``title`` and ``sentiment``. One empty title per class keeps all three in the model."""
     classes = F.lit(list(SENTIMENTS))
     blanks = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(classes))
     label = (F.array_position(classes, F.col("sentiment")) - 1).cast("double").alias("label")
@@ -77,7 +77,9 @@ def score_forum_moods(warehouse: Warehouse, comments: DataFrame, labeled_titles:
     classes = warehouse["title_classes"]
     known = classes.read_partitions([saved.version])
     unseen = comments.select("title").distinct().join(known, "title", "left_anti")
-    classes.append(classify_titles(saved.model, unseen).withColumn("model_version", F.lit(saved.version)), rebalance=False)
+    classes.append(
+        classify_titles(saved.model, unseen).withColumn("model_version", F.lit(saved.version)), rebalance=False
+    )
 
     counts = [F.count_if(F.col("predicted") == name).alias(name) for name in SENTIMENTS]
     moods = (
@@ -114,5 +116,7 @@ def distil_verdicts(warehouse: Warehouse, comments: DataFrame, sentiment: DataFr
         .groupBy(*key, "held_out", "sentiment")
         .agg(_best_class(evidence).alias("predicted"))
     )
-    save_model(warehouse, VERDICT_MODEL, model, class_report(predictions.where(judged & F.col("held_out")), "sentiment"))
+    save_model(
+        warehouse, VERDICT_MODEL, model, class_report(predictions.where(judged & F.col("held_out")), "sentiment")
+    )
     return predictions.withColumnRenamed("sentiment", "verdict")

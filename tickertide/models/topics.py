@@ -4,85 +4,119 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.arrays import collect_in_order, or_empty
-from tickertide.functions.text import han_terms
+from tickertide.functions.text import HAN, han_terms
 from tickertide.models.phrases import discover_phrases
 from tickertide.operators.keywords import newest_for_all_time, watch_lists
 from tickertide.operators.matching import find_terms
 from tickertide.operators.ordering import last_rows
-from tickertide.session import cached, materialize
+from tickertide.session import materialize
 
-TOPICS = 24
+CLUSTERS = 40
 FOCUS_EVENTS_PER_DAY = 5
 PHRASES_PER_TOPIC = 5
 SUGGESTIONS_PER_KEYWORD = 5
 
-_FEATURE_SLOTS = 1 << 14
+_FEATURE_SLOTS = 1 << 13
+_FEWEST_TOPICS = 8
+_MIN_LIKENESS = 0.15
+_MAX_TOPIC_SHARE = 0.4
 
 
 def _closeness(centres: np.ndarray) -> Column:
-    """The cosine between each text's unit vector and the centre of its topic."""
+    """The cosine between each text's unit vector and the centre of its cluster."""
 
     @F.arrow_udf("double")
-    def cosine(topics: pa.Array, slots: pa.Array, weights: pa.Array) -> pa.Array:
-        text = np.repeat(np.arange(len(topics)), slots.value_lengths().to_numpy())
-        products = centres[topics.to_numpy()[text], slots.flatten().to_numpy()] * weights.flatten().to_numpy()
-        return pa.array(np.bincount(text, products, len(topics)), pa.float64())
+    def cosine(clusters: pa.Array, slots: pa.Array, weights: pa.Array) -> pa.Array:
+        text = np.repeat(np.arange(len(clusters)), slots.value_lengths().to_numpy())
+        products = centres[clusters.to_numpy()[text], slots.flatten().to_numpy()] * weights.flatten().to_numpy()
+        return pa.array(np.bincount(text, products, len(clusters)), pa.float64())
 
     vector = F.unwrap_udt("features")
-    return cosine("topic", vector["indices"], vector["values"])
-
-
-def assign_topics(stories: DataFrame, topics: int = TOPICS, max_term_share: float = 0.05, seed: int = 7) -> DataFrame:
-    """Each distinct ``digest`` with its ``topic`` and ``closeness`` to it, by spherical k-means on TF-IDF.
+    return cosine("cluster", vector["indices"], vector["values"])
+
+
+def _merge_clusters(sizes: np.ndarray, term_counts: np.ndarray, overall_share: np.ndarray) -> list[int]:
+    """A topic number per cluster: clusters are joined, most alike first, while they overuse the same terms."""
+    excess = (term_counts - np.outer(sizes, overall_share)) / np.sqrt(overall_share)
+    topics = np.arange(len(sizes))
+    while len(names := np.unique(topics)) > _FEWEST_TOPICS:
+        profiles = np.array([excess[topics == name].sum(axis=0) for name in names])
+        profiles /= np.linalg.norm(profiles, axis=1, keepdims=True).clip(1e-12)
+        shares = np.bincount(topics, sizes)[names] / sizes.sum()
+        likeness = np.triu(profiles @ profiles.T, 1) * (np.add.outer(shares, shares) <= _MAX_TOPIC_SHARE)
+        if likeness.max() < _MIN_LIKENESS:
+            break
+        kept, joined = np.unravel_index(likeness.argmax(), likeness.shape)
+        topics[topics == names[joined]] = names[kept]
+    return np.unique(topics, return_inverse=True)[1].tolist()
+
+
+def assign_topics(
+    stories: DataFrame, clusters: int = CLUSTERS, max_term_share: float = 0.05, seed: int = 7
+) -> DataFrame:
+    """Each distinct ``digest`` with its ``cluster``, its ``closeness`` to that, and the cluster's ``topic``.
 
-    Terms in more than ``max_term_share`` of the texts are the feed's boilerplate and weigh next to nothing. A text
-    with no Chinese term and no Latin word gets no topic.
+    Clusters come from spherical k-means on TF-IDF, where terms in more than ``max_term_share`` of the texts are
+    taken for boilerplate and weigh next to nothing. K-means cuts a large topic into pieces, so clusters that are
+    alike are joined afterwards. A text with no Chinese term and no Latin word gets no topic.
     """
-    terms = F.concat(han_terms("digest"), F.regexp_extract_all(F.lower("digest"), F.lit("[a-z]{2,}"), 0))
-    texts = stories.select("digest").distinct().withColumn("terms", terms).where(F.size("terms") > 0)
+    lower_case = F.lower("digest")
+    terms = F.concat(han_terms("digest"), F.regexp_extract_all(lower_case, F.lit("[a-z]{2,}"), 0))
+    texts = stories.select("digest").where(lower_case.rlike(f"{HAN}{{2}}|[a-z]{{2}}")).distinct()
     hashing = HashingTF(inputCol="terms", outputCol="presence", numFeatures=_FEATURE_SLOTS, binary=True)
-    hashed = materialize(hashing.transform(texts).drop("terms"))
+    hashed = materialize(hashing.transform(texts.withColumn("terms", terms)).drop("terms"))
     if hashed.isEmpty():
-        return hashed.select("digest", F.lit(0).alias("topic"), F.lit(0.0).alias("closeness"))
+        return hashed.select("digest").withColumns({"cluster": F.lit(0), "closeness": F.lit(0.0), "topic": F.lit(0)})
 
     counted = IDF(inputCol="presence", outputCol="weighted").fit(hashed)
-    share = (np.array(counted.docFreq) + 1) / (counted.numDocs + 2)
-    weights = -np.log(share) * np.where(share > max_term_share, 0.01, 1.0)
+    share = np.exp(-counted.idf.toArray())
+    weights = np.where(share > max_term_share, 0.01, -np.log(share))
     weighted = ElementwiseProduct(scalingVec=weights, inputCol="presence", outputCol="weighted").transform(hashed)
     vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    clustering = KMeans(k=topics, seed=seed, maxIter=12, initMode="random", distanceMeasure="cosine", predictionCol="topic")
-    model = clustering.fit(vectors)
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=10, initMode="random", distanceMeasure="cosine", predictionCol="cluster"
+    )
+    model = k_means.fit(vectors)
     closeness = _closeness(np.array(model.clusterCenters())).alias("closeness")
-    return materialize(model.transform(vectors).select("digest", "topic", closeness))
+    clustered = materialize(model.transform(vectors).select("digest", "presence", "cluster", closeness))
 
+    totals = clustered.groupBy("cluster").agg(F.count("*"), Summarizer.sum(F.col("presence"))).collect()
+    found, sizes, term_counts = zip(*sorted(totals))
+    topic_of = dict(zip(found, _merge_clusters(np.array(sizes), np.array([c.toArray() for c in term_counts]), share)))
+    topic = F.get(F.lit([topic_of.get(cluster, 0) for cluster in range(clusters)]), F.col("cluster"))
+    return clustered.drop("presence").withColumn("topic", topic)
 
-def _spread_over_topics(assigned: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Per phrase and topic the ``texts`` containing it, and their ``share`` of the phrase's ``total``."""
-    counts = find_terms(assigned, "digest", phrases).groupBy("phrase", "topic").agg(F.count("*").alias("texts"))
+
+def _spread_over(column: str, assigned: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per phrase and topic or cluster the ``texts`` containing it, and their ``share`` of the phrase's ``total``."""
+    counts = find_terms(assigned, "digest", phrases).groupBy("phrase", column).agg(F.count("*").alias("texts"))
     totalled = counts.withColumn("total", F.sum("texts").over(Window.partitionBy("phrase")))
     return totalled.withColumn("share", F.col("texts") / F.col("total"))
 
 
 def _leading(rows: DataFrame, key: str, order: list[Column | str], n: int) -> DataFrame:
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("place") <= n)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, topics: int = TOPICS) -> DataFrame:
+def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, clusters: int = CLUSTERS) -> DataFrame:
     """Each day's ``n`` topics that stand out most, each with its typical phrases and its most typical story that day.
 
     ``surprise`` is the number of Poisson deviations by which a topic's stories exceed its usual share of the
     day, so that a topic which is always large does not lead every day.
     """
-    assigned = assign_topics(stories, topics)
-    spread = _spread_over_topics(assigned, discover_phrases(assigned.select("digest")))
+    stories = materialize(stories.select("day", "item_id", "digest"))
+    assigned = assign_topics(stories, clusters)
+    spread = _spread_over("topic", assigned, discover_phrases(assigned.select("digest")))
     typical = _leading(spread, "topic", [F.desc(F.col("texts") * F.col("share")), "phrase"], PHRASES_PER_TOPIC)
     labels = typical.groupBy("topic").agg(collect_in_order(F.col("phrase"), ["place"]).alias("phrases"))
 
-    located = stories.select("day", "item_id", "digest").join(assigned, "digest")
+    located = stories.join(assigned, "digest")
     events = last_rows(located, ["day", "topic"], ["closeness", -F.col("item_id")], F.count("*").alias("stories"))
 
     def total(*keys: str) -> Column:
@@ -93,31 +127,48 @@ def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, topics: int
     return (
         _leading(scored, "day", [F.desc("surprise"), "topic"], n)
         .join(labels, "topic", "left")
-        .select("day", "place", "topic", or_empty("phrases").alias("phrases"), "stories", "surprise", "item_id", "digest")
+        .select(
+            "day", "place", "topic", or_empty("phrases").alias("phrases"), "stories", "surprise", "item_id", "digest"
+        )
     )
 
 
 def suggest_keywords(
-    stories: DataFrame, keyword_files: DataFrame, n: int = SUGGESTIONS_PER_KEYWORD, topics: int = TOPICS
+    stories: DataFrame, keyword_files: DataFrame, n: int = SUGGESTIONS_PER_KEYWORD, clusters: int = CLUSTERS
 ) -> DataFrame:
     """For each keyword of the newest list that is in the news, the ``n`` unwatched phrases closest to it in meaning.
 
-    Two phrases are close if they spread alike over the topics; ``similarity`` is the overlap of the two spreads
-    (the Bhattacharyya coefficient). A phrase that contains a watched keyword would add no hit and is left out.
+    Two phrases are close if they spread alike over the clusters of news; ``similarity`` is the overlap of the two
+    spreads (the Bhattacharyya coefficient). It must exceed the phrase's overlap with the feed as a whole by more
+    than chance. A phrase that contains a watched keyword, or a shorter suggestion, would add no hit and is left out.
     """
-    watched = watch_lists(newest_for_all_time(keyword_files)).select(F.explode("keywords").alias("keyword"))
-    assigned = assign_topics(stories, topics)
-    with cached(discover_phrases(assigned.select("digest"))) as phrases:
-        novel = phrases.join(find_terms(phrases, "phrase", watched), "phrase", "left_anti")
-        spread = materialize(_spread_over_topics(assigned, novel.union(watched)))
+    watched = materialize(
+        watch_lists(newest_for_all_time(keyword_files)).select(F.explode("keywords").alias("keyword"))
+    )
+    assigned = assign_topics(stories, clusters)
+    phrases = materialize(discover_phrases(assigned.select("digest")))
+    novel = phrases.join(find_terms(phrases, "phrase", watched), "phrase", "left_anti")
+    spread = materialize(_spread_over("cluster", assigned, novel.union(watched)))
 
+    def overlap(other_share: str) -> Column:
+        return F.sum(F.sqrt(F.col("share") * F.col(other_share)))
+
+    feed = assigned.groupBy("cluster").agg((F.count("*") / assigned.count()).alias("feed_share"))
     is_watched = F.col("phrase") == F.col("keyword")
-    keywords = spread.join(watched, is_watched).select("keyword", "topic", F.col("share").alias("keyword_share"))
-    similar = (
+    keywords = spread.join(watched, is_watched).select("keyword", "cluster", F.col("share").alias("keyword_share"))
+    similar = materialize(
         spread.join(watched, is_watched, "left_anti")
-        .join(keywords, "topic")
-        .groupBy("keyword", F.col("phrase").alias("suggestion"), "total")
-        .agg(F.round(F.sum(F.sqrt(F.col("share") * F.col("keyword_share"))), 9).alias("similarity"))
+        .join(feed, "cluster")
+        .withColumn("blandness", overlap("feed_share").over(Window.partitionBy("phrase")))
+        .join(keywords, "cluster")
+        .groupBy("keyword", F.col("phrase").alias("suggestion"), "total", "blandness")
+        .agg(F.round(overlap("keyword_share"), 9).alias("similarity"))
+        .where(F.col("similarity") - F.col("blandness") > 1 / F.sqrt("total"))
+    )
+    parts = find_terms(phrases.toDF("longer"), "longer", phrases.toDF("suggestion"))
+    covered = similar.join(parts.where(F.col("longer") != F.col("suggestion")), "suggestion")
+    shortest = similar.join(
+        covered.select("keyword", F.col("longer").alias("suggestion")), ["keyword", "suggestion"], "left_anti"
     )
-    best = _leading(similar, "keyword", [F.desc("similarity"), F.desc("total"), "suggestion"], n)
+    best = _leading(shortest, "keyword", [F.desc("similarity"), F.desc("total"), "suggestion"], n)
     return best.select("keyword", "place", "suggestion", "similarity", F.col("total").alias("texts"))

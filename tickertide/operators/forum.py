@@ -20,8 +20,6 @@ ANCHORS_PER_PAGE = 20
 MIN_TITLE_LENGTH = 3
 TITLES_PER_STOCK = 10
 
-PAGE_VERSION = ("ingest_ts", "page_id")
-
 
 def _fetched(pages: DataFrame) -> DataFrame:
     with_body = pages.where(succeeded() & F.col("body").isNotNull())
@@ -54,10 +52,20 @@ def clean_titles(anchors: DataFrame, min_length: int = MIN_TITLE_LENGTH) -> Data
     return anchors.withColumn("title", strip("text")).where(F.length("title") >= min_length).drop("rule", "text")
 
 
-def page_comments(pages: DataFrame, limit: int = ANCHORS_PER_PAGE) -> DataFrame:
+def page_titles(pages: DataFrame) -> DataFrame:
+    """The usable titles among each page's first links."""
+    return clean_titles(rank_page_titles(extract_title_anchors(pages)))
+
+
+def latest_pages(titles: DataFrame, stock: str) -> DataFrame:
+    """Per day and value of the column ``stock``, the titles of the latest page."""
+    latest = top_rows_of_latest(titles, ["day", stock], ["ingest_ts", "page_id"], ["rank"], ANCHORS_PER_PAGE)
+    return latest.drop("place")
+
+
+def page_comments(pages: DataFrame) -> DataFrame:
     """Per day and symbol the titles of the latest page that has any; failed and empty pages replace nothing."""
-    titles = clean_titles(rank_page_titles(extract_title_anchors(pages), limit))
-    return top_rows_of_latest(titles, ["day", "symbol"], PAGE_VERSION, ["rank"], limit).drop("place")
+    return latest_pages(page_titles(pages), "symbol")
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.session import materialize
@@ -59,56 +59,67 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _sum_over_neighbours(members: DataFrame, values: DataFrame) -> DataFrame:
-    """Per node the ``total`` of its neighbours' values times the shared weight: each group's sum less its own part."""
-    valued = members.join(values, "node")
-    sums = valued.groupBy("group").agg(F.sum("value").alias("group_sum"))
-    others = F.col("weight") * (F.col("group_sum") - F.col("value"))
-    return valued.join(sums, "group").groupBy("node").agg(F.sum(others).alias("total"))
+def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
+    """Add ``image``: each node's ``direction`` less the damped shares of it that its neighbours pass on.
+
+    A node is passed the sums of its groups, from which its own share is then taken out again.
+    """
+    share = F.col("direction") / F.col("strength")
+    passed = (
+        members.join(state.select("node", share.alias("share")), "node")
+        .groupBy("group")
+        .agg(F.sum(F.col("weight") * F.col("share")).alias("passed"), F.collect_list("node").alias("nodes"))
+        .select(F.explode("nodes").alias("node"), "passed")
+    )
+    stacked = state.unionByName(passed, allowMissingColumns=True)
+    summed = stacked.groupBy("node").sum().toDF(*stacked.columns)
+    image = F.col("direction") - damping * (F.col("passed") - F.col("own_weight") * share)
+    return summed.withColumn("image", image).drop("passed")
 
 
-def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``strength`` and weighted PageRank ``centrality`` per node, where each group links all of its members.
 
-    ``members`` has one row per ``group`` and ``node`` with the group's ``weight``; groups have two or more
-    members. The links are never listed, so a step costs as much as the memberships, not their square. As links
-    are mutual, conjugate gradients apply and need far fewer steps than power iteration. They stop when every
-    node's relative error is certain to be under ``tolerance``.
+    ``members`` has one row per ``group`` and ``node`` with the group's ``weight``; a group has two or more members
+    and fits in a row. The links are never listed, so a step costs as much as the memberships, not their square.
+    As links are mutual, conjugate gradients apply and need far fewer steps than power iteration. They stop when
+    every node's relative error is certain to be under ``tolerance``.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
-    nodes = members.join(sizes, "group").groupBy("node").agg(strength)
-    # Ranks are scaled to a mean of 1, which makes every node's base share 1 - damping.
-    base = F.lit(1 - damping)
-    state = materialize(nodes.withColumns({"rank": F.lit(0.0), "residual": base, "direction": base}))
+    sized = members.withColumn("size", F.count("*").over(Window.partitionBy("group")))
+    nodes = sized.groupBy("node").agg(
+        F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"), F.sum("weight").alias("own_weight")
+    )
+    # Ranks are scaled to a mean of 1. They start in proportion to strength, which passing on leaves unchanged.
+    start = F.col("strength") / nodes.agg(F.avg("strength")).scalar()
+    shortfall = (1 - damping) * (1 - start)
+    state = materialize(nodes.withColumns({"rank": start, "residual": shortfall, "direction": shortfall}))
 
     def dot(left: str, right: str) -> Column:
         return F.sum(F.col(left) * F.col(right) / F.col("strength"))
 
+    measures = [
+        F.count("*").alias("nodes"),
+        F.max(F.abs("residual")).alias("worst"),
+        dot("residual", "residual").alias("norm"),
+        dot("direction", "image").alias("curvature"),
+        dot("residual", "image").alias("overlap"),
+        dot("image", "image").alias("image_norm"),
+    ]
     while True:
-        shares = state.select("node", (F.col("direction") / F.col("strength")).alias("value"))
-        image = F.col("direction") - damping * F.col("total")
-        state = materialize(state.join(_sum_over_neighbours(members, shares), "node").withColumn("image", image))
-        node_count, worst, norm, curvature, overlap, image_norm = state.agg(
-            F.count("*"),
-            F.max(F.abs("residual")),
-            dot("residual", "residual"),
-            dot("direction", "image"),
-            dot("residual", "image"),
-            dot("image", "image"),
-        ).first()
-        if not node_count or worst <= tolerance * (1 - damping):
-            return state.select("node", "strength", (F.col("rank") / max(node_count, 1)).alias("centrality"))
-        stride = norm / curvature
-        momentum = max(norm - 2 * stride * overlap + stride**2 * image_norm, 0.0) / norm
+        state = materialize(_with_image(state, members, damping))
+        seen = state.agg(*measures).first()
+        if not seen["nodes"] or seen["worst"] <= tolerance * (1 - damping):
+            return state.select("node", "strength", (F.col("rank") / max(seen["nodes"], 1)).alias("centrality"))
+        stride = seen["norm"] / seen["curvature"]
+        momentum = max(1 - (2 * stride * seen["overlap"] - stride**2 * seen["image_norm"]) / seen["norm"], 0.0)
         residual = F.col("residual") - stride * F.col("image")
-        state = state.select(
-            "node",
-            "strength",
-            (F.col("rank") + stride * F.col("direction")).alias("rank"),
-            residual.alias("residual"),
-            (residual + momentum * F.col("direction")).alias("direction"),
-        )
+        state = state.withColumns(
+            {
+                "rank": F.col("rank") + stride * F.col("direction"),
+                "residual": residual,
+                "direction": residual + momentum * F.col("direction"),
+            }
+        ).drop("image")
 
 
 def count_neighbours(members: DataFrame) -> DataFrame:

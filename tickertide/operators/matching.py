@@ -1,19 +1,65 @@
 """Finding every term of a dictionary in every text, at a cost that does not grow with the dictionary."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import ngrams
-from tickertide.session import cached
 
 try:
     import ahocorasick
 except ImportError:
     ahocorasick = None
 
-# An automaton takes about 50 bytes per character, so this allows some 100 MB: hundreds of markets' names.
+# An automaton takes about 50 bytes per character, so this allows some 100 MB: dozens of markets' stock names.
 MAX_BROADCAST_CHARACTERS = 2_000_000
+_MAX_BROADCAST_TERMS = 200_000
+_UNEVENNESS = 25
+
+
+def collect_if_small(rows: DataFrame, length: Column, max_rows: int, max_characters: int) -> list[Row] | None:
+    """The rows, if they are few and short enough to be broadcast as automata; otherwise ``None``.
+
+    One bounded read decides: it stops after ``max_rows``, and leaves out a row far longer than its fair share.
+    """
+    if ahocorasick is None:
+        return None
+    length = F.coalesce(length, F.lit(0))
+    row_if_short = F.when(length <= _UNEVENNESS * max_characters / max_rows, F.struct("*"))
+    taken = rows.select(row_if_short, length).take(max_rows + 1)
+    fits = len(taken) <= max_rows and all(row is not None for row, _ in taken)
+    return [row for row, _ in taken] if fits and sum(characters for _, characters in taken) <= max_characters else None
+
+
+def terms_in(spark: SparkSession, text: Column, dictionaries: Sequence[Sequence[str]], choice: Column) -> Column:
+    """The terms of dictionary number ``choice`` that occur in the text, in the dictionary's order.
+
+    Each text is scanned once, by an Aho-Corasick automaton. Terms must be distinct and not empty.
+    """
+
+    def build(terms: Sequence[str]):
+        automaton = ahocorasick.Automaton()
+        for entry in enumerate(terms):
+            automaton.add_word(entry[1], entry)
+        automaton.make_automaton()
+        return automaton
+
+    shared = spark.sparkContext.broadcast([build(terms) if terms else None for terms in dictionaries])
+
+    @F.arrow_udf("array<string>")
+    def scan_texts(texts: pa.Array, choices: pa.Array) -> pa.Array:
+        automata = shared.value
+        found = [
+            [term for _, term in sorted({entry for _, entry in automata[number].iter(value)})]
+            if value and automata[number]
+            else []
+            for value, number in zip(texts.to_numpy(zero_copy_only=False), choices.to_numpy().tolist())
+        ]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return scan_texts(text, choice)
 
 
 def find_terms(
@@ -21,32 +67,15 @@ def find_terms(
 ) -> DataFrame:
     """Each row of ``texts`` once for every term that occurs literally in ``column``, also inside a longer term.
 
-    ``terms`` has one column, which the result gains. The dictionary is measured first. A small one is broadcast
-    as an Aho-Corasick automaton; a larger one is joined to the texts' substrings, with the same result.
+    ``terms`` has one column, which the result gains. A dictionary that is too large to broadcast is
+    joined to the texts' substrings instead, with the same result.
     """
     (term,) = terms.columns
-    with cached(terms.where(F.col(term) != "").distinct()) as dictionary:
-        size = dictionary.agg(F.sum(F.length(term)).alias("characters"), F.collect_set(F.length(term))).first()
-        characters, lengths = size
-        if not characters:
-            return texts.withColumn(term, F.lit(None).cast("string")).limit(0)
-        if ahocorasick and characters <= max_broadcast_characters:
-            return _scan_with_automaton(texts, column, term, [row[0] for row in dictionary.collect()])
-    substrings = F.array_distinct(F.concat(*(ngrams(column, length) for length in sorted(lengths))))
-    return texts.withColumn(term, F.explode(substrings)).join(dictionary, term, "left_semi").select(*texts.columns, term)
-
-
-def _scan_with_automaton(texts: DataFrame, column: str, term: str, words: list[str]) -> DataFrame:
-    automaton = ahocorasick.Automaton()
-    for word in words:
-        automaton.add_word(word, word)
-    automaton.make_automaton()
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
-
-    @F.arrow_udf("array<string>")
-    def terms_in(values: pa.Array) -> pa.Array:
-        scan = shared.value.iter
-        found = [sorted({word for _, word in scan(text or "")}) for text in values.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
-
-    return texts.withColumn(term, F.explode(terms_in(column)))
+    terms = terms.where(F.col(term) != "")
+    collected = collect_if_small(terms, F.length(term), _MAX_BROADCAST_TERMS, max_broadcast_characters)
+    if collected is not None:
+        dictionary = sorted({row[0] for row in collected})
+        return texts.withColumn(term, F.explode(terms_in(texts.sparkSession, F.col(column), [dictionary], F.lit(0))))
+    lengths = sorted(terms.agg(F.collect_set(F.length(term))).first()[0]) or [1]
+    substrings = F.array_distinct(F.concat(*(ngrams(column, length) for length in lengths)))
+    return texts.withColumn(term, F.explode(substrings)).join(terms, term, "left_semi").select(*texts.columns, term)

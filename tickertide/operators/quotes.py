@@ -12,13 +12,14 @@ from tickertide.operators.ordering import last_rows
 # A longer first field is taken for an error message rather than a name.
 MAX_NAME_LENGTH = 9
 
+# The name follows the first =" and must reach a comma before any further =".
+_NAME = rf'(?s)\A(?>.*?=")((?:(?!=")[^,]){{1,{MAX_NAME_LENGTH}}}+),'
 _PREV_CLOSE_FIELD, _LAST_PRICE_FIELD, _TRADE_DAY_FIELD = 2, 3, 7
 
 
 def quoted_name(body: Column) -> Column:
     """A quote's first field if a comma follows it and it is a plausible stock name; otherwise null."""
-    segment = F.split_part(body, F.lit('="'), F.lit(2))
-    return F.nullif(F.regexp_extract(segment, rf"\A([^,]{{1,{MAX_NAME_LENGTH}}}+),", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(body, _NAME, 1), F.lit(""))
 
 
 def parse_quote_names(quotes: DataFrame) -> DataFrame:

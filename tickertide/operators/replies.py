@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.arrays import once, or_empty
-from tickertide.functions.payloads import is_json_null, is_json_text, json_object
+from tickertide.functions.payloads import is_json_null, is_json_text, json_object, json_records
 from tickertide.functions.stocks import is_code
 from tickertide.functions.text import remove_all, strip
 from tickertide.operators.ordering import last_rows
@@ -20,7 +20,6 @@ NO_SUMMARY = "暂无"
 ERROR_SUMMARY = "AI 接口异常"
 
 _CODE_FENCES = ("```json", "```")
-_RESPONSE_FIELDS = "choices array<string>"
 _CHOICE_FIELDS = "message struct<content variant>"
 _ANALYSIS_FIELDS = (
     "news_summary array<variant>, market_summary variant, "
@@ -30,8 +29,7 @@ _ANALYSIS_FIELDS = (
 
 def reply_text(body: Column) -> Column:
     """The text of a chat response's first choice; null if the body is no such response."""
-    first_choice = F.get(json_object(body, _RESPONSE_FIELDS)["choices"], 0)
-    content = F.from_json(first_choice, _CHOICE_FIELDS)["message"]["content"]
+    content = F.get(json_records(body, "choices", _CHOICE_FIELDS), 0)["message"]["content"]
     return once(content, lambda value: F.when(is_json_text(value), value.cast("string")))
 
 

@@ -126,7 +126,9 @@ def render_digest_reports(analyses: DataFrame, summary: DataFrame, blocks: DataF
         _section("人气榜", _numbered("hot", _stock), _commentary(F.lit(""))),
         _section("论坛标题", titles, _commentary(F.col("market_summary"))),
     )
-    title_count = F.aggregate("discussed", F.lit(0).cast("bigint"), lambda total, stock: total + F.size(stock["titles"]))
+    title_count = F.aggregate(
+        "discussed", F.lit(0).cast("bigint"), lambda total, stock: total + F.size(stock["titles"])
+    )
     return sections.select(
         "report_day",
         F.col("keywords.target").alias("targets"),

@@ -58,7 +58,9 @@ def with_previous(events: DataFrame, moment: str, tiebreak: str) -> DataFrame:
         .select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_handed_over"))
     )
     inside = F.lag(event).over(Window.partitionBy("_slice").orderBy(moment, tiebreak))
-    return sliced.join(handovers, "_slice").select(*events.columns, F.coalesce(inside, "_handed_over").alias("previous"))
+    return sliced.join(handovers, "_slice").select(
+        *events.columns, F.coalesce(inside, "_handed_over").alias("previous")
+    )
 
 
 def asof_join(

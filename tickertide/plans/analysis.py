@@ -15,7 +15,11 @@ from tickertide.session import materialize
 
 
 def analyse_whole_market(
-    warehouse: Warehouse, inputs: DataFrame, blocks: DataFrame, client: ChatClient, stocks_per_chunk: int = STOCKS_PER_CHUNK
+    warehouse: Warehouse,
+    inputs: DataFrame,
+    blocks: DataFrame,
+    client: ChatClient,
+    stocks_per_chunk: int = STOCKS_PER_CHUNK,
 ) -> DataFrame:
     """One row per report day and discussed stock: its verdict, beside the day's news focus and market summary.
 

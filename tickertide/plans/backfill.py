@@ -10,6 +10,7 @@ from tickertide.operators.briefing import report_inputs
 from tickertide.operators.forum import comment_blocks
 from tickertide.plans import forum, news, ranking, reports
 from tickertide.plans.warehouse import Warehouse
+from tickertide.session import side_by_side
 from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords
 
 _COUNTED_TABLES = {
@@ -63,13 +64,12 @@ def backfill(spark: SparkSession, input_dir: str, output_dir: str, days: DayRang
 
         return {table: warehouse.run_once(f"backfill/{days}", table, run)["rows"]}
 
-    return (
-        stage("news_hits", monitor)
-        | stage("keyword_summary", summarise)
-        | stage("rank_snapshots", rank)
-        | stage("comments", mine)
-        | stage("reports", report, days)
+    from_news, from_market = side_by_side(
+        spark,
+        lambda: stage("news_hits", monitor) | stage("keyword_summary", summarise),
+        lambda: stage("rank_snapshots", rank) | stage("comments", mine),
     )
+    return from_news | from_market | stage("reports", report, days)
 
 
 def daily_overview(warehouse: Warehouse) -> DataFrame:

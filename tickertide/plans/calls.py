@@ -101,7 +101,8 @@ def as_forum_pages(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> D
     """
     fetched = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time("called_at"))
     end_of_day = F.col("day").cast("timestamp_ntz") + timedelta(days=1, seconds=-1)
-    page_id, ingest_ts = F.xxhash64("url", "called_at").alias("page_id"), F.least(fetched, end_of_day).alias("ingest_ts")
+    page_id = F.xxhash64("url", "called_at").alias("page_id")
+    ingest_ts = F.least(fetched, end_of_day).alias("ingest_ts")
     return responses.select(page_id, ingest_ts, "symbol", "http_status", "body")
 
 

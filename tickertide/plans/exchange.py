@@ -9,11 +9,11 @@ from tickertide.functions.stocks import is_code
 from tickertide.functions.text import compose
 from tickertide.operators.ordering import arrival_order, first_rows
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached, materialize
+from tickertide.session import materialize, side_by_side
 from tickertide.sources import archive
 from tickertide.sources.folders import Folder
 from tickertide.sources.pipe_files import write_pipe_files
-from tickertide.sources.tables import partition_values
+from tickertide.sources.tables import capture_days, partition_values
 
 _READERS = {
     "archived_news": archive.read_news_csv,
@@ -30,16 +30,17 @@ def import_archive(warehouse: Warehouse, files: DataFrame, table_name: str) -> N
 
     A file that is imported again replaces its earlier records; other sites' records of the same day stay.
     """
-    table = warehouse[table_name]
-    with cached(_READERS[table_name](files)) as records:
-        rows = archive.accepted(records)
-        if table.folder.exists():
-            table.finish_interrupted()
-            stored = table.read_partitions(partition_values(rows))
-            table.rewrite(stored.join(rows.select("file_path").distinct(), "file_path", "left_anti").unionByName(rows))
-        else:
-            table.replace(rows)
-        warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"])
+    records = materialize(_READERS[table_name](files))
+    rows = archive.accepted(records)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return stored.join(rows.select("file_path").distinct(), "file_path", "left_anti").unionByName(rows)
+
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse[table_name].rewrite(partition_values(rows), merged),
+        lambda: warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"]),
+    )
 
 
 def summarise_archived_news(files: DataFrame, folder: Folder) -> DataFrame:
@@ -64,21 +65,26 @@ def store_rank_observations(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """
     rows = snapshots.withColumns({"datetime": to_second("ingest_ts"), "origin": F.lit("history")})
     precedence = [F.col("row_id").isNull(), "row_id"]
-    warehouse["rank_observations"].upsert(rows, lambda both: first_rows(both, _OBSERVATION_KEY, precedence))
+    table = warehouse["rank_observations"]
+    table.upsert(rows, capture_days(snapshots), lambda both: first_rows(both, _OBSERVATION_KEY, precedence))
 
 
 def merge_archived_ranks(warehouse: Warehouse, files: DataFrame) -> None:
     """Add the archived ranking rows whose second and code are new to ``rank_observations``. No file is rewritten."""
     reason = F.when(F.col("datetime").isNull(), "invalid_time").when(~is_code(F.col("code")), "invalid_code")
-    with cached(archive.accepted(archive.read_rank_csv(files)).withColumn("reason", reason)) as records:
-        values = ["file_path", "rank", "name", "heat"]
-        nulls_last = [part for name in values for part in (F.col(name).isNull(), F.col(name))]
-        winners = first_rows(records.where(F.col("reason").isNull()), _OBSERVATION_KEY, nulls_last).withColumns(
-            {"day": F.col("datetime").cast("date"), "origin": F.lit("archive"), "row_id": F.lit(None).cast("bigint")}
-        )
-        warehouse["rank_observations"].insert_new(winners, _OBSERVATION_KEY)
-        rejects = records.where(F.col("reason").isNotNull()).distinct()
-        warehouse["rejected_observations"].insert_new(rejects, [*_OBSERVATION_KEY, *values])
+    records = materialize(archive.accepted(archive.read_rank_csv(files)).withColumn("reason", reason))
+    valid = records.where(F.col("reason").isNull()).withColumns(
+        {"day": F.col("datetime").cast("date"), "origin": F.lit("archive"), "row_id": F.lit(None).cast("bigint")}
+    )
+    values = ["file_path", "rank", "name", "heat"]
+    nulls_last = [part for name in values for part in (F.col(name).isNull(), F.col(name))]
+    winners = first_rows(valid, _OBSERVATION_KEY, nulls_last)
+    rejects = records.where(F.col("reason").isNotNull()).distinct()
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse["rank_observations"].insert_new(winners, _OBSERVATION_KEY, partition_values(valid)),
+        lambda: warehouse["rejected_observations"].insert_new(rejects, [*_OBSERVATION_KEY, *values]),
+    )
 
 
 def export_news_hits(hits: DataFrame, folder: Folder) -> int:

@@ -1,16 +1,18 @@
 """Jobs that keep the comments mined from stock forums."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tickertide.functions.clock import capture_day
 from tickertide.operators import forum, ranking
-from tickertide.operators.ordering import top_rows_of_latest
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached, materialize
+from tickertide.session import materialize, side_by_side
+from tickertide.sources.tables import capture_days, partition_values
 
 
-def _latest_pages(comments: DataFrame, stock: str) -> DataFrame:
-    return top_rows_of_latest(comments, ["day", stock], forum.PAGE_VERSION, ["rank"], forum.ANCHORS_PER_PAGE)
+def _latest_pages_per(stock: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda titles: forum.latest_pages(titles, stock)
 
 
 def mine_forums(
@@ -23,8 +25,12 @@ def mine_forums(
     """
     targets = materialize(forum.distinct_targets(ranking.mining_targets(snapshots, targets_per_day)))
     comments = materialize(forum.mine_target_comments(targets, pages))
-    warehouse["comments"].upsert(comments, lambda rows: _latest_pages(rows, "code"))
-    warehouse["silent_targets"].replace(targets.join(comments, ["day", "code"], "left_anti"), covering=targets)
+    silent = targets.join(comments, ["day", "code"], "left_anti")
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse["comments"].upsert(comments, partition_values(comments), _latest_pages_per("code")),
+        lambda: warehouse["silent_targets"].replace(silent, covering=targets),
+    )
 
 
 def mine_whole_market(warehouse: Warehouse, pages: DataFrame) -> None:
@@ -34,7 +40,7 @@ def mine_whole_market(warehouse: Warehouse, pages: DataFrame) -> None:
 
 def apply_page_load(warehouse: Warehouse, pages: DataFrame) -> None:
     """Merge any pages into ``market_comments``; only a newer page with titles replaces a stock's rows of a day."""
-    warehouse["market_comments"].upsert(forum.page_comments(pages), lambda rows: _latest_pages(rows, "symbol"))
+    warehouse["market_comments"].upsert(forum.page_titles(pages), capture_days(pages), _latest_pages_per("symbol"))
 
 
 def apply_crawl_load(warehouse: Warehouse, forum_titles: DataFrame) -> None:
@@ -42,4 +48,5 @@ def apply_crawl_load(warehouse: Warehouse, forum_titles: DataFrame) -> None:
 
     Loads may come in any order, twice, or with a crawl split between them.
     """
-    warehouse["daily_comments"].upsert(forum.crawled_comments(forum_titles), forum.latest_crawls)
+    comments = forum.crawled_comments(forum_titles)
+    warehouse["daily_comments"].upsert(comments, capture_days(forum_titles), forum.latest_crawls)

@@ -9,7 +9,9 @@ from tickertide.days import ALL_DAYS, DayRange
 from tickertide.functions.clock import capture_day
 from tickertide.functions.payloads import call_failure
 from tickertide.plans.warehouse import Warehouse
+from tickertide.session import side_by_side
 from tickertide.sources.inputs import check_input, read_input
+from tickertide.sources.tables import capture_days
 
 # Each feed's input table and the column that says what was asked for.
 FEEDS = {
@@ -42,8 +44,11 @@ def land_payloads(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAY
         feeds.append(_as_payloads(read_input(warehouse.spark, input_dir, table, days), feed, request_key))
     captures = reduce(DataFrame.union, feeds)
     key, failed = ["feed", "capture_id"], F.col("reason").isNotNull()
-    warehouse["payloads"].insert_new(captures.where(~failed).dropDuplicates(key), key)
-    warehouse["rejected_payloads"].insert_new(captures.where(failed).dropDuplicates(key), key)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse["payloads"].insert_new(captures.where(~failed).distinct(), key, capture_days(captures)),
+        lambda: warehouse["rejected_payloads"].insert_new(captures.where(failed).distinct(), key),
+    )
 
 
 def scan_payloads(warehouse: Warehouse, feed: str, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -1,27 +1,31 @@
 """Jobs that keep the news hits and their daily summaries."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.days import ALL_DAYS, DayRange
-from tickertide.functions.clock import capture_day
 from tickertide.operators import news
 from tickertide.operators.keywords import newest_for_all_time
 from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached, materialize
-from tickertide.sources.tables import partition_values
+from tickertide.session import cached, materialize, side_by_side
+from tickertide.sources.tables import capture_days, partition_values
 
 
 def monitor_news(warehouse: Warehouse, polls: DataFrame, keyword_files: DataFrame) -> None:
     """Store the hits of whole days of polls in ``news_hits``, replacing those days. Bad polls are quarantined."""
     with cached(news.unpack_news_polls(polls)) as unpacked:
         hits = news.news_hits(news.news_in(unpacked), keyword_files)
-        warehouse["news_hits"].replace(hits, covering=unpacked)
-        warehouse["rejected_news"].insert_new(failed_polls(unpacked), ["poll_id"])
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["news_hits"].replace(hits, covering=unpacked),
+            lambda: warehouse["rejected_news"].insert_new(failed_polls(unpacked), ["poll_id"]),
+        )
 
 
-def store_summary(warehouse: Warehouse, hits: DataFrame, covering: DataFrame | None = None) -> None:
+def store_summary(warehouse: Warehouse, hits: DataFrame, covering: DataFrame | Collection = ()) -> None:
     """Summarise whole days of hits into ``keyword_summary``, replacing those days and any others of ``covering``."""
     warehouse["keyword_summary"].replace(news.place_keywords(news.keyword_summary(hits)), covering)
 
@@ -31,11 +35,14 @@ def summarise_keywords(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
     store_summary(warehouse, warehouse["news_hits"].read(days), covering=warehouse["keyword_summary"].read(days))
 
 
-def store_story_hits(warehouse: Warehouse, stories: DataFrame, keyword_files: DataFrame) -> None:
-    """Tag whole days of stories and replace those days of ``item_hits`` and of the summary."""
+def store_story_hits(warehouse: Warehouse, stories: DataFrame, keyword_files: DataFrame, days: Collection = ()) -> None:
+    """Tag whole days of stories, and replace the days with hits and all ``days`` in ``item_hits`` and the summary."""
     with cached(news.story_hits(stories, keyword_files)) as hits:
-        warehouse["item_hits"].replace(hits, covering=stories)
-        store_summary(warehouse, hits, covering=stories)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["item_hits"].replace(hits, covering=days),
+            lambda: store_summary(warehouse, hits, covering=days),
+        )
 
 
 def apply_news_load(warehouse: Warehouse, load_name: str, items: DataFrame, keyword_files: DataFrame) -> None:
@@ -46,10 +53,10 @@ def apply_news_load(warehouse: Warehouse, load_name: str, items: DataFrame, keyw
     """
 
     def apply() -> dict:
-        touched = partition_values(items.select(capture_day()))
-        warehouse["news_stories"].upsert(news.dedup_news(items), news.dedup_news)
-        store_story_hits(warehouse, warehouse["news_stories"].read_partitions(touched), keyword_files)
-        return {"days": len(touched)}
+        days, stories = capture_days(items), warehouse["news_stories"]
+        stories.rewrite(days, lambda stored: news.dedup_news(items.unionByName(stored.drop("day"))))
+        store_story_hits(warehouse, stories.read_partitions(days), keyword_files, days)
+        return {"days": len(days)}
 
     warehouse.run_once("news_loads", load_name, apply)
 
@@ -61,10 +68,14 @@ def retag_hits(warehouse: Warehouse, stories: DataFrame, keyword_files: DataFram
     was stopped in between will find the same days again.
     """
     table = warehouse["item_hits"]
-    table.finish_interrupted()
+    table.recover()
     changes = materialize(news.retag_changes(stories, table.read(), newest_for_all_time(keyword_files)))
-    unchanged = table.read_partitions(partition_values(changes)).join(changes, "item_id", "left_anti")
-    hits = materialize(unchanged.unionByName(changes.where(F.col("change") != "removed").select(table.columns)))
-    store_summary(warehouse, hits, covering=changes)
-    table.replace(hits, covering=changes)
+    days = partition_values(changes)
+
+    def retagged(stored: DataFrame) -> DataFrame:
+        renewed = changes.where(F.col("change") != "removed").select(table.columns)
+        return stored.join(changes, "item_id", "left_anti").unionByName(renewed)
+
+    store_summary(warehouse, retagged(table.read_partitions(days)), covering=days)
+    table.rewrite(days, retagged)
     return changes.select("item_id", "day", "old_target", F.col("target").alias("new_target"), "change")

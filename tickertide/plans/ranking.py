@@ -7,8 +7,8 @@ from tickertide.functions.stocks import code_of, market_or_other
 from tickertide.operators import quotes, ranking
 from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached
-from tickertide.sources.tables import partition_values
+from tickertide.session import cached, side_by_side
+from tickertide.sources.tables import capture_days
 
 
 def quarantine_rankings(warehouse: Warehouse, unpacked: DataFrame) -> None:
@@ -23,24 +23,22 @@ def record_rankings(warehouse: Warehouse, polls: DataFrame, quote_replies: DataF
     """Store whole days of ranking polls as named snapshots in ``rank_snapshots``, replacing those days."""
     with cached(ranking.unpack_rank_polls(polls)) as unpacked:
         snapshots = ranking.rank_snapshots(ranking.rank_items_in(unpacked), quotes.daily_names(quote_replies))
-        warehouse["rank_snapshots"].replace(snapshots, covering=unpacked)
-        quarantine_rankings(warehouse, unpacked)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["rank_snapshots"].replace(snapshots, covering=unpacked),
+            lambda: quarantine_rankings(warehouse, unpacked),
+        )
 
 
 def apply_quote_load(warehouse: Warehouse, quote_replies: DataFrame) -> None:
     """Merge one load of quotes, new or late, into the name dimension ``stock_names``.
 
     A late quote may split a period, which takes the single quotes around it; those are kept in ``quote_names``.
-    Only the touched days are read again, to renew their ``name_runs``, and only the touched symbols' periods are
-    chained anew from the runs. Each table follows from the one before, so a stopped load can be run again.
+    Only the touched days are read again, to renew their ``name_runs``. The periods are then chained from the runs,
+    of which a symbol has about one an hour. Each table follows from the one before, so a load can be run again.
     """
-    sightings, runs, dimension = warehouse["quote_names"], warehouse["name_runs"], warehouse["stock_names"]
-    with cached(quotes.parse_quote_names(quote_replies).distinct()) as names:
-        sightings.insert_new(names, ["quote_id"])
-        runs.replace(quotes.hourly_name_runs(sightings.read_partitions(partition_values(names))))
-
-        symbols = names.select("symbol").distinct()
-        renewed = quotes.name_periods(runs.read().join(symbols, "symbol", "left_semi"))
-        dimension.finish_interrupted()
-        untouched = dimension.read().join(symbols, "symbol", "left_anti")
-        dimension.rewrite(untouched.unionByName(renewed.withColumn("market", market_or_other(code_of(F.col("symbol"))))))
+    sightings, runs, days = warehouse["quote_names"], warehouse["name_runs"], capture_days(quote_replies)
+    sightings.insert_new(quotes.parse_quote_names(quote_replies).distinct(), ["quote_id"], days)
+    runs.replace(quotes.hourly_name_runs(sightings.read_partitions(days)))
+    periods = quotes.name_periods(runs.read())
+    warehouse["stock_names"].replace(periods.withColumn("market", market_or_other(code_of(F.col("symbol")))))

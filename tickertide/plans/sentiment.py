@@ -1,12 +1,15 @@
 """Jobs that keep the language model's verdicts per stock. Replies may come in any order, and more than once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions.stocks import is_code, market_or_other
+from tickertide.functions.stocks import MARKETS, is_code, market_or_other
 from tickertide.operators import replies
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached
+from tickertide.session import cached, side_by_side
+from tickertide.sources.tables import partition_values
 
 
 def _quarantine(warehouse: Warehouse, analyses: DataFrame) -> None:
@@ -21,17 +24,29 @@ def _quarantine(warehouse: Warehouse, analyses: DataFrame) -> None:
     warehouse["rejected_replies"].insert_new(rejects, ["reply_id", "pos"])
 
 
+def _merge_replies(warehouse: Warehouse, model_replies: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    """Parse the replies once, hand their verdicts to ``store``, and quarantine what cannot be used."""
+    with cached(replies.parse_analysis(model_replies)) as analyses:
+        side_by_side(
+            warehouse.spark, lambda: store(replies.verdicts_in(analyses)), lambda: _quarantine(warehouse, analyses)
+        )
+
+
 def apply_reply_load(warehouse: Warehouse, model_replies: DataFrame) -> None:
     """Merge replies into ``stock_sentiment``, which has one verdict per report day and stock."""
-    with cached(replies.parse_analysis(model_replies)) as analyses:
-        warehouse["stock_sentiment"].upsert(replies.verdicts_in(analyses), replies.daily_sentiment)
-        _quarantine(warehouse, analyses)
+
+    def store(verdicts: DataFrame) -> None:
+        report_days = partition_values(model_replies, "report_day")
+        warehouse["stock_sentiment"].upsert(verdicts, report_days, replies.daily_sentiment)
+
+    _merge_replies(warehouse, model_replies, store)
 
 
 def update_current_sentiment(warehouse: Warehouse, model_replies: DataFrame) -> None:
     """Merge replies into ``current_sentiment``, which has one verdict per stock."""
-    with cached(replies.parse_analysis(model_replies)) as analyses:
-        verdicts = replies.current_sentiment(replies.verdicts_in(analyses))
+
+    def store(verdicts: DataFrame) -> None:
         by_market = verdicts.withColumn("market", market_or_other(F.col("code")))
-        warehouse["current_sentiment"].upsert(by_market, replies.current_sentiment)
-        _quarantine(warehouse, analyses)
+        warehouse["current_sentiment"].upsert(by_market, MARKETS, replies.current_sentiment)
+
+    _merge_replies(warehouse, model_replies, store)

@@ -36,7 +36,7 @@ def rank_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable titles of every distinct page, whether or not a later page replaces it."""
-    return forum.clean_titles(forum.rank_page_titles(_anchors(spark, data_dir))).distinct()
+    return forum.page_titles(read_captures(spark, data_dir, "forum_pages")).distinct()
 
 
 def mine_target_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,9 @@ def fetch_forum_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the forum page of every ranked stock and day through a transport that replays the captured pages."""
     frontier = ranking.build_fetch_requests(common.snapshots(spark, data_dir)).where(F.col("kind") == "forum")
     captured = read_input(spark, data_dir, "forum_pages").withColumn("day", capture_day())
-    fetched = fetch_pages(Warehouse.temporary(spark), frontier, ReplayTransport(captured, ["day", "symbol"]), REPLAY_POLICY)
+    fetched = fetch_pages(
+        Warehouse.temporary(spark), frontier, ReplayTransport(captured, ["day", "symbol"]), REPLAY_POLICY
+    )
     body_md5 = F.when(F.col("outcome") == "ok", F.md5("body")).alias("body_md5")
     return fetched.select("day", "symbol", "url", "outcome", "http_status", body_md5)
 

@@ -42,7 +42,8 @@ FROM ({COMMENT_BLOCKS}) GROUP BY day
 
 FORUM_FRESH_TITLES = """
 WITH seen AS (
-    SELECT *, ingest_ts::DATE AS day, min(ingest_ts::DATE) OVER (PARTITION BY code, title) AS first_day FROM forum_titles
+    SELECT *, ingest_ts::DATE AS day, min(ingest_ts::DATE) OVER (PARTITION BY code, title) AS first_day
+    FROM forum_titles
 )
 SELECT day, code, count(DISTINCT ingest_ts) AS crawls, count(DISTINCT title) AS titles,
        count(DISTINCT title) FILTER (day = first_day) AS fresh_titles, fresh_titles / nullif(titles, 0) AS fresh_share

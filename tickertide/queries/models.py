@@ -6,7 +6,7 @@ from tickertide.models import forecast, regimes, titles, topics
 from tickertide.operators.keywords import match_keywords
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.sources.inputs import read_captures, read_input
+from tickertide.sources.inputs import read_captures
 
 
 def title_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,9 @@ def title_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def forum_mood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every forum title with the title model and store a daily mood for each stock."""
     warehouse = Warehouse.temporary(spark)
-    titles.score_forum_moods(warehouse, common.comments(spark, data_dir), read_captures(spark, data_dir, "labeled_titles"))
+    titles.score_forum_moods(
+        warehouse, common.comments(spark, data_dir), read_captures(spark, data_dir, "labeled_titles")
+    )
     return warehouse["forum_moods"].read()
 
 

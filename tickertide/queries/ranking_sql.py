@@ -14,7 +14,8 @@ WITH lists AS (
 )
 SELECT poll_id, pos, ingest_ts, sc, try_cast(item ->> 'rk' AS INT) AS rank,
        try_cast(item ->> 'mainForce' AS DOUBLE) AS main_force,
-       CASE WHEN regexp_full_match(rest, '[0-9]{{6}}') THEN rest END AS code, {MARKET.format(code="code")} || code AS symbol
+       CASE WHEN regexp_full_match(rest, '[0-9]{{6}}') THEN rest END AS code,
+       {MARKET.format(code="code")} || code AS symbol
 FROM cleaned
 """
 
@@ -59,12 +60,14 @@ FROM numbered GROUP BY symbol, version, name
 
 DAILY_STOCK_RETURNS = r"""
 WITH split AS (
-    SELECT *, string_split(regexp_extract(body, '"([^"]*)"', 1), ',') AS fields FROM quote_replies WHERE http_status = 200
+    SELECT *, string_split(regexp_extract(body, '"([^"]*)"', 1), ',') AS fields
+    FROM quote_replies WHERE http_status = 200
 ), priced AS (
     SELECT ingest_ts, quote_id, regexp_replace(symbol, '^(sh|sz|bj)', '') AS code,
            try_cast(fields[8] AS DATE) AS trade_day, try_cast(fields[3] AS DOUBLE) AS prev_close,
            try_cast(fields[4] AS DOUBLE) AS last_price
-    FROM split WHERE regexp_full_match(fields[3], '[0-9.]+') AND regexp_full_match(fields[4], '[0-9.]+') AND regexp_full_match(fields[8], '\d{4}-\d\d-\d\d')
+    FROM split WHERE regexp_full_match(fields[3], '[0-9.]+') AND regexp_full_match(fields[4], '[0-9.]+')
+                 AND regexp_full_match(fields[8], '\d{4}-\d\d-\d\d')
 )
 SELECT code, trade_day, prev_close, last_price, last_price / prev_close - 1 AS day_return
 FROM priced WHERE prev_close > 0 AND last_price > 0 AND trade_day IS NOT NULL

@@ -43,12 +43,16 @@ def hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report day's hot list nested into one row."""
-    return briefing.collect_records(briefing.hot_list(common.snapshots(spark, data_dir)), ["code", "name", "heat"], "hot")
+    return briefing.collect_records(
+        briefing.hot_list(common.snapshots(spark, data_dir)), ["code", "name", "heat"], "hot"
+    )
 
 
 def align_report_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """News, ranking and comments by report day, including the days that have only a ranking."""
-    recent, hot = briefing.recent_news(common.hits(spark, data_dir)), briefing.hot_list(common.snapshots(spark, data_dir))
+    recent, hot = briefing.recent_news(common.hits(spark, data_dir)), briefing.hot_list(
+        common.snapshots(spark, data_dir)
+    )
     return briefing.align_report_inputs(recent, hot, common.blocks(spark, data_dir))
 
 
@@ -72,7 +76,9 @@ def report_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_prompt_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's comments in prompts of five stocks each."""
     chunks = prompts.chunk_prompts(common.blocks(spark, data_dir))
-    return chunks.select("report_day", "chunk", "codes", F.col("title_count").cast("int"), "comment_text", "user_prompt")
+    return chunks.select(
+        "report_day", "chunk", "codes", F.col("title_count").cast("int"), "comment_text", "user_prompt"
+    )
 
 
 def batch_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,8 @@ SELECT report_day, count(*) AS replies, count(*) FILTER (status = 'error') AS er
            AS bad_sentiments,
        sum(len([s FOR s IN stocks IF coalesce(s ->> 'tag', '') NOT IN ('乐观', '悲观', '分歧')]))::BIGINT AS bad_tags,
        sum(len([s FOR s IN stocks IF length(s ->> 'reason') > 50]))::BIGINT AS long_reasons,
-       sum(len([s FOR s IN stocks IF list_count([s ->> 'name', s ->> 'code', s ->> 'tag', s ->> 'reason']) < 4]))::BIGINT
-           AS incomplete
+       sum(len([s FOR s IN stocks
+                IF list_count([s ->> 'name', s ->> 'code', s ->> 'tag', s ->> 'reason']) < 4]))::BIGINT AS incomplete
 FROM ({_ANALYSES}) GROUP BY report_day
 """
 

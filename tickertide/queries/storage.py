@@ -64,7 +64,9 @@ def skipped_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_keyword_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the missing daily summary file for every archived news file."""
-    return exchange.summarise_archived_news(read_input(spark, data_dir, "archive_files"), scratch_folder(spark, "export"))
+    return exchange.summarise_archived_news(
+        read_input(spark, data_dir, "archive_files"), scratch_folder(spark, "export")
+    )
 
 
 def merge_archive_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

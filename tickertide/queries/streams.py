@@ -58,7 +58,9 @@ def stream_forum_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ranked_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl of the forum stream with its stock's latest rank from the ranking stream."""
-    warehouse = _replayed(spark, data_dir, ["forum_titles", "rank_history"], in_capture_order, forum.start_ranked_crawls)
+    warehouse = _replayed(
+        spark, data_dir, ["forum_titles", "rank_history"], in_capture_order, forum.start_ranked_crawls
+    )
     return warehouse["ranked_crawls"].read().drop("day")
 
 

@@ -32,7 +32,8 @@ FROM numbered GROUP BY code, stint
 
 STREAM_RANKED_CRAWLS = """
 WITH crawls AS (
-    SELECT code, ingest_ts AS crawl_ts, count(title) AS title_count FROM (SELECT DISTINCT * FROM forum_titles) GROUP BY ALL
+    SELECT code, ingest_ts AS crawl_ts, count(title) AS title_count
+    FROM (SELECT DISTINCT * FROM forum_titles) GROUP BY ALL
 )
 SELECT c.code, crawl_ts, title_count, max(r.ingest_ts) AS rank_ts, last(rk ORDER BY r.ingest_ts, row_id) AS rank
 FROM crawls c LEFT JOIN (SELECT * FROM rank_history WHERE rk IS NOT NULL) r
@@ -41,6 +42,7 @@ GROUP BY c.code, crawl_ts, title_count
 """
 
 STREAM_CURRENT_SENTIMENT = f"""
-SELECT code, report_day, reply_id, name, sentiment, reason FROM ({STOCK_VERDICTS}) WHERE regexp_full_match(code, '[0-9]{{6}}')
+SELECT code, report_day, reply_id, name, sentiment, reason
+FROM ({STOCK_VERDICTS}) WHERE regexp_full_match(code, '[0-9]{{6}}')
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY report_day DESC, ingest_ts DESC, reply_id DESC, pos) = 1
 """

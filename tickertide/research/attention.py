@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.stocks import market_or_other
 from tickertide.operators.timeline import number_days, with_previous
+from tickertide.session import materialize
 
 TOP_RANK = 10
 HEAT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -37,7 +38,7 @@ def rank_moves(snapshots: DataFrame) -> DataFrame:
     steps = with_previous(ranked.select(_SNAPSHOT).distinct(), *_SNAPSHOT).where(F.col("previous").isNotNull())
     step = F.struct(*_SNAPSHOT)
     # Each step draws the rows of its two snapshots, so one aggregate compares them and also absorbs copies.
-    sides = steps.select(step.alias("step"), F.inline(F.array("previous", step)))
+    sides = materialize(steps.select(step.alias("step"), F.inline(F.array("previous", step))))
     is_new = F.col("step") == step
     old, new = F.col("old_rank"), F.col("new_rank")
     move = F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "rose").otherwise("fell")

@@ -52,7 +52,9 @@ def sentiment_index(sentiment: DataFrame, trend_days: int = TREND_DAYS) -> DataF
     )
     net, judged = F.col("bullish") - F.col("bearish"), F.col("bullish") + F.col("bearish") + F.col("neutral")
     recent = Window.orderBy(F.unix_date("report_day")).rangeBetween(1 - trend_days, 0)
-    return counts.withColumns({"net_sentiment": net / judged, "net_7d": F.sum(net).over(recent) / F.sum(judged).over(recent)})
+    return counts.withColumns(
+        {"net_sentiment": net / judged, "net_7d": F.sum(net).over(recent) / F.sum(judged).over(recent)}
+    )
 
 
 def sentiment_flips(sentiment: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def rank_reaction(
     edges = ranks.agg(F.max_by("rank", "row_id").alias("last"), F.min_by("rank", "row_id").alias("first"))
     probes, moment = materialize(mentions.select("item_id", "code", "ingest_ts")), F.col("ingest_ts")
     before = asof_join(probes, edges, "code", moment, ["ingest_ts", "last"], horizon, "before")
-    after = asof_join(probes, edges, "code", moment + delay, ["ingest_ts", "first"], horizon - delay, "after", forward=True)
+    after = asof_join(
+        probes, edges, "code", moment + delay, ["ingest_ts", "first"], horizon - delay, "after", forward=True
+    )
     return before.join(after, probes.columns).select(
         *probes.columns,
         F.col("before.last").alias("rank_before"),
@@ -78,6 +80,8 @@ def story_threads(items: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "news_id"))
     )
     threads = ids.groupBy("component").agg(
-        F.min("news_id").alias("thread_id"), F.count("*").alias("thread_size"), F.min("first_seen").alias("thread_start")
+        F.min("news_id").alias("thread_id"), F.count("*").alias("thread_size"), F.min("first_seen").alias(
+            "thread_start"
+        )
     )
     return ids.join(threads, "component").select("news_id", "thread_id", "thread_size", "thread_start")

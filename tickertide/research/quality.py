@@ -20,6 +20,7 @@ from tickertide.operators.quotes import quoted_name
 from tickertide.operators.ranking import unpack_rank_polls
 from tickertide.operators.replies import SENTIMENTS, TAGS
 from tickertide.operators.timeline import running_total
+from tickertide.session import materialize
 
 # The pause between two polls of each collector.
 NEWS_POLL_PAUSE = timedelta(seconds=30)
@@ -74,8 +75,9 @@ def outages(polls: DataFrame, longer_than: timedelta) -> DataFrame:
         .where(F.col("gap_end") - F.col("gap_start") > longer_than)
         .withColumn("gap_day", F.explode(F.sequence(F.col("gap_start").cast("date"), F.col("gap_end").cast("date"))))
     )
-    failed = polls.where(~F.coalesce(succeeded(), F.lit(False))).select("poll_id", "ingest_ts", capture_day()).distinct()
-    inside = [F.col("day") == F.col("gap_day"), F.col("ingest_ts") > F.col("gap_start"), F.col("ingest_ts") < F.col("gap_end")]
+    failed = polls.where(~succeeded().eqNullSafe(True)).select("poll_id", "ingest_ts", capture_day()).distinct()
+    moment = F.col("ingest_ts")
+    inside = (F.col("day") == F.col("gap_day")) & (moment > F.col("gap_start")) & (moment < F.col("gap_end"))
     failures = failed.join(gaps, inside).select("gap_start", "gap_end", "poll_id")
     return (
         gaps.unionByName(failures, allowMissingColumns=True)
@@ -93,7 +95,7 @@ def feed_outages(news_polls: DataFrame, rank_polls: DataFrame, pauses: int = PAU
 
 def news_revisions(items: DataFrame) -> DataFrame:
     """Every text of each news id that has had more than one, numbered by first arrival as ``version``."""
-    texts = (
+    texts = materialize(
         drop_empty_news(items)
         .where(F.col("news_id").isNotNull())
         .select("news_id", "digest", "ingest_ts", "item_id")
@@ -108,7 +110,9 @@ def news_revisions(items: DataFrame) -> DataFrame:
     )
     numbered = running_total(texts, ["news_id"], ["arrival"], time_slice("first_seen"), F.lit(1))
     version = F.col("running").cast("int").alias("version")
-    return numbered.where(F.col("total") > 1).select("news_id", version, "digest", "first_seen", "last_seen", "sightings")
+    return numbered.where(F.col("total") > 1).select(
+        "news_id", version, "digest", "first_seen", "last_seen", "sightings"
+    )
 
 
 def _capture_delay() -> Column:
@@ -167,7 +171,9 @@ def broken_reply_rules(analyses: DataFrame) -> DataFrame:
         "long_reasons": count("stocks", lambda stock: F.length(stock["reason"]) > prompts.REASON_MAX_LENGTH),
         "incomplete": count("stocks", incomplete),
     }
-    per_reply = analyses.select("reply_id", "report_day", *(value.cast("int").alias(name) for name, value in counts.items()))
+    per_reply = analyses.select(
+        "reply_id", "report_day", *(value.cast("int").alias(name) for name, value in counts.items())
+    )
     return per_reply.distinct().groupBy("report_day").agg(*(F.sum(name).alias(name) for name in counts))
 
 

@@ -1,16 +1,23 @@
 """The Spark session and the shared folder for intermediate results."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_setting_users: Counter = Counter()
+_setting_lock = threading.Lock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores of this machine.
@@ -66,12 +73,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of the block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Give a setting a value for the length of the block, unless the user has chosen one.
+
+    Other threads see the value too, so this is only for settings that change speed and never a result.
+    """
+    claim = (id(spark), key)
+    with _setting_lock:
+        ours = _setting_users[claim] > 0 or spark.conf.get(key, None) is None
+        if ours:
+            _setting_users[claim] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _setting_lock:
+            if ours:
+                _setting_users[claim] -= 1
+                if not _setting_users[claim]:
+                    spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the cores which one leaves idle serve another. Waits for them all."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

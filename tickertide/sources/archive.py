@@ -82,7 +82,8 @@ def _records(files: DataFrame, kind: _FileKind) -> DataFrame:
     )
     reason = F.coalesce("file_flaw", F.when(F.size("fields") > len(kind.header), "too_many_fields"))
     values = [F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(kind.header)]
-    return rows.select("file_path", "day", *values, "record_number", "record", reason.alias("reason"))
+    evidence = F.when(reason.isNotNull(), F.col("record")).alias("record")
+    return rows.select("file_path", "day", *values, "record_number", evidence, reason.alias("reason"))
 
 
 def read_news_csv(files: DataFrame) -> DataFrame:

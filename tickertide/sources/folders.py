@@ -28,6 +28,11 @@ class Folder:
         system, location = self._locate()
         return system.exists(location)
 
+    def matches_anything(self) -> bool:
+        """Whether the path, taken as a glob pattern, finds a file or folder."""
+        system, location = self._locate()
+        return bool(system.globStatus(location))
+
     def create(self) -> None:
         system, location = self._locate()
         system.mkdirs(location)

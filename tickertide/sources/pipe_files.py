@@ -8,9 +8,10 @@ import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.
 
     def slices() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = 0
-            for _, rows in groupby(batch["file_path"].to_pylist()):
-                length = sum(1 for _ in rows)
-                yield batch.slice(start, length)
-                start += length
+            ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+            yield from (batch.slice(start, end - start) for start, end in pairwise([0, *ends]))
 
     return groupby(slices(), key=lambda piece: piece["file_path"][0].as_py())
 
@@ -59,7 +57,7 @@ def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         with store.open_output_stream(part) as sink:
             for piece in pieces:
                 stretch = piece["stretch"][0].as_py()
-                sink.write("".join(piece["line"].to_pylist()).encode())
+                sink.write("".join(piece["line"].to_numpy(zero_copy_only=False)).encode())
         yield pa.record_batch({"file_path": [file_path], "stretch": [stretch], "part": [part]})
 
 
@@ -89,10 +87,10 @@ def write_pipe_files(
     """
     line = compose(F.concat_ws(_SEPARATOR, *map(_as_field, header)), "\n")
     lines = (
-        rows.select(file_path.alias("file_path"), F.struct(*order).alias("position"), line.alias("line"))
+        rows.select(file_path.alias("file_path"), F.struct(*order).alias("position"), *header)
         .repartitionByRange("file_path", "position")
         .sortWithinPartitions("file_path", "position")
-        .select("file_path", "line", F.spark_partition_id().alias("stretch"))
+        .select("file_path", line.alias("line"), F.spark_partition_id().alias("stretch"))
     )
     staging = folder.make_own(f"_parts-{uuid.uuid4().hex}")
     write_parts = partial(_write_parts, staging.qualified())

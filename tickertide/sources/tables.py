@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables and the four ways in which jobs write to them. All but ``append`` are safe to repeat.
+"""Partitioned Parquet tables and the ways in which jobs write to them. All but ``append`` are safe to repeat.
 
 A table takes one writer at a time. Partition values (days, mostly) are the only data ever collected here.
 """
@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide.days import ALL_DAYS, DayRange
-from tickertide.session import cached
+from tickertide.session import session_setting
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import no_rows
 
-_STAGING = "_staging"
-_READY = "ready"
-_PUBLISHED = "published"
+_BACKUPS = "_backups"
+_COMPLETE = "complete"
+_SPENT = "spent"
+
+# Folders and files cost time however little they hold. Left alone, Spark would list each folder in a task of its
+# own, and leave the files of many quiet days to a single task; both are better shared among the cores.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def partition_values(rows: DataFrame, column: str = "day") -> set:
@@ -27,9 +32,17 @@ def partition_values(rows: DataFrame, column: str = "day") -> set:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def capture_days(captures: DataFrame) -> set:
+    """The days on which some rows were captured. Only their time column is read."""
+    return partition_values(captures.select(F.col("ingest_ts").cast("date").alias("day")))
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared schema, divided by the ``partition_by`` columns."""
+    """A folder of Parquet files with a declared schema, divided by the ``partition_by`` columns.
+
+    Wherever a method takes partitions, they are values of the last of these columns.
+    """
 
     folder: Folder
     schema: str
@@ -40,92 +53,102 @@ class Table:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(self.folder.path).select(self.columns)
-        return days.select(rows, self.partition_by[-1])
+        """The stored rows, optionally of some days only; none if nothing was written yet."""
+        if days.first and days.last:
+            return self.read_partitions(days.dates())
+        return days.select(self._scan(self.folder), self.partition_by[-1])
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The stored rows with one of these values in the last partition column."""
-        return self.read().where(F.col(self.partition_by[-1]).isin(sorted(values)))
+    def read_partitions(self, partitions: Collection) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        return self._scan(self._pattern(partitions))
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add the rows. Without ``rebalance`` each task writes its own, with no shuffle in between."""
-        self._write(rows, "append", rebalance)
+        self._write(self._balanced(rows) if rebalance else rows.select(self.columns), "append")
 
-    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, covering: DataFrame | Collection = ()) -> None:
         """Replace the partitions for which there are rows, and leave the others alone.
 
-        ``covering`` is the input from which the rows were made. A stored partition that it touches, but that
-        has no rows any more, is replaced by an empty one.
+        ``covering`` names the partitions that the run is responsible for, or is the input whose rows name them.
+        One of them that is stored, but has no rows any more, is replaced by an empty one.
         """
-        self.finish_interrupted()
-        if covering is None or not self.folder.exists():
-            self._write(rows, "overwrite")
-            return
-        (column,) = self.partition_by
-        with cached(rows):
-            emptied = partition_values(covering, column) - partition_values(rows, column)
-            self._write(rows, "overwrite")
-        for value in emptied:
-            partition = self.folder.child(f"{column}={value}")
-            if partition.exists():
-                no_rows(self.folder.spark, self.schema).drop(column).write.mode("overwrite").parquet(partition.path)
-
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, reading only the keys of the partitions they belong to."""
-        self.finish_interrupted()
+        self.recover()
         if not self.folder.exists():
-            self.append(rows)
-            return
-        with cached(rows):
-            touched = partition_values(rows, self.partition_by[-1])
-            if touched:
-                stored = self.read_partitions(touched).select(*(F.col(name).alias(f"stored_{name}") for name in key))
-                same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
-                self.append(rows.join(stored, same_key, "left_anti"))
-
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge rows into their partitions. ``resolve`` gets stored and new rows together and keeps the winners."""
-        self.finish_interrupted()
-        rows = rows.select(self.columns)
-        if not self.folder.exists():
-            self.replace(resolve(rows))
-            return
-        with cached(rows):
-            touched = partition_values(rows, self.partition_by[-1])
-            if touched:
-                self.rewrite(resolve(self.read_partitions(touched).unionByName(rows)))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by rows that were derived from them.
-
-        Spark swaps partitions one by one, so a stop in the middle could lose rows that exist nowhere else. The
-        rows are therefore staged first, and :meth:`finish_interrupted` can publish them again.
+            covering = ()
+        elif isinstance(covering, DataFrame):
+            covering = partition_values(covering, self.partition_by[-1])
+        self._overwrite(rows, covering)
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None) -> None:
+        """Append the rows whose key is not stored yet. If their ``partitions`` are given, only those keys are read."""
+        self.recover()
+        stored = self.read() if partitions is None else self.read_partitions(partitions)
+        stored_keys = stored.select(*(F.col(name).alias(f"stored_{name}") for name in key))
+        self.append(
+            rows.join(stored_keys, [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key], "left_anti")
+        )
+
+    def upsert(self, rows: DataFrame, partitions: Collection, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge rows that all lie in ``partitions``. ``resolve`` gets stored and new rows and keeps the winners."""
+        self.rewrite(partitions, lambda stored: resolve(stored.union(rows.select(self.columns))))
+
+    def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by what ``change`` makes of their rows.
+
+        Spark swaps partitions one by one, so a stop in the middle could lose rows that exist nowhere else. They
+        are therefore backed up first, and the next write begins by putting a leftover backup back.
         """
-        stage = self.folder.child(_STAGING).make_own(uuid.uuid4().hex)
-        rows.select(self.columns).write.parquet(stage.child("rows").path)
-        stage.write_note(_READY)
-        self._publish(stage)
-        stage.remove()
-
-    def finish_interrupted(self) -> None:
-        """Complete a rewrite that was stopped while it swapped partitions."""
-        staging = self.folder.child(_STAGING)
-        for stage in map(staging.child, staging.names()):
-            if set(stage.names()) == {"rows", _READY}:
-                self._publish(stage)
-
-    def _publish(self, stage: Folder) -> None:
-        self._write(self.folder.spark.read.schema(self.schema).parquet(stage.child("rows").path), "overwrite")
-        stage.write_note(_PUBLISHED)
-
-    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
-        rows = rows.select(self.columns)
-        if rebalance:
-            # This gives a quiet day one file and splits a busy day among many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.folder.path)
+        self.recover()
+        if not self._pattern(partitions).matches_anything():
+            self._overwrite(change(no_rows(self.folder.spark, self.schema)))
+            return
+        backup = self.folder.child(_BACKUPS).make_own(uuid.uuid4().hex)
+        self.read_partitions(partitions).write.parquet(backup.child("rows").path)
+        backup.write_note(_COMPLETE)
+        self._overwrite(change(self._backed_up(backup)), partitions)
+        backup.write_note(_SPENT)
+        backup.remove()
+
+    def recover(self) -> None:
+        """Undo a rewrite that was stopped, so that it can be run again."""
+        backups = self.folder.child(_BACKUPS)
+        for backup in map(backups.child, backups.names()):
+            if set(backup.names()) == {"rows", _COMPLETE}:
+                self._overwrite(self._backed_up(backup))
+                backup.write_note(_SPENT)
+
+    def _backed_up(self, backup: Folder) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(backup.child("rows").path)
+
+    def _pattern(self, partitions: Collection) -> Folder:
+        *outer, last = self.partition_by
+        chosen = f"{last}={{{','.join(map(str, sorted(partitions)))}}}"
+        return self.folder.child("/".join([*(f"{column}=*" for column in outer), chosen]))
+
+    def _scan(self, pattern: Folder) -> DataFrame:
+        spark = self.folder.spark
+        if not pattern.matches_anything():
+            return no_rows(spark, self.schema)
+        with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+            reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
+            return reader.parquet(pattern.path).select(self.columns)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gives a quiet day one file, and splits a busy day among many tasks."""
+        return rows.select(self.columns).hint("rebalance", *self.partition_by)
+
+    def _overwrite(self, rows: DataFrame, covering: Collection = ()) -> None:
+        def covered_files() -> set[str]:
+            return set(self.read_partitions(covering).inputFiles()) if covering else set()
+
+        before = covered_files()
+        self._write(self._balanced(rows), "overwrite")
+        # Spark replaces only the partitions that get rows, so one whose files are still there got none.
+        for stale in {path.split("/")[-2] for path in before & covered_files()}:
+            nothing = no_rows(self.folder.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(self.folder.child(stale).path)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
+        with session_setting(rows.sparkSession, _SMALLEST_TASK, "1b"):
+            writer.parquet(self.folder.path)

@@ -11,7 +11,9 @@ from tickertide.operators.ordering import last_rows
 from tickertide.operators.timeline import asof_join
 from tickertide.plans.forum import apply_page_load
 from tickertide.plans.warehouse import Warehouse
+from tickertide.session import side_by_side
 from tickertide.sources.inputs import spread
+from tickertide.sources.tables import capture_days
 from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
 from tickertide.streaming.sinks import start_batches
 
@@ -30,9 +32,8 @@ def start_forum_comments(warehouse: Warehouse, pages: Inbox, every: timedelta |
 def _settled_moments(titles: DataFrame, history: DataFrame) -> DataFrame:
     """One row per crawl and one per ranked moment of a stock, released when both streams have passed its time."""
     shared = ["code", "event_time", "ingest_ts"]
-    crawled = titles.select(
-        F.lit(True).alias("is_crawl"), F.col("title_id").alias("id"), *shared, F.col("title").isNotNull().alias("titled")
-    )
+    titled = F.col("title").isNotNull().alias("titled")
+    crawled = titles.select(F.lit(True).alias("is_crawl"), F.col("title_id").alias("id"), *shared, titled)
     ranked = history.select(F.lit(False).alias("is_crawl"), F.col("row_id").alias("id"), *shared, "rk")
     last_rank = F.max_by("rk", F.when(F.col("rk").isNotNull(), F.col("id")))
     return (
@@ -67,14 +68,19 @@ def start_ranked_crawls(
         ranks = moments.where(F.col("rank").isNotNull()).select(reading)
         ranks = ranks.union(earlier.where(F.col("slot") == slot).select(reading))
 
-        crawls = moments.where("is_crawl").select(capture_day(), "code", F.col("ingest_ts").alias("crawl_ts"), "title_count")
+        crawls = moments.where("is_crawl").select(
+            capture_day(), "code", F.col("ingest_ts").alias("crawl_ts"), "title_count"
+        )
         matched = asof_join(crawls, ranks, "code", F.col("crawl_ts"), ["ingest_ts", "rank"], shelf_life, "known")
         rows = matched.withColumns({"rank_ts": F.col("known.ingest_ts"), "rank": F.col("known.rank")})
-        warehouse["ranked_crawls"].insert_new(rows, ["code", "crawl_ts"])
 
         in_reach = ranks.where(F.col("ingest_ts") + shelf_life >= moments.agg(F.max("ingest_ts")).scalar())
-        latest = last_rows(in_reach, ["code"], ["ingest_ts"])
-        carried.replace(latest.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(1 - slot)}))
+        label = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(1 - slot)}
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["ranked_crawls"].insert_new(rows, ["code", "crawl_ts"], capture_days(moments)),
+            lambda: carried.replace(last_rows(in_reach, ["code"], ["ingest_ts"]).withColumns(label)),
+        )
 
     moments = _settled_moments(titles.timed_stream(lateness), history.timed_stream(lateness))
     return start_batches(moments, warehouse, "ranked_crawls", every, store)

@@ -12,9 +12,9 @@ from tickertide.operators import ranking
 from tickertide.operators.quotes import daily_names
 from tickertide.plans.ranking import quarantine_rankings
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached, session_setting
+from tickertide.session import cached, session_setting, side_by_side
 from tickertide.sources.inputs import read_input, spread
-from tickertide.sources.tables import partition_values
+from tickertide.sources.tables import capture_days
 from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
 from tickertide.streaming.sinks import read_appended, start_appending, start_batches
 
@@ -33,12 +33,15 @@ def start_rank_radar(
     """
 
     def store(batch: DataFrame, _: int) -> None:
+        days = capture_days(batch)
+        quotes = read_input(warehouse.spark, input_dir, "quote_replies", DayRange(min(days), max(days)))
         with cached(ranking.unpack_rank_polls(spread(batch))) as unpacked:
-            days = partition_values(unpacked)
-            quotes = read_input(warehouse.spark, input_dir, "quote_replies", DayRange(min(days), max(days)))
             snapshots = ranking.rank_snapshots(ranking.rank_items_in(unpacked), daily_names(quotes))
-            warehouse["rank_snapshots"].insert_new(snapshots, ["poll_id", "pos"])
-            quarantine_rankings(warehouse, unpacked)
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse["rank_snapshots"].insert_new(snapshots, ["poll_id", "pos"], days),
+                lambda: quarantine_rankings(warehouse, unpacked),
+            )
 
     return start_batches(polls.stream(), warehouse, "rank_radar", every, store)
 
