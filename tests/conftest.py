@@ -16,8 +16,10 @@ from tickertide.sources.inputs import INPUT_SCHEMAS
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, far from the market's, shows any dependence on the session's time zone.
     settings = {
+        # A join without a condition then fails in whichever test reaches it.
+        "spark.sql.crossJoin.enabled": "false",
+        # A zone with daylight saving, far from the market's, shows any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",

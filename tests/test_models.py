@@ -138,7 +138,9 @@ def test_focus_events_are_stories_of_their_day(result, datasets, query, dataset)
 @pytest.mark.parametrize("dataset", ["medium"])
 @pytest.mark.parametrize("query", ["keyword_suggestions"])
 def test_suggestions_would_add_hits(result, datasets, query, dataset):
-    watched = {row["keyword"] for row in run_sql(datasets[dataset], news_sql.READ_KEYWORDS) if row["valid_to"] is None}
+    watched = {
+        row["keyword"] for row in run_sql(datasets[dataset], news_sql.WATCHED_KEYWORDS) if row["valid_to"] is None
+    }
     assert {row["keyword"] for row in result} <= watched
     assert not [row for row in result if any(keyword in row["suggestion"] for keyword in watched)]
     assert {"煤炭", "成品油"} & {row["suggestion"] for row in result if row["keyword"] == "原油"}

@@ -35,7 +35,7 @@ def test_top_rows_count_copies_once(frame, partitions):
 def test_the_latest_version_is_never_filled_up_from_an_older_one(frame):
     rows = frame(EVENTS, ("a", at(1), 1), ("a", at(1), 2), ("a", at(2), 4), ("a", at(2), 4), ("a", at(2), 3))
     assert values(ordering.top_rows_of_latest(rows, ["key"], ["moment"], ["id"], 3), "id", "place") == [(3, 1), (4, 2)]
-    assert values(ordering.rows_of_latest(rows, ["key"], ["moment"]), "id") == [3, 4]
+    assert values(ordering.rows_of_latest(rows, ["key"], ["moment"], "id"), "id") == [3, 4]
 
 
 def test_running_totals_cross_slices(frame):

@@ -6,27 +6,36 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.days import DayRange
+from tickertide.models.titles import score_forum_moods
 from tickertide.operators.forum import comment_blocks
 from tickertide.operators.ranking import FORUM_URL, TARGETS_PER_DAY, build_fetch_requests, mining_targets
-from tickertide.plans import backfill, calls, exchange, forum, landing, news, ranking, reports, research
+from tickertide.plans import backfill, calls, exchange, forum, landing, news, ranking, reports, research, sentiment
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
 from tickertide.queries.catalog import all_queries
 from tickertide.session import build_session
 from tickertide.sources import archive
 from tickertide.sources.folders import Folder
-from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords
+from tickertide.sources.inputs import INPUT_SCHEMAS, input_path, read_captures, read_input, read_keywords
 from tickertide.streaming.forum import start_forum_comments, start_ranked_crawls
 from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
 from tickertide.streaming.news import start_keyword_summary, start_news_monitor
 from tickertide.streaming.ranking import start_attention_windows, start_rank_radar, start_rank_stints
 from tickertide.streaming.sentiment import start_current_sentiment
 
+_LOADERS = {
+    "quote_replies": ranking.apply_quote_load,
+    "forum_pages": forum.apply_page_load,
+    "forum_titles": forum.apply_crawl_load,
+    "model_replies": sentiment.apply_reply_load,
+}
+
 
 @dataclass(frozen=True)
 class _Run:
@@ -132,6 +141,31 @@ def _panel(run: _Run) -> None:
     research.write_factor_panel(run.warehouse, run.options.input, run.days)
 
 
+def _load(run: _Run) -> None:
+    """Merge one load of an input table, a Parquet folder with new or late rows, into the warehouse."""
+    options, warehouse = run.options, run.warehouse
+    rows = run.spark.read.schema(INPUT_SCHEMAS[options.table]).parquet(options.rows)
+    if options.table == "news_items":
+        load_name = sha256(Folder(run.spark, options.rows).qualified().encode()).hexdigest()
+        news.apply_news_load(warehouse, load_name, rows, read_keywords(run.spark, run.keywords))
+    else:
+        _LOADERS[options.table](warehouse, rows)
+
+
+def _retag(run: _Run) -> None:
+    """Apply the newest watch list to all loaded news items."""
+    changes = news.retag_hits(
+        run.warehouse, run.warehouse["news_stories"].read(), read_keywords(run.spark, run.keywords)
+    )
+    print(json.dumps(dict(changes.groupBy("change").count().collect())))
+
+
+def _moods(run: _Run) -> None:
+    """Class forum titles with the saved title model, training one if need be, and store each stock's daily mood."""
+    comments = common.comments(run.spark, run.options.input, run.days)
+    score_forum_moods(run.warehouse, comments, run.table("labeled_titles"))
+
+
 def _import(run: _Run) -> None:
     """Load the pipe-separated files below a folder into tables."""
     files = archive.read_archive_folder(run.spark, run.options.files)
@@ -139,6 +173,12 @@ def _import(run: _Run) -> None:
         exchange.import_archive(run.warehouse, files, table)
 
 
+def _merge_ranks(run: _Run) -> None:
+    """Merge the ranking history and the ranking files below a folder into one table of observations."""
+    exchange.store_rank_observations(run.warehouse, common.snapshots(run.spark, run.options.input, run.days))
+    exchange.merge_archived_ranks(run.warehouse, archive.read_archive_folder(run.spark, run.options.files))
+
+
 def _export(run: _Run) -> None:
     """Write hits, summaries, snapshots and comments as the data folder of a single-machine installation."""
     print(json.dumps(exchange.export_data_folder(run.warehouse, Folder(run.spark, run.options.files), run.days)))
@@ -177,6 +217,8 @@ def _seconds(text: str) -> timedelta:
 _OPTIONS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": _STREAMS},
+    "table": {"choices": ["news_items", *_LOADERS]},
+    "--rows": {"required": True, "help": "the load; a folder of news items is taken once and must not change"},
     "--input": {"required": True, "help": "the folder of input tables"},
     "--output": {"required": True, "help": "the warehouse folder"},
     "--files": {"required": True, "help": "the folder of pipe-separated files"},
@@ -204,7 +246,11 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
     "outbox": (_outbox, f"--input {_DAYS}"),
     "backfill": (_backfill, f"--input {_DAYS}"),
     "panel": (_panel, f"--input {_DAYS}"),
+    "load": (_load, "table --rows --input --keywords"),
+    "retag": (_retag, "--input --keywords"),
+    "moods": (_moods, f"--input {_DAYS}"),
     "import": (_import, "--files"),
+    "merge-ranks": (_merge_ranks, f"--input --files {_DAYS}"),
     "export": (_export, f"--files {_DAYS}"),
     "stream": (_stream, "stream --input --keywords --every --lateness"),
     "query": (_query, "query --input"),

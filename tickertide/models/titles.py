@@ -101,11 +101,9 @@ def distil_verdicts(warehouse: Warehouse, comments: DataFrame, sentiment: DataFr
     """
     key = ["report_day", "code"]
     posted = for_next_morning(comments).select(*key, "title")
-    titles = materialize(
-        posted.distinct()
-        .join(hold_out_last_days(posted, "report_day").select("report_day", "held_out"), "report_day")
-        .join(sentiment.select(*key, "sentiment"), key, "left")
-    )
+    stock_days = posted.select(key).distinct()
+    labelled = stock_days.join(hold_out_last_days(stock_days, "report_day"), "report_day").join(sentiment, key, "left")
+    titles = materialize(posted.distinct().join(materialize(labelled.select(*key, "held_out", "sentiment")), key))
     judged = F.col("sentiment").isNotNull()
     model = fit_title_classifier(titles.where(judged & ~F.col("held_out")))
 

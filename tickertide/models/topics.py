@@ -92,9 +92,9 @@ def assign_topics(
     return clustered.drop("presence").withColumn("topic", topic)
 
 
-def _spread_over(column: str, assigned: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Per phrase and topic or cluster the ``texts`` containing it, and their ``share`` of the phrase's ``total``."""
-    counts = find_terms(assigned, "digest", phrases).groupBy("phrase", column).agg(F.count("*").alias("texts"))
+def _spread_over(assigned: DataFrame, phrases: DataFrame, *groups: str) -> DataFrame:
+    """Per phrase and group of news the ``texts`` containing it, and their ``share`` of the phrase's ``total``."""
+    counts = find_terms(assigned, "digest", phrases).groupBy("phrase", *groups).agg(F.count("*").alias("texts"))
     totalled = counts.withColumn("total", F.sum("texts").over(Window.partitionBy("phrase")))
     return totalled.withColumn("share", F.col("texts") / F.col("total"))
 
@@ -112,7 +112,7 @@ def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, clusters: in
     """
     stories = materialize(stories.select("day", "item_id", "digest"))
     assigned = assign_topics(stories, clusters)
-    spread = _spread_over("topic", assigned, discover_phrases(assigned.select("digest")))
+    spread = _spread_over(assigned, materialize(discover_phrases(assigned.select("digest"))), "topic")
     typical = _leading(spread, "topic", [F.desc(F.col("texts") * F.col("share")), "phrase"], PHRASES_PER_TOPIC)
     labels = typical.groupBy("topic").agg(collect_in_order(F.col("phrase"), ["place"]).alias("phrases"))
 
@@ -133,14 +133,31 @@ def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, clusters: in
     )
 
 
+def _phrase_profiles(assigned: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per phrase its ``spread`` over clusters, its main ``topic`` and, as ``blandness``, its likeness to the feed."""
+    feed = assigned.groupBy("cluster").agg((F.count("*") / assigned.count()).alias("feed_share"))
+    return (
+        _spread_over(assigned, phrases, "topic", "cluster")
+        .withColumn("in_topic", F.sum("texts").over(Window.partitionBy("phrase", "topic")))
+        .join(feed, "cluster")
+        .groupBy("phrase", "total")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("cluster", "share"))).alias("spread"),
+            F.max(F.struct("in_topic", "topic"))["topic"].alias("topic"),
+            F.sum(F.sqrt(F.col("share") * F.col("feed_share"))).alias("blandness"),
+        )
+    )
+
+
 def suggest_keywords(
     stories: DataFrame, keyword_files: DataFrame, n: int = SUGGESTIONS_PER_KEYWORD, clusters: int = CLUSTERS
 ) -> DataFrame:
     """For each keyword of the newest list that is in the news, the ``n`` unwatched phrases closest to it in meaning.
 
-    Two phrases are close if they spread alike over the clusters of news; ``similarity`` is the overlap of the two
-    spreads (the Bhattacharyya coefficient). It must exceed the phrase's overlap with the feed as a whole by more
-    than chance. A phrase that contains a watched keyword, or a shorter suggestion, would add no hit and is left out.
+    Phrases of the keyword's own topic are close if they spread alike over the clusters of news; ``similarity`` is
+    the overlap of the two spreads (the Bhattacharyya coefficient). It must exceed the phrase's overlap with the
+    whole feed by more than chance. A phrase that contains a watched keyword, or a shorter suggestion, would add no
+    hit and is left out.
     """
     watched = materialize(
         watch_lists(newest_for_all_time(keyword_files)).select(F.explode("keywords").alias("keyword"))
@@ -148,22 +165,20 @@ def suggest_keywords(
     assigned = assign_topics(stories, clusters)
     phrases = materialize(discover_phrases(assigned.select("digest")))
     novel = phrases.join(find_terms(phrases, "phrase", watched), "phrase", "left_anti")
-    spread = materialize(_spread_over("cluster", assigned, novel.union(watched)))
-
-    def overlap(other_share: str) -> Column:
-        return F.sum(F.sqrt(F.col("share") * F.col(other_share)))
+    profiles = materialize(_phrase_profiles(assigned, novel.union(watched)))
 
-    feed = assigned.groupBy("cluster").agg((F.count("*") / assigned.count()).alias("feed_share"))
     is_watched = F.col("phrase") == F.col("keyword")
-    keywords = spread.join(watched, is_watched).select("keyword", "cluster", F.col("share").alias("keyword_share"))
+    keywords = profiles.join(watched, is_watched).select("keyword", "topic", F.col("spread").alias("keyword_spread"))
+    overlaps = F.map_zip_with(
+        "spread", "keyword_spread", lambda _, own, other: F.coalesce(F.sqrt(own * other), F.lit(0.0))
+    )
+    similarity = F.round(F.aggregate(F.map_values(overlaps), F.lit(0.0), lambda total, part: total + part), 9)
     similar = materialize(
-        spread.join(watched, is_watched, "left_anti")
-        .join(feed, "cluster")
-        .withColumn("blandness", overlap("feed_share").over(Window.partitionBy("phrase")))
-        .join(keywords, "cluster")
-        .groupBy("keyword", F.col("phrase").alias("suggestion"), "total", "blandness")
-        .agg(F.round(overlap("keyword_share"), 9).alias("similarity"))
+        profiles.join(watched, is_watched, "left_anti")
+        .join(keywords, "topic")
+        .withColumn("similarity", similarity)
         .where(F.col("similarity") - F.col("blandness") > 1 / F.sqrt("total"))
+        .select("keyword", F.col("phrase").alias("suggestion"), "similarity", "total")
     )
     parts = find_terms(phrases.toDF("longer"), "longer", phrases.toDF("suggestion"))
     covered = similar.join(parts.where(F.col("longer") != F.col("suggestion")), "suggestion")

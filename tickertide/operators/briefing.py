@@ -43,10 +43,8 @@ def hot_list(
     snapshots: DataFrame, n: int = HOT_STOCKS_PER_REPORT, snapshot: str = "first", as_of: time = REPORT_TIME
 ) -> DataFrame:
     """Each report day's leading stocks, all from one rank day, numbered as ``place`` whatever their stored rank."""
-    candidates = known_by_report_day(snapshots, as_of).withColumnRenamed("day", "rank_day")
-    usable = candidates.join(resolve_rank_day(snapshots, as_of), ["report_day", "rank_day"], "left_semi")
-    leading = leading_stocks(usable, "report_day", n, snapshot)
-    return leading.select("report_day", "place", "rank_day", "code", "name", "heat")
+    leading = leading_stocks(known_by_report_day(snapshots, as_of), "report_day", n, snapshot)
+    return leading.select("report_day", "place", F.col("day").alias("rank_day"), "code", "name", "heat")
 
 
 def collect_records(rows: DataFrame, fields: Sequence[str], name: str, order: str = "place") -> DataFrame:

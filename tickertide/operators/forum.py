@@ -88,7 +88,7 @@ def crawled_comments(forum_titles: DataFrame) -> DataFrame:
 
 def latest_crawls(comments: DataFrame) -> DataFrame:
     """Per day and stock all distinct comments of the latest crawl."""
-    return rows_of_latest(comments, ["day", "code"], ["ingest_ts"])
+    return rows_of_latest(comments, ["day", "code"], ["ingest_ts"], "title_id")
 
 
 def top_titles_per_stock(comments: DataFrame, n: int = TITLES_PER_STOCK) -> DataFrame:

@@ -59,7 +59,7 @@ def top_rows_of_latest(
     return leading.withColumn("_latest", is_latest).where("_latest").drop("_latest")
 
 
-def rows_of_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per key all distinct rows with the greatest ``version``, however many they are. Reads the input twice."""
+def rows_of_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], identity: str) -> DataFrame:
+    """Per key all rows with the greatest ``version``, however many, each ``identity`` once. Reads the input twice."""
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_latest")).select(*keys, "_latest.*")
-    return rows.join(latest, [*keys, *version], "left_semi").distinct()
+    return rows.join(latest, [*keys, *version], "left_semi").dropDuplicates([identity])

@@ -14,7 +14,7 @@ from tickertide.functions.clock import capture_day, earlier_in_day, to_second
 from tickertide.functions.payloads import json_records, succeeded
 from tickertide.functions.stocks import UNKNOWN_NAME, forum_symbol, is_code, pad_code, quote_symbol
 from tickertide.functions.text import compose, remove_all, strip
-from tickertide.operators.ordering import arrival_order, top_rows, top_rows_of_latest
+from tickertide.operators.ordering import arrival_order, top_rows_of_latest
 from tickertide.operators.polls import poll_items, unpack_polls
 
 # The ranking feed's wire format: the key of its list, the fields of an item and the prefixes of its codes.
@@ -92,14 +92,14 @@ def history_snapshots(rank_history: DataFrame) -> DataFrame:
 
 
 def leading_stocks(snapshots: DataFrame, per: str, n: int, snapshot: str = "first") -> DataFrame:
-    """The leading ``n`` rows for each value of the column ``per``, numbered as ``place``.
+    """For each value of the column ``per``, the leading ``n`` rows of its latest ``day``, numbered as ``place``.
 
     With ``first`` these are the rows that arrived first, so a short snapshot spills into the next and a stock may
     come twice. With ``latest`` they are the head of the last snapshot alone. Rank and heat play no part.
     """
     order = arrival_order(snapshots)
     if snapshot == "first":
-        return top_rows(snapshots, [per], order, n)
+        return top_rows_of_latest(snapshots, [per], ["day"], order, n)
     if snapshot == "latest":
         snapshot_id = "snapshot_id" if "snapshot_id" in snapshots.columns else "poll_id"
         return top_rows_of_latest(snapshots, [per], ["ingest_ts", snapshot_id], order[-1:], n)

@@ -9,7 +9,7 @@ from tickertide.functions.stocks import is_code
 from tickertide.functions.text import compose
 from tickertide.operators.ordering import arrival_order, first_rows
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import materialize, side_by_side
+from tickertide.session import materialize, materialized, side_by_side
 from tickertide.sources import archive
 from tickertide.sources.folders import Folder
 from tickertide.sources.pipe_files import write_pipe_files
@@ -30,17 +30,17 @@ def import_archive(warehouse: Warehouse, files: DataFrame, table_name: str) -> N
 
     A file that is imported again replaces its earlier records; other sites' records of the same day stay.
     """
-    records = materialize(_READERS[table_name](files))
-    rows = archive.accepted(records)
+    with materialized(_READERS[table_name](files)) as records:
+        rows = archive.accepted(records)
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(rows.select("file_path").distinct(), "file_path", "left_anti").unionByName(rows)
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(rows.select("file_path").distinct(), "file_path", "left_anti").unionByName(rows)
 
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse[table_name].rewrite(partition_values(rows), merged),
-        lambda: warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"]),
-    )
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse[table_name].rewrite(partition_values(rows), merged),
+            lambda: warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"]),
+        )
 
 
 def summarise_archived_news(files: DataFrame, folder: Folder) -> DataFrame:
@@ -72,19 +72,24 @@ def store_rank_observations(warehouse: Warehouse, snapshots: DataFrame) -> None:
 def merge_archived_ranks(warehouse: Warehouse, files: DataFrame) -> None:
     """Add the archived ranking rows whose second and code are new to ``rank_observations``. No file is rewritten."""
     reason = F.when(F.col("datetime").isNull(), "invalid_time").when(~is_code(F.col("code")), "invalid_code")
-    records = materialize(archive.accepted(archive.read_rank_csv(files)).withColumn("reason", reason))
-    valid = records.where(F.col("reason").isNull()).withColumns(
-        {"day": F.col("datetime").cast("date"), "origin": F.lit("archive"), "row_id": F.lit(None).cast("bigint")}
+    candidates = archive.accepted(archive.read_rank_csv(files)).withColumns(
+        {
+            "day": F.col("datetime").cast("date"),
+            "origin": F.lit("archive"),
+            "row_id": F.lit(None).cast("bigint"),
+            "reason": reason,
+        }
     )
     values = ["file_path", "rank", "name", "heat"]
     nulls_last = [part for name in values for part in (F.col(name).isNull(), F.col(name))]
-    winners = first_rows(valid, _OBSERVATION_KEY, nulls_last)
-    rejects = records.where(F.col("reason").isNotNull()).distinct()
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse["rank_observations"].insert_new(winners, _OBSERVATION_KEY, partition_values(valid)),
-        lambda: warehouse["rejected_observations"].insert_new(rejects, [*_OBSERVATION_KEY, *values]),
-    )
+    with materialized(candidates) as records:
+        valid, rejects = records.where(F.col("reason").isNull()), records.where(F.col("reason").isNotNull())
+        winners = first_rows(valid, _OBSERVATION_KEY, nulls_last)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["rank_observations"].insert_new(winners, _OBSERVATION_KEY, partition_values(valid)),
+            lambda: warehouse["rejected_observations"].insert_new(rejects.distinct(), [*_OBSERVATION_KEY, *values]),
+        )
 
 
 def export_news_hits(hits: DataFrame, folder: Folder) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickertide.functions.clock import capture_day
 from tickertide.operators import forum, ranking
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import materialize, side_by_side
+from tickertide.session import materialized, side_by_side
 from tickertide.sources.tables import capture_days, partition_values
 
 
@@ -23,14 +23,16 @@ def mine_forums(
     A newer page replaces a stock's rows of that day. A target without titles keeps whatever is stored for it, and
     is listed in ``silent_targets``.
     """
-    targets = materialize(forum.distinct_targets(ranking.mining_targets(snapshots, targets_per_day)))
-    comments = materialize(forum.mine_target_comments(targets, pages))
-    silent = targets.join(comments, ["day", "code"], "left_anti")
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse["comments"].upsert(comments, partition_values(comments), _latest_pages_per("code")),
-        lambda: warehouse["silent_targets"].replace(silent, covering=targets),
-    )
+    with (
+        materialized(forum.distinct_targets(ranking.mining_targets(snapshots, targets_per_day))) as targets,
+        materialized(forum.mine_target_comments(targets, pages)) as comments,
+    ):
+        silent = targets.join(comments, ["day", "code"], "left_anti")
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse["comments"].upsert(comments, partition_values(comments), _latest_pages_per("code")),
+            lambda: warehouse["silent_targets"].replace(silent, covering=targets),
+        )
 
 
 def mine_whole_market(warehouse: Warehouse, pages: DataFrame) -> None:

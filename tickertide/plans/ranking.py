@@ -1,17 +1,21 @@
 """Jobs that keep the popularity snapshots and the history of stock names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.days import DayRange
+from tickertide.functions.clock import capture_day
 from tickertide.functions.stocks import code_of, market_or_other
 from tickertide.operators import quotes, ranking
 from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached, side_by_side
+from tickertide.session import cached, materialized, side_by_side
 from tickertide.sources.tables import capture_days
 
 
-def quarantine_rankings(warehouse: Warehouse, unpacked: DataFrame) -> None:
+def _quarantine(warehouse: Warehouse, unpacked: DataFrame) -> None:
     """Record failed polls, and items whose code is invalid, in ``rejected_ranks``."""
     invalid = ranking.add_stock_code(ranking.rank_items_in(unpacked)).where(F.col("code").isNull())
     items = invalid.withColumn("reason", F.lit("invalid_code"))
@@ -19,15 +23,32 @@ def quarantine_rankings(warehouse: Warehouse, unpacked: DataFrame) -> None:
     warehouse["rejected_ranks"].insert_new(rejects, ["poll_id", "pos"])
 
 
+def _name_and_store(
+    warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame, store: Callable[[DataFrame], None]
+) -> None:
+    """Parse the polls once, hand their snapshots to ``store``, and quarantine what cannot be used."""
+
+    def store_snapshots() -> None:
+        with materialized(quotes.daily_names(quote_replies)) as names:
+            store(ranking.rank_snapshots(ranking.rank_items_in(unpacked), names))
+
+    with cached(ranking.unpack_rank_polls(polls)) as unpacked:
+        side_by_side(warehouse.spark, store_snapshots, lambda: _quarantine(warehouse, unpacked))
+
+
 def record_rankings(warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame) -> None:
     """Store whole days of ranking polls as named snapshots in ``rank_snapshots``, replacing those days."""
-    with cached(ranking.unpack_rank_polls(polls)) as unpacked:
-        snapshots = ranking.rank_snapshots(ranking.rank_items_in(unpacked), quotes.daily_names(quote_replies))
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse["rank_snapshots"].replace(snapshots, covering=unpacked),
-            lambda: quarantine_rankings(warehouse, unpacked),
-        )
+    table, days = warehouse["rank_snapshots"], polls.select(capture_day())
+    _name_and_store(warehouse, polls, quote_replies, lambda snapshots: table.replace(snapshots, covering=days))
+
+
+def apply_poll_load(warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame) -> None:
+    """Add the snapshots of any ranking polls that ``rank_snapshots`` does not hold yet."""
+    table, days = warehouse["rank_snapshots"], capture_days(polls)
+    same_days = DayRange(min(days, default=None), max(days, default=None)).select(quote_replies, "ingest_ts")
+    _name_and_store(
+        warehouse, polls, same_days, lambda snapshots: table.insert_new(snapshots, ["poll_id", "pos"], days)
+    )
 
 
 def apply_quote_load(warehouse: Warehouse, quote_replies: DataFrame) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.operators import briefing, forum, news, quotes, ranking, replies
+from tickertide.session import materialize
 from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords
 
 
@@ -23,6 +24,11 @@ def snapshots(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) ->
     return ranking.history_snapshots(read_input(spark, data_dir, "rank_history", days))
 
 
+def target_comments(spark: SparkSession, data_dir: str, snapshot: str = "first") -> DataFrame:
+    targets = forum.distinct_targets(ranking.mining_targets(snapshots(spark, data_dir), snapshot=snapshot))
+    return forum.mine_target_comments(materialize(targets), read_input(spark, data_dir, "forum_pages"))
+
+
 def comments(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     return forum.crawled_comments(read_input(spark, data_dir, "forum_titles", days))
 

@@ -41,8 +41,7 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_target_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post titles of each day's five stocks that led its last snapshot before the nightly run."""
-    targets = forum.distinct_targets(ranking.mining_targets(common.snapshots(spark, data_dir), snapshot="latest"))
-    return forum.mine_target_comments(targets, read_input(spark, data_dir, "forum_pages")).drop("ingest_ts")
+    return common.target_comments(spark, data_dir, snapshot="latest").drop("ingest_ts")
 
 
 def forum_miner_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,6 @@ def parse_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("poll_id", "pos", "day", "ingest_ts", "news_id", "showtime", "digest")
 
 
-def read_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every keyword of every watch list that was in force, with its priority and the list's period."""
-    lists = keywords.watch_lists(common.keyword_files(spark, data_dir))
-    listed = lists.select("valid_from", "valid_to", F.posexplode("keywords").alias("index", "keyword"))
-    return listed.select("valid_from", "valid_to", (F.col("index") + 1).alias("priority"), "keyword")
-
-
 def drop_empty_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored news items that have a digest."""
     return news.drop_empty_news(read_input(spark, data_dir, "news_items")).distinct()

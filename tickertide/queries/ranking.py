@@ -9,6 +9,7 @@ from tickertide.plans.loads import in_storage_order
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
 from tickertide.research import attention
+from tickertide.session import materialize
 from tickertide.sources.inputs import read_captures, read_input
 
 
@@ -33,7 +34,7 @@ def stamp_rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_stock_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ranking items with the name that their stock had that day."""
-    names = quotes.daily_names(read_input(spark, data_dir, "quote_replies"))
+    names = materialize(quotes.daily_names(read_input(spark, data_dir, "quote_replies")))
     return ranking.enrich_stock_names(clean_stock_codes(spark, data_dir), names)
 
 

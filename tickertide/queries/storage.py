@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertide.operators import forum, news, ranking
+from tickertide.operators import news
 from tickertide.plans import exchange, landing
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
@@ -104,6 +104,5 @@ def export_rank_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_comment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mined comments as one pipe-separated file per day and stock, and read them back."""
     folder = scratch_folder(spark, "export")
-    targets = forum.distinct_targets(ranking.mining_targets(common.snapshots(spark, data_dir)))
-    exchange.export_comments(forum.mine_target_comments(targets, read_input(spark, data_dir, "forum_pages")), folder)
+    exchange.export_comments(common.target_comments(spark, data_dir), folder)
     return read_pipe_files(folder, "rank int, title string", depth=2).withColumn("pos", F.col("pos").cast("int"))

@@ -69,19 +69,16 @@ def story_threads(items: DataFrame) -> DataFrame:
         .agg(F.min("ingest_ts").alias("first_seen"))
     )
     # Linking each carrier of a text to its first carrier connects them all, with one edge each.
-    first_carriers = carried.groupBy("text").agg(F.min("news_id").alias("b"), F.count("*").alias("carriers"))
-    links = carried.withColumnRenamed("news_id", "a").join(first_carriers.where(F.col("carriers") > 1), "text")
+    shared = carried.groupBy("text").agg(F.min("news_id").alias("b"), F.count("*").alias("carriers"))
+    links = carried.withColumnRenamed("news_id", "a").join(materialize(shared.where(F.col("carriers") > 1)), "text")
     components = connected_components(links.where(F.col("a") != F.col("b"))).withColumnRenamed("node", "news_id")
 
-    ids = (
-        carried.groupBy("news_id")
-        .agg(F.min("first_seen").alias("first_seen"))
-        .join(components, "news_id", "left")
-        .withColumn("component", F.coalesce("component", "news_id"))
+    ids = carried.groupBy("news_id").agg(F.min("first_seen").alias("first_seen"))
+    linked = materialize(ids.join(components, "news_id"))
+    threads = linked.groupBy("component").agg(
+        F.min("news_id").alias("thread_id"),
+        F.count("*").alias("thread_size"),
+        F.min("first_seen").alias("thread_start"),
     )
-    threads = ids.groupBy("component").agg(
-        F.min("news_id").alias("thread_id"), F.count("*").alias("thread_size"), F.min("first_seen").alias(
-            "thread_start"
-        )
-    )
-    return ids.join(threads, "component").select("news_id", "thread_id", "thread_size", "thread_start")
+    alone = ids.join(linked, "news_id", "left_anti").select("news_id", "news_id", F.lit(1), "first_seen")
+    return linked.join(materialize(threads), "component").drop("component", "first_seen").union(alone)

@@ -182,12 +182,11 @@ def check_verdict_codes(verdicts: DataFrame, blocks: DataFrame) -> DataFrame:
 
     The model often guesses codes but copies names, so a name that only one stock had outranks a known code.
     """
-    known = for_next_morning(blocks).select("report_day", "code", "name")
-    sole_owners = (
-        known.where(F.col("name") != UNKNOWN_NAME)
-        .groupBy("report_day", "name")
-        .agg(F.when(F.count("*") == 1, F.min("code")).alias("code_by_name"))
-    )
+    namesakes = F.count("*").over(Window.partitionBy("report_day", "name"))
+    owns_name = ((namesakes == 1) & (F.col("name") != UNKNOWN_NAME)).alias("owns_name")
+    known = materialize(for_next_morning(blocks).select("report_day", "code", "name", owns_name))
+    by_code = known.select("report_day", "code", F.col("name").alias("known_name"))
+    by_name = known.where("owns_name").select("report_day", "name", F.col("code").alias("code_by_name"))
     outcome = (
         F.when(F.col("known_name") == F.col("name"), "confirmed")
         .when(F.col("code_by_name").isNotNull(), "repaired")
@@ -196,7 +195,7 @@ def check_verdict_codes(verdicts: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     checked_code = F.coalesce("code_by_name", F.when(F.col("known_name").isNotNull(), F.col("code")))
     return (
-        verdicts.join(known.withColumnRenamed("name", "known_name"), ["report_day", "code"], "left")
-        .join(sole_owners, ["report_day", "name"], "left")
+        verdicts.join(by_code, ["report_day", "code"], "left")
+        .join(by_name, ["report_day", "name"], "left")
         .select(*verdicts.columns, outcome.alias("outcome"), checked_code.alias("checked_code"))
     )

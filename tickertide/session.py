@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.sources.folders import Folder
+from tickertide.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,17 +46,35 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Make a new folder under ``spark.checkpoint.dir`` that lives as long as this application."""
     return Folder(spark, _shared_root(spark)).make_temporary(f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back, cutting lineage in a way that outlives executors."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").child("data").path
+def _through(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = folder.child("rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back.
+
+    This cuts lineage in a way that outlives executors. It also makes the rows' true size known, which is what a
+    join needs: Spark broadcasts them if they are small, without first shuffling the other side, and otherwise
+    splits skewed keys, which it cannot do against the direct output of an aggregate.
+    """
+    return _through(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends. ``spark`` is the session that reads them."""
+    folder = scratch_folder(spark or rows.sparkSession, "rows")
+    try:
+        yield _through(folder, rows)
+    finally:
+        folder.remove()
 
 
 @contextmanager

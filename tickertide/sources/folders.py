@@ -13,7 +13,7 @@ class Folder:
     path: str
 
     def _locate(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def child(self, name: str) -> "Folder":
@@ -84,3 +84,4 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         system, location = self._locate()
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)

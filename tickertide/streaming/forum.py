@@ -14,7 +14,7 @@ from tickertide.plans.warehouse import Warehouse
 from tickertide.session import side_by_side
 from tickertide.sources.inputs import spread
 from tickertide.sources.tables import capture_days
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
+from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox, without_copies
 from tickertide.streaming.sinks import start_batches
 
 RANK_SHELF_LIFE = timedelta(hours=6)
@@ -37,8 +37,7 @@ def _settled_moments(titles: DataFrame, history: DataFrame) -> DataFrame:
     ranked = history.select(F.lit(False).alias("is_crawl"), F.col("row_id").alias("id"), *shared, "rk")
     last_rank = F.max_by("rk", F.when(F.col("rk").isNotNull(), F.col("id")))
     return (
-        crawled.unionByName(ranked, allowMissingColumns=True)
-        .dropDuplicates(["is_crawl", "id", "event_time"])
+        without_copies(crawled.unionByName(ranked, allowMissingColumns=True))
         .groupBy("is_crawl", *shared)
         .agg(F.count_if("titled").alias("title_count"), last_rank.alias("rank"))
     )

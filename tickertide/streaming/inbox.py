@@ -60,6 +60,14 @@ class Inbox:
         return watermarked.withColumns(guarded).where(F.col(rows.columns[0]).isNotNull())
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a timed stream, once the watermark has passed it.
+
+    Unlike ``dropDuplicates`` an aggregate merges copies before the shuffle, so a flood of them swamps no task.
+    """
+    return rows.groupBy(rows.columns).count().drop("count")
+
+
 def replay(loads: Mapping[Inbox, Sequence[DataFrame]], start: Callable[[], StreamingQuery]) -> None:
     """Run a stream over recorded history: deliver each inbox's next load, let ``start`` drain it, and go on.
 

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.days import DayRange
 from tickertide.functions.clock import from_event_time
-from tickertide.operators import ranking
-from tickertide.operators.quotes import daily_names
-from tickertide.plans.ranking import quarantine_rankings
+from tickertide.plans.ranking import apply_poll_load
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import cached, session_setting, side_by_side
+from tickertide.session import session_setting
 from tickertide.sources.inputs import read_input, spread
-from tickertide.sources.tables import capture_days
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
+from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox, without_copies
 from tickertide.streaming.sinks import read_appended, start_appending, start_batches
 
 # Three missed polls end a stay on the ranking.
@@ -33,22 +29,13 @@ def start_rank_radar(
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        days = capture_days(batch)
-        quotes = read_input(warehouse.spark, input_dir, "quote_replies", DayRange(min(days), max(days)))
-        with cached(ranking.unpack_rank_polls(spread(batch))) as unpacked:
-            snapshots = ranking.rank_snapshots(ranking.rank_items_in(unpacked), daily_names(quotes))
-            side_by_side(
-                warehouse.spark,
-                lambda: warehouse["rank_snapshots"].insert_new(snapshots, ["poll_id", "pos"], days),
-                lambda: quarantine_rankings(warehouse, unpacked),
-            )
+        apply_poll_load(warehouse, spread(batch), read_input(warehouse.spark, input_dir, "quote_replies"))
 
     return start_batches(polls.stream(), warehouse, "rank_radar", every, store)
 
 
 def _distinct_rows(history: Inbox, lateness: timedelta) -> DataFrame:
-    rows = history.timed_stream(lateness).select("row_id", "event_time", "ingest_ts", "code", "rk")
-    return rows.dropDuplicates(["row_id", "event_time"])
+    return without_copies(history.timed_stream(lateness).select("row_id", "event_time", "ingest_ts", "code", "rk"))
 
 
 def start_attention_windows(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import scratch_folder
+from tickertide.session import materialized
 
 
 def _writer(stream: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None) -> DataStreamWriter:
@@ -43,16 +43,10 @@ def start_batches(
     The batch is written to the shared folder first. So its state is updated exactly once, whatever ``store``
     does with it, and ``store`` runs with the adaptive planning that stateful streams switch off.
     """
-    spark = warehouse.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scratch = scratch_folder(spark, "batch")
-        try:
-            batch.write.parquet(scratch.child("rows").path)
-            rows = spark.read.schema(batch.schema.toDDL()).parquet(scratch.child("rows").path)
+        with materialized(batch, warehouse.spark) as rows:
             if not rows.isEmpty():
                 store(rows, batch_id)
-        finally:
-            scratch.remove()
 
     return _writer(stream, warehouse, name, every).outputMode(mode).foreachBatch(handle).start()
