@@ -9,8 +9,9 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import at, chat_body, day, page_body, values, verdicts_body, write_inputs
+from tests.support import at, chat_body, day, page_body, quote_body, values, verdicts_body, write_inputs
 from tickertide.operators.forum import page_comments
+from tickertide.operators.quotes import daily_names
 from tickertide.plans import calls
 from tickertide.plans.analysis import analyse_whole_market
 from tickertide.queries import common
@@ -64,6 +65,12 @@ def test_failures_stay_in_their_row_and_only_they_are_tried_again(warehouse, fro
     assert values(page_comments(calls.as_forum_pages(fetched)), "day", "symbol", "title") == [(day(1), "good", "第一条")]
 
 
+def test_fetched_quotes_give_names(warehouse, frontier, tmp_path):
+    transport = scripted(tmp_path / "calls", {"sz1": (200, quote_body("甲银行").encode("gbk"))})
+    fetched = calls.fetch_pages(warehouse, frontier("sz1", "sz2"), transport, QUICK)
+    assert values(daily_names(calls.as_quote_replies(fetched)), "day", "symbol", "name") == [(day(1), "sz1", "甲银行")]
+
+
 def test_a_stop_keeps_the_waves_that_were_finished(warehouse, frontier, tmp_path, monkeypatch):
     urls = [f"page{number:02}" for number in range(12)]
     transport, policy = scripted(tmp_path / "calls", {"": (200, b"")}), CallPolicy(pause=0, wave_size=4)

@@ -57,6 +57,14 @@ def test_upsert_leaves_other_days_files_alone(table, frame):
     assert len(data_files(table)) == 2
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(table, frame):
+    for version in range(3):
+        table.append(frame(SCHEMA, (day(1), "001", version), (day(2), "001", version)))
+    before = stored(table)
+    table.compact(DayRange(last=day(1)))
+    assert stored(table) == before and len(data_files(table)) == 1 + 3
+
+
 def test_an_upsert_that_dies_while_swapping_a_day_loses_nothing(table, frame, monkeypatch):
     table.upsert(frame(SCHEMA, (day(1), "001", 1)), [day(1)], newest)
 

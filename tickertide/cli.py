@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from tickertide.days import DayRange
 from tickertide.models.titles import score_forum_moods
 from tickertide.operators.forum import comment_blocks
-from tickertide.operators.ranking import FORUM_URL, TARGETS_PER_DAY, build_fetch_requests, mining_targets
+from tickertide.operators.ranking import (
+    FORUM_URL,
+    QUOTE_URL,
+    TARGETS_PER_DAY,
+    build_fetch_requests,
+    clean_stock_codes,
+    mining_targets,
+    parse_rank_feed,
+)
 from tickertide.plans import backfill, calls, exchange, forum, landing, news, ranking, reports, research, sentiment
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
@@ -83,7 +91,14 @@ def _summary(run: _Run) -> None:
 
 def _radar(run: _Run) -> None:
     """Turn ranking polls and quotes into named snapshots."""
-    ranking.record_rankings(run.warehouse, run.captures("rank_polls"), run.captures("quote_replies"))
+    polls = run.captures("rank_polls")
+    if run.options.live:
+        requests = build_fetch_requests(clean_stock_codes(parse_rank_feed(polls)), quote_url=run.options.quote_url)
+        fetched = calls.fetch_pages(run.warehouse, requests.where(F.col("kind") == "quote"), policy=calls.QUOTE_POLICY)
+        quotes = calls.as_quote_replies(fetched)
+    else:
+        quotes = run.captures("quote_replies")
+    ranking.record_rankings(run.warehouse, polls, quotes)
 
 
 def _miner(run: _Run) -> None:
@@ -184,6 +199,11 @@ def _export(run: _Run) -> None:
     print(json.dumps(exchange.export_data_folder(run.warehouse, Folder(run.spark, run.options.files), run.days)))
 
 
+def _compact(run: _Run) -> None:
+    """Merge the many small files that a stream has left in a table. Stop the stream first."""
+    run.warehouse[run.options.stored].compact(run.days)
+
+
 def _query(run: _Run) -> None:
     """Run a ready-made query and write its result to a new Parquet folder."""
     all_queries()[run.options.query](run.spark, run.options.input).write.parquet(run.options.output)
@@ -217,6 +237,7 @@ def _seconds(text: str) -> timedelta:
 _OPTIONS = {
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": _STREAMS},
+    "stored": {"choices": ["news_hits", "rank_snapshots", "ranked_crawls", "quote_names"]},
     "table": {"choices": ["news_items", *_LOADERS]},
     "--rows": {"required": True, "help": "the load; a folder of news items is taken once and must not change"},
     "--input": {"required": True, "help": "the folder of input tables"},
@@ -228,6 +249,7 @@ _OPTIONS = {
     "--targets": {"type": int, "default": TARGETS_PER_DAY, "help": "stocks per day"},
     "--from-records": {"action": "store_true", "help": "read the input's stored records, not the warehouse's tables"},
     "--live": {"action": "store_true", "help": "call the remote service instead of reading captured responses"},
+    "--quote-url": {"default": QUOTE_URL, "help": "what precedes a stock's symbol in its quote's address"},
     "--forum-url": {"default": FORUM_URL, "help": "what precedes a stock's symbol in its forum's address"},
     "--every": {"type": _seconds, "help": "seconds between batches; default: take what has arrived, then stop"},
     "--lateness": {"type": _seconds, "default": DEFAULT_LATENESS, "help": "seconds to wait for late captures"},
@@ -238,7 +260,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
     "land": (_land, f"--input {_DAYS}"),
     "news": (_news, f"--input {_DAYS} --keywords"),
     "summary": (_summary, _DAYS),
-    "radar": (_radar, f"--input {_DAYS}"),
+    "radar": (_radar, f"--input {_DAYS} --live --quote-url"),
     "miner": (_miner, f"--input {_DAYS} --targets --from-records --live --forum-url"),
     "market-comments": (_market_comments, f"--input {_DAYS}"),
     "reports": (_reports, f"--input {_DAYS} --from-records --live"),
@@ -252,6 +274,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
     "import": (_import, "--files"),
     "merge-ranks": (_merge_ranks, f"--input --files {_DAYS}"),
     "export": (_export, f"--files {_DAYS}"),
+    "compact": (_compact, f"stored {_DAYS}"),
     "stream": (_stream, "stream --input --keywords --every --lateness"),
     "query": (_query, "query --input"),
 }

@@ -4,7 +4,7 @@ These need Python: Spark's ``decode`` refuses GBK and damaged bytes, and its ``x
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
@@ -28,12 +28,14 @@ class AnchorRule(NamedTuple):
 # Where the forum puts post titles: its list layout, then its older table layout.
 TITLE_RULES = (AnchorRule("A", "div", parent_class="tit_01"), AnchorRule("B", "td", href="tid"))
 
-# Every branch runs to the end of the page if it is never closed, so a broken page still takes linear time.
+# One piece of markup and the text after it. Every branch runs to the end of the page if it is never closed, so a
+# broken page still takes linear time.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
-           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
-           | [!?/][^>]*+>? )""",
+    r"""<(?: (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)(?P<whole>>?)
+           | !--.*?(?:-->|\Z)
+           | [!?/][^>]*+>? )
+        (?P<text>[^<]*+(?:<(?![a-z!?/])[^<]*+)*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
@@ -58,18 +60,14 @@ def _attribute(attributes: str, wanted: str) -> str:
 
 def _links(html: str) -> Iterator[tuple[str, str, str, str]]:
     """Each link as (parent's tag, parent's attributes, own attributes, text before its first child element)."""
-    stack, depth = [("", "")], Counter()
-    link, text, position = None, "", 0
-    for token in _MARKUP.finditer(html):
-        raw, is_end, tag, attributes = token.groups()
-        tag = tag.lower() if tag and token.end() > token.end("attributes") else None
-        if link:
-            text += unescape(html[position : token.start()])
-            if raw or (tag and (not is_end or depth[tag])):
-                yield (*link, text)
-                link = None
-        position = token.end()
-        if tag and is_end:
+    stack, depth = [("", "")], defaultdict(int)
+    link, text = None, ""
+    for raw, is_end, tag, attributes, is_whole, following in _MARKUP.findall(html):
+        tag = is_whole and tag.lower()
+        if link and (raw or (tag and (not is_end or depth[tag]))):
+            yield (*link, text)
+            link = None
+        if is_end:
             still_open = depth[tag] - 1
             while depth[tag] > still_open >= 0:
                 depth[stack.pop()[0]] -= 1
@@ -81,8 +79,10 @@ def _links(html: str) -> Iterator[tuple[str, str, str, str]]:
             if tag not in _VOID:
                 stack.append((tag, attributes))
                 depth[tag] += 1
+        if link:
+            text += unescape(following)
     if link:
-        yield (*link, text + unescape(html[position:]))
+        yield (*link, text)
 
 
 def select_anchors(html: str, rules: Sequence[AnchorRule] = TITLE_RULES) -> list[tuple[str, str | None]]:

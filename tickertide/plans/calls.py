@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.clock import from_event_time
+from tickertide.functions.pages import page_text
 from tickertide.functions.payloads import succeeded
 from tickertide.operators.ordering import last_rows
 from tickertide.operators.replies import reply_text
@@ -32,6 +33,9 @@ from tickertide.sources.tables import Table
 
 MARKET_TIME_ZONE = "Asia/Shanghai"
 
+# A quote is a single line from a service built for load, so it needs less patience and politeness than a page.
+QUOTE_POLICY = CallPolicy(timeout=3.0, pause=0.1, wave_size=500)
+
 CHAT_URL_SETTING = "spark.tickertide.chat.url"
 CHAT_MODEL_SETTING = "spark.tickertide.chat.model"
 CHAT_TOKEN_VARIABLE = "TICKERTIDE_CHAT_TOKEN"
@@ -106,6 +110,12 @@ def as_forum_pages(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> D
     return responses.select(page_id, ingest_ts, "symbol", "http_status", "body")
 
 
+def as_quote_replies(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
+    """Fetched quotes, which come in GBK like pages, in the shape of the input table ``quote_replies``."""
+    captures = as_forum_pages(responses, time_zone).withColumnRenamed("page_id", "quote_id")
+    return captures.withColumn("body", page_text("body"))
+
+
 def ask_model(warehouse: Warehouse, prompts: DataFrame, client: ChatClient) -> DataFrame:
     """Send each prompt as one unstreamed chat request and add the answer to its row.
 

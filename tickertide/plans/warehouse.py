@@ -51,7 +51,7 @@ LAYOUT = {
     "ranked_crawls": _table(
         "day date, code string, crawl_ts timestamp_ntz, title_count bigint, rank_ts timestamp_ntz, rank int", "day"
     ),
-    "carried_ranks": _table("code string, ingest_ts timestamp_ntz, rank int, batch_id bigint, slot int", "slot"),
+    "carried_ranks": _table("code string, rank_ts timestamp_ntz, rank int, batch_id bigint, slot int", "slot"),
     # Remote calls
     "page_calls": _table(f"day date, symbol string, url string, {RESPONSE_FIELDS}, outcome string", "outcome"),
     "model_calls": _table(f"report_day date, request_hash string, {RESPONSE_FIELDS}, outcome string", "outcome"),

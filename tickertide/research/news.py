@@ -33,7 +33,7 @@ def rank_reaction(
 ) -> DataFrame:
     """Per mention the stock's last rank before it and its first at least ``delay`` later, both within ``horizon``."""
     ranks = snapshots.where(F.col("rank").isNotNull()).groupBy("code", "ingest_ts")
-    edges = ranks.agg(F.max_by("rank", "row_id").alias("last"), F.min_by("rank", "row_id").alias("first"))
+    edges = materialize(ranks.agg(F.max_by("rank", "row_id").alias("last"), F.min_by("rank", "row_id").alias("first")))
     probes, moment = materialize(mentions.select("item_id", "code", "ingest_ts")), F.col("ingest_ts")
     before = asof_join(probes, edges, "code", moment, ["ingest_ts", "last"], horizon, "before")
     after = asof_join(

@@ -79,12 +79,10 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Their lineage stays, so lost blocks are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Compute rows once for several actions, which may run at the same time. Lost blocks are computed again."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

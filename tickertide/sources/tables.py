@@ -109,6 +109,11 @@ class Table:
         backup.write_note(_SPENT)
         backup.remove()
 
+    def compact(self, days: DayRange = ALL_DAYS) -> None:
+        """Merge the small files that many appends have left in some days."""
+        self.recover()
+        self.rewrite(partition_values(self.read(days), self.partition_by[-1]), lambda rows: rows)
+
     def recover(self) -> None:
         """Undo a rewrite that was stopped, so that it can be run again."""
         backups = self.folder.child(_BACKUPS)

@@ -14,7 +14,7 @@ from tickertide.plans.warehouse import Warehouse
 from tickertide.session import side_by_side
 from tickertide.sources.inputs import spread
 from tickertide.sources.tables import capture_days
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox, without_copies
+from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
 from tickertide.streaming.sinks import start_batches
 
 RANK_SHELF_LIFE = timedelta(hours=6)
@@ -30,16 +30,20 @@ def start_forum_comments(warehouse: Warehouse, pages: Inbox, every: timedelta |
 
 
 def _settled_moments(titles: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per crawl and one per ranked moment of a stock, released when both streams have passed its time."""
+    """A stock's crawls and ranked moments, each released when both streams have passed its time.
+
+    Both aggregates ignore copies, so single rows need no state. A crawl's titles are kept as bits, one per id and
+    64 to a row; a crawl may thus come as several rows, all in the same batch.
+    """
     shared = ["code", "event_time", "ingest_ts"]
-    titled = F.col("title").isNotNull().alias("titled")
-    crawled = titles.select(F.lit(True).alias("is_crawl"), F.col("title_id").alias("id"), *shared, titled)
-    ranked = history.select(F.lit(False).alias("is_crawl"), F.col("row_id").alias("id"), *shared, "rk")
-    last_rank = F.max_by("rk", F.when(F.col("rk").isNotNull(), F.col("id")))
+    title_bit = F.when(F.col("title").isNotNull(), F.expr("shiftleft(1L, int(title_id & 63))")).otherwise(0)
+    crawled = titles.select(*shared, F.shiftright("title_id", 6).alias("word"), title_bit.alias("title_bit"))
+    ranked = history.where(F.col("rk").isNotNull()).select(*shared, "row_id", "rk")
     return (
-        without_copies(crawled.unionByName(ranked, allowMissingColumns=True))
-        .groupBy("is_crawl", *shared)
-        .agg(F.count_if("titled").alias("title_count"), last_rank.alias("rank"))
+        crawled.unionByName(ranked, allowMissingColumns=True)
+        .groupBy(*shared, "word")
+        .agg(F.bit_count(F.bit_or("title_bit")).alias("titles"), F.max_by("rk", "row_id").alias("rank"))
+        .drop("event_time", "word")
     )
 
 
@@ -57,28 +61,29 @@ def start_ranked_crawls(
     both streams are released in time order and matched as of each crawl. Between batches only each stock's last
     rank is remembered, in ``carried_ranks``, and only while it can still match.
     """
-    carried = warehouse["carried_ranks"]
+    output, carried = warehouse["ranked_crawls"], warehouse["carried_ranks"]
 
     def store(moments: DataFrame, batch_id: int) -> None:
         # Two slots take turns, so a batch that is repeated still finds what its predecessor left.
         earlier = carried.read().where(F.col("batch_id") < batch_id)
         slot = earlier.agg(F.max_by("slot", "batch_id")).first()[0] or 0
-        reading = ["code", "ingest_ts", "rank"]
-        ranks = moments.where(F.col("rank").isNotNull()).select(reading)
-        ranks = ranks.union(earlier.where(F.col("slot") == slot).select(reading))
-
-        crawls = moments.where("is_crawl").select(
-            capture_day(), "code", F.col("ingest_ts").alias("crawl_ts"), "title_count"
+        reading = ["code", "rank_ts", "rank"]
+        fresh = moments.where(F.col("rank").isNotNull()).withColumnRenamed("ingest_ts", "rank_ts")
+        ranks = fresh.select(reading).union(earlier.where(F.col("slot") == slot).select(reading))
+
+        crawls = (
+            moments.where(F.col("titles").isNotNull())
+            .groupBy(capture_day(), "code", F.col("ingest_ts").alias("crawl_ts"))
+            .agg(F.sum("titles").alias("title_count"))
         )
-        matched = asof_join(crawls, ranks, "code", F.col("crawl_ts"), ["ingest_ts", "rank"], shelf_life, "known")
-        rows = matched.withColumns({"rank_ts": F.col("known.ingest_ts"), "rank": F.col("known.rank")})
+        matched = asof_join(crawls, ranks, "code", F.col("crawl_ts"), ["rank_ts", "rank"], shelf_life, "last")
 
-        in_reach = ranks.where(F.col("ingest_ts") + shelf_life >= moments.agg(F.max("ingest_ts")).scalar())
+        in_reach = ranks.where(F.col("rank_ts") + shelf_life >= moments.agg(F.max("ingest_ts")).scalar())
         label = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(1 - slot)}
         side_by_side(
             warehouse.spark,
-            lambda: warehouse["ranked_crawls"].insert_new(rows, ["code", "crawl_ts"], capture_days(moments)),
-            lambda: carried.replace(last_rows(in_reach, ["code"], ["ingest_ts"]).withColumns(label)),
+            lambda: output.insert_new(matched.select("*", "last.*"), ["code", "crawl_ts"], capture_days(moments)),
+            lambda: carried.replace(last_rows(in_reach, ["code"], ["rank_ts"]).withColumns(label)),
         )
 
     moments = _settled_moments(titles.timed_stream(lateness), history.timed_stream(lateness))
