@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, data_files, day, news_body, page_body, rank_body, values, verdicts_body, write_inputs
 from tickertide.sources.tables import Table
 from tickertide.streaming import forum, news, ranking, sentiment
-from tickertide.streaming.inbox import Inbox
+from tickertide.streaming.inbox import Inbox, replay
 
 ON_TIME = timedelta(0)
 
@@ -122,6 +122,13 @@ def test_windows_are_appended_when_they_close_and_leave_no_state(warehouse, inbo
     assert windows() == [(at(10, "01:30"), 1, 4.0), (at(10, "02:00"), 3, 2.5), (at(10, "02:30"), 2, 1.0)]
 
 
+def test_a_replay_refuses_to_lose_late_rows(warehouse, inbox, frame):
+    history = inbox("rank_history")
+    loads = [frame("rank_history", ranked(number, at(number), 1)) for number in (9, 1)]
+    with pytest.raises(RuntimeError, match="lost late rows"):
+        replay({history: loads}, lambda: ranking.start_attention_windows(warehouse, history))
+
+
 def test_a_stint_survives_restarts_and_a_late_row_can_join_two(warehouse, inbox, deliver):
     def run():
         return drain(ranking.start_rank_stints(warehouse, inbox("rank_history"), timedelta(hours=1)))

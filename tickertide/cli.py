@@ -32,7 +32,7 @@ from tickertide.sources import archive
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import INPUT_SCHEMAS, input_path, read_captures, read_input, read_keywords
 from tickertide.streaming.forum import start_forum_comments, start_ranked_crawls
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
+from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox, drain
 from tickertide.streaming.news import start_keyword_summary, start_news_monitor
 from tickertide.streaming.ranking import start_attention_windows, start_rank_radar, start_rank_stints
 from tickertide.streaming.sentiment import start_current_sentiment
@@ -227,7 +227,7 @@ _STREAMS = {
 def _stream(run: _Run) -> None:
     """Run a stream over input tables that are folders into which files keep arriving."""
     start, arguments = _STREAMS[run.options.stream]
-    start(run.warehouse, *arguments(run), every=run.options.every).awaitTermination()
+    drain(start(run.warehouse, *arguments(run), every=run.options.every))
 
 
 def _seconds(text: str) -> timedelta:

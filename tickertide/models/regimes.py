@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.research.attention import TOP_RANK
+from tickertide.research.attention import hot_days
 from tickertide.research.factors import sentiment_index
 from tickertide.session import materialize
 
@@ -30,9 +30,7 @@ def daily_signals(
     news = matched_stories.groupBy("day").agg(F.avg((F.size("matches") > 0).cast("double")).alias("watched_share"))
     hot_yesterday = F.lag("day").over(Window.partitionBy("code").orderBy("day")).eqNullSafe(F.date_sub("day", 1))
     attention = (
-        snapshots.where(F.col("rank") <= TOP_RANK)
-        .select("day", "code")
-        .distinct()
+        hot_days(snapshots)
         .withColumn("newcomer", (~hot_yesterday).cast("double"))
         .groupBy("day")
         .agg(F.avg("newcomer").alias("top_ten_churn"))

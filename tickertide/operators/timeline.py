@@ -48,10 +48,10 @@ def running_total(
     )
 
 
-def with_previous(events: DataFrame, moment: str, tiebreak: str) -> DataFrame:
+def with_previous(events: DataFrame, moment: str, tiebreak: str, width: timedelta = timedelta(hours=1)) -> DataFrame:
     """Put distinct events in one sequence and add ``previous``: the (moment, tiebreak) before, null for the first."""
     event = F.struct(moment, tiebreak)
-    sliced = events.withColumn("_slice", time_slice(moment))
+    sliced = events.withColumn("_slice", time_slice(moment, width))
     handovers = (
         sliced.groupBy("_slice")
         .agg(F.max(event).alias("_last"))

@@ -9,7 +9,7 @@ from tickertide.plans.research import write_factor_panel
 from tickertide.plans.sentiment import apply_reply_load
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.research import factors, quality
+from tickertide.research import attention, factors, quality
 from tickertide.session import materialize
 from tickertide.sources.inputs import read_captures, read_input
 
@@ -45,6 +45,18 @@ def reply_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.broken_reply_rules(replies.parse_analysis(read_captures(spark, data_dir, "model_replies")))
 
 
+def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day how well the model agrees with itself across reruns, which bounds how good its signal can be."""
+    analyses = replies.parse_analysis(read_captures(spark, data_dir, "model_replies"))
+    return quality.verdict_agreement(replies.verdicts_in(analyses))
+
+
+def hot_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day how many top-ten stocks got a crawl, titles and a verdict, to show where the monitor is blind."""
+    titles, sentiment = read_input(spark, data_dir, "forum_titles"), common.daily_sentiment(spark, data_dir)
+    return quality.hot_stock_coverage(common.snapshots(spark, data_dir), titles, sentiment)
+
+
 def upsert_stock_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the replies load by load to the daily sentiment table, where newer answers overwrite older ones."""
     warehouse = Warehouse.temporary(spark)
@@ -81,6 +93,17 @@ def returns_by_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.returns_by_market_state(common.daily_sentiment(spark, data_dir), returns)
 
 
+def factor_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The excess returns of five portfolios sorted each morning by the smoothed sentiment factor."""
+    return factors.portfolio_returns(decayed_sentiment_factor(spark, data_dir), common.daily_returns(spark, data_dir))
+
+
+def hot_entry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess returns in the week before and after a stock enters the top ten: does attention lead prices, or follow?"""
+    entries = attention.hot_streaks(common.snapshots(spark, data_dir)).select("code", F.col("first_day").alias("day"))
+    return factors.returns_around(entries, materialize(common.daily_returns(spark, data_dir)))
+
+
 def sentiment_factor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store news, ranking, forum and model signals as one stock-by-day table, with the return that followed."""
     warehouse = Warehouse.temporary(spark)

@@ -3,7 +3,7 @@
 from tickertide.queries.common_sql import SPACES
 from tickertide.queries.forum_sql import COMMENT_BLOCKS, FORUM_FRESH_TITLES
 from tickertide.queries.news_sql import NEWS_STOCK_MENTIONS
-from tickertide.queries.ranking_sql import DAILY_STOCK_RETURNS, STOCK_ATTENTION_DAILY
+from tickertide.queries.ranking_sql import DAILY_STOCK_RETURNS, HOT_LIST_STREAKS, STOCK_ATTENTION_DAILY
 
 REPLY_TEXTS = """
 SELECT reply_id, ingest_ts, report_day, CASE WHEN json_type(answer) = 'VARCHAR' THEN answer ->> '$' END AS content
@@ -90,6 +90,32 @@ FROM ({STOCK_VERDICTS}) WHERE regexp_full_match(code, '[0-9]{{6}}')
 QUALIFY row_number() OVER (PARTITION BY report_day, code ORDER BY ingest_ts DESC, reply_id DESC, pos) = 1
 """
 
+VERDICT_AGREEMENT = f"""
+WITH opinions AS (
+    SELECT report_day, code, reply_id, arg_min(sentiment, pos) AS sentiment
+    FROM ({STOCK_VERDICTS}) WHERE regexp_full_match(code, '[0-9]{{6}}') GROUP BY report_day, code, reply_id
+    QUALIFY count(*) OVER (PARTITION BY report_day, code) > 1
+), per_stock AS (
+    SELECT report_day, count(DISTINCT a.reply_id) AS votes, avg((a.sentiment = b.sentiment)::INT) AS alike
+    FROM opinions a JOIN opinions b USING (report_day, code) WHERE a.reply_id <> b.reply_id GROUP BY report_day, code
+), per_day AS (
+    SELECT report_day, avg((a.sentiment = b.sentiment)::INT) AS chance
+    FROM opinions a JOIN opinions b USING (report_day) GROUP BY report_day
+)
+SELECT report_day, count(*) AS stocks, sum(votes)::BIGINT AS verdicts, avg(alike) AS agreement,
+       (agreement - chance) / nullif(1 - chance, 0) AS kappa
+FROM per_stock JOIN per_day USING (report_day) GROUP BY report_day, chance
+"""
+
+HOT_STOCK_COVERAGE = f"""
+SELECT day, count(DISTINCT h.code) AS hot_stocks, count(DISTINCT t.code) AS crawled,
+       count(DISTINCT t.code) FILTER (title IS NOT NULL) AS titled, count(DISTINCT s.code) AS judged
+FROM (SELECT DISTINCT ingest_ts::DATE AS day, code FROM rank_history WHERE rk <= 10) h
+LEFT JOIN forum_titles t ON t.code = h.code AND t.ingest_ts::DATE = day
+LEFT JOIN ({UPSERT_STOCK_SENTIMENT}) s ON s.code = h.code AND s.report_day = day + 1
+GROUP BY day
+"""
+
 MARKET_SENTIMENT_INDEX = f"""
 SELECT report_day, count(*) FILTER (score = 1) AS bullish, count(*) FILTER (score = -1) AS bearish,
        count(*) FILTER (score = 0) AS neutral, avg(score) AS net_sentiment,
@@ -149,6 +175,34 @@ JOIN ({UPSERT_STOCK_SENTIMENT}) s ON s.code = r.code AND s.report_day = r.trade_
 GROUP BY state, sentiment
 """
 
+_EXCESS_RETURNS = f"""
+SELECT code, trade_day, dense_rank() OVER (ORDER BY trade_day) AS number,
+       day_return - avg(day_return) OVER (PARTITION BY trade_day) AS excess
+FROM ({DAILY_STOCK_RETURNS})
+"""
+
+_EXCESS_FIGURES = "count(*) AS observations, avg(excess) AS mean_excess, stddev_samp(excess) AS sd_excess"
+
+FACTOR_PORTFOLIO_RETURNS = f"""
+WITH held AS (
+    SELECT trade_day, r.code, round(factor, 9) AS factor, excess
+    FROM ({DECAYED_SENTIMENT_FACTOR}) f JOIN ({_EXCESS_RETURNS}) r ON r.code = f.code AND trade_day = report_day
+), placed AS (
+    SELECT a.excess, sum(sign(a.factor - b.factor) + 1) * 5 // (2 * count(*)) + 1 AS portfolio
+    FROM held a JOIN held b USING (trade_day) GROUP BY trade_day, a.code, a.excess
+)
+SELECT portfolio::INT AS portfolio, {_EXCESS_FIGURES} FROM placed GROUP BY ALL
+"""
+
+HOT_ENTRY_RETURNS = f"""
+WITH outcomes AS ({_EXCESS_RETURNS}), calendar AS (SELECT DISTINCT trade_day, number FROM outcomes), entries AS (
+    SELECT code, min(number) AS number FROM ({HOT_LIST_STREAKS}) s JOIN calendar ON trade_day >= first_day
+    WHERE first_day >= (SELECT min(trade_day) FROM calendar) GROUP BY code, first_day
+)
+SELECT (r.number - e.number)::INT AS lag, {_EXCESS_FIGURES}
+FROM entries e JOIN outcomes r ON r.code = e.code AND abs(r.number - e.number) <= 5 GROUP BY ALL
+"""
+
 SENTIMENT_FACTOR_PANEL = f"""
 SELECT report_day, code, coalesce(snapshots, 0) AS snapshots, best_rank, coalesce(titles, 0) AS titles,
        coalesce(fresh_titles, 0) AS fresh_titles, coalesce(mentions, 0) AS mentions, score, day_return

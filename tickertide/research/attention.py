@@ -54,17 +54,18 @@ def rank_moves(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def hot_days(snapshots: DataFrame, top_rank: int = TOP_RANK) -> DataFrame:
+    """Each day on which a stock stood near the top, with its ``best_rank``."""
+    return snapshots.where(F.col("rank") <= top_rank).groupBy("day", "code").agg(F.min("rank").alias("best_rank"))
+
+
 def hot_streaks(snapshots: DataFrame, top_rank: int = TOP_RANK) -> DataFrame:
     """Each stock's runs of consecutive ranking days near the top. A date without any ranking breaks no run."""
-    hot_days = (
-        snapshots.where(F.col("rank") <= top_rank)
-        .groupBy("day", "code")
-        .agg(F.min("rank").alias("best_rank"))
-        .join(number_days(snapshots), "day")
-    )
     days_missed = F.col("day_number") - F.row_number().over(Window.partitionBy("code").orderBy("day"))
     return (
-        hot_days.withColumn("streak", days_missed)
+        hot_days(snapshots, top_rank)
+        .join(number_days(snapshots), "day")
+        .withColumn("streak", days_missed)
         .groupBy("code", "streak")
         .agg(
             F.min("day").alias("first_day"),

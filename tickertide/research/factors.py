@@ -14,6 +14,8 @@ TREND_DAYS = 7
 HALF_LIFE_DAYS = 3.0
 HORIZONS = (0, 1, 5)
 STATE_DAYS = 5
+PORTFOLIOS = 5
+EVENT_WINDOW_DAYS = 5
 
 _HALF_LIVES_PER_ERA = 256
 
@@ -135,6 +137,52 @@ def information_coefficients(sentiment: DataFrame, returns: DataFrame, horizons:
     )
 
 
+def _excess_returns(returns: DataFrame) -> DataFrame:
+    market_return = F.avg("day_return").over(Window.partitionBy("trade_day"))
+    return returns.select("trade_day", "code", (F.col("day_return") - market_return).alias("excess"))
+
+
+def _excess_figures() -> list[Column]:
+    return [
+        F.count("*").alias("observations"),
+        F.avg("excess").alias("mean_excess"),
+        F.stddev_samp("excess").alias("sd_excess"),
+    ]
+
+
+def portfolio_returns(factors: DataFrame, returns: DataFrame, portfolios: int = PORTFOLIOS) -> DataFrame:
+    """Sort each morning's traded stocks into portfolios by ``factor``, 1 the lowest, and measure that day's excess.
+
+    Stocks with equal factors share the portfolio in which the middle of their run lies.
+    """
+    held = factors.withColumnRenamed("report_day", "trade_day").join(_excess_returns(returns), ["trade_day", "code"])
+    market = Window.partitionBy("trade_day")
+    by_factor = market.orderBy(F.round("factor", 9))
+    twice_the_middle = F.rank().over(by_factor) - 1 + F.count("*").over(by_factor)
+    portfolio = F.floor(twice_the_middle * portfolios / (2 * F.count("*").over(market))) + 1
+    return held.withColumn("portfolio", portfolio.cast("int")).groupBy("portfolio").agg(*_excess_figures())
+
+
+def returns_around(events: DataFrame, returns: DataFrame, window_days: int = EVENT_WINDOW_DAYS) -> DataFrame:
+    """An event study: the excess return at each ``lag``, in trading days, around events given by ``code`` and ``day``.
+
+    An event between two trading days belongs to the later one; an event outside all of them is left out.
+    """
+    calendar = number_days(returns, "trade_day").select("trade_day", "day_number")
+    since = F.coalesce(F.date_add(F.lag("trade_day").over(Window.orderBy("trade_day")), 1), "trade_day")
+    dates = calendar.withColumn("since", since).select(
+        F.explode(F.sequence("since", "trade_day")).alias("day"), "day_number"
+    )
+    return (
+        events.join(dates, "day")
+        .withColumn("lag", F.explode(F.lit(list(range(-window_days, window_days + 1)))))
+        .withColumn("day_number", F.col("day_number") + F.col("lag"))
+        .join(_excess_returns(returns).join(calendar, "trade_day"), ["code", "day_number"])
+        .groupBy("lag")
+        .agg(*_excess_figures())
+    )
+
+
 def returns_by_market_state(sentiment: DataFrame, returns: DataFrame, state_days: int = STATE_DAYS) -> DataFrame:
     """Returns in excess of the market per verdict class, after the market's last ``state_days`` rose or did not."""
     before = Window.orderBy("trade_day").rowsBetween(-state_days, -1)
@@ -145,15 +193,11 @@ def returns_by_market_state(sentiment: DataFrame, returns: DataFrame, state_days
         .withColumn("state", F.when(F.count("*").over(before) == state_days, direction))
         .where(F.col("state").isNotNull())
     )
-    excess = F.col("day_return") - F.col("market_return")
     return (
         sentiment.select(F.col("report_day").alias("trade_day"), "code", "sentiment")
         .join(returns, ["trade_day", "code"])
         .join(market, "trade_day")
+        .withColumn("excess", F.col("day_return") - F.col("market_return"))
         .groupBy("state", "sentiment")
-        .agg(
-            F.count("*").alias("observations"),
-            F.avg(excess).alias("mean_excess"),
-            F.stddev_samp(excess).alias("sd_excess"),
-        )
+        .agg(*_excess_figures())
     )

@@ -10,7 +10,7 @@ from tickertide.functions.arrays import or_empty
 from tickertide.functions.clock import capture_day, parse_moment, seconds_between, time_slice, to_second
 from tickertide.functions.pages import page_anchors
 from tickertide.functions.payloads import succeeded
-from tickertide.functions.stocks import UNKNOWN_NAME
+from tickertide.functions.stocks import UNKNOWN_NAME, is_code
 from tickertide.functions.text import compose
 from tickertide.operators import prompts
 from tickertide.operators.briefing import for_next_morning
@@ -19,7 +19,8 @@ from tickertide.operators.ordering import first_rows
 from tickertide.operators.quotes import quoted_name
 from tickertide.operators.ranking import unpack_rank_polls
 from tickertide.operators.replies import SENTIMENTS, TAGS
-from tickertide.operators.timeline import running_total
+from tickertide.operators.timeline import running_total, with_previous
+from tickertide.research.attention import hot_days
 from tickertide.session import materialize
 
 # The pause between two polls of each collector.
@@ -70,8 +71,9 @@ def outages(polls: DataFrame, longer_than: timedelta) -> DataFrame:
         .groupBy(time_slice("ingest_ts", longer_than).alias("slice"))
         .agg(F.min("ingest_ts").alias("gap_end"), F.max("ingest_ts").alias("last"))
     )
-    gaps = (
-        slices.select(F.lag("last").over(Window.orderBy("slice")).alias("gap_start"), "gap_end")
+    gaps = materialize(
+        with_previous(slices, "gap_end", "last", timedelta(days=1))
+        .select(F.col("previous.last").alias("gap_start"), "gap_end")
         .where(F.col("gap_end") - F.col("gap_start") > longer_than)
         .withColumn("gap_day", F.explode(F.sequence(F.col("gap_start").cast("date"), F.col("gap_end").cast("date"))))
     )
@@ -177,6 +179,51 @@ def broken_reply_rules(analyses: DataFrame) -> DataFrame:
     return per_reply.distinct().groupBy("report_day").agg(*(F.sum(name).alias(name) for name in counts))
 
 
+def verdict_agreement(verdicts: DataFrame) -> DataFrame:
+    """Per report day how well different replies agree on the stocks that more than one of them judged.
+
+    ``agreement`` is the chance that two verdicts on such a stock are equal, and ``kappa`` (Fleiss, 1971) the part
+    of it beyond what the day's mix of classes explains. Both follow from counts per class; no pair is formed.
+    """
+    coded = verdicts.where(is_code(F.col("code")))
+    opinions = coded.groupBy("report_day", "code", "reply_id").agg(F.min_by("sentiment", "pos").alias("sentiment"))
+    votes = opinions.groupBy("report_day", "code").agg(
+        F.count("*").alias("votes"), *(F.count_if(F.col("sentiment") == name).alias(name) for name in SENTIMENTS)
+    )
+    total = F.col("votes")
+    observed = F.avg(sum(F.col(name) / total * (F.col(name) - 1) / (total - 1) for name in SENTIMENTS))
+    by_chance = sum((F.sum(name) / F.sum(total)) ** 2 for name in SENTIMENTS)
+    return (
+        votes.where(total > 1)
+        .groupBy("report_day")
+        .agg(
+            F.count("*").alias("stocks"),
+            F.sum(total).alias("verdicts"),
+            observed.alias("agreement"),
+            F.try_divide(observed - by_chance, 1 - by_chance).alias("kappa"),
+        )
+    )
+
+
+def hot_stock_coverage(snapshots: DataFrame, forum_titles: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per ranking day how many top-ten stocks were crawled, gave titles, and had a verdict the next morning."""
+    key = ["day", "code"]
+    crawls = forum_titles.groupBy(capture_day(), "code").agg(F.max(F.col("title").isNotNull()).alias("has_titles"))
+    verdicts = sentiment.select(F.date_sub("report_day", 1).alias("day"), "code", "score")
+    return (
+        hot_days(snapshots)
+        .join(crawls, key, "left")
+        .join(verdicts, key, "left")
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("hot_stocks"),
+            F.count("has_titles").alias("crawled"),
+            F.count_if("has_titles").alias("titled"),
+            F.count("score").alias("judged"),
+        )
+    )
+
+
 def check_verdict_codes(verdicts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Compare each verdict with the stocks discussed the day before, adding ``outcome`` and ``checked_code``.
 

@@ -4,6 +4,7 @@ Time in a stream moves only with its data. A collector with nothing to deliver t
 row that has ``ingest_ts`` and no id, so that days and windows close on time. Closing an inbox is a last heartbeat.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -20,6 +21,9 @@ from tickertide.sources.inputs import INPUT_SCHEMAS, no_rows
 DEFAULT_LATENESS = timedelta(days=3, hours=1)
 
 _END_OF_INPUT = datetime(9999, 12, 31)
+_PROGRESS_CHECK_SECONDS = 60
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,21 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).count().drop("count")
 
 
+def drain(stream: StreamingQuery) -> int:
+    """Wait for a stream to stop, warning of rows that came too late to count; return how many there were."""
+    dropped, last_batch, stopped = 0, -1, False
+    while not stopped:
+        stopped = stream.awaitTermination(_PROGRESS_CHECK_SECONDS)
+        for progress in stream.recentProgress:
+            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if late and progress.batchId > last_batch:
+                logger.warning("Batch %d left out %d rows whose window had closed.", progress.batchId, late)
+                dropped, last_batch = dropped + late, progress.batchId
+    return dropped
+
+
 def replay(loads: Mapping[Inbox, Sequence[DataFrame]], start: Callable[[], StreamingQuery]) -> None:
-    """Run a stream over recorded history: deliver each inbox's next load, let ``start`` drain it, and go on.
+    """Run a stream over recorded history: deliver each inbox's next load, let ``start`` work through it, and go on.
 
     The stream resumes from its checkpoint for every load, and the inboxes are closed with the last one.
     """
@@ -80,4 +97,5 @@ def replay(loads: Mapping[Inbox, Sequence[DataFrame]], start: Callable[[], Strea
                 inbox.deliver(frames[step])
             if step == steps - 1:
                 inbox.close()
-        start().awaitTermination()
+        if drain(start()):
+            raise RuntimeError("The replay lost late rows; deliver the loads in capture order, or allow more lateness.")
