@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import at, day, records, run_sql, values
-from tickertide.models import forecast, regimes, titles, topics
+from tickertide.models import forecast, regimes, suggestions, titles, topics
 from tickertide.models.phrases import discover_phrases
 from tickertide.models.store import load_model
 from tickertide.operators.forum import crawled_comments
@@ -199,6 +199,14 @@ def test_a_flare_up_leads_its_day(frame):
     assert any(word in leader["digest"] for word in ("大豆", "玉米", "小麦"))
 
 
+def test_suggestions_come_from_the_keywords_own_theme(frame):
+    lists = frame("keyword_files", (1, at(1), "芯片"), (2, at(2), " 黄金\n\n大豆\n从未出现"))
+    suggested = values(suggestions.suggest_keywords(themed_stories(frame), lists, clusters=6), "keyword", "suggestion")
+    themes = {words[0]: words + clauses for words, clauses in THEMES.items()}
+    assert {keyword for keyword, _ in suggested} == {"黄金", "大豆"}
+    assert all(suggestion in themes[keyword] for keyword, suggestion in suggested)
+
+
 def test_planted_regimes_are_recovered(frame):
     draw = random.Random(3)
     levels = [-1] * 6 + [1] * 5 + [0] * 7 + [-1] * 4

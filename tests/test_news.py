@@ -108,6 +108,13 @@ def test_a_rerun_for_one_day_clears_what_no_longer_matches(warehouse, frame, wat
     assert summary(warehouse) == [(day(1), "黄金", 1)]
 
 
+def test_summaries_of_days_whose_hits_are_not_kept_stay(warehouse, frame, items, watching):
+    jobs.store_summary(warehouse, news.news_hits(items((1, at(1), "n", "黄金")), watching("黄金")))
+    jobs.monitor_news(warehouse, frame("news_polls", (1, at(2), 200, news_body(("n", "黄金")))), watching("黄金"))
+    jobs.summarise_keywords(warehouse)
+    assert summary(warehouse) == [(day(1), "黄金", 1), (day(2), "黄金", 1)]
+
+
 def test_late_items_add_change_and_remove_hits_on_their_days_only(warehouse, items, watching):
     lists = watching("黄金", "白银")
     on_time = items((1, at(1), "n", "黄金"), (2, at(2), "n", "黄金"), (3, at(3), "n", "铜"), (4, at(4), "n", "黄金"))

@@ -85,6 +85,16 @@ def test_chunks_hold_every_stock_once(result, datasets, query, dataset):
     assert_same_rows(without_prompt, run_sql(datasets[dataset], statement))
 
 
+@DATASETS
+@pytest.mark.parametrize("query", ["live_model_analysis"])
+def test_without_a_model_every_discussed_stock_is_listed_as_skipped(result, datasets, query, dataset):
+    statement = f"""
+        SELECT report_day, code, name, if(code IS NULL, NULL, 'skipped') AS status, NULL AS sentiment, NULL AS tag,
+               NULL AS reason, 'skipped' AS overview_status, [] AS news_summary, '暂无' AS market_summary
+        FROM ({reports_sql.REPORT_INPUTS}) i LEFT JOIN ({forum_sql.COMMENT_BLOCKS}) b ON day + 1 = report_day"""
+    assert_same_rows(result, run_sql(datasets[dataset], statement))
+
+
 @DATASETS
 @pytest.mark.parametrize("query", ["morning_report_job"])
 def test_morning_reports_show_everything_in_order_and_escaped(result, datasets, query, dataset):

@@ -235,7 +235,7 @@ def _seconds(text: str) -> timedelta:
 
 
 _OPTIONS = {
-    "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of those below"},
     "stream": {"choices": _STREAMS},
     "stored": {"choices": ["news_hits", "rank_snapshots", "ranked_crawls", "quote_names"]},
     "table": {"choices": ["news_items", *_LOADERS]},
@@ -280,11 +280,21 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
 }
 
 
+def _describe_queries() -> str:
+    return "\n".join(f"{name:28}{query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickertide", description="Market news and sentiment jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, option_names) in _COMMANDS.items():
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_describe_queries() if command is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in [*option_names.split(), "--output"]:
             subparser.add_argument(option, **_OPTIONS[option])

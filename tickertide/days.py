@@ -21,8 +21,13 @@ class DayRange:
     def __str__(self) -> str:
         return f"{self.first or 'start'}_to_{self.last or 'end'}"
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or date.min) <= day <= (self.last or date.max)
+
     def dates(self) -> list[date]:
-        """Every day of a range that has both ends."""
+        """Every day of the range; none if an end is open."""
+        if not (self.first and self.last):
+            return []
         return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
 
     def with_day_before(self) -> "DayRange":

@@ -1,4 +1,4 @@
-"""Topics in the whole news feed: each day's focus events, and terms that the watch list may be missing."""
+"""Topics in the whole news feed, and each day's focus events among them."""
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from tickertide.functions.arrays import collect_in_order, or_empty
 from tickertide.functions.text import HAN, han_terms
 from tickertide.models.phrases import discover_phrases
-from tickertide.operators.keywords import newest_for_all_time, watch_lists
 from tickertide.operators.matching import find_terms
-from tickertide.operators.ordering import last_rows
-from tickertide.session import materialize
+from tickertide.operators.ordering import best_rows, last_rows
+from tickertide.session import materialize, side_by_side
+from tickertide.sources.inputs import no_rows
 
 CLUSTERS = 40
 FOCUS_EVENTS_PER_DAY = 5
 PHRASES_PER_TOPIC = 5
-SUGGESTIONS_PER_KEYWORD = 5
 
 _FEATURE_SLOTS = 1 << 13
 _FEWEST_TOPICS = 8
@@ -71,7 +70,7 @@ def assign_topics(
     hashing = HashingTF(inputCol="terms", outputCol="presence", numFeatures=_FEATURE_SLOTS, binary=True)
     hashed = materialize(hashing.transform(texts.withColumn("terms", terms)).drop("terms"))
     if hashed.isEmpty():
-        return hashed.select("digest").withColumns({"cluster": F.lit(0), "closeness": F.lit(0.0), "topic": F.lit(0)})
+        return no_rows(stories.sparkSession, "digest string, cluster int, closeness double, topic int")
 
     counted = IDF(inputCol="presence", outputCol="weighted").fit(hashed)
     share = np.exp(-counted.idf.toArray())
@@ -92,18 +91,22 @@ def assign_topics(
     return clustered.drop("presence").withColumn("topic", topic)
 
 
-def _spread_over(assigned: DataFrame, phrases: DataFrame, *groups: str) -> DataFrame:
+def topics_and_phrases(stories: DataFrame, clusters: int = CLUSTERS) -> list[DataFrame]:
+    """Learn both the topics of the stories' distinct texts and the phrases that they are written in."""
+    return side_by_side(
+        stories.sparkSession,
+        lambda: assign_topics(stories, clusters),
+        lambda: materialize(discover_phrases(stories.select("digest").distinct())),
+    )
+
+
+def spread_over(assigned: DataFrame, phrases: DataFrame, *groups: str) -> DataFrame:
     """Per phrase and group of news the ``texts`` containing it, and their ``share`` of the phrase's ``total``."""
     counts = find_terms(assigned, "digest", phrases).groupBy("phrase", *groups).agg(F.count("*").alias("texts"))
     totalled = counts.withColumn("total", F.sum("texts").over(Window.partitionBy("phrase")))
     return totalled.withColumn("share", F.col("texts") / F.col("total"))
 
 
-def _leading(rows: DataFrame, key: str, order: list[Column | str], n: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
-
-
 def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, clusters: int = CLUSTERS) -> DataFrame:
     """Each day's ``n`` topics that stand out most, each with its typical phrases and its most typical story that day.
 
@@ -111,9 +114,9 @@ def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, clusters: in
     day, so that a topic which is always large does not lead every day.
     """
     stories = materialize(stories.select("day", "item_id", "digest"))
-    assigned = assign_topics(stories, clusters)
-    spread = _spread_over(assigned, materialize(discover_phrases(assigned.select("digest"))), "topic")
-    typical = _leading(spread, "topic", [F.desc(F.col("texts") * F.col("share")), "phrase"], PHRASES_PER_TOPIC)
+    assigned, phrases = topics_and_phrases(stories, clusters)
+    most_typical = [F.desc(F.col("texts") * F.col("share")), "phrase"]
+    typical = best_rows(spread_over(assigned, phrases, "topic"), ["topic"], most_typical, PHRASES_PER_TOPIC)
     labels = typical.groupBy("topic").agg(collect_in_order(F.col("phrase"), ["place"]).alias("phrases"))
 
     located = stories.join(assigned, "digest")
@@ -125,65 +128,8 @@ def focus_events(stories: DataFrame, n: int = FOCUS_EVENTS_PER_DAY, clusters: in
     expected = total("day") / total() * total("topic")
     scored = events.withColumn("surprise", (F.col("stories") - expected) / F.sqrt(expected))
     return (
-        _leading(scored, "day", [F.desc("surprise"), "topic"], n)
+        best_rows(scored, ["day"], [F.desc("surprise"), "topic"], n)
         .join(labels, "topic", "left")
-        .select(
-            "day", "place", "topic", or_empty("phrases").alias("phrases"), "stories", "surprise", "item_id", "digest"
-        )
-    )
-
-
-def _phrase_profiles(assigned: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Per phrase its ``spread`` over clusters, its main ``topic`` and, as ``blandness``, its likeness to the feed."""
-    feed = assigned.groupBy("cluster").agg((F.count("*") / assigned.count()).alias("feed_share"))
-    return (
-        _spread_over(assigned, phrases, "topic", "cluster")
-        .withColumn("in_topic", F.sum("texts").over(Window.partitionBy("phrase", "topic")))
-        .join(feed, "cluster")
-        .groupBy("phrase", "total")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", "share"))).alias("spread"),
-            F.max(F.struct("in_topic", "topic"))["topic"].alias("topic"),
-            F.sum(F.sqrt(F.col("share") * F.col("feed_share"))).alias("blandness"),
-        )
-    )
-
-
-def suggest_keywords(
-    stories: DataFrame, keyword_files: DataFrame, n: int = SUGGESTIONS_PER_KEYWORD, clusters: int = CLUSTERS
-) -> DataFrame:
-    """For each keyword of the newest list that is in the news, the ``n`` unwatched phrases closest to it in meaning.
-
-    Phrases of the keyword's own topic are close if they spread alike over the clusters of news; ``similarity`` is
-    the overlap of the two spreads (the Bhattacharyya coefficient). It must exceed the phrase's overlap with the
-    whole feed by more than chance. A phrase that contains a watched keyword, or a shorter suggestion, would add no
-    hit and is left out.
-    """
-    watched = materialize(
-        watch_lists(newest_for_all_time(keyword_files)).select(F.explode("keywords").alias("keyword"))
-    )
-    assigned = assign_topics(stories, clusters)
-    phrases = materialize(discover_phrases(assigned.select("digest")))
-    novel = phrases.join(find_terms(phrases, "phrase", watched), "phrase", "left_anti")
-    profiles = materialize(_phrase_profiles(assigned, novel.union(watched)))
-
-    is_watched = F.col("phrase") == F.col("keyword")
-    keywords = profiles.join(watched, is_watched).select("keyword", "topic", F.col("spread").alias("keyword_spread"))
-    overlaps = F.map_zip_with(
-        "spread", "keyword_spread", lambda _, own, other: F.coalesce(F.sqrt(own * other), F.lit(0.0))
-    )
-    similarity = F.round(F.aggregate(F.map_values(overlaps), F.lit(0.0), lambda total, part: total + part), 9)
-    similar = materialize(
-        profiles.join(watched, is_watched, "left_anti")
-        .join(keywords, "topic")
-        .withColumn("similarity", similarity)
-        .where(F.col("similarity") - F.col("blandness") > 1 / F.sqrt("total"))
-        .select("keyword", F.col("phrase").alias("suggestion"), "similarity", "total")
-    )
-    parts = find_terms(phrases.toDF("longer"), "longer", phrases.toDF("suggestion"))
-    covered = similar.join(parts.where(F.col("longer") != F.col("suggestion")), "suggestion")
-    shortest = similar.join(
-        covered.select("keyword", F.col("longer").alias("suggestion")), ["keyword", "suggestion"], "left_anti"
+        .withColumn("phrases", or_empty("phrases"))
+        .select("day", "place", "topic", "phrases", "stories", "surprise", "item_id", "digest")
     )
-    best = _leading(shortest, "keyword", [F.desc("similarity"), F.desc("total"), "suggestion"], n)
-    return best.select("keyword", "place", "suggestion", "similarity", F.col("total").alias("texts"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickertide.functions.arrays import collect_in_order, or_empty
 from tickertide.functions.clock import earlier_in_day
 from tickertide.operators.forum import concat_comment_blocks
-from tickertide.operators.ordering import arrival_order, top_rows
+from tickertide.operators.ordering import arrival_order, best_rows
 from tickertide.operators.ranking import leading_stocks
 
 REPORT_TIME = time(6, 0)
@@ -30,7 +30,7 @@ def known_by_report_day(rows: DataFrame, as_of: time = REPORT_TIME) -> DataFrame
 
 def recent_news(hits: DataFrame, n: int = NEWS_PER_REPORT, as_of: time = REPORT_TIME) -> DataFrame:
     """Each report day's last ``n`` hits by arrival, numbered as ``place`` from the oldest."""
-    newest = top_rows(known_by_report_day(hits, as_of), ["report_day"], [*map(F.desc, arrival_order(hits))], n)
+    newest = best_rows(known_by_report_day(hits, as_of), ["report_day"], [*map(F.desc, arrival_order(hits))], n)
     return newest.withColumn("place", F.row_number().over(Window.partitionBy("report_day").orderBy(F.desc("place"))))
 
 

@@ -33,8 +33,14 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return _one_row_per_key(rows, keys, F.max_by, order, extras)
 
 
+def best_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """Per key the first ``n`` of distinct rows in ``order``, numbered from 1 as ``place``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """Per key the first ``n`` rows in ``order``, numbered from 1 as ``place``. Rows that tie are copies: one stays.
+    """Like :func:`best_rows`, for rows that may be repeated. Rows that tie in ``order`` are copies: one stays.
 
     Every input partition first finds its own ``n`` distinct rows, so the final step sees at most ``n`` rows per
     partition for a key, however busy the key is and however often one row is repeated.

@@ -33,7 +33,8 @@ def backfill(spark: SparkSession, input_dir: str, output_dir: str, days: DayRang
     """Run all stages for some days and return the rows that each stage's table holds for them.
 
     Each stage reads what the earlier ones stored. The day before the range is processed too, because the first
-    report draws on it. Stages that the ledger lists as finished for this range are not run again.
+    report draws on it. Stages that the ledger lists as finished for this range are not run again; to redo one
+    on new captures, call its job.
     """
     warehouse = Warehouse.at(spark, output_dir)
     source_days = days.with_day_before()

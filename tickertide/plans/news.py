@@ -32,7 +32,8 @@ def store_summary(warehouse: Warehouse, hits: DataFrame, covering: DataFrame | C
 
 def summarise_keywords(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
     """Bring the summary of some days in line with the stored ``news_hits``."""
-    store_summary(warehouse, warehouse["news_hits"].read(days), covering=warehouse["keyword_summary"].read(days))
+    hits = warehouse["news_hits"]
+    store_summary(warehouse, hits.read(days), covering=hits.written_days(days))
 
 
 def store_story_hits(warehouse: Warehouse, stories: DataFrame, keyword_files: DataFrame, days: Collection = ()) -> None:

@@ -39,9 +39,9 @@ def write_morning_reports(warehouse: Warehouse, inputs: DataFrame, answers: Answ
     briefings, rendered = warehouse["briefings"], warehouse["reports"]
     prompts = build_prompts(days.select(inputs, "report_day")).withColumn("news_count", F.size("news"))
     asked = answers(prompts.select("report_day", "news_count", "hot", "system_prompt", "user_prompt"))
-    briefings.replace(asked, covering=briefings.read(days))
+    briefings.replace(asked, covering=days.dates())
     analyses = reports.analyse_answers(briefings.read(days))
-    rendered.replace(reports.render_sentiment_reports(analyses), covering=rendered.read(days))
+    rendered.replace(reports.render_sentiment_reports(analyses), covering=briefings.written_days(days))
 
 
 def write_digests(warehouse: Warehouse, briefings: DataFrame, summary: DataFrame, blocks: DataFrame) -> None:
@@ -54,7 +54,8 @@ def queue_reports(warehouse: Warehouse, routes: DataFrame, days: DayRange = ALL_
 
     Delivery is left to a mail relay that reads the table. Unusable subscriptions go to ``rejected_routes``.
     """
-    outbox = warehouse["outbox"]
-    outbox.replace(reports.address_reports(warehouse["reports"].read(days), routes), covering=outbox.read(days))
+    rendered = warehouse["reports"]
+    messages = reports.address_reports(rendered.read(days), routes)
+    warehouse["outbox"].replace(messages, covering=rendered.written_days(days))
     unusable = reports.check_routes(routes).where(F.col("reason").isNotNull())
     warehouse["rejected_routes"].insert_new(unusable, ["route_id", "reason"])

@@ -23,5 +23,4 @@ def write_factor_panel(warehouse: Warehouse, input_dir: str, days: DayRange = AL
         mentions=stock_mentions(stories, snapshots),
         returns=quotes.daily_returns(read_captures(spark, input_dir, "quote_replies")),
     )
-    table = warehouse["factor_panel"]
-    table.replace(days.select(panel, "report_day"), covering=table.read(days))
+    warehouse["factor_panel"].replace(days.select(panel, "report_day"), covering=days.dates())

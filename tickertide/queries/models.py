@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.models import forecast, regimes, titles, topics
+from tickertide.models import forecast, regimes, suggestions, titles, topics
 from tickertide.operators.keywords import match_keywords
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
@@ -44,7 +44,7 @@ def news_focus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwatched terms that are close in meaning to each watched keyword."""
-    return topics.suggest_keywords(common.stories(spark, data_dir), common.keyword_files(spark, data_dir))
+    return suggestions.suggest_keywords(common.stories(spark, data_dir), common.keyword_files(spark, data_dir))
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

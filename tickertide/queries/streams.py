@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.plans.loads import in_capture_order, in_storage_order
 from tickertide.plans.warehouse import Warehouse
+from tickertide.session import SHUFFLE_PARTITIONS, session_setting
 from tickertide.sources.inputs import input_path, read_input
 from tickertide.streaming import forum, news, ranking, sentiment
 from tickertide.streaming.inbox import Inbox, replay
@@ -14,7 +15,9 @@ def _replayed(spark: SparkSession, data_dir: str, tables: list[str], split, star
     warehouse = Warehouse.temporary(spark)
     inboxes = [Inbox(warehouse.folder.child(f"inbox/{table}"), table) for table in tables]
     loads = {inbox: split(read_input(spark, data_dir, inbox.table)) for inbox in inboxes}
-    replay(loads, lambda: start(warehouse, *inboxes, *arguments))
+    # Adaptive planning cannot resize a stream's state partitions, so they are fitted to the cores beforehand.
+    with session_setting(spark, SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)):
+        replay(loads, lambda: start(warehouse, *inboxes, *arguments))
     return warehouse
 
 

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.clock import capture_day
 from tickertide.functions.text import han_terms
 from tickertide.operators.forum import crawled_comments
+from tickertide.operators.ordering import best_rows
 
 MIN_CROSS_POSTED_STOCKS = 3
 TERMS_PER_STOCK = 10
@@ -60,14 +61,9 @@ def distinctive_terms(forum_titles: DataFrame, n: int = TERMS_PER_STOCK) -> Data
     # Counting the column rather than the rows keeps both uses of ``usage`` alike, so that it is computed once.
     reach = usage.groupBy("term").agg(F.count_if(F.col("title_count") > 0).alias("stock_count"))
     score = F.col("title_count") * F.log(titled.agg(F.count_distinct("code")).scalar() / F.col("stock_count"))
-    best_first = Window.partitionBy("code").orderBy(F.desc(F.round("score", 6)), "term")
-    return (
-        usage.join(reach, "term")
-        .withColumn("score", score)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= n)
-        .select("code", "place", "term", "title_count", "stock_count", "score")
-    )
+    scored = usage.join(reach, "term").withColumn("score", score)
+    best = best_rows(scored, ["code"], [F.desc(F.round("score", 6)), "term"], n)
+    return best.select("code", "place", "term", "title_count", "stock_count", "score")
 
 
 def title_sketches(forum_titles: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _setting_users: Counter = Counter()
 _setting_lock = threading.Lock()
@@ -26,13 +27,21 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """
     options = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     if local_cores:
-        options |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # A local disk lists a year of day folders faster than a listing job can be started.
+        options["spark.master"] = f"local[{local_cores}]"
+    spark = SparkSession.builder.appName("tickertide").config(map=options | dict(settings or {})).getOrCreate()
+    if _is_local(spark):
+        # One machine needs one partition per core, and lists its own disk faster than a listing job can start.
+        local_defaults = {
+            SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         }
-    return SparkSession.builder.appName("tickertide").config(map=options | dict(settings or {})).getOrCreate()
+        for key, value in local_defaults.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -40,7 +49,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickertide-"))
     return context.getCheckpointDir()

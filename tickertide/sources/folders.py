@@ -28,10 +28,10 @@ class Folder:
         system, location = self._locate()
         return system.exists(location)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, taken as a glob pattern, finds a file or folder."""
+    def matches(self) -> list[str]:
+        """The paths that this one finds when it is taken as a glob pattern."""
         system, location = self._locate()
-        return bool(system.globStatus(location))
+        return [entry.getPath().toString() for entry in system.globStatus(location) or []]
 
     def create(self) -> None:
         system, location = self._locate()

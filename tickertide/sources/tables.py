@@ -6,6 +6,7 @@ A table takes one writer at a time. Partition values (days, mostly) are the only
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -54,13 +55,21 @@ class Table:
 
     def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The stored rows, optionally of some days only; none if nothing was written yet."""
-        if days.first and days.last:
-            return self.read_partitions(days.dates())
-        return days.select(self._scan(self.folder), self.partition_by[-1])
+        if dates := days.dates():
+            return self.read_partitions(dates)
+        return days.select(self._scan([self.folder.path] if self.folder.exists() else []), self.partition_by[-1])
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        return self._scan(self._pattern(partitions))
+        return self._scan(self._stored_folders(partitions))
+
+    def written_days(self, days: DayRange = ALL_DAYS) -> list[date]:
+        """The days of a range that have a folder in this table, also if a rerun has left it without rows."""
+        prefix = f"{self.partition_by[0]}="
+        written = (
+            date.fromisoformat(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)
+        )
+        return [day for day in written if day in days]
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add the rows. Without ``rebalance`` each task writes its own, with no shuffle in between."""
@@ -99,11 +108,12 @@ class Table:
         are therefore backed up first, and the next write begins by putting a leftover backup back.
         """
         self.recover()
-        if not self._pattern(partitions).matches_anything():
+        stored = self._stored_folders(partitions)
+        if not stored:
             self._overwrite(change(no_rows(self.folder.spark, self.schema)))
             return
         backup = self.folder.child(_BACKUPS).make_own(uuid.uuid4().hex)
-        self.read_partitions(partitions).write.parquet(backup.child("rows").path)
+        self._scan(stored).write.parquet(backup.child("rows").path)
         backup.write_note(_COMPLETE)
         self._overwrite(change(self._backed_up(backup)), partitions)
         backup.write_note(_SPENT)
@@ -125,18 +135,18 @@ class Table:
     def _backed_up(self, backup: Folder) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(backup.child("rows").path)
 
-    def _pattern(self, partitions: Collection) -> Folder:
+    def _stored_folders(self, partitions: Collection) -> list[str]:
         *outer, last = self.partition_by
         chosen = f"{last}={{{','.join(map(str, sorted(partitions)))}}}"
-        return self.folder.child("/".join([*(f"{column}=*" for column in outer), chosen]))
+        return self.folder.child("/".join([*(f"{column}=*" for column in outer), chosen])).matches()
 
-    def _scan(self, pattern: Folder) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
-        if not pattern.matches_anything():
+        if not paths:
             return no_rows(spark, self.schema)
         with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
             reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-            return reader.parquet(pattern.path).select(self.columns)
+            return reader.parquet(*paths).select(self.columns)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gives a quiet day one file, and splits a busy day among many tasks."""
