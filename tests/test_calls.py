@@ -62,13 +62,13 @@ def test_failures_stay_in_their_row_and_only_they_are_tried_again(warehouse, fro
     assert (sent(tmp_path / "first"), sent(tmp_path / "second")) == (
         ["blocked", "broken", "good"], ["blocked", "broken"]
     )
-    assert values(page_comments(calls.as_forum_pages(fetched)), "day", "symbol", "title") == [(day(1), "good", "第一条")]
+    assert values(page_comments(calls.as_forum_pages(fetched)), "symbol", "title") == [("good", "第一条")]
 
 
 def test_fetched_quotes_give_names(warehouse, frontier, tmp_path):
     transport = scripted(tmp_path / "calls", {"sz1": (200, quote_body("甲银行").encode("gbk"))})
     fetched = calls.fetch_pages(warehouse, frontier("sz1", "sz2"), transport, QUICK)
-    assert values(daily_names(calls.as_quote_replies(fetched)), "day", "symbol", "name") == [(day(1), "sz1", "甲银行")]
+    assert values(daily_names(calls.as_quote_replies(fetched)), "symbol", "name") == [("sz1", "甲银行")]
 
 
 def test_a_stop_keeps_the_waves_that_were_finished(warehouse, frontier, tmp_path, monkeypatch):

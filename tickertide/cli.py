@@ -5,8 +5,9 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from hashlib import sha256
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +90,19 @@ def _summary(run: _Run) -> None:
     news.summarise_keywords(run.warehouse, run.days)
 
 
+def _live_or_given_days(run: _Run) -> DayRange:
+    """A live service only knows the present, so with it a command covers the market's current day and no other."""
+    if not run.options.live:
+        return run.days
+    today = datetime.now(ZoneInfo(calls.MARKET_TIME_ZONE)).date()
+    if today not in run.days:
+        raise SystemExit(f"--live can only fetch for today, {today}.")
+    return DayRange(today, today)
+
+
 def _radar(run: _Run) -> None:
     """Turn ranking polls and quotes into named snapshots."""
-    polls = run.captures("rank_polls")
+    polls = read_captures(run.spark, run.options.input, "rank_polls", _live_or_given_days(run))
     if run.options.live:
         requests = build_fetch_requests(clean_stock_codes(parse_rank_feed(polls)), quote_url=run.options.quote_url)
         fetched = calls.fetch_pages(run.warehouse, requests.where(F.col("kind") == "quote"), policy=calls.QUOTE_POLICY)
@@ -103,9 +114,11 @@ def _radar(run: _Run) -> None:
 
 def _miner(run: _Run) -> None:
     """Mine the forum titles of each day's leading stocks."""
-    options, warehouse = run.options, run.warehouse
-    stored = common.snapshots(run.spark, options.input) if options.from_records else warehouse["rank_snapshots"].read()
-    snapshots = run.days.select(stored)
+    options, warehouse, days = run.options, run.warehouse, _live_or_given_days(run)
+    if options.from_records:
+        snapshots = common.snapshots(run.spark, options.input, days)
+    else:
+        snapshots = warehouse["rank_snapshots"].read(days)
     if options.live:
         requests = build_fetch_requests(mining_targets(snapshots, options.targets), forum_url=options.forum_url)
         pages = calls.as_forum_pages(calls.fetch_pages(warehouse, requests.where(F.col("kind") == "forum")))

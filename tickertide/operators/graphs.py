@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tickertide.session import materialize
 
+# At the usual damping the error shrinks by a factor of 0.56 or better per step, so this is never reached.
+_MAX_PAGERANK_STEPS = 500
+
 
 def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find within each batch of edges: every node with the lowest-ticket node that the batch links it to."""
@@ -72,7 +75,7 @@ def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFra
         .select(F.explode("nodes").alias("node"), "passed")
     )
     stacked = state.unionByName(passed, allowMissingColumns=True)
-    summed = stacked.groupBy("node").sum().toDF(*stacked.columns)
+    summed = stacked.groupBy("node").agg(*(F.sum(name).alias(name) for name in stacked.columns if name != "node"))
     image = F.col("direction") - damping * (F.col("passed") - F.col("own_weight") * share)
     return summed.withColumn("image", image).drop("passed")
 
@@ -105,7 +108,7 @@ def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float =
         dot("residual", "image").alias("overlap"),
         dot("image", "image").alias("image_norm"),
     ]
-    while True:
+    for _ in range(_MAX_PAGERANK_STEPS):
         state = materialize(_with_image(state, members, damping))
         seen = state.agg(*measures).first()
         if not seen["nodes"] or seen["worst"] <= tolerance * (1 - damping):
@@ -120,6 +123,7 @@ def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float =
                 "direction": residual + momentum * F.col("direction"),
             }
         ).drop("image")
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}; doubles may be too coarse for it.")
 
 
 def count_neighbours(members: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ succeeded is never sent again. A stop or a lost executor can repeat only the wav
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,14 +98,9 @@ def fetch_pages(
 
 
 def as_forum_pages(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
-    """Fetched pages in the shape of the input table ``forum_pages``, ready to be mined.
-
-    A page that was fetched after midnight is stamped with the last second of the day it was requested for.
-    """
-    fetched = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time("called_at"))
-    end_of_day = F.col("day").cast("timestamp_ntz") + timedelta(days=1, seconds=-1)
+    """Fetched pages in the shape of the input table ``forum_pages``, stamped with the time they were fetched."""
     page_id = F.xxhash64("url", "called_at").alias("page_id")
-    ingest_ts = F.least(fetched, end_of_day).alias("ingest_ts")
+    ingest_ts = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time("called_at")).alias("ingest_ts")
     return responses.select(page_id, ingest_ts, "symbol", "http_status", "body")
 
 

@@ -9,6 +9,7 @@ from tickertide.functions.clock import capture_day
 from tickertide.functions.text import han_terms
 from tickertide.operators.forum import crawled_comments
 from tickertide.operators.ordering import best_rows
+from tickertide.session import materialize
 
 MIN_CROSS_POSTED_STOCKS = 3
 TERMS_PER_STOCK = 10
@@ -19,23 +20,29 @@ _SKETCH_PRECISION = 14
 
 def fresh_titles(forum_titles: DataFrame) -> DataFrame:
     """Per day and stock its crawls, its distinct titles, and those among them that no earlier day saw."""
-    days_seen = crawled_comments(forum_titles).groupBy("code", "title").agg(F.collect_set("day").alias("days"))
-    titles = (
-        days_seen.select("code", F.posexplode(F.sort_array("days")).alias("earlier_days", "day"))
-        .groupBy("day", "code")
-        .agg(F.count("*").alias("titles"), F.count_if(F.col("earlier_days") == 0).alias("fresh_titles"))
-    )
+    seen = crawled_comments(forum_titles).select("day", "code", "title").distinct()
+    titles = seen.groupBy("day", "code").agg(F.count("*").alias("titles"))
+    debuts = seen.groupBy("code", "title").agg(F.min("day").alias("day"))
+    fresh = debuts.groupBy("day", "code").agg(F.count("*").alias("fresh_titles"))
     crawls = forum_titles.groupBy(capture_day(), "code").agg(F.count_distinct("ingest_ts").alias("crawls"))
     return (
         crawls.join(titles, ["day", "code"], "left")
+        .join(fresh, ["day", "code"], "left")
         .fillna(0, ["titles", "fresh_titles"])
         .withColumn("fresh_share", F.try_divide("fresh_titles", "titles"))
     )
 
 
 def cross_posted_titles(forum_titles: DataFrame, min_stocks: int = MIN_CROSS_POSTED_STOCKS) -> DataFrame:
-    """The titles that were seen under at least ``min_stocks`` stocks on one day."""
-    sightings = crawled_comments(forum_titles).select("title_id", "ingest_ts", "code", "title").distinct()
+    """The titles that were seen under at least ``min_stocks`` stocks on one day.
+
+    Few titles qualify, so a first pass over hashes picks the suspects, and only their texts are compared. A
+    collision can add a suspect but never lose one.
+    """
+    titled = crawled_comments(forum_titles).withColumn("mark", F.xxhash64("day", "title"))
+    reach = titled.groupBy("mark").agg(F.count_distinct("code").alias("stocks"))
+    suspects = titled.join(materialize(reach.where(F.col("stocks") >= min_stocks)), "mark", "left_semi")
+    sightings = suspects.select("title_id", "ingest_ts", "code", "title").distinct()
     return (
         sightings.groupBy(capture_day(), "title")
         .agg(

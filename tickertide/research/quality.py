@@ -96,12 +96,15 @@ def feed_outages(news_polls: DataFrame, rank_polls: DataFrame, pauses: int = PAU
 
 
 def news_revisions(items: DataFrame) -> DataFrame:
-    """Every text of each news id that has had more than one, numbered by first arrival as ``version``."""
+    """Every text of each news id that has had more than one, numbered by first arrival as ``version``.
+
+    Most items are never edited, so a first pass over hashes of the texts picks the ids that were.
+    """
+    usable, mark = drop_empty_news(items), F.xxhash64("digest")
+    edited = usable.groupBy("news_id").agg((F.min(mark) != F.max(mark)).alias("edited")).where("edited")
     texts = materialize(
-        drop_empty_news(items)
-        .where(F.col("news_id").isNotNull())
-        .select("news_id", "digest", "ingest_ts", "item_id")
-        .distinct()
+        usable.join(materialize(edited), "news_id", "left_semi")
+        .dropDuplicates(["item_id"])
         .groupBy("news_id", "digest")
         .agg(
             F.min(F.struct("ingest_ts", "item_id")).alias("arrival"),

@@ -54,7 +54,8 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
 def _split_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
-        return F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))
+        rest = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+        return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(compose("|", record), F.lit(rf"\|({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(record, r"\|"))
