@@ -49,9 +49,9 @@ def test_insert_new_adds_no_key_twice_and_rewrites_nothing(table, frame):
 
 
 def test_upsert_leaves_other_days_files_alone(table, frame):
-    table.upsert(frame(SCHEMA, (day(1), "001", 1), (day(2), "001", 5), (day(2), "002", 1)), [day(1), day(2)], newest)
+    table.upsert(frame(SCHEMA, (day(1), "001", 1), (day(2), "001", 5), (day(2), "002", 1)), newest, [day(1), day(2)])
     first_day = {name for name in data_files(table) if "2024-03-01" in name}
-    table.upsert(frame(SCHEMA, (day(2), "001", 2), (day(2), "002", 2)), [day(2)], newest)
+    table.upsert(frame(SCHEMA, (day(2), "001", 2), (day(2), "002", 2)), newest, [day(2)])
     assert stored(table) == [(1, "001", 1), (2, "001", 5), (2, "002", 2)]
     assert first_day < data_files(table)
     assert len(data_files(table)) == 2
@@ -66,7 +66,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(table, frame):
 
 
 def test_an_upsert_that_dies_while_swapping_a_day_loses_nothing(table, frame, monkeypatch):
-    table.upsert(frame(SCHEMA, (day(1), "001", 1)), [day(1)], newest)
+    table.upsert(frame(SCHEMA, (day(1), "001", 1)), newest, [day(1)])
 
     def die_with_the_day_emptied(*_):
         frame("code string, version int").write.mode("overwrite").parquet(table.folder.child("day=2024-03-01").path)
@@ -75,12 +75,12 @@ def test_an_upsert_that_dies_while_swapping_a_day_loses_nothing(table, frame, mo
     load = frame(SCHEMA, (day(1), "002", 1))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_write", die_with_the_day_emptied)
-        table.upsert(load, [day(1)], newest)
+        table.upsert(load, newest, [day(1)])
     assert stored(table) == []
 
-    table.upsert(load, [day(1)], newest)
-    table.upsert(frame(SCHEMA, (day(1), "002", 2)), [day(1)], newest)
-    table.upsert(frame(SCHEMA, (day(2), "003", 1)), [day(2)], newest)
+    table.upsert(load, newest, [day(1)])
+    table.upsert(frame(SCHEMA, (day(1), "002", 2)), newest, [day(1)])
+    table.upsert(frame(SCHEMA, (day(2), "003", 1)), newest, [day(2)])
     assert stored(table) == [(1, "001", 1), (1, "002", 2), (2, "003", 1)]
 
 

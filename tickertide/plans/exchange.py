@@ -13,7 +13,6 @@ from tickertide.session import materialize, materialized, side_by_side
 from tickertide.sources import archive
 from tickertide.sources.folders import Folder
 from tickertide.sources.pipe_files import write_pipe_files
-from tickertide.sources.tables import capture_days, partition_values
 
 _READERS = {
     "archived_news": archive.read_news_csv,
@@ -38,7 +37,7 @@ def import_archive(warehouse: Warehouse, files: DataFrame, table_name: str) -> N
 
         side_by_side(
             warehouse.spark,
-            lambda: warehouse[table_name].rewrite(partition_values(rows), merged),
+            lambda: warehouse[table_name].rewrite(rows, merged),
             lambda: warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"]),
         )
 
@@ -66,7 +65,7 @@ def store_rank_observations(warehouse: Warehouse, snapshots: DataFrame) -> None:
     rows = snapshots.withColumns({"datetime": to_second("ingest_ts"), "origin": F.lit("history")})
     precedence = [F.col("row_id").isNull(), "row_id"]
     table = warehouse["rank_observations"]
-    table.upsert(rows, capture_days(snapshots), lambda both: first_rows(both, _OBSERVATION_KEY, precedence))
+    table.upsert(rows, lambda both: first_rows(both, _OBSERVATION_KEY, precedence), partitions=rows)
 
 
 def merge_archived_ranks(warehouse: Warehouse, files: DataFrame) -> None:
@@ -87,7 +86,7 @@ def merge_archived_ranks(warehouse: Warehouse, files: DataFrame) -> None:
         winners = first_rows(valid, _OBSERVATION_KEY, nulls_last)
         side_by_side(
             warehouse.spark,
-            lambda: warehouse["rank_observations"].insert_new(winners, _OBSERVATION_KEY, partition_values(valid)),
+            lambda: warehouse["rank_observations"].insert_new(winners, _OBSERVATION_KEY, partitions=valid),
             lambda: warehouse["rejected_observations"].insert_new(rejects.distinct(), [*_OBSERVATION_KEY, *values]),
         )
 

@@ -4,11 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickertide.functions.clock import capture_day
 from tickertide.operators import forum, ranking
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialized, side_by_side
-from tickertide.sources.tables import capture_days, partition_values
 
 
 def _latest_pages_per(stock: str) -> Callable[[DataFrame], DataFrame]:
@@ -30,19 +28,19 @@ def mine_forums(
         silent = targets.join(comments, ["day", "code"], "left_anti")
         side_by_side(
             warehouse.spark,
-            lambda: warehouse["comments"].upsert(comments, partition_values(comments), _latest_pages_per("code")),
+            lambda: warehouse["comments"].upsert(comments, _latest_pages_per("code"), partitions=targets),
             lambda: warehouse["silent_targets"].replace(silent, covering=targets),
         )
 
 
 def mine_whole_market(warehouse: Warehouse, pages: DataFrame) -> None:
     """Store the post titles of whole days of pages in ``market_comments``, replacing those days."""
-    warehouse["market_comments"].replace(forum.page_comments(pages), covering=pages.select(capture_day()))
+    warehouse["market_comments"].replace(forum.page_comments(pages), covering=pages)
 
 
 def apply_page_load(warehouse: Warehouse, pages: DataFrame) -> None:
     """Merge any pages into ``market_comments``; only a newer page with titles replaces a stock's rows of a day."""
-    warehouse["market_comments"].upsert(forum.page_titles(pages), capture_days(pages), _latest_pages_per("symbol"))
+    warehouse["market_comments"].upsert(forum.page_titles(pages), _latest_pages_per("symbol"), partitions=pages)
 
 
 def apply_crawl_load(warehouse: Warehouse, forum_titles: DataFrame) -> None:
@@ -51,4 +49,4 @@ def apply_crawl_load(warehouse: Warehouse, forum_titles: DataFrame) -> None:
     Loads may come in any order, twice, or with a crawl split between them.
     """
     comments = forum.crawled_comments(forum_titles)
-    warehouse["daily_comments"].upsert(comments, capture_days(forum_titles), forum.latest_crawls)
+    warehouse["daily_comments"].upsert(comments, forum.latest_crawls, partitions=forum_titles)

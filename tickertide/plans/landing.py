@@ -11,7 +11,6 @@ from tickertide.functions.payloads import call_failure
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import side_by_side
 from tickertide.sources.inputs import check_input, read_input
-from tickertide.sources.tables import capture_days
 
 # Each feed's input table and the column that says what was asked for.
 FEEDS = {
@@ -46,7 +45,7 @@ def land_payloads(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAY
     key, failed = ["feed", "capture_id"], F.col("reason").isNotNull()
     side_by_side(
         warehouse.spark,
-        lambda: warehouse["payloads"].insert_new(captures.where(~failed).distinct(), key, capture_days(captures)),
+        lambda: warehouse["payloads"].insert_new(captures.where(~failed).distinct(), key, partitions=captures),
         lambda: warehouse["rejected_payloads"].insert_new(captures.where(failed).distinct(), key),
     )
 

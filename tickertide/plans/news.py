@@ -1,7 +1,5 @@
 """Jobs that keep the news hits and their daily summaries."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tickertide.operators.keywords import newest_for_all_time
 from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import cached, materialize, side_by_side
-from tickertide.sources.tables import capture_days, partition_values
+from tickertide.sources.tables import Partitions, partition_values
 
 
 def monitor_news(warehouse: Warehouse, polls: DataFrame, keyword_files: DataFrame) -> None:
@@ -25,7 +23,7 @@ def monitor_news(warehouse: Warehouse, polls: DataFrame, keyword_files: DataFram
         )
 
 
-def store_summary(warehouse: Warehouse, hits: DataFrame, covering: DataFrame | Collection = ()) -> None:
+def store_summary(warehouse: Warehouse, hits: DataFrame, covering: Partitions = ()) -> None:
     """Summarise whole days of hits into ``keyword_summary``, replacing those days and any others of ``covering``."""
     warehouse["keyword_summary"].replace(news.place_keywords(news.keyword_summary(hits)), covering)
 
@@ -36,7 +34,7 @@ def summarise_keywords(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
     store_summary(warehouse, hits.read(days), covering=hits.written_days(days))
 
 
-def store_story_hits(warehouse: Warehouse, stories: DataFrame, keyword_files: DataFrame, days: Collection = ()) -> None:
+def store_story_hits(warehouse: Warehouse, stories: DataFrame, keyword_files: DataFrame, days: Partitions = ()) -> None:
     """Tag whole days of stories, and replace the days with hits and all ``days`` in ``item_hits`` and the summary."""
     with cached(news.story_hits(stories, keyword_files)) as hits:
         side_by_side(
@@ -54,7 +52,7 @@ def apply_news_load(warehouse: Warehouse, load_name: str, items: DataFrame, keyw
     """
 
     def apply() -> dict:
-        days, stories = capture_days(items), warehouse["news_stories"]
+        days, stories = partition_values(items), warehouse["news_stories"]
         stories.rewrite(days, lambda stored: news.dedup_news(items.unionByName(stored.drop("day"))))
         store_story_hits(warehouse, stories.read_partitions(days), keyword_files, days)
         return {"days": len(days)}

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.days import DayRange
-from tickertide.functions.clock import capture_day
 from tickertide.functions.stocks import code_of, market_or_other
 from tickertide.operators import quotes, ranking
 from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import cached, materialized, side_by_side
-from tickertide.sources.tables import capture_days
+from tickertide.sources.tables import partition_values
 
 
 def _quarantine(warehouse: Warehouse, unpacked: DataFrame) -> None:
@@ -38,13 +37,13 @@ def _name_and_store(
 
 def record_rankings(warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame) -> None:
     """Store whole days of ranking polls as named snapshots in ``rank_snapshots``, replacing those days."""
-    table, days = warehouse["rank_snapshots"], polls.select(capture_day())
-    _name_and_store(warehouse, polls, quote_replies, lambda snapshots: table.replace(snapshots, covering=days))
+    table = warehouse["rank_snapshots"]
+    _name_and_store(warehouse, polls, quote_replies, lambda snapshots: table.replace(snapshots, covering=polls))
 
 
 def apply_poll_load(warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame) -> None:
     """Add the snapshots of any ranking polls that ``rank_snapshots`` does not hold yet."""
-    table, days = warehouse["rank_snapshots"], capture_days(polls)
+    table, days = warehouse["rank_snapshots"], partition_values(polls)
     same_days = DayRange(min(days, default=None), max(days, default=None)).select(quote_replies, "ingest_ts")
     _name_and_store(
         warehouse, polls, same_days, lambda snapshots: table.insert_new(snapshots, ["poll_id", "pos"], days)
@@ -58,7 +57,7 @@ def apply_quote_load(warehouse: Warehouse, quote_replies: DataFrame) -> None:
     Only the touched days are read again, to renew their ``name_runs``. The periods are then chained from the runs,
     of which a symbol has about one an hour. Each table follows from the one before, so a load can be run again.
     """
-    sightings, runs, days = warehouse["quote_names"], warehouse["name_runs"], capture_days(quote_replies)
+    sightings, runs, days = warehouse["quote_names"], warehouse["name_runs"], partition_values(quote_replies)
     sightings.insert_new(quotes.parse_quote_names(quote_replies).distinct(), ["quote_id"], days)
     runs.replace(quotes.hourly_name_runs(sightings.read_partitions(days)))
     periods = quotes.name_periods(runs.read())

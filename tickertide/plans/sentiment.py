@@ -9,7 +9,6 @@ from tickertide.functions.stocks import MARKETS, is_code, market_or_other
 from tickertide.operators import replies
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import cached, side_by_side
-from tickertide.sources.tables import partition_values
 
 
 def _quarantine(warehouse: Warehouse, analyses: DataFrame) -> None:
@@ -36,8 +35,7 @@ def apply_reply_load(warehouse: Warehouse, model_replies: DataFrame) -> None:
     """Merge replies into ``stock_sentiment``, which has one verdict per report day and stock."""
 
     def store(verdicts: DataFrame) -> None:
-        report_days = partition_values(model_replies, "report_day")
-        warehouse["stock_sentiment"].upsert(verdicts, report_days, replies.daily_sentiment)
+        warehouse["stock_sentiment"].upsert(verdicts, replies.daily_sentiment, partitions=model_replies)
 
     _merge_replies(warehouse, model_replies, store)
 
@@ -47,6 +45,6 @@ def update_current_sentiment(warehouse: Warehouse, model_replies: DataFrame) ->
 
     def store(verdicts: DataFrame) -> None:
         by_market = verdicts.withColumn("market", market_or_other(F.col("code")))
-        warehouse["current_sentiment"].upsert(by_market, MARKETS, replies.current_sentiment)
+        warehouse["current_sentiment"].upsert(by_market, replies.current_sentiment, partitions=MARKETS)
 
     _merge_replies(warehouse, model_replies, store)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide.days import ALL_DAYS, DayRange
+from tickertide.functions.clock import capture_day
 from tickertide.session import session_setting
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import no_rows
@@ -27,23 +28,19 @@ _SPENT = "spent"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-
-def partition_values(rows: DataFrame, column: str = "day") -> set:
-    """The distinct values of a partition column."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+# Values of a table's last partition column, or rows that have that column or the capture time it derives from.
+Partitions = Collection | DataFrame
 
 
-def capture_days(captures: DataFrame) -> set:
-    """The days on which some rows were captured. Only their time column is read."""
-    return partition_values(captures.select(F.col("ingest_ts").cast("date").alias("day")))
+def partition_values(rows: DataFrame, column: str = "day") -> set:
+    """The distinct values of a partition column. Rows without a ``day`` belong to the day of their capture."""
+    values = capture_day() if column == "day" and column not in rows.columns else column
+    return {row[0] for row in rows.select(values).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared schema, divided by the ``partition_by`` columns.
-
-    Wherever a method takes partitions, they are values of the last of these columns.
-    """
+    """A folder of Parquet files with a declared schema, divided by the ``partition_by`` columns."""
 
     folder: Folder
     schema: str
@@ -65,49 +62,43 @@ class Table:
 
     def written_days(self, days: DayRange = ALL_DAYS) -> list[date]:
         """The days of a range that have a folder in this table, also if a rerun has left it without rows."""
-        prefix = f"{self.partition_by[0]}="
-        written = (
-            date.fromisoformat(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)
-        )
+        folders = self.folder.child(f"{self.partition_by[0]}=*").matches()
+        written = (date.fromisoformat(path.rpartition("=")[2]) for path in folders)
         return [day for day in written if day in days]
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add the rows. Without ``rebalance`` each task writes its own, with no shuffle in between."""
         self._write(self._balanced(rows) if rebalance else rows.select(self.columns), "append")
 
-    def replace(self, rows: DataFrame, covering: DataFrame | Collection = ()) -> None:
+    def replace(self, rows: DataFrame, covering: Partitions = ()) -> None:
         """Replace the partitions for which there are rows, and leave the others alone.
 
-        ``covering`` names the partitions that the run is responsible for, or is the input whose rows name them.
-        One of them that is stored, but has no rows any more, is replaced by an empty one.
+        ``covering`` names the partitions that the run is responsible for. One of them that is stored, but has no
+        rows any more, is replaced by an empty one.
         """
         self.recover()
-        if not self.folder.exists():
-            covering = ()
-        elif isinstance(covering, DataFrame):
-            covering = partition_values(covering, self.partition_by[-1])
-        self._overwrite(rows, covering)
+        self._overwrite(rows, self._named(covering))
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection | None = None) -> None:
+    def insert_new(self, rows: DataFrame, key: Sequence[str], partitions: Partitions | None = None) -> None:
         """Append the rows whose key is not stored yet. If their ``partitions`` are given, only those keys are read."""
         self.recover()
-        stored = self.read() if partitions is None else self.read_partitions(partitions)
+        stored = self.read() if partitions is None else self.read_partitions(self._named(partitions))
         stored_keys = stored.select(*(F.col(name).alias(f"stored_{name}") for name in key))
-        self.append(
-            rows.join(stored_keys, [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key], "left_anti")
-        )
+        same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
+        self.append(rows.join(stored_keys, same_key, "left_anti"))
 
-    def upsert(self, rows: DataFrame, partitions: Collection, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], partitions: Partitions) -> None:
         """Merge rows that all lie in ``partitions``. ``resolve`` gets stored and new rows and keeps the winners."""
         self.rewrite(partitions, lambda stored: resolve(stored.union(rows.select(self.columns))))
 
-    def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by what ``change`` makes of their rows.
 
         Spark swaps partitions one by one, so a stop in the middle could lose rows that exist nowhere else. They
         are therefore backed up first, and the next write begins by putting a leftover backup back.
         """
         self.recover()
+        partitions = self._named(partitions)
         stored = self._stored_folders(partitions)
         if not stored:
             self._overwrite(change(no_rows(self.folder.spark, self.schema)))
@@ -132,6 +123,12 @@ class Table:
                 self._overwrite(self._backed_up(backup))
                 backup.write_note(_SPENT)
 
+    def _named(self, partitions: Partitions) -> Collection:
+        """The partitions as values. A new table has none to look up, so the rows need not be read for it."""
+        if not isinstance(partitions, DataFrame):
+            return partitions
+        return partition_values(partitions, self.partition_by[-1]) if self.folder.exists() else ()
+
     def _backed_up(self, backup: Folder) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(backup.child("rows").path)
 

@@ -13,7 +13,6 @@ from tickertide.plans.forum import apply_page_load
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import side_by_side
 from tickertide.sources.inputs import spread
-from tickertide.sources.tables import capture_days
 from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
 from tickertide.streaming.sinks import start_batches
 
@@ -82,7 +81,7 @@ def start_ranked_crawls(
         label = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(1 - slot)}
         side_by_side(
             warehouse.spark,
-            lambda: output.insert_new(matched.select("*", "last.*"), ["code", "crawl_ts"], capture_days(moments)),
+            lambda: output.insert_new(matched.select("*", "last.*"), ["code", "crawl_ts"], partitions=moments),
             lambda: carried.replace(last_rows(in_reach, ["code"], ["rank_ts"]).withColumns(label)),
         )
 

@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Inbox:
+    """The folder in which the rows of the input table named ``table`` arrive."""
+
     folder: Folder
     table: str
 

@@ -12,7 +12,6 @@ from tickertide.operators.ordering import arrival_order
 from tickertide.plans.news import store_summary
 from tickertide.plans.warehouse import Warehouse
 from tickertide.sources.inputs import read_keywords
-from tickertide.sources.tables import capture_days
 from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
 from tickertide.streaming.sinks import start_batches
 
@@ -55,7 +54,7 @@ def start_news_monitor(
 
     def store(stories: DataFrame, _: int) -> None:
         hits = news.story_hits(stories, read_keywords(warehouse.spark, keyword_location))
-        warehouse["news_hits"].insert_new(hits, ["day", "news_id"], capture_days(stories))
+        warehouse["news_hits"].insert_new(hits, ["day", "news_id"], partitions=stories)
 
     items = news.parse_news_feed(polls.timed_stream(lateness))
     return start_batches(first_seen(items), warehouse, "news_monitor", every, store, mode="update")
