@@ -77,9 +77,8 @@ def score_forum_moods(warehouse: Warehouse, comments: DataFrame, labeled_titles:
     classes = warehouse["title_classes"]
     known = classes.read_partitions([saved.version])
     unseen = comments.select("title").distinct().join(known, "title", "left_anti")
-    classes.append(
-        classify_titles(saved.model, unseen).withColumn("model_version", F.lit(saved.version)), rebalance=False
-    )
+    classed = classify_titles(saved.model, unseen).withColumn("model_version", F.lit(saved.version))
+    classes.append(classed, rebalance=False)
 
     counts = [F.count_if(F.col("predicted") == name).alias(name) for name in SENTIMENTS]
     moods = (
@@ -114,7 +113,6 @@ def distil_verdicts(warehouse: Warehouse, comments: DataFrame, sentiment: DataFr
         .groupBy(*key, "held_out", "sentiment")
         .agg(_best_class(evidence).alias("predicted"))
     )
-    save_model(
-        warehouse, VERDICT_MODEL, model, class_report(predictions.where(judged & F.col("held_out")), "sentiment")
-    )
+    report = class_report(predictions.where(judged & F.col("held_out")), "sentiment")
+    save_model(warehouse, VERDICT_MODEL, model, report)
     return predictions.withColumnRenamed("sentiment", "verdict")

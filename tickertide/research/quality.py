@@ -115,9 +115,7 @@ def news_revisions(items: DataFrame) -> DataFrame:
     )
     numbered = running_total(texts, ["news_id"], ["arrival"], time_slice("first_seen"), F.lit(1))
     version = F.col("running").cast("int").alias("version")
-    return numbered.where(F.col("total") > 1).select(
-        "news_id", version, "digest", "first_seen", "last_seen", "sightings"
-    )
+    return numbered.select("news_id", version, "digest", "first_seen", "last_seen", "sightings")
 
 
 def _capture_delay() -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESPONSE_FIELDS = "called_at timestamp, http_status int, body binary, recording_id bigint, error string"
+RESPONSE_FIELDS = "called_at timestamp_ltz, http_status int, body binary, recording_id bigint, error string"
 _RESPONSE_TYPES = {
     "called_at": pa.timestamp("us", "UTC"),
     "http_status": pa.int32(),
