@@ -98,6 +98,8 @@ def write_pipe_files(
     try:
         return (
             lines.mapInArrow(write_parts, "file_path string, stretch bigint, part string")
+            # The list of parts is tiny, so without a fixed number Spark would leave all the copying to one task.
+            .repartition(folder.spark.sparkContext.defaultParallelism, "file_path")
             .groupBy("file_path")
             .agg(F.sort_array(F.collect_list(F.struct("stretch", "part")))["part"].alias("parts"))
             .mapInArrow(join_parts, "file_path string")
