@@ -39,8 +39,8 @@ def fail_after(monkeypatch, method, start):
     """Run a stream whose batch dies just after it has written through a method of Table."""
     write = getattr(Table, method)
 
-    def write_then_die(*arguments):
-        write(*arguments)
+    def write_then_die(*arguments, **options):
+        write(*arguments, **options)
         raise ConnectionError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
