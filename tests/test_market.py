@@ -97,6 +97,14 @@ def test_the_miner_replaces_per_stock_and_an_empty_crawl_replaces_nothing(wareho
     assert values(warehouse["silent_targets"].read(), "day", "code") == [(day(1), "600002")]
 
 
+def test_a_rerun_of_the_miner_takes_over_a_corrected_name(warehouse, frame, snapshots):
+    ranked = snapshots((at(1, "09:00"), ["000001"]))
+    pages = frame("forum_pages", (1, at(1), "sz000001", 200, page_body("第一条", "第二条")))
+    forum_jobs.mine_forums(warehouse, ranked, pages)
+    forum_jobs.mine_forums(warehouse, ranked.replace("股000001", "甲银行", "name"), pages)
+    assert values(warehouse["comments"].read(), "name") == ["甲银行"] * 2
+
+
 def test_a_block_shows_one_title_per_line(frame):
     titles = frame("forum_titles", (2, at(1), "1", "甲", 1, "一\n二"), (1, at(1), "1", None, None, "三四五"))
     assert values(forum.comment_blocks(forum.crawled_comments(titles)), "block") == ["\n=== 甲 ===\n一 二\n三四五\n"]

@@ -57,15 +57,15 @@ def page_titles(pages: DataFrame) -> DataFrame:
     return clean_titles(rank_page_titles(extract_title_anchors(pages)))
 
 
-def latest_pages(titles: DataFrame, stock: str) -> DataFrame:
-    """Per day and value of the column ``stock``, the titles of the latest page."""
-    latest = top_rows_of_latest(titles, ["day", stock], ["ingest_ts", "page_id"], ["rank"], ANCHORS_PER_PAGE)
+def latest_pages(titles: DataFrame) -> DataFrame:
+    """Per day and symbol the titles of the latest page."""
+    latest = top_rows_of_latest(titles, ["day", "symbol"], ["ingest_ts", "page_id"], ["rank"], ANCHORS_PER_PAGE)
     return latest.drop("place")
 
 
 def page_comments(pages: DataFrame) -> DataFrame:
     """Per day and symbol the titles of the latest page that has any; failed and empty pages replace nothing."""
-    return latest_pages(page_titles(pages), "symbol")
+    return latest_pages(page_titles(pages))
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:

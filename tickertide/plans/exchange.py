@@ -30,14 +30,9 @@ def import_archive(warehouse: Warehouse, files: DataFrame, table_name: str) -> N
     A file that is imported again replaces its earlier records; other sites' records of the same day stay.
     """
     with materialized(_READERS[table_name](files)) as records:
-        rows = archive.accepted(records)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(rows.select("file_path").distinct(), "file_path", "left_anti").unionByName(rows)
-
         side_by_side(
             warehouse.spark,
-            lambda: warehouse[table_name].rewrite(rows, merged),
+            lambda: warehouse[table_name].replace_groups(archive.accepted(records), ["file_path"]),
             lambda: warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"]),
         )
 

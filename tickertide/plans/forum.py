@@ -1,7 +1,5 @@
 """Jobs that keep the comments mined from stock forums."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tickertide.operators import forum, ranking
@@ -9,17 +7,13 @@ from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialized, side_by_side
 
 
-def _latest_pages_per(stock: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda titles: forum.latest_pages(titles, stock)
-
-
 def mine_forums(
     warehouse: Warehouse, snapshots: DataFrame, pages: DataFrame, targets_per_day: int = ranking.TARGETS_PER_DAY
 ) -> None:
     """Store the post titles of each day's leading stocks in ``comments``.
 
-    A newer page replaces a stock's rows of that day. A target without titles keeps whatever is stored for it, and
-    is listed in ``silent_targets``.
+    A target's titles replace its stored rows of that day. A target without titles keeps whatever is stored for
+    it, and is listed in ``silent_targets``.
     """
     with (
         materialized(forum.distinct_targets(ranking.mining_targets(snapshots, targets_per_day))) as targets,
@@ -28,7 +22,7 @@ def mine_forums(
         silent = targets.join(comments, ["day", "code"], "left_anti")
         side_by_side(
             warehouse.spark,
-            lambda: warehouse["comments"].upsert(comments, _latest_pages_per("code"), partitions=targets),
+            lambda: warehouse["comments"].replace_groups(comments, ["day", "code"]),
             lambda: warehouse["silent_targets"].replace(silent, covering=targets),
         )
 
@@ -40,7 +34,7 @@ def mine_whole_market(warehouse: Warehouse, pages: DataFrame) -> None:
 
 def apply_page_load(warehouse: Warehouse, pages: DataFrame) -> None:
     """Merge any pages into ``market_comments``; only a newer page with titles replaces a stock's rows of a day."""
-    warehouse["market_comments"].upsert(forum.page_titles(pages), _latest_pages_per("symbol"), partitions=pages)
+    warehouse["market_comments"].upsert(forum.page_titles(pages), forum.latest_pages, partitions=pages)
 
 
 def apply_crawl_load(warehouse: Warehouse, forum_titles: DataFrame) -> None:

@@ -91,6 +91,11 @@ class Table:
         """Merge rows that all lie in ``partitions``. ``resolve`` gets stored and new rows and keeps the winners."""
         self.rewrite(partitions, lambda stored: resolve(stored.union(rows.select(self.columns))))
 
+    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the stored rows of every group that ``rows`` has, and keep the other groups of their partitions."""
+        groups, new = rows.select(*keys).distinct(), rows.select(self.columns)
+        self.rewrite(rows, lambda stored: stored.join(groups, list(keys), "left_anti").unionByName(new))
+
     def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by what ``change`` makes of their rows.
 
