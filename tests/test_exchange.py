@@ -1,5 +1,6 @@
 """The payload store, and the files exchanged with single-machine installations."""
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -118,6 +119,14 @@ def test_exporting_comments_again_replaces_only_that_stocks_file(frame, folder):
     }
 
 
+def test_any_text_survives_the_round_trip(frame, folder):
+    alphabet = ["|", '"', "\\", "\r", "\n", "\0", "#", " ", "\t", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "🚀"]
+    texts = ["".join(characters) for length in (1, 2, 3) for characters in product(alphabet, repeat=length)]
+    schema, rows = "first string, id int, last string", [(text, i, text) for i, text in enumerate(texts)]
+    write_pipe_files(frame(schema, *rows), folder, F.lit("all.csv"), ["first", "id", "last"], ["id"])
+    assert values(read_pipe_files(folder, schema), "first", "id", "last") == sorted(rows)
+
+
 def test_a_file_that_many_tasks_write_keeps_its_order(spark, folder):
     rows = spark.range(30_000, numPartitions=5).withColumn(
         "file", F.when(F.col("id") < 10, "quiet.csv").otherwise("busy.csv")

@@ -108,6 +108,11 @@ def test_list_elements_that_are_no_objects_keep_their_place(check):
         ("<tr><td>一<td>二</td><a href=tid>外</a><td><a HREF=?TID=1>大写</a><a href=?&#116;id>内</a>", [("B", "内")]),
         ("<div title='class=\"tit_01\"'><a>甲</a></div><STYLE><div class=tit_01><a>乙</a></style>", []),
         ('<div class=tit_01><a>甲</a><a href="cut off', [("A", "甲")]),
+        ('<div class=tit_01><span/><a name="top"/>外<a href=/post/>甲</a></div>', [("A", None), ("A", "甲")]),
+        ("<textarea><div class=tit_01><a>草稿</a></div></textarea>", []),
+        pytest.param(
+            f"<div class=tit_01><a>&#{'9' * 5000};&lt;", [("A", "\N{REPLACEMENT CHARACTER}<")], id="endless number"
+        ),
     ],
 )
 def test_anchors_in_broken_markup(html, expected):

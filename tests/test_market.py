@@ -5,8 +5,9 @@ from itertools import permutations
 
 import pytest
 
-from tests.support import at, day, page_body, quote_body, rank_body, values, verdicts_body
+from tests.support import at, chat_body, day, page_body, quote_body, rank_body, values, verdicts_body
 from tickertide.operators import forum, ranking
+from tickertide.operators.replies import parse_analysis
 from tickertide.plans import forum as forum_jobs
 from tickertide.plans import ranking as ranking_jobs
 from tickertide.plans.sentiment import apply_reply_load
@@ -122,6 +123,17 @@ def test_crawls_may_be_applied_in_any_order(warehouse, frame, order):
     assert values(warehouse["daily_comments"].read(), "title_id") == [3, 4]
 
 
+def test_hostile_replies_are_errors_and_stop_nothing(frame):
+    contents = [
+        '{"market_summary":{"a":1,"a":2}}',
+        '{"news_summary":[1e999,' + "9" * 2000 + "]}",
+        '{"stocks":' + "[" * 5000,
+    ]
+    bodies = [*map(chat_body, contents), '{"choices":[{"message":{"content":{"a":1,"a":2}}}]}', '{"choices":[7]}']
+    rows = frame("model_replies", *((i, at(1), day(1), 200, body) for i, body in enumerate(bodies)))
+    assert values(parse_analysis(rows), "status") == ["error"] * len(bodies)
+
+
 def test_only_a_newer_reply_overwrites_a_verdict(warehouse, frame):
     newer = (
         1, at(1, "08:00"), day(1), 200, verdicts_body(("000001", "bearish"), ("000001", "bullish"), ("SZ1", "bullish"))

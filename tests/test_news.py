@@ -1,6 +1,9 @@
 """The rules of the news monitor, and the jobs that keep its tables."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, data_files, day, news_body, values
 from tickertide.days import DayRange
@@ -66,6 +69,19 @@ def test_lists_too_large_to_broadcast_match_the_same(spark, datasets, name):
     assert values(joined, "item_id", "matches") == values(match_keywords(stories, lists), "item_id", "matches")
 
 
+@pytest.mark.parametrize("versions", [1000, 1001], ids=["broadcast", "joined"])
+def test_the_right_one_of_many_list_versions_is_used(items, frame, versions):
+    saved = [at(1) + timedelta(hours=number) for number in range(versions)]
+    lists = frame("keyword_files", *((number, moment, f"<{number}>") for number, moment in enumerate(saved)))
+    arrivals = items(*((n, moment, str(n), f"<{n - 1}><{n}><{n + 1}>") for n, moment in enumerate(saved)))
+    assert values(news.news_hits(arrivals, lists), "item_id", "target") == [(n, f"<{n}>") for n in range(versions)]
+
+
+def test_a_digest_with_invalid_bytes_is_still_matched(items, watching):
+    damaged = items((1, at(1), "n", "黄金")).withColumn("digest", F.concat("digest", F.lit(b"\xff").cast("string")))
+    assert values(news.news_hits(damaged, watching("黄金")), "target") == ["黄金"]
+
+
 def test_keywords_come_from_a_text_file_and_a_missing_one_has_none(spark, tmp_path, items):
     (tmp_path / "watch.txt").write_text("\n 白银 \r\n黄金\n", encoding="utf-8")
     arrivals = items((1, at(1), "n", "黄金和白银"))

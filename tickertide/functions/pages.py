@@ -31,7 +31,7 @@ TITLE_RULES = (AnchorRule("A", "div", parent_class="tit_01"), AnchorRule("B", "t
 # One piece of markup and the text after it. Every branch runs to the end of the page if it is never closed, so a
 # broken page still takes linear time.
 _MARKUP = re.compile(
-    r"""<(?: (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+    r"""<(?: (?P<raw>script|style|textarea)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
            | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)(?P<whole>>?)
            | !--.*?(?:-->|\Z)
            | [!?/][^>]*+>? )
@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 # From the HTML standard: elements without content, and the open elements that a start tag ends.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,10 +52,15 @@ _ENDS = {
 }
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities decoded. Python refuses to read a number of thousands of digits."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _attribute(attributes: str, wanted: str) -> str:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return unescape("".join(spellings))
+            return _decoded("".join(spellings))
     return ""
 
 
@@ -74,13 +80,16 @@ def _links(html: str) -> Iterator[tuple[str, str, str, str]]:
         elif tag:
             while stack[-1][0] in _ENDS.get(tag, ()):
                 depth[stack.pop()[0]] -= 1
-            if tag == "a":
+            closes_itself = attributes[-2:] in ("/", " /", '"/', "'/")
+            if tag == "a" and closes_itself:
+                yield (*stack[-1], attributes, "")
+            elif tag == "a":
                 link, text = (*stack[-1], attributes), ""
-            if tag not in _VOID:
+            if tag not in _VOID and not closes_itself:
                 stack.append((tag, attributes))
                 depth[tag] += 1
         if link:
-            text += unescape(following)
+            text += _decoded(following)
     if link:
         yield (*link, text)
 

@@ -59,7 +59,7 @@ def terms_in(spark: SparkSession, text: Column, dictionaries: Sequence[Sequence[
         ]
         return pa.array(found, pa.list_(pa.string()))
 
-    return scan_texts(text, choice)
+    return scan_texts(F.make_valid_utf8(text), choice)
 
 
 def find_terms(

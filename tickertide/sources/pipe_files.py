@@ -20,11 +20,19 @@ from tickertide.functions.text import compose
 from tickertide.sources.folders import Folder
 
 _SEPARATOR = "|"
-_READER_OPTIONS = {"sep": _SEPARATOR, "escape": '"', "lineSep": "\n", "header": True, "multiLine": True}
+_READER_OPTIONS = {
+    "sep": _SEPARATOR,
+    "lineSep": "\n",
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # Left at its default, this swallows NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def _as_field(name: str) -> Column:
-    text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    text = F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
     quoted = compose('"', F.replace(text, F.lit('"'), F.lit('""')), '"')
     return F.when(text.rlike(r'[|"\r\n]'), quoted).otherwise(text)
 
