@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 
 from tests.support import at, data_files, day, news_body, page_body, rank_body, values, verdicts_body, write_inputs
+from tickertide.sources.folders import Folder
+from tickertide.sources.inputs import input_path, read_input
 from tickertide.sources.tables import Table
 from tickertide.streaming import forum, news, ranking, sentiment
 from tickertide.streaming.inbox import Inbox, replay
@@ -122,6 +124,13 @@ def test_windows_are_appended_when_they_close_and_leave_no_state(warehouse, inbo
     assert windows() == [(at(10, "01:30"), 1, 4.0), (at(10, "02:00"), 3, 2.5), (at(10, "02:30"), 2, 1.0)]
 
 
+def test_batch_jobs_see_no_heartbeats(spark, frame, tmp_path):
+    history = Inbox(Folder(spark, input_path(tmp_path, "rank_history")), "rank_history")
+    history.deliver(frame("rank_history", ranked(1, at(1), 1)))
+    history.heartbeat(at(2))
+    assert values(read_input(spark, tmp_path, "rank_history"), "ingest_ts") == [at(1)]
+
+
 def test_a_replay_refuses_to_lose_late_rows(warehouse, inbox, frame):
     history = inbox("rank_history")
     loads = [frame("rank_history", ranked(number, at(number), 1)) for number in (9, 1)]

@@ -42,8 +42,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Read an input table with its declared schema, optionally only what was captured on some days."""
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """Read an input table with its declared schema, optionally only what was captured on some days.
+
+    The table may be a stream's inbox, whose heartbeats are rows without an id; those are left out.
+    """
+    stored = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    rows = stored.where(F.col(stored.columns[0]).isNotNull())
     return rows if days == ALL_DAYS else days.select(rows, "ingest_ts")
 
 
