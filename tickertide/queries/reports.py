@@ -11,7 +11,7 @@ from tickertide.plans.backfill import backfill, daily_overview
 from tickertide.plans.calls import ChatClient, ask_model
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.session import materialize
+from tickertide.session import materialize, side_by_side
 from tickertide.sources.inputs import read_input
 
 
@@ -122,7 +122,9 @@ def report_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def digest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store every day's digest: keyword table, hot list and titles per stock, each with a commentary."""
     warehouse = Warehouse.temporary(spark)
-    hits, blocks = materialize(common.hits(spark, data_dir)), materialize(common.blocks(spark, data_dir))
+    hits, blocks = side_by_side(
+        spark, lambda: materialize(common.hits(spark, data_dir)), lambda: materialize(common.blocks(spark, data_dir))
+    )
     inputs = briefing.report_inputs(hits, common.snapshots(spark, data_dir), blocks).select("report_day", "hot")
     answered = jobs.recorded_answers(read_input(spark, data_dir, "model_replies"))(inputs)
     jobs.write_digests(warehouse, answered, news.keyword_summary(hits), blocks)

@@ -10,7 +10,7 @@ from tickertide.functions.text import strip
 from tickertide.operators.graphs import connected_components, count_neighbours, group_pagerank
 from tickertide.operators.matching import find_terms
 from tickertide.operators.timeline import asof_join
-from tickertide.session import materialize
+from tickertide.session import materialize, side_by_side
 
 REACTION_DELAY = timedelta(hours=1)
 REACTION_HORIZON = timedelta(hours=24)
@@ -33,11 +33,12 @@ def rank_reaction(
 ) -> DataFrame:
     """Per mention the stock's last rank before it and its first at least ``delay`` later, both within ``horizon``."""
     ranks = snapshots.where(F.col("rank").isNotNull()).groupBy("code", "ingest_ts")
-    edges = materialize(ranks.agg(F.max_by("rank", "row_id").alias("last"), F.min_by("rank", "row_id").alias("first")))
-    probes, moment = materialize(mentions.select("item_id", "code", "ingest_ts")), F.col("ingest_ts")
-    before = asof_join(probes, edges, "code", moment, ["ingest_ts", "last"], horizon, "before")
+    ends = ranks.agg(F.max_by("rank", "row_id").alias("last"), F.min_by("rank", "row_id").alias("first"))
+    events, moment = mentions.select("item_id", "code", "ingest_ts"), F.col("ingest_ts")
+    readings, probes = side_by_side(mentions.sparkSession, lambda: materialize(ends), lambda: materialize(events))
+    before = asof_join(probes, readings, "code", moment, ["ingest_ts", "last"], horizon, "before")
     after = asof_join(
-        probes, edges, "code", moment + delay, ["ingest_ts", "first"], horizon - delay, "after", forward=True
+        probes, readings, "code", moment + delay, ["ingest_ts", "first"], horizon - delay, "after", forward=True
     )
     return before.join(after, probes.columns).select(
         *probes.columns,
