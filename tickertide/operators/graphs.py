@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.session import materialize
+from tickertide.session import Steps, materialize
 
 # At the usual damping the error shrinks by a factor of 0.56 or better per step, so this is never reached.
 _MAX_PAGERANK_STEPS = 500
@@ -31,18 +31,19 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (one of its nodes) for every end of the text-valued edges ``a``-``b``.
+    """``node`` and ``component`` (one of its nodes) for every end of the edges ``a``-``b``, texts or bigints.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass nodes draw hash tickets and
     merge into the lowest ticket around them, so even a long chain needs only logarithmically many passes. Edges
     are first merged within their batch, which settles most small components at once. A hub's edges stay spread.
     """
-    edges = materialize(edges.select("a", "b"))
+    kind, steps = dict(edges.dtypes)["a"], Steps()
+    edges = steps.advance(edges.select("a", "b"))
     merges = []
     for step in count():
         ticket = {end: F.xxhash64(end, F.lit(step)).alias(f"{end}_ticket") for end in "ab"}
         drawn = edges.select("a", ticket["a"], "b", ticket["b"])
-        links = drawn.mapInArrow(_local_components, "node string, ticket bigint, root string")
+        links = drawn.mapInArrow(_local_components, f"node {kind}, ticket bigint, root {kind}")
         merge = materialize(links.groupBy("node").agg(F.min(F.struct("ticket", "root"))["root"].alias("component")))
         merges.append(merge)
         contracted = (
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         )
-        edges = materialize(contracted.distinct())
+        edges = steps.advance(contracted.distinct())
         if edges.isEmpty():
             break
 
@@ -95,7 +96,8 @@ def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float =
     # Ranks are scaled to a mean of 1. They start in proportion to strength, which passing on leaves unchanged.
     start = F.col("strength") / nodes.agg(F.avg("strength")).scalar()
     shortfall = (1 - damping) * (1 - start)
-    state = materialize(nodes.withColumns({"rank": start, "residual": shortfall, "direction": shortfall}))
+    steps = Steps()
+    state = steps.advance(nodes.withColumns({"rank": start, "residual": shortfall, "direction": shortfall}))
 
     def dot(left: str, right: str) -> Column:
         return F.sum(F.col(left) * F.col(right) / F.col("strength"))
@@ -109,7 +111,7 @@ def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float =
         dot("image", "image").alias("image_norm"),
     ]
     for _ in range(_MAX_PAGERANK_STEPS):
-        state = materialize(_with_image(state, members, damping))
+        state = steps.advance(_with_image(state, members, damping))
         seen = state.agg(*measures).first()
         if not seen["nodes"] or seen["worst"] <= tolerance * (1 - damping):
             return state.select("node", "strength", (F.col("rank") / max(seen["nodes"], 1)).alias("centrality"))

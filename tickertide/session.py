@@ -1,12 +1,12 @@
 """The Spark session and the shared folder for intermediate results."""
 
-import tempfile
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tickertide.sources.folders import Folder, OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 _setting_users: Counter = Counter()
 _setting_lock = threading.Lock()
 
@@ -29,7 +30,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
     spark = SparkSession.builder.appName("tickertide").config(map=options | dict(settings or {})).getOrCreate()
-    if _is_local(spark):
+    if spark.sparkContext.master.startswith("local"):
         # One machine needs one partition per core, and lists its own disk faster than a listing job can start.
         local_defaults = {
             SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
@@ -40,24 +41,40 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def shared_root(spark: SparkSession) -> Folder:
+    """The folder that ``spark.checkpoint.dir`` names, or where that is unset a folder in Spark's own warehouse."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return Folder(spark, configured)
+    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).child("tickertide")
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not _is_local(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickertide-"))
-    return context.getCheckpointDir()
+def _new_folder(spark: SparkSession, label: str, scope: list[OwnFolder] | None) -> OwnFolder:
+    folder = shared_root(spark).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    if scope is not None:
+        scope.append(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """Make a new folder under ``spark.checkpoint.dir`` that lives as long as this application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    """Make a new shared folder that lives as long as the enclosing :func:`scratch_scope`, or else the application."""
+    return _new_folder(spark, label, _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block or the decorated function ends, everything that was materialized inside it.
+
+    The block is given a function that materializes a result for the enclosing scope instead.
+    """
+    outer, folders = _scope.get(), []
+    token = _scope.set(folders)
+    try:
+        yield lambda rows: _through(_new_folder(rows.sparkSession, "rows", outer), rows)
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def _through(folder: Folder, rows: DataFrame) -> DataFrame:
@@ -76,6 +93,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through(scratch_folder(rows.sparkSession, "rows"), rows)
 
 
+class Steps:
+    """Materializes the successive states of an iteration, keeping only the latest, for the scope that it began in."""
+
+    def __init__(self) -> None:
+        self._scope = _scope.get()
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, _new_folder(rows.sparkSession, "step", self._scope)
+        stored = _through(self._latest, rows)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files go when the block ends. ``spark`` is the session that reads them."""
@@ -121,5 +153,5 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the cores which one leaves idle serve another. Waits for them all."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
