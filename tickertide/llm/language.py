@@ -20,6 +20,8 @@ MIN_MARGIN = 0.01
 _EXCERPT_CHARACTERS = 256
 # A long text soon becomes its own best dictionary, so it is compressed in independent segments.
 _SEGMENT_BYTES = 1024
+# A frame that would shrink by only a few bytes is stored raw, alike for all languages. With this tail none is.
+_TAIL = b" " * 64
 _MARGIN_AT_HALF_SCORE = 0.02
 
 
@@ -60,7 +62,7 @@ def _compressor(content: bytes, largest: int) -> zstandard.ZstdCompressor:
 def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """One row per text and one column per compressor."""
     segmented = [
-        [text[start : start + _SEGMENT_BYTES] for start in range(0, len(text), _SEGMENT_BYTES)]
+        [b" " + text[start : start + _SEGMENT_BYTES] + _TAIL for start in range(0, len(text), _SEGMENT_BYTES)]
         for text in encoded_texts(lower_letters(texts))
     ]
     sizes = [[sum(map(len, map(each.compress, segments))) for segments in segmented] for each in compressors]
