@@ -2,7 +2,7 @@
 
 Abuse is often aimed at certain groups, so a plain classifier learns to flag their very names. Here each labelled
 sentence that names a group is rewritten to name others, and the squared change in its logit is added to the loss
-(Garg et al., 2019). The model is a sparse logistic regression on cues: words, and the stems that words begin with.
+(Garg et al., 2019). The model is a sparse logistic regression on cues: words, and the stems of longer words.
 """
 
 import math
@@ -38,6 +38,7 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SATURATION = 4
 _MIN_LIFT = 3.0
+_RIDGE = 0.03
 _TOLERANCE = 1e-7
 
 
@@ -60,7 +61,9 @@ class _CueFinder:
 
     def presence(self, letters: str) -> dict[int, float]:
         """By cue number, a value from 1 to 2 that grows with the first few occurrences."""
-        found = Counter(number for _, number in self._automaton.iter(f" {letters} ")) if len(self._automaton) else {}
+        text = f" {letters} "
+        matches = self._automaton.iter(text) if len(self._automaton) else ()
+        found = Counter(number for end, number in matches if text[end] == " " or text[end + 1] != " ")
         return {number: math.sqrt(min(count, _SATURATION)) for number, count in found.items()}
 
     def in_each(self, texts: pa.Array) -> Iterator[dict[int, float]]:
@@ -72,8 +75,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text", 1 << 22):
         counts = Counter(), Counter()
         for letters, label in zip(lower_letters(block["text"]).to_pylist(), block["label"].to_pylist()):
-            words = [f" {word} " for word in set(letters.split())]
-            counts[label].update({word[: length + 1] for word in words for length in _STEM_LENGTHS}.union(words))
+            words = set(letters.split())
+            stems = {f" {word[:length]}" for word in words for length in _STEM_LENGTHS if length < len(word)}
+            counts[label].update(stems.union(f" {word} " for word in words))
         for label, counted in enumerate(counts):
             yield pa.record_batch([list(counted), [label] * len(counted), list(counted.values())], schema=schema)
 
@@ -182,14 +186,15 @@ def train_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     documents_per_label: int = 6000,
     max_cues: int = 1000,
-    sparsity: float = 0.3,
+    sparsity: float = 0.2,
 ) -> ToxicityModel:
     """Fit on at most ``documents_per_label`` toxic (1) and clean (0) documents of ``labels`` (doc_id, label).
 
     ``fairness`` weighs the counterfactual penalty, for which ``identity_terms`` lists lower-case words; 0 gives a
     plain classifier. The ``max_cues`` most telling cues are offered to the fit, and ``sparsity`` is the price of a
-    unit of weight. No weight is negative, so padding an insult with harmless text cannot hide it. Unless both labels
-    occur there is nothing to learn, and the model gives every text 0.5.
+    unit of weight. No weight is negative, so padding an insult with harmless text cannot hide it. Scores take both
+    labels as equally likely beforehand, so they mean the same whether or not the bound has cut a class. Unless both
+    labels occur there is nothing to learn, and the model gives every text 0.5.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = materialize(labelled_sample(texts, labels, documents_per_label))
@@ -197,8 +202,10 @@ def train_toxicity(
     if len(sizes) < 2:
         return ToxicityModel({}, 0.0)
     cues = _telling_cues(sample, sizes[0], sizes[1], max_cues)
-    weights, bias = _fit(_examples(sample, cues), fairness * _swap_penalty(sample, cues, identity_terms), sparsity)
-    return ToxicityModel({cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}, bias)
+    penalty = fairness * _swap_penalty(sample, cues, identity_terms) + _RIDGE * np.eye(len(cues))
+    weights, bias = _fit(_examples(sample, cues), penalty, sparsity)
+    kept = {cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}
+    return ToxicityModel(kept, bias + math.log(sizes[0] / sizes[1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
