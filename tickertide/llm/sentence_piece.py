@@ -25,8 +25,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _BLOCK_BYTES = 1 << 21
 _ROWS_DECODED_AT_ONCE = 512
-# The library gives one replacement character for each byte that is not part of a character.
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
+# The library gives one replacement character for each byte that is not part of a character, and no character spans a
+# control id. Bytes 254 and 255 are never part of one, so the first can stand for both and the second for a control.
+_CONTROL = b"\xff"
+_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\N{REPLACEMENT CHARACTER}") | {0xDCFF: None}
 # Texts on which a model that normalises, trims or does not add a leading space would show it.
 _PROBES = ("The  quick brown foxes jumped, 1234 times. ", " ﬁＡé\t\n\N{TEST TUBE}\N{IDEOGRAPHIC SPACE}tokenisation")
 
@@ -79,12 +81,13 @@ class PieceModel:
         """The texts of lists of ids, neither of which is null."""
         pieces = ids.flatten().to_numpy()
         data, piece_offsets = byte_view(self.surfaces.take(pieces))
-        offsets = piece_offsets[offsets_of(ids.value_lengths().to_numpy())]
-        # The space that encoding put in front belongs to the first piece that spells anything.
-        first_spelt = np.searchsorted(piece_offsets, offsets[:-1], "right") - 1
-        starts = offsets[:-1] + np.append(self.begins_word[pieces], False)[first_spelt]
-        spelt = data.tobytes()
-        return pa.array([_as_text(spelt[start:end]) for start, end in zip(starts, offsets[1:])], pa.string())
+        edges = offsets_of(ids.value_lengths().to_numpy())
+        # The space that encoding put in front belongs to the first piece that is not a control id.
+        spelling = np.flatnonzero(np.append(data[piece_offsets[:-1]] != ord(_CONTROL), True))
+        first = spelling[np.searchsorted(spelling, edges[:-1])]
+        starts = piece_offsets[first] + np.append(self.begins_word[pieces], False)[first]
+        spelt, ends = data.tobytes(), piece_offsets[edges[1:]]
+        return pa.array([_as_text(spelt[start:end]) for start, end in zip(starts, ends)], pa.string())
 
 
 def _as_text(spelt: bytes) -> str:
@@ -125,7 +128,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     neighbours = sorted({(id_of[left], id_of[right]) for text in id_of for left, right in pairwise(text)})
     spelling = {piece: text.encode() for text, piece in id_of.items()}
     begins_word = np.array([spelling.get(piece, b"").startswith(b" ") for piece in every_id])
-    spelling |= {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
+    spelling |= {piece: bytes([min(byte, 254)]) for byte, piece in enumerate(byte_ids)}
+    spelling |= dict.fromkeys(filter(library.is_control, every_id), _CONTROL)
 
     model = PieceModel(
         merges=MergeTable.of(merges),
