@@ -54,23 +54,23 @@ def test_only_an_arrival_with_text_uses_up_its_id_and_only_for_the_day(items, wa
     assert values(news.news_hits(arrivals, watching("黄金")), "item_id") == [2, 5, 6]
 
 
-@pytest.mark.parametrize("limit", [0, 10_000], ids=["joined", "broadcast"])
+@pytest.mark.parametrize("limit", [1, 10_000], ids=["many shards", "one shard"])
 def test_a_list_holds_for_years_after_it_was_saved(items, frame, limit):
     lists = frame("keyword_files", (1, at(1).replace(year=2020), "黄金"), (2, at(1).replace(year=2022), "白银"))
     arrivals = items(*((year, at(20).replace(year=year), "n", "黄金白银") for year in (2019, 2021, 2030)))
-    matched = match_keywords(arrivals, lists, max_broadcast_characters=limit)
+    matched = match_keywords(arrivals, lists, shard_characters=limit)
     assert values(matched, "item_id", "matches") == [(2019, []), (2021, ["黄金"]), (2030, ["白银"])]
 
 
 @pytest.mark.parametrize("name", ["medium", "odd"])
-def test_lists_too_large_to_broadcast_match_the_same(spark, datasets, name):
+def test_lists_cut_into_shards_match_the_same(spark, datasets, name):
     stories, lists = common.stories(spark, datasets[name]), common.keyword_files(spark, datasets[name])
-    joined = match_keywords(stories, lists, max_broadcast_characters=0)
-    assert values(joined, "item_id", "matches") == values(match_keywords(stories, lists), "item_id", "matches")
+    sharded = match_keywords(stories, lists, lists.agg(F.sum(F.length("body"))).first()[0] // 8)
+    assert values(sharded, "item_id", "matches") == values(match_keywords(stories, lists), "item_id", "matches")
 
 
-@pytest.mark.parametrize("versions", [1000, 1001], ids=["broadcast", "joined"])
-def test_the_right_one_of_many_list_versions_is_used(items, frame, versions):
+def test_the_right_one_of_many_list_versions_is_used(items, frame):
+    versions = 1001
     saved = [at(1) + timedelta(hours=number) for number in range(versions)]
     lists = frame("keyword_files", *((number, moment, f"<{number}>") for number, moment in enumerate(saved)))
     arrivals = items(*((n, moment, str(n), f"<{n - 1}><{n}><{n + 1}>") for n, moment in enumerate(saved)))

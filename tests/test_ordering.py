@@ -69,7 +69,7 @@ def test_asof_join(frame, forward):
     assert values(joined, "id", "found.id") == [(i, nearest(key, moment)) for key, moment, i in probes]
 
 
-@pytest.mark.parametrize("limit", [0, 1000], ids=["joined", "broadcast"])
+@pytest.mark.parametrize("limit", [4, 1000], ids=["many shards", "one shard"])
 def test_all_terms_are_found_whatever_the_dictionarys_size(frame, limit):
     texts = ["甲银行与甲银", "*ST乙 .* 🚀辛", "", None, "x" * 5000 + "甲", "a\nb"]
     terms = ["甲银行", "甲银", "甲", "甲", "银行业", ".*", "*ST乙", "🚀辛", "a\nb", "?", "", None]

@@ -4,7 +4,7 @@ Built-ins such as ``date_trunc`` and ``date_format`` pass through the session's
 fall into a daylight-saving gap there. These do not, so results are the same on every cluster.
 """
 
-from datetime import time, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def moment_literal(moment: datetime) -> Column:
+    """A wall-clock time as a constant; ``lit`` would take it for an instant in the machine's time zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def capture_day() -> Column:
     """The column ``day``: a row belongs to the date on which it was captured."""
     return F.col("ingest_ts").cast("date").alias("day")

@@ -1,16 +1,14 @@
 """The watch list: a text with one keyword per line, highest priority first, saved in versions over time."""
 
-from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.arrays import or_empty
 from tickertide.functions.text import strip
-from tickertide.operators.matching import MAX_BROADCAST_CHARACTERS, collect_if_small, terms_in
-
-_MAX_BROADCAST_VERSIONS = 1000
+from tickertide.operators.matching import SHARD_CHARACTERS, Dictionary, with_matches
 
 
 def _keywords_of(body: Column) -> Column:
@@ -40,55 +38,16 @@ def newest_for_all_time(keyword_files: DataFrame) -> DataFrame:
     )
 
 
-def match_keywords(
-    news: DataFrame, keyword_files: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
-) -> DataFrame:
-    """Add ``matches``: the keywords in force at ``ingest_ts`` that occur literally in ``digest``, by priority.
-
-    The files are measured first. If they are small, every version is broadcast as an automaton, which scans a
-    digest once instead of once per keyword. Otherwise the lists are joined to the news.
-    """
-    parsed = keyword_files.select("saved_ts", "version_id", _keywords_of(F.col("body")).alias("keywords"))
-    length = F.length(F.array_join("keywords", ""))
-    versions = collect_if_small(parsed, length, _MAX_BROADCAST_VERSIONS, max_broadcast_characters)
-    if versions is None:
-        return _match_by_join(news, keyword_files)
-    versions.sort()
-    lists = [[], *(version["keywords"] for version in versions)]
-    in_force = F.expr(_count_passed([version["saved_ts"] for version in versions]))
-    return news.withColumn("matches", terms_in(news.sparkSession, F.col("digest"), lists, in_force))
-
-
-def _count_passed(moments: Sequence[datetime], passed: int = 0) -> str:
-    """SQL that counts, by halving, how many of the sorted moments are not after ``ingest_ts``."""
-    if not moments:
-        return str(passed)
-    half = len(moments) // 2
-    earlier, later = _count_passed(moments[:half], passed), _count_passed(moments[half + 1 :], passed + half + 1)
-    return f"if(ingest_ts < TIMESTAMP_NTZ '{moments[half]}', {earlier}, {later})"
-
-
-def _match_by_join(news: DataFrame, keyword_files: DataFrame) -> DataFrame:
-    """Each version is listed under the months in which it held, which makes its lookup an equi-join.
-
-    News after the last change looks under that change's month.
-    """
-    last_month = F.trunc(F.coalesce("valid_to", "valid_from").cast("date"), "month")
-    months = F.sequence(F.trunc(F.col("valid_from").cast("date"), "month"), last_month, F.expr("INTERVAL 1 MONTH"))
-    lists = watch_lists(keyword_files).withColumn("list_month", F.explode(months))
-    last_change = keyword_files.agg(F.max("saved_ts").cast("date")).scalar()
-    moment = F.col("ingest_ts")
-    in_force = (
-        (F.col("lookup_month") == F.col("list_month"))
-        & (moment >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
-    )
-    matches = F.filter("keywords", lambda keyword: F.col("digest").contains(keyword))
-    return (
-        news.withColumn("lookup_month", F.trunc(F.least(moment.cast("date"), last_change), "month"))
-        .join(lists, in_force, "left")
-        .select(*news.columns, or_empty(matches).alias("matches"))
+def match_keywords(news: DataFrame, keyword_files: DataFrame, shard_characters: int = SHARD_CHARACTERS) -> DataFrame:
+    """Add ``matches``: the keywords in force at ``ingest_ts`` that occur literally in ``digest``, by priority."""
+    parsed = keyword_files.select("saved_ts", "version_id", _keywords_of(F.col("body")))
+    versions = parsed.coalesce(1).sortWithinPartitions("saved_ts", "version_id").drop("version_id").toLocalIterator()
+    lists = (
+        Dictionary(keywords, saved, replaced)
+        for (saved, keywords), (replaced, _) in pairwise(chain(versions, [(datetime.max, [])]))
+        if saved < replaced
     )
+    return with_matches(news, F.col("digest"), F.col("ingest_ts"), lists, shard_characters)
 
 
 def tag_first_keyword(news: DataFrame, keyword_files: DataFrame) -> DataFrame:

@@ -1,81 +1,94 @@
-"""Finding every term of a dictionary in every text, at a cost that does not grow with the dictionary."""
+"""Finding every term of a dictionary in every text, with Aho-Corasick automata.
 
-from collections.abc import Sequence
+A text is scanned once per shard of the dictionary, whatever the number and length of the terms in it. Shards have a
+bounded size and are used one after another, so no machine ever holds more than one.
+"""
 
+from collections.abc import Iterable, Iterator
+from datetime import datetime
+from typing import NamedTuple
+
+import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions.text import ngrams
-
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
+from tickertide.functions.clock import moment_literal
+from tickertide.session import Steps
 
 # An automaton takes about 50 bytes per character, so this allows some 100 MB: dozens of markets' stock names.
-MAX_BROADCAST_CHARACTERS = 2_000_000
-_MAX_BROADCAST_TERMS = 200_000
-_UNEVENNESS = 25
+SHARD_CHARACTERS = 2_000_000
 
 
-def collect_if_small(rows: DataFrame, length: Column, max_rows: int, max_characters: int) -> list[Row] | None:
-    """The rows, if they are few and short enough to be broadcast as automata; otherwise ``None``.
+class Dictionary(NamedTuple):
+    """Distinct, non-empty terms that apply to the texts of the time from ``since`` until just before ``until``."""
 
-    One bounded read decides: it stops after ``max_rows``, and leaves out a row far longer than its fair share.
-    """
-    if ahocorasick is None:
-        return None
-    length = F.coalesce(length, F.lit(0))
-    row_if_short = F.when(length <= _UNEVENNESS * max_characters / max_rows, F.struct("*"))
-    taken = rows.select(row_if_short, length).take(max_rows + 1)
-    fits = len(taken) <= max_rows and all(row is not None for row, _ in taken)
-    return [row for row, _ in taken] if fits and sum(characters for _, characters in taken) <= max_characters else None
+    terms: Iterable[str]
+    since: datetime = datetime.min
+    until: datetime = datetime.max
 
 
-def terms_in(spark: SparkSession, text: Column, dictionaries: Sequence[Sequence[str]], choice: Column) -> Column:
-    """The terms of dictionary number ``choice`` that occur in the text, in the dictionary's order.
+_Shard = dict[tuple[datetime, datetime], list[str]]
+
+
+def _shards(dictionaries: Iterable[Dictionary], max_characters: int) -> Iterator[_Shard]:
+    """The terms in order, by period, in shards of ``max_characters``; a longer term is a shard by itself."""
+    shard: _Shard = {}
+    size = 0
+    for terms, since, until in dictionaries:
+        for term in terms:
+            if shard and size + len(term) > max_characters:
+                yield shard
+                shard, size = {}, 0
+            shard.setdefault((since, until), []).append(term)
+            size += len(term)
+    yield shard
 
-    Each text is scanned once, by an Aho-Corasick automaton. Terms must be distinct and not empty.
-    """
 
-    def build(terms: Sequence[str]):
-        automaton = ahocorasick.Automaton()
-        for entry in enumerate(terms):
+def _scan(shard: _Shard, text: Column, moment: Column) -> Column:
+    automata = {period: ahocorasick.Automaton() for period in shard}
+    for period, automaton in automata.items():
+        for entry in enumerate(shard[period]):
             automaton.add_word(entry[1], entry)
         automaton.make_automaton()
-        return automaton
-
-    shared = spark.sparkContext.broadcast([build(terms) if terms else None for terms in dictionaries])
 
     @F.arrow_udf("array<string>")
-    def scan_texts(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        automata = shared.value
-        found = [
-            [term for _, term in sorted({entry for _, entry in automata[number].iter(value)})]
-            if value and automata[number]
-            else []
-            for value, number in zip(texts.to_numpy(zero_copy_only=False), choices.to_numpy().tolist())
-        ]
+    def scan_texts(texts: pa.Array, moments: pa.Array) -> pa.Array:
+        values, times = texts.fill_null("").to_numpy(zero_copy_only=False), moments.to_numpy(zero_copy_only=False)
+        found = [()] * len(values)
+        for (since, until), automaton in automata.items():
+            for row in np.flatnonzero((times >= np.datetime64(since)) & (times < np.datetime64(until))).tolist():
+                found[row] = [term for _, term in sorted({entry for _, entry in automaton.iter(values[row])})]
         return pa.array(found, pa.list_(pa.string()))
 
-    return scan_texts(F.make_valid_utf8(text), choice)
+    return scan_texts(F.make_valid_utf8(text), moment)
 
 
-def find_terms(
-    texts: DataFrame, column: str, terms: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
+def with_matches(
+    rows: DataFrame,
+    text: Column,
+    moment: Column,
+    dictionaries: Iterable[Dictionary],
+    shard_characters: int = SHARD_CHARACTERS,
 ) -> DataFrame:
+    """Add ``matches``: the terms in ``text``, in the order of the dictionary whose period holds ``moment``.
+
+    Periods must not overlap. The dictionaries are read once, as the shards are built.
+    """
+    shards, steps = _shards(dictionaries, shard_characters), Steps()
+    rows = rows.withColumn("matches", _scan(next(shards), text, moment))
+    for shard in shards:
+        rows = steps.advance(rows).withColumn("matches", F.concat("matches", _scan(shard, text, moment)))
+    return rows
+
+
+def find_terms(texts: DataFrame, column: str, terms: DataFrame, shard_characters: int = SHARD_CHARACTERS) -> DataFrame:
     """Each row of ``texts`` once for every term that occurs literally in ``column``, also inside a longer term.
 
-    ``terms`` has one column, which the result gains. A dictionary that is too large to broadcast is
-    joined to the texts' substrings instead, with the same result.
+    ``terms`` has one column, which the result gains.
     """
     (term,) = terms.columns
-    terms = terms.where(F.col(term) != "")
-    collected = collect_if_small(terms, F.length(term), _MAX_BROADCAST_TERMS, max_broadcast_characters)
-    if collected is not None:
-        dictionary = sorted({row[0] for row in collected})
-        return texts.withColumn(term, F.explode(terms_in(texts.sparkSession, F.col(column), [dictionary], F.lit(0))))
-    lengths = sorted(terms.agg(F.collect_set(F.length(term))).first()[0]) or [1]
-    substrings = F.array_distinct(F.concat(*(ngrams(column, length) for length in lengths)))
-    return texts.withColumn(term, F.explode(substrings)).join(terms, term, "left_semi").select(*texts.columns, term)
+    distinct = (row[0] for row in terms.where(F.col(term) != "").distinct().toLocalIterator(prefetchPartitions=True))
+    matched = with_matches(texts, F.col(column), moment_literal(datetime.min), [Dictionary(distinct)], shard_characters)
+    return matched.select(*texts.columns, F.explode("matches").alias(term))
