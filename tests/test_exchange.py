@@ -15,6 +15,7 @@ from tickertide.plans import exchange, landing
 from tickertide.session import session_setting
 from tickertide.sources import archive
 from tickertide.sources.folders import Folder
+from tickertide.sources.inputs import read_input
 from tickertide.sources.pipe_files import read_pipe_files, write_pipe_files
 
 COMMENTS = "day date, code string, name string, rank int, title string"
@@ -69,6 +70,27 @@ def test_a_folder_imports_like_a_table_of_its_files_also_site_by_site(spark, war
     assert set(values(rejected, "reason")) == {"unexpected_name", "invalid_date", "not_utf8", "too_many_fields"}
 
 
+def test_files_read_in_small_pieces_give_the_same_records(spark, datasets, tmp_path):
+    for file in run_sql(datasets["odd"], "SELECT * FROM archive_files"):
+        (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file["file_path"]).write_bytes(file["body"])
+    pieces = archive.read_archive_folder(spark, str(tmp_path), piece_bytes=7)
+    whole = read_input(spark, datasets["odd"], "archive_files")
+    assert pieces.count() > 2 * whole.count()
+    for read in (archive.read_news_csv, archive.read_rank_csv):
+        assert_same_rows(records(read(pieces)), records(read(whole)))
+
+
+@pytest.mark.parametrize("body", [b"", b"header\n", b"header\n\xff|\xff"])
+def test_a_file_that_has_lost_its_records_leaves_none_behind(warehouse, frame, body):
+    north, south = "north/2024_03_01_bot1_raw.csv", "south/2024_03_01_bot1_raw.csv"
+    before = frame("archive_files", (north, b"header\n1|a|x\n1|2|3|4"), (south, b"header\n2|b|y"))
+    exchange.import_archive(warehouse, before, "archived_news")
+    exchange.import_archive(warehouse, frame("archive_files", (north, body), (south, None)), "archived_news")
+    assert values(warehouse["archived_news"].read(), "file_path") == [south]
+    assert "too_many_fields" not in values(warehouse["rejected_records"].read(), "reason")
+
+
 def test_huge_fields_open_quotes_and_unreadable_files_disturb_nothing(frame):
     huge = '引"号|\n' * 50_000
     body = 'datetime|content|target\n1|"' + huge.replace('"', '""') + '"|黄金\n2|"never closed|\n3'
@@ -119,6 +141,13 @@ def test_exporting_comments_again_replaces_only_that_stocks_file(frame, folder):
     }
 
 
+def test_a_stock_whose_name_was_corrected_still_has_one_file(frame, folder):
+    exchange.export_comments(frame(COMMENTS, (day(1), "000001", "未知_股票", 1, "旧")), folder)
+    exchange.export_comments(frame(COMMENTS, *((day(n), "000001", "平安", 1, "新") for n in (1, 2))), folder)
+    files = ["2024_03_01/2024_03_01_未知_股票_000001.csv", "2024_03_02/2024_03_02_平安_000001.csv"]
+    assert contents(folder) == dict.fromkeys(files, "rank|title\n1|新\n".encode("utf-8-sig"))
+
+
 def test_any_text_survives_the_round_trip(frame, folder):
     alphabet = ["|", '"', "\\", "\r", "\n", "\0", "#", " ", "\t", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "🚀"]
     texts = ["".join(characters) for length in (1, 2, 3) for characters in product(alphabet, repeat=length)]

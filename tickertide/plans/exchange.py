@@ -1,10 +1,13 @@
 """Jobs that exchange data with single-machine installations: importing their files and writing files for them."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.days import ALL_DAYS, DayRange
-from tickertide.functions.clock import day_label, second_text, to_second
+from tickertide.functions.clock import day_label, parse_day_label, second_text, to_second
 from tickertide.functions.stocks import is_code
 from tickertide.functions.text import compose
 from tickertide.operators.ordering import arrival_order, first_rows
@@ -27,13 +30,18 @@ _OBSERVATION_KEY = ["datetime", "code"]
 def import_archive(warehouse: Warehouse, files: DataFrame, table_name: str) -> None:
     """Load the files that belong in one of the ``ARCHIVE_TABLES``, and list what was skipped in quarantine.
 
-    A file that is imported again replaces its earlier records; other sites' records of the same day stay.
+    A file that is imported again replaces its earlier records, also by none; other sites' records of its day stay.
     """
     with materialized(_READERS[table_name](files)) as records:
+        table, read = warehouse[table_name], archive.files_read(records)
+
+        def renewed(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+            return lambda stored: stored.join(read.select("file_path"), "file_path", "left_anti").unionByName(rows)
+
         side_by_side(
             warehouse.spark,
-            lambda: warehouse[table_name].replace_groups(archive.accepted(records), ["file_path"]),
-            lambda: warehouse["rejected_records"].insert_new(archive.skipped(records), ["file_path", "record_number"]),
+            lambda: table.rewrite(read.dropna(), renewed(archive.accepted(records).select(table.columns))),
+            lambda: warehouse["rejected_records"].rewrite(archive.SKIP_REASONS, renewed(archive.skipped(records))),
         )
 
 
@@ -105,11 +113,26 @@ def export_rank_snapshots(snapshots: DataFrame, folder: Folder) -> int:
     return write_pipe_files(stamped, folder, file_name, archive.RANK_HEADER, arrival_order(snapshots))
 
 
+def _comment_files(folder: Folder) -> DataFrame:
+    """The path of the ``existing`` file of each ``day`` and ``code`` in an export folder."""
+    folder.create()
+    listed = folder.spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    path = F.substr(F.col("path"), F.lit(len(folder.qualified()) + 2))
+    layout = rf"(?s)\A([0-9_]{{10}})/\1_[^/]*_([^/_]*){re.escape(archive.COMMENT_SUFFIX)}\z"
+    day, code = parse_day_label(F.regexp_extract(path, layout, 1)), F.regexp_extract(path, layout, 2)
+    return listed.groupBy(day.alias("day"), code.alias("code")).agg(F.min(path).alias("existing"))
+
+
 def export_comments(comments: DataFrame, folder: Folder) -> int:
-    """Write one file of titles per day and stock, as DAY/DAY_NAME_CODE.csv."""
+    """Write one file of titles per day and stock, as DAY/DAY_NAME_CODE.csv.
+
+    A stock that already has a file for the day has that one replaced, even if its name has since been corrected.
+    So readers never see it twice, and nothing in the folder is ever removed.
+    """
     day, name = day_label("day"), F.replace("name", F.lit("/"), F.lit("-"))
-    file_path = compose(day, "/", day, "_", name, "_", F.col("code"), archive.COMMENT_SUFFIX)
-    return write_pipe_files(comments, folder, file_path, archive.COMMENT_HEADER, ["rank"])
+    new_path = compose(day, "/", day, "_", name, "_", F.col("code"), archive.COMMENT_SUFFIX)
+    placed = comments.join(_comment_files(folder), ["day", "code"], "left")
+    return write_pipe_files(placed, folder, F.coalesce("existing", new_path), archive.COMMENT_HEADER, ["rank"])
 
 
 def export_data_folder(warehouse: Warehouse, folder: Folder, days: DayRange = ALL_DAYS) -> dict[str, int]:

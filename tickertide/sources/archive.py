@@ -1,18 +1,24 @@
 """The data folders of single-machine installations: daily pipe-separated files, dirty in every possible way.
 
-Files come as rows of ``file_path`` and ``body``. Each reader returns all of its files' records, with a
+Files come as rows of ``file_path`` and ``body``. A large one may come as several rows of whole records, each with the
+number of its ``first_record``. Each reader returns all of its files' records, headers included, with a
 ``reason`` on those that must be skipped; :func:`accepted` and :func:`skipped` tell the two apart.
 """
 
+import codecs
 import re
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.functions.clock import parse_day_label, parse_moment
 from tickertide.functions.text import compose, decimal_number, whole_number
-from tickertide.sources.folders import Folder
+from tickertide.sources.folders import Folder, open_store
 
 # The folders, file name endings and headers of an installation's data folder.
 NEWS_FOLDER, NEWS_SUFFIX = "bot1_data/raw_data/", "_bot1_raw.csv"
@@ -40,15 +46,61 @@ _COMMENT_FILES = _FileKind(COMMENT_FOLDER, f"{COMMENT_FOLDER}{_DAY}/[^/]*{re.esc
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^|\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:\|{_FIELD})*+"
+_RECORD_IN_BYTES = re.compile(_RECORD.replace(r"\z", r"\Z").encode())
+
+SKIP_REASONS = ("unexpected_name", "invalid_date", "unreadable", "not_utf8", "too_many_fields")
+
+
+def _pieces(read_blocks: Callable[[], Iterator[bytes]]) -> Iterator[tuple[int, bytes | None]]:
+    """A file as (first record's number, whole records). A file that is not UTF-8 gives only its first bad bytes."""
+    try:
+        for _ in codecs.iterdecode(read_blocks(), "utf-8"):
+            pass
+    except (OSError, UnicodeDecodeError) as flaw:
+        yield 0, flaw.object[flaw.start : flaw.end] if isinstance(flaw, UnicodeDecodeError) else None
+        return
+    first_record, pending = 0, b""
+    for block in read_blocks():
+        after_bom = len(codecs.BOM_UTF8) * (first_record == 0 and pending.startswith(codecs.BOM_UTF8))
+        starts = [record.start() for record in _RECORD_IN_BYTES.finditer(pending, after_bom)]
+        # The last record may go on in the next block.
+        if len(starts) > 1:
+            yield first_record, pending[: starts[-1]]
+            first_record, pending = first_record + len(starts) - 1, pending[starts[-1] :]
+        pending += block
+    yield first_record, pending
+
+
+def _file_paths(root: str) -> pa.Array:
+    """The relative paths of the files that are not hidden. Spark's own listing would leave out the empty ones."""
+    store, folder = open_store(root)
+    entries = store.get_file_info(FileSelector(folder, recursive=True))
+    paths = (entry.path.removeprefix(f"{folder}/") for entry in entries if entry.is_file)
+    return pa.array([path for path in paths if not re.search("(^|/)[_.]", path)], pa.string())
+
+
+def read_archive_folder(spark: SparkSession, path: str, piece_bytes: int = 1 << 22) -> DataFrame:
+    """Every file below a folder, by its relative ``file_path``, streamed in pieces of about ``piece_bytes``.
+
+    ``body`` is null if a file cannot be read. Only paths are shuffled, and each action reads the files again.
+    """
+    root = Folder(spark, path).qualified()
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = open_store(root)
+
+        def read_blocks(file_path: str) -> Iterator[bytes]:
+            with store.open_input_stream(f"{folder}/{file_path}", compression=None) as source:
+                yield from iter(partial(source.read, piece_bytes), b"")
 
+        for file_path in (file_path for batch in batches for file_path in batch["file_path"].to_pylist()):
+            for first_record, body in _pieces(partial(read_blocks, file_path)):
+                bodies = pa.array([body], pa.binary())
+                yield pa.record_batch({"file_path": [file_path], "first_record": [first_record], "body": bodies})
 
-def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every non-empty file below a folder, by its relative ``file_path``. ``body`` is null if it cannot be read."""
-    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    files = spark.read.format("binaryFile").options(**options).load(path)
-    relative = F.substr(F.col("path"), F.lit(len(Folder(spark, path).qualified()) + 2))
-    listed = files.select("path").join(files.select("path", "content"), "path", "left")
-    return listed.select(relative.alias("file_path"), F.col("content").alias("body"))
+    paths = spark.createDataFrame(pa.table({"file_path": _file_paths(root)}))
+    dealt = paths.repartition(spark.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(read_files, "file_path string, first_record bigint, body binary")
 
 
 def _split_fields(record: Column) -> Column:
@@ -62,7 +114,8 @@ def _split_fields(record: Column) -> Column:
 
 
 def _records(files: DataFrame, kind: _FileKind) -> DataFrame:
-    """One row per record after the header, with its fields as text, and one row per file that is skipped whole."""
+    """One row per record, with its fields as text, and one row per file that is empty or is skipped whole."""
+    first_record = F.col("first_record").cast("int") if "first_record" in files.columns else F.lit(0)
     label = F.regexp_extract("file_path", rf"(?:\A|/){kind.dated_path}\z", 1)
     text = F.col("body").cast("string")
     file_flaw = (
@@ -71,17 +124,20 @@ def _records(files: DataFrame, kind: _FileKind) -> DataFrame:
         .when(text.isNull(), "unreadable")
         .when(~F.is_valid_utf8(text), "not_utf8")
     )
-    without_bom = F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
+    without_bom = F.when(first_record == 0, F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))).otherwise(text)
     records = F.when(F.col("file_flaw").isNull(), F.regexp_extract_all(without_bom, F.lit(_RECORD), 0))
     rows = (
         files.where((label != "") | F.col("file_path").contains(kind.folder))
         .withColumn("day", parse_day_label(label))
         .withColumn("file_flaw", file_flaw)
-        .select("file_path", "day", "file_flaw", F.posexplode_outer(records).alias("record_number", "record"))
-        .where(F.col("file_flaw").isNotNull() | (F.col("record_number") > 0))
+        .where(F.col("file_flaw").isNull() | (first_record == 0))
+        .withColumn("offset", first_record)
+        .select("file_path", "day", "file_flaw", "offset", F.posexplode_outer(records).alias("index", "record"))
+        .withColumn("record_number", F.col("offset") + F.col("index"))
         .withColumn("fields", _split_fields(F.col("record")))
     )
-    reason = F.coalesce("file_flaw", F.when(F.size("fields") > len(kind.header), "too_many_fields"))
+    too_wide = (F.col("record_number") > 0) & (F.size("fields") > len(kind.header))
+    reason = F.coalesce("file_flaw", F.when(too_wide, "too_many_fields"))
     values = [F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(kind.header)]
     evidence = F.when(reason.isNotNull(), F.col("record")).alias("record")
     return rows.select("file_path", "day", *values, "record_number", evidence, reason.alias("reason"))
@@ -121,10 +177,16 @@ def read_comment_csv(files: DataFrame) -> DataFrame:
 
 
 def accepted(records: DataFrame) -> DataFrame:
-    """The usable records."""
-    return records.where(F.col("reason").isNull()).drop("record_number", "record", "reason")
+    """The usable records after the headers."""
+    usable = F.col("reason").isNull() & (F.col("record_number") > 0)
+    return records.where(usable).drop("record_number", "record", "reason")
 
 
 def skipped(records: DataFrame) -> DataFrame:
     """The skipped records with their number and raw text, and the skipped files, which have neither."""
     return records.where(F.col("reason").isNotNull()).select("file_path", "record_number", "record", "reason")
+
+
+def files_read(records: DataFrame) -> DataFrame:
+    """``file_path`` and ``day`` of every file that could be opened, also if it is empty or was skipped."""
+    return records.where(~F.col("reason").eqNullSafe("unreadable")).select("file_path", "day").distinct()

@@ -1,10 +1,19 @@
 """Folders on any file system that Spark can reach. Only names and small notes pass through here, never data."""
 
+import re
 from dataclasses import dataclass, field
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_store(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path as Hadoop spells it, for tasks that read or write files themselves."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", qualified_path, re.DOTALL).groups()
+    store, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return store, root.rstrip("/") + path
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, which need not exist yet."""

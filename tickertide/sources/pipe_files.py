@@ -3,7 +3,6 @@
 The dialect is UTF-8 with a byte order mark, one header, LF line ends, and double quotes that are doubled inside.
 """
 
-import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,12 +11,11 @@ from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import compose
-from tickertide.sources.folders import Folder
+from tickertide.sources.folders import Folder, open_store
 
 _SEPARATOR = "|"
 _READER_OPTIONS = {
@@ -37,13 +35,6 @@ def _as_field(name: str) -> Column:
     return F.when(text.rlike(r'[|"\r\n]'), quoted).otherwise(text)
 
 
-def _open_store(qualified_path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", qualified_path, re.DOTALL).groups()
-    store, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
-    return store, root.rstrip("/") + path
-
-
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Each run of rows with one ``file_path``, as a stream of slices."""
 
@@ -57,7 +48,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.
 
 def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a task's stretch of each file under a new name, so that a repeated task disturbs nothing."""
-    store, staging = _open_store(staging)
+    store, staging = open_store(staging)
     for file_path, pieces in _runs(batches):
         if ".." in file_path.split("/"):
             raise ValueError(f"{file_path!r} would leave the output folder")
@@ -71,7 +62,7 @@ def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _join_parts(staging: str, root: str, header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream each file's parts behind the header, then move the whole file into place."""
-    (store, staging), (_, root) = _open_store(staging), _open_store(root)
+    (store, staging), (_, root) = open_store(staging), open_store(root)
     for batch in batches:
         for file in batch.to_pylist():
             draft, target = f"{staging}/{uuid.uuid4().hex}", f"{root}/{file['file_path']}"
