@@ -15,12 +15,13 @@ from tickertide.sources.inputs import INPUT_SCHEMAS
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         # A join without a condition then fails in whichever test reaches it.
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, far from the market's, shows any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -32,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Folders of input tables by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     samples, folder = os.environ["TEST_DATA_DIR"], tmp_path_factory.mktemp("inputs")
     return {
         "small": f"{samples}/sf0.001",

@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_inputs import OddInputs
-from tests.support import assert_same_rows, at, data_files, day, records, run_sql, values, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    news_body,
+    rank_body,
+    records,
+    run_sql,
+    values,
+    write_inputs,
+)
 from tickertide.days import DayRange
 from tickertide.operators.reports import NO_FOCUS_NOTICE
 from tickertide.plans import backfill, forum
@@ -237,6 +248,19 @@ def test_a_stopped_backfill_of_some_days_resumes_and_agrees_with_the_whole(
     assert_same_rows(records(backfill.daily_overview(warehouse).where(F.col("day") >= day(10))), whole)
 
 
+def test_a_second_backfill_redoes_only_the_stages_whose_captures_changed(spark, warehouse, tmp_path):
+    def run(*days):
+        polls = [(number, at(number), 200, news_body(("n", "黄金"))) for number in days]
+        fixed = {"keyword_files": [(1, at(1, "00:00"), "黄金")], "rank_polls": [(1, at(1), 200, rank_body("SZ000001"))]}
+        return backfill.backfill(spark, write_inputs(tmp_path / "in", news_polls=polls, **fixed), warehouse.folder.path)
+
+    assert run(1)["news_hits"] == 1
+    snapshots = data_files(warehouse["rank_snapshots"])
+    counts = run(1, 5)
+    assert (counts["news_hits"], counts["keyword_summary"], counts["reports"]) == (2, 2, 2)
+    assert data_files(warehouse["rank_snapshots"]) == snapshots
+
+
 def test_reports_and_outbox_are_replaced_per_report_day(spark, warehouse, frame, tmp_path):
     titles = [(number, at(number), "1", "甲", 1, "标题") for number in (1, 2)]
     inputs = common.report_inputs(spark, write_inputs(tmp_path / "inputs", forum_titles=titles))

@@ -118,7 +118,23 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, fra
     assert list(Path(shared).rglob("*.parquet"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
-        session.scratch_folder(cluster, "rows")
+def test_without_a_checkpoint_folder_the_warehouse_folder_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://lake/tables"}, sparkContext=context)
+    assert session.shared_root(cluster).path == "hdfs://lake/tables/tickertide"
+
+
+def test_a_scope_frees_all_but_what_it_keeps_and_an_iteration_all_but_its_last_step(spark, frame):
+    def on_disk(rows):
+        return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+    with session.scratch_scope():
+        with session.scratch_scope() as keep:
+            steps = session.Steps()
+            first = steps.advance(frame("id int", (1,)))
+            second = steps.advance(first)
+            (aside,) = session.side_by_side(spark, lambda: session.materialize(second))
+            kept = keep(aside)
+            assert list(map(on_disk, (first, second, aside))) == [False, True, True]
+        assert not on_disk(second) and not on_disk(aside) and values(kept, "id") == [1]
+    assert not on_disk(kept)

@@ -1,9 +1,10 @@
 """The range of days that a job run covers."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,18 +31,31 @@ class DayRange:
             return []
         return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
 
+    def widened(self, before: int = 0, after: int = 0) -> "DayRange":
+        return DayRange(self.first and self.first - timedelta(before), self.last and self.last + timedelta(after))
+
     def with_day_before(self) -> "DayRange":
         """The days whose data the reports of this range draw on."""
-        return DayRange(self.first and self.first - timedelta(days=1), self.last)
+        return self.widened(before=1)
 
-    def select(self, rows: DataFrame, column: str = "day") -> DataFrame:
-        """Keep rows whose date or time ``column`` lies in the range, by comparisons that reach the scan."""
-        kind = rows.schema[column].dataType
+    def covers(self, rows: DataFrame, column: str) -> Column:
+        """Whether the rows' date or time ``column`` lies in the range, by comparisons that reach the scan."""
+        kind, inside = rows.schema[column].dataType, F.lit(True)
         if self.first:
-            rows = rows.where(F.col(column) >= F.lit(self.first).cast(kind))
+            inside &= F.col(column) >= F.lit(self.first).cast(kind)
         if self.last:
-            rows = rows.where(F.col(column) < F.date_add(F.lit(self.last), 1).cast(kind))
-        return rows
+            inside &= F.col(column) < F.date_add(F.lit(self.last), 1).cast(kind)
+        return inside
+
+    def select(self, rows: DataFrame, column: str = "day") -> DataFrame:
+        """Keep the rows that the range covers."""
+        return rows.where(self.covers(rows, column)) if self.first or self.last else rows
 
 
 ALL_DAYS = DayRange()
+
+
+def with_neighbours(days: Iterable[date], reach: int) -> set[date]:
+    """The days, and those up to ``reach`` days after them, or before them if it is negative."""
+    numbers = {day.toordinal() + step for day in days for step in range(min(reach, 0), max(reach, 0) + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}

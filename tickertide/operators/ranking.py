@@ -30,13 +30,13 @@ FORUM_URL = "https://forum.example/?s=bar&name="
 
 
 def unpack_rank_polls(polls: DataFrame) -> DataFrame:
-    """One row per poll with its parsed items."""
-    return unpack_polls(polls, json_records(F.col("body"), RANK_LIST_KEY, RANK_ITEM_FIELDS))
+    """One row per distinct poll with its parsed items."""
+    return unpack_polls(polls, json_records(F.col("body"), RANK_LIST_KEY, RANK_ITEM_FIELDS)).dropDuplicates(["poll_id"])
 
 
 def rank_items_in(unpacked: DataFrame) -> DataFrame:
-    """The items of unpacked ranking polls as rows, with the raw code as ``sc``. A repeated poll counts once."""
-    return poll_items(unpacked.dropDuplicates(["poll_id"])).select(
+    """The items of unpacked ranking polls as rows, with the raw code as ``sc``."""
+    return poll_items(unpacked).select(
         "poll_id",
         "pos",
         "day",

@@ -1,6 +1,7 @@
 """The whole monitor over any stretch of history: from raw captures to reports, in stages that can be resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from tickertide.operators.briefing import report_inputs
 from tickertide.operators.forum import comment_blocks
 from tickertide.plans import forum, news, ranking, reports
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import side_by_side
-from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords
+from tickertide.session import scratch_scope, side_by_side
+from tickertide.sources.inputs import input_path, read_input, read_keywords, spread
 
 _COUNTED_TABLES = {
     "hit_count": "news_hits",
@@ -29,48 +30,63 @@ def stored_report_inputs(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> Dat
     return days.select(report_inputs(hits, snapshots, comment_blocks(comments)), "report_day")
 
 
+def _fingerprints(inputs: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each input a text that changes when rows come or go. Captures never change, so their ids stand for them."""
+
+    def marks(name: str, rows: DataFrame) -> DataFrame:
+        identity = rows.columns[:1] if "ingest_ts" in rows.columns else rows.columns
+        return rows.select(F.lit(name).alias("input"), F.xxhash64(*identity).cast("decimal(20)").alias("mark"))
+
+    marked = reduce(DataFrame.union, (marks(name, rows) for name, rows in inputs.items()))
+    return dict(marked.groupBy("input").agg(F.concat_ws(":", F.count("*"), F.sum("mark"))).collect())
+
+
 def backfill(spark: SparkSession, input_dir: str, output_dir: str, days: DayRange = ALL_DAYS) -> dict[str, int]:
     """Run all stages for some days and return the rows that each stage's table holds for them.
 
     Each stage reads what the earlier ones stored. The day before the range is processed too, because the first
-    report draws on it. Stages that the ledger lists as finished for this range are not run again; to redo one
-    on new captures, call its job.
+    report draws on it. The ledger records which captures each finished stage rests on, and a stage runs again only
+    if those have changed.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    source_days = days.with_day_before()
+    warehouse, source_days = Warehouse.at(spark, output_dir), days.with_day_before()
+    from_news, from_ranks = ["news_polls", "keyword_files"], ["rank_polls", "quote_replies"]
+    captured = ["news_polls", *from_ranks, "forum_pages"]
+    inputs = {name: read_input(spark, input_dir, name, source_days) for name in captured}
+    inputs["keyword_files"] = read_keywords(spark, input_path(input_dir, "keyword_files"))
+    inputs["model_replies"] = days.select(read_input(spark, input_dir, "model_replies"), "report_day")
+    fingerprints = _fingerprints(inputs)
 
     def monitor() -> None:
-        polls = read_captures(spark, input_dir, "news_polls", source_days)
-        news.monitor_news(warehouse, polls, read_keywords(spark, input_path(input_dir, "keyword_files")))
+        news.monitor_news(warehouse, spread(inputs["news_polls"]), inputs["keyword_files"])
 
     def summarise() -> None:
         news.summarise_keywords(warehouse, source_days)
 
     def rank() -> None:
-        polls = read_captures(spark, input_dir, "rank_polls", source_days)
-        ranking.record_rankings(warehouse, polls, read_input(spark, input_dir, "quote_replies", source_days))
+        ranking.record_rankings(warehouse, spread(inputs["rank_polls"]), inputs["quote_replies"])
 
     def mine() -> None:
-        pages = read_input(spark, input_dir, "forum_pages", source_days)
-        forum.mine_forums(warehouse, warehouse["rank_snapshots"].read(source_days), pages)
+        forum.mine_forums(warehouse, warehouse["rank_snapshots"].read(source_days), inputs["forum_pages"])
 
     def report() -> None:
-        answers = reports.recorded_answers(days.select(read_input(spark, input_dir, "model_replies"), "report_day"))
+        answers = reports.recorded_answers(inputs["model_replies"])
         reports.write_morning_reports(warehouse, stored_report_inputs(warehouse, days), answers, days)
 
-    def stage(table: str, job: Callable[[], None], covered: DayRange = source_days) -> dict[str, int]:
+    def stage(table: str, job: Callable[[], None], sources: list[str], covered: DayRange = source_days) -> dict:
+        @scratch_scope()
         def run() -> dict:
             job()
             return {"rows": warehouse[table].read(covered).count()}
 
-        return {table: warehouse.run_once(f"backfill/{days}", table, run)["rows"]}
+        version = " ".join(fingerprints.get(name, "none") for name in sources)
+        return {table: warehouse.run_once(f"backfill/{days}", table, run, version)["rows"]}
 
-    from_news, from_market = side_by_side(
+    news_counts, market_counts = side_by_side(
         spark,
-        lambda: stage("news_hits", monitor) | stage("keyword_summary", summarise),
-        lambda: stage("rank_snapshots", rank) | stage("comments", mine),
+        lambda: stage("news_hits", monitor, from_news) | stage("keyword_summary", summarise, from_news),
+        lambda: stage("rank_snapshots", rank, from_ranks) | stage("comments", mine, [*from_ranks, "forum_pages"]),
     )
-    return from_news | from_market | stage("reports", report, days)
+    return news_counts | market_counts | stage("reports", report, list(inputs), days)
 
 
 def daily_overview(warehouse: Warehouse) -> DataFrame:

@@ -16,6 +16,7 @@ _HIT = f"{_CAPTURED}, news_id string, datetime string, content string, target st
 _FAILED_POLL = f"poll_id bigint, {_CAPTURED}, http_status int, reason string"
 _PAYLOAD = f"feed string, capture_id bigint, {_CAPTURED}, request_key string, body binary"
 _RANKED = "datetime timestamp_ntz, rank int, code string, name string, heat double"
+_STINT = "day date, code string, first_seen timestamp_ntz, last_seen timestamp_ntz, appearances bigint, best_rank int"
 _REPLY = "report_day date, reply_id bigint, ingest_ts timestamp_ntz"
 _VERDICT = f"{_REPLY}, pos int, code string, name string, sentiment string, score int, tag string, reason string"
 _HOT_LIST = "hot array<struct<code string, name string, heat double>>"
@@ -30,6 +31,8 @@ LAYOUT = {
     "news_hits": _table(f"poll_id bigint, pos int, {_HIT}", "day"),
     "news_stories": _table(f"item_id bigint, {_CAPTURED}, news_id string, showtime string, digest string", "day"),
     "item_hits": _table(f"item_id bigint, {_HIT}", "day"),
+    "seen_in_polls": _table(f"poll_id bigint, pos int, {_CAPTURED}, news_id string", "day"),
+    "seen_in_items": _table(f"item_id bigint, {_CAPTURED}, news_id string", "day"),
     "keyword_summary": _table("day date, target string, frequency bigint, latest_content string, place int", "day"),
     # Ranking and quotes
     "rank_snapshots": _table(f"poll_id bigint, pos int, {_CAPTURED}, {_RANKED}", "day"),
@@ -43,6 +46,11 @@ LAYOUT = {
         "market string",
         "market",
     ),
+    "attention_windows": _table(
+        "day date, window_start timestamp_ntz, code string, appearances bigint, best_rank int, mean_rank double", "day"
+    ),
+    "daily_stints": _table(_STINT, "day"),
+    "rank_stints": _table(_STINT, "day"),
     # Forums
     "comments": _table(f"{_CAPTURED}, code string, rank int, name string, title string, page_id bigint", "day"),
     "silent_targets": _table("day date, code string, name string, symbol string", "day"),
@@ -51,7 +59,6 @@ LAYOUT = {
     "ranked_crawls": _table(
         "day date, code string, crawl_ts timestamp_ntz, title_count bigint, rank_ts timestamp_ntz, rank int", "day"
     ),
-    "carried_ranks": _table("code string, rank_ts timestamp_ntz, rank int, batch_id bigint, slot int", "slot"),
     # Remote calls
     "page_calls": _table(f"day date, symbol string, url string, {RESPONSE_FIELDS}, outcome string", "outcome"),
     "model_calls": _table(f"report_day date, request_hash string, {RESPONSE_FIELDS}, outcome string", "outcome"),
@@ -72,17 +79,39 @@ LAYOUT = {
         "title_count bigint, market_note string, html string",
         "report_day",
     ),
+    "market_analyses": _table(
+        "report_day date, code string, name string, status string, sentiment string, tag string, reason string, "
+        "overview_status string, news_summary array<string>, market_summary string",
+        "report_day",
+    ),
     "outbox": _table(
         "report_day date, route_id bigint, sender string, recipient string, subject string, html string", "report_day"
     ),
     # Sentiment and research
     "stock_sentiment": _table(_VERDICT, "report_day"),
     "current_sentiment": _table(f"{_VERDICT}, market string", "market"),
+    "verdict_timeline": _table(
+        "code string, known_from timestamp_ntz, known_until timestamp_ntz, report_day date, reply_id bigint, pos int, "
+        "sentiment string, market string",
+        "market",
+    ),
     "factor_panel": _table(
         "report_day date, code string, snapshots bigint, best_rank int, titles bigint, fresh_titles bigint, "
         "mentions bigint, score int, day_return double",
         "report_day",
     ),
+    "title_debuts": _table("code string, title string, day date, market string", "market"),
+    "known_names": _table("code string, name string, market string", "market"),
+    "closing_quotes": _table(
+        "quote_id bigint, ingest_ts timestamp_ntz, code string, trade_day date, prev_close double, last_price double, "
+        "market string",
+        "market",
+    ),
+    "themes": _table(
+        "day date, target string, hits bigint, codes array<string>, ranked bigint, attention double, judged bigint, "
+        "net_sentiment double",
+        "day",
+    ),
     "title_sketches": _table("code string, month string, sketch binary", "month"),
     "title_classes": _table("title string, predicted string, confidence double, model_version int", "model_version"),
     "forum_moods": _table(
@@ -125,15 +154,15 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return LAYOUT[name](self.folder.child(name))
 
-    def run_once(self, job: str, step: str, work: Callable[[], dict]) -> dict:
+    def run_once(self, job: str, step: str, work: Callable[[], dict], version: str = "") -> dict:
         """Do a job's step unless it is recorded as finished, and return the figures that it reported.
 
-        The record is written last, so a step that was stopped runs again and must be safe to repeat.
+        The record is written last, so a step that was stopped runs again and must be safe to repeat. It also runs
+        again if ``version``, which stands for what it reads, is not the one recorded.
         """
         ledger = self.folder.child(f"ledger/{job}")
-        note = ledger.read_note(f"{step}.json")
-        if note:
-            return json.loads(note)
-        figures = work()
-        ledger.write_note(f"{step}.json", json.dumps(figures))
+        figures = json.loads(ledger.read_note(f"{step}.json") or "{}")
+        if not figures or figures.pop("version", "") != version:
+            figures = work()
+            ledger.write_note(f"{step}.json", json.dumps(figures | {"version": version}))
         return figures
