@@ -2,28 +2,40 @@
 
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 import uuid
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
 
-from tests.support import at, chat_body, day, page_body, quote_body, values, verdicts_body, write_inputs
+from tests.support import at, chat_body, day, page_body, quote_body, rank_body, values, verdicts_body, write_inputs
 from tickertide.operators.forum import page_comments
 from tickertide.operators.quotes import daily_names
 from tickertide.plans import calls
 from tickertide.plans.analysis import analyse_whole_market
+from tickertide.plans.collection import FORUM_SERVICE, QUOTE_SERVICE, collect_live
 from tickertide.queries import common
 from tickertide.session import session_setting
-from tickertide.sources.remote import CallPolicy, HttpTransport, MissingCredential, Response
-from tickertide.sources.tables import Table
+from tickertide.sources.receipts import fetch_payloads, read_receipts
+from tickertide.sources.remote import (
+    REPLAY_POLICY,
+    CallPolicy,
+    HttpTransport,
+    MissingCredential,
+    Response,
+)
 
-QUICK = CallPolicy(pause=0, workers=2, wave_size=None)
+QUICK = CallPolicy(pause=0, workers=2)
 
 
-def scripted(folder, answers):
-    """A transport that answers with the first of ``answers`` whose key is in the request, and notes each call."""
+def scripted(folder, answers, fatal=None):
+    """A transport that answers with the first of ``answers`` whose key is in the request, and notes each call.
+
+    The first call for the address ``fatal`` ends its worker process on the spot.
+    """
 
     class Scripted:
         def prepare(self, requests):
@@ -32,6 +44,9 @@ def scripted(folder, answers):
         def send(self, request, policy):
             text = request["payload"] or request["url"]
             (folder / uuid.uuid4().hex).write_text(text, encoding="utf-8")
+            if text == fatal and not (marker := folder.with_suffix(".died")).exists():
+                marker.touch()
+                os._exit(1)
             return Response(*[answer for key, answer in answers.items() if key in text][0])
 
     folder.mkdir()
@@ -71,21 +86,43 @@ def test_fetched_quotes_give_names(warehouse, frontier, tmp_path):
     assert values(daily_names(calls.as_quote_replies(fetched)), "symbol", "name") == [("sz1", "甲银行")]
 
 
-def test_a_stop_keeps_the_waves_that_were_finished(warehouse, frontier, tmp_path, monkeypatch):
-    urls = [f"page{number:02}" for number in range(12)]
-    transport, policy = scripted(tmp_path / "calls", {"": (200, b"")}), CallPolicy(pause=0, wave_size=4)
-    append = Table.append
-
-    def append_then_stop(*arguments, **options):
-        append(*arguments, **options)
-        raise ConnectionError
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", append_then_stop)
-        calls.fetch_pages(warehouse, frontier(*urls), transport, policy)
-    assert 0 < len(sent(tmp_path / "calls")) < len(urls)
-    assert calls.fetch_pages(warehouse, frontier(*urls), transport, policy).count() == len(urls)
-    assert sent(tmp_path / "calls") == urls
+def test_a_task_that_dies_costs_only_the_requests_in_flight(spark, warehouse, frontier, tmp_path):
+    urls = [f"page{number:03}" for number in range(400)]
+    transport = scripted(tmp_path / "calls", {"": (200, b"\xff")}, fatal=urls[-1])
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        calls.fetch_pages(warehouse, frontier(*urls), transport, REPLAY_POLICY)
+    fetched = calls.fetch_pages(warehouse, frontier(*urls), transport, REPLAY_POLICY)
+    assert values(fetched, "url", "body") == [(url, b"\xff") for url in urls]
+    assert len(urls) < len(sent(tmp_path / "calls")) <= len(urls) + spark.sparkContext.defaultParallelism
+
+
+def test_a_task_that_is_run_again_skips_what_its_first_attempt_filed(warehouse, frame, tmp_path):
+    urls = [f"page{number:02}" for number in range(20)]
+    requests, receipts = frame("url string, payload string", *((url, None) for url in urls)), warehouse.folder
+    transport, policy = scripted(tmp_path / "calls", {"": (200, b"")}, fatal=urls[12]), CallPolicy(pause=0)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        fetch_payloads(requests, ["url"], transport, policy, receipts)
+    receipts.child("worker-0").write_note("cut-short.json", '{"http_status": 200, "request": "{\\"url\\":\\"page12')
+    fetch_payloads(requests, ["url"], transport, policy, receipts)
+    assert sent(tmp_path / "calls") == sorted([*urls, urls[12]])
+    assert values(read_receipts(receipts, requests.select("url").schema), "url") == urls
+
+
+def test_collecting_needs_its_headers_and_asks_again_only_for_what_was_refused(warehouse, frame):
+    polls = frame("rank_polls", (1, at(1), 200, rank_body("SZ000001", "SZ900002", "SH600003")))
+    quotes = QUOTE_SERVICE.replaying(frame("quote_replies", (1, at(1), "sz000001", 200, quote_body("甲银行"))))
+    forums = FORUM_SERVICE.replaying(frame("forum_pages", (1, at(1), "sz000001", 200, page_body("第一条", "第二条"))))
+    anonymous = replace(forums, policy=replace(forums.policy, headers={"Referer": "desk"}))
+    assert values(collect_live(warehouse, polls, 2, quotes, anonymous), "page_outcome") == [None, "refused", "refused"]
+
+    stocks = collect_live(warehouse, polls, 2, quotes, forums)
+    assert values(stocks, "code", "quote_outcome", "name", "page_outcome", "titles") == [
+        ("000001", "ok", "甲银行", "ok", ["第一条", "第二条"]),
+        ("600003", "timeout", "未知股票", None, None),
+        ("900002", None, "未知股票", "timeout", []),
+    ]
+    assert warehouse["page_calls"].read_partitions(["ok"]).count() == 2
+    assert values(warehouse["comments"].read(), "day", "name") == [(day(1), "甲银行")] * 2
 
 
 def test_a_worker_pauses_between_its_calls(warehouse, frontier, tmp_path):

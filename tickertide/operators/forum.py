@@ -12,7 +12,7 @@ from tickertide.functions.arrays import collect_in_order
 from tickertide.functions.clock import capture_day
 from tickertide.functions.pages import PAGE_CHARSET, TITLE_RULES, AnchorRule, page_anchors, page_text
 from tickertide.functions.payloads import succeeded
-from tickertide.functions.stocks import UNKNOWN_NAME, forum_symbol
+from tickertide.functions.stocks import UNKNOWN_NAME, forum_symbol, pad_code
 from tickertide.functions.text import compose, remove_all, strip
 from tickertide.operators.ordering import arrival_order, rows_of_latest, top_rows_of_latest
 
@@ -71,7 +71,7 @@ def page_comments(pages: DataFrame) -> DataFrame:
 def distinct_targets(targets: DataFrame) -> DataFrame:
     """One row per day and targeted code, with its first name and its forum ``symbol``."""
     stocks = targets.groupBy("day", "code").agg(F.min_by("name", "pos").alias("name"))
-    return stocks.withColumn("symbol", forum_symbol(F.col("code")))
+    return stocks.withColumn("symbol", forum_symbol(pad_code(F.col("code"))))
 
 
 def mine_target_comments(targets: DataFrame, pages: DataFrame) -> DataFrame:

@@ -1,24 +1,28 @@
 """Jobs that call remote services: fetching a crawl frontier, and asking a language model.
 
 Calls cost time and money, so every response is stored before anything reads it, and a request that has once
-succeeded is never sent again. A stop or a lost executor can repeat only the wave of requests under way.
+succeeded is never sent again. A stop or a lost executor can repeat only the requests that were in flight.
 """
 
-import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertide import __version__
 from tickertide.functions.clock import from_event_time
-from tickertide.functions.pages import page_text
+from tickertide.functions.pages import PAGE_CHARSET, page_text
 from tickertide.functions.payloads import succeeded
 from tickertide.operators.ordering import last_rows
 from tickertide.operators.replies import reply_text
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialize
+from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import INPUT_SCHEMAS, no_rows
+from tickertide.sources.receipts import fetch_payloads, read_receipts
 from tickertide.sources.remote import (
     REPLAY_POLICY,
     CallPolicy,
@@ -26,14 +30,18 @@ from tickertide.sources.remote import (
     HttpTransport,
     MissingCredential,
     Transport,
-    fetch_payloads,
 )
 from tickertide.sources.tables import Table
 
 MARKET_TIME_ZONE = "Asia/Shanghai"
 
-# A quote is a single line from a service built for load, so it needs less patience and politeness than a page.
-QUOTE_POLICY = CallPolicy(timeout=3.0, pause=0.1, wave_size=500)
+# Both services turn away a request that does not say where it comes from. A quote is a single line from a service
+# built for load, so it needs less patience and politeness than a page.
+PAGE_POLICY = CallPolicy(headers={"Referer": "https://forum.example/", "User-Agent": f"tickertide/{__version__}"})
+QUOTE_POLICY = CallPolicy(timeout=3.0, pause=0.1, headers={"Referer": "https://quotes.example/"})
+
+_RECEIPTS = "_receipts"
+_BOOKED = "_booked"
 
 CHAT_URL_SETTING = "spark.tickertide.chat.url"
 CHAT_MODEL_SETTING = "spark.tickertide.chat.model"
@@ -74,21 +82,27 @@ def _call_until_done(
     success: str,
 ) -> DataFrame:
     """Send the requests that have no ``success`` in the log, and return each request's final logged response."""
-    pending = requests.join(log.read_partitions([success]), list(keys), "left_anti")
-    waves = [pending]
-    if policy.wave_size:
-        pending = materialize(pending)
-        count = math.ceil(pending.count() / policy.wave_size)
-        waves = (pending.where(F.pmod(F.xxhash64(*keys), F.lit(count)) == wave) for wave in range(count))
-    for wave in waves:
-        # Responses go straight to files: shuffle output would be lost with its executor, and asked for again.
-        log.append(fetch_payloads(wave, keys, transport, policy).withColumn("outcome", outcome), rebalance=False)
+
+    def book(receipts: Folder) -> None:
+        responses = read_receipts(receipts, requests.select(*keys).schema)
+        log.append(responses.withColumn("outcome", outcome), rebalance=False)
+        receipts.write_note(_BOOKED)
+
+    runs = log.folder.child(_RECEIPTS)
+    for stopped_run in map(runs.child, runs.names()):
+        if _BOOKED not in stopped_run.names():
+            book(stopped_run)
+
+    run = runs.make_own(uuid.uuid4().hex)
+    fetch_payloads(requests.join(log.read_partitions([success]), list(keys), "left_anti"), keys, transport, policy, run)
+    book(run)
+    run.remove()
     responses = log.read().join(requests, list(keys), "left_semi")
     return last_rows(responses, keys, [F.col("outcome") == success, "called_at"])
 
 
 def fetch_pages(
-    warehouse: Warehouse, frontier: DataFrame, transport: Transport = HttpTransport(), policy: CallPolicy = CallPolicy()
+    warehouse: Warehouse, frontier: DataFrame, transport: Transport = HttpTransport(), policy: CallPolicy = PAGE_POLICY
 ) -> DataFrame:
     """Fetch each distinct ``day``, ``symbol`` and ``url``; the ``outcome`` is ok, refused or timeout."""
     keys = ["day", "symbol", "url"]
@@ -98,16 +112,18 @@ def fetch_pages(
 
 
 def as_forum_pages(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
-    """Fetched pages in the shape of the input table ``forum_pages``, stamped with the time they were fetched."""
-    page_id = F.xxhash64("url", "called_at").alias("page_id")
-    ingest_ts = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time("called_at")).alias("ingest_ts")
-    return responses.select(page_id, ingest_ts, "symbol", "http_status", "body")
-
-
-def as_quote_replies(responses: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> DataFrame:
-    """Fetched quotes, which come in GBK like pages, in the shape of the input table ``quote_replies``."""
-    captures = as_forum_pages(responses, time_zone).withColumnRenamed("page_id", "quote_id")
-    return captures.withColumn("body", page_text("body"))
+    """Fetched pages in the shape of ``forum_pages``, stamped as close to their fetching as their ``day`` allows."""
+    page_id = F.coalesce("recording_id", F.xxhash64("url", "called_at")).alias("page_id")
+    fetched = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), from_event_time("called_at"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    ingest_ts = F.least(F.greatest(fetched, midnight), midnight + (timedelta(days=1) - timedelta.resolution))
+    return responses.select(page_id, ingest_ts.alias("ingest_ts"), "symbol", "http_status", "body")
+
+
+def as_quote_replies(responses: DataFrame, charset: str = PAGE_CHARSET) -> DataFrame:
+    """Fetched quotes in the shape of the input table ``quote_replies``. The live service answers in GBK."""
+    captures = as_forum_pages(responses).withColumnRenamed("page_id", "quote_id")
+    return captures.withColumn("body", page_text("body", charset))
 
 
 def ask_model(warehouse: Warehouse, prompts: DataFrame, client: ChatClient) -> DataFrame:

@@ -5,27 +5,16 @@ columns to the requests, and its ``send`` answers one of them or raises.
 """
 
 import os
-import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from typing import NamedTuple, Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RESPONSE_FIELDS = "called_at timestamp_ltz, http_status int, body binary, recording_id bigint, error string"
-_RESPONSE_TYPES = {
-    "called_at": pa.timestamp("us", "UTC"),
-    "http_status": pa.int32(),
-    "body": pa.binary(),
-    "recording_id": pa.int64(),
-    "error": pa.string(),
-}
-_RESPONSES_PER_BATCH = 256
 
 
 class MissingCredential(Exception):
@@ -44,18 +33,17 @@ class Response(NamedTuple):
 class CallPolicy:
     """How hard a service may be pressed.
 
-    Each of ``workers`` tasks waits ``pause`` seconds between its calls, which bounds the request rate. Answers
-    are stored after about every ``wave_size`` requests. ``None`` lifts either limit.
+    Each of ``workers`` tasks waits ``pause`` seconds between its calls, which bounds the request rate. With
+    ``None`` there is a task for every core.
     """
 
     timeout: float = 15.0
     pause: float = 2.0
     workers: int | None = 1
-    wave_size: int | None = 25
     headers: Mapping[str, str] = field(default_factory=dict)
 
 
-REPLAY_POLICY = CallPolicy(pause=0.0, workers=None, wave_size=None)
+REPLAY_POLICY = CallPolicy(pause=0.0, workers=None)
 
 
 class Transport(Protocol):
@@ -94,10 +82,14 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class ReplayTransport:
-    """Answers each request with the latest capture that has its ``keys``. Captures are joined in, not collected."""
+    """Answers each request with the latest capture that has its ``keys``. Captures are joined in, not collected.
+
+    Like the service that it stands for, it refuses a request that lacks one of the ``required_headers``.
+    """
 
     captures: DataFrame
     keys: Sequence[str]
+    required_headers: Sequence[str] = ()
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         capture_id = F.col(self.captures.columns[0])
@@ -107,10 +99,13 @@ class ReplayTransport:
             capture_id.alias("recording_id"),
         )
         latest = F.max_by(response, F.struct("ingest_ts", capture_id)).alias("recording")
-        return requests.join(self.captures.groupBy(*self.keys).agg(latest), list(self.keys), "left")
+        answered = requests.join(self.captures.groupBy(*self.keys).agg(latest), list(self.keys), "left")
+        return answered.withColumn("required_headers", F.lit(list(self.required_headers)).cast("array<string>"))
 
     @staticmethod
     def send(request: Mapping, policy: CallPolicy) -> Response:
+        if set(map(str.lower, request["required_headers"])) - set(map(str.lower, policy.headers)):
+            return Response(403, None)
         if request["recording"] is None:
             raise TimeoutError(request["url"])
         return Response(**request["recording"])
@@ -124,35 +119,3 @@ class ChatReplayTransport(ReplayTransport):
         if request["recording"] is None:
             raise MissingCredential(request["url"])
         return Response(**request["recording"])
-
-
-def fetch_payloads(requests: DataFrame, keys: Sequence[str], transport: Transport, policy: CallPolicy) -> DataFrame:
-    """Send every request and return its ``keys`` with the response. Each action on the result sends them again.
-
-    A failure affects its own row only. ``error`` holds the exception's class, as its message might hold a secret.
-    """
-    send = transport.send
-
-    def call(request: Mapping) -> tuple:
-        try:
-            response, error = send(request, policy), None
-        except Exception as failure:
-            response, error = Response(None, None), type(failure).__name__
-        answered = datetime.now(UTC)
-        if policy.pause and error != MissingCredential.__name__:
-            time.sleep(policy.pause)
-        return answered, *response, error
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _RESPONSES_PER_BATCH):
-                piece = batch.slice(start, _RESPONSES_PER_BATCH)
-                result = piece.select(list(keys))
-                for (name, kind), values in zip(_RESPONSE_TYPES.items(), zip(*map(call, piece.to_pylist()))):
-                    result = result.append_column(name, pa.array(values, kind))
-                yield result
-
-    prepared = transport.prepare(requests.select(*dict.fromkeys([*keys, "url", "payload"])))
-    if policy.workers:
-        prepared = prepared.repartition(policy.workers)
-    return prepared.mapInArrow(call_all, f"{requests.select(*keys).schema.toNullable().toDDL()}, {RESPONSE_FIELDS}")
