@@ -11,7 +11,7 @@ from itertools import permutations
 import numpy as np
 
 from tests.support import run_sql
-from tickertide.queries import news_sql, ranking_sql
+from tickertide.queries import news_sql, ranking_sql, sentiment_sql
 
 
 def _grouped(rows, *keys):
@@ -111,7 +111,7 @@ def _mined(data_dir, mode):
     comments = _grouped(market_wide_comments(data_dir), "day", "symbol")
     targets = run_sql(
         data_dir,
-        f"""SELECT day, code, arg_min(name, pos) AS name, coalesce(quote_symbol, code) AS symbol
+        f"""SELECT day, code, arg_min(name, pos) AS name, forum_symbol AS symbol
             FROM ({ranking_sql.MINING_TARGETS}) JOIN ({ranking_sql.ADD_MARKET_SYMBOL}) USING (code)
             WHERE mode = '{mode}' GROUP BY ALL""",
     )
@@ -265,3 +265,49 @@ def pagerank(groups):
 def stock_news_centrality(data_dir):
     named = run_sql(data_dir, f"SELECT list(code) AS codes FROM ({news_sql.NEWS_STOCK_MENTIONS}) GROUP BY item_id")
     return pagerank([row["codes"] for row in named])
+
+
+def live_collection_job(data_dir):
+    def latest(table):
+        rows = run_sql(data_dir, f"SELECT #1 AS id, ingest_ts, symbol, http_status FROM {table} ORDER BY ingest_ts, id")
+        return {(row["ingest_ts"].date(), row["symbol"]): row for row in rows}
+
+    def outcome(answer):
+        return {200: "ok", None: "timeout"}.get(answer.get("http_status"), "refused")
+
+    quotes, pages, titles = latest("quote_replies"), latest("forum_pages"), _grouped(clean_titles(data_dir), "page_id")
+    names = {row["quote_id"]: row["name"] for row in run_sql(data_dir, ranking_sql.PARSE_QUOTE_NAMES)}
+    polled = run_sql(data_dir, f"FROM ({ranking_sql.CLEAN_STOCK_CODES}) ORDER BY ingest_ts, poll_id, pos")
+    stocks = []
+    for (day,), items in _grouped(polled, "day").items():
+        targets = [item["code"] for item in items if f"{item['ingest_ts']:%H:%M}" < "23:30"][:5]
+        for code in {item["code"] for item in items}:
+            market = {"6": "sh", "0": "sz", "3": "sz", "4": "bj", "8": "bj"}.get(code[0], "")
+            quote, page = quotes.get((day, market + code), {}), pages.get((day, market + code), {})
+            listed = [row["title"] for row in sorted(titles[page.get("id"),], key=lambda row: row["rank"])]
+            stocks.append(
+                {
+                    "day": day,
+                    "code": code,
+                    "quote_outcome": outcome(quote) if market else None,
+                    "name": names.get(market and quote.get("id"), "未知股票"),
+                    "page_outcome": outcome(page) if code in targets else None,
+                    "titles": listed if code in targets else None,
+                }
+            )
+    return stocks
+
+
+def factor_premiums(data_dir):
+    factors, history, premiums = ["sentiment", "attention", "news"], defaultdict(list), []
+    for (day,), rows in sorted(_grouped(run_sql(data_dir, sentiment_sql.FACTOR_EXPOSURES), "report_day").items()):
+        exposures = np.array([[row[name] for name in factors] for row in rows], float)
+        if len(rows) < 5 or not np.ptp(exposures, axis=0).all() or np.linalg.det(np.corrcoef(exposures.T)) < 1e-6:
+            continue
+        fitted = np.linalg.lstsq(np.column_stack([exposures, np.ones(len(rows))]), [row["day_return"] for row in rows])
+        for name, premium in zip(factors, fitted[0].tolist()):
+            (so_far := history[name]).append(premium)
+            error = float(np.std(so_far, ddof=1) / len(so_far) ** 0.5) if len(so_far) > 1 else None
+            figures = {"premium": premium, "mean_premium": float(np.mean(so_far)), "standard_error": error}
+            premiums.append({"report_day": day, "factor": name, "observations": len(rows)} | figures)
+    return premiums

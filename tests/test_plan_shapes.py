@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.support import day
+from tests.support import day, values
 from tickertide.days import DayRange
 from tickertide.operators import briefing, forum, news, quotes, ranking, replies
+from tickertide.operators.matching import find_terms
 from tickertide.queries import common
+from tickertide.queries.catalog import all_queries
 from tickertide.research import quality
 from tickertide.sources.inputs import read_input
 
@@ -54,6 +56,39 @@ def test_bodies_are_parsed_in_one_place_and_never_shuffled(table, plan, name, tr
     assert not [exchange for exchange in operators(text, "Exchange") if "body#" in exchange]
 
 
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        ("parse_news_feed", "news_polls"),
+        ("decode_forum_pages", "forum_pages"),
+        ("parse_model_replies", "model_replies"),
+        ("drop_empty_news", "news_items"),
+    ],
+)
+def test_removing_copies_shuffles_only_the_rows_of_repeated_ids(spark, table, tmp_path, query, name):
+    table(name).repartition(16).write.parquet(str(tmp_path / f"{name}.parquet"))
+    result = all_queries()[query](spark, str(tmp_path))
+    result.collect()
+
+    def texts_shuffled(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return texts_shuffled(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        carries_text = kind == "ShuffleExchangeExec" and re.search("body#|digest#", step.output().toString())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if carries_text else 0
+        return own + sum(texts_shuffled(step.children().apply(n)) for n in range(step.children().size()))
+
+    ids = values(table(name), table(name).columns[0])
+    assert 0 < texts_shuffled(result._jdf.queryExecution().executedPlan()) <= 2 * (len(ids) - len(set(ids)))
+
+
+def test_a_very_long_term_changes_nothing_about_how_terms_are_matched(frame, plan):
+    texts = frame("body string", ("甲" * 300,), ("乙",))
+    usual, unusual = (find_terms(texts, "body", frame("term string", ("乙",), ("甲" * size,))) for size in (2, 251))
+    assert re.findall(r"(?m)^\(\d+\) \w+", plan(usual)) == re.findall(r"(?m)^\(\d+\) \w+", plan(unusual))
+    assert values(usual, "body") == values(unusual, "body") == values(texts, "body")
+
+
 def test_report_inputs_are_cut_down_before_their_first_shuffle(spark, datasets, plan):
     for rows in (
         briefing.hot_list(common.snapshots(spark, datasets["small"])), common.blocks(spark, datasets["small"])

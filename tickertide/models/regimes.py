@@ -3,12 +3,12 @@
 Regimes are learnt from the whole history. They describe it for studies of state dependence and are no forecast.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.research.attention import hot_days
+from tickertide.research.attention import hot_entries
 from tickertide.research.factors import sentiment_index
 from tickertide.session import materialize
 
@@ -28,36 +28,63 @@ def daily_signals(
     )
     mood = sentiment_index(sentiment).select(F.col("report_day").alias("day"), "net_sentiment")
     news = matched_stories.groupBy("day").agg(F.avg((F.size("matches") > 0).cast("double")).alias("watched_share"))
-    hot_yesterday = F.lag("day").over(Window.partitionBy("code").orderBy("day")).eqNullSafe(F.date_sub("day", 1))
-    attention = (
-        hot_days(snapshots)
-        .withColumn("newcomer", (~hot_yesterday).cast("double"))
-        .groupBy("day")
-        .agg(F.avg("newcomer").alias("top_ten_churn"))
-    )
+    attention = hot_entries(snapshots).groupBy("day").agg(F.avg(F.col("entered").cast("double")).alias("top_ten_churn"))
     return market.join(mood, "day", "left").join(news, "day", "left").join(attention, "day", "left")
 
 
-def learn_regimes(signals: DataFrame, regimes: int = REGIMES, seed: int = 7) -> DataFrame:
-    """Cluster the standardised daily signals, and add each day's ``regime`` and its ``days_in_regime`` so far.
+def _cheapest_path(costs: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """The least total of each day's cost in its regime plus ``penalty`` per change, and the regimes that reach it."""
+    totals = costs.copy()
+    for day in range(1, len(costs)):
+        totals[day] += np.minimum(totals[day - 1], totals[day - 1].min() + penalty)
+    path = [totals[-1].argmin()]
+    for earlier in totals[-2::-1]:
+        path.append(path[-1] if earlier[path[-1]] <= earlier.min() + penalty else earlier.argmin())
+    return totals[-1].min(), np.array(path[::-1])
+
+
+def _refined(scores: np.ndarray, path: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """Alternate between the regimes' centres and the cheapest path through them, until the cost stops falling."""
+    cost = np.inf
+    while True:
+        centres = np.array([np.nan_to_num(scores[path == regime]).mean(axis=0) for regime in np.unique(path)])
+        centres = centres[np.lexsort(centres.T[::-1])]
+        lower, path = _cheapest_path(np.nansum((scores[:, None] - centres) ** 2, axis=2), penalty)
+        if lower >= cost - 1e-9:
+            return lower, np.unique(path, return_inverse=True)[1]
+        cost = lower
+
+
+def _regime_path(values: np.ndarray, regimes: int, persistence: float) -> np.ndarray:
+    known = np.ma.masked_invalid(values)
+    scores = ((known - known.mean(axis=0)) / known.std(axis=0)).filled(np.nan).round(9)
+    days, filled = len(scores), np.nan_to_num(scores)
+    # Each start cuts the days into equal parts: by date, or by one of the signals.
+    starts = [key.argsort(kind="stable").argsort() * regimes // days for key in (np.arange(days), *filled.T)]
+    noise = (np.diff(filled, axis=0) ** 2).sum() / 2 / max(np.isfinite(scores[1:]).sum(), 1)
+    penalty = persistence * noise * np.log(days)
+    while True:
+        fits = [_refined(scores, start, penalty) for start in starts]
+        complete = [fit for fit in fits if fit[1].max() + 1 == regimes]
+        if complete or penalty < 1e-3:
+            return min(complete or fits, key=lambda fit: fit[0])[1]
+        penalty /= 2
+
+
+def learn_regimes(signals: DataFrame, regimes: int = REGIMES, persistence: float = 1.5) -> DataFrame:
+    """Add each day's ``regime`` and its ``days_in_regime`` so far, by a jump model (Nystrup et al., 2020).
 
-    Regimes are numbered from 1 by their mean market return, lowest first. A missing signal counts as average.
+    Days are clustered by their standardised signals, and every change of regime costs ``persistence`` times the
+    day-to-day noise times the logarithm of the days, so a state must last to be worth entering. The price is halved
+    while it leaves a regime unused. Regimes are numbered from 1 by their mean market return, lowest first. A missing
+    signal favours none. The fit sees one row per trading day.
     """
-    history = Window.partitionBy()
-
-    def standardised(name: str) -> Column:
-        z_score = F.try_divide(F.col(name) - F.avg(name).over(history), F.stddev_pop(name).over(history))
-        return F.coalesce(z_score, F.lit(0.0))
-
-    features = array_to_vector(F.array(*map(standardised, SIGNALS)))
-    days = materialize(signals.withColumn("features", features).sortWithinPartitions("day"))
-    if days.isEmpty():
-        clustered = days.withColumn("regime", F.lit(1))
-    else:
-        model = KMeans(k=regimes, seed=seed).fit(days)
-        centres = [tuple(centre) for centre in model.clusterCenters()]
-        numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-        clustered = model.transform(days).withColumn("regime", F.get(F.lit(numbers), F.col("prediction")))
+    signals = materialize(signals)
+    calendar = signals.toArrow().sort_by("day")
+    values = np.column_stack([calendar[name].to_numpy() for name in SIGNALS])
+    path = _regime_path(values, regimes, persistence) if len(values) else np.empty(0)
+    learnt = pa.table({"day": calendar["day"], "regime": path.astype(np.int32) + 1})
+    clustered = signals.join(signals.sparkSession.createDataFrame(learnt), "day")
 
     spell = F.row_number().over(Window.orderBy("day")) - F.row_number().over(
         Window.partitionBy("regime").orderBy("day")

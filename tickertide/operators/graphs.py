@@ -132,8 +132,10 @@ def count_neighbours(members: DataFrame) -> DataFrame:
     """Per node the number of other nodes with which it shares a group, as ``neighbours``.
 
     A group becomes a sparse bit set over numbered nodes and a node's sets are or-ed together, 64 nodes a word.
+    Nodes are numbered without gaps, so no set has more words than a 64th of all nodes.
     """
-    numbers = materialize(members.select("node").distinct().withColumn("number", F.monotonically_increasing_id()))
+    number = F.row_number().over(Window.orderBy("node")).cast("bigint")
+    numbers = materialize(members.select("node").distinct().withColumn("number", number))
     words = (
         members.join(numbers, "node")
         .groupBy("group", F.shiftright("number", 6).alias("word"))

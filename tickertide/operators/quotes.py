@@ -35,8 +35,8 @@ def daily_names(quotes: DataFrame) -> DataFrame:
     return parse_quote_names(quotes).groupBy("day", "symbol").agg(last_name)
 
 
-def daily_returns(quotes: DataFrame) -> DataFrame:
-    """Price and return per code and trading day, from the last quote with two positive prices and a valid date."""
+def closing_quotes(quotes: DataFrame) -> DataFrame:
+    """Per code and trading day the prices of the last quote that has two positive ones and a valid date."""
     fields = F.split(F.regexp_extract("body", r'\A[^"]*+"([^"]*+)"', 1), ",")
     # The explode keeps the filters below from being pushed through, and from splitting each body once per filter.
     split = quotes.where(succeeded()).select("*", F.explode(F.array(fields)).alias("fields"))
@@ -49,11 +49,23 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
         decimal_number(F.get("fields", _LAST_PRICE_FIELD), exponent=False).alias("last_price"),
     )
     usable = prices.where(F.col("trade_day").isNotNull() & (F.col("prev_close") > 0) & (F.col("last_price") > 0))
+    return last_per_trade_day(usable)
+
+
+def last_per_trade_day(prices: DataFrame) -> DataFrame:
+    return last_rows(prices, ["code", "trade_day"], ["ingest_ts", "quote_id"])
+
+
+def returns_of(closing: DataFrame) -> DataFrame:
     day_return = (F.col("last_price") / F.col("prev_close") - 1).alias("day_return")
-    closing = last_rows(usable, ["code", "trade_day"], ["ingest_ts", "quote_id"])
     return closing.select("code", "trade_day", "prev_close", "last_price", day_return)
 
 
+def daily_returns(quotes: DataFrame) -> DataFrame:
+    """Price and return per code and trading day, by its closing quote."""
+    return returns_of(closing_quotes(quotes))
+
+
 def hourly_name_runs(names: DataFrame) -> DataFrame:
     """Shrink distinct named quotes to runs of one name within a symbol's hour, numbered from 1 as ``run``."""
     in_hour = Window.partitionBy("symbol", "hour").orderBy("ingest_ts", "quote_id")

@@ -1,6 +1,8 @@
 """The language model's replies: from raw chat responses to analyses, focus texts and stock verdicts."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.arrays import once, or_empty
@@ -19,6 +21,8 @@ SCORES = {"bullish": 1, "bearish": -1, "neutral": 0}
 NO_SUMMARY = "暂无"
 ERROR_SUMMARY = "AI 接口异常"
 
+MARKET_OPEN = timedelta(hours=9, minutes=30)
+
 _CODE_FENCES = ("```json", "```")
 _CHOICE_FIELDS = "message struct<content variant>"
 _ANALYSIS_FIELDS = (
@@ -129,6 +133,27 @@ def current_sentiment(verdicts: DataFrame) -> DataFrame:
     return last_rows(verdicts.where(is_code(F.col("code"))), ["code"], [F.col("report_day"), *_precedence()])
 
 
+def verdict_periods(verdicts: DataFrame) -> DataFrame:
+    """The verdicts that were ever a stock's current one, each ``known_from`` its capture and ``known_until`` the next.
+
+    A verdict is never current once a later report day has one. That moment is found from one row per report day, so
+    only the verdicts of one stock and day are ever sorted together.
+    """
+    key = ["code", "report_day"]
+    later_days = Window.partitionBy("code").orderBy(F.desc("report_day")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = verdicts.groupBy(key).agg(F.min("known_from").alias("first_known"))
+    ends = firsts.select(*key, F.min("first_known").over(later_days).alias("outdated"))
+    best = last_rows(verdicts, [*key, "known_from"], [F.col("reply_id"), -F.col("pos")])
+    current = best.join(ends, key).where(F.col("outdated").isNull() | (F.col("known_from") < F.col("outdated")))
+    known_until = F.coalesce(F.lead("known_from").over(Window.partitionBy(key).orderBy("known_from")), "outdated")
+    return current.withColumn("known_until", known_until).drop("outdated")
+
+
+def before_the_open(replies: DataFrame) -> DataFrame:
+    """The replies that were captured before trading began on their report day."""
+    return replies.where(F.col("ingest_ts") < F.col("report_day").cast("timestamp_ntz") + MARKET_OPEN)
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The last recorded reply for each report day."""
     return last_rows(replies, ["report_day"], ["ingest_ts", "reply_id"])

@@ -10,7 +10,7 @@ from tickertide.functions.clock import capture_day
 from tickertide.functions.payloads import call_failure
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import side_by_side
-from tickertide.sources.inputs import check_input, read_input
+from tickertide.sources.inputs import check_input, read_input, without_copies
 
 # Each feed's input table and the column that says what was asked for.
 FEEDS = {
@@ -40,13 +40,14 @@ def land_payloads(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAY
     feeds = []
     for feed, (table, request_key) in FEEDS.items():
         check_input(warehouse.spark, input_dir, table)
-        feeds.append(_as_payloads(read_input(warehouse.spark, input_dir, table, days), feed, request_key))
+        distinct = without_copies(read_input(warehouse.spark, input_dir, table, days))
+        feeds.append(_as_payloads(distinct, feed, request_key))
     captures = reduce(DataFrame.union, feeds)
     key, failed = ["feed", "capture_id"], F.col("reason").isNotNull()
     side_by_side(
         warehouse.spark,
-        lambda: warehouse["payloads"].insert_new(captures.where(~failed).distinct(), key, partitions=captures),
-        lambda: warehouse["rejected_payloads"].insert_new(captures.where(failed).distinct(), key),
+        lambda: warehouse["payloads"].insert_new(captures.where(~failed), key, partitions=captures),
+        lambda: warehouse["rejected_payloads"].insert_new(captures.where(failed), key),
     )
 
 

@@ -1,26 +1,100 @@
-"""The job that keeps the table which factor research reads."""
+"""The jobs that keep the tables which research reads."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertide.days import ALL_DAYS, DayRange
+from tickertide.functions.stocks import market_or_other
 from tickertide.operators import news, quotes, ranking, replies
 from tickertide.plans.warehouse import Warehouse
 from tickertide.research.attention import daily_attention
 from tickertide.research.factors import factor_panel
-from tickertide.research.forum import fresh_titles
+from tickertide.research.forum import fresh_titles, title_debuts
 from tickertide.research.news import stock_mentions
-from tickertide.sources.inputs import read_captures, read_input
+from tickertide.research.themes import BASKET_DAYS, theme_attention
+from tickertide.session import materialize, scratch_scope, side_by_side
+from tickertide.sources.inputs import read_captures, read_input, spread
+
+# Collectors have been seen to store a capture up to three days after they made it.
+_STORAGE_DELAY = timedelta(days=3)
+
+
+def _catch_up(warehouse: Warehouse, input_dir: str, days: DayRange) -> None:
+    """Add to the tables that stand for the whole history: first days of titles, stock names and closing quotes.
+
+    The first run reads everything. Later ones read ``days`` and whatever can have been stored since the last.
+    """
+    ledger = warehouse.folder.child("ledger/history")
+    reached = ledger.read_note("reached")
+
+    def captures(name: str) -> DataFrame:
+        rows = read_input(warehouse.spark, input_dir, name)
+        if not reached:
+            return rows
+        recent = DayRange(first=date.fromisoformat(reached) - _STORAGE_DELAY)
+        return rows.where(days.covers(rows, "ingest_ts") | recent.covers(rows, "ingest_ts"))
+
+    def add(table: str, rows: DataFrame, *key: str) -> None:
+        warehouse[table].insert_new(rows.withColumn("market", market_or_other(F.col("code"))), key)
+
+    names = ranking.history_snapshots(captures("rank_history")).select("code", "name").distinct()
+    quoted = captures("quote_replies")
+    *_, last_day = side_by_side(
+        warehouse.spark,
+        lambda: add("title_debuts", title_debuts(captures("forum_titles")), "code", "title", "day"),
+        lambda: add("known_names", names, "code", "name"),
+        lambda: add("closing_quotes", quotes.closing_quotes(spread(quoted)), "quote_id"),
+        lambda: DayRange(last=date.today()).select(quoted, "ingest_ts").agg(F.max("ingest_ts").cast("date")).first()[0],
+    )
+    if last_day:
+        ledger.write_note("reached", str(last_day))
 
 
+def _daily_sentiment(warehouse: Warehouse, input_dir: str, report_days: DayRange) -> DataFrame:
+    answers = report_days.select(read_captures(warehouse.spark, input_dir, "model_replies"), "report_day")
+    return replies.daily_sentiment(replies.verdicts_in(replies.parse_analysis(answers)))
+
+
+@scratch_scope()
 def write_factor_panel(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAYS) -> None:
     """Replace some report days of ``factor_panel``. A day's rows do not depend on the range it is computed in."""
-    spark, signal_days = warehouse.spark, days.with_day_before()
-    snapshots = ranking.history_snapshots(read_input(spark, input_dir, "rank_history"))
-    stories = news.dedup_news(read_input(spark, input_dir, "news_items", signal_days))
-    answers = days.select(read_captures(spark, input_dir, "model_replies"), "report_day")
+    signal_days = days.with_day_before()
+    _catch_up(warehouse, input_dir, signal_days)
+    items, history, titles = (
+        read_input(warehouse.spark, input_dir, name, signal_days)
+        for name in ("news_items", "rank_history", "forum_titles")
+    )
+    closing = quotes.last_per_trade_day(days.select(warehouse["closing_quotes"].read(), "trade_day"))
+    debuts = warehouse["title_debuts"].read().groupBy("code", "title").agg(F.min("day").alias("day"))
     panel = factor_panel(
-        sentiment=replies.daily_sentiment(replies.verdicts_in(replies.parse_analysis(answers))),
-        attention=daily_attention(signal_days.select(snapshots, "ingest_ts")),
-        activity=fresh_titles(read_input(spark, input_dir, "forum_titles", DayRange(last=days.last))),
-        mentions=stock_mentions(stories, snapshots),
-        returns=quotes.daily_returns(read_captures(spark, input_dir, "quote_replies")),
+        sentiment=_daily_sentiment(warehouse, input_dir, days),
+        attention=daily_attention(ranking.history_snapshots(history)),
+        activity=fresh_titles(titles, debuts),
+        mentions=stock_mentions(news.dedup_news(items), warehouse["known_names"].read()),
+        returns=quotes.returns_of(closing),
     )
     warehouse["factor_panel"].replace(days.select(panel, "report_day"), covering=days.dates())
+
+
+@scratch_scope()
+def write_theme_attention(
+    warehouse: Warehouse,
+    input_dir: str,
+    keyword_files: DataFrame,
+    days: DayRange = ALL_DAYS,
+    basket_days: int = BASKET_DAYS,
+) -> None:
+    """Replace some days of ``themes``. News is read from as far back as those days' baskets reach."""
+    spark, table = warehouse.spark, warehouse["themes"]
+    stories = materialize(news.dedup_news(read_input(spark, input_dir, "news_items", days.widened(basket_days - 1))))
+    snapshots = ranking.history_snapshots(read_input(spark, input_dir, "rank_history"))
+    themes = theme_attention(
+        hits=materialize(news.story_hits(stories, keyword_files).select("item_id", "day", "target")),
+        mentions=stock_mentions(stories, snapshots),
+        attention=daily_attention(days.select(snapshots, "ingest_ts")),
+        sentiment=_daily_sentiment(warehouse, input_dir, days.widened(after=1)),
+        basket_days=basket_days,
+    )
+    table.replace(days.select(themes), covering=table.written_days(days))

@@ -48,3 +48,22 @@ def update_current_sentiment(warehouse: Warehouse, model_replies: DataFrame) ->
         warehouse["current_sentiment"].upsert(by_market, replies.current_sentiment, partitions=MARKETS)
 
     _merge_replies(warehouse, model_replies, store)
+
+
+def update_verdict_timeline(warehouse: Warehouse, model_replies: DataFrame) -> None:
+    """Merge replies into ``verdict_timeline``, which says what each stock's latest known verdict was at any instant.
+
+    A late reply can close, split or remove stored periods. A verdict that was never current cannot become so, so
+    the table is all that needs to be kept.
+    """
+
+    def store(verdicts: DataFrame) -> None:
+        period = {
+            "known_from": F.col("ingest_ts"),
+            "known_until": F.lit(None).cast("timestamp_ntz"),
+            "market": market_or_other(F.col("code")),
+        }
+        periods = verdicts.where(is_code(F.col("code"))).withColumns(period)
+        warehouse["verdict_timeline"].upsert(periods, replies.verdict_periods, partitions=MARKETS)
+
+    _merge_replies(warehouse, model_replies, store)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.operators import briefing, forum, news, quotes, ranking, replies
 from tickertide.session import materialize
-from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords
+from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords, without_copies
 
 
 def keyword_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def report_inputs(spark: SparkSession, data_dir: str, report_days: DayRange = AL
 
 def analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct model reply, parsed."""
-    return replies.parse_analysis(read_captures(spark, data_dir, "model_replies").distinct())
+    return replies.parse_analysis(without_copies(read_captures(spark, data_dir, "model_replies")))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,11 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.daily_sentiment(replies.verdicts_in(parsed))
 
 
+def sentiment_at_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`daily_sentiment`, from only the replies that a trader had before their report day's open."""
+    parsed = replies.parse_analysis(replies.before_the_open(read_captures(spark, data_dir, "model_replies")))
+    return replies.daily_sentiment(replies.verdicts_in(parsed))
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.daily_returns(read_captures(spark, data_dir, "quote_replies"))

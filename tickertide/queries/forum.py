@@ -7,11 +7,12 @@ from tickertide.functions.clock import capture_day
 from tickertide.operators import forum, ranking
 from tickertide.plans import forum as jobs
 from tickertide.plans.calls import fetch_pages
+from tickertide.plans.collection import FORUM_SERVICE, QUOTE_SERVICE, collect_live
 from tickertide.plans.loads import in_storage_order
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
 from tickertide.research import forum as research
-from tickertide.sources.inputs import read_captures, read_input
+from tickertide.sources.inputs import read_captures, read_input, without_copies
 from tickertide.sources.remote import REPLAY_POLICY, ReplayTransport
 
 
@@ -21,7 +22,7 @@ def _anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_forum_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl transcoded from GBK, with a count of the damage."""
-    return forum.decode_pages(read_captures(spark, data_dir, "forum_pages").distinct())
+    return forum.decode_pages(without_copies(read_captures(spark, data_dir, "forum_pages")))
 
 
 def extract_title_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,16 @@ def fetch_forum_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("day", "symbol", "url", "outcome", "http_status", body_md5)
 
 
+def live_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every polled stock's name and crawl each day's targets, through services that replay the captures."""
+    return collect_live(
+        Warehouse.temporary(spark),
+        read_captures(spark, data_dir, "rank_polls"),
+        quote_service=QUOTE_SERVICE.replaying(read_input(spark, data_dir, "quote_replies")),
+        forum_service=FORUM_SERVICE.replaying(read_input(spark, data_dir, "forum_pages")),
+    )
+
+
 def upsert_daily_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the crawls load by load to a table in which a newer crawl replaces a stock's titles of that day."""
     warehouse = Warehouse.temporary(spark)

@@ -12,23 +12,23 @@ from tickertide.research import keywords as keyword_research
 from tickertide.research import news as news_research
 from tickertide.research import quality
 from tickertide.session import materialize
-from tickertide.sources.inputs import read_captures, read_input
+from tickertide.sources.inputs import read_captures, read_input, without_copies
 
 
 def parse_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every distinct news poll, before any filtering: a complete news archive."""
-    items = news.parse_news_feed(read_captures(spark, data_dir, "news_polls").distinct())
+    items = news.parse_news_feed(without_copies(read_captures(spark, data_dir, "news_polls")))
     return items.select("poll_id", "pos", "day", "ingest_ts", "news_id", "showtime", "digest")
 
 
 def drop_empty_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored news items that have a digest."""
-    return news.drop_empty_news(read_input(spark, data_dir, "news_items")).distinct()
+    return news.drop_empty_news(without_copies(read_input(spark, data_dir, "news_items")))
 
 
 def dedup_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first usable arrival of each news id per day, with how often the id was seen that day."""
-    items = read_input(spark, data_dir, "news_items").distinct()
+    items = without_copies(read_input(spark, data_dir, "news_items"))
     stories = news.dedup_news(items, F.count("*").alias("sightings"))
     return stories.select("item_id", "day", "ingest_ts", "news_id", "showtime", "digest", "sightings")
 
@@ -132,6 +132,11 @@ def stock_news_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_research.news_centrality(news_stock_mentions(spark, data_dir))
 
 
+def stock_sector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sectors found without a sector list: groups of stocks that the news names together."""
+    return news_research.sector_groups(news_stock_mentions(spark, data_dir))
+
+
 def news_story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """News events followed through edits and reissues under new ids, so that each can be counted once."""
     return news_research.story_threads(read_input(spark, data_dir, "news_items"))

@@ -8,10 +8,10 @@ from tickertide.operators.replies import reply_text
 from tickertide.plans import reports as jobs
 from tickertide.plans.analysis import analyse_whole_market
 from tickertide.plans.backfill import backfill, daily_overview
-from tickertide.plans.calls import ChatClient, ask_model
+from tickertide.plans.calls import CHAT_URL_SETTING, ChatClient, ask_model
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.session import materialize, side_by_side
+from tickertide.session import materialize, shared_root, side_by_side
 from tickertide.sources.inputs import read_input
 
 
@@ -93,11 +93,14 @@ def batch_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_model_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have the model named in the session's settings sum up each day's news and judge every discussed stock.
 
-    Without a model or its token nothing is sent, and every row has the status ``skipped``.
+    Without a model or its token nothing is sent, and every row has the status ``skipped``. Answers cost money,
+    so they are kept in the shared folder from one run to the next.
     """
     blocks = materialize(common.blocks(spark, data_dir))
     inputs = briefing.report_inputs(common.hits(spark, data_dir), common.snapshots(spark, data_dir), blocks)
-    return analyse_whole_market(Warehouse.temporary(spark), inputs, blocks, ChatClient.from_settings(spark))
+    lasting = spark.conf.get(CHAT_URL_SETTING, None) is not None
+    warehouse = Warehouse(shared_root(spark).child("model-answers")) if lasting else Warehouse.temporary(spark)
+    return analyse_whole_market(warehouse, inputs, blocks, ChatClient.from_settings(spark))
 
 
 def _reported(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tickertide.operators import replies
 from tickertide.plans.loads import in_storage_order
-from tickertide.plans.research import write_factor_panel
-from tickertide.plans.sentiment import apply_reply_load
+from tickertide.plans.research import write_factor_panel, write_theme_attention
+from tickertide.plans.sentiment import apply_reply_load, update_verdict_timeline
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.research import attention, factors, quality
+from tickertide.research import attention, factors, premiums, quality
+from tickertide.research.news import stock_mentions
 from tickertide.session import materialize
 from tickertide.sources.inputs import read_captures, read_input
 
@@ -66,6 +67,14 @@ def upsert_stock_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("report_day", "code", "reply_id", "name", "sentiment", "score", "tag", "reason")
 
 
+def verdict_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each verdict was its stock's latest known one, merged load by load, late replies late."""
+    warehouse = Warehouse.temporary(spark)
+    for load in in_storage_order(read_input(spark, data_dir, "model_replies")):
+        update_verdict_timeline(warehouse, load)
+    return warehouse["verdict_timeline"].read().drop("pos", "market")
+
+
 def market_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily bull-bear index for the market, with a weekly trend."""
     return factors.sentiment_index(common.daily_sentiment(spark, data_dir))
@@ -94,13 +103,14 @@ def returns_by_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The excess returns of five portfolios sorted each morning by the smoothed sentiment factor."""
-    return factors.portfolio_returns(decayed_sentiment_factor(spark, data_dir), common.daily_returns(spark, data_dir))
+    """The excess returns of five portfolios sorted by the smoothed sentiment that was known at each day's open."""
+    known = factors.decayed_factor(common.sentiment_at_open(spark, data_dir))
+    return factors.portfolio_returns(known, common.daily_returns(spark, data_dir))
 
 
 def hot_entry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess returns in the week before and after a stock enters the top ten: does attention lead prices, or follow?"""
-    entries = attention.hot_streaks(common.snapshots(spark, data_dir)).select("code", F.col("first_day").alias("day"))
+    entries = attention.hot_entries(common.snapshots(spark, data_dir)).where("entered")
     return factors.returns_around(entries, materialize(common.daily_returns(spark, data_dir)))
 
 
@@ -109,3 +119,22 @@ def sentiment_factor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     write_factor_panel(warehouse, data_dir)
     return warehouse["factor_panel"].read()
+
+
+def sentiment_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sentiment known at the open earns beyond popularity and news coverage, by a regression for each day."""
+    snapshots = common.snapshots(spark, data_dir)
+    exposures = premiums.factor_exposures(
+        common.sentiment_at_open(spark, data_dir),
+        attention.daily_attention(snapshots),
+        stock_mentions(common.stories(spark, data_dir), snapshots),
+        common.daily_returns(spark, data_dir),
+    )
+    return premiums.factor_premiums(exposures)
+
+
+def theme_attention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store per day and watched keyword the stocks named with it, their popularity and their sentiment."""
+    warehouse = Warehouse.temporary(spark)
+    write_theme_attention(warehouse, data_dir, common.keyword_files(spark, data_dir))
+    return warehouse["themes"].read()

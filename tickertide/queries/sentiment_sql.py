@@ -2,7 +2,7 @@
 
 from tickertide.queries.common_sql import SPACES
 from tickertide.queries.forum_sql import COMMENT_BLOCKS, FORUM_FRESH_TITLES
-from tickertide.queries.news_sql import NEWS_STOCK_MENTIONS
+from tickertide.queries.news_sql import NEWS_KEYWORD_HITS, NEWS_STOCK_MENTIONS
 from tickertide.queries.ranking_sql import DAILY_STOCK_RETURNS, HOT_LIST_STREAKS, STOCK_ATTENTION_DAILY
 
 REPLY_TEXTS = """
@@ -90,6 +90,18 @@ FROM ({STOCK_VERDICTS}) WHERE regexp_full_match(code, '[0-9]{{6}}')
 QUALIFY row_number() OVER (PARTITION BY report_day, code ORDER BY ingest_ts DESC, reply_id DESC, pos) = 1
 """
 
+_SENTIMENT_AT_OPEN = UPSERT_STOCK_SENTIMENT.replace("QUALIFY", "AND ingest_ts < report_day + TIME '09:30:00' QUALIFY")
+
+VERDICT_TIMELINE = f"""
+WITH verdicts AS (SELECT * FROM ({STOCK_VERDICTS}) WHERE regexp_full_match(code, '[0-9]{{6}}'))
+SELECT code, ingest_ts AS known_from, lead(ingest_ts) OVER (PARTITION BY code ORDER BY ingest_ts) AS known_until,
+       report_day, reply_id, sentiment
+FROM verdicts v WHERE NOT EXISTS (
+    FROM verdicts o WHERE o.code = v.code AND o.ingest_ts <= v.ingest_ts
+     AND (o.report_day, o.ingest_ts, o.reply_id, -o.pos) > (v.report_day, v.ingest_ts, v.reply_id, -v.pos)
+)
+"""
+
 VERDICT_AGREEMENT = f"""
 WITH opinions AS (
     SELECT report_day, code, reply_id, arg_min(sentiment, pos) AS sentiment
@@ -186,7 +198,8 @@ _EXCESS_FIGURES = "count(*) AS observations, avg(excess) AS mean_excess, stddev_
 FACTOR_PORTFOLIO_RETURNS = f"""
 WITH held AS (
     SELECT trade_day, r.code, round(factor, 9) AS factor, excess
-    FROM ({DECAYED_SENTIMENT_FACTOR}) f JOIN ({_EXCESS_RETURNS}) r ON r.code = f.code AND trade_day = report_day
+    FROM ({DECAYED_SENTIMENT_FACTOR.replace(UPSERT_STOCK_SENTIMENT, _SENTIMENT_AT_OPEN)}) f
+    JOIN ({_EXCESS_RETURNS}) r ON r.code = f.code AND trade_day = report_day
 ), placed AS (
     SELECT a.excess, sum(sign(a.factor - b.factor) + 1) * 5 // (2 * count(*)) + 1 AS portfolio
     FROM held a JOIN held b USING (trade_day) GROUP BY trade_day, a.code, a.excess
@@ -197,7 +210,9 @@ SELECT portfolio::INT AS portfolio, {_EXCESS_FIGURES} FROM placed GROUP BY ALL
 HOT_ENTRY_RETURNS = f"""
 WITH outcomes AS ({_EXCESS_RETURNS}), calendar AS (SELECT DISTINCT trade_day, number FROM outcomes), entries AS (
     SELECT code, min(number) AS number FROM ({HOT_LIST_STREAKS}) s JOIN calendar ON trade_day >= first_day
-    WHERE first_day >= (SELECT min(trade_day) FROM calendar) GROUP BY code, first_day
+    WHERE first_day >= (SELECT min(trade_day) FROM calendar)
+      AND first_day > (SELECT min(ingest_ts)::DATE FROM rank_history)
+    GROUP BY code, first_day
 )
 SELECT (r.number - e.number)::INT AS lag, {_EXCESS_FIGURES}
 FROM entries e JOIN outcomes r ON r.code = e.code AND abs(r.number - e.number) <= 5 GROUP BY ALL
@@ -215,3 +230,27 @@ FULL JOIN (SELECT day + 1 AS report_day, code, count(*) AS mentions FROM ({NEWS_
      USING (report_day, code)
 LEFT JOIN (SELECT trade_day AS report_day, code, day_return FROM ({DAILY_STOCK_RETURNS})) r USING (report_day, code)
 """
+
+THEME_ATTENTION_JOB = f"""
+WITH hits AS ({NEWS_KEYWORD_HITS}), named AS (
+    SELECT h.day, target, code FROM hits h JOIN ({NEWS_STOCK_MENTIONS}) USING (item_id)
+), baskets AS (
+    SELECT DISTINCT t.*, code FROM (SELECT day, target, count(*) AS hits FROM hits GROUP BY ALL) t
+    LEFT JOIN named n ON n.target = t.target AND n.day BETWEEN t.day - 6 AND t.day
+)
+SELECT b.day, target, hits, coalesce(list(b.code ORDER BY b.code) FILTER (b.code IS NOT NULL), []) AS codes,
+       count(presence) AS ranked, coalesce(sum(presence), 0) AS attention, count(score) AS judged,
+       avg(score) AS net_sentiment
+FROM baskets b LEFT JOIN ({STOCK_ATTENTION_DAILY}) a ON a.day = b.day AND a.code = b.code
+LEFT JOIN ({UPSERT_STOCK_SENTIMENT}) s ON s.report_day = b.day + 1 AND s.code = b.code
+GROUP BY b.day, target, hits
+"""
+
+FACTOR_EXPOSURES = f"""
+SELECT report_day, score AS sentiment, coalesce(presence, 0) AS attention, ln(1 + coalesce(mentions, 0)) AS news,
+       day_return
+FROM ({_SENTIMENT_AT_OPEN}) s JOIN ({DAILY_STOCK_RETURNS}) r ON r.code = s.code AND trade_day = report_day
+LEFT JOIN ({STOCK_ATTENTION_DAILY}) a ON a.code = s.code AND a.day = report_day - 1
+LEFT JOIN (SELECT day, code, count(*) AS mentions FROM ({NEWS_STOCK_MENTIONS}) GROUP BY ALL) m
+       ON m.code = s.code AND m.day = report_day - 1
+"""

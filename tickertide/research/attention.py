@@ -78,6 +78,16 @@ def hot_streaks(snapshots: DataFrame, top_rank: int = TOP_RANK) -> DataFrame:
     )
 
 
+def hot_entries(snapshots: DataFrame, top_rank: int = TOP_RANK) -> DataFrame:
+    """Each day on which a stock stood near the top, with ``entered``: it had not on the ranking day before.
+
+    On the first ranking day that is unknown, and null. A date without any ranking is no ranking day.
+    """
+    was_hot = F.lag("day_number").over(Window.partitionBy("code").orderBy("day")).eqNullSafe(F.col("day_number") - 1)
+    numbered = hot_days(snapshots, top_rank).join(number_days(snapshots), "day")
+    return numbered.select("day", "code", F.when(F.col("day_number") > 1, ~was_hot).alias("entered"))
+
+
 def heat_quantiles(snapshots: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per day and exchange the quantiles of heat, each a real reading within ``1 / accuracy`` of its true place."""
     heat = F.col("heat")

@@ -18,11 +18,18 @@ TERMS_PER_STOCK = 10
 _SKETCH_PRECISION = 14
 
 
-def fresh_titles(forum_titles: DataFrame) -> DataFrame:
-    """Per day and stock its crawls, its distinct titles, and those among them that no earlier day saw."""
-    seen = crawled_comments(forum_titles).select("day", "code", "title").distinct()
-    titles = seen.groupBy("day", "code").agg(F.count("*").alias("titles"))
-    debuts = seen.groupBy("code", "title").agg(F.min("day").alias("day"))
+def title_debuts(forum_titles: DataFrame) -> DataFrame:
+    """The first ``day`` of each stock's every title."""
+    return crawled_comments(forum_titles).groupBy("code", "title").agg(F.min("day").alias("day"))
+
+
+def fresh_titles(forum_titles: DataFrame, debuts: DataFrame | None = None) -> DataFrame:
+    """Per day and stock its crawls, its distinct titles, and those among them that no earlier day saw.
+
+    With the :func:`title_debuts` of the whole history as ``debuts``, the titles need only cover the days wanted.
+    """
+    titles = crawled_comments(forum_titles).groupBy("day", "code").agg(F.count_distinct("title").alias("titles"))
+    debuts = title_debuts(forum_titles) if debuts is None else debuts
     fresh = debuts.groupBy("day", "code").agg(F.count("*").alias("fresh_titles"))
     crawls = forum_titles.groupBy(capture_day(), "code").agg(F.count_distinct("ingest_ts").alias("crawls"))
     return (

@@ -2,19 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.functions.stocks import UNKNOWN_NAME
 from tickertide.functions.text import strip
+from tickertide.operators.communities import find_communities
 from tickertide.operators.graphs import connected_components, count_neighbours, group_pagerank
 from tickertide.operators.matching import find_terms
 from tickertide.operators.timeline import asof_join
-from tickertide.session import materialize, side_by_side
+from tickertide.session import materialize, scratch_scope, side_by_side
 
 REACTION_DELAY = timedelta(hours=1)
 REACTION_HORIZON = timedelta(hours=24)
 
+_SECTOR_COLUMNS = ["code", "sector", "sector_size", "modularity"]
+
 
 def stock_mentions(stories: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per story and stock that it names, with the longest of the names the stock was ever ranked under."""
@@ -48,18 +51,43 @@ def rank_reaction(
     )
 
 
+def _named_together(mentions: DataFrame) -> DataFrame:
+    """Each set of two or more ``codes`` that a story names, with the number of such stories as its ``weight``."""
+    sets = mentions.groupBy("item_id").agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    shared = sets.where(F.size("codes") > 1)
+    return shared.groupBy("codes").agg(F.min("item_id").alias("group"), F.count("*").alias("weight"))
+
+
 def news_centrality(mentions: DataFrame) -> DataFrame:
     """Per stock its neighbours, strength and PageRank in the network of stocks that are named in the same story."""
-    named_together = (
-        mentions.groupBy("item_id")
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
-        .where(F.size("codes") > 1)
-        .groupBy("codes")
-        .agg(F.min("item_id").alias("group"), F.count("*").alias("weight"))
-    )
-    members = materialize(named_together.select("group", "weight", F.explode("codes").alias("node")))
-    ranked = group_pagerank(members).join(count_neighbours(members), "node")
-    return ranked.select(F.col("node").alias("code"), "neighbours", "strength", "centrality")
+    with scratch_scope() as keep:
+        members = materialize(_named_together(mentions).select("group", "weight", F.explode("codes").alias("node")))
+        ranked = group_pagerank(members).join(count_neighbours(members), "node")
+        return keep(ranked.select(F.col("node").alias("code"), "neighbours", "strength", "centrality"))
+
+
+def sector_groups(mentions: DataFrame) -> DataFrame:
+    """Each stock that shares a story with another, its ``sector`` (its group's smallest code) and ``sector_size``.
+
+    Two stocks are linked by the number of stories that name both, so there are at most as many links as pairs of
+    listed stocks. ``modularity`` says how much more of that weight lies inside the groups than chance would put there.
+    """
+    with scratch_scope() as keep:
+        ends = _named_together(mentions).withColumn("a", F.explode("codes")).withColumn("b", F.explode("codes"))
+        links = materialize(ends.where("a != b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        members = materialize(find_communities(links))
+        placed = links.join(members.toDF("a", "community"), "a").join(members.toDF("b", "other"), "b")
+        sectors = placed.groupBy("community").agg(
+            F.min("a").alias("sector"),
+            F.count_distinct("a").alias("sector_size"),
+            F.sum(F.when(F.col("community") == F.col("other"), F.col("weight")).otherwise(0)).alias("inside"),
+            F.sum("weight").alias("strength"),
+        )
+        market = Window.orderBy("sector").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        total = F.sum("strength").over(market)
+        rated = sectors.withColumn("part", F.col("inside") / total - (F.col("strength") / total) ** 2)
+        rated = rated.withColumn("modularity", F.sum("part").over(market))
+        return keep(members.toDF("code", "community").join(rated, "community").select(_SECTOR_COLUMNS))
 
 
 def story_threads(items: DataFrame) -> DataFrame:

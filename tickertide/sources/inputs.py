@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.sources.folders import Folder
 
+# The bit set of repeated ids has this many 64-bit words at most, which take 32 MB.
+_COPY_FILTER_WORDS = 1 << 21
+
 INPUT_SCHEMAS = {
     "news_polls": "poll_id bigint, ingest_ts timestamp_ntz, http_status int, body string",
     "rank_polls": "poll_id bigint, ingest_ts timestamp_ntz, http_status int, body string",
@@ -41,13 +44,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Read an input table with its declared schema, optionally only what was captured on some days.
+def without_heartbeats(rows: DataFrame) -> DataFrame:
+    """An input table may be a stream's inbox, whose heartbeats are rows without an id."""
+    return rows.where(F.col(rows.columns[0]).isNotNull())
 
-    The table may be a stream's inbox, whose heartbeats are rows without an id; those are left out.
-    """
-    stored = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
-    rows = stored.where(F.col(stored.columns[0]).isNotNull())
+
+def read_input(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Read an input table with its declared schema, optionally only what was captured on some days."""
+    rows = without_heartbeats(spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name)))
     return rows if days == ALL_DAYS else days.select(rows, "ingest_ts")
 
 
@@ -66,6 +70,23 @@ def read_captures(spark: SparkSession, data_dir: str, name: str, days: DayRange
     return spread(read_input(spark, data_dir, name, days))
 
 
+def without_copies(captures: DataFrame) -> DataFrame:
+    """Each capture once, shuffling only the rows that may have a copy; all others stay where they are read.
+
+    The ids that repeat are found from the id column alone and broadcast as a bit set of fixed greatest size. An id
+    that merely shares a bit with one of them is shuffled needlessly, and never lost.
+    """
+    identity = captures.columns[0]
+    word = F.pmod(F.shiftright(F.xxhash64(identity), 6), F.lit(_COPY_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({identity}) & 63))")
+    repeated = captures.groupBy(identity).count().where(F.col("count") > 1)
+    bit_set = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = captures.join(F.broadcast(bit_set), word == F.col("_word"), "left")
+    suspect = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    single, suspects = (marked.where(side).select(captures.columns) for side in (~suspect, suspect))
+    return single.union(suspects.distinct())
+
+
 def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if a table lacks a declared column or has another type for it; a missing one would read as nulls."""
     found = dict(spark.read.parquet(input_path(data_dir, name)).dtypes)
