@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import at, day, records, run_sql, values
+from tests.support import assert_same_rows, at, day, records, run_sql, values
 from tickertide.models import forecast, regimes, suggestions, titles, topics
 from tickertide.models.phrases import discover_phrases
 from tickertide.models.store import load_model
@@ -18,6 +19,8 @@ from tickertide.operators.forum import crawled_comments
 from tickertide.operators.news import dedup_news
 from tickertide.operators.ranking import history_snapshots
 from tickertide.queries import forum_sql, news_sql, ranking_sql, sentiment_sql
+from tickertide.queries import models as model_queries
+from tickertide.session import side_by_side
 
 THEMES = {
     ("黄金", "白银", "铂金"): ("金库提货排队", "矿山品位下降", "首饰商家备货"),
@@ -219,3 +222,32 @@ def test_planted_regimes_are_recovered(frame):
     spells = [*range(1, 7), *range(1, 6), *range(1, 8), *range(1, 5)]
     found = [row[1:] for row in values(learnt, "day", "regime", "days_in_regime")]
     assert found == [(level + 2, n) for level, n in zip(levels, spells)]
+
+
+def test_noisy_regimes_come_back_as_lasting_spells(frame):
+    draw, levels = random.Random(4), [-1] * 30 + [1] * 25 + [0] * 35 + [-1] * 20
+    days = [(day(1) + timedelta(n), *(level + draw.gauss(0, 1) for _ in range(5))) for n, level in enumerate(levels)]
+    signals = frame(", ".join(["day date", *(f"{name} double" for name in regimes.SIGNALS)]), *days)
+    found = [regime for _, regime in values(regimes.learn_regimes(signals), "day", "regime")]
+    assert [regime for regime, _ in groupby(found)] == [1, 3, 2, 1]
+    assert sum(regime == level + 2 for regime, level in zip(found, levels)) > 0.9 * len(levels)
+
+
+def test_topics_and_suggestions_do_not_depend_on_partitioning(spark, datasets):
+    def learn(partitions, query):
+        other = spark.newSession()
+        other.conf.set("spark.sql.shuffle.partitions", partitions)
+        other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        return records(query(other, datasets["small"]))
+
+    for query in (model_queries.news_focus_topics, model_queries.keyword_suggestions):
+        few, many = side_by_side(spark, lambda: learn(4, query), lambda: learn(16, query))
+        assert few
+        assert_same_rows(few, many)
+
+
+def test_text_in_any_script_gets_a_topic_and_long_words_are_phrases(frame):
+    texts = ["Нефть дорожает", "🚀", "1+1", "金", *(f"semiconductors {number} 上涨" for number in range(6))]
+    stories = frame("digest string", *zip([*texts, " \n"]))
+    assert values(topics.assign_topics(stories), "digest") == sorted(texts)
+    assert "semiconductors" in values(discover_phrases(stories), "phrase")

@@ -10,6 +10,8 @@ WHITE_SPACE = (
 )
 
 HAN = r"[\u4e00-\u9fff]"
+# Two or more letters of any script that sets its words apart.
+SPELT_WORD = rf"[\p{{L}}\p{{M}}&&[^{HAN}]]{{2,}}"
 
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 

@@ -17,6 +17,8 @@ FORECAST_MODEL = "hot_list_forecast"
 FEATURES = ["best", "mean", "last", "presence", "top_ten_share", "recent_mean", "recent_hot_days", "past_hot_share"]
 
 _RECENT_DAYS = 5
+# The loss is strictly convex, so the fit always ends by its tolerance long before.
+_UNTIL_CONVERGED = 100_000
 
 
 def _height(rank: str) -> Column:
@@ -80,7 +82,7 @@ def forecast_hot_list(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     # One blank example of each outcome keeps the fit defined when the history is too short to show both.
     blanks = warehouse.spark.range(2, numPartitions=1).select(*(F.lit(0.0) for _ in FEATURES), "id")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(regParam=0.01, maxIter=_UNTIL_CONVERGED, tol=1e-4)
     model = Pipeline(stages=[assembler, regression]).fit(training.union(blanks))
 
     scored = examples.withColumn("probability", _probability(model.stages[-1]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.functions.text import HAN
+from tickertide.functions.text import HAN, SPELT_WORD
 from tickertide.session import materialize
 
 _LETTER = f"[{HAN}A-Za-z]"
@@ -16,7 +16,8 @@ def discover_phrases(
 
     A word is frequent. It is cohesive: however it is cut in two, it occurs ``min_cohesion`` times as often as its
     halves would meet by chance. And it is free: no single neighbouring letter accompanies more than
-    ``max_binding`` of its occurrences, as one would if it were a piece of a longer word.
+    ``max_binding`` of its occurrences, as one would if it were a piece of a longer word. Such words are sought up
+    to ``max_length`` letters. Scripts that set their words apart need no search: there any frequent word counts.
     """
     phrase, count = F.col("phrase"), F.col("count")
     # Every run is the start of the longest run at its place, and those repeat enough to be worth counting first.
@@ -34,6 +35,8 @@ def discover_phrases(
     extensions = runs.select(F.explode(shortened).alias("phrase"), count)
     bindings = extensions.groupBy("phrase").agg(F.max(count).alias("bound"))
     letters = runs.where(F.length(phrase) == 1).agg(F.sum(count)).scalar()
+    spelt = texts.select(F.explode(F.regexp_extract_all(texts.columns[0], F.lit(SPELT_WORD), 0)).alias("phrase"))
+    frequent_words = spelt.groupBy("phrase").count().where(count >= min_count).select("phrase")
     return (
         runs.where(F.length(phrase).between(2, max_length) & (count >= min_count))
         .join(bindings, "phrase", "left")
@@ -46,4 +49,6 @@ def discover_phrases(
         .agg(F.min(count / F.col("head_count") / F.col("tail_count")).alias("affinity"))
         .where(F.col("affinity") * letters >= min_cohesion)
         .select("phrase")
+        .union(frequent_words)
+        .distinct()
     )

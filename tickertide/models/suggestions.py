@@ -1,6 +1,10 @@
 """Proposing terms that the watch list may be missing, from how phrases spread over the clusters of news."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.models.topics import CLUSTERS, spread_over, topics_and_phrases
@@ -12,8 +16,9 @@ from tickertide.session import materialize
 SUGGESTIONS_PER_KEYWORD = 5
 
 
-def _profiles(assigned: DataFrame, phrases: DataFrame) -> DataFrame:
+def _profiles(assigned: DataFrame, phrases: DataFrame, clusters: int) -> DataFrame:
     """Per phrase its ``spread`` over clusters, its main ``topic`` and, as ``blandness``, its likeness to the feed."""
+    shares = [F.max(F.when(F.col("cluster") == number, F.col("share")).otherwise(0.0)) for number in range(clusters)]
     feed = assigned.groupBy("cluster").agg((F.count("*") / assigned.count()).alias("feed_share"))
     return (
         spread_over(assigned, phrases, "topic", "cluster")
@@ -21,38 +26,44 @@ def _profiles(assigned: DataFrame, phrases: DataFrame) -> DataFrame:
         .join(feed, "cluster")
         .groupBy("phrase", "total")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", "share"))).alias("spread"),
+            F.array(shares).alias("spread"),
             F.max(F.struct("in_topic", "topic"))["topic"].alias("topic"),
-            F.sum(F.sqrt(F.col("share") * F.col("feed_share"))).alias("blandness"),
+            F.round(F.sum(F.sqrt(F.col("share") * F.col("feed_share"))), 9).alias("blandness"),
         )
     )
 
 
-def _overlap(left: str, right: str) -> Column:
-    """The Bhattacharyya coefficient of two spreads: 1 if they are equal, 0 if they share no cluster."""
-    parts = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(F.sqrt(a * b), F.lit(0.0)))
-    return F.round(F.aggregate(F.map_values(parts), F.lit(0.0), lambda total, part: total + part), 9)
+def _shortest(profiles: DataFrame) -> DataFrame:
+    """Drop each phrase that contains another one of the same topic."""
+    longer = profiles.select(F.col("phrase").alias("longer"), "topic")
+    parts = find_terms(longer, "longer", profiles.select("phrase")).where(F.col("longer") != F.col("phrase"))
+    covered = parts.join(profiles, ["phrase", "topic"], "left_semi").select(F.col("longer").alias("phrase"))
+    return profiles.join(covered, "phrase", "left_anti")
 
 
-def _similar(profiles: DataFrame, watched: DataFrame) -> DataFrame:
-    """Per keyword the phrases of its topic that resemble it more than they resemble the feed, beyond chance."""
-    is_watched = F.col("phrase") == F.col("keyword")
-    keywords = profiles.join(watched, is_watched).select("keyword", "topic", F.col("spread").alias("keyword_spread"))
-    return (
-        profiles.join(watched, is_watched, "left_anti")
-        .join(keywords, "topic")
-        .withColumn("similarity", _overlap("spread", "keyword_spread"))
-        .where(F.col("similarity") - F.col("blandness") > 1 / F.sqrt("total"))
-        .select("keyword", F.col("phrase").alias("suggestion"), "similarity", F.col("total").alias("texts"))
-    )
+def _nearest(candidates: DataFrame, keywords: pa.Table, n: int, clusters: int) -> DataFrame:
+    """Each batch's best ``n`` phrases for every keyword, by the Bhattacharyya coefficient of their spreads.
+
+    A phrase qualifies if it is of the keyword's topic, and resembles it more than it resembles the feed, beyond chance.
+    """
+
+    def roots(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.sqrt(np.array(rows["spread"].to_pylist()).reshape(-1, clusters))
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("total", "descending"), ("phrase", "ascending")])
+            own, topics = roots(batch), batch["topic"].to_numpy()
+            chance = batch["blandness"].to_numpy() + batch["total"].to_numpy() ** -0.5
+            for keyword, topic, wanted in zip(keywords["phrase"], keywords["topic"].to_numpy(), roots(keywords)):
+                similarity = (own @ wanted).round(9)
+                qualified = np.flatnonzero((topics == topic) & (similarity > chance))
+                best = qualified[np.argsort(-similarity[qualified], kind="stable")[:n]]
+                found = batch.select(["phrase", "total"]).append_column("similarity", pa.array(similarity)).take(best)
+                yield found.append_column("keyword", pa.repeat(keyword, len(best)))
 
-def _shortest(similar: DataFrame) -> DataFrame:
-    """Drop each suggestion that contains another one for the same keyword."""
-    suggestions = similar.select("suggestion").distinct()
-    parts = find_terms(suggestions.toDF("longer"), "longer", suggestions).where(F.col("longer") != F.col("suggestion"))
-    covered = similar.join(parts, "suggestion").select("keyword", F.col("longer").alias("suggestion"))
-    return similar.join(covered, ["keyword", "suggestion"], "left_anti")
+    found = candidates.mapInArrow(search, "phrase string, total bigint, similarity double, keyword string")
+    return found.withColumnsRenamed({"phrase": "suggestion", "total": "texts"})
 
 
 def suggest_keywords(
@@ -60,13 +71,15 @@ def suggest_keywords(
 ) -> DataFrame:
     """For each keyword of the newest list that is in the news, up to ``n`` unwatched phrases close to it in meaning.
 
-    A phrase that contains a watched keyword, or a shorter suggestion, would add no hit and is left out.
+    A phrase that contains a watched keyword, or a shorter phrase of its topic, would add no hit and is left out.
     """
     newest = watch_lists(newest_for_all_time(keyword_files))
     watched = materialize(newest.select(F.explode("keywords").alias("keyword")))
     assigned, phrases = topics_and_phrases(materialize(stories.select("digest")), clusters)
     unwatched = phrases.join(find_terms(phrases, "phrase", watched), "phrase", "left_anti")
-    profiles = materialize(_profiles(assigned, unwatched.union(watched)))
-    candidates = _shortest(materialize(_similar(profiles, watched)))
+    profiles = materialize(_profiles(assigned, unwatched.union(watched), clusters))
+    listed = watched.toDF("phrase")
+    keywords, others = profiles.join(listed, "phrase", "left_semi"), profiles.join(listed, "phrase", "left_anti")
+    candidates = _nearest(_shortest(others), keywords.toArrow(), n, clusters)
     best = best_rows(candidates, ["keyword"], [F.desc("similarity"), F.desc("texts"), "suggestion"], n)
     return best.select("keyword", "place", "suggestion", "similarity", "texts")

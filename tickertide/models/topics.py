@@ -1,15 +1,12 @@
 """Topics in the whole news feed, and each day's focus events among them."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertide.functions.arrays import collect_in_order, or_empty
-from tickertide.functions.text import HAN, han_terms
+from tickertide.functions.arrays import collect_in_order, once, or_empty
+from tickertide.functions.text import SPELT_WORD, han_terms, strip
+from tickertide.models.clusters import fit_centres, nearest_centre
 from tickertide.models.phrases import discover_phrases
 from tickertide.operators.matching import find_terms
 from tickertide.operators.ordering import best_rows, last_rows
@@ -26,17 +23,16 @@ _MIN_LIKENESS = 0.15
 _MAX_TOPIC_SHARE = 0.4
 
 
-def _closeness(centres: np.ndarray) -> Column:
-    """The cosine between each text's unit vector and the centre of its cluster."""
+def _slots() -> Column:
+    """The hashed terms of ``digest``: pairs of Chinese characters and words of other scripts, or else all of it."""
+    terms = F.concat(han_terms("digest"), F.regexp_extract_all(F.lower("digest"), F.lit(SPELT_WORD), 0))
+    filled = once(terms, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(strip("digest"))))
+    return F.sort_array(F.array_distinct(F.transform(filled, lambda term: F.pmod(F.hash(term), F.lit(_FEATURE_SLOTS)))))
 
-    @F.arrow_udf("double")
-    def cosine(clusters: pa.Array, slots: pa.Array, weights: pa.Array) -> pa.Array:
-        text = np.repeat(np.arange(len(clusters)), slots.value_lengths().to_numpy())
-        products = centres[clusters.to_numpy()[text], slots.flatten().to_numpy()] * weights.flatten().to_numpy()
-        return pa.array(np.bincount(text, products, len(clusters)), pa.float64())
 
-    vector = F.unwrap_udt("features")
-    return cosine("cluster", vector["indices"], vector["values"])
+def _counts(rows: DataFrame, cell: Column, size: int) -> np.ndarray:
+    counted = rows.groupBy(cell).count().toArrow()
+    return np.bincount(*(column.to_numpy() for column in counted.columns), size)
 
 
 def _merge_clusters(sizes: np.ndarray, term_counts: np.ndarray, overall_share: np.ndarray) -> list[int]:
@@ -55,40 +51,30 @@ def _merge_clusters(sizes: np.ndarray, term_counts: np.ndarray, overall_share: n
     return np.unique(topics, return_inverse=True)[1].tolist()
 
 
-def assign_topics(
-    stories: DataFrame, clusters: int = CLUSTERS, max_term_share: float = 0.05, seed: int = 7
-) -> DataFrame:
+def assign_topics(stories: DataFrame, clusters: int = CLUSTERS, max_term_share: float = 0.05) -> DataFrame:
     """Each distinct ``digest`` with its ``cluster``, its ``closeness`` to that, and the cluster's ``topic``.
 
     Clusters come from spherical k-means on TF-IDF, where terms in more than ``max_term_share`` of the texts are
     taken for boilerplate and weigh next to nothing. K-means cuts a large topic into pieces, so clusters that are
-    alike are joined afterwards. A text with no Chinese term and no Latin word gets no topic.
+    alike are joined afterwards. Only a text of nothing but white space gets no topic.
     """
-    lower_case = F.lower("digest")
-    terms = F.concat(han_terms("digest"), F.regexp_extract_all(lower_case, F.lit("[a-z]{2,}"), 0))
-    texts = stories.select("digest").where(lower_case.rlike(f"{HAN}{{2}}|[a-z]{{2}}")).distinct()
-    hashing = HashingTF(inputCol="terms", outputCol="presence", numFeatures=_FEATURE_SLOTS, binary=True)
-    hashed = materialize(hashing.transform(texts.withColumn("terms", terms)).drop("terms"))
-    if hashed.isEmpty():
+    texts = stories.select("digest").where(strip("digest") != "").distinct()
+    hashed = materialize(texts.withColumn("slots", _slots()))
+    if not (total := hashed.count()):
         return no_rows(stories.sparkSession, "digest string, cluster int, closeness double, topic int")
 
-    counted = IDF(inputCol="presence", outputCol="weighted").fit(hashed)
-    share = np.exp(-counted.idf.toArray())
+    slot = F.explode("slots").alias("slot")
+    share = (_counts(hashed.select(slot), F.col("slot"), _FEATURE_SLOTS) + 1) / (total + 1)
     weights = np.where(share > max_term_share, 0.01, -np.log(share))
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="presence", outputCol="weighted").transform(hashed)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    k_means = KMeans(
-        k=clusters, seed=seed, maxIter=10, initMode="random", distanceMeasure="cosine", predictionCol="cluster"
-    )
-    model = k_means.fit(vectors)
-    closeness = _closeness(np.array(model.clusterCenters())).alias("closeness")
-    clustered = materialize(model.transform(vectors).select("digest", "presence", "cluster", closeness))
-
-    totals = clustered.groupBy("cluster").agg(F.count("*"), Summarizer.sum(F.col("presence"))).collect()
-    found, sizes, term_counts = zip(*sorted(totals))
-    topic_of = dict(zip(found, _merge_clusters(np.array(sizes), np.array([c.toArray() for c in term_counts]), share)))
-    topic = F.get(F.lit([topic_of.get(cluster, 0) for cluster in range(clusters)]), F.col("cluster"))
-    return clustered.drop("presence").withColumn("topic", topic)
+    nearest = nearest_centre(weights, fit_centres(hashed, weights, clusters)).alias("nearest")
+    clustered = materialize(hashed.select("*", nearest).select("digest", "slots", "nearest.*"))
+
+    sizes = _counts(clustered, F.col("cluster"), clusters)
+    cell = F.col("cluster") * _FEATURE_SLOTS + F.col("slot")
+    term_counts = _counts(clustered.select("cluster", slot), cell, clusters * _FEATURE_SLOTS).reshape(clusters, -1)
+    topic_of = np.zeros(clusters, int)
+    topic_of[sizes > 0] = _merge_clusters(sizes[sizes > 0], term_counts[sizes > 0], share)
+    return clustered.drop("slots").withColumn("topic", F.get(F.lit(topic_of.tolist()), F.col("cluster")))
 
 
 def topics_and_phrases(stories: DataFrame, clusters: int = CLUSTERS) -> list[DataFrame]:
