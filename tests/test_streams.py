@@ -1,10 +1,27 @@
 """Streams, batch by batch. Every batch here is a new start from the checkpoint."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
-
-from tests.support import at, data_files, day, news_body, page_body, rank_body, values, verdicts_body, write_inputs
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    news_body,
+    page_body,
+    rank_body,
+    records,
+    run_sql,
+    values,
+    verdicts_body,
+    write_inputs,
+)
+from tickertide.plans.warehouse import Warehouse
+from tickertide.queries import streams_sql
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import input_path, read_input
 from tickertide.sources.tables import Table
@@ -12,6 +29,7 @@ from tickertide.streaming import forum, news, ranking, sentiment
 from tickertide.streaming.inbox import Inbox, replay
 
 ON_TIME = timedelta(0)
+FAR_AHEAD = at(1).replace(year=2242)
 
 
 @pytest.fixture
@@ -32,9 +50,9 @@ def watch_list(tmp_path):
 
 
 def drain(stream):
-    """Wait for a stream to stop, and return how many rows of state it then holds."""
+    """Wait for a stream to stop. None of them may leave any state with Spark."""
     stream.awaitTermination()
-    return sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators)
+    assert not stream.lastProgress.stateOperators
 
 
 def fail_after(monkeypatch, method, start):
@@ -54,33 +72,48 @@ def ranked(row_id, moment, rank, code="1"):
     return row_id, moment, row_id, rank, code, "甲", 0.0
 
 
-def test_the_monitor_tags_an_item_once_a_day_and_forgets_finished_days(
+def test_the_monitor_tags_an_item_once_a_day_across_stops_and_list_changes(
     warehouse, inbox, deliver, watch_list, monkeypatch
 ):
     def start():
-        return news.start_news_monitor(warehouse, inbox("news_polls"), str(watch_list), ON_TIME)
+        return news.start_news_monitor(warehouse, inbox("news_polls"), str(watch_list))
 
-    deliver(
-        "news_polls",
-        (2, at(1, "09:01"), 200, news_body(("a", "黄金 改"), ("b", "白银"))),
-        (1, at(1, "09:00"), 200, news_body(("a", "黄金 原"))),
-        (3, at(1, "09:02"), 200, "{broken}"),
-    )
-    fail_after(monkeypatch, "insert_new", start)
-    assert drain(start()) == 2
+    first = (2, at(1, "09:01"), 200, news_body(("a", "黄金 改"), ("b", "白银")))
+    deliver("news_polls", first, (1, at(1, "09:00"), 200, news_body(("a", "黄金 原"))), (3, at(1), 200, "{broken}"))
+    fail_after(monkeypatch, "append", start)
+    drain(start())
+    written = data_files(warehouse["news_hits"])
 
     watch_list.write_text("白银\n黄金", encoding="utf-8")
-    deliver("news_polls", (4, at(1, "10:00"), 200, news_body(("a", "黄金 再改"), ("b", "白银"), ("c", "黄金 白银"))))
-    assert drain(start()) == 3
+    deliver("news_polls", first, (4, at(1, "10:00"), 200, news_body(("a", "黄金 再改"), ("b", "白银"), ("c", "黄金 白银"))))
     deliver("news_polls", (5, at(2, "00:00"), 200, news_body(("b", "白银"))))
-    assert drain(start()) == 1
+    drain(start())
     hits = [(1, "黄金 原", "黄金"), (4, "黄金 白银", "白银"), (5, "白银", "白银")]
     assert values(warehouse["news_hits"].read(), "poll_id", "content", "target") == hits
+    assert written < data_files(warehouse["news_hits"])
+
+
+def test_a_late_poll_corrects_its_own_day_and_a_wrong_clock_costs_nothing(warehouse, inbox, deliver, watch_list):
+    def summary_after(*polls):
+        deliver("news_polls", *polls)
+        drain(news.start_poll_summary(warehouse, inbox("news_polls"), str(watch_list)))
+        return values(warehouse["keyword_summary"].read(), "day", "frequency")
+
+    morning = (1, at(1), 200, news_body(("kept", "黄金"), ("replaced", "黄金 后"), (None, "黄金 撤")))
+    assert summary_after(morning, (2, FAR_AHEAD, 200, news_body(("x", "黄金")))) == []
+    assert summary_after((3, at(2), 200, news_body(("y", "黄金"))), (4, at(6), 503, None)) == [(day(1), 3), (day(2), 1)]
+    second_day = {name for name in data_files(warehouse["keyword_summary"]) if str(day(2)) in name}
+
+    late = news_body(("replaced", "黄金 先"), (None, "无关"), ("added", "黄金 甲"), ("too", "黄金 乙"))
+    assert summary_after((5, at(1, "08:00"), 200, late)) == [(day(1), 4), (day(2), 1)]
+    assert second_day < data_files(warehouse["keyword_summary"])
+    hits = [(1, "kept"), (2, "x"), (3, "y"), (5, "added"), (5, "replaced"), (5, "too")]
+    assert values(warehouse["news_hits"].read(), "poll_id", "news_id") == hits
 
 
 def test_a_summary_is_written_once_its_day_is_over_and_late_items_count(warehouse, inbox, deliver, watch_list):
     def run():
-        return drain(news.start_keyword_summary(warehouse, inbox("news_items"), str(watch_list), timedelta(hours=2)))
+        drain(news.start_keyword_summary(warehouse, inbox("news_items"), str(watch_list), timedelta(hours=2)))
 
     deliver("news_items", (1, at(1, "23:59"), "a", "10:00:00", "黄金 一"), (2, at(2, "01:00"), "a", None, "黄金 次日"))
     run()
@@ -88,16 +121,50 @@ def test_a_summary_is_written_once_its_day_is_over_and_late_items_count(warehous
 
     deliver("news_items", (3, at(1, "08:00"), "b", "11:00:00", "黄金 迟到"))
     inbox("news_items").heartbeat(at(2, "02:00"))
-    assert run() == 1
+    run()
     first_day = data_files(warehouse["keyword_summary"])
 
     inbox("news_items").close()
-    assert run() == 0
+    run()
     assert len(first_day) == 1 and first_day < data_files(warehouse["keyword_summary"])
     summary = [(day(1), 2, "黄金 迟到"), (day(2), 1, "黄金 次日")]
     assert values(warehouse["keyword_summary"].read(), "day", "frequency", "latest_content") == summary
 
 
+# Each stream's start function, inputs, whether it needs the watch list, and its output table.
+STREAMS = {
+    "STREAM_NEWS_MONITOR": (news.start_news_monitor, ["news_polls"], True, "news_hits"),
+    "STREAM_POLL_SUMMARY_JOB": (news.start_poll_summary, ["news_polls"], True, "keyword_summary"),
+    "STREAM_KEYWORD_SUMMARY": (news.start_keyword_summary, ["news_items"], True, "keyword_summary"),
+    "STREAM_ATTENTION_WINDOWS": (ranking.start_attention_windows, ["rank_history"], False, "attention_windows"),
+    "STREAM_RANK_STINTS": (ranking.start_rank_stints, ["rank_history"], False, "rank_stints"),
+    "STREAM_RANKED_CRAWLS": (forum.start_ranked_crawls, ["forum_titles", "rank_history"], False, "ranked_crawls"),
+}
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(spark, datasets):
+    """Each stream's output after the odd tables have come in three loads that each span the whole history."""
+
+    def run(start, tables, watching, output):
+        warehouse, loads = Warehouse.temporary(spark), {}
+        for table in tables:
+            rows = read_input(spark, datasets["odd"], table)
+            lot = F.pmod(F.xxhash64(rows.columns[0]), F.lit(3))
+            loads[Inbox(warehouse.folder.child(table), table)] = [rows.where(lot == number) for number in range(3)]
+        replay(loads, lambda: start(warehouse, *loads, *[input_path(datasets["odd"], "keyword_files")] * watching))
+        return records(warehouse[output].read())
+
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        return {name: pool.submit(run, *stream) for name, stream in STREAMS.items()}
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_loads_in_any_order_lose_no_row(shuffled_results, datasets, stream):
+    expected = run_sql(datasets["odd"], getattr(streams_sql, stream))
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in shuffled_results[stream].result()], expected)
+
+
 def test_the_radar_stores_a_repeated_poll_once_and_a_late_one_on_its_day(warehouse, inbox, deliver, tmp_path):
     quotes, body = write_inputs(tmp_path / "inputs"), rank_body("SZ000001")
     for polls in (
@@ -108,20 +175,19 @@ def test_the_radar_stores_a_repeated_poll_once_and_a_late_one_on_its_day(warehou
     assert values(warehouse["rank_snapshots"].read(), "poll_id", "day") == [(1, day(20)), (3, day(1))]
 
 
-def test_windows_are_appended_when_they_close_and_leave_no_state(warehouse, inbox, deliver):
-    def run():
-        return drain(ranking.start_attention_windows(warehouse, inbox("rank_history"), ON_TIME))
-
+def test_windows_are_appended_when_they_close_whatever_a_wrong_clock_says(warehouse, inbox, deliver):
     def windows():
-        return values(ranking.read_attention_windows(warehouse), "window_start", "appearances", "mean_rank")
+        drain(ranking.start_attention_windows(warehouse, inbox("rank_history"), ON_TIME))
+        return values(warehouse["attention_windows"].read(), "window_start", "appearances", "mean_rank")
 
     deliver("rank_history", *[ranked(1, at(10, "02:00"), 4)] * 2, ranked(2, at(10, "02:30"), None))
-    run()
+    deliver("rank_history", ranked(9, FAR_AHEAD, 1))
     assert windows() == [(at(10, "01:30"), 1, 4.0)]
+    written = data_files(warehouse["attention_windows"])
     deliver("rank_history", ranked(2, at(10, "02:30"), None), ranked(3, at(10, "02:59:59"), 1))
-    inbox("rank_history").close()
-    assert run() == 0
+    inbox("rank_history").heartbeat(at(20))
     assert windows() == [(at(10, "01:30"), 1, 4.0), (at(10, "02:00"), 3, 2.5), (at(10, "02:30"), 2, 1.0)]
+    assert written < data_files(warehouse["attention_windows"])
 
 
 def test_batch_jobs_see_no_heartbeats(spark, frame, tmp_path):
@@ -131,57 +197,38 @@ def test_batch_jobs_see_no_heartbeats(spark, frame, tmp_path):
     assert values(read_input(spark, tmp_path, "rank_history"), "ingest_ts") == [at(1)]
 
 
-def test_a_replay_refuses_to_lose_late_rows(warehouse, inbox, frame):
-    history = inbox("rank_history")
-    loads = [frame("rank_history", ranked(number, at(number), 1)) for number in (9, 1)]
-    with pytest.raises(RuntimeError, match="lost late rows"):
-        replay({history: loads}, lambda: ranking.start_attention_windows(warehouse, history))
+def test_a_stint_survives_restarts_and_a_late_row_can_join_two_finished_ones(warehouse, inbox, deliver):
+    def stints_after(*rows):
+        deliver("rank_history", *rows)
+        drain(ranking.start_rank_stints(warehouse, inbox("rank_history"), ON_TIME))
+        return values(warehouse["rank_stints"].read(), "first_seen", "appearances", "best_rank")
 
-
-def test_a_stint_survives_restarts_and_a_late_row_can_join_two(warehouse, inbox, deliver):
-    def run():
-        return drain(ranking.start_rank_stints(warehouse, inbox("rank_history"), timedelta(hours=1)))
-
-    deliver("rank_history", ranked(1, at(1, "23:45"), 5), ranked(2, at(2, "00:15"), 3))
-    run()
-    deliver(
-        "rank_history",
-        ranked(3, at(2, "00:00"), None),
-        ranked(1, at(1, "23:45"), 5),
-        ranked(4, at(2, "00:30:00.000001"), None),
-    )
+    first = ranked(1, at(1, "23:45"), 5)
+    assert stints_after(first, ranked(2, at(2, "00:15"), 3)) == [(at(1, "23:45"), 1, 5)]
+    finished = stints_after(first, ranked(4, at(2, "00:30:00.000001"), None))
+    assert finished == [(at(1, "23:45"), 1, 5), (at(2, "00:15"), 1, 3)]
     inbox("rank_history").close()
-    assert run() == 0
-    stints = values(ranking.read_rank_stints(warehouse), "first_seen", "appearances", "best_rank")
-    assert stints == [(at(1, "23:45"), 3, 3), (at(2, "00:30:00.000001"), 1, None)]
+    joined = [(at(1, "23:45"), 3, 3), (at(2, "00:30:00.000001"), 1, None)]
+    assert stints_after(ranked(3, at(2, "00:00"), None)) == joined
 
 
-def test_crawls_wait_for_the_ranking_stream_and_old_ranks_are_forgotten(warehouse, inbox, deliver, monkeypatch):
+def test_crawls_wait_for_the_ranking_stream_and_a_late_rank_corrects_them(warehouse, inbox, deliver, monkeypatch):
     def start():
         return forum.start_ranked_crawls(warehouse, inbox("forum_titles"), inbox("rank_history"), ON_TIME)
 
-    def advance(moment):
-        inbox("forum_titles").heartbeat(moment)
-        inbox("rank_history").heartbeat(moment)
+    def ranks():
+        drain(start())
+        return values(warehouse["ranked_crawls"].read(), "crawl_ts", "rank")
 
-    crawls = [at(1, "10:00"), at(1, "15:00"), at(1, "15:00:01")]
+    crawls = [at(1, "22:00"), at(2, "03:00"), at(2, "03:00:01")]
     deliver("forum_titles", *((number, moment, "1", "甲", 1, "标题") for number, moment in enumerate(crawls)))
-    drain(start())
-    assert warehouse["ranked_crawls"].read().isEmpty()
-
-    deliver(
-        "rank_history", ranked(1, at(1, "09:00"), 7), ranked(2, at(1, "09:00"), 8), ranked(3, at(1, "01:00"), 1, "2")
-    )
-    advance(at(1, "11:00"))
-    fail_after(monkeypatch, "replace", start)
-    drain(start())
-    assert values(warehouse["carried_ranks"].read(), "code") == ["1"]
+    assert ranks() == []
 
-    deliver("rank_history", ranked(4, at(1, "16:00"), 2))
-    advance(at(2))
-    fail_after(monkeypatch, "replace", start)
-    assert drain(start()) == 0
-    assert values(warehouse["ranked_crawls"].read(), "crawl_ts", "rank") == list(zip(crawls, [8, 8, None]))
+    deliver("rank_history", ranked(1, at(1, "21:00"), 7), ranked(2, at(1, "21:00"), 8), ranked(3, at(7), 1, "2"))
+    fail_after(monkeypatch, "reconcile", start)
+    assert ranks() == list(zip(crawls, [8, 8, None]))
+    deliver("rank_history", ranked(4, at(1, "23:00"), 2))
+    assert ranks() == list(zip(crawls, [8, 2, 2]))
 
 
 def test_only_a_newer_page_with_titles_replaces_comments(warehouse, inbox, deliver):

@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from hashlib import sha256
 from zoneinfo import ZoneInfo
@@ -25,16 +25,20 @@ from tickertide.operators.ranking import (
     parse_rank_feed,
 )
 from tickertide.plans import backfill, calls, exchange, forum, landing, news, ranking, reports, research, sentiment
-from tickertide.plans.warehouse import Warehouse
+from tickertide.plans.analysis import analyse_whole_market
+from tickertide.plans.collection import Service, collect_live
+from tickertide.plans.warehouse import LAYOUT, Warehouse
 from tickertide.queries import common
 from tickertide.queries.catalog import all_queries
-from tickertide.session import build_session
+from tickertide.session import build_session, materialize, scratch_scope
 from tickertide.sources import archive
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import INPUT_SCHEMAS, input_path, read_captures, read_input, read_keywords
+from tickertide.sources.remote import CallPolicy
+from tickertide.streaming.closing import DEFAULT_LATENESS
 from tickertide.streaming.forum import start_forum_comments, start_ranked_crawls
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox, drain
-from tickertide.streaming.news import start_keyword_summary, start_news_monitor
+from tickertide.streaming.inbox import Inbox
+from tickertide.streaming.news import start_keyword_summary, start_news_monitor, start_poll_summary
 from tickertide.streaming.ranking import start_attention_windows, start_rank_radar, start_rank_stints
 from tickertide.streaming.sentiment import start_current_sentiment
 
@@ -71,6 +75,17 @@ class _Run:
     def captures(self, name: str) -> DataFrame:
         return read_captures(self.spark, self.options.input, name, self.days)
 
+    def policy(self, service: str, default: CallPolicy) -> CallPolicy:
+        """A service's policy with whatever the options change in it; given headers join the default ones."""
+        given = {name: getattr(self.options, f"{service}_{name}") for name in _POLICY_OPTIONS}
+        headers = {**default.headers, **dict(given.pop("header") or [])}
+        return replace(default, headers=headers, **{name: value for name, value in given.items() if value is not None})
+
+    @property
+    def chat_client(self) -> calls.ChatClient:
+        client = calls.ChatClient.from_settings(self.spark)
+        return replace(client, policy=self.policy("chat", client.policy))
+
     def inbox(self, name: str) -> Inbox:
         return Inbox(Folder(self.spark, input_path(self.options.input, name)), name)
 
@@ -90,22 +105,25 @@ def _summary(run: _Run) -> None:
     news.summarise_keywords(run.warehouse, run.days)
 
 
-def _live_or_given_days(run: _Run) -> DayRange:
+def _today(run: _Run) -> DayRange:
     """A live service only knows the present, so with it a command covers the market's current day and no other."""
-    if not run.options.live:
-        return run.days
     today = datetime.now(ZoneInfo(calls.MARKET_TIME_ZONE)).date()
     if today not in run.days:
-        raise SystemExit(f"--live can only fetch for today, {today}.")
+        raise SystemExit(f"A live service can only fetch for today, {today}.")
     return DayRange(today, today)
 
 
+def _live_or_given_days(run: _Run) -> DayRange:
+    return _today(run) if run.options.live else run.days
+
+
 def _radar(run: _Run) -> None:
     """Turn ranking polls and quotes into named snapshots."""
     polls = read_captures(run.spark, run.options.input, "rank_polls", _live_or_given_days(run))
     if run.options.live:
         requests = build_fetch_requests(clean_stock_codes(parse_rank_feed(polls)), quote_url=run.options.quote_url)
-        fetched = calls.fetch_pages(run.warehouse, requests.where(F.col("kind") == "quote"), policy=calls.QUOTE_POLICY)
+        policy = run.policy("quote", calls.QUOTE_POLICY)
+        fetched = calls.fetch_pages(run.warehouse, requests.where(F.col("kind") == "quote"), policy=policy)
         quotes = calls.as_quote_replies(fetched)
     else:
         quotes = run.captures("quote_replies")
@@ -121,12 +139,27 @@ def _miner(run: _Run) -> None:
         snapshots = warehouse["rank_snapshots"].read(days)
     if options.live:
         requests = build_fetch_requests(mining_targets(snapshots, options.targets), forum_url=options.forum_url)
-        pages = calls.as_forum_pages(calls.fetch_pages(warehouse, requests.where(F.col("kind") == "forum")))
+        policy = run.policy("page", calls.PAGE_POLICY)
+        fetched = calls.fetch_pages(warehouse, requests.where(F.col("kind") == "forum"), policy=policy)
+        pages = calls.as_forum_pages(fetched)
     else:
         pages = run.captures("forum_pages")
     forum.mine_forums(warehouse, snapshots, pages, options.targets)
 
 
+def _collect(run: _Run) -> None:
+    """Look up the names of all polled stocks and crawl each day's targets; without --live, from the captures."""
+    options = run.options
+    quotes = Service(options.quote_url, run.policy("quote", calls.QUOTE_POLICY))
+    forums = Service(options.forum_url, run.policy("page", calls.PAGE_POLICY))
+    if not options.live:
+        quotes, forums = quotes.replaying(run.captures("quote_replies")), forums.replaying(run.captures("forum_pages"))
+    polls = read_captures(run.spark, options.input, "rank_polls", _live_or_given_days(run))
+    stocks = collect_live(run.warehouse, polls, options.targets, quotes, forums)
+    outcomes = ("quote_outcome", "page_outcome")
+    print(json.dumps({name: dict(stocks.dropna(subset=name).groupBy(name).count().collect()) for name in outcomes}))
+
+
 def _market_comments(run: _Run) -> None:
     """Mine the forum titles of every crawled stock."""
     forum.mine_whole_market(run.warehouse, run.captures("forum_pages"))
@@ -139,12 +172,20 @@ def _reports(run: _Run) -> None:
     else:
         inputs = backfill.stored_report_inputs(run.warehouse, run.days)
     if run.options.live:
-        answers = reports.live_answers(run.warehouse, calls.ChatClient.from_settings(run.spark))
+        answers = reports.live_answers(run.warehouse, run.chat_client)
     else:
         answers = reports.recorded_answers(run.days.select(run.table("model_replies"), "report_day"))
     reports.write_morning_reports(run.warehouse, inputs, answers, run.days)
 
 
+def _analyse(run: _Run) -> None:
+    """Have the language model judge every discussed stock. An answer that is stored is never paid for again."""
+    inputs = common.report_inputs(run.spark, run.options.input, run.days)
+    blocks = common.blocks(run.spark, run.options.input, run.days.widened(before=1, after=-1))
+    analysis = analyse_whole_market(run.warehouse, inputs, materialize(blocks), run.chat_client)
+    run.warehouse["market_analyses"].replace(analysis, covering=run.days.dates())
+
+
 def _digests(run: _Run) -> None:
     """Write the digest layout for report days whose morning report is stored."""
     warehouse, source_days = run.warehouse, run.days.with_day_before()
@@ -169,6 +210,16 @@ def _panel(run: _Run) -> None:
     research.write_factor_panel(run.warehouse, run.options.input, run.days)
 
 
+def _themes(run: _Run) -> None:
+    """Write each watched keyword's stocks with their popularity and sentiment."""
+    research.write_theme_attention(run.warehouse, run.options.input, read_keywords(run.spark, run.keywords), run.days)
+
+
+def _timeline(run: _Run) -> None:
+    """Merge the replies captured on the given days into the timeline of each stock's latest known verdict."""
+    sentiment.update_verdict_timeline(run.warehouse, run.captures("model_replies"))
+
+
 def _load(run: _Run) -> None:
     """Merge one load of an input table, a Parquet folder with new or late rows, into the warehouse."""
     options, warehouse = run.options, run.warehouse
@@ -196,7 +247,7 @@ def _moods(run: _Run) -> None:
 
 def _import(run: _Run) -> None:
     """Load the pipe-separated files below a folder into tables."""
-    files = archive.read_archive_folder(run.spark, run.options.files)
+    files = materialize(archive.read_archive_folder(run.spark, run.options.files))
     for table in exchange.ARCHIVE_TABLES:
         exchange.import_archive(run.warehouse, files, table)
 
@@ -224,7 +275,8 @@ def _query(run: _Run) -> None:
 
 # Each stream's start function and its arguments after the warehouse.
 _STREAMS = {
-    "news": (start_news_monitor, lambda run: (run.inbox("news_polls"), run.keywords, run.options.lateness)),
+    "news": (start_news_monitor, lambda run: (run.inbox("news_polls"), run.keywords)),
+    "news-and-summary": (start_poll_summary, lambda run: (run.inbox("news_polls"), run.keywords)),
     "summary": (start_keyword_summary, lambda run: (run.inbox("news_items"), run.keywords, run.options.lateness)),
     "radar": (start_rank_radar, lambda run: (run.inbox("rank_polls"), run.options.input)),
     "attention": (start_attention_windows, lambda run: (run.inbox("rank_history"), run.options.lateness)),
@@ -240,17 +292,31 @@ _STREAMS = {
 def _stream(run: _Run) -> None:
     """Run a stream over input tables that are folders into which files keep arriving."""
     start, arguments = _STREAMS[run.options.stream]
-    drain(start(run.warehouse, *arguments(run), every=run.options.every))
+    start(run.warehouse, *arguments(run), every=run.options.every).awaitTermination()
 
 
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, value = text.split(":", 1)
+    return name.strip().title(), value.strip()
+
+
+_SERVICES = ("quote", "page", "chat")
+_POLICY_OPTIONS = {
+    "header": {"type": _header, "action": "append", "help": "a request header as 'Name: value'; may be repeated"},
+    "timeout": {"type": float, "help": "seconds to wait for an answer"},
+    "pause": {"type": float, "help": "seconds that a worker waits between its calls"},
+    "workers": {"type": int, "help": "calls at the same time"},
+}
+
 _OPTIONS = {
+    **{f"--{kind}-{name}": spec for kind in _SERVICES for name, spec in _POLICY_OPTIONS.items()},
     "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of those below"},
     "stream": {"choices": _STREAMS},
-    "stored": {"choices": ["news_hits", "rank_snapshots", "ranked_crawls", "quote_names"]},
+    "stored": {"choices": list(LAYOUT), "metavar": "TABLE"},
     "table": {"choices": ["news_items", *_LOADERS]},
     "--rows": {"required": True, "help": "the load; a folder of news items is taken once and must not change"},
     "--input": {"required": True, "help": "the folder of input tables"},
@@ -265,22 +331,27 @@ _OPTIONS = {
     "--quote-url": {"default": QUOTE_URL, "help": "what precedes a stock's symbol in its quote's address"},
     "--forum-url": {"default": FORUM_URL, "help": "what precedes a stock's symbol in its forum's address"},
     "--every": {"type": _seconds, "help": "seconds between batches; default: take what has arrived, then stop"},
-    "--lateness": {"type": _seconds, "default": DEFAULT_LATENESS, "help": "seconds to wait for late captures"},
+    "--lateness": {"type": _seconds, "default": DEFAULT_LATENESS, "help": "seconds to wait before publishing"},
 }
 
 _DAYS = "--first-day --last-day"
+_QUOTES, _PAGES, _CHAT = (" ".join(f"--{kind}-{name}" for name in _POLICY_OPTIONS) for kind in _SERVICES)
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
     "land": (_land, f"--input {_DAYS}"),
     "news": (_news, f"--input {_DAYS} --keywords"),
     "summary": (_summary, _DAYS),
-    "radar": (_radar, f"--input {_DAYS} --live --quote-url"),
-    "miner": (_miner, f"--input {_DAYS} --targets --from-records --live --forum-url"),
+    "radar": (_radar, f"--input {_DAYS} --live --quote-url {_QUOTES}"),
+    "miner": (_miner, f"--input {_DAYS} --targets --from-records --live --forum-url {_PAGES}"),
+    "collect": (_collect, f"--input {_DAYS} --targets --live --quote-url --forum-url {_QUOTES} {_PAGES}"),
     "market-comments": (_market_comments, f"--input {_DAYS}"),
-    "reports": (_reports, f"--input {_DAYS} --from-records --live"),
+    "reports": (_reports, f"--input {_DAYS} --from-records --live {_CHAT}"),
+    "analyse": (_analyse, f"--input {_DAYS} {_CHAT}"),
     "digests": (_digests, _DAYS),
     "outbox": (_outbox, f"--input {_DAYS}"),
     "backfill": (_backfill, f"--input {_DAYS}"),
     "panel": (_panel, f"--input {_DAYS}"),
+    "themes": (_themes, f"--input {_DAYS} --keywords"),
+    "timeline": (_timeline, f"--input {_DAYS}"),
     "load": (_load, "table --rows --input --keywords"),
     "retag": (_retag, "--input --keywords"),
     "moods": (_moods, f"--input {_DAYS}"),
@@ -314,4 +385,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(_Run(SparkSession.getActiveSession() or build_session(), options))
+    with scratch_scope():
+        options.command(_Run(SparkSession.getActiveSession() or build_session(), options))

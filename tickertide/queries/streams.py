@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.plans.loads import in_capture_order, in_storage_order
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import SHUFFLE_PARTITIONS, session_setting
 from tickertide.sources.inputs import input_path, read_input
 from tickertide.streaming import forum, news, ranking, sentiment
 from tickertide.streaming.inbox import Inbox, replay
@@ -15,19 +14,24 @@ def _replayed(spark: SparkSession, data_dir: str, tables: list[str], split, star
     warehouse = Warehouse.temporary(spark)
     inboxes = [Inbox(warehouse.folder.child(f"inbox/{table}"), table) for table in tables]
     loads = {inbox: split(read_input(spark, data_dir, inbox.table)) for inbox in inboxes}
-    # Adaptive planning cannot resize a stream's state partitions, so they are fitted to the cores beforehand.
-    with session_setting(spark, SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)):
-        replay(loads, lambda: start(warehouse, *inboxes, *arguments))
+    replay(loads, lambda: start(warehouse, *inboxes, *arguments))
     return warehouse
 
 
 def stream_news_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits table after all news polls have streamed in."""
+    """The hits table after all news polls have streamed in, late ones late."""
     keywords = input_path(data_dir, "keyword_files")
-    warehouse = _replayed(spark, data_dir, ["news_polls"], in_capture_order, news.start_news_monitor, keywords)
+    warehouse = _replayed(spark, data_dir, ["news_polls"], in_storage_order, news.start_news_monitor, keywords)
     return warehouse["news_hits"].read()
 
 
+def stream_poll_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily keyword summaries that the poll stream alone gives, corrected as late polls come in."""
+    keywords = input_path(data_dir, "keyword_files")
+    warehouse = _replayed(spark, data_dir, ["news_polls"], in_storage_order, news.start_poll_summary, keywords)
+    return warehouse["keyword_summary"].read()
+
+
 def stream_keyword_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword summaries that the news stream emits, each once its day has ended."""
     keywords = input_path(data_dir, "keyword_files")
@@ -44,13 +48,13 @@ def stream_rank_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attention_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's popularity in sliding one-hour windows over the ranking stream."""
     warehouse = _replayed(spark, data_dir, ["rank_history"], in_capture_order, ranking.start_attention_windows)
-    return ranking.read_attention_windows(warehouse)
+    return warehouse["attention_windows"].read().drop("day")
 
 
 def stream_rank_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's unbroken stays on the ranking, detected as the stream runs."""
     warehouse = _replayed(spark, data_dir, ["rank_history"], in_capture_order, ranking.start_rank_stints)
-    return ranking.read_rank_stints(warehouse)
+    return warehouse["rank_stints"].read().drop("day")
 
 
 def stream_forum_comments(spark: SparkSession, data_dir: str) -> DataFrame:

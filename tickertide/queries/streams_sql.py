@@ -1,12 +1,14 @@
 """The final results of the streams, stated in DuckDB SQL over the input tables."""
 
 from tickertide.queries.common_sql import RANK_ROWS
-from tickertide.queries.news_sql import KEYWORD_SUMMARY, NEWS_MONITOR_JOB
+from tickertide.queries.news_sql import KEYWORD_SUMMARY, KEYWORD_SUMMARY_JOB, NEWS_MONITOR_JOB
 from tickertide.queries.ranking_sql import RANK_RADAR_JOB
 from tickertide.queries.sentiment_sql import STOCK_VERDICTS
 
 STREAM_NEWS_MONITOR = NEWS_MONITOR_JOB
 
+STREAM_POLL_SUMMARY_JOB = KEYWORD_SUMMARY_JOB
+
 STREAM_KEYWORD_SUMMARY = KEYWORD_SUMMARY
 
 STREAM_RANK_RADAR = RANK_RADAR_JOB

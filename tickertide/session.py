@@ -109,9 +109,9 @@ class Steps:
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files go when the block ends. ``spark`` is the session that reads them."""
-    folder = scratch_folder(spark or rows.sparkSession, "rows")
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends."""
+    folder = scratch_folder(rows.sparkSession, "rows")
     try:
         yield _through(folder, rows)
     finally:

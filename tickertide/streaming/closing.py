@@ -1,0 +1,92 @@
+"""Streams that publish a day or window once it has closed, and still count every row that comes later.
+
+A watermark would drop those rows, and one wrong clock could move it past all rows to come. Here a stream's clock only
+says when to publish. What a result is made of lies in tables divided by day, not in Spark's state, so a closed day
+costs nothing until a late row has it read again and corrected.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickertide.days import DayRange
+from tickertide.functions.clock import capture_day, moment_literal
+from tickertide.plans.warehouse import Warehouse
+from tickertide.sources.inputs import without_heartbeats
+from tickertide.sources.tables import Table
+from tickertide.streaming.inbox import END_OF_INPUT, Inbox
+from tickertide.streaming.sinks import checkpoint_folder, start_batches
+
+# Long enough for the captures that are merely on their way, which then need no correction.
+DEFAULT_LATENESS = timedelta(minutes=5)
+
+_BEFORE_ALL_DATA = datetime(1000, 1, 1)
+# No wall clock on earth is this far ahead of another.
+_IMPOSSIBLE_LEAD = timedelta(hours=27)
+
+
+@dataclass(frozen=True)
+class Progress:
+    """One batch: the days that its rows belong to, and the time up to which all was closed before it and is now."""
+
+    touched: set[date]
+    was_closed: datetime
+    closed: datetime
+
+    def has_passed(self, moment: Column) -> Column:
+        return moment <= moment_literal(self.closed)
+
+    def days_to_publish(self, stored: Table) -> set[date]:
+        """The touched days that the clock has reached, and the days of ``stored`` through which it has just moved."""
+        swept = stored.written_days(DayRange(self.was_closed.date(), self.closed.date()))
+        return {day for day in self.touched if day <= self.closed.date()}.union(swept)
+
+
+def journal(warehouse: Warehouse, name: str, schema: str) -> Table:
+    """A table of the rows that a stream has read. Its readers ignore copies, so a batch can be appended twice."""
+    return Table(warehouse.folder.child(f"journals/{name}"), f"day date, ingest_ts timestamp_ntz, {schema}")
+
+
+def start_closing(
+    inboxes: Sequence[Inbox],
+    warehouse: Warehouse,
+    name: str,
+    lateness: timedelta,
+    every: timedelta | None,
+    store: Callable[..., None],
+) -> StreamingQuery:
+    """Call ``store`` with each batch's :class:`Progress` and its rows from each inbox. It must be safe to repeat.
+
+    The clock stands ``lateness`` behind the latest time of the slowest inbox. A row stamped with a time that has not
+    yet come is handed on like any other, but does not move the clock.
+    """
+    streams = {inbox.table: inbox.stream_with_heartbeats() for inbox in inboxes}
+    notes = checkpoint_folder(warehouse, name)
+
+    def closed(clocks: dict[str, str]) -> datetime:
+        if clocks.keys() != streams.keys():
+            return _BEFORE_ALL_DATA
+        return max(datetime.fromisoformat(min(clocks.values())), _BEFORE_ALL_DATA + lateness) - lateness
+
+    def handle(batch: DataFrame) -> None:
+        moment = F.col("ingest_ts")
+        horizon = moment_literal(datetime.now() + _IMPOSSIBLE_LEAD)
+        possible = (moment < horizon) | (moment == moment_literal(END_OF_INPUT))
+        seen = batch.groupBy("inbox", capture_day()).agg(F.max(F.when(possible, moment)).cast("string")).collect()
+
+        earlier = json.loads(notes.read_note("clocks.json") or "{}")
+        clocks = dict(sorted([*earlier.items(), *((inbox, latest) for inbox, _, latest in seen if latest)]))
+        touched = {day for _, day, _ in seen if day and day < END_OF_INPUT.date()}
+        rows = (batch.where(F.col("inbox") == inbox).select(stream.columns) for inbox, stream in streams.items())
+        store(Progress(touched, closed(earlier), closed(clocks)), *map(without_heartbeats, rows))
+        notes.write_note("clocks.json", json.dumps(clocks))
+
+    labelled = (stream.withColumn("inbox", F.lit(inbox)) for inbox, stream in streams.items())
+    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    return start_batches(merged, warehouse, name, every, handle)

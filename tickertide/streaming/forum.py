@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertide.days import with_neighbours
 from tickertide.functions.clock import capture_day
-from tickertide.operators.ordering import last_rows
 from tickertide.operators.timeline import asof_join
 from tickertide.plans.forum import apply_page_load
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import side_by_side
 from tickertide.sources.inputs import spread
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
+from tickertide.streaming.closing import DEFAULT_LATENESS, Progress, journal, start_closing
+from tickertide.streaming.inbox import Inbox
+from tickertide.streaming.ranking import RANK_JOURNAL
 from tickertide.streaming.sinks import start_batches
 
 RANK_SHELF_LIFE = timedelta(hours=6)
@@ -22,28 +24,18 @@ RANK_SHELF_LIFE = timedelta(hours=6)
 def start_forum_comments(warehouse: Warehouse, pages: Inbox, every: timedelta | None = None) -> StreamingQuery:
     """Keep ``market_comments`` current. The table is the only state, so pages may come in any order."""
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame) -> None:
         apply_page_load(warehouse, spread(batch))
 
     return start_batches(pages.stream(), warehouse, "forum_comments", every, store)
 
 
-def _settled_moments(titles: DataFrame, history: DataFrame) -> DataFrame:
-    """A stock's crawls and ranked moments, each released when both streams have passed its time.
-
-    Both aggregates ignore copies, so single rows need no state. A crawl's titles are kept as bits, one per id and
-    64 to a row; a crawl may thus come as several rows, all in the same batch.
-    """
-    shared = ["code", "event_time", "ingest_ts"]
-    title_bit = F.when(F.col("title").isNotNull(), F.expr("shiftleft(1L, int(title_id & 63))")).otherwise(0)
-    crawled = titles.select(*shared, F.shiftright("title_id", 6).alias("word"), title_bit.alias("title_bit"))
-    ranked = history.where(F.col("rk").isNotNull()).select(*shared, "row_id", "rk")
-    return (
-        crawled.unionByName(ranked, allowMissingColumns=True)
-        .groupBy(*shared, "word")
-        .agg(F.bit_count(F.bit_or("title_bit")).alias("titles"), F.max_by("rk", "row_id").alias("rank"))
-        .drop("event_time", "word")
-    )
+def _ranked_crawls(titles: DataFrame, ranks: DataFrame, shelf_life: timedelta) -> DataFrame:
+    crawls = titles.distinct().groupBy("day", "code", F.col("ingest_ts").alias("crawl_ts"))
+    readings = ranks.groupBy("code", F.col("ingest_ts").alias("rank_ts")).agg(F.max_by("rk", "row_id").alias("rank"))
+    counted = crawls.agg(F.count_if("titled").alias("title_count"))
+    matched = asof_join(counted, readings, "code", F.col("crawl_ts"), ["rank_ts", "rank"], shelf_life, "last")
+    return matched.select("*", "last.*")
 
 
 def start_ranked_crawls(
@@ -56,34 +48,23 @@ def start_ranked_crawls(
 ) -> StreamingQuery:
     """Write each crawl to ``ranked_crawls`` with its stock's latest rank, if that is at most ``shelf_life`` old.
 
-    A stream-stream join would pair a crawl with every rank in reach, which is quadratic for a busy stock. Here
-    both streams are released in time order and matched as of each crawl. Between batches only each stock's last
-    rank is remembered, in ``carried_ranks``, and only while it can still match.
+    A crawl is written once both streams have reached its time, and corrected if either brings a later row for it.
+    A stream-stream join would pair it with every rank in reach, which is quadratic for a busy stock; this is an
+    as-of join, for which only the days within reach of a batch are read.
     """
-    output, carried = warehouse["ranked_crawls"], warehouse["carried_ranks"]
-
-    def store(moments: DataFrame, batch_id: int) -> None:
-        # Two slots take turns, so a batch that is repeated still finds what its predecessor left.
-        earlier = carried.read().where(F.col("batch_id") < batch_id)
-        slot = earlier.agg(F.max_by("slot", "batch_id")).first()[0] or 0
-        reading = ["code", "rank_ts", "rank"]
-        fresh = moments.where(F.col("rank").isNotNull()).withColumnRenamed("ingest_ts", "rank_ts")
-        ranks = fresh.select(reading).union(earlier.where(F.col("slot") == slot).select(reading))
-
-        crawls = (
-            moments.where(F.col("titles").isNotNull())
-            .groupBy(capture_day(), "code", F.col("ingest_ts").alias("crawl_ts"))
-            .agg(F.sum("titles").alias("title_count"))
-        )
-        matched = asof_join(crawls, ranks, "code", F.col("crawl_ts"), ["rank_ts", "rank"], shelf_life, "last")
+    crawled = journal(warehouse, "crawled_titles", "title_id bigint, code string, titled boolean")
+    ranked = journal(warehouse, "crawled_ranks", RANK_JOURNAL)
+    reach = shelf_life.days + 1
 
-        in_reach = ranks.where(F.col("rank_ts") + shelf_life >= moments.agg(F.max("ingest_ts")).scalar())
-        label = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(1 - slot)}
+    def store(progress: Progress, new_titles: DataFrame, new_ranks: DataFrame) -> None:
         side_by_side(
             warehouse.spark,
-            lambda: output.insert_new(matched.select("*", "last.*"), ["code", "crawl_ts"], partitions=moments),
-            lambda: carried.replace(last_rows(in_reach, ["code"], ["rank_ts"]).withColumns(label)),
+            lambda: crawled.append(new_titles.select("*", capture_day(), F.isnotnull("title").alias("titled"))),
+            lambda: ranked.append(new_ranks.select("*", capture_day()).dropna(subset="rk")),
         )
+        days = with_neighbours(progress.days_to_publish(crawled), reach)
+        ranks = ranked.read_partitions(with_neighbours(days, -reach))
+        crawls = _ranked_crawls(crawled.read_partitions(days), ranks, shelf_life)
+        warehouse["ranked_crawls"].reconcile(crawls.where(progress.has_passed(F.col("crawl_ts"))), days)
 
-    moments = _settled_moments(titles.timed_stream(lateness), history.timed_stream(lateness))
-    return start_batches(moments, warehouse, "ranked_crawls", every, store)
+    return start_closing([titles, history], warehouse, "ranked_crawls", lateness, every, store)

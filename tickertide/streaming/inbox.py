@@ -4,26 +4,18 @@ Time in a stream moves only with its data. A collector with nothing to deliver t
 row that has ``ingest_ts`` and no id, so that days and windows close on time. Closing an inbox is a last heartbeat.
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.functions.clock import to_event_time
+from tickertide.functions.clock import moment_literal
 from tickertide.sources.folders import Folder
-from tickertide.sources.inputs import INPUT_SCHEMAS, no_rows
+from tickertide.sources.inputs import INPUT_SCHEMAS, no_rows, without_heartbeats
 
-# Collectors have been seen to store a capture up to three days after they made it.
-DEFAULT_LATENESS = timedelta(days=3, hours=1)
-
-_END_OF_INPUT = datetime(9999, 12, 31)
-_PROGRESS_CHECK_SECONDS = 60
-
-logger = logging.getLogger(__name__)
+END_OF_INPUT = datetime(9999, 12, 31)
 
 
 @dataclass(frozen=True)
@@ -39,52 +31,20 @@ class Inbox:
     def heartbeat(self, moment: datetime) -> None:
         """Tell readers that the collector's clock has reached ``moment``."""
         spark = self.folder.spark
-        tick = spark.range(1, numPartitions=1).select(F.lit(str(moment)).cast("timestamp_ntz").alias("ingest_ts"))
+        tick = spark.range(1, numPartitions=1).select(moment_literal(moment).alias("ingest_ts"))
         self.deliver(no_rows(spark, INPUT_SCHEMAS[self.table]).unionByName(tick, allowMissingColumns=True))
 
     def close(self) -> None:
-        """Tell readers that nothing more will come, which closes all their windows for good."""
-        self.heartbeat(_END_OF_INPUT)
+        """Tell readers that nothing more is to be waited for, which closes all their windows."""
+        self.heartbeat(END_OF_INPUT)
 
-    def _files(self) -> DataFrame:
+    def stream_with_heartbeats(self) -> DataFrame:
         self.folder.create()
         return self.folder.spark.readStream.schema(INPUT_SCHEMAS[self.table]).parquet(self.folder.path)
 
     def stream(self) -> DataFrame:
         """The delivered rows, however late they are."""
-        rows = self._files()
-        return rows.where(F.col(rows.columns[0]).isNotNull())
-
-    def timed_stream(self, lateness: timedelta) -> DataFrame:
-        """The delivered rows with a watermarked ``event_time``. Windows stay open for ``lateness`` past their end."""
-        rows = self._files()
-        timed = rows.withColumn("event_time", to_event_time("ingest_ts"))
-        watermarked = timed.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
-        # Spark moves filters that do not read the event time below the watermark, where they would hide the
-        # heartbeats from it. Deriving every column from the event time keeps all later filters above.
-        guarded = {name: F.when(F.col("event_time").isNotNull(), F.col(name)) for name in rows.columns}
-        return watermarked.withColumns(guarded).where(F.col(rows.columns[0]).isNotNull())
-
-
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a timed stream, once the watermark has passed it.
-
-    Unlike ``dropDuplicates`` an aggregate merges copies before the shuffle, so a flood of them swamps no task.
-    """
-    return rows.groupBy(rows.columns).count().drop("count")
-
-
-def drain(stream: StreamingQuery) -> int:
-    """Wait for a stream to stop, warning of rows that came too late to count; return how many there were."""
-    dropped, last_batch, stopped = 0, -1, False
-    while not stopped:
-        stopped = stream.awaitTermination(_PROGRESS_CHECK_SECONDS)
-        for progress in stream.recentProgress:
-            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if late and progress.batchId > last_batch:
-                logger.warning("Batch %d left out %d rows whose window had closed.", progress.batchId, late)
-                dropped, last_batch = dropped + late, progress.batchId
-    return dropped
+        return without_heartbeats(self.stream_with_heartbeats())
 
 
 def replay(loads: Mapping[Inbox, Sequence[DataFrame]], start: Callable[[], StreamingQuery]) -> None:
@@ -99,5 +59,4 @@ def replay(loads: Mapping[Inbox, Sequence[DataFrame]], start: Callable[[], Strea
                 inbox.deliver(frames[step])
             if step == steps - 1:
                 inbox.close()
-        if drain(start()):
-            raise RuntimeError("The replay lost late rows; deliver the loads in capture order, or allow more lateness.")
+        start().awaitTermination()

@@ -1,63 +1,82 @@
-"""News as a stream. The keyword location is read anew for every batch, so a new list needs no restart."""
+"""News as a stream, in any order. The keyword location is read anew for every batch, so a new list needs no restart."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.functions.clock import capture_day
 from tickertide.operators import news
 from tickertide.operators.ordering import arrival_order
 from tickertide.plans.news import store_summary
 from tickertide.plans.warehouse import Warehouse
-from tickertide.sources.inputs import read_keywords
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox
+from tickertide.session import materialize
+from tickertide.sources.inputs import read_keywords, spread
+from tickertide.sources.tables import Table, partition_values
+from tickertide.streaming.closing import DEFAULT_LATENESS, Progress, start_closing
+from tickertide.streaming.inbox import Inbox
 from tickertide.streaming.sinks import start_batches
 
 
-def _per_day_and_id(items: DataFrame) -> GroupedData:
-    """Grouping by the day's window, rather than by its date, lets the watermark drop the state of finished days."""
-    return news.drop_empty_news(items).groupBy(F.window("event_time", "1 day"), "news_id")
+def _merge_stories(hits: Table, seen: Table, items: DataFrame, days: Collection[date], keyword_location: str) -> None:
+    """Tag the items of ``days`` that arrived before every sighting of their id that day, and append their hits.
 
-
-def first_seen(items: DataFrame) -> DataFrame:
-    """A stream, for update mode, of each story in the batch that first sees it; within a batch, the first arrival.
-
-    ``dropDuplicates`` would keep any one of a batch's versions. This aggregate keeps the right one, and tells new
-    stories from known ones by the batch's start time, which the checkpoint fixes for replays.
+    ``seen`` holds when each id was first seen, and no text. An earlier sighting that is delivered late takes the
+    place of the one that was kept, whose hit goes. Hits are written first, so a batch that stops can be repeated.
     """
     order = arrival_order(items)
-    stamped = items.withColumn("batch_time", F.current_timestamp())
-    seen = _per_day_and_id(stamped).agg(
-        F.min(F.struct("batch_time", *order, "showtime", "digest")).alias("story"),
-        F.max("batch_time").alias("last_batch_time"),
-    )
-    fresh = seen.where(F.col("story.batch_time") == F.col("last_batch_time"))
-    return fresh.select("news_id", "story.*").drop("batch_time").withColumn("day", capture_day())
+
+    def same_story(other: str) -> list:
+        return [F.col("day") == F.col(f"{other}.day"), F.col("news_id").eqNullSafe(F.col(f"{other}.news_id"))]
+
+    known = seen.read_partitions(days).select(F.struct("day", "news_id", F.struct(*order).alias("at")).alias("known"))
+    no_earlier = F.struct(*order) >= F.col("known.at")
+    stories = materialize(news.dedup_news(items).join(known, [*same_story("known"), no_earlier], "left_anti"))
+
+    hits.recover()
+    firsts = stories.select(F.struct("day", "news_id").alias("first"))
+    displaced = hits.read_partitions(days).join(firsts, same_story("first"), "left_semi")
+    if corrected := partition_values(displaced):
+        hits.rewrite(corrected, lambda stored: stored.join(firsts, same_story("first"), "left_anti"))
+    hits.append(news.story_hits(stories, read_keywords(hits.folder.spark, keyword_location)))
+    seen.append(stories)
 
 
-def stories_of_closed_days(items: DataFrame) -> DataFrame:
-    """A stream, for append mode, that gives all stories of a day together once that day is over."""
-    story = F.min(F.struct(*arrival_order(items), "showtime", "digest")).alias("story")
-    return _per_day_and_id(items).agg(story).select("news_id", "story.*").withColumn("day", capture_day())
+def _merge_polls(warehouse: Warehouse, polls: DataFrame, days: Collection[date], keyword_location: str) -> None:
+    items = news.parse_news_feed(spread(polls))
+    _merge_stories(warehouse["news_hits"], warehouse["seen_in_polls"], items, days, keyword_location)
+
+
+def _summarise_finished_days(warehouse: Warehouse, hits: Table, progress: Progress) -> None:
+    if days := {day for day in progress.days_to_publish(hits) if day < progress.closed.date()}:
+        store_summary(warehouse, hits.read_partitions(days), covering=days)
 
 
 def start_news_monitor(
-    warehouse: Warehouse,
-    polls: Inbox,
-    keyword_location: str,
-    lateness: timedelta = DEFAULT_LATENESS,
-    every: timedelta | None = None,
+    warehouse: Warehouse, polls: Inbox, keyword_location: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append the hits of arriving polls to ``news_hits``. An item is tagged once a day, when it is first seen."""
+    """Append the hits of arriving polls to ``news_hits``, correcting a day when a late poll changes it."""
+
+    def store(batch: DataFrame) -> None:
+        _merge_polls(warehouse, batch, partition_values(batch), keyword_location)
+
+    return start_batches(polls.stream(), warehouse, "news_monitor", every, store)
+
+
+def start_poll_summary(
+    warehouse: Warehouse, polls: Inbox, keyword_location: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """The monitor, and a day's ``keyword_summary`` as soon as any poll of a later day is read, even a failed one.
+
+    A late poll has the summary of its own day replaced, and no other.
+    """
 
-    def store(stories: DataFrame, _: int) -> None:
-        hits = news.story_hits(stories, read_keywords(warehouse.spark, keyword_location))
-        warehouse["news_hits"].insert_new(hits, ["day", "news_id"], partitions=stories)
+    def store(progress: Progress, batch: DataFrame) -> None:
+        _merge_polls(warehouse, batch, progress.touched, keyword_location)
+        _summarise_finished_days(warehouse, warehouse["news_hits"], progress)
 
-    items = news.parse_news_feed(polls.timed_stream(lateness))
-    return start_batches(first_seen(items), warehouse, "news_monitor", every, store, mode="update")
+    return start_closing([polls], warehouse, "poll_summary", timedelta(0), every, store)
 
 
 def start_keyword_summary(
@@ -67,10 +86,10 @@ def start_keyword_summary(
     lateness: timedelta = DEFAULT_LATENESS,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Write each day's ``keyword_summary`` once, ``lateness`` after local midnight."""
+    """Write each day's ``keyword_summary`` once, ``lateness`` after midnight, and again only for a later item."""
 
-    def store(stories: DataFrame, _: int) -> None:
-        store_summary(warehouse, news.story_hits(stories, read_keywords(warehouse.spark, keyword_location)))
+    def store(progress: Progress, batch: DataFrame) -> None:
+        _merge_stories(warehouse["item_hits"], warehouse["seen_in_items"], batch, progress.touched, keyword_location)
+        _summarise_finished_days(warehouse, warehouse["item_hits"], progress)
 
-    stories = stories_of_closed_days(items.timed_stream(lateness))
-    return start_batches(stories, warehouse, "keyword_summary", every, store)
+    return start_closing([items], warehouse, "keyword_summary", lateness, every, store)

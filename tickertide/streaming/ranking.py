@@ -1,23 +1,25 @@
 """The popularity ranking as a stream: snapshots, sliding attention windows and unbroken stays."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.functions.clock import from_event_time
+from tickertide.days import with_neighbours
+from tickertide.functions.clock import capture_day, from_event_time, to_event_time
 from tickertide.plans.ranking import apply_poll_load
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import session_setting
 from tickertide.sources.inputs import read_input, spread
-from tickertide.streaming.inbox import DEFAULT_LATENESS, Inbox, without_copies
-from tickertide.streaming.sinks import read_appended, start_appending, start_batches
+from tickertide.streaming.closing import DEFAULT_LATENESS, Progress, journal, start_closing
+from tickertide.streaming.inbox import Inbox
+from tickertide.streaming.sinks import start_batches
 
 # Three missed polls end a stay on the ranking.
 STINT_GAP = timedelta(minutes=15)
 
-_MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+RANK_JOURNAL = "row_id bigint, code string, rk int"
 
 
 def start_rank_radar(
@@ -28,32 +30,67 @@ def start_rank_radar(
     The table itself says which polls are known, so the stream keeps no state and no poll is ever too late.
     """
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame) -> None:
         apply_poll_load(warehouse, spread(batch), read_input(warehouse.spark, input_dir, "quote_replies"))
 
     return start_batches(polls.stream(), warehouse, "rank_radar", every, store)
 
 
-def _distinct_rows(history: Inbox, lateness: timedelta) -> DataFrame:
-    return without_copies(history.timed_stream(lateness).select("row_id", "event_time", "ingest_ts", "code", "rk"))
+def _attention_windows(rows: DataFrame) -> DataFrame:
+    return (
+        rows.distinct()
+        .groupBy(F.window(to_event_time("ingest_ts"), "1 hour", "30 minutes"), "code")
+        .agg(F.count("*").alias("appearances"), F.min("rk").alias("best_rank"), F.avg("rk").alias("mean_rank"))
+        .withColumns({"window_start": from_event_time("window.start"), "window_end": from_event_time("window.end")})
+        .withColumn("day", F.col("window_start").cast("date"))
+    )
 
 
 def start_attention_windows(
     warehouse: Warehouse, history: Inbox, lateness: timedelta = DEFAULT_LATENESS, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append each stock's figures for every closed one-hour window; a window starts every half hour."""
-    windows = (
-        _distinct_rows(history, lateness)
-        .groupBy(F.window("event_time", "1 hour", "30 minutes"), "code")
-        .agg(F.count("*").alias("appearances"), F.min("rk").alias("best_rank"), F.avg("rk").alias("mean_rank"))
-        .select(from_event_time("window.start").alias("window_start"), "code", "appearances", "best_rank", "mean_rank")
+    """Append to ``attention_windows`` each stock's figures for every closed hour; one starts every half hour.
+
+    A row that comes after its windows have closed corrects them.
+    """
+    rows = journal(warehouse, "attention_windows", RANK_JOURNAL)
+
+    def store(progress: Progress, batch: DataFrame) -> None:
+        rows.append(batch.withColumn("day", capture_day()))
+        days = with_neighbours(progress.days_to_publish(rows), -1)
+        windows = _attention_windows(rows.read_partitions(with_neighbours(days, 1)))
+        warehouse["attention_windows"].reconcile(windows.where(progress.has_passed(F.col("window_end"))), days)
+
+    return start_closing([history], warehouse, "attention_windows", lateness, every, store)
+
+
+def _joined_stints(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Join the pieces of stints, which do not overlap, wherever one follows another within ``gap``."""
+    in_order = Window.partitionBy(*keys).orderBy("first_seen")
+    returns = F.col("first_seen") > F.lag("last_seen").over(in_order) + gap
+    return (
+        pieces.withColumn("stint", F.count_if(returns).over(in_order))
+        .groupBy(*keys, "stint")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("appearances").alias("appearances"),
+            F.min("best_rank").alias("best_rank"),
+        )
     )
-    return start_appending(windows, warehouse, "attention_windows", every)
 
 
-def read_attention_windows(warehouse: Warehouse) -> DataFrame:
-    schema = "window_start timestamp_ntz, code string, appearances bigint, best_rank int, mean_rank double"
-    return read_appended(warehouse, "attention_windows", schema)
+def _stints_within_days(rows: DataFrame, gap: timedelta) -> DataFrame:
+    """Rows in one stretch of ``gap`` are in one stint, so a busy stock is a few rows a day before any is sorted."""
+    stretch = F.floor(F.unix_micros(to_event_time("ingest_ts")) / (gap // timedelta(microseconds=1)))
+    stretches = rows.distinct().groupBy("code", "day", stretch)
+    pieces = stretches.agg(
+        F.min("ingest_ts").alias("first_seen"),
+        F.max("ingest_ts").alias("last_seen"),
+        F.count("*").alias("appearances"),
+        F.min("rk").alias("best_rank"),
+    )
+    return _joined_stints(pieces, ["code", "day"], gap)
 
 
 def start_rank_stints(
@@ -63,23 +100,17 @@ def start_rank_stints(
     every: timedelta | None = None,
     gap: timedelta = STINT_GAP,
 ) -> StreamingQuery:
-    """Append each finished stint: a stock's run of rows in which none follows the one before by more than ``gap``."""
-    stints = (
-        _distinct_rows(history, lateness)
-        .groupBy(F.session_window("event_time", f"{int(gap.total_seconds())} seconds"), "code")
-        .agg(
-            F.min("ingest_ts").alias("first_seen"),
-            F.max("ingest_ts").alias("last_seen"),
-            F.count("*").alias("appearances"),
-            F.min("rk").alias("best_rank"),
-        )
-        .drop("session_window")
-    )
-    # A stock that is always on the list then reaches its task as a few merged stints instead of all its rows.
-    with session_setting(warehouse.spark, _MERGE_SESSIONS_LOCALLY, "true"):
-        return start_appending(stints, warehouse, "rank_stints", every)
+    """Append to ``rank_stints`` each finished run of a stock's rows in which none is over ``gap`` after the last.
+
+    A row that comes later still can lengthen a finished stint, or join two.
+    """
+    rows, pieces = journal(warehouse, "rank_stints", RANK_JOURNAL), warehouse["daily_stints"]
 
+    def store(progress: Progress, batch: DataFrame) -> None:
+        rows.append(batch.withColumn("day", capture_day()))
+        pieces.replace(_stints_within_days(rows.read_partitions(progress.touched), gap))
+        stints = _joined_stints(pieces.read(), ["code"], gap).withColumn("day", F.col("first_seen").cast("date"))
+        finished = progress.has_passed(F.col("last_seen") + gap + timedelta.resolution)
+        warehouse["rank_stints"].reconcile(stints.where(finished), pieces.written_days())
 
-def read_rank_stints(warehouse: Warehouse) -> DataFrame:
-    schema = "code string, first_seen timestamp_ntz, last_seen timestamp_ntz, appearances bigint, best_rank int"
-    return read_appended(warehouse, "rank_stints", schema)
+    return start_closing([history], warehouse, "rank_stints", lateness, every, store)

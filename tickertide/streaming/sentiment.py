@@ -14,7 +14,7 @@ from tickertide.streaming.sinks import start_batches
 def start_current_sentiment(warehouse: Warehouse, replies: Inbox, every: timedelta | None = None) -> StreamingQuery:
     """Keep ``current_sentiment`` up to date. The table is the only state, so replies may come in any order."""
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame) -> None:
         update_current_sentiment(warehouse, batch)
 
     return start_batches(replies.stream(), warehouse, "current_sentiment", every, store)

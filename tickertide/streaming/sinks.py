@@ -7,46 +7,28 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import materialized
+from tickertide.session import scratch_scope
+from tickertide.sources.folders import Folder
 
 
-def _writer(stream: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", warehouse.folder.child(f"streams/{name}").path)
-    if every is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-
-
-def start_appending(stream: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None) -> StreamingQuery:
-    """Append each final row to the Parquet folder ``name`` exactly once."""
-    return _writer(stream, warehouse, name, every).start(warehouse.folder.child(name).path, "parquet", "append")
-
-
-def read_appended(warehouse: Warehouse, name: str, schema: str) -> DataFrame:
-    """The rows that :func:`start_appending` has committed."""
-    return warehouse.spark.read.schema(schema).parquet(warehouse.folder.child(name).path)
+def checkpoint_folder(warehouse: Warehouse, name: str) -> Folder:
+    return warehouse.folder.child(f"streams/{name}")
 
 
 def start_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    every: timedelta | None,
-    store: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None, store: Callable[[DataFrame], None]
 ) -> StreamingQuery:
-    """Hand each non-empty micro-batch and its number to ``store``, which must be safe to repeat.
-
-    The batch is written to the shared folder first. So its state is updated exactly once, whatever ``store``
-    does with it, and ``store`` runs with the adaptive planning that stateful streams switch off.
-    """
+    """Hand each micro-batch to ``store``, which must be safe to repeat. What it materializes is freed afterwards."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, warehouse.spark) as rows:
-            if not rows.isEmpty():
-                store(rows, batch_id)
+    def handle(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            store(batch)
 
-    return _writer(stream, warehouse, name, every).outputMode(mode).foreachBatch(handle).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_folder(warehouse, name).path)
+    if every is None:
+        return writer.trigger(availableNow=True).foreachBatch(handle).start()
+    interval = f"{every // timedelta(milliseconds=1)} milliseconds"
+    return writer.trigger(processingTime=interval).foreachBatch(handle).start()
