@@ -2,8 +2,8 @@
 
 A shard's transform lists, for its suffixes in sorted order, the symbol before each. Merging (Holt and McMillan, 2014)
 never compares suffixes: it starts from the shards laid end to end, and each pass deals that interleave stably by the
-transforms' symbols, which puts it in order by one more leading symbol. Rows that no pass has yet told apart form a
-block, whose suffixes have a common prefix as long as the number of passes (Egidi and Manzini, 2017).
+transforms' symbols, which puts it in order by that many more leading symbols. Rows that no pass has yet told apart form
+a block, whose suffixes have a common prefix of all the symbols dealt so far (Egidi and Manzini, 2017).
 
 Symbols are bytes plus one. UTF-8 has no byte 255, which leaves 0 for the terminator that ends each passage.
 """
@@ -81,22 +81,42 @@ class Shards:
         data[self._positions - 1] = self._symbols - np.uint8(1)
         return data
 
+    def _steps_back(self, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each row the ``steps`` symbols before its suffix, as one number, and the row of the suffix with them.
+
+        The number is 0 if the passage begins less than that far back.
+        """
+        rows = np.arange(len(self._symbols), dtype=np.int32)
+        words, inside = np.zeros(len(rows), np.uint64), np.ones(len(rows), bool)
+        for step in range(steps):
+            symbols, rows = self._symbols.take(rows), self._longer.take(rows)
+            words |= symbols.astype(np.uint64) << 8 * step
+            inside &= symbols > 0
+        return words * inside, rows
+
     def repeated_intervals(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The intervals of the merged suffix array in which two or more suffixes share ``length`` leading bytes.
 
         Returns the positions of those suffixes in merged order, and each interval's start and size among them.
-        A suffix that is alone in its block stays alone as it grows, so it takes no part in later passes.
+        A pass deals by as many symbols as fit in a machine word beside a row's place in the interleave. A suffix that
+        is alone in its block stays alone as it grows, so it takes no part in later passes.
         """
+        place_bits = len(self._symbols).bit_length()
+        stride = (64 - place_bits) // 8
         interleave = np.arange(len(self._symbols), dtype=np.int32)
         heads = run_heads(np.zeros(len(interleave), np.uint8))
-        for passes in range(1, length + 1):
-            block = np.cumsum(heads, dtype=np.int32)
-            symbols = self._symbols.take(interleave)
-            # Suffixes that begin their passage come first, under the terminator, and can grow no longer.
-            dealt = np.argsort(symbols, kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
-            interleave = self._longer.take(interleave).take(dealt)
-            heads = run_heads(symbols.take(dealt), block.take(dealt))
-            if passes % 8 == 0 or passes == length:
+        for steps, passes in ((stride, length // stride), (length % stride, 1)):
+            if not steps * passes:
+                continue
+            words, longer = self._steps_back(steps)
+            words <<= place_bits
+            for _ in range(passes):
+                dealt = words.take(interleave)
+                dealt |= np.arange(len(dealt), dtype=np.uint64)
+                dealt.sort()
+                dealt = dealt[np.searchsorted(dealt, np.uint64(1 << place_bits)) :]
+                came_from = (dealt & (1 << place_bits) - 1).view(np.int64)
+                heads = run_heads(dealt >> place_bits, np.cumsum(heads, dtype=np.int32).take(came_from))
                 shared = ~(heads & np.roll(heads, -1))
-                interleave, heads = interleave[shared], heads[shared]
+                interleave, heads = longer.take(interleave.take(came_from[shared])), heads[shared]
         return self._positions[interleave], *runs(heads)
