@@ -190,6 +190,21 @@ def test_windows_are_appended_when_they_close_whatever_a_wrong_clock_says(wareho
     assert written < data_files(warehouse["attention_windows"])
 
 
+@pytest.mark.parametrize(
+    ("start", "table", "counts"),
+    [
+        (ranking.start_attention_windows, "attention_windows", [1, 2]),
+        (ranking.start_rank_stints, "rank_stints", [0, 1]),
+    ],
+)
+def test_heartbeats_close_what_reaches_into_a_day_without_rows(warehouse, inbox, deliver, start, table, counts):
+    deliver("rank_history", ranked(1, at(1, "23:59"), 1))
+    for clock, count in zip(("00:10", "00:30"), counts):
+        inbox("rank_history").heartbeat(at(2, clock))
+        drain(start(warehouse, inbox("rank_history"), ON_TIME))
+        assert warehouse[table].read().count() == count
+
+
 def test_batch_jobs_see_no_heartbeats(spark, frame, tmp_path):
     history = Inbox(Folder(spark, input_path(tmp_path, "rank_history")), "rank_history")
     history.deliver(frame("rank_history", ranked(1, at(1), 1)))

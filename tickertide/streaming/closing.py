@@ -42,9 +42,12 @@ class Progress:
     def has_passed(self, moment: Column) -> Column:
         return moment <= moment_literal(self.closed)
 
-    def days_to_publish(self, stored: Table) -> set[date]:
-        """The touched days that the clock has reached, and the days of ``stored`` through which it has just moved."""
-        swept = stored.written_days(DayRange(self.was_closed.date(), self.closed.date()))
+    def days_to_publish(self, stored: Table, overhang: timedelta = timedelta(0)) -> set[date]:
+        """The touched days that the clock has reached, and the days of ``stored`` through which it has just moved.
+
+        ``overhang`` is how long after its midnight a day's last result can close.
+        """
+        swept = stored.written_days(DayRange((self.was_closed - overhang).date(), self.closed.date()))
         return {day for day in self.touched if day <= self.closed.date()}.union(swept)
 
 

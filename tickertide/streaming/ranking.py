@@ -1,14 +1,15 @@
 """The popularity ranking as a stream: snapshots, sliding attention windows and unbroken stays."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.days import with_neighbours
+from tickertide.days import DayRange, with_neighbours
 from tickertide.functions.clock import capture_day, from_event_time, to_event_time
+from tickertide.operators.ordering import last_rows
 from tickertide.plans.ranking import apply_poll_load
 from tickertide.plans.warehouse import Warehouse
 from tickertide.sources.inputs import read_input, spread
@@ -57,40 +58,33 @@ def start_attention_windows(
 
     def store(progress: Progress, batch: DataFrame) -> None:
         rows.append(batch.withColumn("day", capture_day()))
-        days = with_neighbours(progress.days_to_publish(rows), -1)
+        days = with_neighbours(progress.days_to_publish(rows, overhang=timedelta(minutes=30)), -1)
         windows = _attention_windows(rows.read_partitions(with_neighbours(days, 1)))
         warehouse["attention_windows"].reconcile(windows.where(progress.has_passed(F.col("window_end"))), days)
 
     return start_closing([history], warehouse, "attention_windows", lateness, every, store)
 
 
-def _joined_stints(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join the pieces of stints, which do not overlap, wherever one follows another within ``gap``."""
-    in_order = Window.partitionBy(*keys).orderBy("first_seen")
-    returns = F.col("first_seen") > F.lag("last_seen").over(in_order) + gap
-    return (
-        pieces.withColumn("stint", F.count_if(returns).over(in_order))
-        .groupBy(*keys, "stint")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("appearances").alias("appearances"),
-            F.min("best_rank").alias("best_rank"),
-        )
-    )
-
-
-def _stints_within_days(rows: DataFrame, gap: timedelta) -> DataFrame:
+def _stretches(rows: DataFrame, gap: timedelta) -> DataFrame:
     """Rows in one stretch of ``gap`` are in one stint, so a busy stock is a few rows a day before any is sorted."""
-    stretch = F.floor(F.unix_micros(to_event_time("ingest_ts")) / (gap // timedelta(microseconds=1)))
-    stretches = rows.distinct().groupBy("code", "day", stretch)
-    pieces = stretches.agg(
+    stretch = F.floor(F.unix_micros(to_event_time("ingest_ts")) / (gap // timedelta(microseconds=1))).alias("stretch")
+    figures = [
         F.min("ingest_ts").alias("first_seen"),
         F.max("ingest_ts").alias("last_seen"),
         F.count("*").alias("appearances"),
         F.min("rk").alias("best_rank"),
-    )
-    return _joined_stints(pieces, ["code", "day"], gap)
+    ]
+    return rows.distinct().groupBy("code", "day", stretch).agg(*figures).drop("stretch")
+
+
+def _stints_by_day(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Join pieces that follow each other within ``gap``, and give each stint as it stood at the end of each day."""
+    in_order = Window.partitionBy("code").orderBy("first_seen")
+    returns = F.col("first_seen") > F.lag("last_seen").over(in_order) + gap
+    so_far = Window.partitionBy("code", "stint").orderBy("day")
+    combined = {"first_seen": F.min, "last_seen": F.max, "appearances": F.sum, "best_rank": F.min}
+    numbered = pieces.withColumn("stint", F.count_if(returns).over(in_order))
+    return numbered.withColumns({name: combine(name).over(so_far) for name, combine in combined.items()}).distinct()
 
 
 def start_rank_stints(
@@ -102,15 +96,24 @@ def start_rank_stints(
 ) -> StreamingQuery:
     """Append to ``rank_stints`` each finished run of a stock's rows in which none is over ``gap`` after the last.
 
-    A row that comes later still can lengthen a finished stint, or join two.
+    A stint is filed under its last day. A row that comes later still can lengthen one or join two; the days from its
+    own onwards are then worked out again, starting from the stints as they stood the day before.
     """
-    rows, pieces = journal(warehouse, "rank_stints", RANK_JOURNAL), warehouse["daily_stints"]
+    rows, by_day = journal(warehouse, "rank_stints", RANK_JOURNAL), warehouse["daily_stints"]
+    reach = gap.days + 1
+
+    def latest_of(days: Collection[date]) -> DataFrame:
+        return last_rows(by_day.read_partitions(days), ["code", "first_seen"], ["day"])
 
     def store(progress: Progress, batch: DataFrame) -> None:
         rows.append(batch.withColumn("day", capture_day()))
-        pieces.replace(_stints_within_days(rows.read_partitions(progress.touched), gap))
-        stints = _joined_stints(pieces.read(), ["code"], gap).withColumn("day", F.col("first_seen").cast("date"))
-        finished = progress.has_passed(F.col("last_seen") + gap + timedelta.resolution)
-        warehouse["rank_stints"].reconcile(stints.where(finished), pieces.written_days())
+        if first := min(progress.touched, default=None):
+            carried = latest_of(with_neighbours([first], -reach) - {first})
+            stretches = _stretches(rows.read_partitions(rows.written_days(DayRange(first))), gap)
+            by_day.replace(DayRange(first).select(_stints_by_day(stretches.unionByName(carried), gap)))
+        if due := with_neighbours(progress.days_to_publish(by_day, overhang=gap), -reach):
+            days = by_day.written_days(DayRange(min(due)))
+            finished = progress.has_passed(F.col("last_seen") + gap + timedelta.resolution)
+            warehouse["rank_stints"].reconcile(latest_of(days).where(finished), days)
 
     return start_closing([history], warehouse, "rank_stints", lateness, every, store)
