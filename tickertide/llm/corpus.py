@@ -1,5 +1,7 @@
 """The corpus tables, and the column expressions and selections that several operators share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,22 +34,30 @@ def draw(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
-def stable_sample(rows: DataFrame, label: str, limit: int) -> DataFrame:
+def stable_sample(rows: DataFrame, label: str, limit: int, key: str = "doc_id") -> DataFrame:
     """At most ``limit`` rows for each value of ``label``, the same ones however the rows are partitioned.
 
-    Rows are drawn by a hash of ``doc_id``, and thinned before the shuffle, so a large class costs no more than a
-    small one. Rows without a label or an id are left out. More than ``MAX_CLASSES`` values are an error.
+    They are the rows with the smallest hashes of ``key``. About twice ``limit`` hashes per class are fetched to find
+    where that ends, and the sample is then a plain filter: no row is shuffled, however large its class. Rows without
+    a label or a key are left out. More than ``MAX_CLASSES`` values are an error.
     """
-    rows = rows.dropna(subset=[label, "doc_id"])
-    classes = rows.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
+    rows, ticket = rows.dropna(subset=[label, key]), draw(key)
+    sizes = dict(rows.groupBy(label).count().limit(MAX_CLASSES + 1).collect())
+    if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
-    if not classes:
-        return rows.limit(0)
-    class_size = F.create_map(*(F.lit(cell) for entry in classes for cell in entry))[F.col(label)]
-    thinned = rows.where(draw("doc_id") * class_size < 2 * limit + 50)
-    place = F.row_number().over(Window.partitionBy(label).orderBy(draw("doc_id"), *rows.columns))
-    return thinned.withColumn("sample_place", place).where(F.col("sample_place") <= limit).drop("sample_place")
+
+    def of_class(values: Mapping) -> Column:
+        return F.create_map(*(F.lit(cell) for entry in values.items() for cell in entry))[F.col(label)]
+
+    if not sizes:
+        return rows
+    leaders = rows.where(ticket * of_class(sizes) < 2 * limit + 50).groupBy(label, ticket).count()
+    room, cut_off = dict.fromkeys(sizes, limit), dict.fromkeys(sizes, -1.0)
+    for value, drawn, count in sorted(leaders.collect()):
+        room[value] -= count
+        if room[value] >= 0:
+            cut_off[value] = drawn
+    return rows.where(ticket <= of_class(cut_off))
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

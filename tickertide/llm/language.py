@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.llm.buffers import encoded_texts, lower_letters, text_slices
-from tickertide.llm.corpus import stable_sample, whole_text
+from tickertide.llm.corpus import draw, stable_sample, whole_text
+from tickertide.session import materialize, scratch_scope
 
 Dictionaries = Mapping[str, bytes]
 
@@ -25,6 +26,7 @@ _TAIL = b" " * 64
 _MARGIN_AT_HALF_SCORE = 0.02
 
 
+@scratch_scope()
 def learn_dictionaries(
     docs: DataFrame, documents_per_language: int = 1000, dictionary_bytes: int = 1 << 17
 ) -> Dictionaries:
@@ -35,13 +37,11 @@ def learn_dictionaries(
     """
     sample = stable_sample(docs.select("doc_id", "lang", whole_text().alias("text")), "lang", documents_per_language)
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_EXCERPT_CHARACTERS - 1}}}"), 0)
-    excerpts = sample.select("lang", F.explode(cut).alias("excerpt")).distinct()
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    offset = F.sum(F.octet_length("excerpt")).over(drawn) - F.octet_length("excerpt")
-    chosen = excerpts.withColumn("offset", offset).where(F.col("offset") < dictionary_bytes)
+    excerpts = materialize(sample.select("lang", F.explode(cut).alias("excerpt")).distinct())
+    chosen = stable_sample(excerpts, "lang", -(-dictionary_bytes // _EXCERPT_CHARACTERS), key="excerpt")
 
     contents: dict[str, list[str]] = {}
-    for lang, _, excerpt in sorted(chosen.select("lang", "offset", "excerpt").collect()):
+    for lang, _, excerpt in sorted(chosen.select("lang", draw("excerpt"), "excerpt").collect()):
         contents.setdefault(lang, []).append(excerpt)
     return {
         lang: lower_letters(pa.array([" ".join(parts)]))[0].as_py().encode()[:dictionary_bytes]
