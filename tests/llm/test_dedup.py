@@ -89,7 +89,8 @@ def test_an_anchor_depends_on_its_own_window_only(window):
 @pytest.mark.parametrize(
     "window, bucket_bytes, merge_bytes", [(50, 1 << 22, 1 << 21), (50, 30_000, 2000), (12, 4000, 900)]
 )
-def test_crowded_and_split_keys_lose_no_repeat(documents, window, bucket_bytes, merge_bytes):
+def test_crowded_and_split_keys_lose_no_repeat(documents, monkeypatch, window, bucket_bytes, merge_bytes):
+    monkeypatch.setattr(anchors, "_FAN_OUT", 3)
     dice, notice, original = random.Random(2), prose("notice", 6), prose("original", 60)
 
     def noise():

@@ -20,18 +20,22 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickertide.llm.buffers import GOLDEN, blocks, byte_view, run_heads, runs, scramble, stable_order
-from tickertide.session import materialize
+from tickertide.session import SHUFFLE_PARTITIONS, materialize
 
 MIN_WINDOW, MAX_WINDOW = 12, 4096
 
-# Consecutive windows of a document that share a key.
-_RUN = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<u2"), ("crowded", "?")])
-_PARCELS = "bucket bigint, parcel binary"
+# Consecutive windows of a document that share a key, and the bucket that they are on their way to.
+_RUN = np.dtype(
+    [("bucket", "<u4"), ("key", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<u2"), ("crowded", "?")]
+)
+_PARCELS = "bucket int, parcel binary"
 _PASSAGES = "doc_id bigint, start int, length int, key bigint, passage binary"
 
 _HASHED_AT_ONCE = 1 << 15
 _STRETCH = 2048
-_CROWD = 32
+_FAN_OUT = 2048
+# An anchor crowds a block with more runs than this in several documents, or than that in a single one.
+_CROWD, _LONE_CROWD = 32, 1024
 
 
 def bucket_count(total_bytes: int, bucket_bytes: int) -> int:
@@ -40,8 +44,14 @@ def bucket_count(total_bytes: int, bucket_bytes: int) -> int:
     return next(n for n in count(least) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
 
 
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Buckets are of one size, so dealing them in turn gives more even tasks than hashing would."""
+    tasks = min(buckets, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def by_document(rows: DataFrame, buckets: int) -> GroupedData:
-    return rows.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket")
+    return _by_bucket(rows.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int")), buckets)
 
 
 def texts_by_id(texts: pa.Table) -> dict[int, bytes]:
@@ -49,8 +59,9 @@ def texts_by_id(texts: pa.Table) -> dict[int, bytes]:
     return dict(sorted(zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist())))
 
 
-def _pack(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """One parcel per bucket. Stored byte column by byte column and compressed, a run takes about seven bytes."""
+def _pack(found: np.ndarray, stride: int) -> pa.RecordBatch:
+    """One parcel per ``stride`` buckets. Stored by byte columns and compressed, a run takes about seven bytes."""
+    bucket = (found["bucket"] // stride).astype(np.int32)
     order = stable_order(bucket)
     cells = found.view(np.uint8).reshape(-1, _RUN.itemsize).take(order, axis=0)
     starts, sizes = runs(run_heads(bucket[order]))
@@ -59,13 +70,34 @@ def _pack(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[starts]], "parcel": pa.array(parcels, pa.binary())})
 
 
-def _unpack(parcels: pa.Table) -> np.ndarray:
+def _unpack(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     contents = [b"", *map(decompress, parcels["parcel"].to_pylist())]
     columns = np.hstack([np.frombuffer(content, np.uint8).reshape(_RUN.itemsize, -1) for content in contents])
     return np.frombuffer(columns.T.tobytes(), _RUN)
 
 
+def _first_stride(buckets: int) -> int:
+    return next(_FAN_OUT**hops for hops in count() if _FAN_OUT ** (hops + 1) >= buckets)
+
+
+def _delivered(parcels: DataFrame, buckets: int) -> GroupedData:
+    """Group by bucket the parcels that were packed with the first stride.
+
+    A block sent straight to millions of buckets would need a parcel for each run. So it addresses a limited number of
+    ranges of buckets, and each further hop narrows those; one hop serves up to 8 GB of text, and two up to 16 TB.
+    """
+
+    def repack(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(_unpack(block), stride) for block in blocks(batches, "parcel", 1 << 22))
+
+    stride = _first_stride(buckets)
+    while stride := stride // _FAN_OUT:
+        by_range = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        parcels = by_range.mapInArrow(partial(repack, stride), _PARCELS)
+    return _by_bucket(parcels, buckets)
+
+
 def window_anchors(data: np.ndarray, window: int) -> np.ndarray:
     """The anchor of the window at each position of the bytes."""
     gram = window * 2 // 3
@@ -104,7 +136,7 @@ def _anchored_runs(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.n
 
 
 def _send_to_anchors(
-    window: int, buckets: int, bucket_bytes: int, batches: Iterator[pa.RecordBatch]
+    window: int, buckets: int, stride: int, bucket_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Address each run to its anchor's bucket.
 
@@ -117,13 +149,15 @@ def _send_to_anchors(
         bucket = (anchors >> 32).astype(np.int64)
         order = stable_order(keys)
         starts, sizes = runs(run_heads(anchors[order]))
-        crowded = np.repeat(sizes > _CROWD, sizes)
+        lone = found["doc_id"][order[starts]] == found["doc_id"][order[starts + sizes - 1]]
+        crowded = np.repeat(sizes > np.where(lone, _LONE_CROWD, _CROWD), sizes)
         found["crowded"][order[crowded]] = True
         bucket[order[crowded]] += (np.arange(len(order)) - np.repeat(starts, sizes))[crowded]
-        yield _pack(found, bucket % buckets)
+        found["bucket"] = bucket % buckets
+        yield _pack(found, stride)
 
 
-def _send_to_documents(buckets: int, parcels: pa.Table) -> pa.Table:
+def _send_to_documents(buckets: int, stride: int, parcels: pa.Table) -> pa.Table:
     """Keep the runs whose anchor is shared, keyed by its first place, or by the anchor itself if it is crowded."""
     found = _unpack(parcels)
     order = stable_order(found["key"])
@@ -138,7 +172,8 @@ def _send_to_documents(buckets: int, parcels: pa.Table) -> pa.Table:
 
     found = found.take(order[np.repeat(shared, sizes)])
     found["key"] = np.repeat(np.where(crowded, keys[starts], first_place)[shared], sizes[shared])
-    return pa.Table.from_batches([_pack(found, found["doc_id"] % buckets)])
+    found["bucket"] = found["doc_id"] % buckets
+    return pa.Table.from_batches([_pack(found, stride)])
 
 
 def _cut_passages(window: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -175,8 +210,8 @@ def shared_passages(texts: DataFrame, window: int, buckets: int, bucket_bytes: i
     ``passage`` is identical to one of a document with a smaller id, which stands for it.
     """
     # A task that is run again must form the same blocks, or it could disagree with its first attempt about crowds.
-    ordered = texts.sortWithinPartitions("doc_id")
-    anchored = ordered.mapInArrow(partial(_send_to_anchors, window, buckets, bucket_bytes), _PARCELS)
-    keyed = anchored.groupBy("bucket").applyInArrow(lambda parcels: _send_to_documents(buckets, parcels), _PARCELS)
-    together = by_document(texts, buckets).cogroup(materialize(keyed).groupBy("bucket"))
+    ordered, stride = texts.sortWithinPartitions("doc_id"), _first_stride(buckets)
+    anchored = ordered.mapInArrow(partial(_send_to_anchors, window, buckets, stride, bucket_bytes), _PARCELS)
+    keyed = _delivered(anchored, buckets).applyInArrow(lambda rows: _send_to_documents(buckets, stride, rows), _PARCELS)
+    together = by_document(texts, buckets).cogroup(_delivered(materialize(keyed), buckets))
     return together.applyInArrow(lambda left, right: _cut_passages(window, left, right), _PASSAGES)

@@ -14,30 +14,39 @@ from tickertide.llm.buffers import offsets_of, run_heads, runs, stable_order
 
 _INDEX_BITS = 19
 MAX_SYMBOLS = 1 << _INDEX_BITS
-# The leading symbols of a suffix that fit in the first sort key, beside its shard and its index.
-_FIRST_DEPTH = 3
+_WORD = 8
+
+
+def _radix_order(words: np.ndarray, symbols: int = _WORD) -> np.ndarray:
+    """The stable order of words of so many symbols, by counting sorts of two symbols each."""
+    digits = words.astype("<u8", copy=False).view("<u2").reshape(-1, _WORD // 2)
+    order = np.argsort(digits[:, 0], kind="stable")
+    for digit in range(1, -(-symbols // 2)):
+        order = order.take(np.argsort(digits[:, digit].take(order), kind="stable"))
+    return order
 
 
 def _sorted_suffixes(symbols: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """The suffix array of each shard, by prefix doubling. Terminators rank in the order of their passages."""
     size = len(symbols)
-    padded = np.append(symbols, np.zeros(_FIRST_DEPTH, np.uint8))
-    keys, unended = shard.astype(np.int64), np.ones(size, bool)
-    for step in range(_FIRST_DEPTH):
-        keys = keys << 8 | padded[step : step + size] * unended
+    padded = np.append(symbols, np.zeros(_WORD, np.uint8))
+    leading, unended = np.empty((size, _WORD), np.uint8), np.ones(size, bool)
+    for step in range(_WORD):
+        leading[:, -1 - step] = padded[step : step + size] * unended
         unended &= padded[step : step + size] > 0
+    words = leading.view("<u8").ravel()
+    order = _radix_order(words)
+    order = order.take(np.argsort(shard.take(order), kind="stable"))
 
-    order, rank = np.arange(size), np.empty(size, np.int64)
-    slots, depth = np.arange(size), _FIRST_DEPTH
+    slots, suffixes, depth = np.arange(size), order, _WORD
+    heads, rank = run_heads(shard, words.take(order)) | ~unended.take(order), np.empty(size, np.int64)
     while slots.size:
-        packed = np.sort(keys << _INDEX_BITS | order[slots])
-        order[slots] = suffixes = packed & (MAX_SYMBOLS - 1)
-        heads = run_heads(packed >> _INDEX_BITS) | ~unended[suffixes]
         rank[suffixes] = np.maximum.accumulate(slots * heads)
-        tied = ~(heads & np.append(heads[1:], True))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = rank[suffixes] << _INDEX_BITS | rank[suffixes + depth]
-        depth *= 2
+        tied = np.flatnonzero(~(heads & np.roll(heads, -1)))
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        packed = np.sort((rank.take(suffixes) << _INDEX_BITS | rank.take(suffixes + depth)) << _INDEX_BITS | suffixes)
+        order[slots] = suffixes = packed & (MAX_SYMBOLS - 1)
+        heads, depth = run_heads(packed >> _INDEX_BITS), 2 * depth
     return order
 
 
@@ -46,7 +55,8 @@ def transform(data: np.ndarray, offsets: np.ndarray, shard_of_passage: np.ndarra
     symbols = np.insert(data + np.uint8(1), offsets[1:], 0)
     if len(symbols) > MAX_SYMBOLS:
         raise ValueError(f"{len(symbols)} symbols are too many to sort at once")
-    return symbols[_sorted_suffixes(symbols, np.repeat(shard_of_passage, np.diff(offsets) + 1)) - 1]
+    shard = np.repeat(shard_of_passage.astype(np.min_scalar_type(shard_of_passage[-1])), np.diff(offsets) + 1)
+    return symbols[_sorted_suffixes(symbols, shard) - 1]
 
 
 class Shards:
@@ -65,14 +75,16 @@ class Shards:
         self._positions = self._locate(np.flatnonzero(transforms[by_symbol] == 0), lengths)
 
     def _locate(self, terminator_rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each row's position, found by walking all passages backwards from their terminators at once."""
-        longest_first = np.argsort(-lengths)
-        rows, ends = terminator_rows[longest_first], self.passage_starts[1:][longest_first] - 1
+        """Each row's position, found by jumping back from the terminators, twice as far in every round."""
+        rows, places, room = terminator_rows, self.passage_starts[1:] - 1, lengths
+        jump, distance = self._longer, 1
+        while (going := np.flatnonzero(room >= distance)).size:
+            rows = np.concatenate([rows, jump.take(rows.take(going))], dtype=np.int32)
+            places = np.concatenate([places, places.take(going) - distance], dtype=np.int32)
+            room = np.concatenate([room, room.take(going) - distance], dtype=np.int32)
+            jump, distance = jump.take(jump), 2 * distance
         positions = np.empty(len(self._symbols), np.int32)
-        for step, walking in enumerate(np.cumsum(np.bincount(lengths)[::-1])[::-1].tolist()):
-            rows = rows[:walking]
-            positions[rows] = ends[:walking] - step
-            rows = self._longer.take(rows)
+        positions[rows] = places
         return positions
 
     def text(self) -> np.ndarray:
@@ -98,25 +110,19 @@ class Shards:
         """The intervals of the merged suffix array in which two or more suffixes share ``length`` leading bytes.
 
         Returns the positions of those suffixes in merged order, and each interval's start and size among them.
-        A pass deals by as many symbols as fit in a machine word beside a row's place in the interleave. A suffix that
-        is alone in its block stays alone as it grows, so it takes no part in later passes.
+        A pass deals by a machine word of symbols. A suffix that is alone in its block stays alone as it grows, so it
+        takes no part in later passes.
         """
-        place_bits = len(self._symbols).bit_length()
-        stride = (64 - place_bits) // 8
         interleave = np.arange(len(self._symbols), dtype=np.int32)
         heads = run_heads(np.zeros(len(interleave), np.uint8))
-        for steps, passes in ((stride, length // stride), (length % stride, 1)):
+        for steps, passes in ((_WORD, length // _WORD), (length % _WORD, 1)):
             if not steps * passes:
                 continue
             words, longer = self._steps_back(steps)
-            words <<= place_bits
             for _ in range(passes):
-                dealt = words.take(interleave)
-                dealt |= np.arange(len(dealt), dtype=np.uint64)
-                dealt.sort()
-                dealt = dealt[np.searchsorted(dealt, np.uint64(1 << place_bits)) :]
-                came_from = (dealt & (1 << place_bits) - 1).view(np.int64)
-                heads = run_heads(dealt >> place_bits, np.cumsum(heads, dtype=np.int32).take(came_from))
+                read = words.take(interleave)
+                dealt = _radix_order(read, steps)[len(read) - np.count_nonzero(read) :]
+                heads = run_heads(read.take(dealt), np.cumsum(heads, dtype=np.int32).take(dealt))
                 shared = ~(heads & np.roll(heads, -1))
-                interleave, heads = longer.take(interleave.take(came_from[shared])), heads[shared]
+                interleave, heads = longer.take(interleave.take(dealt[shared])), heads[shared]
         return self._positions[interleave], *runs(heads)
