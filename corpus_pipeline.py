@@ -1,8 +1,9 @@
 """From raw documents to training tokens: language, exact copies, near copies, source mix, tokenisation.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the last return the
-columns that they were given, whatever those are called. An empty table passes through as an empty table. Stages that
-choose documents by id drop the rows without one, and take rows that share an id as one document.
+columns that they were given, whatever those are called. An empty table passes through as an empty table, and a text of
+any length is processed whole. Stages that choose documents by id drop the rows without one, and take rows that share
+an id as one document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from tickertide.session import Steps, scratch_scope
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose language is unclear, judged by dictionaries learnt from the documents that have a ``lang``.
 
-    Null texts and texts without a letter go, as does everything if no document has a ``lang``. Repeated rows stay.
+    Null and empty texts, texts without a letter and texts on which two languages tie go. If no document has a
+    ``lang``, all texts with a letter stay. Repeated rows, and rows without an id, are judged like any other.
     """
     return docs.where(~language.language_of(language.learn_dictionaries(docs))["rejected"])
 
@@ -36,13 +38,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows, from none to three, as the mix takes copies. Texts without words get none."""
+    """Give each document as many rows, from none to three, as the mix takes copies.
+
+    A null source is a source like any other, null texts and texts without words get no row, and the copies of a
+    repeated row add up.
+    """
     mixed = mixing.mix_sources(docs.where(F.col("doc_id").isNotNull()), mixing.cyclic_weights(*SOURCE_WEIGHTS))
     return select_documents(docs, mixed)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_tokens`` and the SHA-256 of the decoded ids for every row. A null text has no ids."""
+    """``doc_id``, ``ids``, ``n_tokens`` and the SHA-256 of the decoded ids for every row, repeated ones too.
+
+    A null or empty text has no ids.
+    """
     encoded = sentence_piece.encode_documents(docs, sentence_piece.load_piece_model(), with_decoded=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -59,7 +59,7 @@ def test_languages_that_tie_stand_alone_or_are_missing(documents):
 
     assert verdict(zz=content, aa=content) == [("aa", True)]
     assert verdict(aa=content) == [("aa", False)]
-    assert verdict() == [("und", True)]
+    assert verdict() == [("und", False)]
 
 
 def test_preferences_recover_planted_weights():

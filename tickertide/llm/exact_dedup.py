@@ -72,7 +72,8 @@ def find_exact_duplicates(docs: DataFrame, **chunking: int) -> DataFrame:
 
     Texts are equal if they are identical once ASCII white space is deleted; null is empty. Of a group, the row with
     the most code points in its original text is kept, then the one with the smallest id, a missing id coming last.
-    A repeated row counts in ``group_size`` each time, and only one row of a group is ever kept.
+    A repeated row counts in ``group_size`` each time, and only one row of a group is ever kept. A long text only
+    has a longer recipe. An empty table gives no rows, and other columns are ignored.
 
     A group is reduced before it is shuffled, and its verdict is joined back in a way that Spark can split.
     """

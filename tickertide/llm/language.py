@@ -77,7 +77,8 @@ def language_of(dictionaries: Dictionaries, text: Column | str = "text", min_mar
     - ``score``: the margin as a confidence between 0 and 1.
     - ``rejected``: the margin is under ``min_margin``, as with mixed texts and scripts that were not learnt.
 
-    A null text, a text without a letter, and any text when there are no dictionaries, is ``und``, 0, 0 and rejected.
+    A null or empty text, or any without a letter, is ``und``, 0, 0 and rejected. Without any dictionary every other
+    text is ``und`` too, but is not rejected: nothing is known against it.
     """
     languages = sorted(dictionaries)
     contents = [dictionaries[lang] for lang in languages] + [b""] * (2 - len(languages))
@@ -92,13 +93,14 @@ def language_of(dictionaries: Dictionaries, text: Column | str = "text", min_mar
         sizes[rows, winner] = np.inf
         rival = sizes.min(axis=1)
 
-        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(languages)
+        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        known = lettered & bool(languages)
         margin = np.where(known, np.maximum(rival - best, 0) / np.maximum(rival, 1), 0.0)
         fields = {
             "lang_pred": pa.array([*languages, UNDETERMINED]).take(np.where(known, winner, len(languages))),
             "score": pa.array(margin / (margin + _MARGIN_AT_HALF_SCORE)),
             "margin": pa.array(margin),
-            "rejected": pa.array(~known | (margin < min_margin)),
+            "rejected": pa.array(~lettered | known & (margin < min_margin)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -106,6 +108,10 @@ def language_of(dictionaries: Dictionaries, text: Column | str = "text", min_mar
 
 
 def identify_languages(docs: DataFrame, dictionaries: Dictionaries, min_margin: float = MIN_MARGIN) -> DataFrame:
-    """``doc_id`` and the fields of :func:`language_of` for every row, repeated or without an id too. No shuffle."""
+    """``doc_id`` and the fields of :func:`language_of` for every row, repeated or without an id too.
+
+    Texts of any length are compressed whole, without a shuffle.
+    An empty table gives no rows, and other columns are ignored.
+    """
     verdicts = docs.select("doc_id", language_of(dictionaries, min_margin=min_margin).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

@@ -91,7 +91,8 @@ def mix_sources(
     Rounding climbs a tree whose nodes hold about ``fan_in`` documents of one source, dealt by hash, and pass one on,
     so a huge source is spread like any other. The result depends on the rows and ``seed``, not on partitioning.
     Null is a source like the rest. A null text or one without words has size 0 and no copies. Repeated rows, and
-    rows without an id, each count as a document.
+    rows without an id, each count as a document. A text is never cut, however long, and a last survivor of exactly one
+    half is left out. An empty table gives no rows, and other columns are ignored.
     """
     with scratch_scope() as keep:
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")

@@ -119,6 +119,7 @@ def rank_quality(
     threshold; a document is kept from there on, so equal texts share their fate.
 
     A null text or one without words has no strength and scores 0. Unless both labels occur, all others are kept.
+    Features cover a text of any length. An empty table gives no rows, and other columns are ignored.
     """
     described = materialize(document_features(docs))
     sample = sorted(labelled_sample(described.dropna(), labels, documents_per_label).collect())

@@ -117,7 +117,8 @@ def filter_by_learnt_rules(docs: DataFrame, labels: DataFrame, documents_per_lab
     """:func:`text_statistics` with the verdicts of rules learnt from them, reading each text once.
 
     Every row is judged, repeated or without an id too. Null and empty texts fail the base rules. Unless both labels
-    occur nothing is learnt, and the base rules decide alone.
+    occur nothing is learnt, and the base rules decide alone. Long texts are counted whole, and a value that equals a
+    threshold is not above it. An empty table gives no rows, and other columns are ignored.
     """
     statistics = materialize(text_statistics(docs))
     return apply_quality_rules(statistics, learn_quality_rules(statistics, labels, documents_per_label))

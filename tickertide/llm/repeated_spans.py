@@ -154,7 +154,8 @@ def remove_repeated_spans(
     A byte of the UTF-8 text goes if ``window`` bytes that cover it also occur in a document with a smaller id. Matches
     are judged on the input and never cross documents; repeats inside one document stay. A cut can fall inside a
     character, which is why ``kept`` is binary. A null text is empty. Rows without an id have no place in the order
-    and are left out; rows that share an id are one document, with the greatest of their texts.
+    and are left out; rows that share an id are one document, with the greatest of their texts. Texts of any length are
+    searched whole. An empty table gives no rows, and other columns are ignored.
 
     The two sizes bound a task's memory and never change the result: ``bucket_bytes`` of text are handled at once, and
     a key with more than ``merge_bytes`` of passages, such as a notice on a third of all pages, is merged in parts.

@@ -148,7 +148,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, with_decoded: bool = Fa
     """``doc_id`` and the ``ids`` of the whole text, without begin or end ids, for every row. There is no shuffle.
 
     ``with_decoded`` adds ``decoded``, the text that those ids decode to. A null or empty text has no ids. Repeated
-    rows, and rows without an id, are encoded like any other.
+    rows, rows without an id and texts of any length are encoded like any other; of pairs that tie, the leftmost merges
+    first. An empty table gives no rows, and other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,7 +67,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link at ``max_distance`` or fewer differing bits, and no link is missed. ``component_id`` is the
     smallest id reachable over links, the row's own included. Null and empty texts have fingerprint 0 and link like
     any other. A repeated row comes back repeated. A row without an id still links; a component of only such rows
-    has a null id.
+    has a null id. Every shingle of a long text votes, and a tied vote gives 0.
+    An empty table gives no rows, and other columns are ignored.
     """
     marked = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     return fingerprint_components(marked, max_distance, **search)

@@ -211,7 +211,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and the whole text's ``score`` from 0 to 1 for every row, repeated or without an id too.
 
-    A null or empty text gets the model's lowest score. There is no shuffle.
+    A null or empty text gets the model's lowest score, equal texts get equal scores, and a cue counts wherever it
+    stands in a long text. An empty table gives no rows, and other columns are ignored. There is no shuffle.
     """
     cues, weights = list(model.weights), list(model.weights.values())
 

@@ -105,7 +105,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     A row of ``rules`` (host, path, verdict) fits its host and all subdomains, if the URL's path starts with its own.
     The longest host plus path wins, then the longer host, then ``block``. Without a fit ``rule`` is null and the
     verdict is ``default``. A rule's null path is empty; rules without a host or a known verdict are ignored.
-    Repeated pages, and pages without an id, are judged like any other.
+    Repeated pages, pages without an id and URLs of any length are judged like any other.
+    An empty table gives no rows, and other columns are ignored.
     """
     url = whole_text("url")
     urls = pages.select(
