@@ -26,7 +26,12 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
     No job depends on these settings for its result; any other session works too.
     """
-    options = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    options = {
+        "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Files cost time however little they hold, so those of many quiet days are not left to a single task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
     spark = SparkSession.builder.appName("tickertide").config(map=options | dict(settings or {})).getOrCreate()

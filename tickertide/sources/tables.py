@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.functions.clock import capture_day
-from tickertide.session import materialized, session_setting
+from tickertide.session import materialized
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import no_rows
 
@@ -23,11 +23,6 @@ _BACKUPS = "_backups"
 _COMPLETE = "complete"
 _SPENT = "spent"
 
-# Folders and files cost time however little they hold. Left alone, Spark would list each folder in a task of its
-# own, and leave the files of many quiet days to a single task; both are better shared among the cores.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-
 # Values of a table's last partition column, or rows that have that column or the capture time it derives from.
 Partitions = Collection | DataFrame
 
@@ -165,9 +160,7 @@ class Table:
         spark = self.folder.spark
         if not paths:
             return no_rows(spark, self.schema)
-        with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-            reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-            return reader.parquet(*paths).select(self.columns)
+        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths).select(self.columns)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gives a quiet day one file, and splits a busy day among many tasks."""
@@ -186,5 +179,4 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
-        with session_setting(rows.sparkSession, _SMALLEST_TASK, "1b"):
-            writer.parquet(self.folder.path)
+        writer.parquet(self.folder.path)
