@@ -19,6 +19,7 @@ from tickertide.sources.inputs import read_captures, read_input, spread
 
 # Collectors have been seen to store a capture up to three days after they made it.
 _STORAGE_DELAY = timedelta(days=3)
+_ATTENTION_IN_PANEL = ["day", "code", "snapshots", "best_rank"]
 
 
 def _catch_up(warehouse: Warehouse, input_dir: str, days: DayRange) -> None:
@@ -61,16 +62,21 @@ def _daily_sentiment(warehouse: Warehouse, input_dir: str, report_days: DayRange
 def write_factor_panel(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAYS) -> None:
     """Replace some report days of ``factor_panel``. A day's rows do not depend on the range it is computed in."""
     signal_days = days.with_day_before()
-    _catch_up(warehouse, input_dir, signal_days)
     items, history, titles = (
         read_input(warehouse.spark, input_dir, name, signal_days)
         for name in ("news_items", "rank_history", "forum_titles")
     )
+    _, sentiment, attention = side_by_side(
+        warehouse.spark,
+        lambda: _catch_up(warehouse, input_dir, signal_days),
+        lambda: materialize(_daily_sentiment(warehouse, input_dir, days).select("report_day", "code", "score")),
+        lambda: materialize(daily_attention(ranking.history_snapshots(history)).select(_ATTENTION_IN_PANEL)),
+    )
     closing = quotes.last_per_trade_day(days.select(warehouse["closing_quotes"].read(), "trade_day"))
     debuts = warehouse["title_debuts"].read().groupBy("code", "title").agg(F.min("day").alias("day"))
     panel = factor_panel(
-        sentiment=_daily_sentiment(warehouse, input_dir, days),
-        attention=daily_attention(ranking.history_snapshots(history)),
+        sentiment=sentiment,
+        attention=attention,
         activity=fresh_titles(titles, debuts),
         mentions=stock_mentions(news.dedup_news(items), warehouse["known_names"].read()),
         returns=quotes.returns_of(closing),

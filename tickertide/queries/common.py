@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.operators import briefing, forum, news, quotes, ranking, replies
 from tickertide.session import materialize
-from tickertide.sources.inputs import input_path, read_captures, read_input, read_keywords, without_copies
+from tickertide.sources.inputs import input_path, read_captures, read_distinct_captures, read_input, read_keywords
 
 
 def keyword_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def report_inputs(spark: SparkSession, data_dir: str, report_days: DayRange = AL
 
 def analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct model reply, parsed."""
-    return replies.parse_analysis(without_copies(read_captures(spark, data_dir, "model_replies")))
+    return replies.parse_analysis(read_distinct_captures(spark, data_dir, "model_replies"))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

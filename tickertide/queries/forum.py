@@ -12,7 +12,7 @@ from tickertide.plans.loads import in_storage_order
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
 from tickertide.research import forum as research
-from tickertide.sources.inputs import read_captures, read_input, without_copies
+from tickertide.sources.inputs import read_captures, read_distinct_captures, read_input
 from tickertide.sources.remote import REPLAY_POLICY, ReplayTransport
 
 
@@ -22,7 +22,7 @@ def _anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_forum_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl transcoded from GBK, with a count of the damage."""
-    return forum.decode_pages(without_copies(read_captures(spark, data_dir, "forum_pages")))
+    return forum.decode_pages(read_distinct_captures(spark, data_dir, "forum_pages"))
 
 
 def extract_title_anchors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from tickertide.research import keywords as keyword_research
 from tickertide.research import news as news_research
 from tickertide.research import quality
 from tickertide.session import materialize
-from tickertide.sources.inputs import read_captures, read_input, without_copies
+from tickertide.sources.inputs import read_captures, read_distinct_captures, read_input, without_copies
 
 
 def parse_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every distinct news poll, before any filtering: a complete news archive."""
-    items = news.parse_news_feed(without_copies(read_captures(spark, data_dir, "news_polls")))
+    items = news.parse_news_feed(read_distinct_captures(spark, data_dir, "news_polls"))
     return items.select("poll_id", "pos", "day", "ingest_ts", "news_id", "showtime", "digest")
 
 

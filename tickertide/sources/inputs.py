@@ -55,14 +55,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str, days: DayRange = A
     return rows if days == ALL_DAYS else days.select(rows, "ingest_ts")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores if its files give too few tasks; a large table is left as it is.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Share rows among all cores if the files of their ``scan`` give too few tasks; a large table is left as it is.
 
-    Bodies compress so well that a few megabytes can mean a long parse. Hashing on the first column also brings
-    copies together, so dropping them afterwards needs no further shuffle.
+    Bodies compress so well that a few megabytes can mean a long parse. By default the rows are the scan itself.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, rows.columns[0]) if tasks < cores else rows
 
 
 def read_captures(spark: SparkSession, data_dir: str, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -87,6 +87,12 @@ def without_copies(captures: DataFrame) -> DataFrame:
     return single.union(suspects.distinct())
 
 
+def read_distinct_captures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_captures`, with each capture once."""
+    scan = read_input(spark, data_dir, name)
+    return spread(without_copies(scan), scan)
+
+
 def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail if a table lacks a declared column or has another type for it; a missing one would read as nulls."""
     found = dict(spark.read.parquet(input_path(data_dir, name)).dtypes)
