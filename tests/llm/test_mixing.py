@@ -40,6 +40,12 @@ def test_a_deep_tree_meets_the_targets_and_ignores_partitioning(documents):
     assert abs(hot[3] - hot.target) <= 20 and hot[4:] == (0, 1)
 
 
+def test_short_documents_make_up_for_the_rounding_of_a_long_one(documents):
+    rows = [(n, "w " * (10 if n else 1000), None, "only") for n in range(401)]
+    mixed = mix_sources(documents(*rows), cyclic_weights(1), share=0.4)
+    assert sum(values(mixed, "taken")) == 2000
+
+
 def test_rows_that_repeat_or_lack_an_id_a_text_or_a_source(documents):
     rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "a b", None, "x"), (2, None, None, "x")]
     mixed = mix_sources(documents(*rows, (3, "", None, "y"), (4, "w " * 12, None, None)), cyclic_weights(5, 2, 0))

@@ -3,7 +3,10 @@
 A source that should be taken 1.4 times gives every document one copy and a 0.4 chance of another. Tossing those coins
 independently would miss the target by chance. Instead documents meet in pairs and move their expected words to one
 or the other, at odds that keep both expectations, until one of them is wholly in or out. The other meets the next
-survivor. No word is gained or lost on the way, so only the last survivor of a source has to be rounded.
+survivor. No word is gained or lost on the way, so only the last survivor has to be rounded.
+
+That survivor tends to be a long document. So a source's long documents go first, and what their rounding gains or
+loses is taken off or added to the chances of the short ones.
 """
 
 from collections.abc import Mapping
@@ -79,6 +82,36 @@ def _settle_level(playing: DataFrame, level: int) -> DataFrame:
     return materialize(playing.groupBy("source", "node").applyInArrow(settle, playing.schema.toNullable()))
 
 
+def _with_copies(docs: DataFrame, rate: Column, seed: int, nodes: int, fan_in: int) -> DataFrame:
+    """Add ``copies``: ``rate`` rounded up or down by a tree over each source's ``leaves``, ``nodes`` at most."""
+    rate = F.when(F.col("size") > 0, rate).otherwise(0.0)
+    ticket = F.xxhash64(F.lit(seed), "doc_id", "size")
+    playing = docs.withColumns(
+        {
+            "whole_copies": F.floor(rate),
+            "mass": (rate - F.floor(rate)) * F.col("size"),
+            "ticket": ticket,
+            "node": F.pmod(ticket, "leaves"),
+            "open": F.lit(True),
+        }
+    )
+    settled = []
+    while True:
+        outcome = _settle_level(playing, len(settled))
+        if nodes == 1:
+            break
+        settled.append(outcome.where(~F.col("open")))
+        nodes = -(-nodes // fan_in)
+        playing = outcome.where("open").withColumn("node", F.floor(F.col("node") / fan_in))
+    copies = F.col("whole_copies") + (2 * F.col("mass") > F.greatest("size", F.lit(1))).cast("int")
+    return reduce(DataFrame.unionByName, settled, outcome).select(*docs.columns, copies.alias("copies"))
+
+
+def _by_source(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    named = figures.withColumnRenamed("source", "name")
+    return rows.join(materialize(named), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+
+
 def mix_sources(
     docs: DataFrame, weight: Column, share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 1024
 ) -> DataFrame:
@@ -86,7 +119,8 @@ def mix_sources(
 
     Sizes are in words. ``weight`` is an expression over the sources, such as :func:`named_weights`; see
     :func:`source_targets`. A document gets its source's target over its source's size in ``copies``, rounded up or
-    down, and ``taken`` words. A source's taken words differ from its target by at most half of one document.
+    down, and ``taken`` words. A source's taken words differ from its target by at most half of one document,
+    and of a short one wherever the short ones have room to make up for the long.
 
     Rounding climbs a tree whose nodes hold about ``fan_in`` documents of one source, dealt by hash, and pass one on,
     so a huge source is spread like any other. The result depends on the rows and ``seed``, not on partitioning.
@@ -98,33 +132,19 @@ def mix_sources(
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
         sized = materialize(docs.select("doc_id", "source", size.alias("size")))
         sources = sized.groupBy("source").agg(
-            F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
+            F.sum("size").alias("source_size"),
+            F.avg("size").alias("mean_size"),
+            F.ceil(F.count("*") / fan_in).alias("leaves"),
         )
-        targets = materialize(source_targets(sources, weight, share, max_copies).withColumnRenamed("source", "name"))
-
-        rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-        ticket = F.xxhash64(F.lit(seed), "doc_id", "size")
-        playing = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-            *sized.columns,
-            "source_size",
-            "target",
-            F.floor(rate).alias("whole_copies"),
-            ((rate - F.floor(rate)) * F.col("size")).alias("mass"),
-            ticket.alias("ticket"),
-            F.pmod(ticket, "leaves").alias("node"),
-            F.lit(True).alias("open"),
-        )
-
-        settled, nodes = [], targets.agg(F.max("leaves")).first()[0] or 1
-        while True:
-            outcome = _settle_level(playing, len(settled))
-            if nodes == 1:
-                break
-            settled.append(outcome.where(~F.col("open")))
-            nodes = -(-nodes // fan_in)
-            playing = outcome.where("open").withColumn("node", F.floor(F.col("node") / fan_in))
-
-        copies = F.col("whole_copies") + (2 * F.col("mass") > F.greatest("size", F.lit(1))).cast("int")
-        rounded = reduce(DataFrame.unionByName, settled, outcome).withColumn("copies", copies)
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        return keep(rounded.select(*sized.columns, "source_size", "target", "copies", taken))
+        nodes = sources.agg(F.max("leaves")).first()[0] or 1
+        aimed = _by_source(sized, source_targets(sources, weight, share, max_copies))
+        rate, taken = F.try_divide("target", "source_size"), F.col("copies") * F.col("size")
+
+        long = _with_copies(aimed.where("size > mean_size"), rate, seed, nodes, fan_in)
+        done = long.groupBy("source").agg(F.sum("size").alias("long_size"), F.sum(taken).alias("long_taken"))
+        rest = _by_source(aimed.where("size <= mean_size"), done).fillna(0, ["long_size", "long_taken"])
+        needed = F.try_divide(F.col("target") - F.col("long_taken"), F.col("source_size") - F.col("long_size"))
+        short = _with_copies(rest, F.least(F.greatest(needed, F.floor(rate)), F.ceil(rate)), seed, nodes, fan_in)
+
+        mixed = long.unionByName(short.select(long.columns))
+        return keep(mixed.select(*sized.columns, "source_size", "target", "copies", taken.alias("taken")))
