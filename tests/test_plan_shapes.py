@@ -43,6 +43,7 @@ def test_polls_become_hits_with_one_shuffle_and_one_scan_of_each_digest(table, p
     ("name", "transform"),
     [
         ("news_polls", lambda polls: news.dedup_news(news.parse_news_feed(polls))),
+        ("news_polls", news.sift_news_polls),
         ("rank_polls", lambda polls: ranking.clean_stock_codes(ranking.parse_rank_feed(polls))),
         ("model_replies", lambda rows: replies.daily_sentiment(replies.verdicts_in(replies.parse_analysis(rows)))),
         ("forum_pages", forum.page_comments),

@@ -11,7 +11,7 @@ from tickertide.functions.payloads import json_records, succeeded
 from tickertide.functions.text import compose, remove_all
 from tickertide.operators.keywords import tag_first_keyword
 from tickertide.operators.ordering import arrival_order, first_rows
-from tickertide.operators.polls import poll_items, unpack_polls
+from tickertide.operators.polls import poll_failure, poll_items, unpack_polls
 
 # The news feed's wire format: the key of its list and the fields of an item.
 NEWS_LIST_KEY = "LivesList"
@@ -28,14 +28,9 @@ def unpack_news_polls(polls: DataFrame) -> DataFrame:
     return unpack_polls(polls, json_records(embedded, NEWS_LIST_KEY, NEWS_ITEM_FIELDS))
 
 
-def news_in(unpacked: DataFrame) -> DataFrame:
-    """The items of unpacked news polls as rows."""
-    return poll_items(unpacked).withColumnRenamed("id", "news_id")
-
-
 def parse_news_feed(polls: DataFrame) -> DataFrame:
     """One row per item of every well-formed poll, unfiltered. A poll that is delivered twice gives its rows twice."""
-    return news_in(unpack_news_polls(polls.where(succeeded())))
+    return poll_items(unpack_news_polls(polls.where(succeeded()))).withColumnRenamed("id", "news_id")
 
 
 def drop_empty_news(news: DataFrame) -> DataFrame:
@@ -52,6 +47,20 @@ def dedup_news(news: DataFrame, *extras: Column) -> DataFrame:
     return first_rows(usable, ["day", "news_id"], arrival_order(news), *extras)
 
 
+def sift_news_polls(polls: DataFrame) -> DataFrame:
+    """The polls' stories, and one row with a ``reason`` for each poll that gave no list.
+
+    Both come out of one aggregate, so a job that wants both parses every body once and keeps only this result.
+    """
+    unpacked = unpack_news_polls(polls).select("poll_id", "day", "ingest_ts", "http_status", poll_failure(), "items")
+    listed = unpacked.select("*", F.posexplode_outer("items").alias("index", "item"))
+    rows = listed.select("*", (F.col("index") + 1).alias("pos"), "item.*").drop("items", "index", "item")
+    failed = F.col("reason").isNotNull()
+    usable = rows.where(failed | (F.col("digest") != "")).withColumnRenamed("id", "news_id")
+    keyed = usable.withColumn("failed_id", F.when(failed, F.col("poll_id")))
+    return first_rows(keyed, ["day", "news_id", "failed_id"], arrival_order(keyed)).drop("failed_id")
+
+
 def project_news_hits(tagged: DataFrame) -> DataFrame:
     """Give tagged stories their stored form: a one-line ``content`` and a textual ``datetime``."""
     identity = [name for name in arrival_order(tagged) if name != "ingest_ts"]

@@ -21,8 +21,12 @@ def poll_items(unpacked: DataFrame) -> DataFrame:
     return numbered.drop("http_status", "call_failure", "items", "index", "item")
 
 
+def poll_failure() -> Column:
+    """Why an unpacked poll gave no list, as ``reason``; null if it gave one."""
+    return F.when(F.col("items").isNull(), F.coalesce("call_failure", F.lit("unparsable"))).alias("reason")
+
+
 def failed_polls(unpacked: DataFrame) -> DataFrame:
     """The polls that gave no list, once each, with a ``reason``."""
-    reason = F.coalesce("call_failure", F.lit("unparsable")).alias("reason")
     failed = unpacked.where(F.col("items").isNull())
-    return failed.select("poll_id", "day", "ingest_ts", "http_status", reason).distinct()
+    return failed.select("poll_id", "day", "ingest_ts", "http_status", poll_failure()).distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.operators import news
 from tickertide.operators.keywords import newest_for_all_time
-from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import cached, materialize, side_by_side
 from tickertide.sources.tables import Partitions, partition_values
@@ -14,12 +13,13 @@ from tickertide.sources.tables import Partitions, partition_values
 
 def monitor_news(warehouse: Warehouse, polls: DataFrame, keyword_files: DataFrame) -> None:
     """Store the hits of whole days of polls in ``news_hits``, replacing those days. Bad polls are quarantined."""
-    with cached(news.unpack_news_polls(polls)) as unpacked:
-        hits = news.news_hits(news.news_in(unpacked), keyword_files)
+    with cached(news.sift_news_polls(polls)) as sifted:
+        failed = F.col("reason").isNotNull()
+        hits = news.story_hits(sifted.where(~failed), keyword_files)
         side_by_side(
             warehouse.spark,
-            lambda: warehouse["news_hits"].replace(hits, covering=unpacked),
-            lambda: warehouse["rejected_news"].insert_new(failed_polls(unpacked), ["poll_id"]),
+            lambda: warehouse["news_hits"].replace(hits, covering=polls),
+            lambda: warehouse["rejected_news"].insert_new(sifted.where(failed), ["poll_id"]),
         )
 
 
