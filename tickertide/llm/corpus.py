@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertide.operators.ordering import first_rows
+from tickertide.session import materialize
 from tickertide.sources.inputs import input_path
 
 # ASCII white space: the space, and tab to carriage return.
@@ -74,14 +76,17 @@ def select_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each document, with all its columns, as many times as ``wanted`` (doc_id, copies) asks for it in total.
 
     Rows without an id cannot be asked for and go. Of rows that share an id, the one with the longest text stands
-    for the document. Texts are shuffled once, by id.
+    for the document. Shared ids are found from the id column alone, and only their rows are compared, first within
+    each task. All other texts are shuffled once and never sorted, in a hash join whose busy keys Spark can split.
     """
-    totals = wanted.where(F.col("copies") > 0).groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies"))
-    preference = [F.octet_length("row.text").desc_nulls_last(), F.xxhash64("row.text")]
-    chosen = (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(totals, "doc_id")
-        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*preference)))
-        .where(F.col("place") == 1)
-    )
+    asked = wanted.where(F.col("copies") > 0).select("doc_id", "copies")
+    tallies = asked.unionByName(docs.select("doc_id", F.lit(1).alias("rows")), allowMissingColumns=True)
+    totals = tallies.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies"), F.sum("rows").alias("rows"))
+    totals = materialize(totals.dropna())
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rivals = materialize(rows.join(materialize(totals.where(F.col("rows") > 1)), "doc_id"))
+    preference = [-F.coalesce(F.octet_length("row.text"), F.lit(-1)), F.xxhash64("row.text")]
+    unrivalled = rows.join(totals.where(F.col("rows") == 1).hint("shuffle_hash"), "doc_id")
+    chosen = unrivalled.unionByName(first_rows(rivals, ["doc_id"], preference))
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
