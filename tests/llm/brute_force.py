@@ -1,10 +1,11 @@
 """The exact corpus queries in plain Python, written for obviousness."""
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter
-from itertools import cycle, groupby
+from itertools import cycle, groupby, permutations
 
 import sentencepiece
 import xxhash
@@ -14,6 +15,10 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lowered(text):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
@@ -48,7 +53,7 @@ def repeated_span_removal(documents):
 
 
 def fingerprint(text):
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = words_of(lowered(text))
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
     digits = [f"{xxhash.xxh64(shingle.encode(), seed=42).intdigest():064b}" for shingle in shingles]
     return int("0" + "".join("01"[2 * column.count("1") > len(digits)] for column in zip(*digits)), 2)
@@ -126,3 +131,64 @@ def source_mix(documents):
             "source_size": sizes[row["source"]],
             "target": (targets | capped)[row["source"]],
         }
+
+
+def near_pairs(words):
+    def one_edit_apart(first, second):
+        agreed = len(os.path.commonprefix([first, second]))
+        return any(first[agreed + a :] == second[agreed + b :] for a, b in ((0, 1), (1, 0), (1, 1)))
+
+    return [pair for pair in permutations(sorted(words), 2) if one_edit_apart(*pair)]
+
+
+def spelling_variants(texts):
+    runs = Counter(lowered(run) for text in texts for run in re.findall("[A-Za-z\xc0-\xff]+", text or ""))
+    counts = {word: n for word, n in runs.items() if len(word) >= 5 and n >= 3}
+    near = {word: [pair[1] for pair in pairs] for word, pairs in groupby(near_pairs(counts), lambda pair: pair[0])}
+    commonest = {word: max(neighbours, key=counts.get) for word, neighbours in near.items()}
+    forms = {word: form for word, form in commonest.items() if counts[form] >= 2 * counts[word]}
+    for word, n in counts.items():
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        n_near = len(near.get(word, []))
+        yield {"word": word, "form": form, "root": root, "n": n, "n_near": n_near, "form_n": counts.get(form)}
+
+
+def secret_findings(documents):
+    """The findings of the base rules only."""
+    rules = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    for row in documents:
+        spans = [
+            (kind, *match.span(1))
+            for kind, (pattern, least) in rules.items()
+            for match in re.finditer(pattern, row["text"] or "")
+            if len(match[1]) >= least
+        ]
+        listed = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda span: span[1]))
+        counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in rules}
+        yield {"doc_id": row["doc_id"], **counts, "base_sha256": sha256(listed.encode())}
+
+
+def best_matches(documents, items):
+    def terms_of(row):
+        return Counter(re.findall("[a-z0-9\x80-\U0010ffff]+", lowered(row["text"])))
+
+    bags = [(row["doc_id"], bag) for row in documents if (bag := terms_of(row))]
+    holders, total = Counter(term for _, bag in bags for term in bag), sum(bag.total() for _, bag in bags)
+    weights = {term: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * n + 1))) for term, n in holders.items()}
+
+    def score(bag, terms):
+        norm = 50 + 50 * bag.total() * len(bags) // total
+        return sum(weights[term] * (10**9 * bag[term] // (1000 * bag[term] + 20 * norm)) for term in bag.keys() & terms)
+
+    for item in items:
+        terms = set(terms_of(item))
+        best = sorted((-score(bag, terms), doc_id) for doc_id, bag in bags)[:50]
+        for rank, (negated, doc_id) in enumerate(best, 1):
+            if negated:
+                yield {"item_id": item["item_id"], "rank": rank, "doc_id": doc_id, "score": -negated}

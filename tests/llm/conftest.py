@@ -1,12 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, ODD_URLS, odd_documents, write_corpus
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, ODD_URLS, odd_documents, write_corpus
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "row score label rule kept copies size key bucket length start group ids features verdict fingerprint place "
-    "sample_place target source_size name chunk recipe n_words ticket col"
+    "sample_place target source_size name chunk recipe n_words ticket col word run blob path rules term shard split"
 ).split()
 
 
@@ -18,7 +18,7 @@ def corpora(datasets, tmp_path_factory):
     return {
         "medium": datasets["medium"],
         "large": datasets["large"],
-        "odd": write_corpus(folder / "odd", odd, labels, ODD_URLS),
+        "odd": write_corpus(folder / "odd", odd, labels, ODD_URLS, ODD_TEXTS),
         "empty": write_corpus(folder / "empty"),
     }
 

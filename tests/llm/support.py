@@ -1,4 +1,4 @@
-"""Small corpora. All their prose, addresses and insults are made up for the tests."""
+"""Small corpora. All their prose, addresses, credentials and insults are made up for the tests."""
 
 import random
 
@@ -37,6 +37,7 @@ ODD_TEXTS = [
     "É é İ ß \N{TEST TUBE} e\N{COMBINING ACUTE ACCENT} " * 9,
     "市场情绪回暖，成交量放大。" * 12,
     "line one\nline one\n\n \n\nline one\r\nline one\r\n# * $ % & | < >",
+    "\N{TEST TUBE} Token = '" + "0a" * 12 + "' apikey:AKIA" + "MADEUP" * 3 + " secret=secret=x",
     "a" * 3000,
     "a" * 70 + " " * 40,
     "ab " * 2000,
@@ -80,11 +81,12 @@ ODD_URLS = [
 ]
 
 
-def write_corpus(folder, documents=(), labels=(), urls=()):
+def write_corpus(folder, documents=(), labels=(), urls=(), items=()):
     folder.mkdir()
     pq.write_table(arrow_table(DOCUMENTS, documents), folder / "documents.parquet", row_group_size=20)
     pq.write_table(arrow_table("doc_id bigint, quality int, toxic int", labels), folder / "labels.parquet")
     pq.write_table(arrow_table("page_id bigint, url string", list(enumerate(urls))), folder / "pages.parquet")
+    pq.write_table(arrow_table("item_id bigint, text string", list(enumerate(items))), folder / "benchmark.parquet")
     return str(folder)
 
 

@@ -13,13 +13,14 @@ from tests.llm.support import table_rows, write_corpus
 from tests.support import assert_same_rows, records
 from tickertide.llm import queries, queries_sql
 
-WITH_SQL = ["exact_duplicates", "url_verdicts"]
+WITH_SQL = ["exact_duplicates", "url_verdicts", "benchmark_matches"]
 WITH_BRUTE_FORCE = [
     "repeated_span_removal",
     "near_duplicates",
     "token_round_trips",
     "quality_rule_verdicts",
     "source_mix",
+    "secret_findings",
 ]
 FOLDS = {"document_languages": (4, 2), "quality_scores": (5, 0), "toxicity_scores": (3, 1)}
 
@@ -42,7 +43,7 @@ def rows_of(spark, corpora):
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_a_query_equals_its_sql(rows_of, corpora, query, corpus):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "benchmark"):
             connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{corpora[corpus]}/{table}.parquet'")
         expected = connection.sql(getattr(queries_sql, query.upper())).to_arrow_table().to_pylist()
     assert_same_rows(rows_of(query, corpus), expected)

@@ -17,7 +17,11 @@ MAX_CLASSES = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) or ``pages`` (page_id, url)."""
+    """Read one of the corpus tables.
+
+    They are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url)
+    and ``benchmark`` (item_id, text).
+    """
     return spark.read.parquet(input_path(data_dir, name))
 
 

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from tickertide.llm import (
     exact_dedup,
     language,
+    lexical_search,
     mixing,
     quality_ranking,
     quality_rules,
     repeated_spans,
+    secret_scan,
     sentence_piece,
     simhash,
     toxicity,
     url_filter,
 )
 from tickertide.llm.corpus import fold, read_table
+from tickertide.llm.secret_rules import BASE_RULES
+from tickertide.session import scratch_folder
 
 PASSING_QUALITY = 0.3
 TOXIC_FROM = 0.7
@@ -124,3 +128,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document when sources weigh 5, 2, 1 in turn and none is taken over three times."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), mixing.cyclic_weights(*SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def _span_list(secrets: Column) -> Column:
+    return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, with a count per kind and a digest of those of the base rules."""
+    ledger = secret_scan.BlobLedger(scratch_folder(spark, "ledger"))
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), ledger)
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(_span_list(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        _span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item the fifty documents that match it best, which is where a leak of it would be."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return lexical_search.rank_documents(docs, items, k=50)
