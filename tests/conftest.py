@@ -12,6 +12,7 @@ from tickertide.plans.warehouse import Warehouse
 from tickertide.queries.catalog import all_queries
 from tickertide.session import build_session
 from tickertide.sources.inputs import INPUT_SCHEMAS
+from tickertide.sources.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +77,17 @@ def frame(spark):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse.at(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def tables_read(monkeypatch):
+    """A list that gains the path of every file of a stored table that is listed for reading."""
+    paths, scan = [], Table._scan
+
+    def scan_and_note(table, folders):
+        rows = scan(table, folders)
+        paths.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", scan_and_note)
+    return paths

@@ -19,6 +19,7 @@ from tickertide.plans.analysis import analyse_whole_market
 from tickertide.plans.collection import FORUM_SERVICE, QUOTE_SERVICE, collect_live
 from tickertide.queries import common
 from tickertide.session import session_setting
+from tickertide.sources.pacing import Pacer
 from tickertide.sources.receipts import fetch_payloads, read_receipts
 from tickertide.sources.remote import (
     REPLAY_POLICY,
@@ -29,12 +30,14 @@ from tickertide.sources.remote import (
 )
 
 QUICK = CallPolicy(pause=0, workers=2)
+PROMPTS = "report_day date, system_prompt string, user_prompt string"
 
 
 def scripted(folder, answers, fatal=None):
     """A transport that answers with the first of ``answers`` whose key is in the request, and notes each call.
 
-    The first call for the address ``fatal`` ends its worker process on the spot.
+    A list holds the answers to a request's successive calls. The first call for the address ``fatal``, and an answer
+    that is None, end their worker process on the spot.
     """
 
     class Scripted:
@@ -47,7 +50,10 @@ def scripted(folder, answers, fatal=None):
             if text == fatal and not (marker := folder.with_suffix(".died")).exists():
                 marker.touch()
                 os._exit(1)
-            return Response(*[answer for key, answer in answers.items() if key in text][0])
+            answer = [answer for key, answer in answers.items() if key in text][0]
+            if isinstance(answer, list):
+                answer = answer[sum(note.read_bytes() == text.encode() for note in folder.iterdir()) - 1]
+            return Response(*answer) if answer else os._exit(1)
 
     folder.mkdir()
     return Scripted()
@@ -121,7 +127,7 @@ def test_collecting_needs_its_headers_and_asks_again_only_for_what_was_refused(w
         ("600003", "timeout", "未知股票", None, None),
         ("900002", None, "未知股票", "timeout", []),
     ]
-    assert warehouse["page_calls"].read_partitions(["ok"]).count() == 2
+    assert warehouse["page_calls"].read().where("outcome = 'ok'").count() == 2
     assert values(warehouse["comments"].read(), "day", "name") == [(day(1), "甲银行")] * 2
 
 
@@ -132,6 +138,72 @@ def test_a_worker_pauses_between_its_calls(warehouse, frontier, tmp_path):
     assert all((later - earlier).total_seconds() >= 0.2 for earlier, later in pairwise(values(fetched, "called_at")))
 
 
+def test_more_workers_do_not_raise_the_rate_on_a_host(warehouse, frontier, tmp_path):
+    urls = [f"https://{host}.example/{number}" for host in ("one", "ONE", "two") for number in range(6)]
+    transport, policy = scripted(tmp_path / "calls", {"": (200, b"")}), CallPolicy(pause=0.1, workers=4)
+    called = values(calls.fetch_pages(warehouse, frontier(*urls), transport, policy), "called_at", "url")
+    assert sorted(url for _, url in called) == sorted(urls)
+    for host in ("one", "two"):
+        times = [moment for moment, url in called if host in url.lower()]
+        assert min((later - earlier).total_seconds() for earlier, later in pairwise(times)) >= 0.1
+
+
+def test_a_resting_host_holds_up_no_other():
+    pacer = Pacer(pause=0.05, worker=1, workers=2)
+    host, started = pacer.wait(["busy"])
+    pacer.rest(host, 3600)
+    assert pacer.wait(["busy", "free"])[0] == "free"
+    assert 3600 <= pacer.next_turn("busy", started) - started < 3610
+
+
+def test_a_run_lists_no_responses_but_those_of_its_days(warehouse, frame, tmp_path, tables_read):
+    transport = scripted(tmp_path / "calls", {"": (200, b"")})
+    for number in (1, 2):
+        tables_read.clear()
+        pages = frame("day date, symbol string, url string", (day(number), "sz1", "page"))
+        assert values(calls.fetch_pages(warehouse, pages, transport, QUICK), "day") == [day(number)]
+        assert {path.split("/")[-2] for path in tables_read} == {f"day={day(number)}"}
+
+
+def test_a_busy_model_is_asked_again_after_growing_waits_and_every_answer_is_stored(warehouse, frame, tmp_path):
+    answers = {"patient": [(429, b"busy"), (200, chat_body("答").encode())], "down": (503, b""), "wrong": (400, b"")}
+    prompts = frame(PROMPTS, *((day(1), "角色", key) for key in answers))
+    policy = replace(QUICK, attempts=3, backoff=0.2)
+    client = calls.ChatClient("https://chat.example", "tiny", scripted(tmp_path / "calls", answers), policy)
+    outcomes = values(calls.ask_model(warehouse, prompts, client), "user_prompt", "outcome")
+    assert outcomes == [("down", "failed"), ("patient", "answered"), ("wrong", "failed")]
+
+    logged = values(warehouse["model_calls"].read(), "http_status", "attempt", "called_at")
+    assert [call[:2] for call in logged] == [(200, 2), (400, 1), (429, 1), (503, 1), (503, 2), (503, 3)]
+    first_wait, second_wait = ((later[2] - earlier[2]).total_seconds() for earlier, later in pairwise(logged[3:]))
+    assert first_wait >= 0.2 and second_wait >= 0.4
+
+
+@pytest.mark.parametrize(
+    "attempt, response, failure, delay",
+    [
+        (3, Response(None, None), TimeoutError(), 8),
+        (7, Response(502, None), None, 60),
+        (1, Response(429, None, retry_after=30), None, 30),
+        (1, Response(429, None, retry_after=3600), None, None),
+        (1, Response(None, None), MissingCredential(), None),
+        (9, Response(502, None), None, None),
+    ],
+)
+def test_only_passing_failures_are_retried_and_never_after_too_long(attempt, response, failure, delay):
+    assert CallPolicy(attempts=9).retry_delay(attempt, response, failure) == delay
+
+
+def test_a_task_that_is_run_again_has_only_the_attempts_that_are_left(warehouse, frame, tmp_path):
+    transport = scripted(tmp_path / "calls", {"page": [(503, b""), None, (503, b""), (200, b"")]})
+    requests, policy = frame("url string, payload string", ("page", None)), CallPolicy(pause=0, attempts=2, backoff=0)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        fetch_payloads(requests, ["url"], transport, policy, warehouse.folder)
+    fetch_payloads(requests, ["url"], transport, policy, warehouse.folder)
+    filed = read_receipts(warehouse.folder, requests.select("url").schema)
+    assert values(filed, "attempt", "http_status") == [(1, 503), (2, 503)]
+
+
 def test_an_answered_prompt_is_sent_again_only_if_it_changes(warehouse, frame, tmp_path):
     def ask(run, *prompts):
         transport = scripted(tmp_path / run, {"easy": (200, chat_body("答").encode()), "hard": (429, b"\xff busy")})
@@ -182,7 +254,7 @@ def test_http_requests_carry_headers_timeout_and_token_and_a_refusal_leaks_nothi
 
     def refuse(call, timeout):
         seen.append((call.get_method(), call.data, dict(call.header_items()), timeout))
-        raise urllib.error.HTTPError(call.full_url, 401, "no", {}, io.BytesIO(b"bad key made-up-token"))
+        raise urllib.error.HTTPError(call.full_url, 401, "no", {"Retry-After": "7"}, io.BytesIO(b"bad key made-up-token"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     transport, policy = HttpTransport("TICKERTIDE_TEST_TOKEN"), CallPolicy(timeout=3, headers={"Referer": "desk"})
@@ -191,6 +263,6 @@ def test_http_requests_carry_headers_timeout_and_token_and_a_refusal_leaks_nothi
         transport.send(request, policy)
 
     monkeypatch.setenv("TICKERTIDE_TEST_TOKEN", "made-up-token")
-    assert transport.send(request, policy) == Response(401, b"bad key ***")
+    assert transport.send(request, policy) == Response(401, b"bad key ***", retry_after=7)
     headers = {"Referer": "desk", "Content-type": "application/json", "Authorization": "Bearer made-up-token"}
     assert seen == [("POST", "问".encode(), headers, 3)]

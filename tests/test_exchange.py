@@ -1,10 +1,13 @@
 """The payload store, and the files exchanged with single-machine installations."""
 
+import random
+import re
 from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -14,6 +17,7 @@ from tickertide.operators.ranking import history_snapshots
 from tickertide.plans import exchange, landing
 from tickertide.session import session_setting
 from tickertide.sources import archive
+from tickertide.sources.archive_folder import list_files, read_archive_folder
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import read_input
 from tickertide.sources.pipe_files import read_pipe_files, write_pipe_files
@@ -47,6 +51,29 @@ def test_landing_keeps_every_distinct_response_once(warehouse, datasets):
     assert found == {("quote", day(2))}
 
 
+def test_landing_reads_each_body_once_and_only_its_days_keys(spark, warehouse, tmp_path, monkeypatch, tables_read):
+    polls = [(10 * number + failed, at(number), 200 + failed, "body") for number in (1, 2) for failed in (0, 0, 1, 1)]
+    data_dir, plans = write_inputs(tmp_path / "inputs", news_polls=polls), []
+    landing.land_payloads(warehouse, data_dir)
+
+    def noting(action):
+        def run(target, *arguments):
+            plans.append(getattr(target, "_df", target)._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments)
+
+        return run
+
+    tables_read.clear()
+    with monkeypatch.context() as patch:
+        for owner, action in ((DataFrameWriter, "parquet"), (type(spark.range(0)), "collect")):
+            patch.setattr(owner, action, noting(getattr(owner, action)))
+        landing.land_payloads(warehouse, data_dir, DayRange(day(2), day(2)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bbody#", "".join(plans))) == len(landing.FEEDS)
+    assert [path.split("/")[-2] for path in tables_read] == [f"day={day(2)}"] * 2
+    assert values(warehouse["payloads"].read(), "capture_id") == [10, 20]
+    assert values(warehouse["rejected_payloads"].read(), "capture_id", "http_status") == [(11, 201), (21, 201)]
+
+
 def test_landing_refuses_a_table_with_another_schema(warehouse, tmp_path):
     data_dir = write_inputs(tmp_path / "inputs")
     pq.write_table(
@@ -61,7 +88,7 @@ def test_a_folder_imports_like_a_table_of_its_files_also_site_by_site(spark, war
         path = tmp_path / "old data" / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["body"])
-    files = archive.read_archive_folder(spark, str(tmp_path / "old data"))
+    files = read_archive_folder(spark, str(tmp_path / "old data"))
     for chosen in (files.where(F.col("file_path").startswith(site)) for site in ("north", "south", "north")):
         exchange.import_archive(warehouse, chosen, "archived_comments")
     assert_same_rows(records(warehouse["archived_comments"].read()), brute_force.import_comment_csv(datasets["odd"]))
@@ -74,13 +101,43 @@ def test_files_read_in_small_pieces_give_the_same_records(spark, datasets, tmp_p
     for file in run_sql(datasets["odd"], "SELECT * FROM archive_files"):
         (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / file["file_path"]).write_bytes(file["body"])
-    pieces = archive.read_archive_folder(spark, str(tmp_path), piece_bytes=7)
+    pieces = read_archive_folder(spark, str(tmp_path), piece_bytes=7)
     whole = read_input(spark, datasets["odd"], "archive_files")
     assert pieces.count() > 2 * whole.count()
     for read in (archive.read_news_csv, archive.read_rank_csv):
         assert_same_rows(records(read(pieces)), records(read(whole)))
 
 
+def test_ranges_find_the_records_of_any_jumble_of_quotes_and_line_breaks(spark, frame, tmp_path):
+    dice, parts = random.Random(1), [*'""""||\n\n\n\ra引', "\r\n", "\N{BYTE ORDER MARK}", "a long stretch of one line"]
+    files = {f"{n}/2024_03_01_bot1_raw.csv": "".join(dice.choices(parts, k=n)).encode() for n in range(150)}
+    files["broken/2024_03_01_bot1_raw.csv"] = b"header\n" + b"1|2|3\n" * 9 + "引".encode()[:2] + b"\n4|5|6"
+    for name, body in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(body)
+    pieces, whole = read_archive_folder(spark, str(tmp_path), piece_bytes=9), frame("archive_files", *files.items())
+    assert_same_rows(records(archive.read_news_csv(pieces)), records(archive.read_news_csv(whole)))
+
+
+def test_all_tasks_share_one_large_file_with_quoted_line_breaks(spark, tmp_path):
+    texts = [f'"{number}"|looks\n' * (number % 50) + "like records" for number in range(1, 2001)]
+    lines = ["h", *('{}|"{}"|x'.format(n, text.replace('"', '""')) for n, text in enumerate(texts, 1))]
+    (tmp_path / "2024_03_01_bot1_raw.csv").write_text("\n".join(lines), encoding="utf-8-sig")
+    pieces = read_archive_folder(spark, str(tmp_path), piece_bytes=10_000)
+    dealt = values(pieces, F.length("body"), F.spark_partition_id())
+    assert dealt[-1][0] < 12_000 and len({task for _, task in dealt}) == spark.sparkContext.defaultParallelism
+    assert values(archive.read_news_csv(pieces), "record_number", "content") == list(enumerate([None, *texts]))
+
+
+def test_tasks_list_every_visible_file_at_any_depth(spark, tmp_path):
+    listing = list_files(Folder(spark, str(tmp_path)))
+    visible = ["a/b/c/d/e/f/deep.csv", "a/b/c/day.csv", "a/empty.csv", "top.csv"]
+    for name in [*visible, "a/_parts/x.csv", "a/b/c/d/e/.hidden"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if "empty" in name else "abc")
+    assert values(listing, "file_path", "size") == list(zip(visible, [3, 3, 0, 3]))
+
+
 @pytest.mark.parametrize("body", [b"", b"header\n", b"header\n\xff|\xff"])
 def test_a_file_that_has_lost_its_records_leaves_none_behind(warehouse, frame, body):
     north, south = "north/2024_03_01_bot1_raw.csv", "south/2024_03_01_bot1_raw.csv"

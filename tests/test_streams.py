@@ -1,6 +1,7 @@
 """Streams, batch by batch. Every batch here is a new start from the checkpoint."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -13,13 +14,14 @@ from tests.support import (
     day,
     news_body,
     page_body,
+    quote_body,
     rank_body,
     records,
     run_sql,
     values,
     verdicts_body,
-    write_inputs,
 )
+from tickertide.operators import quotes
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import streams_sql
 from tickertide.sources.folders import Folder
@@ -27,14 +29,15 @@ from tickertide.sources.inputs import input_path, read_input
 from tickertide.sources.tables import Table
 from tickertide.streaming import forum, news, ranking, sentiment
 from tickertide.streaming.inbox import Inbox, replay
+from tickertide.streaming.watermarks import FeedClock
 
 ON_TIME = timedelta(0)
-FAR_AHEAD = at(1).replace(year=2242)
+FAR_AHEAD = at(1).replace(year=2025)
 
 
 @pytest.fixture
 def inbox(warehouse):
-    return lambda table: Inbox(warehouse.folder.child(f"inbox/{table}"), table)
+    return lambda table: Inbox(warehouse.folder.child(f"in box/{table}"), table)
 
 
 @pytest.fixture
@@ -50,18 +53,33 @@ def watch_list(tmp_path):
 
 
 def drain(stream):
-    """Wait for a stream to stop. None of them may leave any state with Spark."""
+    """Wait for a stream to stop, and count the rows that it leaves in Spark's state beside its clock."""
     stream.awaitTermination()
-    assert not stream.lastProgress.stateOperators
+    operators = stream.lastProgress.stateOperators
+    return sum(each.numRowsTotal for each in operators if each.operatorName != "applyInPandasWithState")
 
 
-def fail_after(monkeypatch, method, start):
-    """Run a stream whose batch dies just after it has written through a method of Table."""
+@contextmanager
+def nothing_reread(monkeypatch):
+    """Any reading of a stored table, or of an inbox other than by the stream itself, fails."""
+
+    def refuse(source, *_):
+        raise AssertionError(f"{source.folder.path} was read")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", refuse)
+        patch.setattr(Inbox, "read_files", refuse)
+        yield
+
+
+def fail_after(monkeypatch, method, start, name):
+    """Run a stream whose batch dies just after it has written to the table ``name`` through a method of Table."""
     write = getattr(Table, method)
 
-    def write_then_die(*arguments, **options):
-        write(*arguments, **options)
-        raise ConnectionError("stopped")
+    def write_then_die(table, *arguments, **options):
+        write(table, *arguments, **options)
+        if table.folder.path.endswith(name):
+            raise ConnectionError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(Table, method, write_then_die)
@@ -80,18 +98,27 @@ def test_the_monitor_tags_an_item_once_a_day_across_stops_and_list_changes(
 
     first = (2, at(1, "09:01"), 200, news_body(("a", "黄金 改"), ("b", "白银")))
     deliver("news_polls", first, (1, at(1, "09:00"), 200, news_body(("a", "黄金 原"))), (3, at(1), 200, "{broken}"))
-    fail_after(monkeypatch, "append", start)
+    fail_after(monkeypatch, "append", start, "news_hits")
     drain(start())
     written = data_files(warehouse["news_hits"])
 
     watch_list.write_text("白银\n黄金", encoding="utf-8")
     deliver("news_polls", first, (4, at(1, "10:00"), 200, news_body(("a", "黄金 再改"), ("b", "白银"), ("c", "黄金 白银"))))
     deliver("news_polls", (5, at(2, "00:00"), 200, news_body(("b", "白银"))))
-    drain(start())
+    with nothing_reread(monkeypatch):
+        assert drain(start()) == 3 + 1
     hits = [(1, "黄金 原", "黄金"), (4, "黄金 白银", "白银"), (5, "白银", "白银")]
     assert values(warehouse["news_hits"].read(), "poll_id", "content", "target") == hits
     assert written < data_files(warehouse["news_hits"])
 
+    deliver("news_polls", (6, at(1, "08:00"), 200, news_body(("a", "黄金 先"), ("c", "无关"))), (7, at(2), 503, None))
+    assert drain(start()) == 1
+    assert values(warehouse["news_hits"].read(), "poll_id", "content") == [(5, "白银"), (6, "黄金 先")]
+
+    corrected = data_files(warehouse["news_hits"])
+    deliver("news_polls", (6, at(1, "08:00"), 200, news_body(("a", "黄金 先"), ("c", "无关"))))
+    assert drain(start()) == 1 and data_files(warehouse["news_hits"]) == corrected
+
 
 def test_a_late_poll_corrects_its_own_day_and_a_wrong_clock_costs_nothing(warehouse, inbox, deliver, watch_list):
     def summary_after(*polls):
@@ -111,24 +138,52 @@ def test_a_late_poll_corrects_its_own_day_and_a_wrong_clock_costs_nothing(wareho
     assert values(warehouse["news_hits"].read(), "poll_id", "news_id") == hits
 
 
-def test_a_summary_is_written_once_its_day_is_over_and_late_items_count(warehouse, inbox, deliver, watch_list):
+def test_a_day_leaves_the_state_when_it_is_summarised_and_late_items_count(
+    warehouse, inbox, deliver, watch_list, monkeypatch
+):
     def run():
-        drain(news.start_keyword_summary(warehouse, inbox("news_items"), str(watch_list), timedelta(hours=2)))
+        return drain(news.start_keyword_summary(warehouse, inbox("news_items"), str(watch_list), timedelta(hours=2)))
+
+    def summary():
+        return values(warehouse["keyword_summary"].read(), "day", "frequency", "latest_content")
 
     deliver("news_items", (1, at(1, "23:59"), "a", "10:00:00", "黄金 一"), (2, at(2, "01:00"), "a", None, "黄金 次日"))
-    run()
-    assert warehouse["keyword_summary"].read().isEmpty()
+    deliver("news_items", (9, FAR_AHEAD, "z", None, "无关"))
+    assert run() == 3 and summary() == []
 
     deliver("news_items", (3, at(1, "08:00"), "b", "11:00:00", "黄金 迟到"))
     inbox("news_items").heartbeat(at(2, "02:00"))
-    run()
+    with nothing_reread(monkeypatch):
+        assert run() == 2
     first_day = data_files(warehouse["keyword_summary"])
 
     inbox("news_items").close()
-    run()
-    assert len(first_day) == 1 and first_day < data_files(warehouse["keyword_summary"])
-    summary = [(day(1), 2, "黄金 迟到"), (day(2), 1, "黄金 次日")]
-    assert values(warehouse["keyword_summary"].read(), "day", "frequency", "latest_content") == summary
+    assert run() == 0 and summary() == [(day(1), 2, "黄金 迟到"), (day(2), 1, "黄金 次日")]
+    second_day = data_files(warehouse["keyword_summary"]) - first_day
+    assert len(first_day) == len(second_day) == 1 and first_day < data_files(warehouse["keyword_summary"])
+
+    deliver("news_items", (4, at(1, "07:00"), "b", None, "无关"))
+    assert run() == 0 and summary() == [(day(1), 1, "黄金 一"), (day(2), 1, "黄金 次日")]
+    assert second_day < data_files(warehouse["keyword_summary"])
+
+
+@pytest.mark.parametrize(
+    "days, believed",
+    [
+        ([5], None),
+        ([365, 5, 5.1], 5.1),
+        ([5, 365, 6, 366, 7], 7),
+        ([-9000, 5, 6, 20, 3], 20),
+        ([5, 6, 100, 100.9], 6),
+        ([5, 6, 100, 900, 100.9, 101], 101),
+    ],
+    ids=["alone", "wrong from the start", "one wrong collector", "holiday", "outage", "after the outage"],
+)
+def test_a_clock_believes_a_leap_only_once_the_feed_has_gone_on_from_it(days, believed):
+    clock, microseconds = FeedClock(), 86_400_000_000
+    for number in days:
+        clock.see(round(number * microseconds))
+    assert clock.believed == (believed and round(believed * microseconds))
 
 
 # Each stream's start function, inputs, whether it needs the watch list, and its output table.
@@ -165,30 +220,57 @@ def test_loads_in_any_order_lose_no_row(shuffled_results, datasets, stream):
     assert_same_rows([{name: row[name] for name in expected[0]} for row in shuffled_results[stream].result()], expected)
 
 
-def test_the_radar_stores_a_repeated_poll_once_and_a_late_one_on_its_day(warehouse, inbox, deliver, tmp_path):
-    quotes, body = write_inputs(tmp_path / "inputs"), rank_body("SZ000001")
-    for polls in (
-        [(1, at(20), 200, body), (2, at(20), 200, "<html>")], [(1, at(20), 200, body), (3, at(1), 200, body)]
-    ):
+def test_the_radar_stores_a_poll_once_parses_a_quote_once_and_reads_no_other_day(
+    spark, warehouse, inbox, deliver, frame, tmp_path, monkeypatch, tables_read
+):
+    def run(*polls):
         deliver("rank_polls", *polls)
-        drain(ranking.start_rank_radar(warehouse, inbox("rank_polls"), quotes))
-    assert values(warehouse["rank_snapshots"].read(), "poll_id", "day") == [(1, day(20)), (3, day(1))]
+        assert drain(ranking.start_rank_radar(warehouse, inbox("rank_polls"), str(tmp_path))) == 0
+
+    def parse_and_note(rows):
+        parsed.extend(values(rows, "quote_id"))
+        return parse(rows)
+
+    parse, parsed, body = quotes.parse_quote_names, [], rank_body("SZ000001")
+    monkeypatch.setattr(quotes, "parse_quote_names", parse_and_note)
+    quoted = Inbox(Folder(spark, input_path(tmp_path, "quote_replies")), "quote_replies")
+    quoted.deliver(frame("quote_replies", (7, at(20), "sz000001", 200, quote_body("甲"))))
+    run((1, at(20), 200, body), (2, at(20), 200, "<html>"))
+    run((1, at(20), 200, body), (2, at(20), 200, "<html>"), (3, at(20), 200, body))
+    quoted.deliver(frame("quote_replies", (6, at(1), "sz000001", 200, quote_body("乙"))))
+    tables_read.clear()
+    run((4, at(1), 200, body))
+    assert parsed == [7, 6] and not [path for path in tables_read if str(day(20)) in path]
 
+    snapshots = [(1, day(20), "甲"), (3, day(20), "甲"), (4, day(1), "乙")]
+    assert values(warehouse["rank_snapshots"].read(), "poll_id", "day", "name") == snapshots
+    assert values(warehouse["rejected_ranks"].read(), "poll_id") == [2]
+
+
+def test_windows_are_appended_when_they_close_whatever_a_wrong_clock_says(warehouse, inbox, deliver, monkeypatch):
+    def run():
+        return drain(ranking.start_attention_windows(warehouse, inbox("rank_history"), ON_TIME))
 
-def test_windows_are_appended_when_they_close_whatever_a_wrong_clock_says(warehouse, inbox, deliver):
     def windows():
-        drain(ranking.start_attention_windows(warehouse, inbox("rank_history"), ON_TIME))
         return values(warehouse["attention_windows"].read(), "window_start", "appearances", "mean_rank")
 
     deliver("rank_history", *[ranked(1, at(10, "02:00"), 4)] * 2, ranked(2, at(10, "02:30"), None))
     deliver("rank_history", ranked(9, FAR_AHEAD, 1))
-    assert windows() == [(at(10, "01:30"), 1, 4.0)]
+    assert run() == 5 + 4 and windows() == [(at(10, "01:30"), 1, 4.0)]
     written = data_files(warehouse["attention_windows"])
     deliver("rank_history", ranked(2, at(10, "02:30"), None), ranked(3, at(10, "02:59:59"), 1))
     inbox("rank_history").heartbeat(at(20))
+    with nothing_reread(monkeypatch):
+        assert run() == 2 + 2
     assert windows() == [(at(10, "01:30"), 1, 4.0), (at(10, "02:00"), 3, 2.5), (at(10, "02:30"), 2, 1.0)]
     assert written < data_files(warehouse["attention_windows"])
 
+    written = data_files(warehouse["attention_windows"])
+    deliver("rank_history", ranked(4, at(20, "11:45"), 6), ranked(5, at(20, "12:30"), 8))
+    run()
+    assert windows()[3:] == [(at(20, "11:00"), 1, 6.0), (at(20, "11:30"), 1, 6.0)]
+    assert written < data_files(warehouse["attention_windows"])
+
 
 @pytest.mark.parametrize(
     ("start", "table", "counts"),
@@ -227,6 +309,27 @@ def test_a_stint_survives_restarts_and_a_late_row_can_join_two_finished_ones(war
     assert stints_after(ranked(3, at(2, "00:00"), None)) == joined
 
 
+def test_a_late_row_counts_in_a_stint_that_is_still_open_and_began_days_ago(warehouse, inbox, deliver, monkeypatch):
+    def run():
+        return drain(ranking.start_rank_stints(warehouse, inbox("rank_history"), ON_TIME, gap=timedelta(hours=12)))
+
+    def stints():
+        return values(warehouse["rank_stints"].read(), "code", "first_seen", "appearances", "best_rank")
+
+    long_stay = [ranked(step, at(1) + step * timedelta(hours=12), 5) for step in range(9)]
+    deliver("rank_history", *long_stay, ranked(10, at(4), 7, "2"))
+    run()
+    deliver("rank_history", ranked(11, at(5, "11:00"), 1), long_stay[-1])
+    assert run() == 1 and stints() == [("2", at(4), 1, 7)]
+    inbox("rank_history").heartbeat(at(9))
+    assert run() == 0 and stints() == [("1", at(1), 10, 1), ("2", at(4), 1, 7)]
+
+    deliver("rank_history", ranked(12, at(10), 2, "3"), ranked(13, at(11), 2, "3"))
+    with nothing_reread(monkeypatch):
+        assert run() == 1
+    assert stints()[2:] == [("3", at(10), 1, 2)]
+
+
 def test_crawls_wait_for_the_ranking_stream_and_a_late_rank_corrects_them(warehouse, inbox, deliver, monkeypatch):
     def start():
         return forum.start_ranked_crawls(warehouse, inbox("forum_titles"), inbox("rank_history"), ON_TIME)
@@ -237,13 +340,19 @@ def test_crawls_wait_for_the_ranking_stream_and_a_late_rank_corrects_them(wareho
 
     crawls = [at(1, "22:00"), at(2, "03:00"), at(2, "03:00:01")]
     deliver("forum_titles", *((number, moment, "1", "甲", 1, "标题") for number, moment in enumerate(crawls)))
+    inbox("forum_titles").heartbeat(at(2, "04:00"))
     assert ranks() == []
 
     deliver("rank_history", ranked(1, at(1, "21:00"), 7), ranked(2, at(1, "21:00"), 8), ranked(3, at(7), 1, "2"))
-    fail_after(monkeypatch, "reconcile", start)
+    fail_after(monkeypatch, "append", start, "ranked_crawls")
     assert ranks() == list(zip(crawls, [8, 8, None]))
     deliver("rank_history", ranked(4, at(1, "23:00"), 2))
-    assert ranks() == list(zip(crawls, [8, 2, 2]))
+    deliver("forum_titles", (7, at(1, "21:30"), "1", "甲", 1, "迟到"))
+    for table in ("forum_titles", "rank_history"):
+        inbox(table).close()
+    assert drain(start()) == 0
+    found = values(warehouse["ranked_crawls"].read(), "crawl_ts", "rank")
+    assert found == [(at(1, "21:30"), 8), *zip(crawls, [8, 2, 2])]
 
 
 def test_only_a_newer_page_with_titles_replaces_comments(warehouse, inbox, deliver):

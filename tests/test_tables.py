@@ -124,6 +124,16 @@ def test_without_a_checkpoint_folder_the_warehouse_folder_is_used():
     assert session.shared_root(cluster).path == "hdfs://lake/tables/tickertide"
 
 
+def test_only_a_single_machine_may_fall_back_on_its_local_disk():
+    def root(master):
+        context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
+        return session.shared_root(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/own"}, sparkContext=context))
+
+    assert root("local[8]").path == "file:/own/tickertide"
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        root("yarn")
+
+
 def test_a_scope_frees_all_but_what_it_keeps_and_an_iteration_all_but_its_last_step(spark, frame):
     def on_disk(rows):
         return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())

@@ -31,7 +31,7 @@ from tickertide.sources.remote import (
     MissingCredential,
     Transport,
 )
-from tickertide.sources.tables import Table
+from tickertide.sources.tables import Table, partition_values
 
 MARKET_TIME_ZONE = "Asia/Shanghai"
 
@@ -55,7 +55,7 @@ class ChatClient:
     url: str
     model: str
     transport: Transport = HttpTransport(CHAT_TOKEN_VARIABLE)
-    policy: CallPolicy = CallPolicy(timeout=120.0, pause=1.0, workers=4)
+    policy: CallPolicy = CallPolicy(timeout=120.0, pause=0.25, workers=4, attempts=4)
     temperature: float = 0.3
 
     @classmethod
@@ -81,11 +81,14 @@ def _call_until_done(
     outcome: Column,
     success: str,
 ) -> DataFrame:
-    """Send the requests that have no ``success`` in the log, and return each request's final logged response."""
+    """Send the requests that have no ``success`` in the log, and return each request's final logged response.
+
+    The log is divided by the first of the ``keys``, a day, and only the requests' own days are listed and read.
+    """
 
     def book(receipts: Folder) -> None:
         responses = read_receipts(receipts, requests.select(*keys).schema)
-        log.append(responses.withColumn("outcome", outcome), rebalance=False)
+        log.append(responses.withColumn("outcome", outcome))
         receipts.write_note(_BOOKED)
 
     runs = log.folder.child(_RECEIPTS)
@@ -93,11 +96,13 @@ def _call_until_done(
         if _BOOKED not in stopped_run.names():
             book(stopped_run)
 
+    days = partition_values(requests, keys[0])
+    done = log.read_partitions(days).where(F.col("outcome") == success)
     run = runs.make_own(uuid.uuid4().hex)
-    fetch_payloads(requests.join(log.read_partitions([success]), list(keys), "left_anti"), keys, transport, policy, run)
+    fetch_payloads(requests.join(done, list(keys), "left_anti"), keys, transport, policy, run)
     book(run)
     run.remove()
-    responses = log.read().join(requests, list(keys), "left_semi")
+    responses = log.read_partitions(days).join(requests, list(keys), "left_semi")
     return last_rows(responses, keys, [F.col("outcome") == success, "called_at"])
 
 

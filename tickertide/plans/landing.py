@@ -9,8 +9,9 @@ from tickertide.days import ALL_DAYS, DayRange
 from tickertide.functions.clock import capture_day
 from tickertide.functions.payloads import call_failure
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import side_by_side
-from tickertide.sources.inputs import check_input, read_input, without_copies
+from tickertide.session import materialized
+from tickertide.sources.inputs import check_input, read_input
+from tickertide.sources.tables import partition_values
 
 # Each feed's input table and the column that says what was asked for.
 FEEDS = {
@@ -32,23 +33,29 @@ def _as_payloads(captures: DataFrame, feed: str, request_key: str | None) -> Dat
         "http_status",
         F.col("body").cast("binary").alias("body"),
         call_failure().alias("reason"),
+        F.struct("_metadata.file_path", "_metadata.row_index").alias("place"),
     )
 
 
 def land_payloads(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAYS) -> None:
-    """Add the responses that are not stored yet: those with a body to ``payloads``, the rest to quarantine."""
+    """Add the responses that are not stored yet: those with a body to ``payloads``, the rest to quarantine.
+
+    Copies and known responses are told from ids alone, and named by their place in the input. So the bodies are read
+    once, by the one write that fills both tables, and of what is stored only the keys of the same days are read.
+    """
     feeds = []
     for feed, (table, request_key) in FEEDS.items():
         check_input(warehouse.spark, input_dir, table)
-        distinct = without_copies(read_input(warehouse.spark, input_dir, table, days))
-        feeds.append(_as_payloads(distinct, feed, request_key))
-    captures = reduce(DataFrame.union, feeds)
-    key, failed = ["feed", "capture_id"], F.col("reason").isNotNull()
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse["payloads"].insert_new(captures.where(~failed), key, partitions=captures),
-        lambda: warehouse["rejected_payloads"].insert_new(captures.where(failed), key),
-    )
+        feeds.append(_as_payloads(read_input(warehouse.spark, input_dir, table, days), feed, request_key))
+    captures, landed, key = reduce(DataFrame.union, feeds), warehouse["landed"], ["feed", "capture_id"]
+
+    for half in ("payloads", "rejected_payloads"):
+        warehouse[half].recover()
+    stored = landed.read_partitions(partition_values(captures))
+    wanted = captures.groupBy(key).agg(F.min("place").alias("place")).join(stored, key, "left_anti")
+    with materialized(captures.select("place").join(wanted, "place", "left_anti")) as surplus:
+        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+        landed.append(captures.join(surplus, "place", "left_anti").withColumn("outcome", outcome))
 
 
 def scan_payloads(warehouse: Warehouse, feed: str, days: DayRange = ALL_DAYS) -> DataFrame:

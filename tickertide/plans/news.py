@@ -19,7 +19,7 @@ def monitor_news(warehouse: Warehouse, polls: DataFrame, keyword_files: DataFram
         side_by_side(
             warehouse.spark,
             lambda: warehouse["news_hits"].replace(hits, covering=polls),
-            lambda: warehouse["rejected_news"].insert_new(sifted.where(failed), ["poll_id"]),
+            lambda: warehouse["rejected_news"].insert_new(sifted.where(failed), ["poll_id"], partitions=polls),
         )
 
 

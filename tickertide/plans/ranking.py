@@ -5,49 +5,63 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.days import DayRange
 from tickertide.functions.stocks import code_of, market_or_other
 from tickertide.operators import quotes, ranking
+from tickertide.operators.ordering import last_rows
 from tickertide.operators.polls import failed_polls
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import cached, materialized, side_by_side
-from tickertide.sources.tables import partition_values
+from tickertide.sources.tables import Partitions, partition_values
 
 
-def _quarantine(warehouse: Warehouse, unpacked: DataFrame) -> None:
-    """Record failed polls, and items whose code is invalid, in ``rejected_ranks``."""
+def _rejects(unpacked: DataFrame) -> DataFrame:
+    """The failed polls, and the items whose code is invalid."""
     invalid = ranking.add_stock_code(ranking.rank_items_in(unpacked)).where(F.col("code").isNull())
     items = invalid.withColumn("reason", F.lit("invalid_code"))
-    rejects = failed_polls(unpacked).unionByName(items, allowMissingColumns=True)
-    warehouse["rejected_ranks"].insert_new(rejects, ["poll_id", "pos"])
+    return failed_polls(unpacked).unionByName(items, allowMissingColumns=True)
 
 
-def _name_and_store(
-    warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame, store: Callable[[DataFrame], None]
-) -> None:
-    """Parse the polls once, hand their snapshots to ``store``, and quarantine what cannot be used."""
-
-    def store_snapshots() -> None:
-        with materialized(quotes.daily_names(quote_replies)) as names:
-            store(ranking.rank_snapshots(ranking.rank_items_in(unpacked), names))
-
+def _store_polls(warehouse: Warehouse, polls: DataFrame, days: Partitions, store: Callable[[DataFrame], None]) -> None:
+    """Parse the polls of ``days`` once, hand their items to ``store``, and add the rejects to ``rejected_ranks``."""
     with cached(ranking.unpack_rank_polls(polls)) as unpacked:
-        side_by_side(warehouse.spark, store_snapshots, lambda: _quarantine(warehouse, unpacked))
+        side_by_side(
+            warehouse.spark,
+            lambda: store(ranking.rank_items_in(unpacked)),
+            lambda: warehouse["rejected_ranks"].insert_new(_rejects(unpacked), ["poll_id", "pos"], days),
+        )
 
 
 def record_rankings(warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame) -> None:
     """Store whole days of ranking polls as named snapshots in ``rank_snapshots``, replacing those days."""
-    table = warehouse["rank_snapshots"]
-    _name_and_store(warehouse, polls, quote_replies, lambda snapshots: table.replace(snapshots, covering=polls))
 
+    def store(items: DataFrame) -> None:
+        with materialized(quotes.daily_names(quote_replies)) as names:
+            warehouse["rank_snapshots"].replace(ranking.rank_snapshots(items, names), covering=polls)
+
+    _store_polls(warehouse, polls, polls, store)
+
+
+def update_daily_names(warehouse: Warehouse, input_dir: str) -> None:
+    """Merge the quotes that have not been read yet into ``daily_names``: each symbol's last valid name of each day."""
+
+    def latest(names: DataFrame) -> DataFrame:
+        return last_rows(names, ["day", "symbol"], ["ingest_ts", "quote_id"])
+
+    def merge(quote_replies: DataFrame) -> None:
+        warehouse["daily_names"].upsert(quotes.parse_quote_names(quote_replies), latest, partitions=quote_replies)
+
+    warehouse.catch_up("daily_names", input_dir, "quote_replies", merge)
+
+
+def apply_poll_load(warehouse: Warehouse, polls: DataFrame) -> None:
+    """Add the polls that ``rank_snapshots`` lacks, named by ``daily_names``. Only their own days are read."""
+    days = partition_values(polls)
+
+    def store(items: DataFrame) -> None:
+        names = warehouse["daily_names"].read_partitions(days).select("day", "symbol", "name")
+        warehouse["rank_snapshots"].insert_new(ranking.rank_snapshots(items, names), ["poll_id", "pos"], days)
 
-def apply_poll_load(warehouse: Warehouse, polls: DataFrame, quote_replies: DataFrame) -> None:
-    """Add the snapshots of any ranking polls that ``rank_snapshots`` does not hold yet."""
-    table, days = warehouse["rank_snapshots"], partition_values(polls)
-    same_days = DayRange(min(days, default=None), max(days, default=None)).select(quote_replies, "ingest_ts")
-    _name_and_store(
-        warehouse, polls, same_days, lambda snapshots: table.insert_new(snapshots, ["poll_id", "pos"], days)
-    )
+    _store_polls(warehouse, polls, days, store)
 
 
 def apply_quote_load(warehouse: Warehouse, quote_replies: DataFrame) -> None:

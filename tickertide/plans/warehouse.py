@@ -4,10 +4,12 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickertide.session import scratch_folder
+from tickertide.session import materialized, scratch_folder
 from tickertide.sources.folders import Folder
+from tickertide.sources.inputs import input_path, read_input
 from tickertide.sources.remote import RESPONSE_FIELDS
 from tickertide.sources.tables import Table
 
@@ -16,10 +18,11 @@ _HIT = f"{_CAPTURED}, news_id string, datetime string, content string, target st
 _FAILED_POLL = f"poll_id bigint, {_CAPTURED}, http_status int, reason string"
 _PAYLOAD = f"feed string, capture_id bigint, {_CAPTURED}, request_key string, body binary"
 _RANKED = "datetime timestamp_ntz, rank int, code string, name string, heat double"
-_STINT = "day date, code string, first_seen timestamp_ntz, last_seen timestamp_ntz, appearances bigint, best_rank int"
+_QUOTED_NAME = f"quote_id bigint, {_CAPTURED}, symbol string, name string"
 _REPLY = "report_day date, reply_id bigint, ingest_ts timestamp_ntz"
 _VERDICT = f"{_REPLY}, pos int, code string, name string, sentiment string, score int, tag string, reason string"
 _HOT_LIST = "hot array<struct<code string, name string, heat double>>"
+_FILES_READ = "path string, length bigint, modificationTime timestamp_ltz, input string"
 
 
 def _table(schema: str, *partition_by: str) -> Callable[[Folder], Table]:
@@ -31,13 +34,12 @@ LAYOUT = {
     "news_hits": _table(f"poll_id bigint, pos int, {_HIT}", "day"),
     "news_stories": _table(f"item_id bigint, {_CAPTURED}, news_id string, showtime string, digest string", "day"),
     "item_hits": _table(f"item_id bigint, {_HIT}", "day"),
-    "seen_in_polls": _table(f"poll_id bigint, pos int, {_CAPTURED}, news_id string", "day"),
-    "seen_in_items": _table(f"item_id bigint, {_CAPTURED}, news_id string", "day"),
     "keyword_summary": _table("day date, target string, frequency bigint, latest_content string, place int", "day"),
     # Ranking and quotes
     "rank_snapshots": _table(f"poll_id bigint, pos int, {_CAPTURED}, {_RANKED}", "day"),
     "rank_observations": _table(f"day date, {_RANKED}, origin string, row_id bigint", "day"),
-    "quote_names": _table(f"quote_id bigint, {_CAPTURED}, symbol string, name string", "day"),
+    "quote_names": _table(_QUOTED_NAME, "day"),
+    "daily_names": _table(_QUOTED_NAME, "day"),
     "name_runs": _table(
         "day date, symbol string, hour bigint, run bigint, name string, valid_from timestamp_ntz, quotes bigint", "day"
     ),
@@ -49,8 +51,10 @@ LAYOUT = {
     "attention_windows": _table(
         "day date, window_start timestamp_ntz, code string, appearances bigint, best_rank int, mean_rank double", "day"
     ),
-    "daily_stints": _table(_STINT, "day"),
-    "rank_stints": _table(_STINT, "day"),
+    "rank_stints": _table(
+        "day date, code string, first_seen timestamp_ntz, last_seen timestamp_ntz, appearances bigint, best_rank int",
+        "day",
+    ),
     # Forums
     "comments": _table(f"{_CAPTURED}, code string, rank int, name string, title string, page_id bigint", "day"),
     "silent_targets": _table("day date, code string, name string, symbol string", "day"),
@@ -60,8 +64,9 @@ LAYOUT = {
         "day date, code string, crawl_ts timestamp_ntz, title_count bigint, rank_ts timestamp_ntz, rank int", "day"
     ),
     # Remote calls
-    "page_calls": _table(f"day date, symbol string, url string, {RESPONSE_FIELDS}, outcome string", "outcome"),
-    "model_calls": _table(f"report_day date, request_hash string, {RESPONSE_FIELDS}, outcome string", "outcome"),
+    "page_calls": _table(f"day date, symbol string, url string, {RESPONSE_FIELDS}, outcome string", "day"),
+    "model_calls": _table(f"report_day date, request_hash string, {RESPONSE_FIELDS}, outcome string", "report_day"),
+    "landed": _table(f"{_PAYLOAD}, http_status int, reason string, outcome string", "outcome", "feed", "day"),
     "payloads": _table(_PAYLOAD, "feed", "day"),
     # Reports
     "briefings": _table(
@@ -100,12 +105,12 @@ LAYOUT = {
         "mentions bigint, score int, day_return double",
         "report_day",
     ),
-    "title_debuts": _table("code string, title string, day date, market string", "market"),
+    "return_forecasts": _table("report_day date, code string, excess_return double, forecast double", "report_day"),
+    "title_debuts": _table("code string, title string, day date", "day"),
     "known_names": _table("code string, name string, market string", "market"),
     "closing_quotes": _table(
-        "quote_id bigint, ingest_ts timestamp_ntz, code string, trade_day date, prev_close double, last_price double, "
-        "market string",
-        "market",
+        "quote_id bigint, ingest_ts timestamp_ntz, code string, trade_day date, prev_close double, last_price double",
+        "trade_day",
     ),
     "themes": _table(
         "day date, target string, hits bigint, codes array<string>, ranked bigint, attention double, judged bigint, "
@@ -121,16 +126,19 @@ LAYOUT = {
     "archived_news": _table("file_path string, day date, datetime string, content string, target string", "day"),
     "archived_ranks": _table(f"file_path string, day date, {_RANKED}", "day"),
     "archived_comments": _table("file_path string, day date, name string, code string, rank int, title string", "day"),
-    # Quarantine: whatever a job could not use, by reason
-    "rejected_news": _table(_FAILED_POLL, "reason"),
-    "rejected_ranks": _table(f"{_FAILED_POLL}, pos int, sc string", "reason"),
-    "rejected_payloads": _table(f"{_PAYLOAD}, http_status int, reason string", "reason"),
+    # Quarantine: whatever a job could not use, with the reason
+    "rejected_news": _table(_FAILED_POLL, "day"),
+    "rejected_ranks": _table(f"{_FAILED_POLL}, pos int, sc string", "day"),
+    "rejected_payloads": _table(f"{_PAYLOAD}, http_status int, reason string", "feed", "day"),
     "rejected_replies": _table(f"{_REPLY}, pos int, code string, name string, reason string", "reason"),
     "rejected_routes": _table("route_id bigint, sender_email string, receiver_email string, reason string", "reason"),
     "rejected_records": _table("file_path string, record_number int, record string, reason string", "reason"),
     "rejected_observations": _table(f"file_path string, {_RANKED}, reason string", "reason"),
 }
 
+# The store and its quarantine are the two halves of one table, so that one write can fill both.
+_FOLDERS = {"payloads": "landed/outcome=accepted", "rejected_payloads": "landed/outcome=rejected"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -152,7 +160,7 @@ class Warehouse:
         return self.folder.spark
 
     def __getitem__(self, name: str) -> Table:
-        return LAYOUT[name](self.folder.child(name))
+        return LAYOUT[name](self.folder.child(_FOLDERS.get(name, name)))
 
     def run_once(self, job: str, step: str, work: Callable[[], dict], version: str = "") -> dict:
         """Do a job's step unless it is recorded as finished, and return the figures that it reported.
@@ -166,3 +174,20 @@ class Warehouse:
             figures = work()
             ledger.write_note(f"{step}.json", json.dumps(figures | {"version": version}))
         return figures
+
+    def catch_up(self, reader: str, input_dir: str, name: str, apply: Callable[[DataFrame], None]) -> None:
+        """Hand ``apply`` the rows of an input table's files that ``reader`` has not seen, if there are any.
+
+        What is new is told by the files and not by times or ids, so a capture counts however late it is stored. Known
+        files that are younger than a new one come along, as does everything after a stop, so ``apply`` must be safe
+        to repeat.
+        """
+        known = Table(self.folder.child(f"ledger/{reader}"), _FILES_READ, ("input",))
+        listed = self.spark.read.format("binaryFile").load(input_path(input_dir, name))
+        files = listed.withColumn("input", F.lit(name)).select(known.columns)
+        with materialized(files.join(known.read_partitions([name]), known.columns, "left_anti")) as new:
+            oldest = new.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+            if oldest is not None:
+                since_then = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+                apply(read_input(self.spark, input_dir, name).where(since_then))
+                known.append(new, rebalance=False)

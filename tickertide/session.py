@@ -40,6 +40,10 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         local_defaults = {
             SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # Without Hadoop's native library, the default starts several processes for every file of a stream's state.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
         }
         for key, value in local_defaults.items():
             spark.conf.set(key, spark.conf.get(key, value))
@@ -47,11 +51,17 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 def shared_root(spark: SparkSession) -> Folder:
-    """The folder that ``spark.checkpoint.dir`` names, or where that is unset a folder in Spark's own warehouse."""
+    """The folder that ``spark.checkpoint.dir`` names, or where that is unset a folder in Spark's own warehouse.
+
+    A cluster is refused a warehouse on the local disk: each executor would write to its own, and take it along.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).child("tickertide")
+    fallback = spark.conf.get("spark.sql.warehouse.dir")
+    if fallback.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{fallback} is local to each machine; set {CHECKPOINT_SETTING} to a folder that all share.")
+    return Folder(spark, fallback).child("tickertide")
 
 
 def _new_folder(spark: SparkSession, label: str, scope: list[OwnFolder] | None) -> OwnFolder:
@@ -88,14 +98,14 @@ def _through(folder: Folder, rows: DataFrame) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to the shared folder and read them back, in their own session or in ``spark``.
 
     This cuts lineage in a way that outlives executors. It also makes the rows' true size known, which is what a
     join needs: Spark broadcasts them if they are small, without first shuffling the other side, and otherwise
     splits skewed keys, which it cannot do against the direct output of an aggregate.
     """
-    return _through(scratch_folder(rows.sparkSession, "rows"), rows)
+    return _through(scratch_folder(spark or rows.sparkSession, "rows"), rows)
 
 
 class Steps:

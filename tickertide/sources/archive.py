@@ -5,20 +5,14 @@ number of its ``first_record``. Each reader returns all of its files' records, h
 ``reason`` on those that must be skipped; :func:`accepted` and :func:`skipped` tell the two apart.
 """
 
-import codecs
 import re
-from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.clock import parse_day_label, parse_moment
 from tickertide.functions.text import compose, decimal_number, whole_number
-from tickertide.sources.folders import Folder, open_store
 
 # The folders, file name endings and headers of an installation's data folder.
 NEWS_FOLDER, NEWS_SUFFIX = "bot1_data/raw_data/", "_bot1_raw.csv"
@@ -45,64 +39,11 @@ _COMMENT_FILES = _FileKind(COMMENT_FOLDER, f"{COMMENT_FOLDER}{_DAY}/[^/]*{re.esc
 # A field may open with a quoted part, in which pipes and line breaks are text. No pattern ever backtracks.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^|\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:\|{_FIELD})*+"
-_RECORD_IN_BYTES = re.compile(_RECORD.replace(r"\z", r"\Z").encode())
+RECORD = rf"(?!\r?\n|\z){_FIELD}(?:\|{_FIELD})*+"
 
 SKIP_REASONS = ("unexpected_name", "invalid_date", "unreadable", "not_utf8", "too_many_fields")
 
 
-def _pieces(read_blocks: Callable[[], Iterator[bytes]]) -> Iterator[tuple[int, bytes | None]]:
-    """A file as (first record's number, whole records). A file that is not UTF-8 gives only its first bad bytes."""
-    try:
-        for _ in codecs.iterdecode(read_blocks(), "utf-8"):
-            pass
-    except (OSError, UnicodeDecodeError) as flaw:
-        yield 0, flaw.object[flaw.start : flaw.end] if isinstance(flaw, UnicodeDecodeError) else None
-        return
-    first_record, pending = 0, b""
-    for block in read_blocks():
-        after_bom = len(codecs.BOM_UTF8) * (first_record == 0 and pending.startswith(codecs.BOM_UTF8))
-        starts = [record.start() for record in _RECORD_IN_BYTES.finditer(pending, after_bom)]
-        # The last record may go on in the next block.
-        if len(starts) > 1:
-            yield first_record, pending[: starts[-1]]
-            first_record, pending = first_record + len(starts) - 1, pending[starts[-1] :]
-        pending += block
-    yield first_record, pending
-
-
-def _file_paths(root: str) -> pa.Array:
-    """The relative paths of the files that are not hidden. Spark's own listing would leave out the empty ones."""
-    store, folder = open_store(root)
-    entries = store.get_file_info(FileSelector(folder, recursive=True))
-    paths = (entry.path.removeprefix(f"{folder}/") for entry in entries if entry.is_file)
-    return pa.array([path for path in paths if not re.search("(^|/)[_.]", path)], pa.string())
-
-
-def read_archive_folder(spark: SparkSession, path: str, piece_bytes: int = 1 << 22) -> DataFrame:
-    """Every file below a folder, by its relative ``file_path``, streamed in pieces of about ``piece_bytes``.
-
-    ``body`` is null if a file cannot be read. Only paths are shuffled, and each action reads the files again.
-    """
-    root = Folder(spark, path).qualified()
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_store(root)
-
-        def read_blocks(file_path: str) -> Iterator[bytes]:
-            with store.open_input_stream(f"{folder}/{file_path}", compression=None) as source:
-                yield from iter(partial(source.read, piece_bytes), b"")
-
-        for file_path in (file_path for batch in batches for file_path in batch["file_path"].to_pylist()):
-            for first_record, body in _pieces(partial(read_blocks, file_path)):
-                bodies = pa.array([body], pa.binary())
-                yield pa.record_batch({"file_path": [file_path], "first_record": [first_record], "body": bodies})
-
-    paths = spark.createDataFrame(pa.table({"file_path": _file_paths(root)}))
-    dealt = paths.repartition(spark.sparkContext.defaultParallelism)
-    return dealt.mapInArrow(read_files, "file_path string, first_record bigint, body binary")
-
-
 def _split_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
@@ -125,7 +66,7 @@ def _records(files: DataFrame, kind: _FileKind) -> DataFrame:
         .when(~F.is_valid_utf8(text), "not_utf8")
     )
     without_bom = F.when(first_record == 0, F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))).otherwise(text)
-    records = F.when(F.col("file_flaw").isNull(), F.regexp_extract_all(without_bom, F.lit(_RECORD), 0))
+    records = F.when(F.col("file_flaw").isNull(), F.regexp_extract_all(without_bom, F.lit(RECORD), 0))
     rows = (
         files.where((label != "") | F.col("file_path").contains(kind.folder))
         .withColumn("day", parse_day_label(label))

@@ -1,14 +1,14 @@
 """Sending requests so that no answer is ever lost: each task files a receipt the moment a response arrives.
 
-Receipts lie in the shared store, outside Spark's all-or-nothing output. A task that is run again skips the requests
-that have one, and so does the next run after a stop; only the request that was in flight can be sent twice.
+Receipts lie in the shared store, outside Spark's all-or-nothing output. A task that is run again goes on from its
+receipts, and so does the next run after a stop; only the request that was in flight can be sent twice.
 """
 
 import base64
 import io
 import json
-import time
 import uuid
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
@@ -21,18 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide.sources.folders import Folder, open_store
-from tickertide.sources.remote import RESPONSE_FIELDS, CallPolicy, MissingCredential, Response, Transport
+from tickertide.sources.pacing import Pacer
+from tickertide.sources.remote import RESPONSE_FIELDS, CallPolicy, Response, Transport
 
 
-def _filed_requests(store: FileSystem, folder: str) -> set[str]:
-    """The requests that have a receipt in the folder. A line that a stop has cut short is none."""
-    requests = set()
+def _filed_calls(store: FileSystem, folder: str) -> tuple[Counter, set[str]]:
+    """By the folder's receipts, each request's calls and the requests that need no more. A cut-off line is none."""
+    attempts, settled = Counter(), set()
     for file in store.get_file_info(FileSelector(folder)):
         with store.open_input_stream(file.path) as source:
             for line in io.BufferedReader(source):
                 with suppress(ValueError):
-                    requests.add(json.loads(line)["request"])
-    return requests
+                    receipt = json.loads(line)
+                    attempts[receipt["request"]] += 1
+                    if receipt["retry_delay"] is None:
+                        settled.add(receipt["request"])
+    return attempts, settled
 
 
 @contextmanager
@@ -59,45 +63,61 @@ def fetch_payloads(
 ) -> None:
     """Send every request, in one job, and file each response with the request's ``keys`` below ``receipts``.
 
-    A failure affects its own request only. ``error`` holds the exception's class, as its message might hold a secret.
+    Every attempt has its own receipt. A failure affects its own request only, and while one host is being waited for
+    the others are served. ``error`` holds the exception's class, as its message might hold a secret.
     """
     send, root = transport.send, receipts.qualified()
+    workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
 
-    def call(request: Mapping) -> dict:
+    def call(request: Mapping, attempt: int, started: float) -> dict:
         try:
-            response, error = send(request, policy), None
-        except Exception as failure:
-            response, error = Response(None, None), type(failure).__name__
+            response, failure = send(request, policy), None
+        except Exception as raised:
+            response, failure = Response(None, None), raised
         return {
-            "called_at": datetime.now(UTC).isoformat(),
+            "called_at": datetime.fromtimestamp(started, UTC).isoformat(),
+            "attempt": attempt,
             "http_status": response.status,
             "body": None if response.body is None else base64.b64encode(response.body).decode(),
             "recording_id": response.recording_id,
-            "error": error,
+            "error": None if failure is None else type(failure).__name__,
+            "retry_delay": policy.retry_delay(attempt, response, failure),
             "request": request["request"],
         }
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_store(f"{root}/worker-{TaskContext.get().partitionId()}")
+        worker = TaskContext.get().partitionId()
+        store, folder = open_store(f"{root}/worker-{worker}")
         store.create_dir(folder)
-        answered = _filed_requests(store, folder)
+        (attempts, settled), pacer = _filed_calls(store, folder), Pacer(policy.pause, worker, workers)
         with _filing(store, folder) as file:
-            for request in (row for batch in batches for row in batch.to_pylist() if row["request"] not in answered):
-                receipt = call(request)
-                file(f"{json.dumps(receipt)}\n".encode())
-                if policy.pause and receipt["error"] != MissingCredential.__name__:
-                    time.sleep(policy.pause)
+            for batch in batches:
+                queues = defaultdict(deque)
+                for request in batch.to_pylist():
+                    if request["request"] not in settled:
+                        queues[request["host"]].append(request)
+                while hosts := [host for host, queue in queues.items() if queue]:
+                    host, started = pacer.wait(hosts)
+                    request = queues[host][0]
+                    attempts[request["request"]] += 1
+                    receipt = call(request, attempts[request["request"]], started)
+                    file(f"{json.dumps(receipt)}\n".encode())
+                    if receipt["retry_delay"] is None:
+                        queues[host].popleft()
+                    else:
+                        pacer.rest(host, receipt["retry_delay"])
         yield from ()
 
-    # Dealing by key gives a task that is run again the same requests, and so the same receipts.
-    workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
     prepared = transport.prepare(requests.select(*dict.fromkeys([*keys, "url", "payload"])))
-    dealt = prepared.withColumn("request", F.to_json(F.struct(*keys))).repartition(workers, "request")
+    host_name = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
+    addressed = prepared.withColumns({"host": host_name, "request": F.to_json(F.struct(*keys))})
+    # Dealing by key gives a task that is run again the same requests, and so the same receipts.
+    dealt = addressed.repartition(workers, "request")
     dealt.mapInArrow(call_all, "request string").write.format("noop").mode("append").save()
 
 
 def read_receipts(receipts: Folder, key_schema: StructType) -> DataFrame:
-    """The keys and the response of every request that has a receipt."""
+    """The keys and the response of every call that has a receipt."""
     reader = receipts.spark.read.schema(f"{RESPONSE_FIELDS}, request string")
     filed = reader.json(receipts.path, mode="DROPMALFORMED", recursiveFileLookup=True).dropna(subset="request")
     return filed.withColumn("request", F.from_json("request", key_schema)).select("request.*", "*").drop("request")

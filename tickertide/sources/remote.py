@@ -9,12 +9,18 @@ import urllib.error
 import urllib.request
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from http.client import HTTPException
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESPONSE_FIELDS = "called_at timestamp_ltz, http_status int, body binary, recording_id bigint, error string"
+RESPONSE_FIELDS = (
+    "called_at timestamp_ltz, attempt int, http_status int, body binary, recording_id bigint, error string"
+)
+
+# The HTTP statuses that say "not now" rather than "no": timeouts, too many requests, and a server in trouble.
+PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
 class MissingCredential(Exception):
@@ -22,25 +28,38 @@ class MissingCredential(Exception):
 
 
 class Response(NamedTuple):
-    """An answer. ``recording_id`` names the capture that a replay took it from."""
+    """An answer. ``recording_id`` names the capture that a replay took it from; ``retry_after`` is in seconds."""
 
     status: int | None
     body: bytes | None
     recording_id: int | None = None
+    retry_after: float = 0.0
 
 
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard a service may be pressed.
 
-    Each of ``workers`` tasks waits ``pause`` seconds between its calls, which bounds the request rate. With
-    ``None`` there is a task for every core.
+    Calls to one host start at least ``pause`` seconds apart, however many ``workers`` make them; with ``None`` there is
+    a worker for every core. A request that fails for a passing reason gets up to ``attempts`` calls in one run. Its
+    worker leaves the host alone for ``backoff`` seconds, twice as long each further time, or for as long as the host
+    asks, but never for more than ``max_backoff``.
     """
 
     timeout: float = 15.0
     pause: float = 2.0
     workers: int | None = 1
     headers: Mapping[str, str] = field(default_factory=dict)
+    attempts: int = 1
+    backoff: float = 2.0
+    max_backoff: float = 60.0
+
+    def retry_delay(self, attempt: int, response: Response, failure: Exception | None) -> float | None:
+        """The seconds to wait after the call numbered ``attempt`` from 1; None if there is to be no further one."""
+        passing = response.status in PASSING_STATUSES or isinstance(failure, OSError | HTTPException)
+        if not passing or attempt >= self.attempts or response.retry_after > self.max_backoff:
+            return None
+        return max(min(self.backoff * 2 ** (attempt - 1), self.max_backoff), response.retry_after)
 
 
 REPLAY_POLICY = CallPolicy(pause=0.0, workers=None)
@@ -76,8 +95,9 @@ class HttpTransport:
                 return Response(answer.status, answer.read())
         except urllib.error.HTTPError as refusal:
             # Some services quote a rejected token in their error text, which is about to be stored.
-            body = refusal.read()
-            return Response(refusal.code, body.replace(token.encode(), b"***") if token else body)
+            body = refusal.read().replace(token.encode(), b"***") if token else refusal.read()
+            asked = refusal.headers.get("Retry-After", "").strip()
+            return Response(refusal.code, body, retry_after=float(asked) if asked.isdecimal() else 0.0)
 
 
 @dataclass(frozen=True)

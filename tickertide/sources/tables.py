@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.functions.clock import capture_day
-from tickertide.session import materialized
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import no_rows
 
@@ -91,23 +90,6 @@ class Table:
         groups, new = rows.select(*keys).distinct(), rows.select(self.columns)
         self.rewrite(rows, lambda stored: stored.join(groups, list(keys), "left_anti").unionByName(new))
 
-    def reconcile(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make some partitions hold exactly their share of the distinct ``rows``, disturbing as little as possible.
-
-        Missing rows are appended. Only a partition that holds a row which no longer belongs is written anew.
-        """
-        if not partitions:
-            return
-        self.recover()
-        column = F.col(self.partition_by[-1])
-        wanted = rows.select(*self.columns, F.lit(1).alias("_side")).where(column.isin(list(partitions)))
-        both = wanted.union(self.read_partitions(partitions).withColumn("_side", F.lit(-1)))
-        with materialized(both.groupBy(self.columns).agg(F.sum("_side").alias("_side"))) as compared:
-            wrong = partition_values(compared.where("_side < 0"), self.partition_by[-1])
-            if wrong:
-                self._overwrite(compared.where("_side >= 0").where(column.isin(list(wrong))), wrong)
-            self.append(compared.where("_side > 0").where(~column.isin(list(wrong))))
-
     def rewrite(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions by what ``change`` makes of their rows.
 

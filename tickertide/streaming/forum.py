@@ -1,25 +1,27 @@
 """Forum pages and crawls as streams."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.days import with_neighbours
-from tickertide.functions.clock import capture_day
+from tickertide.functions.clock import capture_day, from_event_time
 from tickertide.operators.timeline import asof_join
 from tickertide.plans.forum import apply_page_load
 from tickertide.plans.warehouse import Warehouse
-from tickertide.session import side_by_side
+from tickertide.session import materialize
 from tickertide.sources.inputs import spread
-from tickertide.streaming.closing import DEFAULT_LATENESS, Progress, journal, start_closing
 from tickertide.streaming.inbox import Inbox
-from tickertide.streaming.ranking import RANK_JOURNAL
 from tickertide.streaming.sinks import start_batches
+from tickertide.streaming.stateful import Batch, start_stateful
+from tickertide.streaming.watermarks import DEFAULT_LATENESS, duration
 
 RANK_SHELF_LIFE = timedelta(hours=6)
 
+_HOUR = timedelta(hours=1)
+
 
 def start_forum_comments(warehouse: Warehouse, pages: Inbox, every: timedelta | None = None) -> StreamingQuery:
     """Keep ``market_comments`` current. The table is the only state, so pages may come in any order."""
@@ -30,12 +32,20 @@ def start_forum_comments(warehouse: Warehouse, pages: Inbox, every: timedelta |
     return start_batches(pages.stream(), warehouse, "forum_comments", every, store)
 
 
-def _ranked_crawls(titles: DataFrame, ranks: DataFrame, shelf_life: timedelta) -> DataFrame:
-    crawls = titles.distinct().groupBy("day", "code", F.col("ingest_ts").alias("crawl_ts"))
-    readings = ranks.groupBy("code", F.col("ingest_ts").alias("rank_ts")).agg(F.max_by("rk", "row_id").alias("rank"))
+def _held(windowed: DataFrame) -> DataFrame:
+    """Per window and stock: each title of its last hour once, that hour's ranks, and the latest rank from before."""
+    reading = F.when(F.col("rk").isNotNull(), F.struct(F.col("ingest_ts").alias("rank_ts"), "row_id", "rk"))
+    figures = F.max(F.isnotnull("title")).alias("titled"), F.max(reading).alias("reading"), F.max("day").alias("day")
+    return windowed.groupBy("window", "code", "instant", "title_id").agg(*figures).drop("window")
+
+
+def _ranked_crawls(held: DataFrame, shelf_life: timedelta) -> DataFrame:
+    titles = held.where(F.col("title_id").isNotNull()).withColumnRenamed("instant", "ingest_ts")
+    crawls = titles.groupBy(capture_day(), "code", F.col("ingest_ts").alias("crawl_ts"))
     counted = crawls.agg(F.count_if("titled").alias("title_count"))
-    matched = asof_join(counted, readings, "code", F.col("crawl_ts"), ["rank_ts", "rank"], shelf_life, "last")
-    return matched.select("*", "last.*")
+    readings = held.where(F.col("reading").isNotNull()).select("code", "reading.*")
+    matched = asof_join(counted, readings, "code", F.col("crawl_ts"), ["rank_ts", "row_id", "rk"], shelf_life, "last")
+    return matched.select("*", "last.rank_ts", F.col("last.rk").alias("rank"))
 
 
 def start_ranked_crawls(
@@ -48,23 +58,28 @@ def start_ranked_crawls(
 ) -> StreamingQuery:
     """Write each crawl to ``ranked_crawls`` with its stock's latest rank, if that is at most ``shelf_life`` old.
 
-    A crawl is written once both streams have reached its time, and corrected if either brings a later row for it.
-    A stream-stream join would pair it with every rank in reach, which is quadratic for a busy stock; this is an
-    as-of join, for which only the days within reach of a batch are read.
+    A crawl is written once both streams have passed the end of its hour, and corrected if either brings a later row
+    for it. A stream-stream join would pair it with every rank in reach, which is quadratic for a busy stock. Instead
+    each hour has a window in Spark's state that reaches back by the shelf life, and keeps one rank from before the
+    hour. So a rank is forgotten when the last hour that it can matter to closes.
     """
-    crawled = journal(warehouse, "crawled_titles", "title_id bigint, code string, titled boolean")
-    ranked = journal(warehouse, "crawled_ranks", RANK_JOURNAL)
-    reach = shelf_life.days + 1
-
-    def store(progress: Progress, new_titles: DataFrame, new_ranks: DataFrame) -> None:
-        side_by_side(
-            warehouse.spark,
-            lambda: crawled.append(new_titles.select("*", capture_day(), F.isnotnull("title").alias("titled"))),
-            lambda: ranked.append(new_ranks.select("*", capture_day()).dropna(subset="rk")),
-        )
-        days = with_neighbours(progress.days_to_publish(crawled), reach)
-        ranks = ranked.read_partitions(with_neighbours(days, -reach))
-        crawls = _ranked_crawls(crawled.read_partitions(days), ranks, shelf_life)
-        warehouse["ranked_crawls"].reconcile(crawls.where(progress.has_passed(F.col("crawl_ts"))), days)
-
-    return start_closing([titles, history], warehouse, "ranked_crawls", lateness, every, store)
+    table, key = warehouse["ranked_crawls"], ["code", "crawl_ts"]
+    window = F.window("event_time", duration(_HOUR * (1 + math.ceil(shelf_life / _HOUR))), duration(_HOUR))
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        in_last_hour = F.col("ingest_ts") >= from_event_time("window.end") - _HOUR
+        windowed = rows.select(window, *rows.drop("event_time").columns)
+        needed = windowed.where(in_last_hour | F.col("title_id").isNull())
+        return needed.withColumn("instant", F.when(in_last_hour, F.col("ingest_ts")))
+
+    def store(batch: Batch) -> None:
+        batch.publish(table, _ranked_crawls(batch.results, shelf_life), key)
+        if (reopened := batch.reopened(in_windows, "code")) is not None:
+            table.replace_groups(materialize(_ranked_crawls(materialize(_held(reopened)), shelf_life)), key)
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return _held(in_windows(rows))
+
+    return start_stateful(
+        warehouse, "ranked_crawls", [titles, history], aggregate, store, ["code", "title_id"], lateness, every
+    )

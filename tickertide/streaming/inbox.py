@@ -4,9 +4,11 @@ Time in a stream moves only with its data. A collector with nothing to deliver t
 row that has ``ingest_ts`` and no id, so that days and windows close on time. Closing an inbox is a last heartbeat.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,11 @@ class Inbox:
         """The delivered rows, however late they are."""
         return without_heartbeats(self.stream_with_heartbeats())
 
+    def read_files(self, urls: Iterable[str]) -> DataFrame:
+        """The rows and heartbeats of some delivered files, named as ``_metadata.file_path`` names them."""
+        literal_paths = (re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(url)) for url in urls)
+        return self.folder.spark.read.schema(INPUT_SCHEMAS[self.table]).parquet(*literal_paths)
+
 
 def replay(loads: Mapping[Inbox, Sequence[DataFrame]], start: Callable[[], StreamingQuery]) -> None:
     """Run a stream over recorded history: deliver each inbox's next load, let ``start`` work through it, and go on.

@@ -1,82 +1,112 @@
-"""News as a stream, in any order. The keyword location is read anew for every batch, so a new list needs no restart."""
+"""News as a stream, in any order. The keyword location is read anew for every batch, so a new list needs no restart.
 
-from collections.abc import Collection
-from datetime import date, timedelta
+Spark's state holds one row for each news id of an open day, its first arrival, and lets it go when the day closes.
+"""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertide.days import DayRange
 from tickertide.operators import news
-from tickertide.operators.ordering import arrival_order
+from tickertide.operators.ordering import arrival_order, first_rows
 from tickertide.plans.news import store_summary
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialize
-from tickertide.sources.inputs import read_keywords, spread
+from tickertide.sources.inputs import read_keywords
 from tickertide.sources.tables import Table, partition_values
-from tickertide.streaming.closing import DEFAULT_LATENESS, Progress, start_closing
 from tickertide.streaming.inbox import Inbox
-from tickertide.streaming.sinks import start_batches
+from tickertide.streaming.stateful import Batch, start_stateful
+from tickertide.streaming.watermarks import DEFAULT_LATENESS
 
 
-def _merge_stories(hits: Table, seen: Table, items: DataFrame, days: Collection[date], keyword_location: str) -> None:
-    """Tag the items of ``days`` that arrived before every sighting of their id that day, and append their hits.
+def _first_arrivals(items: DataFrame, order: list[str], *extras: Column) -> DataFrame:
+    """The stories among the items, as an aggregate by day window, which is what Spark can close."""
+    windowed = news.drop_empty_news(items).select(F.window("event_time", "1 day"), *items.drop("event_time").columns)
+    return first_rows(windowed, ["window", "news_id"], order, *extras).drop("window")
 
-    ``seen`` holds when each id was first seen, and no text. An earlier sighting that is delivered late takes the
-    place of the one that was kept, whose hit goes. Hits are written first, so a batch that stops can be repeated.
-    """
-    order = arrival_order(items)
 
-    def same_story(other: str) -> list:
-        return [F.col("day") == F.col(f"{other}.day"), F.col("news_id").eqNullSafe(F.col(f"{other}.news_id"))]
+def _stories(items: DataFrame) -> DataFrame:
+    return _first_arrivals(items, arrival_order(items))
 
-    known = seen.read_partitions(days).select(F.struct("day", "news_id", F.struct(*order).alias("at")).alias("known"))
-    no_earlier = F.struct(*order) >= F.col("known.at")
-    stories = materialize(news.dedup_news(items).join(known, [*same_story("known"), no_earlier], "left_anti"))
 
-    hits.recover()
-    firsts = stories.select(F.struct("day", "news_id").alias("first"))
-    displaced = hits.read_partitions(days).join(firsts, same_story("first"), "left_semi")
-    if corrected := partition_values(displaced):
-        hits.rewrite(corrected, lambda stored: stored.join(firsts, same_story("first"), "left_anti"))
-    hits.append(news.story_hits(stories, read_keywords(hits.folder.spark, keyword_location)))
-    seen.append(stories)
+def _new_stories(polls: DataFrame) -> DataFrame:
+    """In update mode, the first arrivals that the current batch brought; one ``displaces`` an earlier batch's.
 
+    In a stream ``current_timestamp`` is the same throughout a batch and when it is run again, so it names the batch.
+    """
+    items = news.parse_news_feed(polls).withColumn("batch", F.current_timestamp())
+    displaces = (F.min("batch") < F.max("batch")).alias("displaces")
+    firsts = _first_arrivals(items, [*arrival_order(items), "batch"], displaces)
+    return firsts.where(F.col("batch") == F.current_timestamp()).drop("batch")
 
-def _merge_polls(warehouse: Warehouse, polls: DataFrame, days: Collection[date], keyword_location: str) -> None:
-    items = news.parse_news_feed(spread(polls))
-    _merge_stories(warehouse["news_hits"], warehouse["seen_in_polls"], items, days, keyword_location)
 
+def _late_stories(batch: Batch) -> DataFrame:
+    """The first arrivals of closed days that lie in the batch's polls, unless those are copies of earlier ones."""
+    polls, late = batch.reread(batch.late_days), batch.overdue.select("poll_id")
+    new = late.join(polls.select("poll_id").exceptAll(late), "poll_id", "left_anti")
+    return _stories(news.parse_news_feed(polls)).join(new, "poll_id", "left_semi").withColumn("displaces", F.lit(True))
 
-def _summarise_finished_days(warehouse: Warehouse, hits: Table, progress: Progress) -> None:
-    if days := {day for day in progress.days_to_publish(hits) if day < progress.closed.date()}:
-        store_summary(warehouse, hits.read_partitions(days), covering=days)
+
+def _withdraw_hits(hits: Table, stories: DataFrame) -> None:
+    """Remove the stored hits of these stories' days and ids, rewriting only the days that have one."""
+    firsts = stories.select(F.struct("day", "news_id").alias("first"))
+    same_story = [F.col("day") == F.col("first.day"), F.col("news_id").eqNullSafe(F.col("first.news_id"))]
+    hits.recover()
+    if hits.folder.exists() and (days := partition_values(stories)):
+        if corrected := partition_values(hits.read_partitions(days).join(firsts, same_story, "left_semi")):
+            hits.rewrite(corrected, lambda stored: stored.join(firsts, same_story, "left_anti"))
+
+
+def _store_hits(hits: Table, batch: Batch, keyword_location: str) -> None:
+    if not (batch.result_days or batch.late_days):
+        return
+    stories = batch.results.unionByName(materialize(_late_stories(batch))) if batch.late_days else batch.results
+    _withdraw_hits(hits, stories if batch.repeated else stories.where("displaces"))
+    hits.append(news.story_hits(stories, read_keywords(hits.folder.spark, keyword_location)))
 
 
 def start_news_monitor(
-    warehouse: Warehouse, polls: Inbox, keyword_location: str, every: timedelta | None = None
+    warehouse: Warehouse,
+    polls: Inbox,
+    keyword_location: str,
+    lateness: timedelta = DEFAULT_LATENESS,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append the hits of arriving polls to ``news_hits``, correcting a day when a late poll changes it."""
+    """Append the hits of arriving polls to ``news_hits``. A day's ids are forgotten ``lateness`` after its end.
+
+    An earlier sighting that is delivered late takes the place of the one that was kept, whose hit goes.
+    """
 
-    def store(batch: DataFrame) -> None:
-        _merge_polls(warehouse, batch, partition_values(batch), keyword_location)
+    def store(batch: Batch) -> None:
+        _store_hits(warehouse["news_hits"], batch, keyword_location)
 
-    return start_batches(polls.stream(), warehouse, "news_monitor", every, store)
+    return start_stateful(
+        warehouse, "news_monitor", [polls], _new_stories, store, ["poll_id"], lateness, every, output_mode="update"
+    )
 
 
 def start_poll_summary(
     warehouse: Warehouse, polls: Inbox, keyword_location: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """The monitor, and a day's ``keyword_summary`` as soon as any poll of a later day is read, even a failed one.
+    """The monitor, and a day's ``keyword_summary`` as soon as a poll of a later day is read, even a failed one.
 
     A late poll has the summary of its own day replaced, and no other.
     """
+    hits = warehouse["news_hits"]
 
-    def store(progress: Progress, batch: DataFrame) -> None:
-        _merge_polls(warehouse, batch, progress.touched, keyword_location)
-        _summarise_finished_days(warehouse, warehouse["news_hits"], progress)
+    def store(batch: Batch) -> None:
+        _store_hits(hits, batch, keyword_location)
+        was_open, is_open = batch.previous_watermark.date(), batch.watermark.date()
+        ended = hits.written_days(DayRange(was_open, is_open - timedelta(days=1))) if was_open < is_open else []
+        if days := batch.late_days.union(ended):
+            store_summary(warehouse, hits.read_partitions(days), covering=days)
 
-    return start_closing([polls], warehouse, "poll_summary", timedelta(0), every, store)
+    return start_stateful(
+        warehouse, "poll_summary", [polls], _new_stories, store, ["poll_id"], timedelta(0), every, output_mode="update"
+    )
 
 
 def start_keyword_summary(
@@ -86,10 +116,16 @@ def start_keyword_summary(
     lateness: timedelta = DEFAULT_LATENESS,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Write each day's ``keyword_summary`` once, ``lateness`` after midnight, and again only for a later item."""
+    """Write each day's ``keyword_summary`` once, ``lateness`` after midnight, and again only for a later item.
+
+    A day's stories are tagged when it closes, each by the version of the watch list under which it arrived.
+    """
 
-    def store(progress: Progress, batch: DataFrame) -> None:
-        _merge_stories(warehouse["item_hits"], warehouse["seen_in_items"], batch, progress.touched, keyword_location)
-        _summarise_finished_days(warehouse, warehouse["item_hits"], progress)
+    def store(batch: Batch) -> None:
+        stories, late = batch.results, batch.late_days
+        if late:
+            stories = stories.where(~F.col("day").isin(list(late))).unionByName(_stories(batch.reread(late)))
+        if batch.result_days or late:
+            store_summary(warehouse, news.story_hits(stories, read_keywords(warehouse.spark, keyword_location)), late)
 
-    return start_closing([items], warehouse, "keyword_summary", lateness, every, store)
+    return start_stateful(warehouse, "keyword_summary", [items], _stories, store, [], lateness, every)

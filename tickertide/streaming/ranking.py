@@ -1,49 +1,60 @@
 """The popularity ranking as a stream: snapshots, sliding attention windows and unbroken stays."""
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertide.days import DayRange, with_neighbours
-from tickertide.functions.clock import capture_day, from_event_time, to_event_time
-from tickertide.operators.ordering import last_rows
-from tickertide.plans.ranking import apply_poll_load
+from tickertide.functions.clock import from_event_time, moment_literal
+from tickertide.plans.ranking import apply_poll_load, update_daily_names
 from tickertide.plans.warehouse import Warehouse
-from tickertide.sources.inputs import read_input, spread
-from tickertide.streaming.closing import DEFAULT_LATENESS, Progress, journal, start_closing
+from tickertide.session import materialize, session_setting
+from tickertide.sources.inputs import spread
+from tickertide.sources.tables import Table
 from tickertide.streaming.inbox import Inbox
-from tickertide.streaming.sinks import start_batches
+from tickertide.streaming.sinks import checkpoint_folder, start_batches
+from tickertide.streaming.stateful import Batch, days_spanned, start_stateful
+from tickertide.streaming.watermarks import DEFAULT_LATENESS, duration
 
 # Three missed polls end a stay on the ranking.
 STINT_GAP = timedelta(minutes=15)
 
-RANK_JOURNAL = "row_id bigint, code string, rk int"
+# With this, a busy stock's rows shrink to a few sessions in each task before they meet in one.
+_MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_LISTING = ["row_id", "code", "rk"]
 
 
 def start_rank_radar(
     warehouse: Warehouse, polls: Inbox, input_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append arriving polls to ``rank_snapshots``, named by the quotes of their day in ``input_dir``.
+    """Append arriving polls to ``rank_snapshots``, joined with the ``daily_names`` from the quotes in ``input_dir``.
 
-    The table itself says which polls are known, so the stream keeps no state and no poll is ever too late.
+    A quote is parsed once, by the first batch that finds its file. The snapshot table itself says which polls are
+    known, so the stream keeps no state and no poll is ever too late.
     """
 
     def store(batch: DataFrame) -> None:
-        apply_poll_load(warehouse, spread(batch), read_input(warehouse.spark, input_dir, "quote_replies"))
+        update_daily_names(warehouse, input_dir)
+        apply_poll_load(warehouse, spread(batch))
 
     return start_batches(polls.stream(), warehouse, "rank_radar", every, store)
 
 
-def _attention_windows(rows: DataFrame) -> DataFrame:
+def _in_hours(rows: DataFrame) -> DataFrame:
+    return rows.select(F.window("event_time", "1 hour", "30 minutes"), *_LISTING)
+
+
+def _attention(windowed: DataFrame) -> DataFrame:
+    """Copies are dropped window by window, so a row that is late for its first hour still counts in its second."""
     return (
-        rows.distinct()
-        .groupBy(F.window(to_event_time("ingest_ts"), "1 hour", "30 minutes"), "code")
+        windowed.distinct()
+        .groupBy("window", "code")
         .agg(F.count("*").alias("appearances"), F.min("rk").alias("best_rank"), F.avg("rk").alias("mean_rank"))
-        .withColumns({"window_start": from_event_time("window.start"), "window_end": from_event_time("window.end")})
+        .withColumn("window_start", from_event_time("window.start"))
         .withColumn("day", F.col("window_start").cast("date"))
+        .drop("window")
     )
 
 
@@ -52,39 +63,58 @@ def start_attention_windows(
 ) -> StreamingQuery:
     """Append to ``attention_windows`` each stock's figures for every closed hour; one starts every half hour.
 
-    A row that comes after its windows have closed corrects them.
+    A row that comes after its windows have closed corrects them for its own stock.
     """
-    rows = journal(warehouse, "attention_windows", RANK_JOURNAL)
+    table, key = warehouse["attention_windows"], ["window_start", "code"]
 
-    def store(progress: Progress, batch: DataFrame) -> None:
-        rows.append(batch.withColumn("day", capture_day()))
-        days = with_neighbours(progress.days_to_publish(rows, overhang=timedelta(minutes=30)), -1)
-        windows = _attention_windows(rows.read_partitions(with_neighbours(days, 1)))
-        warehouse["attention_windows"].reconcile(windows.where(progress.has_passed(F.col("window_end"))), days)
+    def store(batch: Batch) -> None:
+        batch.publish(table, batch.results, key)
+        if (reopened := batch.reopened(_in_hours, "code")) is not None:
+            table.replace_groups(materialize(_attention(reopened)), key)
 
-    return start_closing([history], warehouse, "attention_windows", lateness, every, store)
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return _attention(_in_hours(rows))
 
+    return start_stateful(warehouse, "attention_windows", [history], aggregate, store, _LISTING, lateness, every)
 
-def _stretches(rows: DataFrame, gap: timedelta) -> DataFrame:
-    """Rows in one stretch of ``gap`` are in one stint, so a busy stock is a few rows a day before any is sorted."""
-    stretch = F.floor(F.unix_micros(to_event_time("ingest_ts")) / (gap // timedelta(microseconds=1))).alias("stretch")
+
+def _stints(rows: DataFrame, gap: timedelta) -> DataFrame:
     figures = [
         F.min("ingest_ts").alias("first_seen"),
         F.max("ingest_ts").alias("last_seen"),
         F.count("*").alias("appearances"),
         F.min("rk").alias("best_rank"),
     ]
-    return rows.distinct().groupBy("code", "day", stretch).agg(*figures).drop("stretch")
+    listings = rows.select("event_time", "ingest_ts", *_LISTING).distinct()
+    sessions = listings.groupBy(F.session_window("event_time", duration(gap)), "code").agg(*figures)
+    return sessions.drop("session_window").withColumn("day", F.col("last_seen").cast("date"))
+
+
+def _adjoining(stints: DataFrame, others: DataFrame, gap: timedelta, how: str = "left_semi") -> DataFrame:
+    """The stints that come within ``gap`` of one of the others of their stock, or with ``left_anti`` the rest."""
+    close = [
+        F.col("code") == F.col("other.code"),
+        F.col("first_seen") <= F.col("other.last_seen") + gap,
+        F.col("other.first_seen") <= F.col("last_seen") + gap,
+    ]
+    return stints.join(others.select(F.struct("code", "first_seen", "last_seen").alias("other")), close, how)
 
 
-def _stints_by_day(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join pieces that follow each other within ``gap``, and give each stint as it stood at the end of each day."""
-    in_order = Window.partitionBy("code").orderBy("first_seen")
-    returns = F.col("first_seen") > F.lag("last_seen").over(in_order) + gap
-    so_far = Window.partitionBy("code", "stint").orderBy("day")
-    combined = {"first_seen": F.min, "last_seen": F.max, "appearances": F.sum, "best_rank": F.min}
-    numbered = pieces.withColumn("stint", F.count_if(returns).over(in_order))
-    return numbered.withColumns({name: combine(name).over(so_far) for name, combine in combined.items()}).distinct()
+def _correct_stints(table: Table, batch: Batch, fragments: DataFrame, gap: timedelta) -> None:
+    """Work out the whole stints of which these are parts, and store the finished ones in place of their stored parts.
+
+    The days that are read again widen, ever faster, until no such stint reaches beyond them.
+    """
+    first_seen, last_seen = F.col("first_seen"), F.col("last_seen")
+    finished = batch.has_passed(last_seen + gap)
+    stints, days, reach = fragments.where(finished), set(), 0
+    while missing := days_spanned(stints, first_seen - gap, last_seen + gap) - days:
+        days, reach = days | with_neighbours(missing, reach) | with_neighbours(missing, -reach), 2 * reach + 1
+        rows = batch.reread(days).join(fragments, "code", "left_semi")
+        with session_setting(rows.sparkSession, _MERGE_SESSIONS_LOCALLY, "true"):
+            stints = materialize(_adjoining(_stints(rows, gap), fragments, gap).where(finished))
+    if days and (corrected := days_spanned(stints, first_seen, last_seen)):
+        table.rewrite(corrected, lambda stored: _adjoining(stored, stints, gap, "left_anti").unionByName(stints))
 
 
 def start_rank_stints(
@@ -96,24 +126,37 @@ def start_rank_stints(
 ) -> StreamingQuery:
     """Append to ``rank_stints`` each finished run of a stock's rows in which none is over ``gap`` after the last.
 
-    A stint is filed under its last day. A row that comes later still can lengthen one or join two; the days from its
-    own onwards are then worked out again, starting from the stints as they stood the day before.
+    Open stints are session windows in Spark's state, and a finished one is filed under its last day. Late rows cannot
+    enter that state, so the fragments that they form are set aside. Whatever adjoins one is worked out again from the
+    inbox, at once if it is finished and otherwise when it finishes.
     """
-    rows, by_day = journal(warehouse, "rank_stints", RANK_JOURNAL), warehouse["daily_stints"]
-    reach = gap.days + 1
-
-    def latest_of(days: Collection[date]) -> DataFrame:
-        return last_rows(by_day.read_partitions(days), ["code", "first_seen"], ["day"])
-
-    def store(progress: Progress, batch: DataFrame) -> None:
-        rows.append(batch.withColumn("day", capture_day()))
-        if first := min(progress.touched, default=None):
-            carried = latest_of(with_neighbours([first], -reach) - {first})
-            stretches = _stretches(rows.read_partitions(rows.written_days(DayRange(first))), gap)
-            by_day.replace(DayRange(first).select(_stints_by_day(stretches.unionByName(carried), gap)))
-        if due := with_neighbours(progress.days_to_publish(by_day, overhang=gap), -reach):
-            days = by_day.written_days(DayRange(min(due)))
-            finished = progress.has_passed(F.col("last_seen") + gap + timedelta.resolution)
-            warehouse["rank_stints"].reconcile(latest_of(days).where(finished), days)
-
-    return start_closing([history], warehouse, "rank_stints", lateness, every, store)
+    table, key = warehouse["rank_stints"], ["code", "first_seen"]
+    set_aside = Table(checkpoint_folder(warehouse, "rank_stints").child("set_aside"), table.schema)
+
+    def days_set_aside(batch: Batch) -> list[date]:
+        """The days of the fragments that can adjoin a stint which this batch finishes."""
+        if not set_aside.folder.exists():
+            return []
+        since = F.least(F.min("first_seen"), moment_literal(batch.previous_watermark)) - gap
+        return set_aside.written_days(DayRange(batch.results.agg(since.cast("date")).first()[0]))
+
+    def store(batch: Batch) -> None:
+        sessions, late = batch.results, _stints(batch.overdue, gap)
+        if batch.overdue_days:
+            with session_setting(warehouse.spark, _MERGE_SESSIONS_LOCALLY, "true"):
+                late = materialize(late)
+            set_aside.append(late)
+        days = days_set_aside(batch)
+        if not (days or batch.overdue_days):
+            batch.publish(table, sessions, key)
+            return
+        waiting = set_aside.read_partitions(days)
+        batch.publish(table, _adjoining(sessions, waiting, gap, "left_anti"), key)
+        unfinished_so_far = waiting.where(F.col("last_seen") + gap > moment_literal(batch.previous_watermark))
+        fragments = late.unionByName(unfinished_so_far).unionByName(_adjoining(sessions, waiting, gap))
+        _correct_stints(table, batch, materialize(fragments), gap)
+
+    with session_setting(warehouse.spark, _MERGE_SESSIONS_LOCALLY, "true"):
+        return start_stateful(
+            warehouse, "rank_stints", [history], lambda rows: _stints(rows, gap), store, _LISTING, lateness, every
+        )

@@ -18,17 +18,29 @@ def checkpoint_folder(warehouse: Warehouse, name: str) -> Folder:
     return warehouse.folder.child(f"streams/{name}")
 
 
-def start_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None, store: Callable[[DataFrame], None]
+def start_numbered_batches(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    every: timedelta | None,
+    store: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``store``, which must be safe to repeat. What it materializes is freed afterwards."""
+    """Hand each micro-batch and its id to ``store``, which must be safe to repeat. Its scratch data is then freed."""
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            store(batch)
+            store(batch, batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_folder(warehouse, name).path)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = writer.option("checkpointLocation", checkpoint_folder(warehouse, name).path)
     if every is None:
-        return writer.trigger(availableNow=True).foreachBatch(handle).start()
-    interval = f"{every // timedelta(milliseconds=1)} milliseconds"
-    return writer.trigger(processingTime=interval).foreachBatch(handle).start()
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
+
+
+def start_batches(
+    stream: DataFrame, warehouse: Warehouse, name: str, every: timedelta | None, store: Callable[[DataFrame], None]
+) -> StreamingQuery:
+    """Like :func:`start_numbered_batches`, for a stream without state, whose batches need no telling apart."""
+    return start_numbered_batches(stream, warehouse, name, every, lambda batch, _: store(batch))
