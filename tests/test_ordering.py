@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import accumulate, pairwise
 
 import pytest
@@ -11,7 +12,7 @@ from tests.brute_force import pagerank
 from tests.support import assert_same_rows, at, records, values
 from tickertide.functions.clock import time_slice
 from tickertide.operators import graphs, ordering, timeline
-from tickertide.operators.matching import find_terms
+from tickertide.operators.matching import find_terms, join_terms
 from tickertide.session import session_setting
 
 EVENTS = "key string, moment timestamp_ntz, id bigint"
@@ -69,13 +70,15 @@ def test_asof_join(frame, forward):
     assert values(joined, "id", "found.id") == [(i, nearest(key, moment)) for key, moment, i in probes]
 
 
-@pytest.mark.parametrize("limit", [4, 1000], ids=["many shards", "one shard"])
-def test_all_terms_are_found_whatever_the_dictionarys_size(frame, limit):
-    texts = ["甲银行与甲银", "*ST乙 .* 🚀辛", "", None, "x" * 5000 + "甲", "a\nb"]
+@pytest.mark.parametrize(
+    "find",
+    [partial(find_terms, shard_characters=4), find_terms, partial(join_terms, width=2), join_terms],
+    ids=["many shards", "one shard", "join on beginnings", "join on whole terms"],
+)
+def test_all_terms_are_found_whatever_the_dictionarys_size(frame, find):
+    texts = ["甲银行与甲银", "*ST乙 .* 🚀辛", "", None, "x" * 5000 + "甲", "a\nb", "a\nb"]
     terms = ["甲银行", "甲银", "甲", "甲", "银行业", ".*", "*ST乙", "🚀辛", "a\nb", "?", "", None]
-    found = find_terms(
-        frame("id int, body string", *enumerate(texts)), "body", frame("term string", *zip(terms)), limit
-    )
+    found = find(frame("id int, body string", *enumerate(texts)), "body", frame("term string", *zip(terms)))
     expected = {(i, term) for i, body in enumerate(texts) for term in terms if body and term and term in body}
     assert values(found, "id", "term") == sorted(expected)
 

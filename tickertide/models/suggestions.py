@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertide.models.topics import CLUSTERS, spread_over, topics_and_phrases
 from tickertide.operators.keywords import newest_for_all_time, watch_lists
-from tickertide.operators.matching import find_terms
+from tickertide.operators.matching import find_terms, join_terms
 from tickertide.operators.ordering import best_rows
 from tickertide.session import materialize
 
@@ -36,7 +36,7 @@ def _profiles(assigned: DataFrame, phrases: DataFrame, clusters: int) -> DataFra
 def _shortest(profiles: DataFrame) -> DataFrame:
     """Drop each phrase that contains another one of the same topic."""
     longer = profiles.select(F.col("phrase").alias("longer"), "topic")
-    parts = find_terms(longer, "longer", profiles.select("phrase")).where(F.col("longer") != F.col("phrase"))
+    parts = join_terms(longer, "longer", profiles.select("phrase")).where(F.col("longer") != F.col("phrase"))
     covered = parts.join(profiles, ["phrase", "topic"], "left_semi").select(F.col("longer").alias("phrase"))
     return profiles.join(covered, "phrase", "left_anti")
 

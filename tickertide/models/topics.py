@@ -8,7 +8,7 @@ from tickertide.functions.arrays import collect_in_order, once, or_empty
 from tickertide.functions.text import SPELT_WORD, han_terms, strip
 from tickertide.models.clusters import fit_centres, nearest_centre
 from tickertide.models.phrases import discover_phrases
-from tickertide.operators.matching import find_terms
+from tickertide.operators.matching import join_terms
 from tickertide.operators.ordering import best_rows, last_rows
 from tickertide.session import materialize, side_by_side
 from tickertide.sources.inputs import no_rows
@@ -88,7 +88,7 @@ def topics_and_phrases(stories: DataFrame, clusters: int = CLUSTERS) -> list[Dat
 
 def spread_over(assigned: DataFrame, phrases: DataFrame, *groups: str) -> DataFrame:
     """Per phrase and group of news the ``texts`` containing it, and their ``share`` of the phrase's ``total``."""
-    counts = find_terms(assigned, "digest", phrases).groupBy("phrase", *groups).agg(F.count("*").alias("texts"))
+    counts = join_terms(assigned, "digest", phrases).groupBy("phrase", *groups).agg(F.count("*").alias("texts"))
     totalled = counts.withColumn("total", F.sum("texts").over(Window.partitionBy("phrase")))
     return totalled.withColumn("share", F.col("texts") / F.col("total"))
 

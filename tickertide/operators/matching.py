@@ -1,7 +1,8 @@
-"""Finding every term of a dictionary in every text, with Aho-Corasick automata.
+"""Finding every term of a dictionary in every text.
 
-A text is scanned once per shard of the dictionary, whatever the number and length of the terms in it. Shards have a
-bounded size and are used one after another, so no machine ever holds more than one.
+Lists that people or exchanges keep become Aho-Corasick automata. A text is scanned once per shard of such a dictionary,
+whatever the number and length of the terms in it. Shards have a bounded size and are used one after another, so no
+machine ever holds more than one. A vocabulary that is learnt from the texts grows with them, and is joined instead.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.clock import moment_literal
-from tickertide.session import Steps
+from tickertide.session import Steps, materialize
 
 # An automaton takes about 50 bytes per character, so this allows some 100 MB: dozens of markets' stock names.
 SHARD_CHARACTERS = 2_000_000
@@ -92,3 +93,19 @@ def find_terms(texts: DataFrame, column: str, terms: DataFrame, shard_characters
     distinct = (row[0] for row in terms.where(F.col(term) != "").distinct().toLocalIterator(prefetchPartitions=True))
     matched = with_matches(texts, F.col(column), moment_literal(datetime.min), [Dictionary(distinct)], shard_characters)
     return matched.select(*texts.columns, F.explode("matches").alias(term))
+
+
+def join_terms(texts: DataFrame, column: str, terms: DataFrame, width: int = 4) -> DataFrame:
+    """The rows of :func:`find_terms` for a vocabulary of any size, of which nothing passes through Spark's driver.
+
+    A text's runs of up to ``width`` characters are joined with the terms' beginnings, and each term that this turns up
+    is then looked for in the text. A digest stands in for the text until then, so it is shuffled once at most.
+    """
+    (term,) = terms.columns
+    heads = materialize(terms.where(F.col(term) != "").distinct().withColumn("_run", F.substring(term, 1, width)))
+    digested = texts.withColumn("_digest", F.unhex(F.sha2(column, 256)))
+    longest = F.array_distinct(F.regexp_extract_all(column, F.lit(f"(?s)(?=(.{{1,{width}}}))."), 1))
+    beginnings = F.array(*(F.substring("_longest", 1, length) for length in range(1, width + 1)))
+    runs = digested.select("_digest", F.explode_outer(longest).alias("_longest"))
+    suspects = runs.withColumn("_run", F.explode(beginnings)).join(heads, "_run").select("_digest", term).distinct()
+    return digested.join(suspects, "_digest").where(F.contains(column, term)).select(*texts.columns, term)
