@@ -29,6 +29,10 @@ from tickertide.plans.sentiment import update_verdict_timeline
 from tickertide.queries import news_sql
 from tickertide.queries.sentiment import factor_portfolio_returns
 from tickertide.research import attention, factors, keywords, news, quality
+from tickertide.research.flows import capital_flows
+from tickertide.research.grounding import trace_focus_texts
+from tickertide.research.themes import theme_attention
+from tickertide.sources.inputs import input_path
 
 A, B, C = "000001", "000002", "000003"
 SCORES = "report_day date, code string, sentiment string, score int"
@@ -174,13 +178,99 @@ def test_a_daily_panel_run_needs_no_capture_of_long_ago(warehouse, tmp_path):
 
     old = {"forum_titles": [(1, at(1), A, "甲", 1, "旧帖")], "rank_history": [(1, at(1), 1, 1, A, "旧名", 0.0)]}
     write_factor_panel(warehouse, write_inputs(tmp_path / "then", quote_replies=[quote(15)], **old))
-    titles = [(2, at(19), A, "甲", 1, "旧帖"), (3, at(19), A, "甲", 2, "新帖"), (4, at(2), A, "甲", 1, "not read")]
+    titles = [(2, at(19), A, "甲", 1, "旧帖"), (3, at(19), A, "甲", 2, "新帖")]
     items = [(1, at(19), "n", None, "旧名上涨")]
     recent = write_inputs(tmp_path / "now", forum_titles=titles, news_items=items, quote_replies=[quote(20)])
     write_factor_panel(warehouse, recent, DayRange(day(20), day(20)))
     panel = warehouse["factor_panel"].read(DayRange(day(20), day(20)))
     assert values(panel, "titles", "fresh_titles", "mentions", "day_return") == [(2, 1, 1, 0.25)]
-    assert "not read" not in values(warehouse["title_debuts"].read(), "title")
+
+
+def test_captures_stored_ten_days_late_reach_the_panel_and_old_files_stay_unread(warehouse, frame, tmp_path):
+    def store(**tables):
+        for name, rows in tables.items():
+            frame(name, *rows).coalesce(1).write.mode("append").parquet(input_path(tmp_path, name))
+
+    def quote(number, moment, price):
+        return number, moment, f"sz{A}", 200, quote_body("甲", "8", price, day(9))
+
+    store(
+        forum_titles=[(5, at(8), A, "甲", 1, "旧帖"), (6, at(8), A, "甲", 2, "新帖")],
+        rank_history=[(5, at(8), 1, 1, A, "甲", 0.0)],
+        quote_replies=[quote(5, at(9), "9"), (6, at(20), f"sz{A}", None, None)],
+        news_items=[(1, at(8), "n", None, "旧名上涨")],
+        model_replies=[],
+    )
+    write_factor_panel(warehouse, tmp_path)
+    store(
+        forum_titles=[(1, at(2), A, "甲", 1, "旧帖")],
+        rank_history=[(1, at(2), 1, 1, A, "旧名", 0.0)],
+        quote_replies=[quote(1, at(10), "10")],
+    )
+
+    def peek(unread):
+        raise LookupError(values(unread, "title_id"))
+
+    with pytest.raises(LookupError, match=r"^\[1\]$"):
+        warehouse.catch_up("title_debuts", tmp_path, "forum_titles", peek)
+    one_day = DayRange(day(9), day(9))
+    write_factor_panel(warehouse, tmp_path, one_day)
+    panel = warehouse["factor_panel"].read(one_day)
+    assert values(panel, "titles", "fresh_titles", "mentions", "day_return") == [(2, 1, 1, 0.25)]
+    assert values(warehouse["title_debuts"].read(), "day", "title") == [(day(2), "旧帖"), (day(8), "新帖")]
+
+
+def test_a_theme_keeps_a_stock_for_its_span_and_takes_the_next_mornings_verdicts(frame):
+    gold = [(number, day(number), "黄金") for number in (1, 2, 3)]
+    hits = frame("item_id bigint, day date, target string", *gold, (9, day(2), "原油"))
+    mentions = frame("item_id bigint, day date, code string", (1, day(1), A), (2, day(2), B), (8, day(2), C))
+    presence = frame("day date, code string, presence double", (day(2), A, 0.5), (day(2), B, 0.25), (day(2), C, 1.0))
+    scores = frame(SCORES, (day(3), A, "bullish", 1), (day(3), B, "neutral", 0), (day(2), A, "bearish", -1))
+    found = theme_attention(hits, mentions, presence, scores, basket_days=2)
+    assert values(found, "day", "target", "hits", "codes", "ranked", "attention", "judged", "net_sentiment") == [
+        (day(1), "黄金", 1, [A], 0, 0.0, 1, -1.0),
+        (day(2), "原油", 1, [], 0, 0.0, 0, None),
+        (day(2), "黄金", 1, [A, B], 2, 0.75, 2, 0.5),
+        (day(3), "黄金", 1, [B], 0, 0.0, 0, None),
+    ]
+
+
+def test_the_markets_state_is_that_of_the_days_before_and_a_flat_one_is_down(frame):
+    market = {1: 0.25, 4: -0.25, 5: 0.5, 6: 0.0, 7: -0.5}
+    lead = {1: 0.5, 4: 0.5, 5: 0.125, 6: 0.25, 7: 0.375}
+    returns = [(day(n), code, market[n] + side * lead[n]) for n in market for code, side in ((A, 1), (B, -1))]
+    scores = [*((day(n), A, "bullish", 1) for n in range(1, 9)), (day(7), B, "bearish", -1), (day(7), C, "neutral", 0)]
+    found = factors.returns_by_market_state(frame(SCORES, *scores), frame(RETURNS, *returns), state_days=2)
+    assert values(found, "state", "sentiment", "observations", "mean_excess", "sd_excess") == [
+        ("down", "bullish", 1, 0.125, None),
+        ("up", "bearish", 1, -0.375, None),
+        ("up", "bullish", 2, 0.3125, pytest.approx(0.125 / math.sqrt(2))),
+    ]
+
+
+def test_a_flow_is_the_last_reading_and_its_run_outlasts_days_without_one(frame):
+    heats = [(1, A, 9.0), (1, A, 3.0), (1, A, 0.0), (1, B, -1.0), (2, A, math.nan), (3, A, 2.0), (4, A, -5.0)]
+    rows = [(row_id, at(number), 1, 1, code, "甲", heat) for row_id, (number, code, heat) in enumerate(heats)]
+    scores = frame(SCORES, (day(2), A, "bearish", -1), (day(2), B, "bearish", -1), (day(4), A, "neutral", 0))
+    found = capital_flows(history_snapshots(frame("rank_history", *rows * 2)), scores)
+    assert values(found, *found.columns) == [
+        (day(1), A, 2, 3.0, 0.75, 1, -1, True),
+        (day(1), B, 1, -1.0, -0.25, 1, -1, False),
+        (day(3), A, 1, 2.0, 1.0, 2, 0, None),
+        (day(4), A, 1, -5.0, -1.0, 1, None, None),
+    ]
+
+
+def test_a_focus_text_is_traced_to_the_newest_of_its_closest_sources(frame):
+    texts = [(1, "黄金大涨停 1.5 与 1.50，9. 9"), (1, "7"), (2, "黄金 7")]
+    rows = [(1, pos, day(number), text) for pos, (number, text) in enumerate(texts, 1)]
+    sources = [(day(1), n, 10 * n, "黄金", text) for n, text in enumerate(["黄金大 1.50", "金大涨 11.5", "黄金 7"], 1)]
+    found = trace_focus_texts(
+        frame("reply_id bigint, pos int, report_day date, focus_text string", *rows),
+        frame("report_day date, place int, item_id bigint, target string, content string", *sources),
+    )
+    traced = [(1, 20, 0.5, ["1.5", "9"]), (2, None, 0.0, []), (3, None, 0.0, ["7"])]
+    assert values(found, "pos", "item_id", "support", "unsourced_figures") == traced
 
 
 @pytest.mark.parametrize("dataset", ["medium", "odd"])

@@ -31,16 +31,16 @@ from tickertide.plans.warehouse import LAYOUT, Warehouse
 from tickertide.queries import common
 from tickertide.queries.catalog import all_queries
 from tickertide.session import build_session, materialize, scratch_scope
-from tickertide.sources import archive
+from tickertide.sources.archive_folder import read_archive_folder
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import INPUT_SCHEMAS, input_path, read_captures, read_input, read_keywords
 from tickertide.sources.remote import CallPolicy
-from tickertide.streaming.closing import DEFAULT_LATENESS
 from tickertide.streaming.forum import start_forum_comments, start_ranked_crawls
 from tickertide.streaming.inbox import Inbox
 from tickertide.streaming.news import start_keyword_summary, start_news_monitor, start_poll_summary
 from tickertide.streaming.ranking import start_attention_windows, start_rank_radar, start_rank_stints
 from tickertide.streaming.sentiment import start_current_sentiment
+from tickertide.streaming.watermarks import DEFAULT_LATENESS
 
 _LOADERS = {
     "quote_replies": ranking.apply_quote_load,
@@ -210,6 +210,11 @@ def _panel(run: _Run) -> None:
     research.write_factor_panel(run.warehouse, run.options.input, run.days)
 
 
+def _forecast(run: _Run) -> None:
+    """Write each trading day's forecast of the stocks' returns over the market's."""
+    research.write_return_forecasts(run.warehouse, run.options.input, run.days)
+
+
 def _themes(run: _Run) -> None:
     """Write each watched keyword's stocks with their popularity and sentiment."""
     research.write_theme_attention(run.warehouse, run.options.input, read_keywords(run.spark, run.keywords), run.days)
@@ -247,7 +252,7 @@ def _moods(run: _Run) -> None:
 
 def _import(run: _Run) -> None:
     """Load the pipe-separated files below a folder into tables."""
-    files = materialize(archive.read_archive_folder(run.spark, run.options.files))
+    files = materialize(read_archive_folder(run.spark, run.options.files))
     for table in exchange.ARCHIVE_TABLES:
         exchange.import_archive(run.warehouse, files, table)
 
@@ -255,7 +260,7 @@ def _import(run: _Run) -> None:
 def _merge_ranks(run: _Run) -> None:
     """Merge the ranking history and the ranking files below a folder into one table of observations."""
     exchange.store_rank_observations(run.warehouse, common.snapshots(run.spark, run.options.input, run.days))
-    exchange.merge_archived_ranks(run.warehouse, archive.read_archive_folder(run.spark, run.options.files))
+    exchange.merge_archived_ranks(run.warehouse, read_archive_folder(run.spark, run.options.files))
 
 
 def _export(run: _Run) -> None:
@@ -275,7 +280,7 @@ def _query(run: _Run) -> None:
 
 # Each stream's start function and its arguments after the warehouse.
 _STREAMS = {
-    "news": (start_news_monitor, lambda run: (run.inbox("news_polls"), run.keywords)),
+    "news": (start_news_monitor, lambda run: (run.inbox("news_polls"), run.keywords, run.options.lateness)),
     "news-and-summary": (start_poll_summary, lambda run: (run.inbox("news_polls"), run.keywords)),
     "summary": (start_keyword_summary, lambda run: (run.inbox("news_items"), run.keywords, run.options.lateness)),
     "radar": (start_rank_radar, lambda run: (run.inbox("rank_polls"), run.options.input)),
@@ -308,8 +313,10 @@ _SERVICES = ("quote", "page", "chat")
 _POLICY_OPTIONS = {
     "header": {"type": _header, "action": "append", "help": "a request header as 'Name: value'; may be repeated"},
     "timeout": {"type": float, "help": "seconds to wait for an answer"},
-    "pause": {"type": float, "help": "seconds that a worker waits between its calls"},
+    "pause": {"type": float, "help": "seconds between calls to one host, by all workers together"},
     "workers": {"type": int, "help": "calls at the same time"},
+    "attempts": {"type": int, "help": "most calls for a request that times out or finds the service busy"},
+    "backoff": {"type": float, "help": "seconds before the second attempt; each further wait is twice as long"},
 }
 
 _OPTIONS = {
@@ -331,7 +338,7 @@ _OPTIONS = {
     "--quote-url": {"default": QUOTE_URL, "help": "what precedes a stock's symbol in its quote's address"},
     "--forum-url": {"default": FORUM_URL, "help": "what precedes a stock's symbol in its forum's address"},
     "--every": {"type": _seconds, "help": "seconds between batches; default: take what has arrived, then stop"},
-    "--lateness": {"type": _seconds, "default": DEFAULT_LATENESS, "help": "seconds to wait before publishing"},
+    "--lateness": {"type": _seconds, "default": DEFAULT_LATENESS, "help": "seconds that a window stays open longer"},
 }
 
 _DAYS = "--first-day --last-day"
@@ -350,6 +357,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str]] = {
     "outbox": (_outbox, f"--input {_DAYS}"),
     "backfill": (_backfill, f"--input {_DAYS}"),
     "panel": (_panel, f"--input {_DAYS}"),
+    "forecast": (_forecast, f"--input {_DAYS}"),
     "themes": (_themes, f"--input {_DAYS} --keywords"),
     "timeline": (_timeline, f"--input {_DAYS}"),
     "load": (_load, "table --rows --input --keywords"),

@@ -35,8 +35,8 @@ def daily_names(quotes: DataFrame) -> DataFrame:
     return parse_quote_names(quotes).groupBy("day", "symbol").agg(last_name)
 
 
-def closing_quotes(quotes: DataFrame) -> DataFrame:
-    """Per code and trading day the prices of the last quote that has two positive ones and a valid date."""
+def quoted_prices(quotes: DataFrame) -> DataFrame:
+    """The prices of every quote that has two positive ones and a valid trading day."""
     fields = F.split(F.regexp_extract("body", r'\A[^"]*+"([^"]*+)"', 1), ",")
     # The explode keeps the filters below from being pushed through, and from splitting each body once per filter.
     split = quotes.where(succeeded()).select("*", F.explode(F.array(fields)).alias("fields"))
@@ -48,8 +48,12 @@ def closing_quotes(quotes: DataFrame) -> DataFrame:
         decimal_number(F.get("fields", _PREV_CLOSE_FIELD), exponent=False).alias("prev_close"),
         decimal_number(F.get("fields", _LAST_PRICE_FIELD), exponent=False).alias("last_price"),
     )
-    usable = prices.where(F.col("trade_day").isNotNull() & (F.col("prev_close") > 0) & (F.col("last_price") > 0))
-    return last_per_trade_day(usable)
+    return prices.where(F.col("trade_day").isNotNull() & (F.col("prev_close") > 0) & (F.col("last_price") > 0))
+
+
+def closing_quotes(quotes: DataFrame) -> DataFrame:
+    """Per code and trading day the last of the :func:`quoted_prices`."""
+    return last_per_trade_day(quoted_prices(quotes))
 
 
 def last_per_trade_day(prices: DataFrame) -> DataFrame:

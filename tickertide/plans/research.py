@@ -1,12 +1,11 @@
 """The jobs that keep the tables which research reads."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.days import ALL_DAYS, DayRange
 from tickertide.functions.stocks import market_or_other
+from tickertide.models.returns import forecast_returns, morning_signals
 from tickertide.operators import news, quotes, ranking, replies
 from tickertide.plans.warehouse import Warehouse
 from tickertide.research.attention import daily_attention
@@ -16,41 +15,44 @@ from tickertide.research.news import stock_mentions
 from tickertide.research.themes import BASKET_DAYS, theme_attention
 from tickertide.session import materialize, scratch_scope, side_by_side
 from tickertide.sources.inputs import read_captures, read_input, spread
+from tickertide.sources.tables import Table, partition_values
 
-# Collectors have been seen to store a capture up to three days after they made it.
-_STORAGE_DELAY = timedelta(days=3)
 _ATTENTION_IN_PANEL = ["day", "code", "snapshots", "best_rank"]
 
 
-def _catch_up(warehouse: Warehouse, input_dir: str, days: DayRange) -> None:
-    """Add to the tables that stand for the whole history: first days of titles, stock names and closing quotes.
+def _merge_title_debuts(table: Table, forum_titles: DataFrame) -> None:
+    """Keep each title under its first day alone: add the new ones, and move those that a late crawl saw earlier."""
+    key, known_day = ["code", "title"], F.col("known_day")
+    table.recover()
+    compared = title_debuts(forum_titles).join(table.read().withColumnRenamed("day", "known_day"), key, "left")
+    debuts = compared.where(known_day.isNull() | (F.col("day") < known_day))
+    if table.folder.exists():
+        debuts = materialize(debuts)
+        if outdated := partition_values(debuts, "known_day") - {None}:
+            table.rewrite(outdated, lambda stored: stored.join(debuts, key, "left_anti"))
+    table.append(debuts)
+
 
-    The first run reads everything. Later ones read ``days`` and whatever can have been stored since the last.
-    """
-    ledger = warehouse.folder.child("ledger/history")
-    reached = ledger.read_note("reached")
+def _catch_up(warehouse: Warehouse, input_dir: str) -> None:
+    """Add all that was stored since the last run, however old, to the tables that stand for the whole history."""
 
-    def captures(name: str) -> DataFrame:
-        rows = read_input(warehouse.spark, input_dir, name)
-        if not reached:
-            return rows
-        recent = DayRange(first=date.fromisoformat(reached) - _STORAGE_DELAY)
-        return rows.where(days.covers(rows, "ingest_ts") | recent.covers(rows, "ingest_ts"))
+    def add_titles(forum_titles: DataFrame) -> None:
+        _merge_title_debuts(warehouse["title_debuts"], forum_titles)
 
-    def add(table: str, rows: DataFrame, *key: str) -> None:
-        warehouse[table].insert_new(rows.withColumn("market", market_or_other(F.col("code"))), key)
+    def add_names(rank_history: DataFrame) -> None:
+        names = ranking.history_snapshots(rank_history).select("code", "name").distinct()
+        warehouse["known_names"].insert_new(names.withColumn("market", market_or_other(F.col("code"))), names.columns)
 
-    names = ranking.history_snapshots(captures("rank_history")).select("code", "name").distinct()
-    quoted = captures("quote_replies")
-    *_, last_day = side_by_side(
+    def add_prices(quote_replies: DataFrame) -> None:
+        closing = quotes.closing_quotes(spread(quote_replies))
+        warehouse["closing_quotes"].insert_new(closing, ["quote_id"], partitions=closing)
+
+    side_by_side(
         warehouse.spark,
-        lambda: add("title_debuts", title_debuts(captures("forum_titles")), "code", "title", "day"),
-        lambda: add("known_names", names, "code", "name"),
-        lambda: add("closing_quotes", quotes.closing_quotes(spread(quoted)), "quote_id"),
-        lambda: DayRange(last=date.today()).select(quoted, "ingest_ts").agg(F.max("ingest_ts").cast("date")).first()[0],
+        lambda: warehouse.catch_up("title_debuts", input_dir, "forum_titles", add_titles),
+        lambda: warehouse.catch_up("known_names", input_dir, "rank_history", add_names),
+        lambda: warehouse.catch_up("closing_quotes", input_dir, "quote_replies", add_prices),
     )
-    if last_day:
-        ledger.write_note("reached", str(last_day))
 
 
 def _daily_sentiment(warehouse: Warehouse, input_dir: str, report_days: DayRange) -> DataFrame:
@@ -68,16 +70,15 @@ def write_factor_panel(warehouse: Warehouse, input_dir: str, days: DayRange = AL
     )
     _, sentiment, attention = side_by_side(
         warehouse.spark,
-        lambda: _catch_up(warehouse, input_dir, signal_days),
+        lambda: _catch_up(warehouse, input_dir),
         lambda: materialize(_daily_sentiment(warehouse, input_dir, days).select("report_day", "code", "score")),
         lambda: materialize(daily_attention(ranking.history_snapshots(history)).select(_ATTENTION_IN_PANEL)),
     )
-    closing = quotes.last_per_trade_day(days.select(warehouse["closing_quotes"].read(), "trade_day"))
-    debuts = warehouse["title_debuts"].read().groupBy("code", "title").agg(F.min("day").alias("day"))
+    closing = quotes.last_per_trade_day(warehouse["closing_quotes"].read(days))
     panel = factor_panel(
         sentiment=sentiment,
         attention=attention,
-        activity=fresh_titles(titles, debuts),
+        activity=fresh_titles(titles, warehouse["title_debuts"].read(signal_days)),
         mentions=stock_mentions(news.dedup_news(items), warehouse["known_names"].read()),
         returns=quotes.returns_of(closing),
     )
@@ -104,3 +105,17 @@ def write_theme_attention(
         basket_days=basket_days,
     )
     table.replace(days.select(themes), covering=table.written_days(days))
+
+
+@scratch_scope()
+def write_return_forecasts(warehouse: Warehouse, input_dir: str, days: DayRange = ALL_DAYS) -> None:
+    """Replace some report days of ``return_forecasts``. Each day's model is learnt from all the history before it."""
+    spark, table = warehouse.spark, warehouse["return_forecasts"]
+    signals = morning_signals(
+        snapshots=ranking.history_snapshots(read_input(spark, input_dir, "rank_history")),
+        titles=read_input(spark, input_dir, "forum_titles"),
+        stories=news.dedup_news(read_input(spark, input_dir, "news_items")),
+        verdicts=replies.verdicts_in(replies.parse_analysis(read_captures(spark, input_dir, "model_replies"))),
+    )
+    forecasts = forecast_returns(signals, read_captures(spark, input_dir, "quote_replies"))
+    table.replace(days.select(forecasts, "report_day"), covering=table.written_days(days))

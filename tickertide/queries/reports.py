@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.operators import briefing, news, prompts
-from tickertide.operators.replies import reply_text
+from tickertide.operators.replies import explode_news_focus, reply_text
 from tickertide.plans import reports as jobs
 from tickertide.plans.analysis import analyse_whole_market
 from tickertide.plans.backfill import backfill, daily_overview
 from tickertide.plans.calls import CHAT_URL_SETTING, ChatClient, ask_model
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
+from tickertide.research.grounding import trace_focus_texts
 from tickertide.session import materialize, shared_root, side_by_side
 from tickertide.sources.inputs import read_input
 
@@ -26,6 +27,12 @@ def report_recent_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.select("report_day", F.col("place").alias("pos"), "item_id", "datetime", "content", "target")
 
 
+def focus_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each focus text's closest item among the news that the model was given, and the figures that none holds."""
+    focus = explode_news_focus(common.analyses(spark, data_dir))
+    return trace_focus_texts(focus, briefing.recent_news(common.hits(spark, data_dir)))
+
+
 def resolve_rank_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day whose ranking each report uses."""
     return briefing.resolve_rank_day(common.snapshots(spark, data_dir))

@@ -3,7 +3,7 @@
 from tickertide.queries.common_sql import RANK_ROWS
 from tickertide.queries.forum_sql import CONCAT_COMMENT_BLOCKS
 from tickertide.queries.news_sql import NEWS_KEYWORD_HITS
-from tickertide.queries.sentiment_sql import REPLY_TEXTS
+from tickertide.queries.sentiment_sql import NEWS_FOCUS_ITEMS, REPLY_TEXTS
 
 NEWS_LOOKBACK = f"""
 WITH hits AS ({NEWS_KEYWORD_HITS})
@@ -19,6 +19,26 @@ FROM (
 )
 """
 
+_TERMS_AND_FIGURES = r"""
+list_distinct([text[n:n + 1] FOR n IN range(1, length(text))
+               IF regexp_full_match(text[n:n + 1], '[\x{4e00}-\x{9fff}]{2}')]) AS terms,
+regexp_extract_all(text, '[0-9]+(\.[0-9]+)*') AS figures
+"""
+
+FOCUS_SOURCE_CHECK = f"""
+WITH focus AS (SELECT *, {_TERMS_AND_FIGURES} FROM (SELECT *, focus_text AS text FROM ({NEWS_FOCUS_ITEMS}))),
+sources AS (SELECT *, {_TERMS_AND_FIGURES} FROM (SELECT *, content AS text FROM ({REPORT_RECENT_NEWS}))),
+closest AS (
+    SELECT reply_id, f.pos, item_id, target, len(list_intersect(f.terms, s.terms)) / len(f.terms) AS support
+    FROM focus f JOIN sources s USING (report_day) WHERE list_has_any(f.terms, s.terms)
+    QUALIFY row_number() OVER (PARTITION BY reply_id, f.pos ORDER BY support DESC, s.pos DESC) = 1
+), given AS (SELECT report_day, flatten(list(figures)) AS known FROM sources GROUP BY ALL)
+SELECT reply_id, pos, report_day, item_id, target, coalesce(support, 0) AS support,
+       list_sort([figure FOR figure IN list_distinct(figures) IF NOT list_contains(coalesce(known, []), figure)])
+           AS unsourced_figures
+FROM focus LEFT JOIN closest USING (reply_id, pos) LEFT JOIN given USING (report_day)
+"""
+
 _USABLE_RANKS = f"""
 WITH ranks AS ({RANK_ROWS}), early AS (SELECT *, day AS report_day FROM ranks WHERE hour(ingest_ts) < 6)
 SELECT * FROM early UNION ALL SELECT *, day + 1 FROM ranks WHERE day + 1 NOT IN (SELECT report_day FROM early)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickertide.operators import replies
 from tickertide.plans.loads import in_storage_order
-from tickertide.plans.research import write_factor_panel, write_theme_attention
+from tickertide.plans.research import write_factor_panel, write_return_forecasts, write_theme_attention
 from tickertide.plans.sentiment import apply_reply_load, update_verdict_timeline
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.research import attention, factors, premiums, quality
+from tickertide.research import attention, factors, flows, grounding, premiums, quality
 from tickertide.research.news import stock_mentions
 from tickertide.session import materialize
 from tickertide.sources.inputs import read_captures, read_input
@@ -138,3 +138,15 @@ def theme_attention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     write_theme_attention(warehouse, data_dir, common.keyword_files(spark, data_dir))
     return warehouse["themes"].read()
+
+
+def capital_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money flow of large investors per day and ranked stock, and whether forum sentiment runs against it."""
+    return flows.capital_flows(common.snapshots(spark, data_dir), common.daily_sentiment(spark, data_dir))
+
+
+def return_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each trading day's forecast of excess returns, learnt only from what was known at its open."""
+    warehouse = Warehouse.temporary(spark)
+    write_return_forecasts(warehouse, data_dir)
+    return warehouse["return_forecasts"].read()

@@ -1,6 +1,6 @@
 """The results of the reply and factor queries, stated in DuckDB SQL over the input tables."""
 
-from tickertide.queries.common_sql import SPACES
+from tickertide.queries.common_sql import RANK_ROWS, SPACES
 from tickertide.queries.forum_sql import COMMENT_BLOCKS, FORUM_FRESH_TITLES
 from tickertide.queries.news_sql import NEWS_KEYWORD_HITS, NEWS_STOCK_MENTIONS
 from tickertide.queries.ranking_sql import DAILY_STOCK_RETURNS, HOT_LIST_STREAKS, STOCK_ATTENTION_DAILY
@@ -254,3 +254,27 @@ LEFT JOIN ({STOCK_ATTENTION_DAILY}) a ON a.code = s.code AND a.day = report_day
 LEFT JOIN (SELECT day, code, count(*) AS mentions FROM ({NEWS_STOCK_MENTIONS}) GROUP BY ALL) m
        ON m.code = s.code AND m.day = report_day - 1
 """
+
+CAPITAL_FLOW_JOB = f"""
+WITH flows AS (
+    SELECT day, code, count(*) AS readings, last(heat ORDER BY ingest_ts, row_id) AS flow
+    FROM ({RANK_ROWS}) WHERE heat <> 0 AND isfinite(heat) GROUP BY ALL
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY day)
+              - row_number() OVER (PARTITION BY code, sign(flow) ORDER BY day) AS run
+    FROM flows
+)
+SELECT day, runs.code, readings, flow, flow / sum(abs(flow)) OVER (PARTITION BY day) AS flow_share,
+       row_number() OVER (PARTITION BY runs.code, sign(flow), run ORDER BY day)::INT AS run_days,
+       score, nullif(score, 0) * sign(flow) < 0 AS divergent
+FROM runs LEFT JOIN ({UPSERT_STOCK_SENTIMENT}) s ON s.code = runs.code AND s.report_day = day + 1
+"""
+
+FORECAST_TARGETS = f"""
+WITH outcomes AS ({_EXCESS_RETURNS}), watched AS (
+    SELECT ingest_ts::DATE + 1 AS trade_day, code FROM rank_history
+    UNION SELECT ingest_ts::DATE + 1, code FROM forum_titles
+)
+SELECT trade_day AS report_day, code, excess AS excess_return FROM watched LEFT JOIN outcomes USING (trade_day, code)
+WHERE trade_day IN (SELECT trade_day FROM outcomes)
+"""
