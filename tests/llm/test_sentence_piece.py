@@ -1,7 +1,10 @@
 """The vectorised tokenizer against the SentencePiece library."""
 
 import random
+from itertools import pairwise
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import piece_library
 from tests.llm.support import plan_of
 from tests.support import values
+from tickertide.llm import piece_merges
 from tickertide.llm.sentence_piece import decode_documents, encode_documents, load_piece_model
 
 FRAGMENTS = [*" ▁a=-\n\r\0é梦🧪", " " * 15, "the", "ing", ");", "<s>", "<0x41>", "12"]
@@ -50,6 +54,36 @@ def test_every_piece_and_endless_words_are_encoded_exactly(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+@pytest.mark.parametrize("unit", [" ", "a", "=", "the"])
+def test_an_endless_run_takes_few_rounds_wherever_it_starts_and_ends(model, library, unit):
+    text = f"x{unit * 120_000}word"
+    with patch.object(piece_merges, "_due_merges", wraps=piece_merges._due_merges) as one_round:
+        assert model.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+    assert one_round.call_count < 1000
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 5), min_size=6, max_size=20),
+    st.lists(st.text("ab", min_size=1, max_size=40), min_size=1, max_size=3),
+    st.sampled_from([1, 3, 99]),
+)
+def test_rounds_and_seams_equal_merging_one_pair_at_a_time_whatever_the_ranks(ranks, words, stretch):
+    def one_at_a_time(parts):
+        while due := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+            at = min(due)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    ids = {piece: number for number, piece in enumerate(["a", "b", *ranks])}
+    merges = [(ids[a], ids[b], ids[a + b], ranks[a + b]) for a in ids for b in ids if a + b in ranks]
+    symbols, heads = zip(*((ids[letter], at == 0) for word in words for at, letter in enumerate(word)))
+    with patch.object(piece_merges, "_STRETCH", stretch):
+        merged = piece_merges.merge_words(piece_merges.MergeTable.of(merges), np.array(symbols), np.array(heads))
+    expected = [ids[piece] for word in words for piece in one_at_a_time(list(word))]
+    assert merged[merged != piece_merges.GONE].tolist() == expected
+
+
 def test_documents_that_repeat_or_lack_an_id_make_the_round_trip(spark, documents, model):
     rows = [(None, "No id"), (1, " twice "), (1, " twice "), (2, "")]
     decoded = decode_documents(encode_documents(documents(*rows, (3, None)), model), model)

@@ -1,17 +1,16 @@
 """Byte-pair merging of many words at once, on flat arrays of symbol ids."""
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
 
-from tickertide.llm.buffers import runs
+from tickertide.llm.buffers import offsets_of, run_heads, runs
 
 GONE = -1
 
 _NO_RANK = np.iinfo(np.int32).max
-# A word takes one round per merge, so rounds would cost an endless word the square of its length.
-_LONGEST_IN_ROUNDS = 512
+# A multiple of the usual lengths of a vocabulary's longest pieces, so that seams in an endless run tend to hold.
+_STRETCH = 240
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,64 +37,88 @@ class MergeTable:
         entries = np.searchsorted(self.keys, keys)
         return np.where(self.keys[entries] == keys, entries, -1)
 
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.ranks[self.find(left, right)]
 
-def _merge_in_rounds(table: MergeTable, symbols: np.ndarray, place: np.ndarray, heads: np.ndarray) -> None:
-    """In each round, every word merges the leftmost of its lowest-ranked pairs. Finished words leave the arrays.
 
-    ``place`` lists the symbols still in play and ``heads`` marks those that begin a word. A symbol's pair is the one
-    that it forms with its right neighbour; only the pairs beside a merge are looked up again.
+def _due_merges(
+    table: MergeTable, symbols: np.ndarray, heads: np.ndarray, pairs: np.ndarray, lowest: np.ndarray
+) -> np.ndarray:
+    """Of the places of each word's lowest-ranked pairs, those that merging them one at a time would come to in a row.
+
+    Of pairs that overlap, that is every other one from the left. And it ends with the first merge that makes a pair
+    of no higher rank, since that pair would come next.
+    """
+    starts, sizes = runs(run_heads(lowest - np.arange(len(lowest))))
+    left = lowest[(lowest - np.repeat(lowest[starts], sizes)) % 2 == 0]
+    first_in_word, made = run_heads(np.cumsum(heads)[left]), table.pieces[pairs[left]]
+
+    followed = np.flatnonzero(~first_in_word[1:])
+    at, piece = left[followed], made[followed]
+    before = np.where(left[followed - 1] == at - 2, made[followed - 1], symbols[at - 1])
+    new_rank = np.minimum(np.where(heads[at], _NO_RANK, table.rank(before, piece)), table.rank(piece, symbols[at + 2]))
+    overtaken = np.zeros(len(left), np.intp)
+    overtaken[followed + 1] = new_rank <= table.ranks[pairs[at]]
+    so_far = np.cumsum(overtaken)
+    return left[so_far == np.maximum.accumulate(so_far * first_in_word)]
+
+
+def _merge_in_rounds(table: MergeTable, symbols: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """In each round every word merges its lowest-ranked pairs, and the words that have no pair left leave the arrays.
+
+    ``heads`` marks the symbols that begin a word. A symbol's pair is the one that it forms with its right neighbour;
+    only the pairs beside a merge are looked up again.
     """
+    merged, place = symbols.copy(), np.arange(len(symbols))
     pairs, stale = np.full(len(place), -1), np.ones(len(place), bool)
     while place.size:
+        symbols = merged[place]
         pairs[stale] = -1
         renewed = np.flatnonzero(stale[:-1] & ~heads[1:])
-        pairs[renewed] = table.find(symbols[place[renewed]], symbols[place[renewed + 1]])
+        pairs[renewed] = table.find(symbols[renewed], symbols[renewed + 1])
 
-        starts, lengths = runs(heads)
-        best = np.minimum.reduceat(table.ranks[pairs] << 32 | np.arange(len(place)), starts)
-        unfinished = best >> 32 != _NO_RANK
-        left = best[unfinished] & 0xFFFFFFFF
-        symbols[place[left]], symbols[place[left + 1]] = table.pieces[pairs[left]], GONE
+        (starts, lengths), ranks = runs(heads), table.ranks[pairs]
+        best = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
+        stays = best != _NO_RANK
+        left = _due_merges(table, symbols, heads, pairs, np.flatnonzero(stays & (ranks == best)))
+        merged[place[left]], merged[place[left + 1]] = table.pieces[pairs[left]], GONE
 
         stale[:] = False
         stale[left] = stale[left - 1] = True
-        stays = np.repeat(unfinished, lengths)
         stays[left + 1] = False
         stays = np.flatnonzero(stays)
         place, heads, pairs, stale = place[stays], heads[stays], pairs[stays], stale[stays]
+    return merged
 
 
-def _merge_from_queue(merges: dict[int, tuple[int, int]], word: list[int]) -> list[int]:
-    """The same merges in the same order for one very long word, with its pairs kept in a heap by rank and place."""
-    size = len(word)
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-
-    def merge_at(left: int) -> tuple[int, int] | None:
-        return merges.get(word[left] << 32 | word[after[left]]) if left >= 0 and after[left] < size else None
-
-    queue = [merge[0] * size + left for left in range(size) if (merge := merge_at(left))]
-    heapq.heapify(queue)
-    while queue:
-        rank, left = divmod(heapq.heappop(queue), size)
-        if (merge := merge_at(left)) and merge[0] == rank:
-            right = after[left]
-            word[left], word[right] = merge[1], GONE
-            after[left], before[after[right]] = after[right], left
-            for neighbour in (before[left], left):
-                if merge := merge_at(neighbour):
-                    heapq.heappush(queue, merge[0] * size + neighbour)
-    return word
+def _seams_hold(table: MergeTable, symbols: np.ndarray, merged: np.ndarray, seams: np.ndarray) -> np.ndarray:
+    """Whether the two pieces that meet at each seam stay apart when their symbols are merged as one word."""
+    edges = np.flatnonzero(np.append(merged != GONE, True))
+    second = np.searchsorted(edges, seams)
+    first, sizes = edges[second - 1], edges[second + 1] - edges[second - 1]
+    starts = offsets_of(sizes)[:-1]
+    within = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+    together = _merge_in_rounds(table, symbols[np.repeat(first, sizes) + within], within == 0)
+    return together[starts + seams - first] != GONE
 
 
 def merge_words(table: MergeTable, symbols: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """The symbols once no word has a pair left: a piece takes its first symbol's place, and the rest are ``GONE``."""
-    symbols = symbols.copy()
+    """The symbols once no word has a pair left: a piece takes its first symbol's place, and the rest are ``GONE``.
+
+    Words are merged in stretches, side by side, so that an endless one takes few rounds. The first merge to cross a
+    seam would do so in the two pieces beside it alone, so testing those shows whether the result is that of the whole
+    word. Where it is not, the stretches are joined, ever more at a time, and merged again.
+    """
     starts, lengths = runs(heads)
-    endless = lengths > _LONGEST_IN_ROUNDS
-    place = np.flatnonzero(np.repeat(~endless, lengths))
-    _merge_in_rounds(table, symbols, place, heads[place])
-    if endless.any():
-        merges = dict(zip(table.keys.tolist(), zip(table.ranks.tolist(), table.pieces.tolist())))
-        for start, stop in zip(starts[endless], (starts + lengths)[endless]):
-            symbols[start:stop] = _merge_from_queue(merges, symbols[start:stop].tolist())
-    return symbols
+    cuts = (np.arange(len(heads)) - np.repeat(starts, lengths)) % _STRETCH == 0
+    merged, reach = _merge_in_rounds(table, symbols, cuts), 1
+    while True:
+        seams = np.flatnonzero(cuts & ~heads)
+        broken = np.cumsum(~_seams_hold(table, symbols, merged, seams))
+        undone = seams[broken > np.append(np.zeros(reach), broken)[: len(seams)]]
+        if not undone.size:
+            return merged
+        cuts[undone], reach = False, 2 * reach
+        stretch = np.cumsum(cuts)
+        again = np.isin(stretch, stretch[undone])
+        merged[again] = _merge_in_rounds(table, symbols[again], cuts[again])
