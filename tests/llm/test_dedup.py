@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.support import by_id, odd_documents, prose
 from tests.support import values
-from tickertide.llm import anchors, bwt, pigeonhole
+from tickertide.llm import anchors, bwt, pigeonhole, repeated_spans
 from tickertide.llm.buffers import byte_view
 from tickertide.llm.exact_dedup import content_chunks, find_exact_duplicates
 from tickertide.llm.hamming import near_links
@@ -108,6 +108,30 @@ def test_crowded_and_split_keys_lose_no_repeat(documents, monkeypatch, window, b
         assert cut[doc_id]["kept"] == bytes(byte for byte, gone in zip(encoded[doc_id], covered) if not gone)
 
 
+def test_windows_around_a_phrase_that_all_documents_share_are_settled_by_further_merges(documents, monkeypatch):
+    levels, merge = [], repeated_spans._repeats
+    monkeypatch.setattr(repeated_spans, "_repeats", lambda *arguments: levels.append(1) or merge(*arguments))
+    dice, phrase = random.Random(7), "a phrase that falls five bytes short of fifty"
+
+    def noise():
+        return "".join(dice.choices("abcdefgh", k=9))
+
+    texts = [noise() + phrase + (noise() if n % 3 else "usual" + noise()) for n in range(1500)]
+    texts += [f"{n}{phrase}twice and {phrase}twice" for n in range(2)]
+    cut = by_id(remove_repeated_spans(documents(*enumerate(texts)), merge_bytes=1000))
+    expected = brute_force.repeated_span_removal({"doc_id": n, "text": text} for n, text in enumerate(texts))
+    assert [brute_force.sha256(cut[n]["kept"]) for n in range(len(texts))] == [row["kept_sha256"] for row in expected]
+    assert len(levels) >= 3
+
+
+def test_more_text_takes_more_tasks(frame):
+    def tasks(buckets):
+        dealt = anchors.by_document(frame("doc_id bigint", (1,)), buckets)
+        return dealt.count().rdd.getNumPartitions()
+
+    assert tasks(800) == 2 * tasks(400)
+
+
 def test_spans_of_rows_that_repeat_or_lack_an_id(documents):
     one, other = "a" + prose(1, 30), "b" + prose(2, 15, "bb")
     rows = [(None, other), (1, one * 2), (1, one * 2), (2, one), (2, other), (3, other + "!"), (4, None)]

@@ -34,6 +34,7 @@ _PASSAGES = "doc_id bigint, start int, length int, key bigint, passage binary"
 _HASHED_AT_ONCE = 1 << 15
 _STRETCH = 2048
 _FAN_OUT = 2048
+_BUCKETS_PER_TASK = 8
 # An anchor crowds a block with more runs than this in several documents, or than that in a single one.
 _CROWD, _LONE_CROWD = 32, 1024
 
@@ -46,7 +47,7 @@ def bucket_count(total_bytes: int, bucket_bytes: int) -> int:
 
 def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """Buckets are of one size, so dealing them in turn gives more even tasks than hashing would."""
-    tasks = min(buckets, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    tasks = min(buckets, max(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), buckets // _BUCKETS_PER_TASK))
     return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
 

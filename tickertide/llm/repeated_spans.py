@@ -5,7 +5,9 @@
    Burrows-Wheeler transforms.
 3. The shards of a group of keys are merged by interleave refinement (:mod:`~tickertide.llm.bwt`). In each interval of
    suffixes with a common prefix of a window's length, all but those of the smallest ``doc_id`` are repeats.
-4. The repeats go back to their documents as spans and are cut out.
+4. A key that is too heavy for one merge is merged in parts. Windows that come first in their part and may have a twin
+   in another are keyed anew, by a hash of the whole window, and go through the same steps again.
+5. The repeats go back to their documents as spans and are cut out.
 """
 
 from collections.abc import Iterator
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +29,19 @@ _PLACE = ("doc_id", "start", "length", "split")
 _SHARDS = (
     "group bigint, transform binary, places array<struct<doc_id: bigint, start: int, length: int, split: boolean>>"
 )
-_FINDINGS = "doc_id bigint, start int, length int, unsettled binary"
+_FINDINGS = "doc_id bigint, start int, length int, origin int, model int, key bigint"
+_SPAN = ["doc_id", "start", "length"]
 _CUT_TEXTS = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, length: int>>, kept binary"
 
 _DROP_USED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _GROUPS_PER_MERGE = 16
+_MERGED_PER_TASK = 1 << 22
 
 
-def _with_groups(passages: DataFrame, merge_bytes: int) -> DataFrame:
+def _with_groups(passages: DataFrame, total_bytes: int, merge_bytes: int) -> DataFrame:
     """Add the ``group`` that is merged as one: many light keys, one heavy key, or a part of a key that is ``split``."""
     group_bytes = max(merge_bytes // _GROUPS_PER_MERGE, 1)
-    groups = (passages.agg(F.sum("length")).first()[0] or 0) // group_bytes + 1
+    groups = total_bytes // group_bytes + 1
     sizes = passages.groupBy("key").agg(F.sum("length").alias("size")).where(F.col("size") > group_bytes)
     heavy = materialize(sizes.select("key", F.ceil(F.col("size") / merge_bytes).alias("parts")))
     own_group = F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
@@ -59,8 +64,11 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"group": block["group"].filter(heads), "transform": transforms, "places": places})
 
 
-def _merge_shards(window: int, group: pa.Table) -> pa.Table:
-    """The spans that repeat within the group, and as ``unsettled`` the other windows of keys that are split."""
+def _merge_shards(window: int, level: int, group: pa.Table) -> pa.Table:
+    """The spans that repeat within the group, and with a ``key`` the other windows of keys that are split.
+
+    Such a window lies in the passage that starts at ``origin``, and equals the one of its document at ``model``.
+    """
     places = pc.list_flatten(group["places"]).combine_chunks()
     doc_ids, starts, lengths, split = (places.field(name).to_numpy(zero_copy_only=False) for name in _PLACE)
     transforms, offsets = byte_view(group["transform"].combine_chunks())
@@ -72,29 +80,55 @@ def _merge_shards(window: int, group: pa.Table) -> pa.Table:
     repeats = np.zeros(len(transforms), bool)
     repeats[positions] = holders > np.repeat(np.minimum.reduceat(holders, interval_starts), interval_sizes)
 
-    def findings(first: np.ndarray, windows: np.ndarray, unsettled: pa.Array) -> pa.Table:
-        passage = passage_at[first]
-        start = (starts[passage] + first - shards.passage_starts[passage]).astype(np.int32)
-        length = (windows + window - 1).astype(np.int32)
-        return pa.table({"doc_id": doc_ids[passage], "start": start, "length": length, "unsettled": unsettled})
+    def in_document(position: np.ndarray) -> np.ndarray:
+        return (position + (starts - shards.passage_starts[:-1])[passage_at[position]]).astype(np.int32)
+
+    def findings(first: np.ndarray, windows: np.ndarray, model: np.ndarray, keys: pa.Array) -> pa.Table:
+        span = [doc_ids[passage_at[first]], in_document(first), (windows + window - 1).astype(np.int32)]
+        return pa.table(dict(zip(_SPAN, span), origin=starts[passage_at[first]], model=in_document(model), key=keys))
 
     first, windows = runs(run_heads(repeats))
     first, windows = first[repeats[first]], windows[repeats[first]]
-    spans = findings(first, windows, pa.nulls(len(first), pa.binary()))
+    spans = findings(first, windows, first, pa.nulls(len(first), pa.int64()))
     if not split.any():
         return spans
     left = np.flatnonzero(split[passage_at] & ~repeats)
     left = left[left + window < shards.passage_starts[passage_at[left] + 1]]
-    contents = np.lib.stride_tricks.sliding_window_view(shards.text(), window)[left]
-    unsettled = binary_array(contents.ravel(), np.arange(len(left) + 1) * window)
-    return pa.concat_tables([spans, findings(left, np.ones(len(left)), unsettled)])
+    models, text = np.arange(len(transforms)), shards.text().tobytes()
+    models[positions] = np.repeat(np.maximum.reduceat(positions * ~repeats[positions], interval_starts), interval_sizes)
+    keys = pa.array((xxhash.xxh3_64_intdigest(text[at : at + window], level) >> 1 for at in left.tolist()), pa.int64())
+    return pa.concat_tables([spans, findings(left, np.ones(len(left)), models[left], keys)])
+
 
+def _rival_windows(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """As passages, the windows whose key another document has too, of equal ones in a part only the model."""
+    models = windows.where(F.col("start") == F.col("model"))
+    holders = models.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    contested = models.join(materialize(holders.where(F.col("first") < F.col("last"))), "key", "left_semi")
+    sources = passages.select("doc_id", F.col("start").alias("origin"), "passage")
+    content = F.substr("passage", F.col("start") - F.col("origin") + 1, "length").alias("passage")
+    rivals = contested.join(sources, ["doc_id", "origin"]).select(*_SPAN, "key", content)
+    return rivals.where(F.length("passage") == F.col("length")).distinct()
 
-def _repeats_across_parts(unsettled: DataFrame) -> DataFrame:
-    """Of the windows that came first in their part of a split key, those that another part has earlier still."""
-    holders = unsettled.groupBy("unsettled").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    contested = materialize(holders.where(F.col("first") < F.col("last")))
-    return unsettled.join(contested, "unsettled").where(F.col("doc_id") > F.col("first"))
+
+def _repeats(passages: DataFrame, window: int, merge_bytes: int, level: int = 0) -> DataFrame:
+    """The spans of the passages' windows that an earlier document has under the same key.
+
+    Copies of a window shrink to one per part, so each further level has far fewer of them than the last.
+    """
+    total_bytes = passages.agg(F.sum("length")).first()[0] or 0
+    tasks = max(passages.sparkSession.sparkContext.defaultParallelism, total_bytes // _MERGED_PER_TASK)
+    grouped = _with_groups(passages, total_bytes, merge_bytes).select("group", "passage", *_PLACE)
+    shards = grouped.sortWithinPartitions("group").mapInArrow(_build_shards, _SHARDS).repartition(tasks, "group")
+    merges = shards.groupBy("group")
+    merged = materialize(merges.applyInArrow(lambda group: _merge_shards(window, level, group), _FINDINGS))
+
+    spans, windows = merged.where(F.col("key").isNull()).select(_SPAN), merged.where(F.col("key").isNotNull())
+    if windows.isEmpty():
+        return spans
+    beaten = _repeats(materialize(_rival_windows(windows, grouped.where("split"))), window, merge_bytes, level + 1)
+    twins = windows.join(beaten.withColumnRenamed("start", "model"), ["doc_id", "model"], "left_semi")
+    return spans.union(twins.select(_SPAN))
 
 
 def _repeated_spans(texts: DataFrame, window: int, buckets: int, bucket_bytes: int, merge_bytes: int) -> DataFrame:
@@ -102,19 +136,9 @@ def _repeated_spans(texts: DataFrame, window: int, buckets: int, bucket_bytes: i
     with session_setting(texts.sparkSession, _DROP_USED_SHUFFLES, "true"), scratch_scope() as keep:
         with scratch_scope() as keep_passages:
             passages = keep_passages(shared_passages(texts, window, buckets, bucket_bytes))
-        grouped = _with_groups(passages.where(F.col("passage").isNotNull()), merge_bytes)
-        in_order = grouped.select("group", "passage", *_PLACE).sortWithinPartitions("group")
-        shards = in_order.mapInArrow(_build_shards, _SHARDS).groupBy("group")
-        merged = materialize(shards.applyInArrow(lambda group: _merge_shards(window, group), _FINDINGS))
-        combined, within, across = (
-            found.select("doc_id", "start", "length")
-            for found in (
-                passages.where(F.col("passage").isNull()),
-                merged.where(F.col("unsettled").isNull()),
-                _repeats_across_parts(merged.where(F.col("unsettled").isNotNull())),
-            )
-        )
-        return keep(combined.union(within).union(across))
+        combined = F.col("passage").isNull()
+        merged = _repeats(passages.where(~combined), window, max(merge_bytes, _GROUPS_PER_MERGE * window))
+        return keep(passages.where(combined).select(_SPAN).union(merged))
 
 
 def _cut_out(texts: pa.Table, spans: pa.Table) -> pa.Table:
@@ -159,7 +183,6 @@ def remove_repeated_spans(
 
     The two sizes bound a task's memory and never change the result: ``bucket_bytes`` of text are handled at once, and
     a key with more than ``merge_bytes`` of passages, such as a notice on a third of all pages, is merged in parts.
-    What is left of each part is then compared window by window.
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"window must be between {MIN_WINDOW} and {MAX_WINDOW} bytes")
