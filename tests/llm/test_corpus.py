@@ -16,6 +16,12 @@ def test_copies_add_up_and_the_longest_text_stands_for_a_shared_id(documents, fr
     assert values(selected, "doc_id", "text") == [*[(1, "one")] * 3, (2, ""), *[(3, "the longest")] * 2, (5, None)]
 
 
+def test_rows_with_one_id_and_text_give_the_same_document_in_any_order(documents, frame):
+    rows = [(1, "same", None, "a"), (1, "same", "a", None), (1, "same", None, "b")]
+    for ordered in (rows, rows[::-1]):
+        assert values(select_documents(documents(*ordered), frame(WANTED, (1, 1))), "lang", "source") == [("a", None)]
+
+
 def test_texts_with_their_own_id_are_neither_sorted_nor_grouped(spark, documents, frame, tmp_path):
     documents(*((n, "text") for n in range(100))).write.parquet(str(tmp_path / "docs"))
     selected = select_documents(spark.read.parquet(str(tmp_path / "docs")), frame(WANTED, (1, 1), (2, 3)))

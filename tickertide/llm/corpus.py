@@ -80,8 +80,9 @@ def select_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each document, with all its columns, as many times as ``wanted`` (doc_id, copies) asks for it in total.
 
     Rows without an id cannot be asked for and go. Of rows that share an id, the one with the longest text stands
-    for the document. Shared ids are found from the id column alone, and only their rows are compared, first within
-    each task. All other texts are shuffled once and never sorted, in a hash join whose busy keys Spark can split.
+    for the document; of those with one text, the least as JSON. Shared ids are found from the id column alone, and
+    only their rows are compared, first within each task. All other texts are shuffled once and never sorted, in a hash
+    join whose busy keys Spark can split.
     """
     asked = wanted.where(F.col("copies") > 0).select("doc_id", "copies")
     tallies = asked.unionByName(docs.select("doc_id", F.lit(1).alias("rows")), allowMissingColumns=True)
@@ -90,7 +91,7 @@ def select_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     rivals = materialize(rows.join(materialize(totals.where(F.col("rows") > 1)), "doc_id"))
-    preference = [-F.coalesce(F.octet_length("row.text"), F.lit(-1)), F.xxhash64("row.text")]
+    preference = [-F.coalesce(F.octet_length("row.text"), F.lit(-1)), F.xxhash64("row.text"), F.to_json("row")]
     unrivalled = rows.join(totals.where(F.col("rows") == 1).hint("shuffle_hash"), "doc_id")
     chosen = unrivalled.unionByName(first_rows(rivals, ["doc_id"], preference))
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
