@@ -4,11 +4,12 @@ import hashlib
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import cycle, groupby, permutations
 
 import sentencepiece
 import xxhash
+import zstandard
 
 
 def words_of(text):
@@ -27,6 +28,61 @@ def piece_library():
     return sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
 
 
+def exact_duplicates(documents):
+    groups = defaultdict(list)
+    for row in documents:
+        groups["".join(words_of(row["text"]))].append((-len(row["text"] or ""), row["doc_id"]))
+    for text, members in groups.items():
+        shared = {"keep_id": min(members)[1], "group_size": len(members), "text_sha256": sha256(text.encode())}
+        yield from ({"doc_id": doc_id, "kept": doc_id == shared["keep_id"], **shared} for _, doc_id in members)
+
+
+def language_verdict(letters, dictionaries):
+    """The language and its margin, from a fresh compressor for every language and kilobyte."""
+    largest = max(map(len, dictionaries.values()))
+    options = {"source_size": 1024, "dict_size": largest, "min_match": 4, "write_content_size": False}
+    parameters = zstandard.ZstdCompressionParameters.from_level(6, **options)
+
+    def size(lang, start):
+        dictionary = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return len(compressor.compress(b" " + letters[start : start + 1024] + b" " * 64))
+
+    sizes = [(sum(size(lang, start) for start in range(0, len(letters), 1024)), lang) for lang in dictionaries]
+    (best, lang), (rival, _), *_ = sorted(sizes)
+    return lang, (rival - best) / rival
+
+
+def toxicity_score(text, model):
+    """For ASCII text: the cues are counted in the passage that starts at every place."""
+    letters = f" {re.sub('[^a-z]+', ' ', lowered(text))} "
+    places = [end for end in range(len(letters)) if letters[end] == " " or letters[end + 1] != " "]
+    ends = {cue: [end for end in places if letters.endswith(cue, 0, end + 1)] for cue in model.weights}
+
+    def logit(start):
+        counts = {cue: sum(start <= end < start + 768 for end in ends[cue]) for cue in ends}
+        return model.bias + sum(weight * math.sqrt(min(counts[cue], 4)) for cue, weight in model.weights.items())
+
+    return 1 / (1 + math.exp(-max(map(logit, range(len(letters))))))
+
+
+def pivoted(sizes, masses, random):
+    """One pair at a time, paired and diced as the vectorised rounds do it."""
+    masses, playing = list(masses), list(range(len(sizes)))
+    while (pairs := len(playing) // 2) > 0:
+        duels, playing = zip(playing[:pairs], playing[pairs:]), playing[2 * pairs :]
+        for first, second in duels:
+            pot = masses[first] + masses[second]
+            most, least = min(pot, sizes[first]), max(pot - sizes[second], 0)
+            if random.random() * (most - least) >= masses[first] - least:
+                first, second = second, first
+            masses[first] = min(pot, sizes[first])
+            masses[second] = pot - masses[first]
+            playing.append(second if masses[first] == sizes[first] else first)
+    return masses
+
+
 def removed_bytes(texts, window):
     """By id, whether each byte of the text is covered by a window of a text with a smaller id."""
     seen, covered = set(), {}

@@ -1,17 +1,20 @@
 """Language, quality and toxicity models, and the learnt rules. All texts, insults included, are made up."""
 
+import math
 import random
+import re
 from statistics import mean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.support import LABELS, SYLLABLES, by_id, plan_of, prose
 from tests.support import values
 from tickertide.llm import language, quality_ranking, quality_rules, toxicity
 from tickertide.llm.corpus import stable_sample
-from tickertide.llm.decision_list import first_rule, learn_rules
+from tickertide.llm.decision_list import Condition, Rule, first_rule, learn_rules
 
 
 def junk(seed):
@@ -51,6 +54,17 @@ def test_languages_are_told_apart_and_unclear_texts_rejected(documents):
     assert "Exchange" not in plan_of(found)
 
 
+def test_the_language_is_the_one_whose_dictionary_compresses_the_whole_text_best(documents):
+    def letters(text):
+        return re.sub(r"\W+", " ", text.lower()).encode()
+
+    dictionaries = {lang: letters(prose(0, 3000, lang)) for lang in SYLLABLES}
+    texts = [prose(1, 370, main) + prose(2, 10, other) for main in SYLLABLES for other in SYLLABLES]
+    found = language.identify_languages(documents(*enumerate(texts)), dictionaries)
+    expected = [(n, *brute_force.language_verdict(letters(text), dictionaries)) for n, text in enumerate(texts)]
+    assert values(found, "doc_id", "lang_pred", "margin") == expected
+
+
 def test_languages_that_tie_stand_alone_or_are_missing(documents):
     content, docs = prose(1, 3000).lower().encode(), documents((1, prose(2)))
 
@@ -70,6 +84,19 @@ def test_preferences_recover_planted_weights():
     assert fitted == pytest.approx(planted, abs=0.06)
 
 
+def test_preferences_equal_plain_gradient_descent():
+    differences, weights = np.random.default_rng(5).normal(0.3, size=(60, 2)), np.zeros(2)
+    for _ in range(500):
+        weights += sum(row / (1 + math.exp(row @ weights)) for row in differences) / len(differences) - 0.01 * weights
+    assert quality_ranking.fit_preferences(differences, ridge=0.01) == pytest.approx(weights)
+
+
+def test_features_are_the_shares_counted_by_hand(documents):
+    ((_, features),) = quality_ranking.document_features(documents((1, "Go Go 42!\nGo Go 42!\n(#tags)."))).collect()
+    shares = [*(count / 28 for count in (4, 4, 1, 2, 1, 2, 2)), 22 / 7 / 20, 6 / 7, 3 / 7, 2 / 7, 1 / 7, 1 / 3]
+    assert features == pytest.approx([*shares, *map(math.sqrt, shares), math.log(7) / 10])
+
+
 def test_ranking_separates_unlabelled_junk_and_scores_odd_rows(graded):
     docs, labels = graded
     odd = [(200, None), (201, " \n"), (202, prose(1)), (202, prose(1)), (None, prose(1)), (203, "word | " * 100_000)]
@@ -112,6 +139,11 @@ def test_sequential_covering_finds_planted_conjunctions_despite_wrong_labels(fra
     assert fired == [next((text for text, covered in covers.items() if covered[n]), None) for n in range(2000)]
 
 
+def test_a_value_at_a_threshold_is_not_above_it(frame):
+    rules = [Rule((Condition("x", above, 0.5),)) for above in (True, False)]
+    assert values(frame("x double", (0.5,), (0.51,)), "x", first_rule(rules)) == [(0.5, "x <= 0.5"), (0.51, "x > 0.5")]
+
+
 def test_learnt_rules_explain_themselves_and_need_no_python_worker(graded):
     docs, labels = graded
     judged = quality_rules.filter_by_learnt_rules(docs((None, junk(0)), (7, prose(7))), labels)
@@ -162,6 +194,22 @@ def test_toxicity_is_found_anywhere_in_a_text_and_odd_rows_get_the_lowest_score(
     assert values(scored, "doc_id", "score") == [(None, high), *enumerate([low, low, low, high, high]), (4, high)]
 
 
+def test_a_text_scores_as_its_worst_passage(documents):
+    dice, model = random.Random(6), toxicity.ToxicityModel({" oaf ": 1.0, " lout": 0.7, " louts ": 0.4}, -3.0)
+    words = ["fine", "Oaf,", "lout", "louts", "loutish"]
+    texts = [" ".join(dice.choices(words, [200, 1, 1, 1, 1], k=count)) for count in range(0, 1500, 50)]
+    scored = values(toxicity.score_toxicity(documents(*enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx([brute_force.toxicity_score(text, model) for text in texts])
+
+
+def test_thousands_of_different_insults_are_all_learnt(documents, frame):
+    insults = ["".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(1000, 2200)]
+    texts = [*insults * 4, *["fine"] * 4800]
+    labels = frame(LABELS, *((n, int(text != "fine")) for n, text in enumerate(texts)))
+    model = toxicity.train_toxicity(documents(*enumerate(texts)), labels)
+    assert model.bias < -1 < 1 < model.bias + min(model.weights[f" {insult} "] for insult in insults)
+
+
 def test_labels_without_any_telling_word_give_a_flat_model(documents, frame):
     docs = documents((1, "same"), (2, "same"), (2, "same"), (3, None))
     labels = frame(LABELS, (1, 1), (2, 0), (2, 0), (3, 0))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.support import by_id
 from tests.support import values
 from tickertide.llm.mixing import cyclic_weights, mix_sources, named_weights, pivot
@@ -24,6 +25,18 @@ def test_pivoting_keeps_the_total_and_every_expectation():
     assert np.mean(outcomes, axis=0) / np.maximum(sizes, 1) == pytest.approx(chances, abs=0.025)
 
 
+def test_the_words_taken_equal_pivoting_one_pair_at_a_time(documents):
+    mixed = mix_sources(documents(*((n, "w " * 8) for n in range(37))), cyclic_weights(1), share=1.25)
+    tickets, taken = zip(*values(mixed, F.xxhash64(F.lit(0), "doc_id", "size"), "taken"))
+    masses = brute_force.pivoted([8] * 37, [2] * 37, np.random.default_rng([0, tickets[0] % 2**64]))
+    assert list(taken) == [16 if mass > 4 else 8 for mass in masses]
+
+
+@pytest.mark.parametrize("share, copies", [(0.5, 0), (0.51, 1)])
+def test_a_last_survivor_needs_more_than_one_half(documents, share, copies):
+    assert values(mix_sources(documents((1, "a b c d")), cyclic_weights(1), share), "copies") == [copies]
+
+
 def test_a_deep_tree_meets_the_targets_and_ignores_partitioning(documents):
     dice = random.Random(2)
     sources = dice.choices(["hot", "rare", "unwanted"], [20, 1, 1], k=3000)

@@ -1,5 +1,6 @@
 """The corpus queries on sample, odd and empty tables: exact ones against SQL or brute force, learnt ones held out."""
 
+import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from statistics import mean
@@ -10,11 +11,14 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import table_rows, write_corpus
-from tests.support import assert_same_rows, records
-from tickertide.llm import queries, queries_sql
+from tests.support import assert_same_rows, records, values
+from tickertide.llm import quality_rules, queries, queries_sql, toxicity
+from tickertide.llm.corpus import read_table
+from tickertide.session import materialize
 
 WITH_SQL = ["exact_duplicates", "url_verdicts", "benchmark_matches"]
 WITH_BRUTE_FORCE = [
+    "exact_duplicates",
     "repeated_span_removal",
     "near_duplicates",
     "token_round_trips",
@@ -28,14 +32,14 @@ FOLDS = {"document_languages": (4, 2), "quality_scores": (5, 0), "toxicity_score
 @pytest.fixture(scope="module")
 def rows_of(spark, corpora):
     """Gives the rows of a query on a corpus. All of them are computed once, side by side."""
-    wanted = [(query, "large") for query in [*FOLDS, "quality_rule_verdicts"]]
+    wanted = [(query, "large") for query in FOLDS]
     wanted += [(query, name) for name in ("medium", "odd", "empty") for query in [*WITH_BRUTE_FORCE, *WITH_SQL, *FOLDS]]
 
     def run(query, corpus):
         return records(getattr(queries, query)(spark, corpora[corpus]))
 
     with ThreadPoolExecutor(6) as pool:
-        running = {key: pool.submit(run, *key) for key in wanted}
+        running = {key: pool.submit(run, *key) for key in dict.fromkeys(wanted)}
         yield lambda *key: running[key].result()
 
 
@@ -82,15 +86,36 @@ def test_held_out_labels_of_both_kinds_are_predicted(rows_of, corpora, query, la
         assert mean(row["predicted"] == value for row in held_out if truth.get(row["doc_id"]) == value) > 0.9
 
 
-def test_learnt_rules_drop_the_bad_documents_that_pass_the_base_rules(rows_of, corpora):
-    truth = {row["doc_id"]: row["quality"] for row in table_rows(corpora["large"], "labels")}
-    rows = rows_of("quality_rule_verdicts", "large")
-    assert not any(row["kept"] for row in rows if row["base_failed"])
+def test_learnt_rules_drop_the_held_out_bad_documents_that_pass_the_base_rules(spark, corpora):
+    statistics = materialize(quality_rules.text_statistics(read_table(spark, corpora["large"], "documents")))
+    training = read_table(spark, corpora["large"], "labels").where("doc_id % 3 > 0")
+    rules = quality_rules.learn_quality_rules(statistics, training.withColumnRenamed("quality", "label"))
+    rows = records(quality_rules.apply_quality_rules(statistics, rules))
+
+    def fires(rule, row):
+        return all((row[each.statistic] > each.threshold) == each.above for each in rule.conditions)
+
+    assert all(row["kept"] != (row["base_failed"] or any(fires(rule, row) for rule in rules)) for row in rows)
+    truth = {row["doc_id"]: row["quality"] for row in table_rows(corpora["large"], "labels") if row["doc_id"] % 3 == 0}
     for value in (0, 1):
         passed = [row for row in rows if truth.get(row["doc_id"]) == value and not row["base_failed"]]
         assert mean(row["kept"] == value for row in passed) > 0.98
 
 
+def test_half_a_megabyte_of_clean_documents_stays_clean_until_one_insult_joins_it(spark, corpora, documents):
+    docs, labels = (read_table(spark, corpora["large"], name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(docs, labels.where("doc_id % 3 > 0").withColumnRenamed("toxic", "label"))
+    scores = dict(values(toxicity.score_toxicity(docs.where("doc_id % 3 = 0"), model), "doc_id", "score"))
+    clean = [row["text"] for row in table_rows(corpora["large"]) if scores.get(row["doc_id"], 1) < queries.TOXIC_FROM]
+    halves = [" ".join(random.Random(seed).sample(clean, 100)) for seed in range(21)]
+
+    def flagged(word):
+        joined = documents(*((n, f"{halves[n]} {word} {halves[n + 1]}") for n in range(20)))
+        return sum(score >= queries.TOXIC_FROM for score in values(toxicity.score_toxicity(joined, model), "score"))
+
+    assert flagged("") <= 1 and flagged("moron") == 20
+
+
 @pytest.mark.parametrize("query", FOLDS)
 def test_held_out_labels_and_sources_have_no_influence(spark, rows_of, corpora, tmp_path, query):
     held_out = {row["doc_id"] for row in rows_of(query, "medium") if row["held_out"]}

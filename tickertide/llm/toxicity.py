@@ -3,14 +3,18 @@
 Abuse is often aimed at certain groups, so a plain classifier learns to flag their very names. Here each labelled
 sentence that names a group is rewritten to name others, and the squared change in its logit is added to the loss
 (Garg et al., 2019). The model is a sparse logistic regression on cues: words, and the stems of longer words.
+
+A text is as toxic as its most toxic passage. So the stray cues of a long harmless text do not add up, and harmless text
+around an insult does not hide it.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -36,15 +40,19 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_PASSAGE_LETTERS = 768
 _SATURATION = 4
 _MIN_LIFT = 3.0
-_RIDGE = 0.03
+_HALF_TRUSTED = 40.0
+_RIDGE = 0.003
 _TOLERANCE = 1e-7
 
+_PASSAGE = pa.list_(pa.struct({"cue": pa.int32(), "presence": pa.float64()}))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit is ``bias`` plus each cue's weight times its presence. A space at a cue's end marks a word's edge."""
+    """A passage's logit is ``bias`` plus each cue's weight times its presence. A cue's spaces mark a word's edges."""
 
     weights: Mapping[str, float]
     bias: float
@@ -59,15 +67,86 @@ class _CueFinder:
             self._automaton.add_word(cue, number)
         self._automaton.make_automaton()
 
-    def presence(self, letters: str) -> dict[int, float]:
-        """By cue number, a value from 1 to 2 that grows with the first few occurrences."""
+    def _matches(self, letters: str) -> Iterator[tuple[int, int]]:
         text = f" {letters} "
         matches = self._automaton.iter(text) if len(self._automaton) else ()
-        found = Counter(number for end, number in matches if text[end] == " " or text[end + 1] != " ")
-        return {number: math.sqrt(min(count, _SATURATION)) for number, count in found.items()}
+        return ((end, number) for end, number in matches if text[end] == " " or text[end + 1] != " ")
+
+    def presence(self, letters: str) -> dict[int, float]:
+        return _presence(number for _, number in self._matches(letters))
+
+    def in_passages(self, letters: str) -> list[dict[int, float]]:
+        """The cues' presence in passages that cover the text and overlap by half. Even an empty text has one."""
+        step = _PASSAGE_LETTERS // 2
+        halves = [[] for _ in range(max((len(letters) + 1) // step + 1, 2))]
+        for end, number in self._matches(letters):
+            halves[end // step].append(number)
+        return [_presence(first + second) for first, second in pairwise(halves)]
+
+    def heaviest_passage(self, letters: str, weights: Sequence[float]) -> float:
+        """The greatest weighted presence in any passage, which so does not depend on what precedes the passage."""
+        inside, counts, total, heaviest = deque(), Counter(), 0.0, 0.0
+
+        def count(number: int, change: int) -> float:
+            counts[number] += change
+            return weights[number] * (_saturated(counts[number]) - _saturated(counts[number] - change))
+
+        for end, number in self._matches(letters):
+            while inside and inside[0][0] <= end - _PASSAGE_LETTERS:
+                total += count(inside.popleft()[1], -1)
+            inside.append((end, number))
+            total += count(number, 1)
+            heaviest = max(heaviest, total)
+        return heaviest
+
+
+def _saturated(count: int) -> float:
+    """A cue's presence, which grows from 1 to 2 with its first few occurrences."""
+    return math.sqrt(min(count, _SATURATION))
+
+
+def _presence(occurrences: Iterable[int]) -> dict[int, float]:
+    return {number: _saturated(count) for number, count in Counter(occurrences).items()}
+
+
+def _letters_of(texts: pa.Array) -> Iterator[str]:
+    return (letters for part in text_slices(texts) for letters in lower_letters(part).to_pylist())
+
 
-    def in_each(self, texts: pa.Array) -> Iterator[dict[int, float]]:
-        return (self.presence(letters) for part in text_slices(texts) for letters in lower_letters(part).to_pylist())
+class _Sparse(NamedTuple):
+    """The cells of a matrix that are not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def by_column(self, n_columns: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        order = np.argsort(self.columns, kind="stable")
+        edges = np.searchsorted(self.columns[order], np.arange(1, n_columns))
+        return list(zip(np.split(self.rows[order], edges), np.split(self.values[order], edges)))
+
+    def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values * row_weights[self.rows], n_columns)
+
+
+class _Cue(NamedTuple):
+    """``evidence`` is the log likelihood ratio of its document counts, and ``share`` its part of the toxic ones.
+
+    Among many cues some lean by chance, so ``trust`` rises from 0 to 1 with the evidence.
+    """
+
+    text: str
+    evidence: float
+    share: float
+    trust: float
+
+
+class _Examples(NamedTuple):
+    """A row of ``presence`` per example, with its label and how much it counts."""
+
+    presence: _Sparse
+    labels: np.ndarray
+    counts: np.ndarray
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +161,8 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([list(counted), [label] * len(counted), list(counted.values())], schema=schema)
 
 
-def _telling_cues(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) -> list[str]:
-    """The cues that lean furthest towards toxic documents, by the likelihood ratio of their document counts."""
+def _telling_cues(sample: DataFrame, n_clean: int, n_toxic: int) -> list[_Cue]:
+    """Every cue of the labelled sample that leans towards its toxic documents, the most telling first."""
     counted = sample.select("text", "label").mapInArrow(_count_cues, "cue string, label int, documents bigint")
     totals = counted.groupBy("cue").agg(
         F.sum(F.col("documents") * F.col("label")).alias("toxic"), F.sum("documents").alias("seen")
@@ -94,7 +173,11 @@ def _telling_cues(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) ->
         for count, size in ((toxic, n_toxic), (clean, n_clean))
     )
     leaning = totals.where((toxic >= 2) & (toxic / n_toxic >= _MIN_LIFT * clean / n_clean))
-    return [row.cue for row in leaning.orderBy(evidence.desc(), F.length("cue").desc(), "cue").limit(limit).collect()]
+    found = leaning.select("cue", evidence.alias("evidence"), toxic / n_toxic).collect()
+    # With few labels all evidence is weak, and a cue is measured against the best there is.
+    half_trusted = min(_HALF_TRUSTED, max((row.evidence for row in found), default=0) / 2)
+    cues = [_Cue(*row, trust=1 / (1 + (half_trusted / row.evidence) ** 2)) for row in found]
+    return sorted(cues, key=lambda cue: (-cue.evidence, -len(cue.text), cue.text))
 
 
 def counterfactuals(words: Sequence[str], groups: Mapping[str, Sequence[str]]) -> Iterator[list[str]]:
@@ -106,7 +189,7 @@ def counterfactuals(words: Sequence[str], groups: Mapping[str, Sequence[str]]) -
         ]
 
 
-def _swap_penalty(sample: DataFrame, cues: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
+def _swap_penalty(sample: DataFrame, cues: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> _Sparse:
     """The matrix Q for which w'Qw sums, over all sentences, the mean squared change of the logit under their swaps."""
     groups = {term: tuple(terms) for terms in identity_terms for term in terms}
 
@@ -126,54 +209,78 @@ def _swap_penalty(sample: DataFrame, cues: Sequence[str], identity_terms: Sequen
         yield pa.record_batch({"cell": np.fromiter(cells, np.int64), "value": np.fromiter(cells.values(), float)})
 
     summed = sample.select("text").mapInArrow(changes, "cell bigint, value double").groupBy("cell").sum("value")
-    cells, values = (column.to_numpy() for column in summed.toArrow().columns)
-    return np.bincount(cells, values.round(9), len(cues) ** 2).reshape(len(cues), len(cues))
+    cells, values = (column.to_numpy() for column in summed.toArrow().sort_by("cell").columns)
+    return _Sparse(*np.divmod(cells, len(cues)), values.round(9))
+
 
+def _teaching_passages(passages: list[dict[int, float]], label: int, evidence: Sequence[float]) -> list[dict]:
+    """All passages of a clean document are clean. A toxic one is surely so only where the evidence is strongest."""
+    if label:
+        return [max(passages, key=lambda found: sum(evidence[cue] * value for cue, value in found.items()))]
+    return passages
 
-def _examples(sample: DataFrame, cues: Sequence[str]) -> pa.Table:
-    """Per labelled row: ``label``, and the ``cues`` found in it with their ``presence``."""
 
-    @F.arrow_udf("struct<cues: array<int>, presence: array<double>>")
-    def find(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"cues": pa.list_(pa.int32()), "presence": pa.list_(pa.float64())})
-        return pa.array([(list(found), list(found.values())) for found in _CueFinder(cues).in_each(texts)], kind)
+def _labelled_passages(sample: DataFrame, cues: Sequence[_Cue]) -> pa.Table:
+    """Per labelled row its ``label``, and the cues' presence in the ``passages`` that it teaches by."""
+    spellings, evidence = [cue.text for cue in cues], [cue.evidence for cue in cues]
 
-    rows = sample.select("doc_id", "label", find("text").alias("found")).select("doc_id", "label", "found.*")
-    return rows.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    @F.arrow_udf("array<array<struct<cue: int, presence: double>>>")
+    def find(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        documents = zip(map(_CueFinder(spellings).in_passages, _letters_of(texts)), labels.to_pylist())
+        cells = [[list(found.items()) for found in _teaching_passages(*each, evidence)] for each in documents]
+        return pa.array(cells, pa.list_(_PASSAGE))
 
+    found = sample.select("doc_id", "label", find("text", "label").alias("passages"))
+    return found.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
-def _fit(examples: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """Minimise logistic loss + sparsity * sum(w) + w'(penalty)w over w >= 0, by coordinate descent."""
-    labels = examples["label"].to_numpy().astype(float)
-    cues, presence = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "presence"))
-    order = np.argsort(cues, kind="stable")
-    edges = np.searchsorted(cues[order], np.arange(1, len(penalty)))
-    owners = pc.list_parent_indices(examples["cues"].combine_chunks()).to_numpy()
-    columns = list(zip(np.split(owners[order], edges), np.split(presence[order], edges)))
-    weights, bias, logits = np.zeros(len(penalty)), 0.0, np.zeros(len(labels))
+
+def _examples(labelled: pa.Table, cues: Sequence[_Cue]) -> _Examples:
+    """The labelled passages, and each telling word alone as a faint toxic example.
+
+    Insults come in company, so from passages alone none would learn to suffice by itself. A lone word counts as much
+    as its trusted share. That lifts a common insult which no clean document has, and next to nothing else.
+    """
+    finder, words = _CueFinder(cue.text for cue in cues), [cue for cue in cues if cue.text.endswith(" ")]
+    alone = pa.array([list(finder.presence(word.text).items()) for word in words], _PASSAGE)
+    by_document = labelled["passages"].combine_chunks()
+    rows = pa.concat_arrays([by_document.flatten().cast(_PASSAGE), alone])
+    presence = _Sparse(*(part.to_numpy() for part in (pc.list_parent_indices(rows), *rows.flatten().flatten())))
+    labels = labelled["label"].take(pc.list_parent_indices(by_document)).to_numpy()
+    counts = np.append(np.ones(len(labels)), [word.share * word.trust for word in words])
+    return _Examples(presence, np.append(labels, np.ones(len(words))), counts)
+
+
+def _fit(examples: _Examples, penalty: _Sparse, prices: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise logistic loss + prices'w + w'(penalty + ridge)w over w >= 0, by coordinate descent."""
+    (presence, labels, counts), n_cues = examples, len(prices)
+    occurrences, ties = presence.by_column(n_cues), penalty.by_column(n_cues)
+    weights, bias, logits = np.zeros(n_cues), 0.0, np.zeros(len(labels))
 
     def chance(rows: np.ndarray | slice) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -logits[rows]))
 
+    def penalised() -> np.ndarray:
+        return penalty.column_sums(weights, n_cues) + _RIDGE * weights
+
     def newton_step(rows: np.ndarray | slice, values: np.ndarray, slope: float, curvature: float) -> float:
-        predicted = chance(rows)
-        slope += values @ (predicted - labels[rows])
-        curvature += values**2 @ (predicted * (1 - predicted))
+        predicted, counted = chance(rows), values * counts[rows]
+        slope += counted @ (predicted - labels[rows])
+        curvature += counted @ (values * predicted * (1 - predicted))
         return float(np.clip(-slope / (curvature + 1e-9), -0.5, 0.5))
 
     previous = math.inf
     while True:
         step = newton_step(slice(None), np.ones(len(labels)), 0.0, 0.0)
         bias, logits = bias + step, logits + step
-        slopes = np.bincount(cues, presence * (chance(slice(None)) - labels)[owners], len(weights))
-        for cue in np.flatnonzero((weights > 0) | (slopes + sparsity + 2 * (penalty @ weights) < 0)):
-            rows, values = columns[cue]
-            step = newton_step(rows, values, sparsity + 2 * penalty[cue] @ weights, 2 * penalty[cue, cue])
-            step = max(step, -weights[cue])
+        slopes = presence.column_sums(counts * (chance(slice(None)) - labels), n_cues) + prices + 2 * penalised()
+        for cue in np.flatnonzero((weights > 0) | (slopes < 0)):
+            (rows, values), (tied, strengths) = occurrences[cue], ties[cue]
+            slope = prices[cue] + 2 * (strengths @ weights[tied] + _RIDGE * weights[cue])
+            step = max(newton_step(rows, values, slope, 2 * (strengths[tied == cue].sum() + _RIDGE)), -weights[cue])
             weights[cue] += step
             logits[rows] += step * values
-        loss = np.logaddexp(0, logits).sum() - labels @ logits + sparsity * weights.sum() + weights @ penalty @ weights
-        if previous - loss < _TOLERANCE * len(labels):
+        loss = counts @ (np.logaddexp(0, logits) - labels * logits) + (prices + penalised()) @ weights
+        if abs(previous - loss) < _TOLERANCE * len(labels):
             return weights, bias
         previous = loss
 
@@ -185,40 +292,42 @@ def train_toxicity(
     fairness: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     documents_per_label: int = 6000,
-    max_cues: int = 1000,
-    sparsity: float = 0.2,
+    sparsity: float = 0.02,
 ) -> ToxicityModel:
     """Fit on at most ``documents_per_label`` toxic (1) and clean (0) documents of ``labels`` (doc_id, label).
 
     ``fairness`` weighs the counterfactual penalty, for which ``identity_terms`` lists lower-case words; 0 gives a
-    plain classifier. The ``max_cues`` most telling cues are offered to the fit, and ``sparsity`` is the price of a
-    unit of weight. No weight is negative, so padding an insult with harmless text cannot hide it. Scores take both
-    labels as equally likely beforehand, so they mean the same whether or not the bound has cut a class. Unless both
-    labels occur there is nothing to learn, and the model gives every text 0.5.
+    plain classifier. Every cue that leans towards the toxic documents is offered to the fit. ``sparsity`` is the price
+    of a unit of weight, which rises as a cue's evidence falls, and no weight is negative. Scores take both labels as
+    equally likely beforehand, so they mean the same whether or not the bound has cut a class. Unless both labels occur
+    there is nothing to learn, and the model gives every text 0.5.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = materialize(labelled_sample(texts, labels, documents_per_label))
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return ToxicityModel({}, 0.0)
-    cues = _telling_cues(sample, sizes[0], sizes[1], max_cues)
-    penalty = fairness * _swap_penalty(sample, cues, identity_terms) + _RIDGE * np.eye(len(cues))
-    weights, bias = _fit(_examples(sample, cues), penalty, sparsity)
-    kept = {cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}
+    cues = _telling_cues(sample, sizes[0], sizes[1])
+    swaps = _swap_penalty(sample, [cue.text for cue in cues], identity_terms)
+    prices = np.array([sparsity / cue.trust for cue in cues])
+    examples = _examples(_labelled_passages(sample, cues), cues)
+    weights, bias = _fit(examples, swaps._replace(values=fairness * swaps.values), prices)
+    kept = {cue.text: float(weight) for cue, weight in zip(cues, weights) if weight > 0}
     return ToxicityModel(kept, bias + math.log(sizes[0] / sizes[1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and the whole text's ``score`` from 0 to 1 for every row, repeated or without an id too.
 
-    A null or empty text gets the model's lowest score, equal texts get equal scores, and a cue counts wherever it
-    stands in a long text. An empty table gives no rows, and other columns are ignored. There is no shuffle.
+    A null or empty text gets the model's lowest score, and equal texts get equal scores. A text of any length scores as
+    its worst passage, wherever that stands, so a long clean text stays clean. An empty table gives no rows, and other
+    columns are ignored. There is no shuffle.
     """
     cues, weights = list(model.weights), list(model.weights.values())
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        each = _CueFinder(cues).in_each(texts)
-        return pa.array([sum(weights[cue] * value for cue, value in found.items()) for found in each], pa.float64())
+        finder = _CueFinder(cues)
+        return pa.array([finder.heaviest_passage(letters, weights) for letters in _letters_of(texts)], pa.float64())
 
     return docs.select("doc_id", (1 / (1 + F.exp(-model.bias - evidence(whole_text())))).alias("score"))
