@@ -254,7 +254,8 @@ def test_http_requests_carry_headers_timeout_and_token_and_a_refusal_leaks_nothi
 
     def refuse(call, timeout):
         seen.append((call.get_method(), call.data, dict(call.header_items()), timeout))
-        raise urllib.error.HTTPError(call.full_url, 401, "no", {"Retry-After": "7"}, io.BytesIO(b"bad key made-up-token"))
+        body = io.BytesIO(b"bad key made-up-token")
+        raise urllib.error.HTTPError(call.full_url, 401, "no", {"Retry-After": "7"}, body)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     transport, policy = HttpTransport("TICKERTIDE_TEST_TOKEN"), CallPolicy(timeout=3, headers={"Referer": "desk"})

@@ -4,10 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     at,
     data_files,
@@ -24,6 +26,7 @@ from tests.support import (
 from tickertide.operators import quotes
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import streams_sql
+from tickertide.session import SHUFFLE_PARTITIONS
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import input_path, read_input
 from tickertide.sources.tables import Table
@@ -35,6 +38,15 @@ ON_TIME = timedelta(0)
 FAR_AHEAD = at(1).replace(year=2025)
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every partition of a stream's state costs files in every batch, and two show as much as eight."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, 2)
+    yield spark
+    spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 @pytest.fixture
 def inbox(warehouse):
     return lambda table: Inbox(warehouse.folder.child(f"in box/{table}"), table)
@@ -294,6 +306,15 @@ def test_batch_jobs_see_no_heartbeats(spark, frame, tmp_path):
     assert values(read_input(spark, tmp_path, "rank_history"), "ingest_ts") == [at(1)]
 
 
+def test_an_inbox_reads_just_the_named_files_whatever_they_are_called(spark, tmp_path):
+    history = Inbox(Folder(spark, str(tmp_path)), "rank_history")
+    for row_id, name in enumerate(["a [1]+%20{*}.parquet", "a 1+%20b.parquet"]):
+        pq.write_table(arrow_table("rank_history", [ranked(row_id, at(1), 1)]), tmp_path / name)
+    (_, url), _ = values(spark.read.parquet(str(tmp_path)), "row_id", "_metadata.file_path")
+    assert values(history.read_files([url]), "row_id") == [0]
+    assert values(history.read_files([]), "_metadata.file_path") == []
+
+
 def test_a_stint_survives_restarts_and_a_late_row_can_join_two_finished_ones(warehouse, inbox, deliver):
     def stints_after(*rows):
         deliver("rank_history", *rows)

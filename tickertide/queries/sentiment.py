@@ -9,7 +9,7 @@ from tickertide.plans.research import write_factor_panel, write_return_forecasts
 from tickertide.plans.sentiment import apply_reply_load, update_verdict_timeline
 from tickertide.plans.warehouse import Warehouse
 from tickertide.queries import common
-from tickertide.research import attention, factors, flows, grounding, premiums, quality
+from tickertide.research import attention, factors, flows, premiums, quality
 from tickertide.research.news import stock_mentions
 from tickertide.session import materialize
 from tickertide.sources.inputs import read_captures, read_input
