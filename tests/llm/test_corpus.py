@@ -1,8 +1,12 @@
 """Selecting documents by id."""
 
+import random
+
+import pytest
+
 from tests.llm.support import plan_of
 from tests.support import values
-from tickertide.llm.corpus import select_documents
+from tickertide.llm.corpus import FILTER_WORDS, screen_ids, select_documents
 
 WANTED = "doc_id bigint, copies int"
 
@@ -25,7 +29,25 @@ def test_rows_with_one_id_and_text_give_the_same_document_in_any_order(documents
 def test_texts_with_their_own_id_are_neither_sorted_nor_grouped(spark, documents, frame, tmp_path):
     documents(*((n, "text") for n in range(100))).write.parquet(str(tmp_path / "docs"))
     selected = select_documents(spark.read.parquet(str(tmp_path / "docs")), frame(WANTED, (1, 1), (2, 3)))
-    above_the_texts = plan_of(selected).split("FileScan")[0]
-    assert "ShuffledHashJoin" in above_the_texts
-    assert not any(step in above_the_texts for step in ("Sort", "Window", "Aggregate"))
+    plan = plan_of(selected)
+    above_the_untouched = plan.split("FileScan")[0]
+    above_the_others = plan[plan.index("Generate") :].split("FileScan")[0]
+    assert "Exchange" not in above_the_untouched and "ShuffledHashJoin" in above_the_others
+    assert not any(step in above_the_untouched + above_the_others for step in ("Sort", "Window", "Aggregate"))
     assert values(selected, "doc_id") == [1, 2, 2, 2]
+
+
+def test_the_screen_flags_every_listed_id_and_few_others(spark):
+    rows = spark.range(-10_000, 10_000).toDF("doc_id")
+    flagged, cleared = (values(part, "doc_id") for part in screen_ids(rows, rows.where("doc_id % 10 = 0"), 256))
+    assert sorted(flagged + cleared) == list(range(-10_000, 10_000))
+    assert all(doc_id % 10 for doc_id in cleared) and len(cleared) > 17_000
+
+
+@pytest.mark.parametrize("filter_words", [0, 1, 16, FILTER_WORDS])
+def test_a_crowded_filter_changes_no_selection(documents, frame, filter_words):
+    dice = random.Random(4)
+    copies = {doc_id: dice.choice([0, 1, 1, 1, 2, 3]) for doc_id in [-(2**63), *range(-300, 300), 2**63 - 1]}
+    docs = documents(*((doc_id, "text") for doc_id in [*copies, *range(20)]))
+    selected = select_documents(docs, frame(WANTED, *copies.items()), filter_words)
+    assert values(selected, "doc_id") == [doc_id for doc_id, times in copies.items() for _ in range(times)]

@@ -1,6 +1,7 @@
 """The corpus tables, and the column expressions and selections that several operators share."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_CLASSES = 1000
 
+# 8 MB of bits, which tell some ten million ids from most others.
+FILTER_WORDS = 1 << 20
+_BITS_PER_ID = 3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables.
@@ -76,22 +81,48 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return rows.join(F.broadcast(stable_sample(usable, "label", limit).distinct()), "doc_id")
 
 
-def select_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def screen_ids(rows: DataFrame, ids: DataFrame, filter_words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without moving them, into those whose ``doc_id`` may be in ``ids`` and those whose surely is not.
+
+    The ids are summed up in a Bloom filter in which each sets a few bits of one 64-bit word. It is broadcast, as it has
+    at most ``filter_words`` rows however many ids there are. A crowded filter clears fewer rows, and 0 words none.
+    """
+    if not filter_words:
+        return rows, rows.limit(0)
+    digest = F.xxhash64(F.col("doc_id").cast("bigint"))
+    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_ID) % filter_words
+    places = (F.shiftrightunsigned(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_ID))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), single_bits)
+
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probes = rows.select(F.struct("*").alias("row"), word.alias("word"), mask.alias("mask"))
+    probed = probes.join(F.broadcast(words), "word", "left")
+    flagged = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+    return probed.where(flagged).select("row.*"), probed.where(~flagged).select("row.*")
+
+
+def select_documents(docs: DataFrame, wanted: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     """Each document, with all its columns, as many times as ``wanted`` (doc_id, copies) asks for it in total.
 
     Rows without an id cannot be asked for and go. Of rows that share an id, the one with the longest text stands
     for the document; of those with one text, the least as JSON. Shared ids are found from the id column alone, and
-    only their rows are compared, first within each task. All other texts are shuffled once and never sorted, in a hash
-    join whose busy keys Spark can split.
+    only their rows are compared, first within each task.
+
+    A document that has one row and is wanted once stays in the task that reads it, if :func:`screen_ids` can tell it
+    from the others; ``filter_words`` never changes the result. The other texts are shuffled once and never sorted, in
+    a hash join whose busy keys Spark can split.
     """
-    asked = wanted.where(F.col("copies") > 0).select("doc_id", "copies")
-    tallies = asked.unionByName(docs.select("doc_id", F.lit(1).alias("rows")), allowMissingColumns=True)
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    asked = wanted.where(F.col("copies") > 0).select("doc_id", "copies", F.lit(0).alias("rows"))
+    tallies = asked.unionByName(rows.select("doc_id", F.lit(0).alias("copies"), F.lit(1).alias("rows")))
     totals = tallies.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies"), F.sum("rows").alias("rows"))
-    totals = materialize(totals.dropna())
+    changes = materialize(totals.where("rows > 1 OR rows = 1 AND copies != 1"))
+    suspects, untouched = screen_ids(rows, changes, filter_words)
 
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rivals = materialize(rows.join(materialize(totals.where(F.col("rows") > 1)), "doc_id"))
+    rivals = materialize(rows.join(materialize(changes.where("rows > 1 AND copies > 0")), "doc_id"))
     preference = [-F.coalesce(F.octet_length("row.text"), F.lit(-1)), F.xxhash64("row.text"), F.to_json("row")]
-    unrivalled = rows.join(totals.where(F.col("rows") == 1).hint("shuffle_hash"), "doc_id")
-    chosen = unrivalled.unionByName(first_rows(rivals, ["doc_id"], preference))
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    checked = suspects.join(changes.hint("shuffle_hash"), "doc_id", "left").fillna(1, ["copies", "rows"])
+    chosen = checked.where("rows = 1 AND copies > 0").unionByName(first_rows(rivals, ["doc_id"], preference))
+    repeated = chosen.select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return untouched.select("row.*").union(repeated.select("row.*"))
