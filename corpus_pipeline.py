@@ -44,7 +44,8 @@ def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeated row add up.
     """
     mixed = mixing.mix_sources(docs.where(F.col("doc_id").isNotNull()), mixing.cyclic_weights(*SOURCE_WEIGHTS))
-    return select_documents(docs, mixed)
+    # A mix changes most documents' number of rows, so a screen would cost a second scan and clear few.
+    return select_documents(docs, mixed, filter_words=0)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
