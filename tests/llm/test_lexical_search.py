@@ -1,12 +1,14 @@
 """Blocks and their bounds, and the search against the scoring of every document."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.support import prose
+from tests.llm.support import plan_of, prose
 from tests.support import assert_same_rows, records, values
 from tickertide.llm import lexical_search, posting_blocks
 from tickertide.llm.lexical_search import rank_documents
@@ -73,6 +75,15 @@ def test_shards_batches_and_merges_change_no_ranking(documents, frame, monkeypat
     assert_same_rows(records(ranked), list(brute_force.best_matches(docs, items)))
 
 
+@pytest.mark.parametrize("splits, batch_terms, tasks", [(2, 9, 2), (11, 9, 11), (2, 2, 4)])
+def test_each_split_and_batch_has_its_own_task(documents, frame, splits, batch_terms, tasks):
+    docs = documents(*((n, "a b") for n in range(22))).repartitionById(splits, F.col("doc_id").cast("int"))
+    ranked = rank_documents(docs, frame(QUERIES, (1, "a"), (2, "b")), k=1, batch_terms=batch_terms)
+    below_the_search = plan_of(ranked).split("FlatMapCoGroupsInArrow")[1]
+    assert re.findall(r"Exchange .*, (\d+)\), ", below_the_search) == [str(tasks)] * 2
+    assert values(ranked, "item_id", "doc_id") == [(1, 0), (2, 0)]
+
+
 def test_rows_that_repeat_or_lack_an_id_or_a_text(documents, frame):
     docs = documents((None, "a"), (1, "a b"), (1, "a b"), (2, "É_b"), (3, None), (4, "--"), (5, "é c"))
     queries = frame(QUERIES, (1, "A"), (1, "É a"), (2, None), (3, "unknown"), (None, "c"))

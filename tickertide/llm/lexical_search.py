@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tickertide.llm.buffers import binary_array, blocks, byte_view, offsets_of
@@ -41,6 +41,8 @@ _BLOCKED_COLUMNS = (
 )
 
 _MAX_SHARD_DOCUMENTS = 8192
+# A shard's id is that of its input split, followed by so many bits for its number there.
+_SHARD_BITS = 32
 # So many shards' answers to one query are merged in one place.
 _MERGED_AT_ONCE = 4096
 # What a byte is inside a term: A to Z in lower case, and 0 for ASCII other than letters and digits.
@@ -76,11 +78,14 @@ class BlockIndex:
 
     ``lists`` has a row per term: its ``weight``, the queries that are its ``askers``, its ``docs`` and their
     ``impacts`` block by block, and the blocks' ``sizes`` and ``summaries``. ``shards`` has the ``doc_ids``.
+    The shards were cut from ``n_splits`` input splits.
     """
 
     lists: DataFrame
     shards: DataFrame
     n_shards: int
+    n_splits: int
+    n_batches: int
 
 
 def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -122,7 +127,7 @@ def _invert(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for start in range(0, batch.num_rows, _MAX_SHARD_DOCUMENTS)
     )
     for number, block in enumerate(blocks(bounded, "text", shard_bytes)):
-        shard = block["split"][0].as_py() << 32 | number
+        shard = block["split"][0].as_py() << _SHARD_BITS | number
         terms, lengths = _split_terms(block["text"])
         documents = {"shard": shard, "counts": lengths.tolist(), "doc_ids": block["doc_id"].to_pylist()}
         yield pa.RecordBatch.from_pylist([documents], _INVERTED)
@@ -173,8 +178,15 @@ def _answer(lists: pa.Table, doc_ids: np.ndarray, k: int) -> pa.Table:
     return pa.table(list(np.hstack(answers)), ["item_id", "doc_id", "score"])
 
 
-def _by_shard(lists: DataFrame, shards: DataFrame) -> PandasCogroupedOps:
-    return lists.groupBy("shard", "batch").cogroup(shards.groupBy("shard", "batch"))
+def _by_shard(lists: DataFrame, shards: DataFrame, n_splits: int, n_batches: int) -> PandasCogroupedOps:
+    """One task for each input split and batch, so tasks are as even as the scan's and grow in number, not in size."""
+    task = (F.shiftright("shard", _SHARD_BITS) * n_batches + F.col("batch")).cast("int")
+
+    def dealt(rows: DataFrame) -> GroupedData:
+        numbered = rows.withColumn("task", task)
+        return numbered.repartitionById(n_splits * n_batches, "task").groupBy("task", "shard", "batch")
+
+    return dealt(lists).cogroup(dealt(shards))
 
 
 def build_index(
@@ -207,10 +219,11 @@ def build_index(
         lists = inverted.where("wanted").select("shard", "term", "docs", "counts", F.size("docs").alias("size"))
         shards = inverted.where(F.col("term").isNull()).select("shard", "doc_ids", F.col("counts").alias("lengths"))
 
-        lengths = shards.select(F.posexplode("lengths").alias("number", "length"))
-        n_shards, n_docs, n_terms = lengths.agg(
-            F.count_if(F.col("number") == 0), F.count_if(F.col("length") > 0), F.sum("length")
+        lengths = shards.select("shard", F.posexplode("lengths").alias("number", "length"))
+        n_shards, n_docs, n_terms, last_shard = lengths.agg(
+            F.count_if(F.col("number") == 0), F.count_if(F.col("length") > 0), F.sum("length"), F.max("shard")
         ).first()
+        n_splits = ((last_shard or 0) >> _SHARD_BITS) + 1
         weights = lists.groupBy("term").agg(scoring.weight(F.sum("size"), n_docs).alias("weight"))
         terms = materialize(batched.agg(F.collect_list("item_id").alias("askers")).join(weights, "term"))
         shards = keep(shards.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_batches - 1)))))
@@ -219,8 +232,9 @@ def build_index(
             damping = scoring.damping(shard["lengths"][0].as_py(), n_docs, n_terms or 1)
             return _block_lists(shard_lists, damping, block_size)
 
-        blocked = _by_shard(lists.join(terms, "term"), shards).applyInArrow(block, _BLOCKED_COLUMNS)
-        return BlockIndex(keep(blocked), shards.drop("lengths"), n_shards)
+        by_shard = _by_shard(lists.join(terms, "term"), shards, n_splits, n_batches)
+        blocked = keep(by_shard.applyInArrow(block, _BLOCKED_COLUMNS))
+        return BlockIndex(blocked, shards.drop("lengths"), n_shards, n_splits, n_batches)
 
 
 def search_index(index: BlockIndex, k: int) -> DataFrame:
@@ -231,7 +245,8 @@ def search_index(index: BlockIndex, k: int) -> DataFrame:
     def answer(lists: pa.Table, shard: pa.Table) -> pa.Table:
         return _answer(lists, _flat(shard["doc_ids"])[1], k)
 
-    hits = _by_shard(index.lists, index.shards).applyInArrow(answer, "item_id bigint, doc_id bigint, score bigint")
+    by_shard = _by_shard(index.lists, index.shards, index.n_splits, index.n_batches)
+    hits = by_shard.applyInArrow(answer, "item_id bigint, doc_id bigint, score bigint")
     order, groups = [F.desc("score"), "doc_id"], index.n_shards
     while (groups := groups // _MERGED_AT_ONCE) > 1:
         dealt = hits.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
