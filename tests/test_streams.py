@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,8 +30,9 @@ from tickertide.session import SHUFFLE_PARTITIONS
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import input_path, read_input
 from tickertide.sources.tables import Table
-from tickertide.streaming import forum, news, ranking, sentiment
+from tickertide.streaming import forum, hours, news, ranking, sentiment
 from tickertide.streaming.inbox import Inbox, replay
+from tickertide.streaming.sinks import checkpoint_folder
 from tickertide.streaming.watermarks import FeedClock
 
 ON_TIME = timedelta(0)
@@ -64,6 +65,20 @@ def watch_list(tmp_path):
     return path
 
 
+@pytest.fixture
+def ids_reread(monkeypatch):
+    """A set that gains the id of every row in an inbox file that is opened for a correction."""
+    ids, read_files = set(), Inbox.read_files
+
+    def read_and_note(inbox, urls):
+        rows = read_files(inbox, urls)
+        ids.update(values(rows, rows.columns[0]))
+        return rows
+
+    monkeypatch.setattr(Inbox, "read_files", read_and_note)
+    return ids
+
+
 def drain(stream):
     """Wait for a stream to stop, and count the rows that it leaves in Spark's state beside its clock."""
     stream.awaitTermination()
@@ -351,6 +366,64 @@ def test_a_late_row_counts_in_a_stint_that_is_still_open_and_began_days_ago(ware
     assert stints()[2:] == [("3", at(10), 1, 2)]
 
 
+def test_a_fragment_is_let_go_with_its_stint_even_if_that_batch_is_run_again(warehouse, inbox, deliver, monkeypatch):
+    def start():
+        return ranking.start_rank_stints(warehouse, inbox("rank_history"), ON_TIME)
+
+    set_aside = Table(checkpoint_folder(warehouse, "rank_stints").child("set_aside"), warehouse["rank_stints"].schema)
+    deliver("rank_history", ranked(1, at(2, "10:00"), 5), ranked(2, at(2, "10:10"), 5))
+    drain(start())
+    deliver("rank_history", ranked(3, at(2, "09:50"), 1), ranked(4, at(1), 9, "2"))
+    drain(start())
+    assert values(set_aside.read(), "code") == ["1"]
+
+    inbox("rank_history").heartbeat(at(3))
+    fail_after(monkeypatch, "rewrite", start, "set_aside")
+    assert drain(start()) == 0 and set_aside.read().isEmpty()
+    stints = values(warehouse["rank_stints"].read(), "code", "first_seen", "appearances", "best_rank")
+    assert stints == [("1", at(2, "09:50"), 3, 1), ("2", at(1), 1, 9)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "appearances"),
+    [
+        (ranking.start_attention_windows, "attention_windows", [1, 1, 1, 1, 2, 2]),
+        (ranking.start_rank_stints, "rank_stints", [1, 1, 2]),
+    ],
+)
+def test_a_late_listing_opens_only_the_files_of_the_hours_around_it(
+    warehouse, inbox, deliver, ids_reread, start, table, appearances
+):
+    for row_id, clock in enumerate(["03:10", "12:10", "20:10"]):
+        deliver("rank_history", ranked(row_id, at(1, clock), 1))
+    inbox("rank_history").close()
+    drain(start(warehouse, inbox("rank_history")))
+    deliver("rank_history", ranked(7, at(1, "12:20"), 1))
+    drain(start(warehouse, inbox("rank_history")))
+    assert ids_reread == {1, 7} and values(warehouse[table].read(), "appearances") == appearances
+
+
+def test_a_late_poll_displaces_a_hit_without_opening_later_polls(warehouse, inbox, deliver, watch_list, ids_reread):
+    deliver("news_polls", (1, at(1, "03:00"), 200, news_body(("a", "黄金 早"))))
+    deliver("news_polls", (2, at(1, "20:00"), 200, news_body(("b", "黄金 晚"))))
+    inbox("news_polls").close()
+    drain(news.start_news_monitor(warehouse, inbox("news_polls"), str(watch_list)))
+    deliver("news_polls", (3, at(1, "09:00"), 200, news_body(("a", "黄金 改"), ("b", "黄金 先"))))
+    drain(news.start_news_monitor(warehouse, inbox("news_polls"), str(watch_list)))
+    assert ids_reread == {1, 3}
+    assert values(warehouse["news_hits"].read(), "poll_id", "content") == [(1, "黄金 早"), (3, "黄金 先")]
+
+
+def test_an_hour_holds_its_moments_at_the_ends_of_the_calendar_and_in_a_daylight_saving_gap(frame):
+    for moment in (datetime.min, datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2024, 3, 10, 2, 30), datetime.max):
+        rows, column = frame("moment timestamp_ntz", (moment,)), F.col("moment")
+        (hour,) = hours.hours_spanned(rows, column, column)
+        assert (hours.day_of(hour), hour % 24) == (moment.date(), moment.hour)
+        assert values(rows, hours.within_envelope(column, [hour])) == [True]
+        assert len(hours.whole_days([hour])) == 24 and len(hours.since_midnight([hour])) == moment.hour + 1
+    assert set(map(hours.day_of, hours.with_neighbours([hour], 3))) == {date.max}
+
+
 def test_crawls_wait_for_the_ranking_stream_and_a_late_rank_corrects_them(warehouse, inbox, deliver, monkeypatch):
     def start():
         return forum.start_ranked_crawls(warehouse, inbox("forum_titles"), inbox("rank_history"), ON_TIME)

@@ -1,6 +1,5 @@
 """The range of days that a job run covers."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -53,9 +52,3 @@ class DayRange:
 
 
 ALL_DAYS = DayRange()
-
-
-def with_neighbours(days: Iterable[date], reach: int) -> set[date]:
-    """The days, and those up to ``reach`` days after them, or before them if it is negative."""
-    numbers = {day.toordinal() + step for day in days for step in range(min(reach, 0), max(reach, 0) + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}

@@ -13,6 +13,7 @@ from tickertide.plans.forum import apply_page_load
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialize
 from tickertide.sources.inputs import spread
+from tickertide.streaming.hours import HOUR
 from tickertide.streaming.inbox import Inbox
 from tickertide.streaming.sinks import start_batches
 from tickertide.streaming.stateful import Batch, start_stateful
@@ -20,8 +21,6 @@ from tickertide.streaming.watermarks import DEFAULT_LATENESS, duration
 
 RANK_SHELF_LIFE = timedelta(hours=6)
 
-_HOUR = timedelta(hours=1)
-
 
 def start_forum_comments(warehouse: Warehouse, pages: Inbox, every: timedelta | None = None) -> StreamingQuery:
     """Keep ``market_comments`` current. The table is the only state, so pages may come in any order."""
@@ -64,10 +63,10 @@ def start_ranked_crawls(
     hour. So a rank is forgotten when the last hour that it can matter to closes.
     """
     table, key = warehouse["ranked_crawls"], ["code", "crawl_ts"]
-    window = F.window("event_time", duration(_HOUR * (1 + math.ceil(shelf_life / _HOUR))), duration(_HOUR))
+    window = F.window("event_time", duration(HOUR * (1 + math.ceil(shelf_life / HOUR))), duration(HOUR))
 
     def in_windows(rows: DataFrame) -> DataFrame:
-        in_last_hour = F.col("ingest_ts") >= from_event_time("window.end") - _HOUR
+        in_last_hour = F.col("ingest_ts") >= from_event_time("window.end") - HOUR
         windowed = rows.select(window, *rows.drop("event_time").columns)
         needed = windowed.where(in_last_hour | F.col("title_id").isNull())
         return needed.withColumn("instant", F.when(in_last_hour, F.col("ingest_ts")))

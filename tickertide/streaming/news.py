@@ -17,6 +17,7 @@ from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialize
 from tickertide.sources.inputs import read_keywords
 from tickertide.sources.tables import Table, partition_values
+from tickertide.streaming.hours import since_midnight, whole_days
 from tickertide.streaming.inbox import Inbox
 from tickertide.streaming.stateful import Batch, start_stateful
 from tickertide.streaming.watermarks import DEFAULT_LATENESS
@@ -44,8 +45,11 @@ def _new_stories(polls: DataFrame) -> DataFrame:
 
 
 def _late_stories(batch: Batch) -> DataFrame:
-    """The first arrivals of closed days that lie in the batch's polls, unless those are copies of earlier ones."""
-    polls, late = batch.reread(batch.late_days), batch.overdue.select("poll_id")
+    """The first arrivals of closed days that lie in the batch's polls, unless those are copies of earlier ones.
+
+    Only an earlier poll can have shown an item first, so the rest of the day is not read.
+    """
+    polls, late = batch.reread(since_midnight(batch.late_hours)), batch.overdue.select("poll_id")
     new = late.join(polls.select("poll_id").exceptAll(late), "poll_id", "left_anti")
     return _stories(news.parse_news_feed(polls)).join(new, "poll_id", "left_semi").withColumn("displaces", F.lit(True))
 
@@ -124,7 +128,8 @@ def start_keyword_summary(
     def store(batch: Batch) -> None:
         stories, late = batch.results, batch.late_days
         if late:
-            stories = stories.where(~F.col("day").isin(list(late))).unionByName(_stories(batch.reread(late)))
+            corrected = _stories(batch.reread(whole_days(batch.late_hours)))
+            stories = stories.where(~F.col("day").isin(list(late))).unionByName(corrected)
         if batch.result_days or late:
             store_summary(warehouse, news.story_hits(stories, read_keywords(warehouse.spark, keyword_location)), late)
 

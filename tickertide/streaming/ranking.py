@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertide.days import DayRange, with_neighbours
+from tickertide.days import DayRange
 from tickertide.functions.clock import from_event_time, moment_literal
 from tickertide.plans.ranking import apply_poll_load, update_daily_names
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialize, session_setting
 from tickertide.sources.inputs import spread
 from tickertide.sources.tables import Table
+from tickertide.streaming.hours import day_of, hours_spanned, with_neighbours
 from tickertide.streaming.inbox import Inbox
 from tickertide.streaming.sinks import checkpoint_folder, start_batches
-from tickertide.streaming.stateful import Batch, days_spanned, start_stateful
+from tickertide.streaming.stateful import Batch, start_stateful
 from tickertide.streaming.watermarks import DEFAULT_LATENESS, duration
 
 # Three missed polls end a stay on the ranking.
@@ -100,21 +101,20 @@ def _adjoining(stints: DataFrame, others: DataFrame, gap: timedelta, how: str =
     return stints.join(others.select(F.struct("code", "first_seen", "last_seen").alias("other")), close, how)
 
 
-def _correct_stints(table: Table, batch: Batch, fragments: DataFrame, gap: timedelta) -> None:
-    """Work out the whole stints of which these are parts, and store the finished ones in place of their stored parts.
+def _whole_stints(batch: Batch, fragments: DataFrame, gap: timedelta) -> tuple[DataFrame, set[date]]:
+    """The finished ones of the stints of which these are parts, and the days that they span.
 
-    The days that are read again widen, ever faster, until no such stint reaches beyond them.
+    The hours that are read again widen, ever faster, until no such stint reaches beyond them.
     """
     first_seen, last_seen = F.col("first_seen"), F.col("last_seen")
     finished = batch.has_passed(last_seen + gap)
-    stints, days, reach = fragments.where(finished), set(), 0
-    while missing := days_spanned(stints, first_seen - gap, last_seen + gap) - days:
-        days, reach = days | with_neighbours(missing, reach) | with_neighbours(missing, -reach), 2 * reach + 1
-        rows = batch.reread(days).join(fragments, "code", "left_semi")
+    stints, hours, reach = fragments.where(finished), set(), 1
+    while missing := hours_spanned(stints, first_seen - gap, last_seen + gap) - hours:
+        hours, reach = hours | with_neighbours(missing, reach), 12 * reach
+        rows = batch.reread(hours).join(fragments, "code", "left_semi")
         with session_setting(rows.sparkSession, _MERGE_SESSIONS_LOCALLY, "true"):
             stints = materialize(_adjoining(_stints(rows, gap), fragments, gap).where(finished))
-    if days and (corrected := days_spanned(stints, first_seen, last_seen)):
-        table.rewrite(corrected, lambda stored: _adjoining(stored, stints, gap, "left_anti").unionByName(stints))
+    return stints, set(map(day_of, hours_spanned(stints, first_seen, last_seen) if hours else ()))
 
 
 def start_rank_stints(
@@ -128,7 +128,7 @@ def start_rank_stints(
 
     Open stints are session windows in Spark's state, and a finished one is filed under its last day. Late rows cannot
     enter that state, so the fragments that they form are set aside. Whatever adjoins one is worked out again from the
-    inbox, at once if it is finished and otherwise when it finishes.
+    inbox, at once if it is finished and otherwise when it finishes. A fragment is kept only until then.
     """
     table, key = warehouse["rank_stints"], ["code", "first_seen"]
     set_aside = Table(checkpoint_folder(warehouse, "rank_stints").child("set_aside"), table.schema)
@@ -140,21 +140,32 @@ def start_rank_stints(
         since = F.least(F.min("first_seen"), moment_literal(batch.previous_watermark)) - gap
         return set_aside.written_days(DayRange(batch.results.agg(since.cast("date")).first()[0]))
 
-    def store(batch: Batch) -> None:
-        sessions, late = batch.results, _stints(batch.overdue, gap)
-        if batch.overdue_days:
-            with session_setting(warehouse.spark, _MERGE_SESSIONS_LOCALLY, "true"):
-                late = materialize(late)
-            set_aside.append(late)
-        days = days_set_aside(batch)
-        if not (days or batch.overdue_days):
-            batch.publish(table, sessions, key)
-            return
-        waiting = set_aside.read_partitions(days)
-        batch.publish(table, _adjoining(sessions, waiting, gap, "left_anti"), key)
+    def correct(batch: Batch, days: list[date]) -> None:
+        set_aside.recover()
+        with session_setting(warehouse.spark, _MERGE_SESSIONS_LOCALLY, "true"):
+            late = materialize(_stints(batch.overdue, gap))
+        sessions, waiting = batch.results, set_aside.read_partitions(days)
+        # A repeated batch may already have let go of the fragments that its sessions adjoin, so it redoes them all.
+        if not batch.repeated:
+            batch.publish(table, _adjoining(sessions, waiting.unionByName(late), gap, "left_anti"), key)
+            sessions = _adjoining(sessions, waiting.unionByName(late), gap)
         unfinished_so_far = waiting.where(F.col("last_seen") + gap > moment_literal(batch.previous_watermark))
-        fragments = late.unionByName(unfinished_so_far).unionByName(_adjoining(sessions, waiting, gap))
-        _correct_stints(table, batch, materialize(fragments), gap)
+        fragments = materialize(late.unionByName(unfinished_so_far).unionByName(sessions))
+        stints, corrected = _whole_stints(batch, fragments, gap)
+
+        def apart(rows: DataFrame) -> DataFrame:
+            return _adjoining(rows, stints, gap, "left_anti")
+
+        if corrected:
+            table.rewrite(corrected, lambda stored: apart(stored).unionByName(stints))
+        if touched := corrected.union(map(day_of, batch.overdue_hours)):
+            set_aside.rewrite(touched, lambda stored: apart(stored.unionByName(late)).distinct())
+
+    def store(batch: Batch) -> None:
+        if (days := days_set_aside(batch)) or batch.overdue_hours:
+            correct(batch, days)
+        else:
+            batch.publish(table, batch.results, key)
 
     with session_setting(warehouse.spark, _MERGE_SESSIONS_LOCALLY, "true"):
         return start_stateful(

@@ -2,10 +2,9 @@
 
 Spark forgets a window when the watermark passes it, and silently drops any later row for it. So the keys of all rows
 also go round the stateful operators to the sink. It sees which are late, and works just their windows out again from
-the inbox. A batch without late rows reads nothing but its own input.
+the inbox files that hold those hours. A batch without late rows reads nothing but its own input.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -18,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertide.functions.clock import capture_day, from_event_time, moment_literal
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import SHUFFLE_PARTITIONS, materialize, session_setting, side_by_side
-from tickertide.sources.tables import Table, partition_values
+from tickertide.sources.tables import Table
+from tickertide.streaming.hours import day_of, hour_of, hours_spanned, within_envelope
 from tickertide.streaming.inbox import Inbox
 from tickertide.streaming.sinks import checkpoint_folder, start_numbered_batches
 from tickertide.streaming.watermarks import believed_time, duration, event_time, logged_watermark
@@ -28,33 +28,32 @@ Transform = Callable[[DataFrame], DataFrame]
 _BEGUN = "begun"
 
 
-def days_spanned(rows: DataFrame, start: Column, end: Column) -> set[date]:
-    """Every date from any row's ``start`` to its ``end``."""
-    return partition_values(rows.select(F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias("day")))
-
-
 @dataclass(frozen=True)
 class Batch:
     """What a sink is told about one micro-batch.
 
     ``results`` are the rows that the stateful operators gave out, and ``overdue`` the keys of the input rows stamped
-    at or before the ``watermark``. ``reread`` gives all input rows of some days that the stream has taken so far.
+    at or before the ``watermark``. ``reread`` gives all input rows of some hours that the stream has taken so far.
     If ``repeated``, the output table may hold some of the results already.
     """
 
     results: DataFrame
     result_days: set[date]
     overdue: DataFrame
-    overdue_days: set[date]
+    overdue_hours: set[int]
     previous_watermark: datetime
     watermark: datetime
-    reread: Callable[[Collection[date]], DataFrame]
+    reread: Callable[[Collection[int]], DataFrame]
     repeated: bool
 
+    @property
+    def late_hours(self) -> set[int]:
+        """The hours whose days had ended when this batch brought a row for them."""
+        return {hour for hour in self.overdue_hours if day_of(hour) < self.watermark.date()}
+
     @property
     def late_days(self) -> set[date]:
-        """The days that had ended when this batch brought a row for them."""
-        return {day for day in self.overdue_days if day < self.watermark.date()}
+        return set(map(day_of, self.late_hours))
 
     def has_passed(self, moment: Column) -> Column:
         return moment <= moment_literal(self.watermark)
@@ -68,12 +67,12 @@ class Batch:
 
     def reopened(self, in_windows: Transform, key: str) -> DataFrame | None:
         """All input of each closed ``window`` and ``key`` for which a row has come; None if there is no such row."""
-        if not self.overdue_days:
+        if not self.overdue_hours:
             return None
         start, end = from_event_time("window.start"), from_event_time("window.end")
         late = materialize(in_windows(self.overdue).where(self.has_passed(end)).select("window", key).distinct())
-        days = days_spanned(late, start, end - timedelta.resolution)
-        return in_windows(self.reread(days)).join(late, ["window", key], "left_semi") if days else None
+        hours = hours_spanned(late, start, end - timedelta.resolution)
+        return in_windows(self.reread(hours)).join(late, ["window", key], "left_semi") if hours else None
 
 
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -88,6 +87,7 @@ def _labelled(scans: Iterable[DataFrame]) -> DataFrame:
             "inbox": F.lit(number),
             "file": F.col("_metadata.file_path"),
             "day": capture_day(),
+            "hour": hour_of(F.col("ingest_ts")),
             "event_time": event_time(identity),
             "heartbeat": F.col(identity).isNull(),
         }
@@ -96,7 +96,7 @@ def _labelled(scans: Iterable[DataFrame]) -> DataFrame:
 
 
 def _captures(labelled: DataFrame) -> DataFrame:
-    return labelled.where(~F.col("heartbeat")).drop("inbox", "file", "heartbeat")
+    return labelled.where(~F.col("heartbeat")).drop("inbox", "file", "hour", "heartbeat")
 
 
 def start_stateful(
@@ -117,24 +117,26 @@ def start_stateful(
     know of an overdue row. An inbox's files must stay in place for as long as late rows of their days may come.
     """
     spark, checkpoint = warehouse.spark, checkpoint_folder(warehouse, name)
-    files_by_day = Table(checkpoint.child("files"), "day date, inbox int, file string")
+    files_by_hour = Table(checkpoint.child("files"), "day date, hour int, inbox int, file string")
 
     rows = _labelled(inbox.stream_with_heartbeats() for inbox in inboxes)
     # Spark pushes no filter below an observation, so heartbeats and unusable rows still move the watermark.
     timed = rows.withWatermark("event_time", "0 seconds").observe("input", F.count_if("heartbeat").alias("heartbeats"))
-    arrival = F.struct("inbox", "file", "day", "ingest_ts", "event_time", *keys)
+    arrival = F.struct("inbox", "file", "day", "hour", "ingest_ts", "event_time", *keys)
     branches = [
         aggregate(_captures(timed)).select(F.struct("*").alias("result")),
         rows.where(~F.col("heartbeat")).select(arrival.alias("arrival")),
         believed_time(rows, len(inboxes)).withWatermark("believed", duration(lateness)),
     ]
 
-    def reread(days: Collection[date], arrivals: DataFrame) -> DataFrame:
-        wanted = F.col("day").isin(list(days))
-        listed = files_by_day.read_partitions(days).union(arrivals.where(wanted).select(files_by_day.columns))
-        files = dict(listed.groupBy("inbox").agg(F.collect_set("file")).collect())
+    def reread(hours: Collection[int], arrivals: DataFrame) -> DataFrame:
+        wanted = F.expr(f"hour IN ({', '.join(map(str, sorted(hours)))})")
+        listed = files_by_hour.read_partitions(set(map(day_of, hours))).union(arrivals.select(files_by_hour.columns))
+        # A file that was noted by its day alone may hold any hour of it.
+        holding = listed.where(wanted | F.col("hour").isNull())
+        files = dict(holding.groupBy("inbox").agg(F.collect_set("file")).collect())
         scans = (inbox.read_files(files.get(number, [])) for number, inbox in enumerate(inboxes))
-        return _captures(_labelled(scans)).where(wanted)
+        return _captures(_labelled(scans).where(wanted & within_envelope(F.col("ingest_ts"), hours)))
 
     def handle(output: DataFrame, batch_id: int) -> None:
         # A first batch may find the tables filled by an earlier job.
@@ -146,20 +148,17 @@ def start_stateful(
         output = materialize(output, spark)
         results, arrivals = (output.dropna(subset=part).select(f"{part}.*") for part in ("result", "arrival"))
         is_overdue = F.col("arrival.ingest_ts") <= moment_literal(watermark)
-        part = F.when(is_overdue, "overdue").when(~is_overdue, "on time").otherwise("result")
-        days = defaultdict(set)
-        for kind, day in output.select(part, F.coalesce("result.day", "arrival.day")).distinct().collect():
-            days[kind] |= {day} - {None}
+        contents = output.select("result.day", "arrival.hour", is_overdue.alias("overdue")).distinct().collect()
 
         def note_files() -> None:
-            if days["overdue"] or days["on time"]:
-                files_by_day.append(arrivals.select(files_by_day.columns).distinct())
+            if any(row.hour is not None for row in contents):
+                files_by_hour.append(arrivals.select(files_by_hour.columns).distinct())
 
         batch = Batch(
             results=results,
-            result_days=days["result"],
+            result_days={row.day for row in contents if row.day},
             overdue=output.where(is_overdue).select("arrival.*"),
-            overdue_days=days["overdue"],
+            overdue_hours={row.hour for row in contents if row.overdue},
             previous_watermark=previous,
             watermark=watermark,
             reread=lambda wanted: reread(wanted, arrivals),
