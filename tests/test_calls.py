@@ -10,6 +10,7 @@ from dataclasses import replace
 from itertools import pairwise
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.support import at, chat_body, day, page_body, quote_body, rank_body, values, verdicts_body, write_inputs
 from tickertide.operators.forum import page_comments
@@ -19,7 +20,7 @@ from tickertide.plans.analysis import analyse_whole_market
 from tickertide.plans.collection import FORUM_SERVICE, QUOTE_SERVICE, collect_live
 from tickertide.queries import common
 from tickertide.session import session_setting
-from tickertide.sources.pacing import Pacer
+from tickertide.sources.pacing import Pacer, RestBoard
 from tickertide.sources.receipts import fetch_payloads, read_receipts
 from tickertide.sources.remote import (
     REPLAY_POLICY,
@@ -156,6 +157,45 @@ def test_a_resting_host_holds_up_no_other():
     assert 3600 <= pacer.next_turn("busy", started) - started < 3610
 
 
+def test_all_workers_spare_a_host_that_asks_for_a_rest(warehouse, frontier, tmp_path):
+    marker = tmp_path / "complained"
+
+    class BusyOnce(HttpTransport):
+        def send(self, request, policy):
+            try:
+                marker.touch(exist_ok=False)
+            except FileExistsError:
+                return Response(200, b"")
+            return Response(429, b"", retry_after=3)
+
+    policy = CallPolicy(pause=0.05, workers=3)
+    fetched = calls.fetch_pages(warehouse, frontier(*(f"page{number}" for number in range(30))), BusyOnce(), policy)
+    *answered, (status, refused_at) = values(fetched, "http_status", "called_at")
+    during_rest = [moment for _, moment in answered if (moment - refused_at).total_seconds() < 3]
+    assert (status, len(answered)) == (429, 29) and len(during_rest) < policy.workers
+
+
+def test_the_board_keeps_one_note_per_worker_and_host_and_tells_only_running_rests(tmp_path):
+    own, other = (RestBoard(LocalFileSystem(), str(tmp_path), worker) for worker in range(2))
+    for host, seconds in [("a-b.example:80", 10), ("a-b.example:80", 100), ("over", -1), ("unasked", 10)]:
+        own.post(host, seconds)
+    assert other.rests(["a-b.example:80", "over", "free"]) == [("a-b.example:80", pytest.approx(100, abs=5))]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+@pytest.mark.parametrize(
+    "response, retry_delay, rest",
+    [
+        (Response(503, None), 4, 4),
+        (Response(429, None, retry_after=3600), None, 60),
+        (Response(429, None), None, 0),
+        (Response(500, None), 4, 0),
+    ],
+)
+def test_only_an_overloaded_host_is_spared_by_all_and_never_for_too_long(response, retry_delay, rest):
+    assert CallPolicy().host_rest(response, retry_delay) == rest
+
+
 def test_a_run_lists_no_responses_but_those_of_its_days(warehouse, frame, tmp_path, tables_read):
     transport = scripted(tmp_path / "calls", {"": (200, b"")})
     for number in (1, 2):

@@ -1,14 +1,19 @@
-"""One rate limit per host for all workers together, without a word passing between them.
+"""One rate limit per host for all workers together.
 
 The wall clock is cut into slots a little longer than the pause, and the workers own the slots in turn. A call starts
 only at the very beginning of its worker's slot, so calls to a host are a pause apart whoever makes them. More workers
 let slow answers overlap and add nothing to the rate. Clocks that disagree can shift turns, but not add any.
+
+That needs no word between the workers. Only a host's plea for a rest is passed on, by a note in the shared store.
 """
 
 import time
 from collections.abc import Iterable
+from hashlib import sha256
 from zlib import crc32
 
+from pyarrow.fs import FileSelector, FileSystem
+
 # About as precisely as a sleeping process can be woken.
 _MIN_LEEWAY = 0.005
 
@@ -43,4 +48,35 @@ class Pacer:
 
     def rest(self, host: str, seconds: float) -> None:
         """Leave a host alone for a while; the others can be called meanwhile."""
-        self._rested_until[host] = max(self._rested_until[host], time.time() + seconds)
+        self._rested_until[host] = max(self._rested_until.get(host, 0.0), time.time() + seconds)
+
+
+class RestBoard:
+    """The folder in which the workers of a run tell each other until when a host wants to be left alone.
+
+    A note is an empty file whose name says it all, so one listing reads the whole board and no note is ever seen half
+    written. A worker takes its earlier note on a host down when it posts the next.
+    """
+
+    def __init__(self, store: FileSystem, folder: str, worker: int):
+        self._store, self._folder, self._worker = store, folder, worker
+        self._posted: dict[str, str] = {}
+        store.create_dir(folder)
+
+    @staticmethod
+    def _label(host: str) -> str:
+        return sha256(host.encode()).hexdigest()[:16]
+
+    def post(self, host: str, seconds: float) -> None:
+        note = f"{self._folder}/{self._label(host)}-{self._worker}-{time.time() + seconds}"
+        self._store.open_output_stream(note).close()
+        if (earlier := self._posted.get(host, note)) != note:
+            self._store.delete_file(earlier)
+        self._posted[host] = note
+
+    def rests(self, hosts: Iterable[str]) -> list[tuple[str, float]]:
+        """Each note on one of the hosts that has not run out, as the host and the seconds that are left."""
+        notes = (entry.base_name.split("-") for entry in self._store.get_file_info(FileSelector(self._folder)))
+        running = [(label, left) for label, _, until in notes if (left := float(until) - time.time()) > 0]
+        named = {self._label(host): host for host in hosts} if running else {}
+        return [(named[label], left) for label, left in running if label in named]

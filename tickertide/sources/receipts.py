@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide.sources.folders import Folder, open_store
-from tickertide.sources.pacing import Pacer
+from tickertide.sources.pacing import Pacer, RestBoard
 from tickertide.sources.remote import RESPONSE_FIELDS, CallPolicy, Response, Transport
 
 
@@ -64,17 +64,18 @@ def fetch_payloads(
     """Send every request, in one job, and file each response with the request's ``keys`` below ``receipts``.
 
     Every attempt has its own receipt. A failure affects its own request only, and while one host is being waited for
-    the others are served. ``error`` holds the exception's class, as its message might hold a secret.
+    the others are served. ``error`` holds the exception's class, as its message might hold a secret. Once an
+    overloaded host has asked for a rest, each worker sends it at most the one request that it was about to.
     """
     send, root = transport.send, receipts.qualified()
     workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
 
-    def call(request: Mapping, attempt: int, started: float) -> dict:
+    def call(request: Mapping, attempt: int, started: float) -> tuple[Response, dict]:
         try:
             response, failure = send(request, policy), None
         except Exception as raised:
             response, failure = Response(None, None), raised
-        return {
+        return response, {
             "called_at": datetime.fromtimestamp(started, UTC).isoformat(),
             "attempt": attempt,
             "http_status": response.status,
@@ -90,6 +91,7 @@ def fetch_payloads(
         store, folder = open_store(f"{root}/worker-{worker}")
         store.create_dir(folder)
         (attempts, settled), pacer = _filed_calls(store, folder), Pacer(policy.pause, worker, workers)
+        board = RestBoard(*open_store(f"{root}/_rests"), worker)
         with _filing(store, folder) as file:
             for batch in batches:
                 queues = defaultdict(deque)
@@ -97,11 +99,15 @@ def fetch_payloads(
                     if request["request"] not in settled:
                         queues[request["host"]].append(request)
                 while hosts := [host for host, queue in queues.items() if queue]:
+                    for rest in board.rests(hosts):
+                        pacer.rest(*rest)
                     host, started = pacer.wait(hosts)
                     request = queues[host][0]
                     attempts[request["request"]] += 1
-                    receipt = call(request, attempts[request["request"]], started)
+                    response, receipt = call(request, attempts[request["request"]], started)
                     file(f"{json.dumps(receipt)}\n".encode())
+                    if seconds := policy.host_rest(response, receipt["retry_delay"]):
+                        board.post(host, seconds)
                     if receipt["retry_delay"] is None:
                         queues[host].popleft()
                     else:

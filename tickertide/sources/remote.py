@@ -21,6 +21,8 @@ RESPONSE_FIELDS = (
 
 # The HTTP statuses that say "not now" rather than "no": timeouts, too many requests, and a server in trouble.
 PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+# Those of them that speak of the host's load rather than of one request.
+OVERLOAD_STATUSES = (429, 503)
 
 
 class MissingCredential(Exception):
@@ -43,7 +45,7 @@ class CallPolicy:
     Calls to one host start at least ``pause`` seconds apart, however many ``workers`` make them; with ``None`` there is
     a worker for every core. A request that fails for a passing reason gets up to ``attempts`` calls in one run. Its
     worker leaves the host alone for ``backoff`` seconds, twice as long each further time, or for as long as the host
-    asks, but never for more than ``max_backoff``.
+    asks, but never for more than ``max_backoff``. If the host says that it is overloaded, all workers do so.
     """
 
     timeout: float = 15.0
@@ -61,6 +63,12 @@ class CallPolicy:
             return None
         return max(min(self.backoff * 2 ** (attempt - 1), self.max_backoff), response.retry_after)
 
+    def host_rest(self, response: Response, retry_delay: float | None) -> float:
+        """The seconds for which every worker should spare the host, also if the request itself is given up."""
+        if response.status not in OVERLOAD_STATUSES:
+            return 0.0
+        return min(max(retry_delay or 0.0, response.retry_after), self.max_backoff)
+
 
 REPLAY_POLICY = CallPolicy(pause=0.0, workers=None)
 
