@@ -17,7 +17,7 @@ from tickertide.operators.ranking import history_snapshots
 from tickertide.plans import exchange, landing
 from tickertide.session import session_setting
 from tickertide.sources import archive
-from tickertide.sources.archive_folder import list_files, read_archive_folder
+from tickertide.sources.archive_folder import list_files, list_files_in, read_archive_folder
 from tickertide.sources.folders import Folder
 from tickertide.sources.inputs import read_input
 from tickertide.sources.pipe_files import read_pipe_files, write_pipe_files
@@ -138,6 +138,14 @@ def test_tasks_list_every_visible_file_at_any_depth(spark, tmp_path):
     assert values(listing, "file_path", "size") == list(zip(visible, [3, 3, 0, 3]))
 
 
+def test_tasks_list_only_the_named_subfolders(spark, frame, tmp_path):
+    for name in ["a/one.csv", "a/deep/two.csv", "b/other.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    named = frame("name string", ("a",), ("a",), ("missing",), (None,))
+    assert values(list_files_in(Folder(spark, str(tmp_path)), named), "file_path") == ["a/deep/two.csv", "a/one.csv"]
+
+
 @pytest.mark.parametrize("body", [b"", b"header\n", b"header\n\xff|\xff"])
 def test_a_file_that_has_lost_its_records_leaves_none_behind(warehouse, frame, body):
     north, south = "north/2024_03_01_bot1_raw.csv", "south/2024_03_01_bot1_raw.csv"

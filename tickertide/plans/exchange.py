@@ -14,6 +14,7 @@ from tickertide.operators.ordering import arrival_order, first_rows
 from tickertide.plans.warehouse import Warehouse
 from tickertide.session import materialize, materialized, side_by_side
 from tickertide.sources import archive
+from tickertide.sources.archive_folder import list_files_in
 from tickertide.sources.folders import Folder
 from tickertide.sources.pipe_files import write_pipe_files
 
@@ -113,11 +114,9 @@ def export_rank_snapshots(snapshots: DataFrame, folder: Folder) -> int:
     return write_pipe_files(stamped, folder, file_name, archive.RANK_HEADER, arrival_order(snapshots))
 
 
-def _comment_files(folder: Folder) -> DataFrame:
-    """The path of the ``existing`` file of each ``day`` and ``code`` in an export folder."""
-    folder.create()
-    listed = folder.spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-    path = F.substr(F.col("path"), F.lit(len(folder.qualified()) + 2))
+def _comment_files(folder: Folder, comments: DataFrame) -> DataFrame:
+    """The path of the ``existing`` file of each ``day`` and ``code``. Tasks list the comments' days, and no others."""
+    listed, path = list_files_in(folder, comments.select(day_label("day"))), F.col("file_path")
     layout = rf"(?s)\A([0-9_]{{10}})/\1_[^/]*_([^/_]*){re.escape(archive.COMMENT_SUFFIX)}\z"
     day, code = parse_day_label(F.regexp_extract(path, layout, 1)), F.regexp_extract(path, layout, 2)
     return listed.groupBy(day.alias("day"), code.alias("code")).agg(F.min(path).alias("existing"))
@@ -131,8 +130,11 @@ def export_comments(comments: DataFrame, folder: Folder) -> int:
     """
     day, name = day_label("day"), F.replace("name", F.lit("/"), F.lit("-"))
     new_path = compose(day, "/", day, "_", name, "_", F.col("code"), archive.COMMENT_SUFFIX)
-    placed = comments.join(_comment_files(folder), ["day", "code"], "left")
-    return write_pipe_files(placed, folder, F.coalesce("existing", new_path), archive.COMMENT_HEADER, ["rank"])
+    if not folder.names():
+        return write_pipe_files(comments, folder, new_path, archive.COMMENT_HEADER, ["rank"])
+    with materialized(comments) as rows, materialized(_comment_files(folder, rows)) as files:
+        placed = rows.join(files, ["day", "code"], "left")
+        return write_pipe_files(placed, folder, F.coalesce("existing", new_path), archive.COMMENT_HEADER, ["rank"])
 
 
 def export_data_folder(warehouse: Warehouse, folder: Folder, days: DayRange = ALL_DAYS) -> dict[str, int]:

@@ -23,6 +23,7 @@ from tickertide.sources.folders import Folder, open_store
 
 # A folder has no size.
 _ENTRIES = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+_ENTRY_COLUMNS = "file_path string, size bigint"
 _READING = "struct<records: bigint, first: bigint, ends_quoted: boolean>"
 _SURVEY = f"struct<outside: {_READING}, inside: {_READING}, flaw: struct<begin: bigint, end: bigint>>"
 _READING_TYPE = pa.struct({"records": pa.int64(), "first": pa.int64(), "ends_quoted": pa.bool_()})
@@ -47,7 +48,8 @@ def _list_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch])
     for batch in batches:
         yield batch.drop_null().cast(_ENTRIES)
         for folder in batch["file_path"].filter(batch["size"].is_null()).to_pylist():
-            listed = store.get_file_info(FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive))
+            selector = FileSelector(f"{top}/{folder}".rstrip("/"), allow_not_found=bool(folder), recursive=recursive)
+            listed = store.get_file_info(selector)
             sizes = {entry.path.removeprefix(f"{top}/"): entry.size for entry in listed if entry.type in kinds}
             paths = [path for path in sizes if not re.search("(^|/)[_.]", path)]
             yield pa.record_batch([paths, [sizes[path] for path in paths]], schema=_ENTRIES)
@@ -62,10 +64,17 @@ def list_files(folder: Folder) -> DataFrame:
     entries = spark.sql("SELECT '' AS file_path, bigint(NULL) AS size")
     for level in range(1, _LEVELS + 1):
         dealt = entries.repartition(spark.sparkContext.defaultParallelism, "file_path") if level > 1 else entries
-        entries = dealt.mapInArrow(partial(_list_folders, root, level == _LEVELS), "file_path string, size bigint")
+        entries = dealt.mapInArrow(partial(_list_folders, root, level == _LEVELS), _ENTRY_COLUMNS)
     return entries
 
 
+def list_files_in(folder: Folder, subfolders: DataFrame) -> DataFrame:
+    """Like :func:`list_files`, for just the subfolders that a table of one column names. A missing one is empty."""
+    entries = subfolders.toDF("file_path").dropna().distinct().withColumn("size", F.lit(None).cast("bigint"))
+    dealt = entries.repartition(folder.spark.sparkContext.defaultParallelism, "file_path")
+    return dealt.mapInArrow(partial(_list_folders, folder.qualified(), True), _ENTRY_COLUMNS)
+
+
 def _lines_from(source: pa.NativeFile, start: int, length: int) -> tuple[int, bytes]:
     """The whole lines that begin in a range of bytes, and the offset of the first."""
     before = max(start - 1, 0)
