@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import values
+from tickertide.llm import secret_scan
 from tickertide.llm.secret_rules import BASE_RULES, DEFAULT_RULES
 from tickertide.llm.secret_scan import BlobLedger, scan_secrets
 from tickertide.sources.folders import Folder
@@ -69,6 +70,23 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(frame, ledger):
     assert not any(DIGITS.encode() in file.read_bytes() for file in Path(ledger.folder.path).rglob("*.parquet"))
 
 
+@pytest.mark.parametrize("filter_words, entries_moved", [(1 << 21, [2]), (1, range(3, 500))], ids=["roomy", "crowded"])
+def test_a_small_revision_moves_few_entries_of_a_long_history(
+    documents, ledger, monkeypatch, filter_words, entries_moved
+):
+    def entries_counted(*arguments):
+        counts.append((rows := entries(*arguments)).count())
+        return rows
+
+    scan_secrets(documents(*((number, f"{DIGITS} {number}") for number in range(5000))), ledger)
+    counts, entries = [], BlobLedger.entries
+    monkeypatch.setattr(secret_scan, "_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(BlobLedger, "entries", entries_counted)
+    scanned = scan_secrets(documents((1, f"{DIGITS} 7"), (2, f"new {DIGITS}")), ledger)
+    assert secrets_of(scanned, "doc_id") == [(1, [("hex", 0, 24)]), (2, [("hex", 4, 28)])]
+    assert max(counts) in entries_moved and entries(ledger).count() == 5001
+
+
 def test_odd_rows_are_answered_and_a_crowd_of_copies_is_scanned_once(documents, ledger):
     late = "\N{TEST TUBE}" * 2_000_000 + DIGITS
     rows = [(None, DIGITS), (1, None), (2, ""), (3, late), *[(4, DIGITS)] * 3000]

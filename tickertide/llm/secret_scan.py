@@ -26,7 +26,7 @@ _ENTRIES = "blob binary, rules array<string>, findings array<struct<rule: string
 _FINDING = pa.struct({"rule": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 _BLOCK_BYTES = 1 << 22
-# The bit set of the blobs to scan has this many 64-bit words at most, which take 32 MB.
+# A bit set of wanted blobs has this many 64-bit words at most, which take 32 MB.
 _FILTER_WORDS = 1 << 21
 
 
@@ -43,22 +43,27 @@ class BlobLedger:
     def is_new(self) -> bool:
         return not self.folder.child("entries").exists()
 
-    def entries(self) -> DataFrame:
+    def entries(self, blobs: DataFrame | None = None) -> DataFrame:
+        """All entries, or those of some ``blobs`` and a few others, which are picked out without a shuffle."""
         if self.is_new():
             return no_rows(self.folder.spark, _ENTRIES)
-        return self.folder.spark.read.schema(_ENTRIES).parquet(self.folder.child("entries").path)
+        stored = self.folder.spark.read.schema(_ENTRIES).parquet(self.folder.child("entries").path)
+        return stored if blobs is None else _possibly_among(stored, blobs)
 
     def add(self, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(self.folder.child("entries").path)
 
     def unseen(self, blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         """Each distinct ``blob`` that some rules have not been run over, with those ``rules``' versions."""
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        seen = self.entries(blobs).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         due = F.array_except(_versions(rules), F.coalesce("seen", F.array())).alias("rules")
         return blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", due).where(F.size("rules") > 0)
 
-    def secrets(self, rules: Sequence[SecretRule]) -> DataFrame:
-        """Each ``blob`` in which these rules found something, with its ``secrets`` by start, then in rule order."""
+    def secrets(self, rules: Sequence[SecretRule], blobs: DataFrame | None = None) -> DataFrame:
+        """Each ``blob`` in which these rules found something, with its ``secrets`` by start, then in rule order.
+
+        If only some ``blobs`` matter, nearly all others are left out.
+        """
         kinds = F.lit([rule.kind for rule in rules])
 
         def sortable(finding: Column) -> Column:
@@ -70,7 +75,7 @@ class BlobLedger:
             return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
         current = F.filter(F.transform("findings", sortable), lambda span: span["place"] > 0)
-        found = self.entries().select("blob", current.alias("spans")).where(F.size("spans") > 0)
+        found = self.entries(blobs).select("blob", current.alias("spans")).where(F.size("spans") > 0)
         merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans"))))
         return found.groupBy("blob").agg(F.transform(merged, named).alias("secrets"))
 
@@ -114,17 +119,19 @@ def scan_secrets(
 
     A null text is the empty one. Repeated rows and rows with null keys are answered like any other, texts of any
     length are scanned whole, an empty table gives no rows, and other columns are ignored. Known texts are hashed but
-    not shuffled. Copies of a new one shrink to one in each task that reads them, and it is scanned once.
+    not shuffled. Copies of a new one shrink to one in each task that reads them, and it is scanned once. Of the ledger,
+    little more than these versions' own entries is shuffled, so a small revision stays cheap after a long history.
     """
     if not rules or len({rule.version for rule in rules}) < len(rules):
         raise ValueError("there must be at least one rule, and none twice")
     blob = F.unhex(F.sha2(whole_text(), 256)).alias("blob")
     paths = materialize(versions.select(F.struct(*keys).alias("path"), blob))
+    first_run = ledger.is_new()
     with materialized(ledger.unseen(paths, rules)) as unseen:
         contents = versions.select(blob, whole_text().alias("text"))
-        candidates = contents if ledger.is_new() else _possibly_among(contents, unseen)
+        candidates = contents if first_run else _possibly_among(contents, unseen)
         due = candidates.dropDuplicates(["blob"]).join(unseen, "blob")
         ledger.add(due.mapInArrow(partial(_scan, tuple(rules)), _ENTRIES))
-    answered = paths.join(materialize(ledger.secrets(rules)), "blob", "left")
+    answered = paths.join(materialize(ledger.secrets(rules, None if first_run else paths)), "blob", "left")
     secrets = F.coalesce("secrets", F.array()).alias("secrets")
     return answered.select("path.*", F.lower(F.hex("blob")).alias("blob"), secrets)
