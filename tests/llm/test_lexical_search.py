@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.support import plan_of, prose
 from tests.support import assert_same_rows, records, values
 from tickertide.llm import lexical_search, posting_blocks
-from tickertide.llm.lexical_search import rank_documents
+from tickertide.llm.lexical_search import build_index, invert_corpus, rank_documents, search_index
 from tickertide.llm.posting_blocks import Postings
 
 QUERIES = "item_id bigint, text string"
@@ -75,6 +75,16 @@ def test_shards_batches_and_merges_change_no_ranking(documents, frame, monkeypat
     assert_same_rows(records(ranked), list(brute_force.best_matches(docs, items)))
 
 
+def test_stored_postings_answer_later_queries_without_the_texts(spark, documents, frame, tmp_path):
+    docs = [{"doc_id": number, "text": prose(number % 40, 5 + number)} for number in range(80)]
+    rows = documents(*(tuple(row.values()) for row in docs)).repartition(3)
+    invert_corpus(rows, shard_bytes=2000).repartition(5).write.parquet(str(tmp_path / "postings"))
+    postings = spark.read.parquet(str(tmp_path / "postings"))
+    for text in (prose(3, 6), prose(21, 30)):
+        ranked = search_index(build_index(postings, frame(QUERIES, (1, text))), 50)
+        assert_same_rows(records(ranked), list(brute_force.best_matches(docs, [{"item_id": 1, "text": text}])))
+
+
 @pytest.mark.parametrize("splits, batch_terms, tasks", [(2, 9, 2), (11, 9, 11), (2, 2, 4)])
 def test_each_split_and_batch_has_its_own_task(documents, frame, splits, batch_terms, tasks):
     docs = documents(*((n, "a b") for n in range(22))).repartitionById(splits, F.col("doc_id").cast("int"))

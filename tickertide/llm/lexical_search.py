@@ -5,6 +5,7 @@
 3. Each list is clustered into blocks and stored with their summaries (:mod:`~tickertide.llm.posting_blocks`).
 4. Each shard answers the queries from the blocks that its bounds cannot rule out, and the answers are merged.
 
+Only the first step reads texts, and it knows no query: its table can be stored and asked any number of times.
 Scores are integers throughout, so they do not depend on the order of a sum.
 """
 
@@ -40,6 +41,7 @@ _BLOCKED_COLUMNS = (
     "docs array<int>, impacts array<int>, sizes array<int>, coordinates array<int>, summaries array<int>"
 )
 
+SHARD_BYTES = 1 << 24
 _MAX_SHARD_DOCUMENTS = 8192
 # A shard's id is that of its input split, followed by so many bits for its number there.
 _SHARD_BITS = 32
@@ -189,32 +191,35 @@ def _by_shard(lists: DataFrame, shards: DataFrame, n_splits: int, n_batches: int
     return dealt(lists).cogroup(dealt(shards))
 
 
-def build_index(
-    docs: DataFrame,
-    queries: DataFrame,
-    scoring: Bm25 = Bm25(),
-    block_size: int = 16,
-    shard_bytes: int = 1 << 24,
-    batch_terms: int = 1 << 15,
-) -> BlockIndex:
-    """Index every document for the ``queries`` (item_id, text), reading the corpus once.
+def invert_corpus(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The posting lists of every term of every document that has an id, in shards of about ``shard_bytes`` of text.
 
-    Summaries over the whole vocabulary would grow with the square of a document's length, so the index holds just
-    the lists and coordinates that these queries can read. The three sizes never change a result: a block has
-    ``block_size`` documents on average, and a task holds the lists of ``shard_bytes`` of text for a batch of queries
-    with about ``batch_terms`` terms.
+    Nothing is shuffled. Written as Parquet, the table serves :func:`build_index` for any queries and any scoring.
+    Shards are numbered within one call, so the tables of two calls must not be mixed.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     texts = identified.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     # In the order of their ids, documents tie as their numbers do, and a task that is run again forms the same shards.
     in_order = texts.sortWithinPartitions("doc_id", "text").withColumn("split", F.spark_partition_id())
+    return in_order.mapInArrow(partial(_invert, shard_bytes), _INVERTED_COLUMNS)
+
+
+def build_index(
+    postings: DataFrame, queries: DataFrame, scoring: Bm25 = Bm25(), block_size: int = 16, batch_terms: int = 1 << 15
+) -> BlockIndex:
+    """Cut the ``postings`` of :func:`invert_corpus` into blocks for the ``queries`` (item_id, text), reading them once.
+
+    Summaries over the whole vocabulary would grow with the square of a document's length, so the index holds just
+    the lists and coordinates that these queries can read. The sizes never change a result: a block has ``block_size``
+    documents on average, and a task holds one shard's lists for a batch of queries with about ``batch_terms`` terms.
+    """
     with scratch_scope() as keep:
         asked = materialize(_query_terms(queries))
         n_batches = asked.count() // batch_terms + 1
         batched = asked.groupBy("term", F.pmod(F.xxhash64("item_id"), F.lit(n_batches)).alias("batch"))
         wanted = materialize(asked.select("term", F.lit(True).alias("wanted")).distinct())
 
-        inverted = in_order.mapInArrow(partial(_invert, shard_bytes), _INVERTED_COLUMNS).join(wanted, "term", "left")
+        inverted = postings.join(wanted, "term", "left")
         inverted = materialize(inverted.where(F.col("wanted") | F.col("term").isNull()))
         lists = inverted.where("wanted").select("shard", "term", "docs", "counts", F.size("docs").alias("size"))
         shards = inverted.where(F.col("term").isNull()).select("shard", "doc_ids", F.col("counts").alias("lengths"))
@@ -254,7 +259,9 @@ def search_index(index: BlockIndex, k: int) -> DataFrame:
     return best_rows(hits, ["item_id"], order, k).select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
 
-def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 50, **indexing) -> DataFrame:
+def rank_documents(
+    docs: DataFrame, queries: DataFrame, k: int = 50, shard_bytes: int = SHARD_BYTES, **indexing
+) -> DataFrame:
     """For each query its ``k`` documents of highest score above 0, ranked from 1; equal scores go by ``doc_id``.
 
     Terms are the runs of ASCII letters, digits and all characters beyond ASCII, with A to Z in lower case, and a
@@ -263,4 +270,4 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 50, **indexing)
     ``docs`` is a document, and rows that share an ``item_id`` are one query. An empty table gives no rows, and other
     columns are ignored. ``indexing`` goes to :func:`build_index`.
     """
-    return search_index(build_index(docs, queries, **indexing), k)
+    return search_index(build_index(invert_corpus(docs, shard_bytes), queries, **indexing), k)
