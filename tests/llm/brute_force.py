@@ -220,7 +220,7 @@ def secret_findings(documents):
     }
     for row in documents:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in rules.items()
             for match in re.finditer(pattern, row["text"] or "")
             if len(match[1]) >= least

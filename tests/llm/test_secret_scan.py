@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.llm.support import write_corpus
 from tests.support import values
-from tickertide.llm import secret_scan
+from tickertide.llm import queries, secret_scan
 from tickertide.llm.secret_rules import BASE_RULES, DEFAULT_RULES
 from tickertide.llm.secret_scan import BlobLedger, scan_secrets
 from tickertide.sources.folders import Folder
@@ -44,6 +45,29 @@ def test_each_rule_finds_its_secrets_and_no_near_miss(text, found):
     assert {kind: texts for kind, texts in secrets.items() if texts} == found
 
 
+def test_a_documents_findings_span_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = [
+        ("\N{TEST TUBE} API_KEY' = 'madeup'", (1, 0, 0), "assign:2:20", ""),
+        (f"token={DIGITS} ://me:madeup@host", (1, 0, 1), "assign:0:30,hex:6:30", ",url_password:37:43"),
+        (f"{DIGITS}apikey:AKIA{'X' * 16}", (1, 1, 1), "hex:0:25,assign:24:51,access:31:51", ""),
+        ("password = short, token=token: swallowed", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    corpus = write_corpus(tmp_path / "corpus", [(number, case[0], None, None) for number, case in enumerate(cases)])
+    found = queries.secret_findings(spark, corpus)
+    assert values(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans") == [
+        (number, *counts, sha256(base.encode()).hexdigest(), base + further)
+        for number, (_, counts, base, further) in enumerate(cases)
+    ]
+
+
+def test_reporting_whole_matches_makes_a_new_version_and_leaves_stored_entries_valid(documents, ledger):
+    docs, whole = documents((1, "token=madeup")), replace(ASSIGN, whole_match=True)
+    assert secrets_of(scan_secrets(docs, ledger, [ASSIGN]), "doc_id") == [(1, [("assign", 6, 12)])]
+    assert secrets_of(scan_secrets(docs, ledger, [whole]), "doc_id") == [(1, [("assign", 0, 12)])]
+    assert ASSIGN.version == "dfec1e10b3428936"
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(frame, ledger):
     leak, clean, other = f"token={DIGITS}", "nothing here", f"{DIGITS}89"
 

@@ -4,6 +4,8 @@ The learning ones leave a fold of the documents out of training and mark it ``he
 measured. Large outputs such as texts and token ids are reduced to counts and SHA-256 digests.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from tickertide.llm import (
     url_filter,
 )
 from tickertide.llm.corpus import fold, read_table
-from tickertide.llm.secret_rules import BASE_RULES
+from tickertide.llm.secret_rules import BASE_RULES, FORMAT_RULES
 from tickertide.session import scratch_folder
 
 PASSING_QUALITY = 0.3
@@ -38,6 +40,9 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+# The base rules report all that they match, so an assignment's span runs from its name to the end of its value.
+SECRET_RULES = (*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
+
 
 def _held_out(folds: int, remainder: int) -> Column:
     return fold(folds).eqNullSafe(remainder)
@@ -137,7 +142,7 @@ def _span_list(secrets: Column) -> Column:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as kind:start:end, with a count per kind and a digest of those of the base rules."""
     ledger = secret_scan.BlobLedger(scratch_folder(spark, "ledger"))
-    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), ledger)
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), ledger, SECRET_RULES)
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

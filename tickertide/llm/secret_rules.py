@@ -11,23 +11,30 @@ class SecretRule:
     """A secret of this ``kind`` is the ``group`` of a match of ``pattern``, if it has ``min_length`` characters.
 
     Matches are taken leftmost first and do not overlap, also those that then prove too short. Patterns are in the
-    syntax that Python and RE2 share; classes and case-insensitive matching know ASCII only.
+    syntax that Python and RE2 share; classes and case-insensitive matching know ASCII only. With ``whole_match``
+    a secret's span is all of its match, while ``min_length`` still applies to the group.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """A digest of the rule, so that any edit makes a new version and nobody has to remember to count it up."""
-        return sha256(json.dumps(astuple(self)).encode()).hexdigest()[:16]
+        # An option that is off is left out, so that ledgers written without it stay valid.
+        settings = [value for value in astuple(self) if value is not False]
+        return sha256(json.dumps(settings).encode()).hexdigest()[:16]
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Each secret's start and exclusive end, in code points from 0."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        return [
+            match.span(0 if self.whole_match else self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(self.group) - match.start(self.group) >= self.min_length
+        ]
 
 
 # A value assigned to a telling name, a cloud access key id, and a long run of hex digits.
